@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.feeds import REQUIRED_COLUMNS
 
 
@@ -75,3 +77,35 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """`assert_same_table` for two DataFrames."""
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def connected_groups(nodes: Iterable, edges: Iterable[tuple]) -> list[list]:
+    """The sorted connected components of a small graph, by flood fill."""
+    neighbours = {node: set() for node in nodes}
+    for one, other in edges:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    groups = []
+    while neighbours:
+        group, frontier = [], [next(iter(neighbours))]
+        while frontier:
+            node = frontier.pop()
+            if node in neighbours:
+                group.append(node)
+                frontier += neighbours.pop(node)
+        groups.append(sorted(group))
+    return sorted(groups)
+
+
+def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by the given columns."""
+    return _sorted_frame(rows.toArrow(), order)
+
+
+def expected_frame(name: str, folder: str, *order: str) -> pd.DataFrame:
+    """The result of a named SQL statement in pandas, sorted by the given columns."""
+    return _sorted_frame(run_duckdb(duckdb_sql(name), folder), order)
+
+
+def _sorted_frame(table: pa.Table, order: Iterable[str]) -> pd.DataFrame:
+    return table.to_pandas().sort_values(list(order)).reset_index(drop=True)

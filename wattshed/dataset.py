@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from wattshed.cleaning.readings import (
 from wattshed.cleaning.weather import assign_regions, newest_cells, regional_weather, weather_fact
 from wattshed.functions.instants import within
 from wattshed.operators.columns import union_all
+from wattshed.session import run_together
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import KINDS, SOURCES, Feeds
 
@@ -60,7 +61,13 @@ class Dataset:
 
     def readings(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """Every raw reading of the given kinds, in the standard shape."""
-        return union_all(standardise(self.raw(f"{kind}_readings"), kind) for kind in kinds)
+
+        def open_feed(kind: str) -> DataFrame:
+            return standardise(self.raw(f"{kind}_readings"), kind)
+
+        # Opening a table lists its files and reads a footer, which need not wait for the others.
+        feeds = run_together(self.spark, {kind: partial(open_feed, kind) for kind in kinds})
+        return union_all(feeds.values())
 
     def admitted(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The readings of known areas and usable regions within the period, in all versions."""

@@ -12,11 +12,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-# A date, "T" or a space, a time of day, then "Z", a signed offset or nothing.
-_INSTANT_PATTERN = (
-    r"^\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"(?:[+-](?:[01]\d|2[0-3]):[0-5]\d|Z)?\z"
-)
+# Where `YYYY-MM-DDTHH:MM:SS` has its separators, and what they may be.
+_SEPARATOR_POSITIONS = (5, 8, 11, 14, 17)
+_SEPARATORS = ("--T::", "-- ::")
+_UTC_SUFFIXES = ("+00:00", "Z", "")
+_OFFSET_PATTERN = r"^[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
 def seconds(duration: timedelta) -> int:
@@ -30,17 +30,27 @@ def wall_clock_epoch() -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that an ISO text names, or null. A text without an offset is in UTC.
+    """Read exactly `YYYY-MM-DD`, `T` or a space, `HH:MM:SS`, then `Z`, `±HH:MM` or nothing (UTC).
 
-    A plain cast would accept partial dates and read them in the session's zone. Applying the
-    offset by arithmetic also saves a time zone lookup on every row.
+    Anything else gives null, where a plain cast would accept partial dates and read them in the
+    session's zone. This runs on every raw reading, so the usual spellings get by without a regular
+    expression or a time zone lookup: the layout is checked here, and the digits by the cast.
     """
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
-    offset = F.when(text.endswith("+00:00"), 0).otherwise(F.coalesce(sign * minutes * 60, F.lit(0)))
-    epoch_seconds = (wall_clock - wall_clock_epoch()).cast("long") - offset
-    return F.when(text.rlike(_INSTANT_PATTERN), F.timestamp_seconds(epoch_seconds))
+    raw = text.cast("binary")
+
+    def part(start: int, length: int) -> Column:
+        return raw.substr(start, length).cast("string")
+
+    separators = F.concat(*(raw.substr(position, 1) for position in _SEPARATOR_POSITIONS))
+    has_layout = separators.cast("string").isin(*_SEPARATORS) & part(19, 1).between("0", "9")
+    wall_seconds = (part(1, 19).try_cast("timestamp_ntz") - wall_clock_epoch()).cast("long")
+
+    suffix = part(20, 7)
+    sign = F.when(suffix.startswith("-"), -1).otherwise(1)
+    offset_minutes = F.when(suffix.isin(*_UTC_SUFFIXES), 0).when(
+        suffix.rlike(_OFFSET_PATTERN), sign * (part(21, 2).cast("int") * 60 + part(24, 2).cast("int"))
+    )
+    return F.when(has_layout, F.timestamp_seconds(wall_seconds - offset_minutes * 60))
 
 
 def within(instant: str, bounds: Bounds) -> Column:

@@ -41,7 +41,9 @@ def cluster_days(store: Store, profiles: DataFrame, n_types: int = N_TYPES, seed
     The centres and their day counts are stored as `CENTRES`.
     """
     days = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    if days.isEmpty():
+    # KMeans fails if it is asked for more clusters than there are distinct points.
+    n_types = days.select(F.xxhash64("profile")).distinct().limit(n_types).count()
+    if n_types < 2:
         clustered = days.withColumn("cluster", F.lit(0))
     else:
         k_means = KMeans(

@@ -25,9 +25,8 @@ _ACROSS_YEARS = Smoother(("area_id",), "day", 730)
 # How much the same time of year counts toward the yearly cycle, by its distance in years.
 _YEAR_WEIGHTS = {-2: 0.5, -1: 0.8, 0: 1.0, 1: 0.8, 2: 0.5}
 _DAYS_PER_YEAR = 365.25
-# An hour this many median remainders from the fit gets the least weight.
+# An hour this many median remainders from the fit gets a quarter of the weight.
 _OUTLIER_DISTANCE = 6
-_LEAST_WEIGHT = 1e-4
 _LEAST_REMAINDER = 1e-6
 
 
@@ -123,11 +122,13 @@ def _trend_and_yearly_cycle(levels: DataFrame) -> DataFrame:
 
 
 def _reweighted(fit: DataFrame) -> DataFrame:
-    """Bisquare weights from each hour's remainder, relative to its area's median remainder."""
+    """Geman-McClure weights from each hour's remainder, relative to its area's median remainder.
+
+    Unlike STL's bisquare they never level off at 0, so a spike always counts for less than the
+    neighbours that it has dragged away from the fit.
+    """
     fit = fit.withColumn("miss", F.abs("remainder"))
     medians = summarise(fit, ["area_id"], {"median_miss": quantiles("miss", 0.5)})
     scale = F.greatest(F.col("median_miss")[0], F.lit(_LEAST_REMAINDER)) * _OUTLIER_DISTANCE
-    closeness = 1 - F.least(F.col("miss") / scale, F.lit(1.0)) ** 2
-    return fit.join(as_lookup(medians), "area_id").withColumn(
-        "weight", F.greatest(closeness**2, F.lit(_LEAST_WEIGHT))
-    )
+    weight = (1 + (F.col("miss") / scale) ** 2) ** -2
+    return fit.join(as_lookup(medians), "area_id").withColumn("weight", weight)
