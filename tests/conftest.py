@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
             # A zone with a half-hour offset and its own clock changes: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -86,7 +86,8 @@ def test_fields_are_split_and_unquoted(apply):
         '"a"b,c': None,
         '"' + 'x""' * 50_000 + '"' + ",y" * 50_000: ['x"' * 50_000, *["y"] * 50_000],
     }
-    assert apply(csv_text.split_fields, expected) == list(expected.values())
+    fields = apply(lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote), expected)
+    assert fields == list(expected.values())
 
 
 def test_only_plain_decimals_are_numbers(apply):

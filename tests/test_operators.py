@@ -164,8 +164,8 @@ def test_runs_do_not_depend_on_where_series_are_cut(series, series_rows, slice_l
             runs[-1].append(point)
         expected += [(key, run[0][0], run[-1][0], len(run), run[0][1]) for run in runs if len(run) >= 3]
 
-    def repeats(previous):
-        return sequences.at_most_apart(QUARTER_HOUR)(previous) & (previous("x") == F.col("x"))
+    def repeats(earlier, later):
+        return sequences.at_most_apart(QUARTER_HOUR)(earlier, later) & (earlier("x") == later("x"))
 
     runs = sequences.find_runs(series_rows, ["key"], "at", repeats, {"x": F.min}, 3, slice_length)
     assert [tuple(run.values()) for run in records(runs, "key", "first_utc")] == expected

@@ -78,7 +78,7 @@ def test_unbuilt_warehouse_is_a_clear_error(spark, tmp_path):
 
 
 def test_fact_files_hold_each_area_in_time_order(spark, odd_dir, store):
-    table = TABLES["fact_generation"]
+    table = TABLES["fact_generation"].fully_sorted()
     store.publish(table, Dataset(spark, odd_dir).generation())
     files = [file for folder in store.locations(table) for file in sorted(Path(folder).glob("*.parquet"))]
     rows = pa.concat_tables(pq.ParquetFile(file).read() for file in files).to_pylist()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.local_time import is_weekend, season_of, wall_clock
-from wattshed.operators.columns import union_all
+from wattshed.operators.columns import literal_rows, union_all
 from wattshed.sources.feeds import KINDS, SOURCES
+from wattshed.sources.folders import checkpoint
 
 _OBSERVATION = ("area_id", "datetime_utc", "region", "source")
 
@@ -76,13 +77,16 @@ def dim_region(observations: DataFrame) -> DataFrame:
 
 def dim_source(spark: SparkSession) -> DataFrame:
     """The sources of generation."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(SOURCES))).alias("source"))
+    return literal_rows(spark, [{"source": source} for source in SOURCES])
 
 
 def all_dimensions(observations: DataFrame, time_zone: str) -> dict[str, DataFrame]:
-    """The three dimensions by table name."""
+    """The three dimensions by table name, from one pass over the observations."""
+    instant, feed = ["datetime_utc"], ["area_id", "region", "source"]
+    members = checkpoint(observations.groupingSets([instant, feed], *instant, *feed).count())
+    is_instant = F.col("datetime_utc").isNotNull()
     return {
-        "dim_datetime": dim_datetime(observations, time_zone),
-        "dim_region": dim_region(observations),
+        "dim_datetime": dim_datetime(members.where(is_instant), time_zone),
+        "dim_region": dim_region(members.where(~is_instant)),
         "dim_source": dim_source(observations.sparkSession),
     }

@@ -36,22 +36,16 @@ _RAW_COLUMNS = {
 }
 
 
-def standardise(raw: DataFrame, kind: str, *extra: Column) -> DataFrame:
+def standardise(raw: DataFrame, kind: str, keep_raw: bool = False) -> DataFrame:
     """Put a raw feed, batch or streaming, in the shape of readings. No row is dropped."""
-
-    def column(name: str, data_type: str) -> Column:
-        raw_name = _RAW_COLUMNS[kind].get(name)
-        return F.col(raw_name) if raw_name else F.lit(None).cast(data_type)
-
-    return raw.select(
-        F.lit(kind).alias("kind"),
-        "area_id",
-        evaluated_once(parse_instant(F.col("datetime"))).alias("datetime_utc"),
-        *(column(name, "string").alias(name) for name in ("region", "gridconnectiontype")),
-        *(finite(column(name, "double")).alias(name) for name in MEASURES),
-        *VERSION,
-        *extra,
-    )
+    raw_names = _RAW_COLUMNS[kind]
+    columns = {"kind": F.lit(kind), "datetime_utc": evaluated_once(parse_instant(raw["datetime"]))}
+    for name in ("region", "gridconnectiontype"):
+        columns[name] = raw[name] if name in raw_names else F.lit(None).cast("string")
+    for name in MEASURES:
+        columns[name] = finite(raw[raw_names[name]]) if name in raw_names else F.lit(None).cast("double")
+    readings = raw.withColumns(columns)
+    return readings if keep_raw else readings.select(*MEASUREMENT, *MEASURES, *VERSION)
 
 
 def with_area_regions(rows: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
@@ -106,19 +100,17 @@ def wind_fact(admitted: DataFrame, areas: DataFrame, measures: Sequence[str] = M
     """
     additive = [name for name in measures if name != "load_factor"]
     wind = admitted.where(F.col("kind") == "wind")
+    # One instant's series are gathered once, rather than once for their region and once for the total.
+    parts = newest(wind, [*INSTANT, "region", "gridconnectiontype"], additive).repartition(*INSTANT)
     sums = (
-        newest(wind, [*INSTANT, "region", "gridconnectiontype"], additive)
-        .groupingSets([[*INSTANT, "region"], list(INSTANT)], *INSTANT, "region")
+        with_area_regions(parts, areas)
+        .withColumn("region", F.explode(F.array("region", "coverage_region")))
+        .groupBy(*INSTANT, "region")
         .agg(*(F.sum(name).alias(name) for name in additive))
     )
     if "load_factor" in measures:
         sums = sums.withColumn("load_factor", F.try_divide("measured_mw", "capacity_mw"))
-    return with_area_regions(sums, areas).select(
-        *INSTANT,
-        F.coalesce("region", "coverage_region").alias("region"),
-        F.lit("wind").alias("source"),
-        *measures,
-    )
+    return sums.select(*INSTANT, "region", F.lit("wind").alias("source"), *measures)
 
 
 def generation_fact(

@@ -78,9 +78,19 @@ def relevant_cells(raw_cells: DataFrame, boxes: DataFrame, bounds: Bounds) -> Da
     return cells_in_boxes(raw_cells.where(within("valid_time", bounds)), boxes)
 
 
+def box_means_of_raw(raw_cells: DataFrame, boxes: DataFrame) -> DataFrame:
+    """`box_means` of raw cells in any number of versions.
+
+    Choosing versions scatters an hour's cells over all tasks, where partial sums would combine
+    nothing. Gathering them again first moves each cell once instead of once per box, and the size
+    of the grid bounds what an hour can hold.
+    """
+    return box_means(newest_cells(raw_cells).repartition("area_id", "valid_time"), boxes)
+
+
 def regional_weather(raw_cells: DataFrame, boxes: DataFrame, bounds: Bounds) -> DataFrame:
-    """The hourly series of every region, from raw cells in any number of versions."""
-    return box_means(newest_cells(relevant_cells(raw_cells, boxes, bounds)), boxes)
+    """The hourly series of every region within the bounds."""
+    return box_means_of_raw(relevant_cells(raw_cells, boxes, bounds), boxes)
 
 
 def weather_fact(series: DataFrame, bounds: Bounds) -> DataFrame:

@@ -20,7 +20,7 @@ BODIES = Table("series_bodies", partition=lambda: utc_month("fetched_at"))
 LINES = Table("series_lines")
 REJECTED_LINES = Table("rejected_lines")
 FILE_QUALITY = Table("file_quality")
-EXTRACTS = Table("extracts", "csv", partition=lambda: F.col("kind"))
+EXTRACTS = Table("extracts", "csv", partition=lambda: F.col("kind"), order=("reading_id",))
 
 
 def land_series(store: Store, downloads: DataFrame, force: bool = False) -> DataFrame:

@@ -97,7 +97,7 @@ def ingest_weather(
     empty_boxes = check_boxes(cells, boxes).where("is_empty").select("box_id", "area_id", "region")
     store.overwrite_all(
         {
-            SERIES: box_means(cells, boxes).drop("n_cells"),
+            SERIES.fully_sorted(): box_means(cells, boxes).drop("n_cells"),
             INCOMPLETE_MONTHS: incomplete_months(store),
             EMPTY_BOXES: empty_boxes,
         }

@@ -17,7 +17,8 @@ from wattshed.cleaning.readings import INSTANT
 from wattshed.functions.instants import DAY, seconds, slot_number
 from wattshed.functions.local_time import local_date
 from wattshed.functions.measures import clamp
-from wattshed.models.linear import INTERCEPT, as_table, fit_coefficients, linear_score
+from wattshed.models.linear import INTERCEPT, fit_coefficients, linear_score
+from wattshed.operators.columns import literal_rows
 from wattshed.operators.joins import as_lookup, broadcast_if_small
 from wattshed.settings import DEFAULTS
 from wattshed.sources.folders import checkpoint
@@ -116,7 +117,7 @@ def train(store: Store, training: DataFrame, time_zone: str = DEFAULTS.time_zone
     days = _daily_deviations(_expected(rows, levels, linear_score(shape, features)))
     slope = F.try_divide(F.sum(days.deviation * days.recent), F.sum(days.recent * days.recent))
     persistence = days.agg(F.zeroifnull(clamp(slope, 0, 1))).first()[0]
-    coefficients = as_table(store.spark, {**shape, "persistence": persistence})
+    coefficients = literal_rows(store.spark, [{**shape, "persistence": persistence}])
     store.publish(COEFFICIENTS, coefficients, time_zone=time_zone)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.views import covered
 from wattshed.functions.measures import all_present
-from wattshed.models.linear import INTERCEPT, as_table, fit_coefficients, linear_score
+from wattshed.models.linear import INTERCEPT, fit_coefficients, linear_score
+from wattshed.operators.columns import literal_rows
 from wattshed.operators.joins import as_lookup
 from wattshed.reports.stress import breaches_limits
 from wattshed.sources.store import Store, Table
@@ -64,7 +65,7 @@ def train(store: Store, training: DataFrame) -> None:
     if training.select("is_stress").distinct().count() == 2:
         estimator = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-4)
         coefficients = fit_coefficients(estimator, training, features, F.col("is_stress"))
-    store.publish(COEFFICIENTS, as_table(store.spark, coefficients))
+    store.publish(COEFFICIENTS, literal_rows(store.spark, [coefficients]))
 
 
 def predict(store: Store, rows: DataFrame) -> DataFrame:

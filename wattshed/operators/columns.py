@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     """In a `select`, turn every row into one row per variant, with the variant's columns."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in variants)
     return F.inline(F.array(*structs))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few constant rows; unlike `createDataFrame`, this starts no Python worker."""
+    literals = ({name: F.lit(value) for name, value in row.items()} for row in rows)
+    return spark.range(1, numPartitions=1).select(one_row_each(literals))

@@ -17,7 +17,7 @@ _SALTS = 64
 
 @dataclass(frozen=True)
 class Ranking:
-    """A number to rank in ascending order among the rows that agree on `within`."""
+    """A number to rank in ascending order among the rows that agree on the non-null `within`."""
 
     value: Column
     within: tuple[str, ...] = ()
@@ -47,49 +47,40 @@ def _rank(
     tasks in that last join.
     """
     entries = _one_entry_per_ranking(rows, keep, rankings)
-    tallies = entries.groupBy("scope", "value", "salt").count()
-    tallies = tallies.withColumn("bucket", _bucket(F.col("value")))
+    # The most varied key comes first throughout, because Spark sorts fastest on the first one.
+    salted_value, bucket = ["value", "salt", "scope"], ["bucket", "scope"]
+    tallies = entries.groupBy(*salted_value).count().withColumn("bucket", _bucket(F.col("value")))
 
-    by_value = Window.partitionBy("scope", "bucket").orderBy("value")
+    by_value = Window.partitionBy(*bucket).orderBy("value")
     up_to_value = F.sum("count").over(by_value)
     at_value = F.sum("count").over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
     ranked_values = (
         tallies.withColumn("smaller", up_to_value - at_value)
-        .join(_bucket_offsets(tallies), ["scope", "bucket"])
+        .join(_bucket_offsets(entries), bucket)
         .withColumn("smaller", F.col("smaller") + F.col("offset"))
-        .select("scope", "value", "salt", formula.alias("rank"))
+        .select(*salted_value, formula.alias("rank"))
     )
-    return (
-        entries.join(ranked_values, ["scope", "value", "salt"])
-        .groupBy(*keep)
-        .agg(
-            *(
-                F.max(F.when(F.col("scope.ranking") == number, F.col("rank"))).alias(name)
-                for number, name in enumerate(rankings)
-            )
-        )
+    columns = (
+        F.max(F.when(F.col("ranking") == number, F.col("rank"))).alias(name)
+        for number, name in enumerate(rankings)
     )
+    return entries.join(ranked_values, salted_value).groupBy(*keep).agg(*columns)
 
 
 def _one_entry_per_ranking(
     rows: DataFrame, keep: Sequence[str], rankings: Mapping[str, Ranking]
 ) -> DataFrame:
     """Stack all rankings, so that their number does not add shuffles."""
-    scope_columns = sorted({name for ranking in rankings.values() for name in ranking.within})
-
-    def entry(number: int, ranking: Ranking) -> dict[str, Column]:
-        scope = (F.when(F.lit(c in ranking.within), F.col(c)).alias(c) for c in scope_columns)
-        return {
-            "scope": F.struct(F.lit(number).alias("ranking"), *scope),
+    entries = (
+        {
+            "ranking": F.lit(number),
+            "scope": F.concat_ws("\N{UNIT SEPARATOR}", F.lit(number), *ranking.within),
             # In Spark NaN equals itself and sorts last, which is how nulls are to rank.
             "value": F.coalesce(ranking.value.cast("double"), F.lit(float("nan"))),
         }
-
-    return rows.select(
-        *keep,
-        F.pmod(F.xxhash64(*keep), _SALTS).alias("salt"),
-        one_row_each(entry(number, ranking) for number, ranking in enumerate(rankings.values())),
+        for number, ranking in enumerate(rankings.values())
     )
+    return rows.select(*keep, F.pmod(F.hash(*keep), _SALTS).alias("salt"), one_row_each(entries))
 
 
 def _bucket(value: Column) -> Column:
@@ -98,12 +89,12 @@ def _bucket(value: Column) -> Column:
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
 
 
-def _bucket_offsets(tallies: DataFrame) -> DataFrame:
+def _bucket_offsets(entries: DataFrame) -> DataFrame:
     """Rows below each bucket. The range of a double bounds the number of buckets in a scope."""
     scope = Window.partitionBy("scope")
     return (
-        tallies.groupBy("scope", "bucket")
-        .agg(F.sum("count").alias("size"))
+        entries.groupBy("scope", _bucket(F.col("value")).alias("bucket"))
+        .agg(F.count("*").alias("size"))
         .select(
             "scope",
             "bucket",

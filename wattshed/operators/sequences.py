@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from wattshed.functions.instants import WEEK, seconds, seconds_between, slot_number
 
 Combine = Callable[[str], Column]
-Previous = Callable[[str], Column]
-Continues = Callable[[Previous], Column]
+# Reads a column of one run.
+Run = Callable[[str], Column]
+# Says whether the later of two successive runs goes on from the earlier.
+Continues = Callable[[Run, Run], Column]
+
+
+def pause_between(earlier: Run, later: Run) -> Column:
+    """Seconds from the last row of one run to the first row of the next."""
+    return seconds_between(earlier("last_utc"), later("first_utc"))
 
 
 def at_most_apart(limit: timedelta) -> Continues:
     """The rule that a run goes on while neighbours are no further apart than the limit."""
-    return lambda previous: seconds_between(previous("last_utc"), "first_utc") <= seconds(limit)
+    return lambda earlier, later: pause_between(earlier, later) <= seconds(limit)
 
 
 def as_runs(rows: DataFrame, instant: str) -> DataFrame:
@@ -29,6 +36,26 @@ def as_runs(rows: DataFrame, instant: str) -> DataFrame:
     )
 
 
+def _in_time_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("first_utc")
+
+
+def _neighbour(keys: Sequence[str], shift: Callable[[str], Column]) -> Run:
+    return lambda name: shift(name).over(_in_time_order(keys))
+
+
+def _merge_linked(runs: DataFrame, keys: Sequence[str], totals: Mapping[str, Combine]) -> DataFrame:
+    """Merge each run whose `is_linked` holds into the one before it."""
+    so_far = _in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    combined = {"first_utc": F.min, "last_utc": F.max, "n_rows": F.sum, **totals}
+    return (
+        runs.withColumn("run", F.count_if(~F.col("is_linked").eqNullSafe(True)).over(so_far))
+        .groupBy(*keys, "run")
+        .agg(*(combine(name).alias(name) for name, combine in combined.items()))
+        .drop("run")
+    )
+
+
 def join_runs(
     runs: DataFrame,
     keys: Sequence[str],
@@ -37,20 +64,10 @@ def join_runs(
 ) -> DataFrame:
     """Join each run to the one before it where `continues` holds. Sorts each key in one task.
 
-    `continues` receives a function that reads a column of the previous run. `totals` names further
-    columns and how to combine them, such as `F.min` or `F.sum`.
+    `totals` names further columns and how to combine them, such as `F.min` or `F.sum`.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_utc")
-    starts_anew = F.when(continues(lambda name: F.lag(name).over(in_order)), 0).otherwise(1)
-    combined = {"first_utc": F.min, "last_utc": F.max, "n_rows": F.sum, **(totals or {})}
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        runs.withColumn("run", starts_anew)
-        .withColumn("run", F.sum("run").over(so_far))
-        .groupBy(*keys, "run")
-        .agg(*(combine(name).alias(name) for name, combine in combined.items()))
-        .drop("run")
-    )
+    linked = runs.withColumn("is_linked", continues(_neighbour(keys, F.lag), F.col))
+    return _merge_linked(linked, keys, totals or {})
 
 
 def find_runs(
@@ -58,28 +75,42 @@ def find_runs(
     keys: Sequence[str],
     instant: str,
     continues: Continues,
-    totals: Mapping[str, Combine] | None = None,
+    totals: Mapping[str, Combine],
     min_rows: int = 1,
     slice_length: timedelta = WEEK,
 ) -> DataFrame:
     """The maximal runs of at least `min_rows` successive rows; see `join_runs` for the rules.
 
-    Only the first and last run of a slice can go on in another, so only they meet per series.
+    Only the first and last run of a slice can go on in another, so only they meet per series. The
+    other runs stay in a lane of their slice's own.
     """
-    sliced = as_runs(rows, instant).withColumn("slice", slot_number(instant, slice_length))
-    pieces = join_runs(sliced, [*keys, "slice"], continues, totals)
-
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("first_utc")
-    enclosed = F.lag("slice").over(in_slice).isNotNull() & F.lead("slice").over(in_slice).isNotNull()
+    in_slice = ["slice", *keys]
+    before, after = _neighbour(in_slice, F.lag), _neighbour(in_slice, F.lead)
+    at_cut = before("slice").isNull() | after("slice").isNull()
+    marked = (
+        as_runs(rows, instant)
+        .withColumn("slice", slot_number(instant, slice_length))
+        .withColumns(
+            {
+                "is_linked": continues(before, F.col),
+                "goes_on": continues(F.col, after),
+                "at_cut": at_cut,
+            }
+        )
+    )
+    if min_rows > 1:
+        marked = marked.where("is_linked OR goes_on OR at_cut")
     long_enough = F.col("n_rows") >= min_rows
-    candidates = pieces.withColumn("lane", F.when(enclosed, F.col("slice"))).where(
-        F.col("lane").isNull() | long_enough
+    pieces = (
+        _merge_linked(marked, in_slice, {**totals, "at_cut": F.bool_or})
+        .where(F.col("at_cut") | long_enough)
+        .withColumn("lane", F.when(~F.col("at_cut"), F.col("slice")))
     )
 
-    def continues_across_cut(previous: Previous) -> Column:
-        return (previous("slice") != F.col("slice")) & continues(previous)
+    def continues_across_cut(earlier: Run, later: Run) -> Column:
+        return (earlier("slice") != later("slice")) & continues(earlier, later)
 
-    whole = join_runs(candidates, [*keys, "lane"], continues_across_cut, totals)
+    whole = join_runs(pieces, [*keys, "lane"], continues_across_cut, totals)
     return whole.where(long_enough).drop("lane")
 
 
@@ -102,7 +133,7 @@ def find_gaps(
         slot_number(instant, slice_length).alias("slice"),
         F.when(F.col(value).isNotNull(), F.col(instant)).alias("next_seen"),
     )
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(instant)
+    in_slice = Window.partitionBy("slice", *keys).orderBy(instant)
     earlier = (Window.unboundedPreceding, -1)
     fragments = (
         sliced.withColumns(
@@ -157,7 +188,7 @@ def over_time_range(
     )
     return (
         rows.select("*", second.alias("second"), F.explode(needed_in).alias("slice"))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "slice").orderBy("second"))))
+        .withColumns(dict(columns(Window.partitionBy("slice", *keys).orderBy("second"))))
         .where(F.col("slice") == F.floor(F.col("second") / length))
         .drop("slice", "second")
     )

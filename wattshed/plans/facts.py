@@ -37,7 +37,7 @@ def wind_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar and wind in one table, stored with each area's rows in time order."""
-    table = warehouse.TABLES["fact_generation"]
+    table = warehouse.TABLES["fact_generation"].fully_sorted()
     return new_store(spark, "generation").publish(table, Dataset(spark, data_dir).generation())
 
 
@@ -66,7 +66,7 @@ def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def spatial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude-weighted means of every region at every hour on hand, in the period or not."""
     data = Dataset(spark, data_dir)
-    return weather.box_means(data.cells(), data.boxes)
+    return weather.box_means_of_raw(data.raw("weather_cells"), data.boxes)
 
 
 def regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from wattshed.cleaning.readings import (
 from wattshed.functions.instants import QUARTER_HOUR, seconds, seconds_between, within
 from wattshed.functions.measures import comparable
 from wattshed.operators.columns import union_all
-from wattshed.operators.sequences import Previous, find_gaps, find_runs
-from wattshed.operators.versions import VERSION
+from wattshed.operators.joins import as_lookup
+from wattshed.operators.sequences import Run, find_gaps, find_runs, pause_between
+from wattshed.operators.versions import VERSION, newest
 from wattshed.settings import Bounds
+from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Table
 
 QUARANTINE = Table("quarantined_readings")
@@ -28,41 +30,42 @@ LATE_AFTER = timedelta(hours=48)
 STUCK_AFTER_ROWS = 8
 
 
-def unused_readings(raw_feeds: Mapping[str, DataFrame], areas: DataFrame, bounds: Bounds) -> DataFrame:
-    """Every reading that cleaning does not use: its raw columns, `kind`, `reason` and `n_copies`."""
-    return union_all(_unused(raw, kind, areas, bounds) for kind, raw in raw_feeds.items())
-
-
-def _unused(raw: DataFrame, kind: str, areas: DataFrame, bounds: Bounds) -> DataFrame:
+def unused_readings(
+    raw_feeds: Mapping[str, DataFrame], areas: DataFrame, bounds: Bounds
+) -> DataFrame:
+    """Every reading that cleaning does not use: `kind`, its raw columns, `reason` and `n_copies`."""
+    readings = union_all(standardise(raw, kind, keep_raw=True) for kind, raw in raw_feeds.items())
     refusal = (
         F.when(F.col("coverage_region").isNull(), "unknown_area")
         .when(F.col("datetime_utc").isNull(), "bad_datetime")
         .when(~within("datetime_utc", bounds), "outside_period")
         .when(~has_usable_region(), "bad_region")
     )
-    judged = with_area_regions(standardise(raw, kind, F.struct("*").alias("raw")), areas, "left")
-    judged = judged.withColumn("reason", refusal)
-    admitted = judged.where(F.col("reason").isNull())
-
-    # Few measurements are sent twice, so this side of the join is small.
-    restated = (
-        admitted.groupBy(*MEASUREMENT)
-        .agg(F.max(F.struct(*VERSION)).alias("winner"), F.min(F.struct(*VERSION)).alias("first"))
-        .where(F.col("first") < F.col("winner"))
-        .select(F.struct(*MEASUREMENT).alias("measurement"), "winner")
+    judged = with_area_regions(readings, areas, "left").withColumns(
+        {"reason": refusal, "fingerprint": F.xxhash64(*MEASUREMENT)}
     )
-    superseded = (
-        admitted.select(F.struct(*MEASUREMENT).alias("measurement"), "raw")
-        .join(restated, "measurement")
-        .where(F.col("raw.reading_id") != F.col("winner.reading_id"))
-        .select("raw", F.lit("superseded").alias("reason"))
+    is_admitted = F.col("reason").isNull()
+
+    # Few measurements are sent twice. Finding them by fingerprint keeps the one large shuffle
+    # narrow, and a collision only adds a candidate to the exact comparison below.
+    contested = (
+        judged.where(is_admitted)
+        .groupBy("fingerprint")
+        .agg((F.min("reading_id") < F.max("reading_id")).alias("is_contested"))
+        .where("is_contested")
+    )
+    candidates = checkpoint(
+        judged.join(as_lookup(contested), "fingerprint", "left").where(
+            ~is_admitted | F.col("is_contested")
+        )
     )
-    refused = judged.where(F.col("reason").isNotNull()).select("raw", "reason")
+    winners = newest(candidates.where(is_admitted), MEASUREMENT, values=[])
+    raw_columns = dict.fromkeys(name for raw in raw_feeds.values() for name in raw.columns)
     return (
-        refused.unionByName(superseded)
-        .groupBy("raw.reading_id", "reason")
-        .agg(F.first("raw").alias("raw"), F.count("*").alias("n_copies"))
-        .select(F.lit(kind).alias("kind"), "raw.*", "reason", "n_copies")
+        candidates.fillna({"reason": "superseded"})
+        .groupBy("kind", *raw_columns, "reason")
+        .agg(F.count("*").alias("n_copies"))
+        .join(winners, ["reading_id", "kind"], "left_anti")
     )
 
 
@@ -101,9 +104,9 @@ def series_gaps(series: DataFrame) -> DataFrame:
 def stuck_readings(series: DataFrame, min_rows: int = STUCK_AFTER_ROWS) -> DataFrame:
     """Runs of one positive value in unbroken quarter-hours, the sign of a frozen meter."""
 
-    def repeats(previous: Previous) -> Column:
-        on_time = seconds_between(previous("last_utc"), "first_utc") == seconds(QUARTER_HOUR)
-        return on_time & (previous("stuck_mw") == F.col("stuck_mw"))
+    def repeats(earlier: Run, later: Run) -> Column:
+        on_time = pause_between(earlier, later) == seconds(QUARTER_HOUR)
+        return on_time & (earlier("stuck_mw") == later("stuck_mw"))
 
     values = series.select(*SERIES, "datetime_utc", comparable("measured_mw").alias("stuck_mw"))
     runs = find_runs(values, SERIES, "datetime_utc", repeats, {"stuck_mw": F.min}, min_rows)

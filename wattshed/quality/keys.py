@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.readings import MEASUREMENT, has_whole_key
 from wattshed.cleaning.weather import CELL_HOUR
 from wattshed.functions.measures import all_present
-from wattshed.operators.columns import one_row_each, union_all
+from wattshed.operators.columns import literal_rows, one_row_each, union_all
 from wattshed.quality.strict import fail_on_any
 from wattshed.schemas import DIMENSIONS, FOREIGN_KEYS, STAR_SCHEMA
 from wattshed.sources.folders import checkpoint
@@ -60,15 +60,29 @@ def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
     fail_on_any(checkpoint(found), "duplicate keys or nulls in required columns")
 
 
-def _reference(key_column: str) -> Column:
-    """A dimension's key in a shape common to all dimensions, so that one join checks them all."""
+def _key_parts(key_column: str) -> dict[str, Column]:
+    """A dimension's key in a shape common to all dimensions, so that one pass checks them all."""
     own_key = DIMENSIONS[FOREIGN_KEYS[key_column]].key
-    types = {name: schema.required[name] for schema in DIMENSIONS.values() for name in schema.key}
-    parts = (
-        (F.col(name) if name in own_key else F.lit(None)).cast(data_type).alias(name)
-        for name, data_type in types.items()
+    parts = {
+        name: F.col(name) if name in own_key else F.lit(None).cast(schema.required[name])
+        for schema in DIMENSIONS.values()
+        for name in schema.key
+    }
+    return {"key_column": F.lit(key_column), **parts}
+
+
+def _key_columns(fact_name: str) -> list[str]:
+    return [column for column in FOREIGN_KEYS if column in STAR_SCHEMA[fact_name].key]
+
+
+def _key_usage(fact_name: str, rows: DataFrame) -> DataFrame:
+    """How many of a fact's rows refer to each key, with a row of 0 so that no constraint vanishes."""
+    references = rows.select(one_row_each(map(_key_parts, _key_columns(fact_name))))
+    constraints = literal_rows(
+        rows.sparkSession, [{"key_column": column, "count": 0} for column in _key_columns(fact_name)]
     )
-    return F.struct(F.lit(key_column).alias("key_column"), *parts)
+    usage = union_all([references.groupBy(*references.columns).count(), constraints])
+    return usage.withColumn("fact_name", F.lit(fact_name))
 
 
 def check_foreign_keys(
@@ -78,43 +92,21 @@ def check_foreign_keys(
 
     Each fact is read once and reduced to its distinct keys before any join.
     """
-    key_columns = {
-        name: [column for column in FOREIGN_KEYS if column in STAR_SCHEMA[name].key]
-        for name in facts
-    }
-    used = union_all(
-        rows.select(
-            F.lit(name).alias("fact_name"),
-            one_row_each({"key": _reference(column)} for column in key_columns[name]),
-        )
-        for name, rows in facts.items()
-    )
     known = union_all(
-        dimensions[dimension].select(_reference(column).alias("key"), F.lit(True).alias("is_known"))
+        dimensions[dimension].select(one_row_each([_key_parts(column)]))
         for column, dimension in FOREIGN_KEYS.items()
     )
-    matched = (
-        used.groupBy("fact_name", "key")
-        .count()
-        .join(known, "key", "left")
-        .withColumn("key_column", F.col("key.key_column"))
-        .withColumn("orphans", F.when(F.col("is_known").isNull(), F.col("count")))
-    )
-    # Without these, an empty fact would vanish from the report.
-    constraints = matched.sparkSession.range(1, numPartitions=1).select(
-        one_row_each(
-            {"fact_name": F.lit(name), "key_column": F.lit(column)}
-            for name, columns in key_columns.items()
-            for column in columns
-        )
-    )
+    key = F.struct(*known.columns).alias("key")
+    orphans = F.when(F.col("is_known"), 0).otherwise(F.col("count"))
     report = (
-        union_all([matched, constraints])
+        union_all(_key_usage(name, rows) for name, rows in facts.items())
+        .select("fact_name", "key_column", "count", key)
+        .join(known.select(key, F.lit(True).alias("is_known")), "key", "left")
         .groupBy("fact_name", "key_column")
         .agg(
-            F.zeroifnull(F.sum("count")).alias("n_rows"),
-            F.zeroifnull(F.sum("orphans")).alias("n_orphans"),
-            F.count("orphans").alias("n_missing_keys"),
+            F.sum("count").alias("n_rows"),
+            F.sum(orphans).alias("n_orphans"),
+            F.count_if(orphans > 0).alias("n_missing_keys"),
         )
     )
     if strict:

@@ -7,7 +7,7 @@ nothing, so it works on streams too.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.csv_text import parse_number, split_fields, split_lines
+from wattshed.functions.csv_text import parse_number, split_fields, split_lines, unquote
 from wattshed.functions.instants import parse_instant
 from wattshed.operators.columns import evaluated_once, one_row_each
 from wattshed.sources.feeds import KINDS
@@ -33,7 +33,8 @@ def _header_names() -> dict[str, Column]:
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Read each header once: the file's status, its field count and where each column stands."""
-    header = split_fields(split_lines(F.substring_index("body", "\n", 2))[0])
+    first_line = split_lines(F.substring_index("body", "\n", 2))[0]
+    header = F.transform(split_fields(first_line), unquote)
     status = (
         F.when(F.coalesce("body", F.lit("")) == "", "empty")
         .when(F.array_contains("header", "datetime"), "ok")
@@ -57,10 +58,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     lines = F.when(F.col("status") == "ok", split_lines(F.col("body")))
     is_data = F.col("line_no") > 1
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.col(f"{name}_index"))
-
+    texts = {name: unquote(F.get("fields", f"{name}_index")) for name in _header_names()}
     reason = (
         F.when(~is_data, None)
         .when(F.col("fields").isNull(), "bad_quoting")
@@ -72,16 +70,17 @@ def parse_files(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(lines).alias("index", "line"))
         .where(~F.col("line").eqNullSafe(""))
         .withColumn("line_no", F.coalesce("index", F.lit(0)) + 1)
-        .select("*", evaluated_once(split_fields(F.col("line"))).alias("fields"))
-        .select("*", evaluated_once(parse_instant(field("datetime_utc"))).alias("datetime_utc"))
+        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+        .select("*", one_row_each([texts]))
+        .withColumn("datetime_utc", evaluated_once(parse_instant(F.col("datetime_utc"))))
         .select(
             *FILE,
             "fetched_at",
             "status",
             "line_no",
             "datetime_utc",
-            *(F.nullif(field(name), F.lit("")).alias(name) for name in _TEXTS),
-            *(parse_number(field(name)).alias(name) for name in _NUMBERS),
+            *(F.nullif(F.col(name), F.lit("")).alias(name) for name in _TEXTS),
+            *(parse_number(F.col(name)).alias(name) for name in _NUMBERS),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line")).alias("raw_line"),
         )

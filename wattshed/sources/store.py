@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,21 +39,28 @@ class Table:
     """How a table is laid out.
 
     `partition` gives each row a label of few distinct values, such as its month; a partition is
-    the unit that can be read or replaced alone. Rows are stored sorted by `order`.
+    the unit that can be read or replaced alone. Each file is sorted by `order`, which takes no
+    shuffle unless the order must also hold `across_files`.
     """
 
     name: str
     format: str = "parquet"
     partition: Callable[[], Column] | None = None
     order: tuple[str, ...] = ()
+    across_files: bool = False
+
+    def fully_sorted(self) -> Table:
+        """The same table with its order holding across files."""
+        return replace(self, across_files=True)
 
     def label(self) -> Column:
         """The partition that a row belongs to."""
-        return self.partition().cast("string") if self.partition else F.lit(_UNPARTITIONED)
+        return self.partition() if self.partition else F.lit(_UNPARTITIONED)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to."""
-        return [label for (label,) in rows.select(self.label()).distinct().collect()]
+        labels = rows.select(self.label().alias("label")).distinct()
+        return [label for (label,) in labels.select(F.col("label").cast("string")).collect()]
 
 
 @dataclass(frozen=True)
@@ -199,8 +206,10 @@ def _save(table: Table, rows: DataFrame, path: str) -> None:
     labels = [_PARTITION_COLUMN] if table.partition else []
     if labels:
         rows = rows.withColumn(_PARTITION_COLUMN, table.label())
-    if table.order:
+    if table.across_files:
         rows = rows.orderBy(*labels, *table.order)
+    elif table.order:
+        rows = rows.sortWithinPartitions(*labels, *table.order)
     elif labels:
         rows = rows.hint("rebalance", *labels)
     rows.write.save(path, table.format, partitionBy=labels or None, **WRITE_OPTIONS[table.format])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattshed.cleaning.readings import INSTANT
-from wattshed.cleaning.weather import box_means, newest_cells, relevant_cells
+from wattshed.cleaning.weather import box_means_of_raw, relevant_cells
 from wattshed.jobs.incremental import IncrementalView, monthly_table
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
@@ -19,7 +19,7 @@ def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJ
     boxes = feeds.read("region_boxes")
 
     def series(log: DataFrame) -> DataFrame:
-        return box_means(newest_cells(log.withColumnRenamed("datetime_utc", "valid_time")), boxes)
+        return box_means_of_raw(log.withColumnRenamed("datetime_utc", "valid_time"), boxes)
 
     cells = relevant_cells(feeds.stream("weather_cells"), boxes, settings.utc_bounds)
     return StreamJob.maintaining(

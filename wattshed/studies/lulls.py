@@ -6,6 +6,7 @@ pieces. Only those links, a tiny fraction of all neighbours, go through the dist
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The distance between neighbours along each axis: one hour in microseconds, and the grid spacing.
 _STEPS = {"micros": 3_600_000_000, "latitude": 0.25, "longitude": 0.25}
 _AXES = list(_STEPS)
+_TILE = ["area_id", *(f"tile_{axis}" for axis in _AXES)]
 # Steps per tile along each axis, so that a tile holds at most about half a million cell-hours.
 TILE_SHAPE = (512, 32, 32)
 
@@ -39,8 +41,9 @@ def calm_systems(cells: DataFrame, tile_shape: tuple[int, int, int] = TILE_SHAPE
     points = calm.select("area_id", F.unix_micros("valid_time").alias("micros"), *_AXES[1:])
     labelled = checkpoint(
         _in_tiles(points, tile_shape)
-        .groupBy("area_id", *(f"tile_{axis}" for axis in _AXES))
-        .applyInPandas(_label_tile, _LABELLED)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
+        .mapInPandas(_label_batches, _LABELLED)
     ).select(
         "is_lent",
         F.struct("area_id", *_AXES).alias("point"),
@@ -88,17 +91,31 @@ def _in_tiles(points: DataFrame, tile_shape: tuple[int, int, int]) -> DataFrame:
     return points.select("*", one_row_each(placements)).where(F.col("is_lent").isNotNull())
 
 
-def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
+def _label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Label points sorted by tile, many small tiles at a time; the last may go on in the next batch."""
+    held_back = None
+    for batch in batches:
+        points = pd.concat([held_back, batch], ignore_index=True)
+        in_last_tile = (points[_TILE] == points[_TILE].iloc[-1]).all(axis=1)
+        held_back = points[in_last_tile]
+        if not in_last_tile.all():
+            yield _label_tiles(points[~in_last_tile])
+    if held_back is not None:
+        yield _label_tiles(held_back)
+
+
+def _label_tiles(points: pd.DataFrame) -> pd.DataFrame:
     """Name every point's piece after one of the piece's points."""
-    index = pd.MultiIndex.from_frame(tile[_AXES])
+    tile = points.groupby(_TILE).ngroup()
+    index = pd.MultiIndex.from_frame(points[_AXES].assign(tile=tile))
     sources, targets = [], []
     for level, step in enumerate(_STEPS.values()):
         neighbour = index.get_indexer(index.set_levels(index.levels[level] + step, level=level))
         sources.append(np.flatnonzero(neighbour >= 0))
         targets.append(neighbour[neighbour >= 0])
-    root = _lowest_connected(len(tile), np.concatenate(sources), np.concatenate(targets))
-    pieces = {f"piece_{axis}": tile[axis].to_numpy()[root] for axis in _AXES}
-    return tile[["area_id", *_AXES, "is_lent"]].assign(**pieces)
+    root = _lowest_connected(len(points), np.concatenate(sources), np.concatenate(targets))
+    pieces = {f"piece_{axis}": points[axis].to_numpy()[root] for axis in _AXES}
+    return points[["area_id", *_AXES, "is_lent"]].assign(**pieces)
 
 
 def _lowest_connected(n_points: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
