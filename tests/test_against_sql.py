@@ -1,21 +1,15 @@
 """Every ready-made query that SQL can state gives the same rows as its DuckDB statement."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_table, run_duckdb
-from wattshed.plans import facts, ingestion, models, publishing, quality, reports, streams, studies
+from wattshed.plans import catalog
 from wattshed.plans.statements import duckdb_sql, has_sql
 
-QUERIES = {
-    name: query
-    for module in (ingestion, facts, quality, reports, publishing, studies, models, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_sql(name)
-}
+QUERIES = {name: query for name, query in catalog.QUERIES.items() if has_sql(name)}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])

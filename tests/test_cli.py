@@ -1,22 +1,25 @@
 import pytest
 
 from tests import builders as b
-from tests.helpers import assert_same_table, run_duckdb
+from tests.helpers import assert_same_rows, assert_same_table, only_row, run_duckdb
+from wattshed import Dataset
 from wattshed.cli import main
 from wattshed.jobs.analysis import load_analysis
 from wattshed.jobs.refresh import Home
+from wattshed.jobs.warehouse import Warehouse
 from wattshed.plans.statements import duckdb_sql
 from wattshed.reports.headlines import refresh_summary
 from wattshed.sources.store import Store
+from wattshed.streaming.electricity import LOAD
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_resumed_refresh_lands_nothing_twice_and_gives_the_same_rows(spark, odd_dir, tmp_path):
     home = Home(str(tmp_path))
-    assert main([odd_dir, home.root, "--stage", "ingest_series"]) == 0
+    assert main(["refresh", odd_dir, home.root, "--stage", "ingest_series"]) == 0
     landed_version = Store(spark, home.series).version
-    assert main([odd_dir, home.root]) == 0
+    assert main(["refresh", odd_dir, home.root]) == 0
     assert Store(spark, home.series).version == landed_version
 
     summary = refresh_summary(load_analysis(spark, home.reports, home.warehouse).reports)
@@ -24,14 +27,44 @@ def test_resumed_refresh_lands_nothing_twice_and_gives_the_same_rows(spark, odd_
 
 
 def test_stage_without_its_input_exits_with_1(odd_dir, tmp_path, caplog):
-    assert main([odd_dir, str(tmp_path), "--stage", "analyze"]) == 1
+    assert main(["refresh", odd_dir, str(tmp_path), "--stage", "analyze"]) == 1
     assert "no warehouse" in caplog.text
 
 
 def test_bad_settings_exit_with_2_before_anything_is_written(odd_dir, tmp_path):
     settings, home = tmp_path / "settings.toml", tmp_path / "home"
     settings.write_text("[period]\nstart = 2025-01-01\nend = 2024-01-01\n")
-    assert main([odd_dir, str(home), "--settings", str(settings)]) == 2
+    assert main(["refresh", odd_dir, str(home), "--settings", str(settings)]) == 2
     open_box = b.write_feeds(tmp_path / "feeds", region_boxes=[b.box("Open", (1, 0, None, 1))])
-    assert main([open_box, str(home)]) == 2
+    assert main(["refresh", open_box, str(home)]) == 2
     assert not home.exists()
+
+
+def test_settings_in_force_are_shown(tmp_path, capsys):
+    (tmp_path / "settings.toml").write_text('time_zone = "Europe/Lisbon"')
+    assert main(["settings", "--settings", str(tmp_path / "settings.toml")]) == 0
+    assert "Europe/Lisbon" in capsys.readouterr().out
+
+
+def test_query_is_saved_but_never_over_an_existing_folder(spark, odd_dir, tmp_path):
+    command = ["query", "clean_load", odd_dir, "--output", str(tmp_path / "load")]
+    assert main(command) == 0
+    assert main(command) == 1
+    assert_same_rows(spark.read.parquet(str(tmp_path / "load")), Dataset(spark, odd_dir).load())
+
+
+def test_warehouse_is_built_from_feeds_and_answers_sql(spark, tmp_path):
+    feeds = b.write_feeds(tmp_path / "feeds", load_readings=[b.load("2024-07-06T10:00:00", 80)])
+    home, report, result = Home(str(tmp_path)), tmp_path / "scaled.sql", str(tmp_path / "result")
+    assert main(["build", feeds, home.root]) == 0
+    assert only_row(Warehouse(spark, home.warehouse).coverage())["load_mw"] == 80
+    report.write_text("SELECT load_mw * :factor AS mw, :label AS label FROM fact_load")
+    parameters = ["--param", "factor=0.5", "--param", "label=half"]
+    assert main(["sql", str(report), home.root, *parameters, "--output", result]) == 0
+    assert only_row(spark.read.parquet(result)) == {"mw": 40, "label": "half"}
+
+
+def test_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
+    assert main(["stream", "load", odd_dir, str(tmp_path)]) == 0
+    live = Store(spark, Home(str(tmp_path)).live("load"))
+    assert live.read(LOAD).count() == Dataset(spark, odd_dir).load().count()

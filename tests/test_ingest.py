@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.helpers import assert_same_rows, lookup, only_row, records, utc
+from wattshed import Period
 from wattshed.errors import MissingInputError
 from wattshed.jobs import series_ingest, weather_ingest
 from wattshed.jobs.series_ingest import BODIES, land_series
@@ -99,6 +100,14 @@ def test_incomplete_month_is_reloaded_and_complete_one_left_alone(store, archive
     assert lookup(store.read(CELLS), "archive_id", "ssrd") == {5: None, 6: 100}
 
 
+def test_month_outside_the_period_lands_once_the_period_covers_it(store, archives):
+    january = archives(b.archive(1, COMPLETE))
+    summer = Period(date(2024, 6, 1), date(2024, 8, 31))
+    assert only_row(land_months(store, january, summer))["status"] == "outside"
+    assert only_row(land_months(store, january))["status"] == "landed"
+    assert only_row(store.read(CELLS))["ssrd"] == 100
+
+
 def test_weather_ingest_publishes_the_series_and_what_it_lacks(store, dataset_of):
     with pytest.raises(MissingInputError, match="weather_series"):
         weather_ingest.read_series(store)

@@ -51,6 +51,14 @@ def test_compaction_keeps_the_rows_in_fewer_folders(store, numbers):
     assert len(store.locations(BY_TENS)) == 2
 
 
+def test_only_replaced_folders_are_listed_for_expiry(store, numbers):
+    store.publish(BY_TENS, numbers({1: "old"}))
+    (old,) = store.locations(BY_TENS)
+    store.publish(BY_TENS, numbers({1: "current"}))
+    store.overwrite(BY_TENS, numbers({1: "not yet committed"}))
+    assert store.committed().superseded(BY_TENS) == [str(Path(old).parent)]
+
+
 def test_the_slower_of_two_writers_fails(store, numbers):
     rival = store.committed()
     store.publish(BY_TENS, numbers({1: "first"}))

@@ -8,9 +8,8 @@ import pytest
 from tests import builders as b
 from tests.helpers import assert_same_table, lookup, records, run_duckdb, utc
 from tests.odd_feeds import odd_tables
-from wattshed import Dataset
 from wattshed.jobs import series_ingest
-from wattshed.plans.inputs import HISTORY_END, is_history
+from wattshed.plans.inputs import HISTORY_END
 from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store
@@ -109,9 +108,7 @@ def test_late_wind_series_withdraws_an_alert_and_limits_stay_fixed(spark, tmp_pa
     )
 
     def standing_alerts() -> dict:
-        history = Dataset(spark, folder).coverage().where(is_history())
-        limits = electricity.fix_limits(Store(spark, root), history)
-        store = electricity.alert_job(Feeds(spark, folder), limits, HISTORY_END).catch_up(root)
+        store = electricity.alert_job(Feeds(spark, folder), root, HISTORY_END).catch_up(root)
         return lookup(store.read(electricity.ALERTS), "datetime_utc", "renewable_limit_mw")
 
     assert standing_alerts() == {utc(NOON): 10}

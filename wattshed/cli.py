@@ -1,61 +1,172 @@
-"""Command line: `wattshed INPUT HOME` runs the batch stages, singly or in order."""
+"""The command line. It exits with 2 for bad settings, 1 for a failed job and otherwise 0."""
 
 from __future__ import annotations
 
-import argparse
+import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import UTC, datetime
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError, WattshedError
 from wattshed.jobs.refresh import STAGES, Home, Refresh
+from wattshed.jobs.warehouse import Warehouse, build_warehouse
+from wattshed.plans.catalog import QUERIES
+from wattshed.plans.inputs import HISTORY_END
 from wattshed.session import build_session
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
+from wattshed.streaming import electricity, sessions, weather
 
 logger = logging.getLogger("wattshed")
 
 EXIT_OK = 0
-EXIT_STAGE_FAILED = 1
+EXIT_FAILED = 1
 EXIT_BAD_SETTINGS = 2
 
+STREAMS = ("files", "load", "generation", "coverage", "weather", "alerts", "sessions")
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(
-        prog="wattshed",
-        description="Land downloads, rebuild the warehouse and export the reports. Safe to rerun.",
-    )
-    parser.add_argument("input", help="folder of the raw tables")
-    parser.add_argument("home", help="folder for the raw stores, the warehouse and the reports")
-    parser.add_argument(
-        "--stage", action="append", choices=STAGES, help="run only this stage; may be repeated"
-    )
-    parser.add_argument("--settings", help="TOML file with the period, time zone and thresholds")
-    parser.add_argument("--force", action="store_true", help="land downloads again even if present")
-    return parser.parse_args(argv)
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _settings(options: Namespace) -> Settings:
+    return Settings.from_toml(options.settings) if options.settings else DEFAULTS
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _show_settings(options: Namespace) -> None:
+    """Check the settings and print them."""
+    print(json.dumps(asdict(_settings(options)), indent=2, default=str))
+
+
+def _refresh(options: Namespace) -> None:
+    """Land downloads, rebuild the warehouse from them and export the reports. Safe to rerun."""
+    settings = _settings(options)
+    refresh = Refresh(Feeds(_spark(), options.input), Home(options.home), settings, options.force)
+    for stage, report in refresh.run(options.stage or STAGES).items():
+        print(stage)
+        report.show(truncate=False)
+
+
+def _build(options: Namespace) -> None:
+    """Rebuild the warehouse from the tables of readings and cells instead of from downloads."""
+    settings = _settings(options)
+    data = Dataset(_spark(), options.input, settings)
+    root = Home(options.home).warehouse
+    build_warehouse(root, data.facts(), data.areas, settings.time_zone).describe().show()
+
+
+def _sql(options: Namespace) -> None:
+    """Run a SQL file on the warehouse."""
+    report = Path(options.file)
+    warehouse = Warehouse(_spark(), Home(options.home).warehouse)
+    rows = warehouse.run_report(report.stem, report.read_text("utf-8"), dict(options.param))
+    _deliver(rows, options.output)
+
+
+def _list_queries(options: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(options: Namespace) -> None:
+    """Run a ready-made query with the default settings."""
+    _deliver(QUERIES[options.name](_spark(), options.input), options.output)
+
+
+def _stream(options: Namespace) -> None:
+    """Start or resume a streaming job."""
+    settings = _settings(options)
+    feeds, root = Feeds(_spark(), options.input), Home(options.home).live(options.job)
+    jobs = {
+        "files": lambda: electricity.series_file_job(feeds),
+        "load": lambda: electricity.load_job(feeds, settings),
+        "generation": lambda: electricity.hourly_generation_job(feeds, settings),
+        "coverage": lambda: electricity.coverage_job(feeds, settings),
+        "weather": lambda: weather.regional_weather_job(feeds, settings),
+        "alerts": lambda: electricity.alert_job(feeds, root, options.live_from, settings),
+        "sessions": lambda: sessions.session_job(feeds),
+    }
+    jobs[options.job]().start(root, options.every).awaitTermination()
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_ARGUMENTS = {
+    "input": {"help": "folder of the raw tables"},
+    "home": {"help": "folder of the raw stores, the warehouse, the reports and the live tables"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
+    "job": {"choices": STREAMS},
+    "file": {"help": "file with one SELECT"},
+    "--settings": {"help": "TOML file with the period, time zone and thresholds"},
+    "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
+    "--force": {"action": "store_true", "help": "land downloads again even if they are present"},
+    "--param": {"action": "append", "type": _parameter, "default": [], "metavar": "NAME=VALUE"},
+    "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
+    "--every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
+    "--live-from": {"type": _instant, "default": HISTORY_END, "help": "where alerts' history ends"},
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wattshed", description="Electricity and weather analytics.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[Namespace], None], *arguments: str) -> None:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+
+    command("settings", _show_settings, "--settings")
+    command("refresh", _refresh, "input", "home", "--stage", "--force", "--settings")
+    command("build", _build, "input", "home", "--settings")
+    command("sql", _sql, "file", "home", "--param", "--output")
+    command("queries", _list_queries)
+    command("query", _query, "name", "input", "--output")
+    command("stream", _stream, "job", "input", "home", "--every", "--live-from", "--settings")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the command. Returns 2 for bad settings, 1 for a failed stage and otherwise 0."""
-    arguments = _parse(argv)
+    """Run a command and return its exit status."""
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        settings = Settings.from_toml(arguments.settings) if arguments.settings else DEFAULTS
-        logger.info("using %s", settings)
-        feeds = Feeds(SparkSession.getActiveSession() or build_session(), arguments.input)
-        refresh = Refresh(feeds, Home(arguments.home), settings, arguments.force)
-        for stage, report in refresh.run(arguments.stage or STAGES).items():
-            print(stage)
-            report.show(truncate=False)
+        options.run(options)
     except SettingsError as error:
         logger.error("%s", error)
         return EXIT_BAD_SETTINGS
     except WattshedError as error:
         logger.error("%s", error)
-        return EXIT_STAGE_FAILED
+        return EXIT_FAILED
     except Exception:
-        logger.exception("a stage failed; what earlier stages stored is kept")
-        return EXIT_STAGE_FAILED
+        logger.exception("the job failed; what was committed before is kept")
+        return EXIT_FAILED
     return EXIT_OK

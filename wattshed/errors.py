@@ -1,5 +1,11 @@
 """The failures that the library raises on purpose."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class WattshedError(Exception):
     """Base class of all library errors."""
@@ -27,3 +33,12 @@ class ReportError(WattshedError):
 
 class ConvergenceError(WattshedError):
     """An iterative fit did not settle."""
+
+
+@contextmanager
+def failing_as_report(name: str) -> Iterator[None]:
+    """Turn any Spark failure into a `ReportError` that says which report it came from."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise ReportError(f"report {name!r} failed: {error}") from error

@@ -6,12 +6,11 @@ import logging
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
-from wattshed.errors import MissingInputError, ReportError
+from wattshed.errors import MissingInputError, failing_as_report
 from wattshed.jobs.warehouse import Warehouse
 from wattshed.operators.columns import union_all
 from wattshed.reports.catalog import REPORTS, ReportInputs
@@ -51,16 +50,16 @@ def analyze(
     )
 
     def run(name: str) -> DataFrame:
-        try:
+        with failing_as_report(name):
             rows = REPORTS[name].compute(inputs)
             return store.overwrite(REPORT_TABLES[name], rows) if store else rows
-        except PySparkException as error:
-            raise ReportError(f"report {name!r} failed: {error}") from error
 
     reports = run_together(spark, {name: partial(run, name) for name in REPORTS})
     figures = headlines(reports)
     if store:
         figures = store.publish(HEADLINES, figures, thresholds=asdict(thresholds))
+        for table in [*REPORT_TABLES.values(), HEADLINES]:
+            logger.info("exported %s", *store.locations(table))
     return Analysis(reports, figures)
 
 

@@ -37,7 +37,9 @@ class Ledger:
         if force:
             pending = pending.withColumn("forced", F.lit(True))
         elif store.has(self.table):
-            pending = pending.join(store.read(self.table), self.download_id, "left_anti")
+            # A download counts as new again once a changed period makes it wanted.
+            seen = [self.download_id, "is_wanted"]
+            pending = pending.join(store.read(self.table), seen, "left_anti")
         pending = checkpoint(pending)
         if store.has(self.table) and pending.isEmpty():
             return None

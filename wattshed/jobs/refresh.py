@@ -51,6 +51,10 @@ class Home:
         """The exported reports and headlines."""
         return f"{self.root}/reports"
 
+    def live(self, job: str) -> str:
+        """The tables and progress of one streaming job."""
+        return f"{self.root}/live/{job}"
+
 
 @dataclass(frozen=True)
 class Refresh:

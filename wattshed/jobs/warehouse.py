@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.cleaning import dimensions, views
 from wattshed.cleaning.readings import all_series
-from wattshed.errors import MissingInputError, ReportError
+from wattshed.errors import MissingInputError, failing_as_report
 from wattshed.functions.instants import utc_date
 from wattshed.operators.columns import union_all
 from wattshed.quality.keys import check_foreign_keys, require_primary_keys
@@ -124,10 +123,8 @@ class Warehouse:
         self.register_views()
         # Only a query can stand in parentheses, so a report cannot write to the tables.
         query = f"(\n{sql.strip().rstrip(';')}\n)"
-        try:
+        with failing_as_report(name):
             return checkpoint(self.spark.sql(query, args=dict(parameters or {})))
-        except PySparkException as error:
-            raise ReportError(f"report {name!r} failed: {error}") from error
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

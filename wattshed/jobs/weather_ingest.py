@@ -21,7 +21,6 @@ CELLS = Table("weather_cells", partition=lambda: F.col("month_start"))
 SERIES = Table("weather_series", "csv", order=("area_id", "region", "datetime_utc"))
 INCOMPLETE_MONTHS = Table("incomplete_months", "csv")
 EMPTY_BOXES = Table("empty_boxes", "csv")
-PROBLEMS = Table("archive_problems", "csv")
 
 _SERIES_TYPES = {
     "area_id": "bigint",

@@ -21,7 +21,6 @@ from wattshed.models.linear import INTERCEPT, fit_coefficients, linear_score
 from wattshed.operators.columns import literal_rows
 from wattshed.operators.joins import as_lookup, broadcast_if_small
 from wattshed.settings import DEFAULTS
-from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store, Table
 
 COEFFICIENTS = Table("load_coefficients")

@@ -10,7 +10,7 @@ from wattshed.operators.columns import union_all
 from wattshed.plans.inputs import is_in_full_load, new_store
 from wattshed.settings import DEFAULTS
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.grid_archives import archive_problems, merge_variables
+from wattshed.sources.grid_archives import PROBLEMS, archive_problems, merge_variables
 
 
 def ingest_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_grid_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive as cells; unusable entries and missing variables are reported in the store."""
     archives = Feeds(spark, data_dir).read("grid_archives").dropDuplicates(["archive_id"])
-    new_store(spark, "archives").publish(weather_ingest.PROBLEMS, archive_problems(archives))
+    new_store(spark, "archives").publish(PROBLEMS, archive_problems(archives))
     return merge_variables(archives).drop("month_start")
 
 

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.dataset import Dataset
 from wattshed.jobs.series_ingest import FILE_QUALITY
-from wattshed.plans.inputs import HISTORY_END, is_history
+from wattshed.plans.inputs import HISTORY_END
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
-from wattshed.sources.store import Store
 from wattshed.streaming import electricity, sessions, weather
 
 
@@ -44,9 +42,7 @@ def stream_regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts: live quarter-hours that are stress by the standards of history."""
     root = fresh_folder(spark, "live-alerts")
-    history = Dataset(spark, data_dir).coverage().where(is_history())
-    limits = electricity.fix_limits(Store(spark, root), history)
-    job = electricity.alert_job(Feeds(spark, data_dir), limits, live_from=HISTORY_END)
+    job = electricity.alert_job(Feeds(spark, data_dir), root, live_from=HISTORY_END)
     return job.catch_up(root).read(electricity.ALERTS)
 
 

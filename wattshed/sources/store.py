@@ -165,6 +165,18 @@ class Store:
             raise ConcurrentWriteError(f"another writer changed {self._folder.path}; run again")
         self.version, self.notes = state["version"], state["notes"]
 
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that hold no current file, for a retention job to expire.
+
+        Folders of a write that is still under way are not listed.
+        """
+        in_use = {name.split("/")[1] for name in self._subfolders(table)}
+        return [
+            self._folder.path_of(f"{table.name}/{name}")
+            for name in self._folder.names_in(table.name)
+            if name not in in_use and int(name[1:].partition("-")[0]) <= self.version
+        ]
+
     def _subfolders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         if not self.has(table):
             raise MissingInputError(f"{table.name} was never written to {self._folder.path}")

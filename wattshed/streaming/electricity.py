@@ -21,6 +21,7 @@ from wattshed.cleaning.readings import (
     of_region,
     standardise,
 )
+from wattshed.dataset import Dataset
 from wattshed.functions.instants import HOUR, slot_start
 from wattshed.jobs import series_ingest
 from wattshed.jobs.incremental import IncrementalView, monthly_table
@@ -104,18 +105,24 @@ def coverage_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
     )
 
 
-def fix_limits(store: Store, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def _fixed_limits(store: Store, data: Dataset, live_from: datetime) -> DataFrame:
     """Each area's stress limits: computed from past coverage once, then kept across restarts."""
     if store.has(LIMITS):
         return store.read(LIMITS)
-    needed = checkpoint(history.select("area_id", "load_mw", "renewable_mw", "coverage_ratio"))
-    return store.publish(LIMITS, historical_limits(needed, settings.thresholds))
+    history = data.coverage().where(F.col("datetime_utc") < F.lit(live_from))
+    history = checkpoint(history.select("area_id", "load_mw", "renewable_mw", "coverage_ratio"))
+    return store.publish(LIMITS, historical_limits(history, data.settings.thresholds))
 
 
 def alert_job(
-    feeds: Feeds, limits: DataFrame, live_from: datetime, settings: Settings = DEFAULTS
+    feeds: Feeds, root: str, live_from: datetime, settings: Settings = DEFAULTS
 ) -> StreamJob:
-    """Keep `ALERTS` current: raise one where the limits are breached, withdraw it if that is undone."""
+    """Keep `ALERTS` current: raise one where limits are breached, withdraw it if that is undone.
+
+    The limits come from the history before `live_from`, and are stored in the job's folder `root`.
+    """
+    data = Dataset(feeds.spark, feeds.folder, settings)
+    limits = _fixed_limits(Store(feeds.spark, root), data, live_from)
 
     def alerts(log: DataFrame) -> DataFrame:
         return (
