@@ -43,7 +43,12 @@ _TYPES = {
         "region": _text,
         **dict.fromkeys(["north", "west", "south", "east"], _double),
     },
-    "load_readings": {**_receipt, "datetime": _text, "totalload": _double, "dayaheadforecast": _double},
+    "load_readings": {
+        **_receipt,
+        "datetime": _text,
+        "totalload": _double,
+        "dayaheadforecast": _double,
+    },
     "solar_readings": {**_output, "loadfactor": _double},
     "wind_readings": {**_output, "gridconnectiontype": _text},
     "weather_cells": {
@@ -51,7 +56,13 @@ _TYPES = {
         "valid_time": _instant,
         **dict.fromkeys(["latitude", "longitude", "u10", "v10", "ssrd"], _double),
     },
-    "series_files": {"file_id": pa.int64(), **_download, "kind": _text, "file_name": _text, "body": _text},
+    "series_files": {
+        "file_id": pa.int64(),
+        **_download,
+        "kind": _text,
+        "file_name": _text,
+        "body": _text,
+    },
     "grid_archives": {
         "archive_id": pa.int64(),
         **_download,
@@ -82,7 +93,12 @@ def quarter_hours(start: str, count: int) -> list[str]:
 
 
 def area(area_id: int = AREA, **columns) -> dict:
-    regions = {"coverage_region": WHOLE, "zoom_region": ZOOM, "solar_regions": [], "wind_regions": []}
+    regions = {
+        "coverage_region": WHOLE,
+        "zoom_region": ZOOM,
+        "solar_regions": [],
+        "wind_regions": [],
+    }
     return {"area_id": area_id, **regions, **columns}
 
 

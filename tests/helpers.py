@@ -55,7 +55,8 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
         for field in table.schema
     }
     order = sorted(table.column_names, key=is_measure.get)
-    rows = table.sort_by([(name, "ascending") for name in order]).to_pandas(integer_object_nulls=True)
+    in_order = table.sort_by([(name, "ascending") for name in order])
+    rows = in_order.to_pandas(integer_object_nulls=True)
     for name in rows.select_dtypes("datetimetz"):
         rows[name] = rows[name].dt.tz_convert("UTC")
     return rows
@@ -70,7 +71,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert True not in column.is_nan().unique().to_pylist()
     left, right = _in_order(actual), _in_order(expected)
     floats = list(left.select_dtypes("float"))
-    pd.testing.assert_frame_equal(left.drop(columns=floats), right.drop(columns=floats), check_exact=True)
+    pd.testing.assert_frame_equal(
+        left.drop(columns=floats), right.drop(columns=floats), check_exact=True
+    )
     pd.testing.assert_frame_equal(left[floats], right[floats], rtol=1e-9, atol=2e-9)
 
 

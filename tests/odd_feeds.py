@@ -17,7 +17,7 @@ from tests.helpers import utc
 AWKWARD_NAMES = [' Côte, "haute" ', "", "two\nlines\\"]
 UNKNOWN_AREA = 99
 
-# Stretches that cross the period's ends, both clock changes, a week boundary and the end of history.
+# Stretches across the period's ends, both clock changes, a week boundary and the end of history.
 _STARTS = [
     "2023-08-31T20:00:00",
     "2023-10-28T22:00:00",
@@ -96,12 +96,16 @@ def _versions(random: Random, area_id: int) -> list[dict]:
 def _readings(random: Random) -> dict[str, list[dict]]:
     load, solar, wind = [], [], []
     regions = [WHOLE, ZOOM, AWKWARD_NAMES[0], None]
-    for area_id, instant in itertools.product([1, 2, 3, UNKNOWN_AREA], _instants(timedelta(minutes=15))):
+    for area_id, instant in itertools.product(
+        [1, 2, 3, UNKNOWN_AREA], _instants(timedelta(minutes=15))
+    ):
         for version in _versions(random, area_id):
             is_stuck = area_id == 2 and instant.month == 1
             mw = 77.0 if is_stuck else _value(random, 60, 90)
             forecast = _value(random, 60, 90)
-            load.append(b.load(_spelling(random, instant), mw, dayaheadforecast=forecast, **version))
+            load.append(
+                b.load(_spelling(random, instant), mw, dayaheadforecast=forecast, **version)
+            )
         for region, connection in itertools.product(regions, ["solar", None, "Tso"]):
             for version in _versions(random, area_id):
                 row = b.wind(
@@ -139,13 +143,32 @@ def _cells(random: Random) -> list[dict]:
 
 def _body(random: Random) -> str | None:
     if random.random() < 0.2:
-        return random.choice([None, "", "\n", "\N{BOM}", "datetime", "Datetime,x\n1,2", '"datetime\nx'])
-    numbers = ["1.5", "-2", "+.5", "3.", "1e2", '"7"', "12", "40", "", "NA", " 1", "1e999", "1d", "0x1"]
+        return random.choice(
+            [None, "", "\n", "\N{BOM}", "datetime", "Datetime,x\n1,2", '"datetime\nx']
+        )
+    numbers = [
+        "1.5",
+        "-2",
+        "+.5",
+        "3.",
+        "1e2",
+        '"7"',
+        "12",
+        "40",
+        "",
+        "NA",
+        " 1",
+        "1e999",
+        "1d",
+        "0x1",
+    ]
     choices = {
         "region": [WHOLE, ZOOM, f'"{ZOOM}"', '" Côte, ""haute"" "', ""],
         "gridconnectiontype": ["Tso", "", '""'],
         "note": ["", "x", "x", "x", '"a,b"', 'a"b', '"open', '"a"b', "a,b"],
-        **dict.fromkeys(["totalload", "measured", "dayaheadforecast", "monitoredcapacity"], numbers),
+        **dict.fromkeys(
+            ["totalload", "measured", "dayaheadforecast", "monitoredcapacity"], numbers
+        ),
     }
     header = ["datetime", "measured", *random.sample(list(choices), 6)]
     random.shuffle(header)

@@ -10,9 +10,10 @@ from wattshed.plans import catalog
 from wattshed.plans.statements import duckdb_sql, has_sql
 
 QUERIES = {name: query for name, query in catalog.QUERIES.items() if has_sql(name)}
+DATA_FOLDERS = ["odd_dir", pytest.param("sample_dir", marks=pytest.mark.slow)]
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=DATA_FOLDERS)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -39,9 +40,8 @@ def test_query_matches_its_sql(results, data_dir, name):
     assert_same_table(results[name].result(), run_duckdb(duckdb_sql(name), data_dir))
 
 
-@pytest.mark.parametrize(
-    "other", [{"k": [1, 3], "v": [0.5, None]}, {"k": [1, 2], "v": [0.5001, None]}, {"k": [1, 2], "v": [0.5, 0.0]}]
-)
-def test_comparison_notices_a_difference(other):
+@pytest.mark.parametrize("change", [{"k": [1, 3]}, {"v": [0.5001, None]}, {"v": [0.5, 0.0]}])
+def test_comparison_notices_a_difference(change):
+    columns = {"k": [1, 2], "v": [0.5, None]}
     with pytest.raises(AssertionError):
-        assert_same_table(pa.table({"k": [1, 2], "v": [0.5, None]}), pa.table(other))
+        assert_same_table(pa.table(columns), pa.table(columns | change))

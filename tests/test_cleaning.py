@@ -17,7 +17,9 @@ LATER = utc("2024-09-01T00:00:00")
 
 
 def test_newest_load_wins_even_if_its_value_is_missing(dataset_of):
-    correction = b.load("2024-07-06 12:00:00+02:00", math.nan, dayaheadforecast=8050, fetched_at=LATER)
+    correction = b.load(
+        "2024-07-06 12:00:00+02:00", math.nan, dayaheadforecast=8050, fetched_at=LATER
+    )
     data = dataset_of(load_readings=[correction, b.load(NOON, 8000, dayaheadforecast=8100)])
     assert only_row(data.load()) == {
         "area_id": b.AREA,
@@ -30,7 +32,12 @@ def test_newest_load_wins_even_if_its_value_is_missing(dataset_of):
 
 
 def test_period_is_half_open_in_the_configured_zone(dataset_of):
-    instants = ["2023-12-31T14:45:00", "2023-12-31T15:00:00", "2024-01-02T14:45:00", "2024-01-02T15:00:00"]
+    instants = [
+        "2023-12-31T14:45:00",
+        "2023-12-31T15:00:00",
+        "2024-01-02T14:45:00",
+        "2024-01-02T15:00:00",
+    ]
     data = dataset_of(load_readings=[b.load(when, mw) for mw, when in enumerate(instants)])
     settings = Settings(Period(date(2024, 1, 1), date(2024, 1, 2)), "Asia/Tokyo")
     assert lookup(replace(data, settings=settings).coverage(), "load_mw", "hour") == {1: 0, 2: 23}
@@ -70,7 +77,8 @@ def test_coverage_needs_all_three_sides_and_a_load(dataset_of):
         solar_readings=[b.solar(when, 100) for when in (whole, no_wind, zero_load, no_load)],
         wind_readings=[b.wind(when, 50) for when in (whole, zero_load, no_load)],
     )
-    assert lookup(data.coverage(), "load_mw", "coverage_ratio") == {8000: 150 / 8000, 7000: None, 0: None}
+    ratios = lookup(data.coverage(), "load_mw", "coverage_ratio")
+    assert ratios == {8000: 150 / 8000, 7000: None, 0: None}
 
 
 def test_regional_mean_weights_by_latitude_and_keeps_opposite_winds(dataset_of):
@@ -96,10 +104,13 @@ def test_absent_table_or_time_column_is_named(spark, dataset_of, tmp_path):
 
 
 def test_calendar_is_local_and_clock_change_days_are_longer_or_shorter(dataset_of):
-    instants = b.quarter_hours("2023-10-28T22:00:00", 101) + b.quarter_hours("2024-03-30T23:00:00", 93)
+    instants = b.quarter_hours("2023-10-28T22:00:00", 101)
+    instants += b.quarter_hours("2024-03-30T23:00:00", 93)
     data = dataset_of(load_readings=[b.load(when, 1) for when in [*instants, NOON]])
     calendar = dimensions.dim_datetime(data.observations(), "Europe/Brussels")
     per_day = lookup(calendar.groupBy("date_local").count(), "date_local", "count")
     assert (per_day[date(2023, 10, 29)], per_day[date(2024, 3, 31)]) == (100, 92)
-    saturday = only_row(calendar.where("month = 7").select("hour", "weekday", "is_weekend", "season"))
+    saturday = only_row(
+        calendar.where("month = 7").select("hour", "weekday", "is_weekend", "season")
+    )
     assert saturday == {"hour": 12, "weekday": 5, "is_weekend": True, "season": "summer"}

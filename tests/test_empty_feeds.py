@@ -2,6 +2,8 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from tests.builders import write_feeds
 from wattshed.plans.catalog import QUERIES
 
@@ -15,8 +17,11 @@ FIXED_ROW_COUNTS = {
 }
 
 
+@pytest.mark.slow
 def test_every_query_runs_on_empty_tables(spark, tmp_path):
     folder = write_feeds(tmp_path)
     with ThreadPoolExecutor(6) as pool:
-        counts = list(pool.map(lambda query: query(spark, folder).toArrow().num_rows, QUERIES.values()))
+        counts = list(
+            pool.map(lambda query: query(spark, folder).toArrow().num_rows, QUERIES.values())
+        )
     assert {name: count for name, count in zip(QUERIES, counts) if count} == FIXED_ROW_COUNTS

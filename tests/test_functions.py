@@ -50,7 +50,9 @@ def strictly_parsed(text: str) -> datetime | None:
 def test_corrupted_instants_are_read_as_a_strict_parser_reads_them(apply):
     # Made up for the test: every single edit of some valid texts, and many double edits.
     def edits(text):
-        for at, cut, new in itertools.product(range(len(text) + 1), (0, 1), [*"069-+:. TZt\n٣é", ""]):
+        for at, cut, new in itertools.product(
+            range(len(text) + 1), (0, 1), [*"069-+:. TZt\n٣é", ""]
+        ):
             yield text[:at] + new + text[at + cut :]
 
     valid = ["2024-02-29T23:59:59", "2023-12-31 00:15:00Z", "2024-07-01T12:30:45+01:30"]
@@ -72,7 +74,12 @@ def test_repeated_autumn_hour_is_hour_two_twice(apply):
 
 
 def test_seasons_change_at_local_midnight(apply):
-    instants = ["2024-02-29T22:59:59", "2024-02-29T23:00:00", "2024-05-31T22:00:00", "2024-11-30T22:59:59"]
+    instants = [
+        "2024-02-29T22:59:59",
+        "2024-02-29T23:00:00",
+        "2024-05-31T22:00:00",
+        "2024-11-30T22:59:59",
+    ]
     seasons = apply(lambda at: local_season(at, "Europe/Brussels"), map(utc, instants), "timestamp")
     assert seasons == ["winter", "spring", "summer", "autumn"]
 
@@ -86,13 +93,30 @@ def test_fields_are_split_and_unquoted(apply):
         '"a"b,c': None,
         '"' + 'x""' * 50_000 + '"' + ",y" * 50_000: ['x"' * 50_000, *["y"] * 50_000],
     }
-    fields = apply(lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote), expected)
+    fields = apply(
+        lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote), expected
+    )
     assert fields == list(expected.values())
 
 
 def test_only_plain_decimals_are_numbers(apply):
-    assert apply(csv_text.parse_number, ["1", "-1.5", "+.5", "2.", "1E3"]) == [1, -1.5, 0.5, 2, 1000]
-    junk = ["", "NA", "NaN", "Infinity", "#ERR", " 1", "1 ", "1\n", "1d", "0x1p3", "1e999", ".", None]
+    numbers = ["1", "-1.5", "+.5", "2.", "1E3"]
+    assert apply(csv_text.parse_number, numbers) == [1, -1.5, 0.5, 2, 1000]
+    junk = [
+        "",
+        "NA",
+        "NaN",
+        "Infinity",
+        "#ERR",
+        " 1",
+        "1 ",
+        "1\n",
+        "1d",
+        "0x1p3",
+        "1e999",
+        ".",
+        None,
+    ]
     assert set(apply(csv_text.parse_number, junk)) == {None}
 
 

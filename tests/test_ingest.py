@@ -61,7 +61,8 @@ def test_rerun_changes_nothing_and_force_reloads(store, downloads, stopped_befor
     assert_same_rows(land_series(store.committed(), files), first_report)
     assert store.committed().version == store.version
 
-    assert lookup(land_series(store, files, force=True), "file_id", "is_current") == {1: False, 2: True}
+    forced = land_series(store, files, force=True)
+    assert lookup(forced, "file_id", "is_current") == {1: False, 2: True}
     assert only_row(store.read(BODIES))["body"] == "second"
 
 
@@ -92,7 +93,13 @@ def test_incomplete_month_is_reloaded_and_complete_one_left_alone(store, archive
         b.archive(7, COMPLETE, month_start=date(2020, 1, 1)),
     ]
     statuses = lookup(land_months(store, archives(*later)), "archive_id", "status")
-    assert [statuses[n] for n in range(3, 8)] == ["failed", "landed", "skipped", "skipped", "outside"]
+    assert [statuses[n] for n in range(3, 8)] == [
+        "failed",
+        "landed",
+        "skipped",
+        "skipped",
+        "outside",
+    ]
     assert lookup(store.read(CELLS), "archive_id", "ssrd") == {1: 100, 4: 100}
     assert store.locations(CELLS, ["2024-02-01"]) == february_files != []
 
@@ -112,13 +119,17 @@ def test_weather_ingest_publishes_the_series_and_what_it_lacks(store, dataset_of
     with pytest.raises(MissingInputError, match="weather_series"):
         weather_ingest.read_series(store)
     data = dataset_of(
-        grid_archives=[b.archive(1, COMPLETE), b.archive(2, WIND_ONLY, month_start=date(2024, 2, 1))],
+        grid_archives=[
+            b.archive(1, COMPLETE),
+            b.archive(2, WIND_ONLY, month_start=date(2024, 2, 1)),
+        ],
         region_boxes=[b.box("Here"), b.box("Elsewhere", (60, 10, 59, 11))],
     )
     weather_ingest.ingest_weather(store, data.raw("grid_archives"), data.boxes)
     published = store.committed()
     series = only_row(weather_ingest.read_series(published))
-    assert (series["region"], series["wind_speed"], series["ssrd"]) == ("Here", 5, pytest.approx(100))
+    assert series["region"] == "Here"
+    assert (series["wind_speed"], series["ssrd"]) == pytest.approx((5, 100))
     assert only_row(published.read(weather_ingest.EMPTY_BOXES))["region"] == "Elsewhere"
     assert only_row(published.read(weather_ingest.INCOMPLETE_MONTHS))["n_variables"] == 2
 
@@ -134,7 +145,9 @@ def test_bad_lines_and_files_are_set_aside_with_a_reason(store, downloads):
         "x,1,yesterday",
         '"a,b",2.5,2024-01-01T00:15:00Z',
     ]
-    files = downloads(b.series_file(1, "\r\n".join(lines)), b.series_file(2, "<html>"), b.series_file(3, ""))
+    files = downloads(
+        b.series_file(1, "\r\n".join(lines)), b.series_file(2, "<html>"), b.series_file(3, "")
+    )
     series_ingest.parse_new_files(store, files)
     assert lookup(store.read(series_ingest.LINES), "line_no", "measured_mw") == {2: None, 7: 2.5}
     rejected = records(store.read(series_ingest.REJECTED_LINES), "line_no")
@@ -156,7 +169,9 @@ def test_variables_are_aligned_by_coordinate_whatever_the_axis_direction(archive
         b.grid("ssrd", [7.0], longitudes=[5.0]),
     ]
     cells = merge_variables(archives(b.archive(1, grids)))
-    values = records(cells.select("latitude", "longitude", "u10", "v10", "ssrd"), "latitude", "longitude")
+    values = records(
+        cells.select("latitude", "longitude", "u10", "v10", "ssrd"), "latitude", "longitude"
+    )
     assert [tuple(row.values()) for row in values] == [
         (50.0, 4.0, 3.0, 4.0, None),
         (50.0, 5.0, None, None, 7.0),
@@ -165,8 +180,14 @@ def test_variables_are_aligned_by_coordinate_whatever_the_axis_direction(archive
 
 
 def test_unusable_entries_and_missing_variables_are_reported(archives):
-    grids = [*WIND_ONLY, b.grid("ssrd", [1.0, 2.0]), b.grid("u10", [1.0, 2.0], latitudes=[1.0, 1.0])]
-    problems = archive_problems(archives(b.archive(1, grids), b.archive(2, None), b.archive(3, COMPLETE)))
+    grids = [
+        *WIND_ONLY,
+        b.grid("ssrd", [1.0, 2.0]),
+        b.grid("u10", [1.0, 2.0], latitudes=[1.0, 1.0]),
+    ]
+    problems = archive_problems(
+        archives(b.archive(1, grids), b.archive(2, None), b.archive(3, COMPLETE))
+    )
     assert {(row["archive_id"], row["var_name"], row["problem"]) for row in records(problems)} == {
         (1, "ssrd", "wrong_sample_count"),
         (1, "u10", "bad_axis"),

@@ -30,14 +30,16 @@ def weibull_by_bisection(speeds: np.ndarray) -> tuple:
     logs = np.log(speeds / speeds.max())
 
     def score(log_shape: float) -> float:
-        return np.average(logs, weights=np.exp(np.exp(log_shape) * logs)) - logs.mean() - np.exp(-log_shape)
+        shape = np.exp(log_shape)
+        return np.average(logs, weights=np.exp(shape * logs)) - logs.mean() - 1 / shape
 
     shape = np.exp(bisect(score, -10, 20))
     return len(speeds), shape, speeds.max() * np.exp(shape * logs).mean() ** (1 / shape)
 
 
 def assert_weibull_fits(fits, cells: pd.DataFrame) -> None:
-    by_cell = cells[cells["wind_speed"] > 0].groupby(["area_id", "latitude", "longitude"])["wind_speed"]
+    windy = cells[cells["wind_speed"] > 0]
+    by_cell = windy.groupby(["area_id", "latitude", "longitude"])["wind_speed"]
     expected = [(*cell, *weibull_by_bisection(speeds.to_numpy())) for cell, speeds in by_cell]
     found = frame(fits, "area_id", "latitude", "longitude")
     assert found["area_id"].tolist() == [row[0] for row in expected]
@@ -75,9 +77,13 @@ def huber_loss(misses: np.ndarray, delta: float) -> float:
 def least_huber_loss(x: np.ndarray, y: np.ndarray, delta: float) -> float:
     def misses_at(slope: float) -> np.ndarray:
         rest = y - slope * x
-        return rest - bisect(lambda a: np.clip(a - rest, -delta, delta).sum(), rest.min(), rest.max())
+        return rest - bisect(
+            lambda a: np.clip(a - rest, -delta, delta).sum(), rest.min(), rest.max()
+        )
 
-    slope = bisect(lambda b: -(np.clip(misses_at(b), -delta, delta) * (x - x.mean())).sum(), -1e4, 1e4)
+    slope = bisect(
+        lambda b: -(np.clip(misses_at(b), -delta, delta) * (x - x.mean())).sum(), -1e4, 1e4
+    )
     return huber_loss(misses_at(slope if np.ptp(x) and delta else 0), delta)
 
 
@@ -117,7 +123,9 @@ def test_robust_fit_of_awkward_hours(spark):
 
 def test_least_squares_recovers_a_plane_and_refuses_collinear_weather(spark):
     radiation, speed = np.random.default_rng(0).uniform(1, 9, (2, 30))
-    plane = pd.DataFrame({"area_id": 1, "ssrd_w_m2": radiation, "wind_speed_ms": speed, "wind_mw": 0.1})
+    plane = pd.DataFrame(
+        {"area_id": 1, "ssrd_w_m2": radiation, "wind_speed_ms": speed, "wind_mw": 0.1}
+    )
     plane["solar_mw"] = 5 + 2 * radiation - 3 * speed
     hours = pd.concat([plane, plane.assign(area_id=2, wind_speed_ms=2 * radiation)])
     fits = regression.least_squares(spark.createDataFrame(hours))
@@ -132,13 +140,16 @@ def test_power_curve_is_far_better_than_any_constant(spark, sample_dir):
     assert not tested.duplicated(KEY).any()
     assert tested["predicted_factor"].between(0, 1).all()
     actual = tested["actual_factor"]
-    assert (actual - tested["predicted_factor"]).abs().mean() < 0.3 * (actual - actual.median()).abs().mean()
+    error_of_best_constant = (actual - actual.median()).abs().mean()
+    assert (actual - tested["predicted_factor"]).abs().mean() < 0.3 * error_of_best_constant
 
 
 def test_power_curve_adapts_to_known_areas_and_serves_new_ones(spark, store):
     schema = "area_id long, wind_speed_ms double, actual_factor double"
     training = spark.createDataFrame([(1, 5.0, 0.2), (2, 5.0, 0.6)] * 500, schema)
-    hours = spark.createDataFrame([(1, 5.1, None), (2, 5.0, None), (3, 5.0, None), (4, 99.0, None)], schema)
+    hours = spark.createDataFrame(
+        [(1, 5.1, None), (2, 5.0, None), (3, 5.0, None), (4, 99.0, None)], schema
+    )
 
     def predictions() -> dict:
         return lookup(power_curve.predict(store.committed(), hours), "area_id", "predicted_factor")
@@ -159,7 +170,8 @@ def test_load_forecast_beats_the_area_mean(spark, sample_dir):
     assert tested["load_mw"].tolist() == expected["load_mw"].tolist()
     assert tested["baseline_mw"].tolist() == pytest.approx(expected["mean"].tolist())
     assert (tested["predicted_mw"] > 0).all()
-    errors = (tested[["predicted_mw", "baseline_mw"]].div(tested["load_mw"], axis=0) - 1).abs().mean()
+    ratios = tested[["predicted_mw", "baseline_mw"]].div(tested["load_mw"], axis=0)
+    errors = (ratios - 1).abs().mean()
     assert errors["predicted_mw"] < 0.4 * errors["baseline_mw"]
 
 
@@ -170,7 +182,9 @@ def test_load_forecast_uses_only_loads_at_least_two_days_old(spark, store):
     load_forecast.train(store, loads)
     now = start + (24 * 69 + 5) * HOUR
     known_now = loads.withColumn("load_mw", F.when(loads.datetime_utc <= F.lit(now), loads.load_mw))
-    hindsight, foresight = (frame(load_forecast.predict(store, rows), *KEY) for rows in (loads, known_now))
+    hindsight, foresight = (
+        frame(load_forecast.predict(store, rows), *KEY) for rows in (loads, known_now)
+    )
     agree = np.isclose(hindsight["predicted_mw"], foresight["predicted_mw"], rtol=1e-12)
     assert agree[hindsight["datetime_utc"] <= now + 48 * HOUR].all()
     assert not agree.all()
@@ -181,7 +195,9 @@ def test_stress_risk_ranks_stress_above_the_rest(spark, sample_dir):
     alerts = expected_frame("stream_stress_alerts", sample_dir)
     assert tested["is_stress"].equals(tested.merge(alerts, "left", on=KEY)["load_mw"].notna())
     assert tested["risk"].between(0, 1).all()
-    stress, calm = (tested["risk"][tested["is_stress"] == label].to_numpy() for label in (True, False))
+    stress, calm = (
+        tested["risk"][tested["is_stress"] == label].to_numpy() for label in (True, False)
+    )
     assert (np.sign(stress[:, None] - calm).mean() + 1) / 2 > 0.95
 
 
@@ -198,7 +214,8 @@ def test_stress_risk_without_past_stress_trusts_the_forecasts(spark, store):
 
 def test_day_types_are_tight_ordered_clusters(spark, sample_dir):
     day = ["area_id", "date_local"]
-    profiles = expected_frame("covered_rows", sample_dir).pivot_table("coverage_ratio", day, "hour").dropna()
+    covered = expected_frame("covered_rows", sample_dir)
+    profiles = covered.pivot_table("coverage_ratio", day, "hour").dropna()
     days = frame(models.day_type_clusters(spark, sample_dir), *day)
     assert list(days[day].itertuples(index=False)) == list(profiles.index)
 
@@ -214,7 +231,10 @@ def test_day_types_are_tight_ordered_clusters(spark, sample_dir):
 def test_few_distinct_days_give_few_types_with_stored_centres(spark, store):
     levels = [0.9, 0.1, 0.1]
     profiles = spark.createDataFrame(
-        [(1, date(2024, 1, 1) + timedelta(n), [level] * 24, level) for n, level in enumerate(levels)],
+        [
+            (1, date(2024, 1, 1) + timedelta(n), [level] * 24, level)
+            for n, level in enumerate(levels)
+        ],
         "area_id long, date_local date, profile array<double>, mean_coverage double",
     )
     days = records(day_types.cluster_days(store, profiles), "date_local")

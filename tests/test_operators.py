@@ -80,7 +80,12 @@ def test_quantiles_are_exact(groups, grouped_rows, max_sorted):
         max_sorted=max_sorted,
     )
     found = {row["name"]: row for row in records(summary)}
-    assert found.pop("no_values") == {"name": "no_values", "n": 2, "q": [None] * 5, "mirrored": [None]}
+    assert found.pop("no_values") == {
+        "name": "no_values",
+        "n": 2,
+        "q": [None] * 5,
+        "mirrored": [None],
+    }
     assert len(found) == len(groups) - 1
     for name, row in found.items():
         assert row["n"] == len(groups[name])
@@ -127,7 +132,9 @@ def test_percent_ranks_hold_for_any_doubles(spark, values):
 
 
 def test_top_rows_keeps_short_groups_whole(grouped_rows):
-    top = top_rows(grouped_rows.where("name IN ('eleven', 'lone')"), ["name"], [F.desc("x")], 2, "n")
+    top = top_rows(
+        grouped_rows.where("name IN ('eleven', 'lone')"), ["name"], [F.desc("x")], 2, "n"
+    )
     assert [(row["n"], row["x"]) for row in records(top, "name", "n")] == [(1, 10), (2, 9), (1, 4)]
 
 
@@ -162,7 +169,9 @@ def test_runs_do_not_depend_on_where_series_are_cut(series, series_rows, slice_l
             if point[1] is None or point[1] != before[1] or point[0] - before[0] > QUARTER_HOUR:
                 runs.append([])
             runs[-1].append(point)
-        expected += [(key, run[0][0], run[-1][0], len(run), run[0][1]) for run in runs if len(run) >= 3]
+        expected += [
+            (key, run[0][0], run[-1][0], len(run), run[0][1]) for run in runs if len(run) >= 3
+        ]
 
     def repeats(earlier, later):
         return sequences.at_most_apart(QUARTER_HOUR)(earlier, later) & (earlier("x") == later("x"))
@@ -216,12 +225,16 @@ def test_components_of_a_chain_a_star_and_loose_edges(spark):
     for node, component in lookup(connected_components(graph), "node", "component").items():
         members.setdefault(component, []).append(node)
     assert all(component in nodes for component, nodes in members.items())
-    assert sorted(map(sorted, members.values())) == connected_groups(set(itertools.chain(*edges)), edges)
+    assert sorted(map(sorted, members.values())) == connected_groups(
+        set(itertools.chain(*edges)), edges
+    )
 
 
 def test_iteration_retires_finished_groups_and_fails_on_endless_ones(spark):
     def count_up(state):
-        return state.withColumn("n", F.col("n") + 1).withColumn("is_done", F.col("n") >= F.col("id"))
+        return state.withColumn("n", F.col("n") + 1).withColumn(
+            "is_done", F.col("n") >= F.col("id")
+        )
 
     start = spark.range(3).withColumns({"n": F.lit(0), "is_done": F.col("id") == 0})
     assert lookup(until_done(start, count_up), "id", "n") == {0: 0, 1: 1, 2: 2}

@@ -14,7 +14,8 @@ NOON = "2024-07-06T10:00:00"
 
 def test_strict_key_check_fails_only_on_violations(dataset_of):
     sound = dataset_of(load_readings=[b.load(NOON, 1)])
-    assert only_row(keys.check_raw_keys(sound.readings(), sound.raw("weather_cells"), True))["is_valid"]
+    report = keys.check_raw_keys(sound.readings(), sound.raw("weather_cells"), strict=True)
+    assert only_row(report)["is_valid"]
     restated = dataset_of(load_readings=[b.load(NOON, 1), b.load(f"{NOON}Z", 2)])
     with pytest.raises(DataQualityError, match="load_readings"):
         keys.check_raw_keys(restated.readings(), restated.raw("weather_cells"), strict=True)
@@ -57,7 +58,9 @@ def test_unused_readings_keep_their_raw_columns_and_first_reason(dataset_of):
         b.wind(NOON, 6),
     ]
     data = dataset_of(wind_readings=rows)
-    unused = audits.unused_readings({"wind": data.raw("wind_readings")}, data.areas, Settings().local_bounds)
+    unused = audits.unused_readings(
+        {"wind": data.raw("wind_readings")}, data.areas, Settings().local_bounds
+    )
     assert set(data.raw("wind_readings").columns) < set(unused.columns)
     assert [(row["reason"], row["n_copies"]) for row in records(unused, "measured")] == [
         ("unknown_area", 1),

@@ -32,7 +32,9 @@ def plan_of(spark, odd_dir, capsys):
     ],
 )
 def test_no_single_partition_cross_join_or_python(plan_of, query):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", plan_of(query))
+    assert not re.search(
+        "SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", plan_of(query)
+    )
 
 
 def test_coverage_takes_two_shuffles_and_parses_each_feed_once(plan_of):
@@ -62,5 +64,8 @@ def test_top_ramps_are_cut_before_the_shuffle(plan_of):
 
 
 def test_archive_cells_are_never_shuffled(plan_of):
-    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)|Exchange", plan_of(ingestion.merge_grid_variables))
+    shuffles = re.findall(
+        r"Exchange hashpartitioning\((\w+)#\w+, \d+\)|Exchange",
+        plan_of(ingestion.merge_grid_variables),
+    )
     assert shuffles == ["archive_id"]

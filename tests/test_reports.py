@@ -47,7 +47,9 @@ def inputs(spark, tmp_path_factory) -> ReportInputs:
         ],
     )
     data = Dataset(spark, folder)
-    return ReportInputs.prepare(data.coverage(), data.weather_hourly(), data.source_pairs(), Thresholds())
+    return ReportInputs.prepare(
+        data.coverage(), data.weather_hourly(), data.source_pairs(), Thresholds()
+    )
 
 
 @pytest.fixture
@@ -90,7 +92,8 @@ def test_summer_peak_has_more_solar(report):
 
 
 def test_a_season_of_one_row_has_no_correlation(report):
-    assert lookup(report("solar_load_corr_by_season"), "season", "corr_solar_load")["winter"] is None
+    by_season = lookup(report("solar_load_corr_by_season"), "season", "corr_solar_load")
+    assert by_season["winter"] is None
 
 
 def test_daily_peaks_coincide(report):
@@ -121,12 +124,16 @@ def test_solar_and_wind_offset_each_other(report):
 def test_the_winter_evening_is_stress_overall_but_not_within_its_season(report):
     overall = report("stress_overall")
     assert_figures(overall, n_stress=1, mean_coverage_stress=0.006538, mean_hour_stress=18)
-    assert lookup(report("stress_by_hour").where("n_stress > 0"), "hour", "is_evening") == {18: True}
-    assert lookup(report("stress_by_season"), "season", "share_stress") == {"summer": 0, "winter": 0}
+    stressed_hours = report("stress_by_hour").where("n_stress > 0")
+    assert lookup(stressed_hours, "hour", "is_evening") == {18: True}
+    shares = lookup(report("stress_by_season"), "season", "share_stress")
+    assert shares == {"summer": 0, "winter": 0}
 
 
 def test_thresholds_are_honoured(inputs):
-    thresholds = Thresholds(coverage_mid_threshold=0.1, stress_load_quantile=0.05, stress_renewable_quantile=0.5)
+    thresholds = Thresholds(
+        coverage_mid_threshold=0.1, stress_load_quantile=0.05, stress_renewable_quantile=0.5
+    )
     overall = REPORTS["coverage_overall"].compute(replace(inputs, thresholds=thresholds))
     assert_figures(overall, share_above_mid=11 / 12)
     assert_figures(stress.overall(stress.flag(inputs.view, thresholds)), n_stress=10)
@@ -139,5 +146,7 @@ def test_flat_load_has_no_peak_and_its_earliest_hour_wins(dataset_of):
         solar_readings=[b.solar(when, mw) for mw, when in enumerate(instants)],
         wind_readings=[b.wind(when, 1) for when in instants],
     ).coverage()
-    assert_figures(peaks.summer_peaks(view), load_mw_peak=None, load_mw_offpeak=500, corr_solar_load=None)
+    assert_figures(
+        peaks.summer_peaks(view), load_mw_peak=None, load_mw_offpeak=500, corr_solar_load=None
+    )
     assert_figures(peaks.daily_peak_hours(view), hour_max_load=10, hour_max_solar=14)

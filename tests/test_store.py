@@ -43,12 +43,16 @@ def test_upsert_rewrites_only_partitions_with_a_match(store, numbers):
     assert second in store.locations(BY_TENS)
 
 
-def test_compaction_keeps_the_rows_in_fewer_folders(store, numbers):
-    for key in (1, 2, 3, 11):
+def test_appends_are_merged_in_tiers_without_rewriting_older_merges(store, numbers, monkeypatch):
+    monkeypatch.setattr("wattshed.sources.store.FOLDERS_PER_TIER", 2)
+    folders = []
+    for key in range(6):
         store.append(BY_TENS, numbers({key: "x"}))
-    store.compact(BY_TENS, max_folders=2)
-    assert contents(store) == dict.fromkeys((1, 2, 3, 11), "x")
-    assert len(store.locations(BY_TENS)) == 2
+        store.commit()
+        folders.append(set(store.locations(BY_TENS)))
+    assert contents(store.committed()) == dict.fromkeys(range(6), "x")
+    assert [len(current) for current in folders] == [1, 1, 2, 1, 2, 2]
+    assert folders[3] < folders[5]
 
 
 def test_only_replaced_folders_are_listed_for_expiry(store, numbers):
@@ -76,8 +80,12 @@ def test_unwritten_table_is_an_error_but_an_empty_one_is_not(store, numbers):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_awkward_values_survive_a_round_trip(spark, store, file_format):
-    values = [(name, utc("2023-10-29T01:00:00"), 0.1 + 0.2) for name in [*AWKWARD_NAMES, "#NA", "a\rb"]]
-    rows = spark.createDataFrame([*values, (None, None, -1e-300)], "name string, at timestamp, x double")
+    values = [
+        (name, utc("2023-10-29T01:00:00"), 0.1 + 0.2) for name in [*AWKWARD_NAMES, "#NA", "a\rb"]
+    ]
+    rows = spark.createDataFrame(
+        [*values, (None, None, -1e-300)], "name string, at timestamp, x double"
+    )
     stored = store.publish(Table("awkward", file_format), rows)
     assert_same_rows(stored, rows)
     assert {row["x"] for row in records(stored)} == {0.1 + 0.2, -1e-300}

@@ -24,7 +24,11 @@ def lulls_by_flood_fill(cells: list[dict]) -> list[tuple]:
     edges = [
         ((area, at, lat, lon), other)
         for area, at, lat, lon in calm
-        for other in [(area, at + HOUR, lat, lon), (area, at, lat + 0.25, lon), (area, at, lat, lon + 0.25)]
+        for other in [
+            (area, at + HOUR, lat, lon),
+            (area, at, lat + 0.25, lon),
+            (area, at, lat, lon + 0.25),
+        ]
         if other in calm
     ]
     return [
@@ -34,7 +38,9 @@ def lulls_by_flood_fill(cells: list[dict]) -> list[tuple]:
 
 
 def test_lulls_of_the_sample(spark, sample_dir):
-    found = sorted(tuple(row.values()) for row in records(studies.calm_weather_systems(spark, sample_dir)))
+    found = sorted(
+        tuple(row.values()) for row in records(studies.calm_weather_systems(spark, sample_dir))
+    )
     assert found == lulls_by_flood_fill(records(Dataset(spark, sample_dir).cells()))
 
 
@@ -44,8 +50,12 @@ def test_lulls_are_stitched_across_many_tiles(spark):
     points = itertools.product([1, 2], range(14), degrees, degrees)
     start = utc("2024-01-01T00:00:00")
     cells = spark.createDataFrame(
-        [(area, start + n * HOUR, lat, lon, random.uniform(0, 5), 0.0) for area, n, lat, lon in points],
-        "area_id long, valid_time timestamp, latitude double, longitude double, u10 double, v10 double",
+        [
+            (area, start + n * HOUR, lat, lon, random.uniform(0, 5), 0.0)
+            for area, n, lat, lon in points
+        ],
+        "area_id long, valid_time timestamp, latitude double, longitude double, "
+        "u10 double, v10 double",
     )
     found = sorted(tuple(row.values()) for row in records(lulls.calm_systems(cells, (3, 2, 2))))
     assert found == lulls_by_flood_fill(records(cells))
@@ -60,7 +70,10 @@ def test_partners_equal_pairwise_correlation(spark, block_size):
     wide[2], wide[3], wide[4] = 0.3, 1 - wide[5], 1 - wide[5]
     wide[6] = [0.2, 0.4] + [np.nan] * 28
     daily = spark.createDataFrame(
-        [(area, date(2024, 1, 1) + timedelta(day), x) for (day, area), x in wide.stack().dropna().items()],
+        [
+            (area, date(2024, 1, 1) + timedelta(day), x)
+            for (day, area), x in wide.stack().dropna().items()
+        ],
         "area_id long, date_local date, coverage double",
     )
     found = records(interconnection.complementary_areas(daily, block_size=block_size), "area_id")
@@ -122,7 +135,9 @@ def test_pooled_coverage_estimates_are_within_a_thousandth_in_rank(spark, sample
     estimates = records(studies.approx_coverage_quantiles(spark, sample_dir))
     assert sorted(row["season"] for row in estimates) == sorted({"all", *rows["season"]})
     for row in estimates:
-        values = rows["coverage_ratio"][(rows["season"] == row["season"]) | (row["season"] == "all")]
+        values = rows["coverage_ratio"][
+            (rows["season"] == row["season"]) | (row["season"] == "all")
+        ]
         assert row["n_coverage"] == len(values)
         levels = {0.1: row["p10_coverage"], 0.5: row["median_coverage"], 0.9: row["p90_coverage"]}
         assert_estimates(values, levels, 0.001)
@@ -143,12 +158,16 @@ def test_estimated_stress_limits_are_close_and_their_count_is_exact(spark, sampl
 
 def test_merged_sketches_answer_months_years_and_all_time(spark, sample_dir):
     cells = expected_frame("prepare_grid", sample_dir).dropna(subset="wind_speed")
-    spans = pd.concat(cells.assign(span=cells["valid_time"].dt.strftime(f)) for f in ("%Y-%m", "%Y", "all"))
+    spans = pd.concat(
+        cells.assign(span=cells["valid_time"].dt.strftime(f)) for f in ("%Y-%m", "%Y", "all")
+    )
     speeds = dict(list(spans.groupby(["area_id", "span"])["wind_speed"]))
     for row in records(studies.approx_wind_speed_rollup(spark, sample_dir)):
         values = speeds.pop((row["area_id"], row["span"]))
         assert row["n_values"] == len(values)
-        assert_estimates(values, {0.5: row["p50_ms"], 0.9: row["p90_ms"], 0.99: row["p99_ms"]}, 0.01)
+        assert_estimates(
+            values, {0.5: row["p50_ms"], 0.9: row["p90_ms"], 0.99: row["p99_ms"]}, 0.01
+        )
     assert not speeds
 
 
@@ -162,7 +181,9 @@ def test_distinct_counts_are_within_five_percent(spark, sample_dir):
             ("approx_cells", ["latitude", "longitude"]),
             ("approx_cell_hours", ["valid_time", "latitude", "longitude"]),
         ]:
-            assert row[estimate] == pytest.approx(len(cells.drop_duplicates(columns)), rel=0.05, abs=2)
+            assert row[estimate] == pytest.approx(
+                len(cells.drop_duplicates(columns)), rel=0.05, abs=2
+            )
     assert not areas
 
 

@@ -80,7 +80,9 @@ def test_unbuilt_warehouse_is_a_clear_error(spark, tmp_path):
 def test_fact_files_hold_each_area_in_time_order(spark, odd_dir, store):
     table = TABLES["fact_generation"].fully_sorted()
     store.publish(table, Dataset(spark, odd_dir).generation())
-    files = [file for folder in store.locations(table) for file in sorted(Path(folder).glob("*.parquet"))]
+    files = [
+        file for folder in store.locations(table) for file in sorted(Path(folder).glob("*.parquet"))
+    ]
     rows = pa.concat_tables(pq.ParquetFile(file).read() for file in files).to_pylist()
     stored_order = [(row["datetime_utc"], row["region"]) for row in rows if row["area_id"] == 1]
     assert stored_order == sorted(stored_order) != []
@@ -111,7 +113,11 @@ def test_failing_or_writing_report_is_refused_by_name(spark, root, sql):
 
 
 def lines_in(folder: str) -> list[str]:
-    return [line for file in sorted(Path(folder).glob("part-*")) for line in file.read_text().splitlines()]
+    return [
+        line
+        for file in sorted(Path(folder).glob("part-*"))
+        for line in file.read_text().splitlines()
+    ]
 
 
 def test_export_has_headers_and_spells_out_nulls(spark, export):

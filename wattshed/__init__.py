@@ -1,4 +1,4 @@
-"""Spark jobs that measure how much electricity demand solar and wind cover, and when they do not."""
+"""Spark jobs that measure how much electricity demand solar and wind cover, and when."""
 
 from wattshed.dataset import Dataset
 from wattshed.session import build_session

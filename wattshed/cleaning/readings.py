@@ -43,7 +43,8 @@ def standardise(raw: DataFrame, kind: str, keep_raw: bool = False) -> DataFrame:
     for name in ("region", "gridconnectiontype"):
         columns[name] = raw[name] if name in raw_names else F.lit(None).cast("string")
     for name in MEASURES:
-        columns[name] = finite(raw[raw_names[name]]) if name in raw_names else F.lit(None).cast("double")
+        absent = F.lit(None).cast("double")
+        columns[name] = finite(raw[raw_names[name]]) if name in raw_names else absent
     readings = raw.withColumns(columns)
     return readings if keep_raw else readings.select(*MEASUREMENT, *MEASURES, *VERSION)
 
@@ -93,14 +94,16 @@ def solar_fact(admitted: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     return solar.select(*INSTANT, "region", F.lit("solar").alias("source"), *measures)
 
 
-def wind_fact(admitted: DataFrame, areas: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def wind_fact(
+    admitted: DataFrame, areas: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """The newest wind readings summed per region and per area; `load_factor` is a fraction.
 
     A sum skips missing parts, and is null only if all are missing.
     """
     additive = [name for name in measures if name != "load_factor"]
     wind = admitted.where(F.col("kind") == "wind")
-    # One instant's series are gathered once, rather than once for their region and once for the total.
+    # Gathering an instant's series first moves each once, not once per sum that it enters.
     parts = newest(wind, [*INSTANT, "region", "gridconnectiontype"], additive).repartition(*INSTANT)
     sums = (
         with_area_regions(parts, areas)

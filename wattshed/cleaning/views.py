@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT, with_area_regions
 from wattshed.functions.instants import HOUR, slot_start
-from wattshed.functions.local_time import is_weekend, local_date, local_hour, local_season, season_of
+from wattshed.functions.local_time import (
+    is_weekend,
+    local_date,
+    local_hour,
+    local_season,
+    season_of,
+)
 from wattshed.sources.feeds import KINDS
 
 
@@ -32,7 +38,7 @@ def side_by_side(parts: DataFrame) -> DataFrame:
 
 
 def with_coverage_ratio(powers: DataFrame) -> DataFrame:
-    """Add solar plus wind and its uncapped share of the load; null if a side is, or at zero load."""
+    """Add solar plus wind, null if either is, and its uncapped share of a load that is not 0."""
     return powers.withColumn("renewable_mw", F.col("solar_mw") + F.col("wind_mw")).withColumn(
         "coverage_ratio", F.try_divide("renewable_mw", "load_mw")
     )
@@ -45,7 +51,7 @@ def coverage(whole_area_parts: DataFrame) -> DataFrame:
 
 
 def with_calendar(rows: DataFrame, time_zone: str) -> DataFrame:
-    """Add the local date, hour, weekend flag and season; computing them beats joining a dimension."""
+    """Add the local date, hour, weekend flag and season, which is cheaper than joining them."""
     return rows.withColumn("date_local", local_date("datetime_utc", time_zone)).withColumns(
         {
             "hour": local_hour("datetime_utc", time_zone),

@@ -47,9 +47,9 @@ def parse_instant(text: Column) -> Column:
 
     suffix = part(20, 7)
     sign = F.when(suffix.startswith("-"), -1).otherwise(1)
-    offset_minutes = F.when(suffix.isin(*_UTC_SUFFIXES), 0).when(
-        suffix.rlike(_OFFSET_PATTERN), sign * (part(21, 2).cast("int") * 60 + part(24, 2).cast("int"))
-    )
+    stated_offset = sign * (part(21, 2).cast("int") * 60 + part(24, 2).cast("int"))
+    is_utc = suffix.isin(*_UTC_SUFFIXES)
+    offset_minutes = F.when(is_utc, 0).when(suffix.rlike(_OFFSET_PATTERN), stated_offset)
     return F.when(has_layout, F.timestamp_seconds(wall_seconds - offset_minutes * 60))
 
 

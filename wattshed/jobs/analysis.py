@@ -66,7 +66,7 @@ def analyze(
 def load_analysis(
     spark: SparkSession, output: str, warehouse_root: str, thresholds: Thresholds = Thresholds()
 ) -> Analysis:
-    """Read an export with its types restored, or recompute it without writing if a report is gone."""
+    """Read an export with its types; if a report is gone, recompute all without writing."""
     store = Store(spark, output)
     missing = [name for name, table in REPORT_TABLES.items() if not store.is_intact(table)]
     if not missing:

@@ -25,24 +25,28 @@ def merge_generation(
     Months without new readings are left untouched. The merge becomes visible in one commit, after
     its keys are checked, and merging the same readings again changes nothing.
     """
-    committed = store.committed()
+    earlier = store.committed()
     fact = IncrementalView(_READINGS, GENERATION, INSTANT, lambda log: generation_fact(log, areas))
     admitted = admit(readings, areas, settings.local_bounds).select(readings.columns)
     touched = fact.absorb(store, admitted)
-    after = store.read(GENERATION, touched.partitions)
-    require_primary_keys({GENERATION.name: after})
+    merged = store.read(GENERATION, touched.partitions)
+    require_primary_keys({GENERATION.name: merged})
     store.commit()
 
-    if not committed.has(GENERATION):
-        return _changes(after.limit(0), after)
-    before = committed.read(GENERATION, touched.partitions)
-    before, after = (rows.join(touched.scopes, list(INSTANT), "left_semi") for rows in (before, after))
-    return _changes(before, after)
+    def touched_rows(state: Store) -> DataFrame:
+        months = state.read(GENERATION, touched.partitions)
+        return months.join(touched.scopes, list(INSTANT), "left_semi")
+
+    if not earlier.has(GENERATION):
+        return _changes(merged.limit(0), merged)
+    return _changes(touched_rows(earlier), touched_rows(store))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = list(FACTS[GENERATION.name].key)
-    old = before.select(*key, F.lit("updated").alias("action"), F.col("measured_mw").alias("old_mw"))
+    old = before.select(
+        *key, F.lit("updated").alias("action"), F.col("measured_mw").alias("old_mw")
+    )
     new = after.select(*key, F.col("measured_mw").alias("new_mw"))
     old_mw, new_mw = F.col("old_mw"), F.col("new_mw")
     differs = (old_mw.isNull() != new_mw.isNull()) | (F.abs(new_mw - old_mw) > CHANGE_TOLERANCE_MW)

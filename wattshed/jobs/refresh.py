@@ -98,16 +98,19 @@ class Refresh:
     def build_warehouse(self) -> DataFrame:
         """Clean what was landed and replace the warehouse."""
         areas, bounds = self.feeds.read("areas"), self.settings.local_bounds
-        admitted = admit(series_ingest.landed_readings(self._store(self.home.series)), areas, bounds)
+        readings = series_ingest.landed_readings(self._store(self.home.series))
+        admitted = admit(readings, areas, bounds)
         weather = weather_ingest.read_series(self._store(self.home.weather))
         facts = {
             "fact_load": load_fact(admitted),
             "fact_generation": generation_fact(admitted, areas),
             "fact_weather": weather_fact(weather, bounds),
         }
-        return build_warehouse(self.home.warehouse, facts, areas, self.settings.time_zone).describe()
+        warehouse = build_warehouse(self.home.warehouse, facts, areas, self.settings.time_zone)
+        return warehouse.describe()
 
     def analyze(self) -> DataFrame:
         """Run and export the reports."""
         warehouse = Warehouse(self.feeds.spark, self.home.warehouse)
-        return refresh_summary(analyze(warehouse, self.home.reports, self.settings.thresholds).reports)
+        analysis = analyze(warehouse, self.home.reports, self.settings.thresholds)
+        return refresh_summary(analysis.reports)

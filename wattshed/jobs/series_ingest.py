@@ -42,8 +42,11 @@ def land_series(store: Store, downloads: DataFrame, force: bool = False) -> Data
     )
     landed = LEDGER.record(store, described, force)
     if landed is not None:
-        bodies = downloads.join(as_lookup(landed.select("file_id")), "file_id", "left_semi")
-        bodies = bodies.select("file_id", *_TARGET, "fetched_at", "body").dropDuplicates(["file_id"])
+        bodies = (
+            downloads.join(as_lookup(landed.select("file_id")), "file_id", "left_semi")
+            .select("file_id", *_TARGET, "fetched_at", "body")
+            .dropDuplicates(["file_id"])
+        )
         store.upsert(BODIES, bodies, landed.select(*_TARGET))
         store.commit()
     written = F.when(F.col("status") == "landed", F.col("n_bytes")).otherwise(0)
@@ -78,7 +81,8 @@ def parse_new_files(store: Store, downloads: DataFrame) -> None:
 def in_listed_regions(readings: DataFrame, areas: DataFrame) -> DataFrame:
     """The readings of known areas whose region is on the area's list; an empty list takes all."""
     lists = broadcast_if_small(areas.select("area_id", "solar_regions", "wind_regions"))
-    listed = F.when(F.col("kind") == "solar", F.col("solar_regions")).otherwise(F.col("wind_regions"))
+    is_solar = F.col("kind") == "solar"
+    listed = F.when(is_solar, F.col("solar_regions")).otherwise(F.col("wind_regions"))
     wanted = (F.size(listed) == 0) | F.array_contains(listed, F.col("region"))
     return (
         readings.join(lists, "area_id")
@@ -93,7 +97,9 @@ def extract_rows(readings: DataFrame) -> DataFrame:
     return readings.select(*columns).distinct()
 
 
-def write_extracts(store: Store, readings: DataFrame, areas: DataFrame, bounds: Bounds) -> DataFrame:
+def write_extracts(
+    store: Store, readings: DataFrame, areas: DataFrame, bounds: Bounds
+) -> DataFrame:
     """Write one CSV extract per kind, cut to the period and the listed regions."""
     wanted = in_listed_regions(readings.where(within("datetime_utc", bounds)), areas)
     return store.publish(EXTRACTS, extract_rows(wanted))

@@ -35,7 +35,9 @@ def day_profiles(view: DataFrame) -> DataFrame:
     )
 
 
-def cluster_days(store: Store, profiles: DataFrame, n_types: int = N_TYPES, seed: int = 0) -> DataFrame:
+def cluster_days(
+    store: Store, profiles: DataFrame, n_types: int = N_TYPES, seed: int = 0
+) -> DataFrame:
     """Give every day a `day_type`, numbered by rising coverage, and its `distance` to that centre.
 
     The centres and their day counts are stored as `CENTRES`.
@@ -52,8 +54,9 @@ def cluster_days(store: Store, profiles: DataFrame, n_types: int = N_TYPES, seed
         clustered = k_means.fit(days).transform(days)
     centres = store.publish(CENTRES, _centres(clustered)).select("cluster", "day_type", "centre")
     squares = F.zip_with("profile", "centre", lambda value, centre: (value - centre) ** 2)
+    distance = F.sqrt(_total(squares)).alias("distance")
     return clustered.join(broadcast_if_small(centres), "cluster").select(
-        "area_id", "date_local", "mean_coverage", "day_type", F.sqrt(_total(squares)).alias("distance")
+        "area_id", "date_local", "mean_coverage", "day_type", distance
     )
 
 

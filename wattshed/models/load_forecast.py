@@ -92,10 +92,11 @@ def train(store: Store, training: DataFrame, time_zone: str = DEFAULTS.time_zone
     """Fit and store the model for the areas that have enough training examples."""
     rows, features = _with_calendar(training.withColumn("log_load", F.log("load_mw")), time_zone)
     averaged = ["load_mw", "log_load", *features]
+    means = F.struct(*(F.avg(name).alias(name) for name in averaged))
     area_means = as_lookup(
         rows.groupBy("area_id")
-        .agg(F.count("*").alias("n"), F.struct(*(F.avg(c).alias(c) for c in averaged)).alias("mean"))
-        .where(F.col("n") >= MIN_TRAINING_ROWS)
+        .agg(F.count("*").alias("n_rows"), means.alias("mean"))
+        .where(F.col("n_rows") >= MIN_TRAINING_ROWS)
     )
     mean = {name: F.col(f"mean.{name}") for name in averaged}
 

@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        draws = (F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (node, neighbour))
+        draws = (
+            F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (node, neighbour)
+        )
         lowest = F.min(F.least(*draws))["name"]
         renaming = checkpoint(edges.groupBy("node").agg(lowest.alias("component")))
         renamings.append(renaming)
@@ -39,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Composing from the last pass backward keeps all but the final joins small.
     components = edges.select("node", node.alias("component")).limit(0)
     for renaming in reversed(renamings):
-        components = renaming.join(components.toDF("component", "final"), "component", "left").select(
+        later = components.toDF("component", "final")
+        components = renaming.join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

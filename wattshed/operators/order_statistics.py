@@ -67,7 +67,7 @@ def summarise(
     *aggregates: Column,
     max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
-    """`groupBy(keys).agg(*aggregates)`, plus one array column of picked values per entry of `picks`.
+    """`groupBy(keys).agg(*aggregates)`, plus an array of picked values per entry of `picks`.
 
     Keys must not be null. The rows are read more than once, so pass a stored or checkpointed table.
     """
@@ -96,7 +96,9 @@ def _interpolate(name: str, pick: Picks, place_type: str) -> Column:
     return F.transform(pick.positions(F.greatest(f"{name}_count", F.lit(1))), value_at)
 
 
-def _select(rows: DataFrame, keys: list[str], picks: Mapping[str, Picks], max_sorted: int) -> DataFrame:
+def _select(
+    rows: DataFrame, keys: list[str], picks: Mapping[str, Picks], max_sorted: int
+) -> DataFrame:
     """Per group and pick, a map from each place that interpolation needs to the value there.
 
     A range covers the `size` values from `low` to `high`, has `offset` values below it, and lists

@@ -32,7 +32,9 @@ def ranks(rows: DataFrame, keep: Sequence[str], rankings: Mapping[str, Ranking])
     return _rank(rows, keep, rankings, F.col("smaller") + 1)
 
 
-def percent_ranks(rows: DataFrame, keep: Sequence[str], rankings: Mapping[str, Ranking]) -> DataFrame:
+def percent_ranks(
+    rows: DataFrame, keep: Sequence[str], rankings: Mapping[str, Ranking]
+) -> DataFrame:
     """Like `ranks`, but scaled from 0 to 1; a lone row gets 0."""
     others = F.greatest(F.col("population") - 1, F.lit(1))
     return _rank(rows, keep, rankings, F.col("smaller") / others)

@@ -195,7 +195,12 @@ def over_time_range(
 
 
 def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, value: str, into: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_by: Column,
+    value: str,
+    into: str,
 ) -> DataFrame:
     """Add the column `into`: the last non-null `value` among the key's earlier rows.
 

@@ -14,7 +14,7 @@ from wattshed.sources.grid_archives import PROBLEMS, archive_problems, merge_var
 
 
 def ingest_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the downloaded extracts, and say for each download if it landed, was skipped or failed."""
+    """Land the downloaded extracts, and say which of them landed, were skipped or failed."""
     downloads = Feeds(spark, data_dir).read("series_files")
     return series_ingest.land_series(new_store(spark, "series"), downloads)
 
@@ -33,8 +33,11 @@ def ingest_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the downloads of the last full load, then top the stores up; count downloads by status."""
-    landers = {"series_files": series_ingest.land_series, "grid_archives": weather_ingest.land_months}
+    """Land the last full load's downloads, then only the newer ones; count them by status."""
+    landers = {
+        "series_files": series_ingest.land_series,
+        "grid_archives": weather_ingest.land_months,
+    }
     reports = []
     for table, land in landers.items():
         downloads, store = Feeds(spark, data_dir).read(table), new_store(spark, table)

@@ -35,7 +35,7 @@ def new_store(spark: SparkSession, purpose: str) -> Store:
 
 
 def stored_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage view for queries that read it more than once; the feeds are cleaned only once."""
+    """The coverage view for queries that read it more than once."""
     powers = checkpoint(Dataset(spark, data_dir).coverage().select(*INSTANT, *POWER_COLUMNS))
     return with_calendar(with_coverage_ratio(powers), DEFAULTS.time_zone)
 

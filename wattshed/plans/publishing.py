@@ -58,7 +58,7 @@ def warehouse_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_generation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the generation fact of the last full load, merge later readings, and list the changes."""
+    """Store the last full load's generation fact, merge later readings, and list the changes."""
     data, store = Dataset(spark, data_dir), new_store(spark, "generation")
     readings = data.readings(SOURCES)
     merge_generation(store, readings.where(is_in_full_load()), data.areas)

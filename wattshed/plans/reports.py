@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.dataset import Dataset
 from wattshed.plans.inputs import stored_coverage, stored_weather_hourly
-from wattshed.reports import charts, complementarity, coverage, headlines, peaks, sensitivity, stress
+from wattshed.reports import (
+    charts,
+    complementarity,
+    coverage,
+    headlines,
+    peaks,
+    sensitivity,
+    stress,
+)
 
 
 def coverage_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ STUCK_AFTER_ROWS = 8
 def unused_readings(
     raw_feeds: Mapping[str, DataFrame], areas: DataFrame, bounds: Bounds
 ) -> DataFrame:
-    """Every reading that cleaning does not use: `kind`, its raw columns, `reason` and `n_copies`."""
+    """Every reading that cleaning leaves out: `kind`, its raw columns, `reason` and `n_copies`."""
     readings = union_all(standardise(raw, kind, keep_raw=True) for kind, raw in raw_feeds.items())
     refusal = (
         F.when(F.col("coverage_region").isNull(), "unknown_area")

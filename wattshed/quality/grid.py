@@ -15,18 +15,19 @@ from wattshed.sources.folders import checkpoint
 
 
 def month_completeness(cells: DataFrame, period: Period) -> DataFrame:
-    """Per area and UTC month of the period: the values on hand, and whether each variable has any."""
+    """Per area and UTC month of the period: the values on hand, and if every variable has some."""
     counts = [f"n_{name}" for name in GRID_VARIABLES]
     month = utc_month("valid_time")
     month_in_period = F.when(month.between(period.first_month, period.end), month)
+    totals = F.struct(F.count("*").alias("n_times"), *(F.sum(name).alias(name) for name in counts))
     observed = (
         cells.groupBy("area_id", "valid_time")
         .agg(*(F.count(name).alias(f"n_{name}") for name in GRID_VARIABLES))
         .groupBy("area_id", month_in_period.alias("month"))
-        .agg(F.struct(F.count("*").alias("n_times"), *(F.sum(n).alias(n) for n in counts)).alias("n"))
+        .agg(totals.alias("totals"))
     )
     # An area's map has at most one entry per month of the period.
-    entries = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "n")))
+    entries = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "totals")))
     months = F.sequence(F.lit(period.first_month), F.lit(period.end), F.expr("INTERVAL 1 MONTH"))
     found = F.try_element_at("by_month", "month_start")
     return (
@@ -50,7 +51,7 @@ def require_box_edges(boxes: DataFrame) -> None:
 
 
 def check_boxes(cells: DataFrame, boxes: DataFrame, strict: bool = False) -> DataFrame:
-    """Per box of an area that has cells: how many it covers, their extent and their total weight."""
+    """Per box of an area that has cells: how many it covers, their extent and their weight."""
     inside = in_box("box")
     extents = [
         extreme(F.when(inside, F.col(axis))).alias(f"{name}_{axis}")

@@ -14,7 +14,9 @@ from wattshed.schemas import DIMENSIONS, FOREIGN_KEYS, STAR_SCHEMA
 from wattshed.sources.folders import checkpoint
 
 
-def _key_counts(rows: DataFrame, table_name: Column, key: Sequence[str], is_whole: Column) -> DataFrame:
+def _key_counts(
+    rows: DataFrame, table_name: Column, key: Sequence[str], is_whole: Column
+) -> DataFrame:
     per_key = rows.groupBy(*key).agg(
         F.count("*").alias("n"), (F.min("reading_id") < F.max("reading_id")).alias("restated")
     )
@@ -29,12 +31,11 @@ def _key_counts(rows: DataFrame, table_name: Column, key: Sequence[str], is_whol
 
 def check_raw_keys(readings: DataFrame, raw_cells: DataFrame, strict: bool = False) -> DataFrame:
     """Per raw table and area: the null and repeated keys that a direct load would trip over."""
-    report = union_all(
-        [
-            _key_counts(readings, F.concat("kind", F.lit("_readings")), MEASUREMENT, has_whole_key()),
-            _key_counts(raw_cells, F.lit("weather_cells"), CELL_HOUR, all_present(*CELL_HOUR)),
-        ]
-    ).withColumn("is_valid", (F.col("n_null_key") == 0) & (F.col("n_duplicate_keys") == 0))
+    feed_name = F.concat("kind", F.lit("_readings"))
+    of_readings = _key_counts(readings, feed_name, MEASUREMENT, has_whole_key())
+    of_cells = _key_counts(raw_cells, F.lit("weather_cells"), CELL_HOUR, all_present(*CELL_HOUR))
+    is_valid = (F.col("n_null_key") == 0) & (F.col("n_duplicate_keys") == 0)
+    report = of_readings.unionByName(of_cells).withColumn("is_valid", is_valid)
     if strict:
         report = checkpoint(report)
         fail_on_any(report.where(~F.col("is_valid")), "null or duplicate keys in the raw feeds")
@@ -76,12 +77,11 @@ def _key_columns(fact_name: str) -> list[str]:
 
 
 def _key_usage(fact_name: str, rows: DataFrame) -> DataFrame:
-    """How many of a fact's rows refer to each key, with a row of 0 so that no constraint vanishes."""
-    references = rows.select(one_row_each(map(_key_parts, _key_columns(fact_name))))
-    constraints = literal_rows(
-        rows.sparkSession, [{"key_column": column, "count": 0} for column in _key_columns(fact_name)]
-    )
-    usage = union_all([references.groupBy(*references.columns).count(), constraints])
+    """How many of a fact's rows use each key, plus zeros so that an empty fact is still listed."""
+    key_columns = _key_columns(fact_name)
+    used = rows.select(one_row_each(map(_key_parts, key_columns)))
+    zeros = [{"key_column": column, "count": 0} for column in key_columns]
+    usage = union_all([used.groupBy(*used.columns).count(), literal_rows(rows.sparkSession, zeros)])
     return usage.withColumn("fact_name", F.lit(fact_name))
 
 

@@ -106,7 +106,7 @@ def stress_hour_bars(stress_by_hour: DataFrame) -> DataFrame:
 
 
 def coverage_bars(by_season: DataFrame, summer_hour_band: DataFrame) -> DataFrame:
-    """Mean coverage along the season and hour band axes, in their natural order, not the alphabet's."""
+    """Mean coverage by season and by hour band, in their natural order, not the alphabet's."""
 
     def along(report: DataFrame, axis: str, order: Column) -> DataFrame:
         return report.select(

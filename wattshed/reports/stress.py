@@ -1,4 +1,4 @@
-"""Stress: high load meeting low solar and wind. Inputs are the coverage view or its flagged rows."""
+"""Stress: high load meeting low solar and wind, from the coverage view or its flagged rows."""
 
 from collections.abc import Sequence
 

@@ -132,7 +132,9 @@ class Feeds:
             name: [f"`{alias}`" for alias in GRID_ALIASES.get(name, (name,))] for name in columns
         }
         # Files still to come cannot be inspected, so the schema declares every alias.
-        schema = ", ".join(f"{alias} {columns[name]}" for name in columns for alias in spellings[name])
+        schema = ", ".join(
+            f"{alias} {columns[name]}" for name in columns for alias in spellings[name]
+        )
         return (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", self.max_files_per_batch)

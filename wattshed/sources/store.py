@@ -12,11 +12,14 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,9 @@ _COMMITS = "_commits"
 _PARTITION_COLUMN = "part"
 _UNPARTITIONED = ""
 
-MAX_FOLDERS_PER_PARTITION = 32
+# Appends are merged this many at a time, and so are their merged folders in turn. A row is thus
+# rewritten only once per tier, while a partition's folders stay few.
+FOLDERS_PER_TIER = 32
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,12 @@ class Written:
     partitions: list[str]
 
 
+class _Part(NamedTuple):
+    partition: str
+    subfolder: str
+    tier: int
+
+
 class Store:
     """The latest committed state of a folder, plus the changes made through this object.
 
@@ -85,7 +96,10 @@ class Store:
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
-        self._partitions: dict[str, dict[str, list[str]]] = state.get("partitions", {})
+        self._parts = {
+            name: [_Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()
+        }
+        self._changed: set[Table] = set()
 
     def committed(self) -> Store:
         """The store as other readers see it now."""
@@ -93,27 +107,30 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self._partitions
+        return table.name in self._parts
 
     def is_intact(self, table: Table) -> bool:
         """Whether the table was written and none of its folders has been removed since."""
-        return self.has(table) and all(map(self._folder.exists, self._subfolders(table)))
+        exists = self._folder.exists
+        return self.has(table) and all(exists(part.subfolder) for part in self._parts_of(table))
 
     def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """Paths of the folders that hold the table's current files."""
-        return [self._folder.path_of(name) for name in self._subfolders(table, partitions)]
+        return [self._folder.path_of(part.subfolder) for part in self._parts_of(table, partitions)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it. Later changes do not affect the result."""
-        return self._load(table, self._subfolders(table, partitions))
+        return self._load(table, self._parts_of(table, partitions))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        return self._write(table, rows, replaced=list(self._partitions.get(table.name, ()))).rows
+        return self._write(table, rows, replaced=self._parts.get(table.name, ())).rows
 
     def overwrite_all(self, tables: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored, by name."""
-        writes = {table.name: partial(self.overwrite, table, rows) for table, rows in tables.items()}
+        writes = {
+            table.name: partial(self.overwrite, table, rows) for table, rows in tables.items()
+        }
         return run_together(self.spark, writes)
 
     def publish(self, table: Table, rows: DataFrame, **notes: object) -> DataFrame:
@@ -138,26 +155,21 @@ class Store:
         Only partitions that hold a match are rewritten. `partitions` narrows the search for them.
         """
         stale = []
-        if self.has(table) and self._subfolders(table, partitions):
+        if self.has(table) and self._parts_of(table, partitions):
             matches = self.read(table, partitions).join(keys, keys.columns, "left_semi")
             stale = table.partitions_of(matches)
         if stale:
             rows = rows.unionByName(self.read(table, stale).join(keys, keys.columns, "left_anti"))
-        self._write(table, rows, replaced=stale)
-
-    def compact(self, table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite the partitions that many small appends have scattered."""
-        partitions = self._partitions.get(table.name, {})
-        scattered = [label for label, folders in partitions.items() if len(folders) > max_folders]
-        if scattered:
-            self._write(table, self.read(table, scattered), replaced=scattered)
+        self._write(table, rows, replaced=self._parts_of(table, stale) if stale else ())
 
     def commit(self, **notes: object) -> None:
         """Publish all changes at once, along with small notes such as a stream's batch number."""
+        while self._changed:
+            self._compact(self._changed.pop())
         state = {
             "version": self.version + 1,
             "notes": {**self.notes, **notes},
-            "partitions": self._partitions,
+            "parts": self._parts,
             "schemas": self._schemas,
         }
         name = f"{_COMMITS}/{state['version']:010d}.json"
@@ -170,47 +182,54 @@ class Store:
 
         Folders of a write that is still under way are not listed.
         """
-        in_use = {name.split("/")[1] for name in self._subfolders(table)}
+        in_use = {part.subfolder.split("/")[1] for part in self._parts_of(table)}
         return [
             self._folder.path_of(f"{table.name}/{name}")
             for name in self._folder.names_in(table.name)
             if name not in in_use and int(name[1:].partition("-")[0]) <= self.version
         ]
 
-    def _subfolders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def _parts_of(self, table: Table, partitions: Collection[str] | None = None) -> list[_Part]:
         if not self.has(table):
             raise MissingInputError(f"{table.name} was never written to {self._folder.path}")
-        return [
-            name
-            for label, names in sorted(self._partitions[table.name].items())
-            if partitions is None or label in partitions
-            for name in names
-        ]
+        parts = self._parts[table.name]
+        return sorted(part for part in parts if partitions is None or part.partition in partitions)
 
-    def _load(self, table: Table, subfolders: Collection[str]) -> DataFrame:
+    def _load(self, table: Table, parts: Collection[_Part]) -> DataFrame:
         schema = StructType.fromJson(self._schemas[table.name])
-        if not subfolders:
+        if not parts:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [self._folder.path_of(name) for name in subfolders]
+        paths = [self._folder.path_of(part.subfolder) for part in parts]
         return self.spark.read.load(paths, table.format, schema, **READ_OPTIONS[table.format])
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str]) -> Written:
+    def _write(
+        self, table: Table, rows: DataFrame, replaced: Collection[_Part], tier: int = 0
+    ) -> Written:
         subfolder = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         _save(table, rows, self._folder.path_of(subfolder))
-        added = {_UNPARTITIONED: subfolder}
+        added = [_Part(_UNPARTITIONED, subfolder, tier)]
         if table.partition:
             prefix = f"{_PARTITION_COLUMN}="
-            names = [name for name in self._folder.names_in(subfolder) if name.startswith(prefix)]
-            added = {name.removeprefix(prefix): f"{subfolder}/{name}" for name in names}
-
+            added = [
+                _Part(name.removeprefix(prefix), f"{subfolder}/{name}", tier)
+                for name in self._folder.names_in(subfolder)
+                if name.startswith(prefix)
+            ]
+        kept = set(self._parts.get(table.name, ())) - set(replaced)
+        self._parts[table.name] = sorted([*kept, *added])
         self._schemas[table.name] = rows.schema.jsonValue()
-        partitions = self._partitions.setdefault(table.name, {})
-        for label in replaced:
-            del partitions[label]
-        for label, name in added.items():
-            partitions.setdefault(label, []).append(name)
-        return Written(self._load(table, added.values()), list(added))
+        self._changed.add(table)
+        return Written(self._load(table, added), [part.partition for part in added])
+
+    def _compact(self, table: Table) -> None:
+        for tier in itertools.count():
+            parts = [part for part in self._parts_of(table) if part.tier == tier]
+            counts = Counter(part.partition for part in parts)
+            crowded = [part for part in parts if counts[part.partition] >= FOLDERS_PER_TIER]
+            if not crowded:
+                return
+            self._write(table, self._load(table, crowded), crowded, tier + 1)
 
 
 def _save(table: Table, rows: DataFrame, path: str) -> None:

@@ -52,12 +52,11 @@ def reading_stream(feeds: Feeds, kinds: Sequence[str] = KINDS) -> DataFrame:
 
 def series_file_job(feeds: Feeds) -> StreamJob:
     """Parse each downloaded extract once, however often it arrives."""
-    tables = [series_ingest.LINES, series_ingest.REJECTED_LINES, series_ingest.FILE_QUALITY]
-    return StreamJob(feeds.stream("series_files"), series_ingest.parse_new_files, tables)
+    return StreamJob(feeds.stream("series_files"), series_ingest.parse_new_files)
 
 
 def load_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep `LOAD` current. Its rows carry their version, so an older reading cannot displace them."""
+    """Keep `LOAD` current. Its rows carry their version, so older readings never displace them."""
     areas = feeds.read("areas")
 
     def upsert(store: Store, batch: DataFrame) -> None:
@@ -71,7 +70,7 @@ def load_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
         winners = newest(rivals.unionByName(arrived), INSTANT, ["region", "load_mw", "dayahead_mw"])
         store.upsert(LOAD, winners.select(arrived.columns), instants, months)
 
-    return StreamJob(reading_stream(feeds, ["load"]), upsert, [LOAD])
+    return StreamJob(reading_stream(feeds, ["load"]), upsert)
 
 
 def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
@@ -82,10 +81,9 @@ def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> Stream
         return views.resample_hourly(generation_fact(log, areas, ["measured_mw"]))
 
     admitted = admit(reading_stream(feeds, SOURCES), areas, settings.local_bounds)
-    return StreamJob.maintaining(
-        IncrementalView(_LOG, HOURLY_GENERATION, ("area_id", "hour_utc"), hourly_means),
-        admitted.select(*_LOGGED_COLUMNS, slot_start("datetime_utc", HOUR).alias("hour_utc")),
-    )
+    stream = admitted.select(*_LOGGED_COLUMNS, slot_start("datetime_utc", HOUR).alias("hour_utc"))
+    hours = IncrementalView(_LOG, HOURLY_GENERATION, ("area_id", "hour_utc"), hourly_means)
+    return StreamJob(stream, hours.absorb)
 
 
 def _whole_area_stream(feeds: Feeds, bounds: Bounds) -> DataFrame:
@@ -99,10 +97,8 @@ def _coverage_of(log: DataFrame) -> DataFrame:
 
 def coverage_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep `COVERAGE` current; load, solar and wind of an instant may arrive any time apart."""
-    return StreamJob.maintaining(
-        IncrementalView(_LOG, COVERAGE, INSTANT, _coverage_of),
-        _whole_area_stream(feeds, settings.local_bounds),
-    )
+    coverage = IncrementalView(_LOG, COVERAGE, INSTANT, _coverage_of)
+    return StreamJob(_whole_area_stream(feeds, settings.local_bounds), coverage.absorb)
 
 
 def _fixed_limits(store: Store, data: Dataset, live_from: datetime) -> DataFrame:
@@ -133,7 +129,5 @@ def alert_job(
         )
 
     start, end = settings.local_bounds
-    return StreamJob.maintaining(
-        IncrementalView(_LOG, ALERTS, INSTANT, alerts),
-        _whole_area_stream(feeds, (max(start, live_from), end)),
-    )
+    standing = IncrementalView(_LOG, ALERTS, INSTANT, alerts)
+    return StreamJob(_whole_area_stream(feeds, (max(start, live_from), end)), standing.absorb)

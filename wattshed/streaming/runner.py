@@ -7,30 +7,23 @@ batch touches costs nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattshed.jobs.incremental import IncrementalView
-from wattshed.sources.store import Store, Table
+from wattshed.sources.store import Store
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do to the store with each of its batches, and the tables that changes."""
+    """A stream, and what to do to the store with each of its batches."""
 
     stream: DataFrame
     update: Callable[[Store, DataFrame], object]
-    tables: Sequence[Table]
-
-    @classmethod
-    def maintaining(cls, view: IncrementalView, stream: DataFrame) -> StreamJob:
-        """The job that feeds a stream into an incremental view."""
-        return cls(stream, view.absorb, [view.log, view.view])
 
     def start(self, root: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the job in a folder, with a batch at an interval such as '5 minutes'.
@@ -46,8 +39,6 @@ class StreamJob:
             if store.notes.get("last_batch") == batch_name:
                 return
             self.update(store, batch)
-            for table in self.tables:
-                store.compact(table)
             store.commit(last_batch=batch_name)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

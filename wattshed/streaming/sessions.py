@@ -38,9 +38,7 @@ def session_job(feeds: Feeds) -> StreamJob:
         .where(all_present("datetime_utc", "measured_mw"))
         .select(*_FEED, slot_start("datetime_utc", DAY).alias("day_utc"), "datetime_utc")
     )
-    return StreamJob(
-        delivered, lambda store, batch: pieces.absorb(store, batch.distinct()), [_INSTANTS, _PIECES]
-    )
+    return StreamJob(delivered, lambda store, batch: pieces.absorb(store, batch.distinct()))
 
 
 def read_sessions(store: Store) -> DataFrame:

@@ -22,7 +22,5 @@ def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJ
         return box_means_of_raw(log.withColumnRenamed("datetime_utc", "valid_time"), boxes)
 
     cells = relevant_cells(feeds.stream("weather_cells"), boxes, settings.utc_bounds)
-    return StreamJob.maintaining(
-        IncrementalView(_LOG, REGIONAL_WEATHER, INSTANT, series),
-        cells.withColumnRenamed("valid_time", "datetime_utc"),
-    )
+    regional = IncrementalView(_LOG, REGIONAL_WEATHER, INSTANT, series)
+    return StreamJob(cells.withColumnRenamed("valid_time", "datetime_utc"), regional.absorb)

@@ -128,7 +128,9 @@ def risk_index(view: DataFrame) -> DataFrame:
     uncovered = clamp(F.col("residual_mw") / F.abs("load_mw"), 0, 1)
     ramp = clamp(F.zeroifnull("ramp_mw") / F.abs("load_mw") / FULL_RAMP_SHARE, 0, 1)
     pressure = F.col("residual_pct") * (1 - RAMP_WEIGHT) + ramp * RAMP_WEIGHT
-    level = F.coalesce(*(F.when(F.col("risk_index") >= low, name) for name, low in RISK_LEVELS.items()))
+    level = F.coalesce(
+        *(F.when(F.col("risk_index") >= low, name) for name, low in RISK_LEVELS.items())
+    )
     return (
         percent_ranks(rows, rows.columns, ranking)
         .withColumns({"uncovered_share": uncovered, "risk_index": 100 * uncovered * pressure})

@@ -97,11 +97,12 @@ def _with_daily_cycle(hours: DataFrame) -> DataFrame:
     """
     days = hours.select("area_id", "day").distinct()
     placeholders = days.withColumn("hour", F.explode(F.lit(list(range(24)))))
-    centre = mean_where(F.col("hour_utc").isNull(), "typical")
+    same_day = Window.partitionBy("area_id", "day")
+    centre = mean_where(F.col("hour_utc").isNull(), "typical").over(same_day)
     return (
         union_all([hours, placeholders])
         .withColumn("typical", _ACROSS_DAYS.mean(F.col("coverage"), F.col("weight")))
-        .withColumn("daily_cycle", F.col("typical") - centre.over(Window.partitionBy(*days.columns)))
+        .withColumn("daily_cycle", F.col("typical") - centre)
         .where(F.col("hour_utc").isNotNull())
         .drop("typical")
     )

@@ -36,10 +36,11 @@ def complementary_areas(
     daily: DataFrame, min_shared_days: int = MIN_SHARED_DAYS, block_size: int = AREAS_PER_BLOCK
 ) -> DataFrame:
     """Per area: its number of partners, their mean correlation, and the least correlated one."""
+    point = F.struct(F.unix_date("date_local").alias("day"), "coverage")
     series = checkpoint(
         daily.groupBy("area_id")
-        .agg(F.collect_list(F.struct(F.unix_date("date_local").alias("day"), "coverage")).alias("s"))
-        .select("area_id", F.col("s.day").alias("days"), "s.coverage")
+        .agg(F.collect_list(point).alias("points"))
+        .select("area_id", F.col("points.day").alias("days"), "points.coverage")
     )
     n_blocks = max(1, math.ceil(series.count() / block_size))
     meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]

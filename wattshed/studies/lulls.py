@@ -92,7 +92,7 @@ def _in_tiles(points: DataFrame, tile_shape: tuple[int, int, int]) -> DataFrame:
 
 
 def _label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label points sorted by tile, many small tiles at a time; the last may go on in the next batch."""
+    """Label points sorted by tile, many tiles at once; a batch's last tile may be unfinished."""
     held_back = None
     for batch in batches:
         points = pd.concat([held_back, batch], ignore_index=True)

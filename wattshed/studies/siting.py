@@ -16,7 +16,9 @@ from wattshed.sources.folders import checkpoint
 CALM_BELOW_MS = 2.0
 
 
-def cell_output_correlation(cells: DataFrame, hourly_output: DataFrame, areas: DataFrame) -> DataFrame:
+def cell_output_correlation(
+    cells: DataFrame, hourly_output: DataFrame, areas: DataFrame
+) -> DataFrame:
     """Per cell of a known area: how well its weather explains the whole area's solar and wind."""
     output = hourly_output.withColumnRenamed("datetime_utc", "valid_time")
     return (

@@ -17,7 +17,9 @@ def year_over_year(view: DataFrame) -> DataFrame:
     prior_renewable = F.max("mean_renewable_mw").over(year_before)
     return (
         covered(view)
-        .groupBy("area_id", F.year("date_local").alias("year"), F.month("date_local").alias("month"))
+        .groupBy(
+            "area_id", F.year("date_local").alias("year"), F.month("date_local").alias("month")
+        )
         .agg(
             F.count("*").alias("n_qh"),
             mean_coverage(),

@@ -56,7 +56,9 @@ def lag_correlation(hourly: DataFrame, max_lag_hours: int = MAX_LAG_HOURS) -> Da
     lagged_second = F.unix_seconds("datetime_utc") + F.col("lag_hours") * seconds(HOUR)
     lagged_output = F.try_element_at("output_at", lagged_second)
     pairs = (
-        over_time_range(hourly.select(*INSTANT, *_VALUES), ["area_id"], "datetime_utc", reach, nearby)
+        over_time_range(
+            hourly.select(*INSTANT, *_VALUES), ["area_id"], "datetime_utc", reach, nearby
+        )
         .withColumn("output_at", evaluated_once(F.map_from_entries("nearby")))
         .withColumn("lag_hours", F.explode(F.lit(list(range(-max_lag_hours, max_lag_hours + 1)))))
         .withColumns({name: lagged_output[name] for name in ("solar_mw", "wind_mw")})
