@@ -1,7 +1,7 @@
 import pytest
 
 from tests import builders as b
-from tests.helpers import assert_same_rows, assert_same_table, only_row, run_duckdb
+from tests.helpers import assert_same_rows, assert_same_table, only_row, run_duckdb, utc
 from wattshed import Dataset
 from wattshed.cli import main
 from wattshed.jobs.analysis import load_analysis
@@ -68,3 +68,11 @@ def test_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
     assert main(["stream", "load", odd_dir, str(tmp_path)]) == 0
     live = Store(spark, Home(str(tmp_path)).live("load"))
     assert live.read(LOAD).count() == Dataset(spark, odd_dir).load().count()
+
+
+def test_merge_takes_only_the_readings_fetched_since(spark, tmp_path):
+    late = b.solar("2024-07-06T10:15:00", 2, fetched_at=utc("2025-01-01T00:00:00"))
+    feeds = b.write_feeds(tmp_path / "in", solar_readings=[b.solar("2024-07-06T10:00:00", 1), late])
+    changes = str(tmp_path / "changes")
+    assert main(["merge", feeds, str(tmp_path), "--since", "2025-01-01", "--output", changes]) == 0
+    assert only_row(spark.read.parquet(changes))["new_mw"] == 2

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, lookup, records, utc
 from tests.odd_feeds import AWKWARD_NAMES
 from wattshed.errors import ConcurrentWriteError, MissingInputError, SettingsError
-from wattshed.sources.folders import shared_folder
+from wattshed.sources.folders import checkpoint, shared_folder
 from wattshed.sources.formats import read_csv_by_name
 from wattshed.sources.store import Store, Table
 
@@ -63,6 +63,12 @@ def test_only_replaced_folders_are_listed_for_expiry(store, numbers):
     assert store.committed().superseded(BY_TENS) == [str(Path(old).parent)]
 
 
+def test_the_latest_of_many_commits_is_found(store):
+    for number in range(25):
+        store.commit(number=number)
+        assert store.committed().notes == {"number": number}
+
+
 def test_the_slower_of_two_writers_fails(store, numbers):
     rival = store.committed()
     store.publish(BY_TENS, numbers({1: "first"}))
@@ -105,8 +111,12 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
         read_csv_by_name(spark, [str(tmp_path / "absent")], types)
 
 
-def test_local_session_has_a_shared_folder(spark):
-    assert Path(shared_folder(spark).removeprefix("file:")).is_dir()
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path_factory):
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("shared")
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    assert checkpoint(session.range(3)).count() == 3
+    assert list(folder.rglob("part-*"))
 
 
 def test_cluster_must_name_its_shared_folder():

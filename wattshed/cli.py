@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError, WattshedError
+from wattshed.jobs.corrections import merge_generation
 from wattshed.jobs.refresh import STAGES, Home, Refresh
 from wattshed.jobs.warehouse import Warehouse, build_warehouse
 from wattshed.plans.catalog import QUERIES
 from wattshed.plans.inputs import HISTORY_END
 from wattshed.session import build_session
 from wattshed.settings import DEFAULTS, Settings
-from wattshed.sources.feeds import Feeds
+from wattshed.sources.feeds import SOURCES, Feeds
+from wattshed.sources.store import Store
 from wattshed.streaming import electricity, sessions, weather
 
 logger = logging.getLogger("wattshed")
@@ -69,6 +71,17 @@ def _build(options: Namespace) -> None:
     build_warehouse(root, data.facts(), data.areas, settings.time_zone).describe().show()
 
 
+def _merge(options: Namespace) -> None:
+    """Merge solar and wind readings into the stored generation fact, and list what changed."""
+    settings = _settings(options)
+    data = Dataset(_spark(), options.input, settings)
+    readings = data.readings(SOURCES)
+    if options.since:
+        readings = readings.where(readings["fetched_at"] >= options.since)
+    store = Store(data.spark, Home(options.home).generation)
+    _deliver(merge_generation(store, readings, data.areas, settings), options.output)
+
+
 def _sql(options: Namespace) -> None:
     """Run a SQL file on the warehouse."""
     report = Path(options.file)
@@ -128,6 +141,7 @@ _ARGUMENTS = {
     "--force": {"action": "store_true", "help": "land downloads again even if they are present"},
     "--param": {"action": "append", "type": _parameter, "default": [], "metavar": "NAME=VALUE"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
+    "--since": {"type": _instant, "help": "take only readings fetched at or after this instant"},
     "--every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
     "--live-from": {"type": _instant, "default": HISTORY_END, "help": "where alerts' history ends"},
 }
@@ -146,6 +160,7 @@ def _parser() -> ArgumentParser:
     command("settings", _show_settings, "--settings")
     command("refresh", _refresh, "input", "home", "--stage", "--force", "--settings")
     command("build", _build, "input", "home", "--settings")
+    command("merge", _merge, "input", "home", "--since", "--output", "--settings")
     command("sql", _sql, "file", "home", "--param", "--output")
     command("queries", _list_queries)
     command("query", _query, "name", "input", "--output")

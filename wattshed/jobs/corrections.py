@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT, admit, generation_fact
-from wattshed.jobs.incremental import IncrementalView, monthly_table
+from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
 from wattshed.quality.keys import require_primary_keys
 from wattshed.schemas import FACTS
 from wattshed.settings import DEFAULTS, Settings
@@ -12,7 +12,7 @@ from wattshed.sources.store import Store
 
 GENERATION = monthly_table("fact_generation", "datetime_utc")
 # The fact holds wind only as sums, so correcting one series needs the others.
-_READINGS = monthly_table("generation_readings", "datetime_utc")
+_READINGS = monthly_log("generation_readings", "datetime_utc")
 
 CHANGE_TOLERANCE_MW = 1e-6
 

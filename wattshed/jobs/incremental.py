@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,11 @@ def monthly_table(name: str, instant: str) -> Table:
     return Table(name, partition=lambda: utc_month(instant))
 
 
+def monthly_log(name: str, instant: str) -> Table:
+    """A monthly table written straight from the tasks that read its rows, without a shuffle."""
+    return replace(monthly_table(name, instant), order=("area_id",))
+
+
 @dataclass(frozen=True)
 class Touched:
     """The scopes that were recomputed, and the partitions in which they lie."""

@@ -51,6 +51,11 @@ class Home:
         """The exported reports and headlines."""
         return f"{self.root}/reports"
 
+    @property
+    def generation(self) -> str:
+        """The generation fact that is kept current by merges between rebuilds."""
+        return f"{self.root}/generation"
+
     def live(self, job: str) -> str:
         """The tables and progress of one streaming job."""
         return f"{self.root}/live/{job}"

@@ -31,35 +31,31 @@ def least_squares(hourly: DataFrame) -> DataFrame:
 
     The normal equations need only means and covariances, so one aggregation fits all areas.
     """
-    columns = {"r": "ssrd_w_m2", "s": "wind_speed_ms", "y": "output"}
-    pairs = ("rr", "ss", "yy", "rs", "ry", "sy")
-    is_determined = varies("output") & (
-        F.abs(pearson(columns["r"], columns["s"])) <= MAX_WEATHER_CORRELATION
-    )
-    moments = (
+    ssrd, speed, output = "ssrd_w_m2", "wind_speed_ms", "output"
+    cov = F.covar_pop
+    is_determined = varies(output) & (F.abs(pearson(ssrd, speed)) <= MAX_WEATHER_CORRELATION)
+    determinant = F.when(is_determined, F.var_pop(ssrd) * F.var_pop(speed) - cov(ssrd, speed) ** 2)
+
+    def coefficient(own: str, other: str) -> Column:
+        shared = cov(other, output) * cov(ssrd, speed)
+        return (cov(own, output) * F.var_pop(other) - shared) / determinant
+
+    coef_ssrd, coef_speed = coefficient(ssrd, speed), coefficient(speed, ssrd)
+    intercept = F.avg(output) - coef_ssrd * F.avg(ssrd) - coef_speed * F.avg(speed)
+    explained = coef_ssrd * cov(ssrd, output) + coef_speed * cov(speed, output)
+    return (
         per_source(hourly)
-        .where(all_present(*columns.values()))
+        .where(all_present(ssrd, speed, output))
         .groupBy("area_id", "source")
         .agg(
             F.count("*").alias("n_hours"),
-            is_determined.alias("is_determined"),
-            *(F.avg(column).alias(name) for name, column in columns.items()),
-            *(F.covar_pop(columns[a], columns[b]).alias(a + b) for a, b in pairs),
+            intercept.alias("intercept_mw"),
+            coef_ssrd.alias("coef_ssrd"),
+            coef_speed.alias("coef_speed"),
+            F.try_divide(explained, F.var_pop(output)).alias("r2"),
         )
         .where(F.col("n_hours") >= MIN_REGRESSION_HOURS)
     )
-    rr, ss, yy, rs, ry, sy = map(F.col, pairs)
-    determinant = F.when(F.col("is_determined"), rr * ss - rs * rs)
-    coef_ssrd, coef_speed = (ry * ss - sy * rs) / determinant, (sy * rr - ry * rs) / determinant
-    return moments.select(
-        "area_id",
-        "source",
-        "n_hours",
-        (F.col("y") - coef_ssrd * F.col("r") - coef_speed * F.col("s")).alias("intercept_mw"),
-        coef_ssrd.alias("coef_ssrd"),
-        coef_speed.alias("coef_speed"),
-        F.try_divide(coef_ssrd * ry + coef_speed * sy, yy).alias("r2"),
-    )
 
 
 def robust_solar_fit(hourly: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -103,7 +99,11 @@ def _line(level: Column, tilt: Column) -> Column:
 
 
 def _best_candidate(points: DataFrame, state: DataFrame) -> DataFrame:
-    """Per area, the candidate line of least loss, with the gradient and curvature there."""
+    """Per area, the candidate line of least loss, with the gradient and curvature there.
+
+    These come as sums of a term times x to the power 0, 1 or 2, such as `pull1`. The terms are each
+    hour's `pull` on the line, and its weight if it lies `near` the line or `far` from it.
+    """
     x, miss, delta = F.col("x"), F.col("miss"), F.col("delta_mw")
     is_near = F.abs(miss) <= delta
     loss = F.when(is_near, miss * miss / 2).otherwise(delta * (F.abs(miss) - delta / 2))

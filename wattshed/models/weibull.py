@@ -1,4 +1,12 @@
-"""Each grid cell's Weibull distribution of wind speed, the usual basis for judging a site."""
+"""Each grid cell's Weibull distribution of wind speed, the usual basis for judging a site.
+
+Let z = ln(speed / greatest speed), and weight each hour by exp(k z), which cannot overflow. The
+maximum-likelihood shape k is the root of
+
+    error = ln(k * (weighted mean of z - plain mean of z)).
+
+Against ln k this is nearly a straight line, so Halley's method needs only three or four passes.
+"""
 
 import math
 
@@ -12,17 +20,13 @@ from wattshed.sources.folders import checkpoint
 MIN_HOURS = 24
 MIN_SPEED_RANGE_MS = 0.1
 
-# Halley's method triples the correct digits, so a step this small leaves an error near 1e-12.
-_LAST_STEP = 1e-4
-_FIXED = (*CELL, "n_hours", "log_max", "log_mean")
+# Each step triples the correct digits, so the step from this error leaves about 1e-12.
+_LAST_ERROR = 1e-4
+_STATE = (*CELL, "n_hours", "log_max", "log_mean", "shape", "low", "high")
 
 
 def fit_weibull(cells: DataFrame) -> DataFrame:
-    """Maximum-likelihood `shape` and `scale_ms` per cell; null for too few or too similar speeds.
-
-    With z = ln(speed / greatest speed), the shape k solves k * (E[z] - mean z) = 1, where E weights
-    each hour by exp(k z). Measuring from the greatest speed keeps those weights from overflowing.
-    """
+    """Maximum-likelihood `shape` and `scale_ms` per cell; null for few or nearly equal speeds."""
     speed = F.col("wind_speed")
     speeds = checkpoint(cells.where(speed > 0).select(*CELL, speed))
     can_fit = (F.count("*") >= MIN_HOURS) & (F.max(speed) - F.min(speed) >= MIN_SPEED_RANGE_MS)
@@ -32,60 +36,65 @@ def fit_weibull(cells: DataFrame) -> DataFrame:
         F.log(F.max(speed)).alias("log_max"),
         F.avg(F.log(speed)).alias("log_mean"),
         F.when(can_fit, moment_estimate).alias("shape"),
-        F.lit(None).cast("double").alias("scale_ms"),
         F.lit(0.0).alias("low"),
         F.lit(math.inf).alias("high"),
+        F.lit(None).cast("double").alias("scale_ms"),
         (~can_fit).alias("is_done"),
     )
-    fits = until_done(start, lambda state: _improve(speeds.join(state, list(CELL))))
+    fits = until_done(start, lambda state: _halley_step(_weighted_moments(speeds, state)))
     return fits.select(*CELL, "n_hours", "shape", "scale_ms")
 
 
-def _improve(hours: DataFrame) -> DataFrame:
-    """One Halley step on ln(k * (E[z] - mean z)) as a function of ln k.
+def _weighted_moments(speeds: DataFrame, state: DataFrame) -> DataFrame:
+    """Per cell at its current shape: the mean weight, and the first three cumulants of z."""
+    z, weight = F.col("z"), F.col("weight")
+    first, second, third = (F.avg(weight * term) / F.avg(weight) for term in (z, z * z, z * z * z))
+    return (
+        speeds.join(state, list(CELL))
+        .withColumn("z", F.log("wind_speed") - F.col("log_max"))
+        .withColumn("weight", F.exp(F.col("shape") * z))
+        .groupBy(*_STATE)
+        .agg(
+            F.avg(weight).alias("mean_weight"),
+            first.alias("mean"),
+            (second - first**2).alias("variance"),
+            (third - 3 * first * second + 2 * first**3).alias("skew"),
+        )
+    )
+
+
+def _halley_step(moments: DataFrame) -> DataFrame:
+    """Move to the next shape, and narrow the bracket from `low` to `high` that holds the root.
 
-    That function's slope is at least 1, so every evaluation also brackets the root. A step that
-    leaves the bracket is replaced by its middle.
+    The error's slope is at least 1, so the root is no further away than the error is large. A step
+    that leaves the bracket is replaced by its middle.
     """
-    k, z = F.col("shape"), F.log("wind_speed") - F.col("log_max")
-    mean, variance, skew = F.col("mean"), F.col("variance"), F.col("skew")
-    error, step, proposal = F.col("error"), F.col("step"), F.col("proposal")
-    m0, m1, m2, m3 = (F.col(f"m{power}") for power in range(4))
+    shape, mean, variance, skew = map(F.col, ("shape", "mean", "variance", "skew"))
+    error, slope, proposal, low, high = map(F.col, ("error", "slope", "proposal", "low", "high"))
 
     gap = mean + F.col("log_max") - F.col("log_mean")
-    excess = k * variance / gap
-    slope, bend = 1 + excess, excess + k * k * skew / gap - excess * excess
-    far_end = k * F.exp(-error)
-    is_last = F.abs(error) < _LAST_STEP
-    accepted = F.when(is_last | proposal.between(F.col("low"), F.col("high")), proposal)
-    change = proposal - k
-    log_mean_weight = F.log(m0) + change * mean + change * change * variance / 2
-    return (
-        hours.withColumns({"z": z, "weight": F.exp(k * z)})
-        .groupBy(*_FIXED, "shape", "low", "high")
-        .agg(
-            *(
-                F.avg(math.prod([F.col("z")] * power, start=F.col("weight"))).alias(f"m{power}")
-                for power in range(4)
-            )
-        )
-        .withColumn("mean", m1 / m0)
-        .withColumn("variance", m2 / m0 - mean**2)
-        .withColumns({"skew": m3 / m0 - 3 * mean * variance - mean**3, "error": F.log(k * gap)})
-        .withColumns(
-            {
-                "step": F.try_divide(-2 * error * slope, 2 * slope * slope - error * bend),
-                "low": F.greatest("low", F.least(k, far_end)),
-                "high": F.least("high", F.greatest(k, far_end)),
-            }
-        )
-        .withColumn("proposal", k * F.exp(step))
-        .select(
-            *_FIXED,
-            accepted.otherwise(F.sqrt(F.col("low") * F.col("high"))).alias("shape"),
-            F.exp(F.col("log_max") + F.try_divide(log_mean_weight, proposal)).alias("scale_ms"),
-            "low",
-            "high",
-            is_last.alias("is_done"),
-        )
+    bend = (slope - 1) * (2 - slope) + shape**2 * skew / gap
+    step = F.try_divide(-2 * error * slope, 2 * slope**2 - error * bend)
+    furthest = shape * F.exp(-error)
+    proposed = moments.withColumns(
+        {"error": F.log(shape * gap), "slope": 1 + shape * variance / gap}
+    ).withColumns(
+        {
+            "proposal": shape * F.exp(step),
+            "low": F.greatest(low, F.least(shape, furthest)),
+            "high": F.least(high, F.greatest(shape, furthest)),
+        }
     )
+
+    is_done = F.abs(error) < _LAST_ERROR
+    is_sound = is_done | proposal.between(low, high)
+    # The scale needs the mean weight at the new shape; extrapolating it saves a further pass.
+    change = proposal - shape
+    log_mean_weight = F.log("mean_weight") + change * mean + change**2 * variance / 2
+    return proposed.withColumns(
+        {
+            "shape": F.when(is_sound, proposal).otherwise(F.sqrt(low * high)),
+            "scale_ms": F.exp(F.col("log_max") + F.try_divide(log_mean_weight, proposal)),
+            "is_done": is_done,
+        }
+    ).select(*_STATE, "scale_ms", "is_done")

@@ -18,11 +18,11 @@ Figures = Mapping[str, Mapping[str, Column]]
 
 
 def _cell(column: str, **row: object) -> Column:
-    """Aggregate: a report's value in the one row of the area that has the given key."""
+    """A report's value in the one row of each area that has the given key; null in the others."""
     value = F.col(column)
     for key, wanted in row.items():
         value = F.when(F.col(key) == wanted, value)
-    return F.max(value)
+    return value
 
 
 def _cells(*columns: str) -> dict[str, Column]:
@@ -39,10 +39,11 @@ def _gather(reports: Mapping[str, DataFrame], figures: Figures) -> DataFrame:
     Stacking the reports' figures takes one shuffle where joining them would take one each.
     """
     stacked = union_all(
-        reports[report]
-        .groupBy("area_id")
-        .agg(*(figure.alias(name) for name, figure in picked.items()))
-        .withColumn("is_listed", F.lit(number == 0))
+        reports[report].select(
+            "area_id",
+            F.lit(number == 0).alias("is_listed"),
+            *(figure.alias(name) for name, figure in picked.items()),
+        )
         for number, (report, picked) in enumerate(figures.items())
     )
     names = [name for picked in figures.values() for name in picked]
@@ -56,6 +57,8 @@ def _gather(reports: Mapping[str, DataFrame], figures: Figures) -> DataFrame:
 
 def headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The 34 figures that sum up an area."""
+    extremes = [F.min("coverage_ma7").alias("ma7_min"), F.max("coverage_ma7").alias("ma7_max")]
+    ma7_range = reports["coverage_daily_ma7"].groupBy("area_id").agg(*extremes)
     figures = {
         "coverage_overall": _cells(
             "mean_coverage",
@@ -71,7 +74,7 @@ def headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
             f"coverage_{season}_hour_{hour}": _cell("mean_coverage", season=season, hour=hour)
             for season, hour in MARKED_HOURS.items()
         },
-        "coverage_daily_ma7": {"ma7_min": F.min("coverage_ma7"), "ma7_max": F.max("coverage_ma7")},
+        "ma7_range": _cells("ma7_min", "ma7_max"),
         "summer_peaks": {
             "solar_mw_summer_peak": _cell("solar_mw_peak"),
             "solar_mw_summer_offpeak": _cell("solar_mw_offpeak"),
@@ -95,7 +98,7 @@ def headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
         "stress_overall": _stress_figures(),
         "stress_by_season": _summer_and_winter("share_stress", "share_stress"),
     }
-    return _gather(reports, figures)
+    return _gather({**reports, "ma7_range": ma7_range}, figures)
 
 
 def _stress_figures() -> dict[str, Column]:
@@ -106,23 +109,24 @@ def recommendation_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The case for flexibility on winter evenings over more solar for summer peaks."""
     winter_evening = (F.col("season") == "winter") & in_evening_peak()
     evening_stress = F.sum(F.when(in_evening_peak(), F.col("n_stress")))
+    evening_coverage = mean_where(winter_evening, "mean_coverage").alias("value")
+    evening_share = F.try_divide(evening_stress, F.sum("n_stress")).alias("value")
+    summaries = {
+        "evenings": reports["coverage_by_hour_season"].groupBy("area_id").agg(evening_coverage),
+        "evening_stress": reports["stress_by_hour"].groupBy("area_id").agg(evening_share),
+    }
+    midday = _cell("mean_coverage", season="summer", hour=MARKED_HOURS["summer"])
     figures = {
-        "coverage_by_hour_season": {
-            "winter_evening_coverage": mean_where(winter_evening, "mean_coverage"),
-            "summer_midday_coverage": _cell(
-                "mean_coverage", season="summer", hour=MARKED_HOURS["summer"]
-            ),
-        },
-        "stress_by_hour": {
-            "share_stress_in_evening": F.try_divide(evening_stress, F.sum("n_stress"))
-        },
+        "evenings": {"winter_evening_coverage": _cell("value")},
+        "coverage_by_hour_season": {"summer_midday_coverage": midday},
+        "evening_stress": {"share_stress_in_evening": _cell("value")},
         "summer_peaks": {
             "solar_peak_ratio": F.try_divide(_cell("solar_mw_peak"), _cell("solar_mw_offpeak"))
         },
         "stress_overall": _stress_figures(),
         "complementarity_overall": _cells("corr_solar_wind"),
     }
-    return _gather(reports, figures).fillna({"share_stress_in_evening": 0.0})
+    return _gather({**reports, **summaries}, figures).fillna({"share_stress_in_evening": 0.0})
 
 
 def refresh_summary(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob; Hadoop sorts, so only that one reaches Python."""
+        matches = self._fs.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """Content of a small text file."""
         stream = self._fs.open(self._entry(name))
@@ -83,7 +89,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive lost executors."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # The context reads the setting only at start-up, so one made later has to be passed on.
+    if f"{urlparse(folder).path}/" not in f"{context.getCheckpointDir()}/":
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -91,8 +91,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, root)
-        commits = [name for name in self._folder.names_in(_COMMITS) if name.endswith(".json")]
-        state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        latest = self._folder.last_match(f"{_COMMITS}/*.json")
+        state = json.loads(self._folder.read_text(f"{_COMMITS}/{latest}")) if latest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})

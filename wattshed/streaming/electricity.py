@@ -24,7 +24,7 @@ from wattshed.cleaning.readings import (
 from wattshed.dataset import Dataset
 from wattshed.functions.instants import HOUR, slot_start
 from wattshed.jobs import series_ingest
-from wattshed.jobs.incremental import IncrementalView, monthly_table
+from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
 from wattshed.operators.columns import union_all
 from wattshed.operators.joins import as_lookup, broadcast_if_small
 from wattshed.operators.versions import VERSION, newest
@@ -41,7 +41,7 @@ COVERAGE = monthly_table("coverage", "datetime_utc")
 ALERTS = monthly_table("stress_alerts", "datetime_utc")
 LIMITS = Table("stress_limits")
 
-_LOG = monthly_table("readings", "datetime_utc")
+_LOG = monthly_log("readings", "datetime_utc")
 _LOGGED_COLUMNS = (*MEASUREMENT, *VERSION, "measured_mw")
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.weather import box_means_of_raw, relevant_cells
-from wattshed.jobs.incremental import IncrementalView, monthly_table
+from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.streaming.runner import StreamJob
 
 REGIONAL_WEATHER = monthly_table("regional_weather", "datetime_utc")
 
-_LOG = monthly_table("cells", "datetime_utc")
+_LOG = monthly_log("cells", "datetime_utc")
 
 
 def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
