@@ -50,7 +50,8 @@ def test_copies_collapse_before_the_shuffle(plan_of):
 
 def test_coverage_reads_no_unused_measure(plan_of):
     read_schemas = re.findall("ReadSchema: .*", plan_of(facts.coverage_view, "formatted"))
-    assert len(read_schemas) == 4
+    assert len(set(read_schemas)) == 4
+    assert sum("reading_id" in schema for schema in read_schemas) == 3
     assert not re.search("forecast|capacity|loadfactor", "".join(read_schemas))
 
 

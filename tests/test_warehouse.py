@@ -90,8 +90,9 @@ def test_fact_files_hold_each_area_in_time_order(spark, odd_dir, store):
 
 def test_sql_report_binds_parameters_and_ignores_unused_ones(spark, root):
     sql = """
+        -- Hours of large output
         WITH large AS (SELECT * FROM fact_generation WHERE measured_mw > :floor)
-        SELECT source, hour FROM large JOIN dim_datetime USING (datetime_utc);
+        SELECT source, hour FROM large JOIN dim_datetime USING (datetime_utc); -- local time
     """
     report = Warehouse(spark, root).run_report("large", sql, {"floor": 60, "unused": "x"})
     assert only_row(report) == {"source": "solar", "hour": 12}
@@ -103,6 +104,8 @@ def test_sql_report_binds_parameters_and_ignores_unused_ones(spark, root):
         "SELECT no_such_column FROM fact_load",
         "SELECT raise_error(region) FROM fact_load",
         "INSERT INTO fact_load SELECT * FROM fact_load",
+        "WITH copy AS (SELECT * FROM fact_load) INSERT INTO fact_load SELECT * FROM copy",
+        "DROP VIEW fact_load",
     ],
 )
 def test_failing_or_writing_report_is_refused_by_name(spark, root, sql):

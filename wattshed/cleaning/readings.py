@@ -39,7 +39,7 @@ _RAW_COLUMNS = {
 def standardise(raw: DataFrame, kind: str, keep_raw: bool = False) -> DataFrame:
     """Put a raw feed, batch or streaming, in the shape of readings. No row is dropped."""
     raw_names = _RAW_COLUMNS[kind]
-    columns = {"kind": F.lit(kind), "datetime_utc": evaluated_once(parse_instant(raw["datetime"]))}
+    columns = {"kind": F.lit(kind), "datetime_utc": parse_instant(raw["datetime"])}
     for name in ("region", "gridconnectiontype"):
         columns[name] = raw[name] if name in raw_names else F.lit(None).cast("string")
     for name in MEASURES:
@@ -49,6 +49,11 @@ def standardise(raw: DataFrame, kind: str, keep_raw: bool = False) -> DataFrame:
     return readings if keep_raw else readings.select(*MEASUREMENT, *MEASURES, *VERSION)
 
 
+def parsed_once(readings: DataFrame) -> DataFrame:
+    """Parse the instants at this point of the plan, rather than again in every filter on them."""
+    return readings.withColumn("datetime_utc", evaluated_once(F.col("datetime_utc")))
+
+
 def with_area_regions(rows: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `coverage_region` and `zoom_region` of each row's area."""
     regions = areas.select("area_id", "coverage_region", "zoom_region")
@@ -69,8 +74,9 @@ def has_usable_region() -> Column:
 
 def admit(readings: DataFrame, areas: DataFrame, bounds: Bounds) -> DataFrame:
     """The readings that cleaning may use, in all their versions, with their area's regions."""
-    in_period = readings.where(within("datetime_utc", bounds))
-    return with_area_regions(in_period, areas).where(has_usable_region())
+    # Regions are tested first, here and by any later filter, so that dropped rows are never parsed.
+    in_known_regions = with_area_regions(readings, areas).where(has_usable_region())
+    return parsed_once(in_known_regions).where(within("datetime_utc", bounds))
 
 
 def load_fact(admitted: DataFrame, with_version: bool = False) -> DataFrame:

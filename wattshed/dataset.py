@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
@@ -20,6 +20,7 @@ from wattshed.cleaning.readings import (
     load_fact,
     newest_parts,
     of_region,
+    parsed_once,
     standardise,
 )
 from wattshed.cleaning.weather import assign_regions, newest_cells, regional_weather, weather_fact
@@ -59,19 +60,24 @@ class Dataset:
         """The weather box of every region."""
         return self.raw("region_boxes")
 
-    def readings(self, kinds: Sequence[str] = KINDS) -> DataFrame:
-        """Every raw reading of the given kinds, in the standard shape."""
+    def _each_feed(self, kinds: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step before the feeds are stacked, so that it is compiled with the scan."""
 
         def open_feed(kind: str) -> DataFrame:
-            return standardise(self.raw(f"{kind}_readings"), kind)
+            return step(standardise(self.raw(f"{kind}_readings"), kind))
 
         # Opening a table lists its files and reads a footer, which need not wait for the others.
         feeds = run_together(self.spark, {kind: partial(open_feed, kind) for kind in kinds})
         return union_all(feeds.values())
 
+    def readings(self, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """Every raw reading of the given kinds, in the standard shape."""
+        return self._each_feed(kinds, parsed_once)
+
     def admitted(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The readings of known areas and usable regions within the period, in all versions."""
-        return admit(self.readings(kinds), self.areas, self.settings.local_bounds)
+        step = partial(admit, areas=self.areas, bounds=self.settings.local_bounds)
+        return self._each_feed(kinds, step)
 
     def load(self) -> DataFrame:
         """The load fact."""

@@ -121,10 +121,11 @@ class Warehouse:
         The result is computed here, so that an error on any row is raised under the report's name.
         """
         self.register_views()
-        # Only a query can stand in parentheses, so a report cannot write to the tables.
-        query = f"(\n{sql.strip().rstrip(';')}\n)"
+        arguments = dict(parameters or {})
         with failing_as_report(name):
-            return checkpoint(self.spark.sql(query, args=dict(parameters or {})))
+            # Only a query can be described, so this refuses any statement that would write.
+            self.spark.sql(f"DESCRIBE QUERY {sql}", args=arguments)
+            return checkpoint(self.spark.sql(sql, args=arguments))
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from wattshed.cleaning.readings import (
     SERIES,
     has_usable_region,
     has_whole_key,
+    parsed_once,
     standardise,
     with_area_regions,
 )
@@ -41,7 +42,7 @@ def unused_readings(
         .when(~within("datetime_utc", bounds), "outside_period")
         .when(~has_usable_region(), "bad_region")
     )
-    judged = with_area_regions(readings, areas, "left").withColumns(
+    judged = with_area_regions(parsed_once(readings), areas, "left").withColumns(
         {"reason": refusal, "fingerprint": F.xxhash64(*MEASUREMENT)}
     )
     is_admitted = F.col("reason").isNull()

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from wattshed.cleaning.readings import parsed_once
 from wattshed.functions.instants import DAY, slot_start
 from wattshed.functions.measures import all_present
 from wattshed.jobs.incremental import IncrementalView, monthly_table
@@ -34,7 +35,7 @@ def session_job(feeds: Feeds) -> StreamJob:
     """Keep the session pieces current; `read_sessions` puts them together."""
     pieces = IncrementalView(_INSTANTS, _PIECES, _FEED_DAY, _pieces_of)
     delivered = (
-        reading_stream(feeds)
+        parsed_once(reading_stream(feeds))
         .where(all_present("datetime_utc", "measured_mw"))
         .select(*_FEED, slot_start("datetime_utc", DAY).alias("day_utc"), "datetime_utc")
     )
