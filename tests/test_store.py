@@ -69,6 +69,16 @@ def test_the_latest_of_many_commits_is_found(store):
         assert store.committed().notes == {"number": number}
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_table_without_rows_is_intact_but_one_without_files_is_not(store, numbers, file_format):
+    table = Table("report", file_format)
+    store.publish(table, numbers({}))
+    assert store.is_intact(table)
+    for file in Path(*store.locations(table)).glob("part-*"):
+        file.unlink()
+    assert not store.is_intact(table)
+
+
 def test_the_slower_of_two_writers_fails(store, numbers):
     rival = store.committed()
     store.publish(BY_TENS, numbers({1: "first"}))

@@ -1,11 +1,10 @@
 """Connected components of a graph that no single task could hold."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.columns import one_row_each
+from wattshed.operators.joins import broadcast_if_few
 from wattshed.sources.folders import checkpoint
 
 
@@ -21,22 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]
     edges = checkpoint(edges.where(node != neighbour).select(one_row_each(both_ways)).distinct())
     renamings = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        draws = (
-            F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (node, neighbour)
-        )
-        lowest = F.min(F.least(*draws))["name"]
-        renaming = checkpoint(edges.groupBy("node").agg(lowest.alias("component")))
+    while n_edges := edges.count():
+        renaming = checkpoint(_lowest_in_reach(edges, seed=len(renamings)))
         renamings.append(renaming)
-        edges = checkpoint(
-            edges.join(renaming, "node")
-            .join(renaming.toDF("neighbour", "other"), "neighbour")
-            .select(F.col("component").alias("node"), F.col("other").alias("neighbour"))
-            .where(node != neighbour)
-            .distinct()
-        )
+        edges = checkpoint(_contract(edges, broadcast_if_few(renaming, n_edges)))
 
     # Composing from the last pass backward keeps all but the final joins small.
     components = edges.select("node", node.alias("component")).limit(0)
@@ -46,3 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
+
+
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def draw(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name"))
+
+    lowest = F.min(F.least(draw("node"), draw("neighbour")))
+    return edges.groupBy("node").agg(lowest["name"].alias("component"))
+
+
+def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    return (
+        edges.join(renaming, "node")
+        .join(renaming.toDF("neighbour", "other"), "neighbour")
+        .select(F.col("component").alias("node"), F.col("other").alias("neighbour"))
+        .where(F.col("node") != F.col("neighbour"))
+        .distinct()
+    )

@@ -110,9 +110,10 @@ class Store:
         return table.name in self._parts
 
     def is_intact(self, table: Table) -> bool:
-        """Whether the table was written and none of its folders has been removed since."""
-        exists = self._folder.exists
-        return self.has(table) and all(exists(part.subfolder) for part in self._parts_of(table))
+        """Whether the table was written and none of its folders was removed or emptied since."""
+        return self.has(table) and all(
+            self._folder.last_match(f"{part.subfolder}/part-*") for part in self._parts_of(table)
+        )
 
     def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """Paths of the folders that hold the table's current files."""
