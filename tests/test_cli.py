@@ -3,7 +3,7 @@ import pytest
 from tests import builders as b
 from tests.helpers import assert_same_rows, assert_same_table, only_row, run_duckdb, utc
 from wattshed import Dataset
-from wattshed.cli import main
+from wattshed.cli import STREAMS, main
 from wattshed.jobs.analysis import load_analysis
 from wattshed.jobs.refresh import Home
 from wattshed.jobs.warehouse import Warehouse
@@ -70,6 +70,12 @@ def test_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
     assert live.read(LOAD).count() == Dataset(spark, odd_dir).load().count()
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_can_be_started(spark, tmp_path, job):
+    assert main(["stream", job, b.write_feeds(tmp_path / "in"), str(tmp_path)]) == 0
+    assert "last_batch" in Store(spark, Home(str(tmp_path)).live(job)).notes
+
+
 def test_merge_takes_only_the_readings_fetched_since(spark, tmp_path):
     late = b.solar("2024-07-06T10:15:00", 2, fetched_at=utc("2025-01-01T00:00:00"))
     feeds = b.write_feeds(tmp_path / "in", solar_readings=[b.solar("2024-07-06T10:00:00", 1), late])
