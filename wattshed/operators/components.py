@@ -1,5 +1,6 @@
-"""Connected components of a graph that no single task could hold."""
+"""Connected components: of a graph that no single task could hold, and of a task's own part."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +52,14 @@ def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("neighbour"))
         .distinct()
     )
+
+
+def lowest_connected(n_points: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Vectorised union-find: for each point, the lowest index that it is connected to."""
+    root = np.arange(n_points)
+    while (root[sources] != root[targets]).any():
+        ends = root[sources], root[targets]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

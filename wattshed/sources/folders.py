@@ -94,3 +94,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if f"{urlparse(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: far smaller, and readers take only the columns they need."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.columns import one_row_each
-from wattshed.operators.components import connected_components
+from wattshed.operators.components import connected_components, lowest_connected
 from wattshed.sources.folders import checkpoint
 from wattshed.studies.siting import CALM_BELOW_MS
 
@@ -113,17 +113,6 @@ def _label_tiles(points: pd.DataFrame) -> pd.DataFrame:
         neighbour = index.get_indexer(index.set_levels(index.levels[level] + step, level=level))
         sources.append(np.flatnonzero(neighbour >= 0))
         targets.append(neighbour[neighbour >= 0])
-    root = _lowest_connected(len(points), np.concatenate(sources), np.concatenate(targets))
+    root = lowest_connected(len(points), np.concatenate(sources), np.concatenate(targets))
     pieces = {f"piece_{axis}": points[axis].to_numpy()[root] for axis in _AXES}
     return points[["area_id", *_AXES, "is_lent"]].assign(**pieces)
-
-
-def _lowest_connected(n_points: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Vectorised union-find: for each point, the lowest index that it is connected to."""
-    root = np.arange(n_points)
-    while (root[sources] != root[targets]).any():
-        ends = root[sources], root[targets]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
