@@ -33,7 +33,9 @@ class Island:
         empty = np.full(len(self.lengths), UNPLACED)
         return [self.best_fit(empty, ORDER_NOISE * (number > 0)) for number in range(size)]
 
-    def evolve(self, packings: Iterable[np.ndarray], size: int, n_offspring: int) -> list[np.ndarray]:
+    def evolve(
+        self, packings: Iterable[np.ndarray], size: int, n_offspring: int
+    ) -> list[np.ndarray]:
         """Breed from the `size` best packings, each child replacing the worst; best first."""
         ranked = dict(self.ranked(packings)[:size])
         for _ in range(n_offspring):
@@ -46,12 +48,12 @@ class Island:
         return [ranked[cost] for cost in sorted(ranked)]
 
     def ranked(self, packings: Iterable[np.ndarray]) -> list[tuple[tuple[int, int], np.ndarray]]:
-        """Packings with their costs, best first, in an order that does not depend on the given one."""
+        """Packings with their costs, best first, whatever order they were given in."""
         costed = ((self.cost(packing), packing) for packing in packings)
         return sorted(costed, key=lambda pair: (pair[0], pair[1].tobytes()))
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
-        """Fewer bins are better, and then uneven loads, since a nearly empty bin may soon vanish."""
+        """Fewer bins are better, and then uneven loads, as a nearly empty bin may soon vanish."""
         loads = self.loads(packing)
         return len(loads), -int(loads @ loads)
 
@@ -85,7 +87,7 @@ class Island:
         felt = self.lengths[items] * (1 + noise * self.random.standard_normal(len(items)))
         items = items[np.argsort(-felt, kind="stable")]
 
-        # An open bin is one number, its room and then its name, so that a list of them can be bisected.
+        # An open bin is one number, its room and then its name, so that they can be bisected.
         span, room = len(self.lengths), self.capacity - self.loads(packing)
         useful = np.flatnonzero(room >= self.lengths[items].min(initial=self.capacity))
         open_bins, n_bins, chosen = np.sort(room[useful] * span + useful).tolist(), len(room), []

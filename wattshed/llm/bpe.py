@@ -38,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes without added special tokens. A kind of tokenizer that it cannot cut sees whole texts."""
+    """Encodes without added special tokens. Other kinds of tokenizer get whole texts."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)

@@ -34,7 +34,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # A line break ends the role, so one inside it is written like this.
 ROLE_BREAK = "<|line_break|>"
 
-# The fields of a content part. Any may be absent or null; `text` beside an attachment is its caption.
+# The fields of a part. Any may be absent or null; `text` beside an attachment is its caption.
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -146,12 +146,13 @@ def format_conversations(
     - `loss_spans` (`start`, `end`): the texts of the `learned_role`, without placeholders
     - `attachments` (`type`, `uri`, `start`, `end`, `n_tokens`): what each placeholder stands for
 
-    Offsets count code points of `text` from 0, ends excluded. An ordinary conversation is one row. A
-    huge one goes on in further rows, ordered by section and chunk, and is never cut inside a turn:
-    sections are ranges of turn numbers that go to different tasks, and chunks bound a row's size.
+    Offsets count code points of `text` from 0, ends excluded. An ordinary conversation is one row.
+    A huge one goes on in further rows, ordered by section and chunk, and is never cut inside a
+    turn: sections are ranges of turn numbers that go to different tasks, and chunks bound a row's
+    size.
 
-    A null role, text or list of parts is empty. Null turn numbers come last, tied ones are ordered by
-    role and content, and repeated rows are repeated turns. Null ids form one conversation. Other
+    A null role, text or list of parts is empty. Null turn numbers come last, tied ones are ordered
+    by role and content, and repeated rows are repeated turns. Null ids form one conversation. Other
     columns are ignored.
     """
     section = F.floor(F.col("turn") / turns_per_section).alias("section")
@@ -225,7 +226,9 @@ def _format_turns(turns: DataFrame, learned_role: str, expansion: Expansion) ->
         F.coalesce(F.transform("parts", flatten), F.array()).alias("parts"),
     ).withColumn("starts", F.aggregate("parts", F.array(F.length("header").cast("long")), advance))
     content = F.array_join(F.transform("parts", shown), "")
-    learned = F.filter(F.transform("parts", loss_span), lambda x: F.col("is_learned") & is_filled(x))
+    learned = F.filter(
+        F.transform("parts", loss_span), lambda x: F.col("is_learned") & is_filled(x)
+    )
     return flat.select(
         "conv_id",
         "turn",
@@ -316,4 +319,6 @@ def _digest(conv_id: object, chunks: Iterable[dict]) -> dict:
             n_attachments=len(chunk["attachments"]),
             attachment_tokens=sum(attachment["n_tokens"] for attachment in chunk["attachments"]),
         )
-    return dict(totals, conv_id=conv_id, turns_sha256=turns.hexdigest(), loss_sha256=loss.hexdigest())
+    return dict(
+        totals, conv_id=conv_id, turns_sha256=turns.hexdigest(), loss_sha256=loss.hexdigest()
+    )

@@ -54,7 +54,9 @@ class CollisionSearch:
         if not (-1 <= self.min_cosine < 1 and 0 < self.recall < 1 and self.window_deviations > 0):
             raise SettingsError("the cosine and the recall must be below 1, and windows not empty")
         if not 0 < self.block_rows <= 1 << 14 or not 0 < self.n_projections < 256:
-            raise SettingsError("a block takes 1 to 16384 rows, and there may be 1 to 255 projections")
+            raise SettingsError(
+                "a block takes 1 to 16384 rows, and there may be 1 to 255 projections"
+            )
         if self.min_collisions < 1:
             raise SettingsError(f"{self.n_projections} projections cannot reach the recall")
 
@@ -66,7 +68,9 @@ class CollisionSearch:
     @cached_property
     def min_collisions(self) -> int:
         """The greatest count that a pair at `min_cosine` reaches with probability `recall`."""
-        chance, n, reached = math.erf(self.window_deviations / math.sqrt(2)), self.n_projections, 0.0
+        chance, n, reached = (
+            math.erf(self.window_deviations / math.sqrt(2)), self.n_projections, 0.0
+        )
         for count in range(n, 0, -1):
             reached += math.comb(n, count) * chance**count * (1 - chance) ** (n - count)
             if reached >= self.recall:
@@ -92,16 +96,18 @@ class CollisionSearch:
 def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
     """For each row (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`, `kept`.
 
-    Vectors are linked if they have the same label and length, and a cosine in double precision of at
-    least `search.min_cosine`. `n_links` counts the other rows linked directly, the component is the
-    smallest id that links lead to, and the row with that id is `kept`.
+    Vectors are linked if they have the same label and length, and a cosine in double precision of
+    at least `search.min_cosine`. `n_links` counts the other rows linked directly, the component is
+    the smallest id that links lead to, and the row with that id is `kept`.
 
-    A row links with nothing, and is kept, if its id, label or vector is null, or the vector is empty,
-    zero, or holds a null or a number that is not finite. Repeated rows stay and link with each other.
-    Other columns are ignored.
+    A row links with nothing, and is kept, if its id, label or vector is null, or the vector is
+    empty, zero, or holds a null or a number that is not finite. Repeated rows stay and link with
+    each other. Other columns are ignored.
     """
     same = ["embedding", "label"]
-    can_link = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _has_direction("embedding")
+    can_link = (
+        F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _has_direction("embedding")
+    )
     rows = vectors.select("vec_id", *same)
     copies = rows.where(can_link).groupBy(*same)
     distinct = checkpoint(
@@ -123,7 +129,9 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
     )
     alone = rows.where(~can_link).select("vec_id", F.lit(0), "vec_id")
     members = rows.where(can_link).join(verdicts, same).select("vec_id", "n_links", "component_id")
-    return members.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return members.union(alone).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id"))
+    )
 
 
 def _has_direction(vector: str) -> Column:
@@ -149,7 +157,9 @@ def _in_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
 
     def both_ways(cells: Column, bit: Column) -> Column:
         is_near = (F.col("side.above") - F.col("side.beyond")).bitwiseAND(bit) != 0
-        return F.when(is_near, F.concat(cells, F.transform(cells, lambda c: c + bit))).otherwise(cells)
+        return (
+            F.when(is_near, F.concat(cells, F.transform(cells, lambda c: c + bit))).otherwise(cells)
+        )
 
     sides = F.arrow_udf(find_sides, "array<struct<above: long, beyond: long>>")
     bits = F.lit([1 << cut for cut in range(search.n_cuts)])
@@ -177,7 +187,7 @@ def _sides(search: CollisionSearch, vectors: pa.Array, n_cuts: np.ndarray) -> pa
 
 
 def _in_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Split each cell into blocks, and send every block to the tiles (`low`, `high`) that hold it."""
+    """Split each cell into blocks, and send each to the tiles (`low`, `high`) that hold it."""
     n_blocks = F.ceil(F.count("*") / search.block_rows).alias("n_blocks")
     return (
         placed.join(as_lookup(placed.groupBy(*_CELL).agg(n_blocks)), _CELL)
@@ -189,7 +199,7 @@ def _in_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
 
 
 def _search_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
-    """Per linked vector: the rows that it links with here, and the root of its group in this tile."""
+    """Per linked vector: the rows that it links with here, and the root of its group here."""
     units = _units(tile["embedding"].combine_chunks())
     projections = search.project(units).T
     block, n_copies = tile["block"].to_numpy(), tile["n_copies"].to_numpy()
@@ -236,7 +246,9 @@ class SortedProjections:
         return counts
 
 
-def _counted_here(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _counted_here(
+    tile: pa.Table, one: np.ndarray, other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Keep a pair only in the first band where it meets, and there in its highest shared cell."""
     sides = pc.list_flatten(tile["sides"]).combine_chunks()
     above, beyond = (mask.to_numpy().reshape(len(tile), -1) for mask in sides.flatten())

@@ -45,7 +45,7 @@ START, END, _ABSENT = -1, -2, -3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted hashes of the frequent words, and a table of `shard`, sorted `keys` and `weights`."""
+    """The frequent words' sorted hashes, and a table of `shard`, sorted `keys` and `weights`."""
 
     order: int
     vocabulary: np.ndarray
@@ -93,7 +93,9 @@ def with_log_probability(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shard = model.shards.where(F.col("shard") == number).first()
         if shard is None:
             continue
-        arrays = np.frombuffer(shard["keys"], np.uint64), np.frombuffer(shard["weights"], np.float32)
+        arrays = np.frombuffer(shard["keys"], np.uint64), np.frombuffer(
+            shard["weights"], np.float32
+        )
         shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, *arrays))
         weight = text.text_udf(partial(_sum_weights, shared, model.order), "double")
         part = weight(F.make_valid_utf8("text"), _language())
@@ -120,12 +122,16 @@ def _frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
         for batch in text.in_slices(batches):
             words = text.split_on_whitespace(batch["text"])
             languages, of_text = np.unique(batch["language"].to_numpy(), return_inverse=True)
-            pairs, n = np.unique(words.index * len(languages) + of_text[words.owner], return_counts=True)
+            pairs, n = np.unique(
+                words.index * len(languages) + of_text[words.owner], return_counts=True
+            )
             word, language = np.divmod(pairs, len(languages))
             hashes = text.hash_strings(words.distinct).view(np.int64)
             yield pa.record_batch({"language": languages[language], "word": hashes[word], "n": n})
             no_word = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch({"language": batch["language"], "word": no_word, "n": words.counts})
+            yield pa.record_batch(
+                {"language": batch["language"], "word": no_word, "n": words.counts}
+            )
 
     counted = texts.mapInArrow(count_words, "language long, word long, n long")
     counts = scratch_table(counted.groupBy("language", "word").agg(F.sum("n").alias("n")), "words")

@@ -83,7 +83,9 @@ class Vocabulary:
         return cls(
             pa.array(pieces, pa.large_binary()),
             log_probabilities,
-            pd.Index([node_of[beginning[:-1]] * 256 + beginning[-1] for beginning in beginnings[1:]]),
+            pd.Index(
+                [node_of[beginning[:-1]] * 256 + beginning[-1] for beginning in beginnings[1:]]
+            ),
             longest,
             shorter,
             is_joinable,
@@ -97,7 +99,7 @@ class Vocabulary:
         return pc.binary_length(self.pieces).to_numpy()
 
     def longest_at(self, data: np.ndarray) -> np.ndarray:
-        """The longest piece that begins at each byte, or else the byte's own. `data` ends in a stop."""
+        """The longest piece at each byte, or else the byte's own. `data` ends in a stop."""
         reached = np.zeros(len(data), np.intp)
         starts, nodes, depth = np.arange(len(data)), reached.copy(), 0
         while len(starts):
@@ -109,7 +111,7 @@ class Vocabulary:
         return np.where(pieces == NO_PIECE, self.byte_ids.take(data), pieces)
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for. Control, null and unknown ids stand for none."""
+        """The bytes that each list of ids stands for. Control, null and unknown ids have none."""
         flat = ids.flatten().fill_null(NO_PIECE).to_numpy()
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.pieces)))
         data, ends = text.text_bytes(self.pieces.take(known))
@@ -190,7 +192,9 @@ class Lattice:
         taken, log_chances = np.full(len(uniforms), NO_PIECE, np.int32), np.empty(len(uniforms))
         offsets, nodes = self._chunk_offsets, self._chunk_nodes
         while len(nodes):
-            at, trying, pieces, left = offsets, nodes, self._longest.take(nodes), uniforms.take(offsets)
+            at, trying, pieces, left = (
+                offsets, nodes, self._longest.take(nodes), uniforms.take(offsets)
+            )
             while len(at):
                 taken[at] = pieces
                 log_chances[at] = log_chance = self._log_chances(trying, pieces)

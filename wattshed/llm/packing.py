@@ -38,7 +38,9 @@ class Evolution:
 
     def __post_init__(self) -> None:
         if min(self.pool_size, self.n_islands, self.population, self.n_epochs) < 1:
-            raise SettingsError("pools, islands, populations and epochs must have a size of 1 or more")
+            raise SettingsError(
+                "pools, islands, populations and epochs must have a size of 1 or more"
+            )
 
 
 def cut_into_pieces(
@@ -47,9 +49,9 @@ def cut_into_pieces(
     """Tokenise `docs` (`doc_id`, `text`) into `doc_id`, `piece`, `start`, `length` and `ids`.
 
     A document is its ids followed by `end_id`, so a null or empty text is one id. Only a document
-    longer than `capacity` is cut, into full pieces after a first one that takes the remainder. `ids`
-    holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are documents
-    like any other; further columns are ignored.
+    longer than `capacity` is cut, into full pieces after a first one that takes the remainder.
+    `ids` holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are
+    documents like any other; further columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -85,11 +87,11 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evolution()) -> DataFrame:
     """Add to every piece its `sequence_id` and its `offset` there, given its `length`.
 
-    A full piece is a sequence by itself. The others are dealt in order of length to pools of bounded
-    size, so that every pool has the corpus's mix of long and short ones. Each pool is packed by
-    several islands of a genetic algorithm, which run as separate groups and pass their best packing
-    on to the next island after every epoch. The best packing of any island wins; it never needs more
-    sequences than best fit in decreasing order does for that pool.
+    A full piece is a sequence by itself. The others are dealt in order of length to pools of
+    bounded size, so that every pool has the corpus's mix of long and short ones. Each pool is
+    packed by several islands of a genetic algorithm, which run as separate groups and pass their
+    best packing on to the next island after every epoch. The best packing of any island wins; it
+    never needs more sequences than best fit in decreasing order does for that pool.
 
     The result does not depend on partitioning. Repeated rows are placed one by one, other columns
     pass through, and those named like the added ones are replaced. It fails if a length is null,
@@ -145,7 +147,9 @@ def _place(items: DataFrame, n_items: int, capacity: int, evolution: Evolution)
     for _ in range(evolution.n_epochs):
         # Islands are small but costly, so Spark must not merge their tasks by size.
         by_island = packings.repartition(n_pools, "pool", "island").groupBy("pool", "island")
-        packings = by_island.applyInArrow(lambda rows: _evolve(capacity, evolution, rows), _PACKINGS)
+        packings = by_island.applyInArrow(
+            lambda rows: _evolve(capacity, evolution, rows), _PACKINGS
+        )
     return packings.groupBy("pool").applyInArrow(
         lambda rows: _places_in_best(capacity, n_pools, rows),
         "number long, sequence_id long, offset long",

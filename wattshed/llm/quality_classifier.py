@@ -80,8 +80,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add to every row the `score` of its whole `text`, and `predicted`: 1 from `threshold` up.
 
-    A null or empty text has no n-gram and gets the score of the intercept alone. Repeated rows stay,
-    and other columns pass through; those named like the two added ones are replaced.
+    A null or empty text has no n-gram and gets the score of the intercept alone. Repeated rows
+    stay, and other columns pass through; those named like the two added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text.text_udf(lambda texts: pa.array(shared.value.score(texts)), "double")
@@ -135,9 +135,9 @@ def dual_coordinate_descent(
 ) -> tuple[np.ndarray, float]:
     """Minimise `|w|^2 / 2 + cost * hinge loss` over rows of indicators multiplied by `scales`.
 
-    Returns the weights of the plain indicators, which are `w * scales`, and the bias. Rows that rest
-    at a bound are skipped until the others have settled, and then checked again. It warns if the
-    projected gradient is still above `tolerance` after `max_epochs`.
+    Returns the weights of the plain indicators, which are `w * scales`, and the bias. Rows that
+    rest at a bound are skipped until the others have settled, and then checked again. It warns if
+    the projected gradient is still above `tolerance` after `max_epochs`.
     """
     squares = scales**2
     signs = np.where(is_positive, 1.0, -1.0).tolist()

@@ -48,7 +48,7 @@ class Rules:
 def apply_rules(
     docs: DataFrame, rules: Rules = Rules(), model: LanguageModel | None = None
 ) -> DataFrame:
-    """Judge every row of `docs` (`doc_id`, `text`, `lang`), by a model of `docs` unless one is given.
+    """Judge every row of `docs` (`doc_id`, `text`, `lang`), by default with a model of them all.
 
     Returns `doc_id`, the counts of `text_counts`, `base_failed` (too few words, or too many of them
     repeated), `kept` (neither that nor outside the band), `perplexity`, and the band's
@@ -78,7 +78,9 @@ def apply_rules(
         }
     )
     bands = _bands(measured.where(~F.col("base_failed")), rules)
-    is_in_band = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))
+    is_in_band = F.coalesce(
+        F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True)
+    )
     return measured.join(as_lookup(bands), "language", "left").select(
         "doc_id",
         *COUNTS,
@@ -130,7 +132,9 @@ def _count_repeated_lines(texts: pa.Array, words: text.Tokens) -> np.ndarray:
     has_word = np.diff(np.searchsorted(words.starts, np.append(lines.starts, len(data)))) > 0
     pairs = (lines.owner << 32 | lines.index)[has_word]
     n_all, n_distinct = (
-        np.bincount(some >> 32, minlength=len(texts)) for some in (pairs, text.sorted_distinct(pairs))
+        np.bincount(some >> 32, minlength=len(texts)) for some in (
+            pairs, text.sorted_distinct(pairs)
+        )
     )
     return n_all - n_distinct
 

@@ -49,7 +49,9 @@ def _is_held_out(label: str) -> Column:
 
 def _training_data(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, DataFrame]:
     labels = read_table(spark, folder, "labels").where(~_is_held_out(label))
-    return read_table(spark, folder, "documents"), labels.select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, folder, "documents"), labels.select(
+        "doc_id", F.col(label).alias("label")
+    )
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
@@ -68,7 +70,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 24 shuffled shards of equal row counts, with its size and checksum."""
+    """Every document's place in 24 shuffled shards of equal row counts, its size and checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     manifest = read_table(spark, folder, "documents").select(
         "doc_id",
@@ -108,7 +110,7 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being toxic, whether its label was held out, and its spans."""
+    """Every document's chance of being toxic, whether its label was held out, and its spans."""
     scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     held_out = _is_held_out("toxic").alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted", "spans")

@@ -78,7 +78,9 @@ def _encode(lattice: Lattice, batch: pa.RecordBatch, n_samples: int) -> pa.Recor
     # Whichever set the search takes next, its best member ends like a fresh random path. These are
     # drawn ahead, for all texts at once.
     endings = [
-        lattice.sample(np.concatenate([random.random(size) for random, size in zip(randoms, sizes)]))
+        lattice.sample(
+            np.concatenate([random.random(size) for random, size in zip(randoms, sizes)])
+        )
         for _ in range(n_samples)
     ]
     found = [

@@ -39,7 +39,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     too; its component is null only if no member has an id. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
-        raise SettingsError(f"a shingle needs a word, and the distance must be from 0 to {BITS - 1}")
+        raise SettingsError(
+            f"a shingle needs a word, and the distance must be from 0 to {BITS - 1}"
+        )
     signed = checkpoint(
         docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("node"))
     )
@@ -53,7 +55,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """The rows of `docs`, with all their columns, that have the smallest id of their group.
 
     A document is known by its id: of rows that repeat an id and its text, one stays. Rows without
@@ -117,8 +121,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     distance leaves one flip over. One of the two fingerprints holds a 1 in most of the bits that
     differ, so that flip is covered by also emitting the variants that only clear bits.
 
-    The fingerprints that meet at a variant are all close enough to its hub, the least one whose ball
-    holds it. Linking each to the hub alone connects the same groups as linking all pairs would.
+    The fingerprints that meet at a variant are all close enough to its hub, the least one whose
+    ball holds it. Linking each to the hub alone connects the same groups as linking all pairs
+    would.
     """
     half = max_distance // 2
     n_variants = sum(math.comb(BITS, n_flips) for n_flips in range(half + 1))

@@ -75,7 +75,9 @@ def score_documents(
     layout = _Layout(order, key_bits, size // block_bytes + 1)
 
     def explode(some: DataFrame) -> DataFrame:
-        exploded = some.groupBy("block").applyInArrow(lambda block: _explode(layout, block), _NGRAMS)
+        exploded = some.groupBy("block").applyInArrow(
+            lambda block: _explode(layout, block), _NGRAMS
+        )
         # Counting and joining then read the same shuffle.
         return exploded.repartition("partition")
 
@@ -99,7 +101,9 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Documents dealt to blocks by their content, so that a retry deals alike; and their size."""
     rows = text.ids_and_texts(docs)
     row_overhead = 32
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0] or 0
+    size = (
+        rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0] or 0
+    )
     block = F.pmod(F.xxhash64("doc_id", "text"), size // block_bytes + 1)
     return rows.withColumn("block", block).repartition("block"), size
 

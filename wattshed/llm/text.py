@@ -184,7 +184,9 @@ def word_shapes(words: pa.Array) -> np.ndarray:
     last = data[bounds[1:] - 1]
     ends_in_symbol = _ASCII_KINDS.take(last, mode="clip") == _SYMBOL
     shapes = np.where(_IS_SENTENCE_MARK[last], last, ends_in_symbol).astype(np.int32)
-    tests = (pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_title, pc.utf8_is_alpha, pc.utf8_is_digit)
+    tests = (
+        pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_title, pc.utf8_is_alpha, pc.utf8_is_digit
+    )
     for test in tests:
         shapes = 2 * shapes + test(words).to_numpy(zero_copy_only=False)
     return shapes

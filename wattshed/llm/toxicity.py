@@ -22,7 +22,9 @@ TRAINING_BATCH_BYTES = 64 << 10
 # Cues are ranked as if each had this many more clean texts, so that well attested ones come first.
 CUE_DOUBT = 10
 
-_VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
+_VERDICT = (
+    "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add the `score` of each whole `text`, `predicted` (1 from `threshold` up) and toxic `spans`.
 
     The score follows the text's most probably toxic word, so length neither dilutes an insult nor
-    adds up to one. A span is a run of words that are each more likely toxic than not; it has `start`
-    and `end` in code points from 0, the end excluded, and its greatest `probability`.
+    adds up to one. A span is a run of words that are each more likely toxic than not; it has
+    `start` and `end` in code points from 0, the end excluded, and its greatest `probability`.
 
     A null text or one without words scores 0. Repeated rows stay, and other columns pass through;
     those named like the three added ones are replaced.
@@ -110,9 +112,9 @@ def find_cues(batches: Sequence[Chains], is_toxic: np.ndarray) -> np.ndarray:
     """Which features, that is words and their beginnings, mark the toxic texts.
 
     A candidate occurs mostly in toxic texts, and more so than chance would bring about for any one
-    of the features that are as frequent. Candidates are then taken in turn, the purest first, unless
-    they would flag more new clean texts than toxic ones. That turns away words that merely keep
-    company with insults, such as the rare words of a toxic text with many near copies.
+    of the features that are as frequent. Candidates are then taken in turn, the purest first,
+    unless they would flag more new clean texts than toxic ones. That turns away words that merely
+    keep company with insults, such as the rare words of a toxic text with many near copies.
     """
     first_texts = text.bounds_of([len(chains.bounds) - 1 for chains in batches])
     counts = np.zeros((2, N_FEATURES), np.int32)
@@ -171,7 +173,9 @@ def _tags_in_spans(texts: pa.Array, spans: pa.Array) -> np.ndarray:
     tags = np.zeros(len(words.index), bool)
     for first, last, own in zip(words.bounds, words.bounds[1:], spans.to_pylist()):
         for span in own:
-            tags[first:last] |= (starts[first:last] < span["end"]) & (ends[first:last] > span["start"])
+            tags[first:last] |= (starts[first:last] < span["end"]) & (
+                ends[first:last] > span["start"]
+            )
     return tags
 
 

@@ -56,8 +56,8 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_calibration(signal: np.ndarray, is_positive: np.ndarray) -> tuple[float, float]:
     """The slope and intercept with which `sigmoid` turns a signal into a probability.
 
-    This is Platt scaling. Its targets stop short of 0 and 1, so the fit stays finite when the signal
-    separates the classes or one class is absent. Without examples both values are 0.
+    This is Platt scaling. Its targets stop short of 0 and 1, so the fit stays finite when the
+    signal separates the classes or one class is absent. Without examples both values are 0.
     """
     n_positive, n_negative = is_positive.sum(), (~is_positive).sum()
     target = np.where(is_positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
@@ -66,7 +66,9 @@ def fit_calibration(signal: np.ndarray, is_positive: np.ndarray) -> tuple[float,
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights
-        return np.sum(np.logaddexp(0.0, log_odds) - target * log_odds) + ridge * weights @ weights / 2
+        return (
+            np.sum(np.logaddexp(0.0, log_odds) - target * log_odds) + ridge * weights @ weights / 2
+        )
 
     weights, step = np.zeros(2), np.ones(2)
     while np.abs(step).max() > 1e-9:
