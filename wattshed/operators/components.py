@@ -1,6 +1,9 @@
 """Connected components: of a graph that no single task could hold, and of a task's own part."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +12,31 @@ from wattshed.operators.joins import broadcast_if_few
 from wattshed.sources.folders import checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_in_task: int = 0) -> DataFrame:
     """The `component` of every `node` that an edge (`node`, `neighbour`) joins to another node.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
     whichever of itself and its neighbours hashes lowest, and nodes of one name merge. Each pass
     shrinks the graph by a constant factor on average, so long chains take only logarithmically many
     passes. A component is named after one of its nodes.
+
+    If nodes are longs, the last passes can be saved: one task finishes the graph once it has shrunk
+    to `max_edges_in_task`.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     both_ways = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]
     edges = checkpoint(edges.where(node != neighbour).select(one_row_each(both_ways)).distinct())
     renamings = []
-    while n_edges := edges.count():
+    while (n_edges := edges.count()) > 2 * max_edges_in_task:
         renaming = checkpoint(_lowest_in_reach(edges, seed=len(renamings)))
         renamings.append(renaming)
         edges = checkpoint(_contract(edges, broadcast_if_few(renaming, n_edges)))
 
-    # Composing from the last pass backward keeps all but the final joins small.
     components = edges.select("node", node.alias("component")).limit(0)
+    if n_edges:
+        remaining = edges.where(node < neighbour).coalesce(1)
+        components = remaining.mapInArrow(_finish, "node long, component long")
+    # Composing from the last pass backward keeps all but the final joins small.
     for renaming in reversed(renamings):
         later = components.toDF("component", "final")
         components = renaming.join(later, "component", "left").select(
@@ -36,6 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.concatenate(pa.Table.from_batches(list(batches)).columns)
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    root = lowest_connected(len(nodes), *np.split(numbers, 2))
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
 def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     def draw(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name"))
