@@ -1,7 +1,8 @@
 """Token ids of whole texts, exactly as a `tokenizers` file gives them but several times faster.
 
 A byte-level tokenizer never merges across the borders of its words. So texts are cut at such
-borders, and only the parts that a worker has not met before go through the tokenizer.
+borders, and a worker encodes only the parts that it has not met before. Short parts go through
+`tiktoken`, which applies the same merges with far less cost per call.
 """
 
 from __future__ import annotations
@@ -9,20 +10,24 @@ from __future__ import annotations
 import json
 import os
 import string
-from itertools import chain
+import struct
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from wattshed.errors import SettingsError
 from wattshed.llm import text
 
-# The most parts whose ids a task remembers, and the longest such part; together about 60 MB.
-MAX_REMEMBERED = 400_000
-MAX_REMEMBERED_BYTES = 32
-_PARTS_PER_CALL = 2_000
+# The most short parts whose ids a worker remembers; they take about 70 MB.
+MAX_REMEMBERED = 500_000
+MAX_SHORT_BYTES = 32
 
+# The pattern by which byte-level tokenizers split a text into words.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _IS_LETTER = text.byte_set(string.ascii_letters.encode())
 _IS_SENTENCE_MARK = text.byte_set(b".,;:!?)")
 # First bytes of characters that cannot be white space; C2 and E1 to E3 begin Unicode's spaces.
@@ -38,40 +43,48 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes without added special tokens. Other kinds of tokenizer get whole texts."""
+    """Encodes without added special tokens. Other kinds of tokenizer get whole texts.
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._may_cut = _splits_at_word_borders(json.loads(definition))
+    Broadcast it before its first use; each worker then builds its tables once for the whole job.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text("utf-8")
+        definition = json.loads(self._definition)
+        self._ranks = _merge_ranks(definition) if _splits_at_word_borders(definition) else None
+        self._added = [token["content"].encode() for token in definition.get("added_tokens", [])]
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> Encoding:
+        return Encoding("parts", pat_str=_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         data, bounds = text.text_bytes(texts)
-        parts = text.cut(data, bounds, _word_borders(data, bounds) & self._may_cut)
-        ids_of_distinct = self._ids_of(parts.distinct.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, ends = text.text_bytes(ids_of_distinct.take(parts.index))
+        parts = text.cut(data, bounds, _word_borders(data, bounds) & bool(self._ranks))
+        distinct, known = parts.distinct.to_numpy(zero_copy_only=False).tolist(), self._known.get
+        ids = pa.array([known(part) or self._ids_of(part) for part in distinct], pa.large_binary())
+        id_bytes, ends = text.text_bytes(ids.take(parts.index))
         return id_bytes.view("<u4"), ends[parts.bounds] // 4
 
-    def _ids_of(self, parts: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, parts))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _PARTS_PER_CALL):
-            places = new[start : start + _PARTS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([parts[at].decode() for at in places])):
-                found[place] = ids
-                if len(parts[place]) <= MAX_REMEMBERED_BYTES and len(self._known) < MAX_REMEMBERED:
-                    self._known[parts[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, parts: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        data = np.fromiter(chain.from_iterable(ids), "<u4").view(np.uint8)
-        packed = text.binary_array(data, 4 * text.bounds_of(list(map(len, ids))))
-        return packed.to_numpy(zero_copy_only=False)
+    def _ids_of(self, part: bytes) -> bytes:
+        is_short = len(part) <= MAX_SHORT_BYTES
+        if self._ranks and is_short and not any(map(part.__contains__, self._added)):
+            ids = self._merger.encode_ordinary(part.decode())
+        else:
+            ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if is_short and len(self._known) < MAX_REMEMBERED:
+            self._known[part] = packed
+        return packed
 
 
 def _word_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -99,3 +112,21 @@ def _splits_at_word_borders(definition: dict) -> bool:
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(set(token["content"]) & set(" \n.,;:!?)") for token in added)
     )
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of every token's bytes, if this is plain BPE whose ids rise merge by merge."""
+    model = definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type") != "BPE" or any(map(model.get, options)):
+        return None
+    # Visible Latin-1 bytes are spelled as themselves, and the others in turn from U+0100 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    byte_of = {byte: byte for byte in range(256) if byte not in hidden} | dict(
+        enumerate(hidden, 256)
+    )
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, byte_of), *merged]
+    if not set(tokens) <= set(ids) or (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}

@@ -17,7 +17,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -263,15 +262,14 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def with_token_counts(chats: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`: the texts' tokens, one per turn marker, and every placeholder's expansion."""
-    definition = chats.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder = chats.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
         for texts in batches:
             for part in text.slices(texts):
                 runs = pc.split_pattern_regex(texts[part], _CONTROL_STRING)
                 firsts = runs.offsets.to_numpy()
-                _, bounds = encoder.encode(runs.values)
+                _, bounds = encoder.value.encode(runs.values)
                 yield pa.array(np.diff(bounds[firsts]) + np.diff(firsts) - 1)
 
     added = F.aggregate("attachments", F.lit(0).cast("long"), lambda n, a: n + a["n_tokens"] - 1)

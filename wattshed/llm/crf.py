@@ -42,9 +42,15 @@ class Chains:
         """Extract the features of some words, whatever their case."""
         lower = pc.utf8_lower(words.strings)
         whole = text.hash_strings(lower)
-        prefixes = (pc.utf8_slice_codeunits(lower, 0, length) for length in PREFIX_LENGTHS)
-        own = np.column_stack([whole, *map(text.hash_strings, prefixes, PREFIX_LENGTHS)])
-        hashes = own, text.combine_hashes(whole, 1), text.combine_hashes(whole, 2)
+        data, _ = text.text_bytes(lower)
+        letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        lengths = pc.utf8_length(lower).to_numpy()
+        firsts, prefixes = text.bounds_of(lengths)[:-1], [np.zeros_like(whole)]
+        for place in range(max(PREFIX_LENGTHS)):
+            letter = letters.take(firsts + place, mode="clip") * (lengths > place)
+            prefixes.append(text.combine_hashes(prefixes[-1] + letter))
+        own = np.column_stack([whole, *(prefixes[length] for length in PREFIX_LENGTHS)])
+        hashes = own, text.combine_hashes(whole + 1), text.combine_hashes(whole + 2)
         features = ((values >> (64 - FEATURE_BITS)).astype(np.int32) for values in hashes)
         return cls(*features, words.index.astype(np.int32), words.bounds)
 
@@ -67,7 +73,9 @@ class ChainModel:
     def log_odds(self, chains: Chains) -> np.ndarray:
         """How much each word's own and neighbouring features speak for tagging it."""
         inside = chains.is_joined[1:-1]
-        log_odds = self.weights[chains.own].sum(axis=1, dtype=float).take(chains.index) + self.bias
+        log_odds = (
+            self.weights.take(chains.own).sum(axis=1, dtype=float).take(chains.index) + self.bias
+        )
         log_odds[1:] += self.weights[chains.before].take(chains.index[:-1]) * inside
         log_odds[:-1] += self.weights[chains.after].take(chains.index[1:]) * inside
         return log_odds

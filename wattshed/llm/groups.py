@@ -7,13 +7,16 @@ from wattshed.operators.components import connected_components
 from wattshed.operators.joins import as_lookup
 from wattshed.sources.folders import checkpoint
 
+# A graph is contracted by all tasks until this many edges, 16 MB, are left.
+MAX_EDGES_IN_TASK = 1_000_000
+
 
 def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each `node` that has a link, the `component_id`: the least `first_id` that it reaches.
 
     `nodes` has `node` and `first_id`, and `edges` has `node` and `neighbour`.
     """
-    components = connected_components(edges)
+    components = connected_components(edges, MAX_EDGES_IN_TASK)
     members = checkpoint(components.join(nodes.select("node", "first_id"), "node"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return members.join(as_lookup(smallest), "component").select("node", "component_id")

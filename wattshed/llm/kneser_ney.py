@@ -8,8 +8,8 @@ is the plain sum of the weights found for the n-grams that end in it and for the
 
 A sum can be taken in any order, so a model too large for one broadcast is applied shard by shard.
 
-Frequent words stand for themselves and all others for their shape. The model thus learns how a
-language strings words together, and cannot memorise the texts that it is then asked to judge.
+Short, frequent words stand for themselves and all others for their shape. The model thus learns how
+a language strings words together, and cannot memorise the texts that it is then asked to judge.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from wattshed.errors import SettingsError
 from wattshed.llm import text
 from wattshed.operators.columns import union_all
-from wattshed.operators.joins import as_lookup
+from wattshed.operators.joins import as_lookup, broadcast_if_few
 from wattshed.sources.folders import checkpoint, scratch_table
 
 # A shard of this many entries takes 48 MB.
@@ -57,17 +59,19 @@ def fit_language_model(
     docs: DataFrame,
     order: int = 3,
     min_word_share: float = 0.002,
+    max_word_chars: int = 6,
     entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> LanguageModel:
     """Estimate a model for every `lang` from every whole `text`; null is a language of its own.
 
-    Words are split at ASCII white space. One that makes up `min_word_share` of some language is in
-    the vocabulary. A null or empty text counts as a text that ends at once.
+    Words are split at ASCII white space. One of up to `max_word_chars` characters that makes up
+    `min_word_share` of some language is in the vocabulary. A null or empty text counts as a text
+    that ends at once.
     """
     if order < 1 or not 1e-4 <= min_word_share <= 1:
         raise SettingsError("the order must be 1 or more, and the word share from 0.0001 to 1")
     texts = docs.select(F.make_valid_utf8("text").alias("text"), _language().alias("language"))
-    vocabulary = _frequent_words(texts, min_word_share)
+    vocabulary = _frequent_words(texts, min_word_share, max_word_chars)
     places = _places(order)
     schema = ", ".join(["language long", *(f"{place} int" for place in places), "n long"])
     counted = texts.mapInArrow(partial(_count_ngrams, vocabulary, order), schema)
@@ -115,22 +119,22 @@ def _places(order: int) -> list[str]:
     return [f"word_{place}" for place in range(order)]
 
 
-def _frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
-    """Count all words, and the empty word once for each of them to give every language's total."""
+def _frequent_words(texts: DataFrame, min_share: float, max_chars: int) -> np.ndarray:
+    """Count all short words, and under a null word the total of every language."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.in_slices(batches):
             words = text.split_on_whitespace(batch["text"])
             languages, of_text = np.unique(batch["language"].to_numpy(), return_inverse=True)
-            pairs, n = np.unique(
-                words.index * len(languages) + of_text[words.owner], return_counts=True
-            )
+            is_short = (pc.utf8_length(words.strings).to_numpy() <= max_chars)[words.index]
+            pairs = (words.index * len(languages) + np.repeat(of_text, words.counts))[is_short]
+            pairs, n = np.unique(pairs, return_counts=True)
             word, language = np.divmod(pairs, len(languages))
-            hashes = text.hash_strings(words.distinct).view(np.int64)
-            yield pa.record_batch({"language": languages[language], "word": hashes[word], "n": n})
+            hashes = text.hash_strings(words.distinct.take(word)).view(np.int64)
+            yield pa.record_batch({"language": languages[language], "word": hashes, "n": n})
             no_word = pa.nulls(len(batch), pa.int64())
             yield pa.record_batch(
-                {"language": batch["language"], "word": no_word, "n": words.counts}
+                [batch["language"], no_word, words.counts], ["language", "word", "n"]
             )
 
     counted = texts.mapInArrow(count_words, "language long, word long, n long")
@@ -182,46 +186,45 @@ def _estimate(counts: DataFrame, order: int, n_frequent: int) -> tuple[DataFrame
     A context's entry has no last word. Every word that the vocabulary and the shapes allow is
     equally likely below the unigrams.
     """
-    places, n = _places(order), F.col("n")
-    by_length = {order: counts}
-    for length in range(order - 1, 0, -1):
+    places, n, length = _places(order), F.col("n"), F.col("length")
+    context = ["language", *places[:-1]]
+    levels = [counts.withColumn("length", F.lit(order))]
+    for dropped, first in pairwise(places):
         # Shorter n-grams count the words that they follow, except where none can come before.
-        adjusted = F.when(F.col(places[-length]) == START, F.sum(n)).otherwise(F.count("*"))
-        shorter = by_length[length + 1].groupBy("language", *places[-length:])
-        by_length[length] = checkpoint(shorter.agg(adjusted.alias("n")))
+        adjusted = F.when(F.col(first) == START, F.sum(n)).otherwise(F.count("*")).alias("n")
+        shorter = levels[-1].withColumns({dropped: F.lit(_ABSENT), "length": length - 1})
+        level = shorter.groupBy("language", *places, "length").agg(adjusted)
+        levels.append(scratch_table(level, "ngrams"))
+    grams = union_all(levels)
+    discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
+    discounted = grams.join(_discounts(grams), ["language", "length"])
+    contexts = checkpoint(
+        discounted.groupBy(*context, "length").agg(
+            F.sum(n).alias("total"),
+            (F.sum(discount) / F.sum(n)).alias("backoff"),
+            F.count("*").alias("n_followers"),
+        )
+    )
+    n_contexts, n_grams = contexts.agg(F.count("*"), F.sum("n_followers")).first()
+    rows = discounted.join(broadcast_if_few(contexts, n_contexts), [*context, "length"])
+    own = ((n - discount) / F.col("total")).alias("own")
+    rows = scratch_table(rows.select("language", *places, "length", own, "backoff"), "ngrams")
 
     uniform = 1 / (n_frequent + text.N_SHAPES + 1)
-    entries, n_entries, lower = [], 0, None
-    for length in range(1, order + 1):
-        gram = ["language", *places[-length:]]
-        discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
-        discounted = by_length[length].join(_discounts(by_length[length]), "language")
-        discounted = discounted.select(*gram, n, discount.alias("discount"))
-        contexts = as_lookup(
-            discounted.groupBy(*gram[:-1]).agg(
-                F.sum(n).alias("total"),
-                (F.sum("discount") / F.sum(n)).alias("backoff"),
-                F.count("*").alias("n_followers"),
-            )
-        )
-        rows = discounted.join(contexts, gram[:-1])
-        if lower is None:
-            rows = rows.withColumn("lower", F.lit(uniform))
-        else:
-            rows = rows.join(as_lookup(lower), ["language", *gram[2:]])
-        inherited = F.col("backoff") * F.col("lower")
-        chance = (n - F.col("discount")) / F.col("total") + inherited
-        backoff = F.col("backoff") * (uniform if lower is None else 1.0)
-        entries.append(rows.select(*gram, F.log(chance / inherited).alias("weight")))
-        entries.append(contexts.select(*gram[:-1], F.log(backoff).alias("weight")))
-        n_entries += contexts.agg(F.sum(F.col("n_followers") + 1)).first()[0] or 0
-        lower = rows.select(*gram, chance.alias("lower"))
+    backoff = F.col("backoff") * F.when(length == 1, uniform).otherwise(1.0)
+    entries = [contexts.select(*context, F.log(backoff).alias("weight"))]
+    inherited = F.col("backoff") * F.col("lower")
+    chance, level = F.col("own") + inherited, rows.withColumn("lower", F.lit(uniform))
+    for size in range(1, order + 1):
+        level, gram = level.where(length == size), ["language", *places[-size:]]
+        entries.append(level.select("language", *places, F.log(chance / inherited).alias("weight")))
+        level = rows.join(level.select(*gram, chance.alias("lower")), gram)
     stacked = union_all(entries).fillna(_ABSENT, places)
-    return stacked.withColumn("weight", F.col("weight").cast("float")), n_entries
+    return stacked.withColumn("weight", F.col("weight").cast("float")), n_contexts + (n_grams or 0)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language, what is taken from counts of 1, 2, and 3 or more."""
+    """Per language and length, what is taken from counts of 1, 2, and 3 or more."""
     with_count = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
     ratio = F.try_divide(with_count[1], with_count[1] + 2 * with_count[2])
 
@@ -230,7 +233,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
         return F.when((kept > 0) & (kept < count), count - kept).otherwise(fallback)
 
     discounts = F.array(*map(discount, (1, 2, 3), FALLBACK_DISCOUNTS))
-    return as_lookup(counts.groupBy("language").agg(discounts.alias("discounts")))
+    return as_lookup(counts.groupBy("language", "length").agg(discounts.alias("discounts")))
 
 
 def _sorted_arrays(places: list[str], entries: pa.Table) -> pa.Table:

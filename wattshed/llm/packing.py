@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from wattshed.errors import DataQualityError, SettingsError
 from wattshed.llm import text
 from wattshed.llm.bin_evolution import Island
 from wattshed.llm.bpe import Encoder
-from wattshed.llm.numbering import number_rows, row_hash
+from wattshed.llm.numbering import number_rows, row_hash, unpack_rows
 from wattshed.sources.folders import checkpoint
 
 _PACKINGS = "pool long, island int, epoch long, lengths array<int>, packing array<int>"
@@ -53,12 +52,11 @@ def cut_into_pieces(
     `ids` holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are
     documents like any other; further columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
         for batch in text.in_slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder.value.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ids, np.diff(bounds) + 1, capacity)
 
@@ -99,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
     """
     stored = checkpoint(
         pieces.select(
-            F.struct("*").alias("piece"),
+            F.struct("*").alias("row"),
             F.col("length").cast("long").alias("length"),
             row_hash(pieces).alias("content"),
             F.monotonically_increasing_id().alias("id"),
@@ -114,12 +112,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
     numbered, _ = number_rows(stored.drop("piece"), ["length", "content"])
     items = numbered.select("row.id", "row.length", "number")
     places = _place(items.where(length < capacity), n_short, capacity, evolution)
-    placed = (
-        F.col("piece")
-        .withField("sequence_id", F.coalesce("sequence_id", "number"))
-        .withField("offset", F.coalesce("offset", F.lit(0)))
+    return unpack_rows(
+        stored.join(items.join(places, "number", "left"), "id"),
+        sequence_id=F.coalesce("sequence_id", "number"),
+        offset=F.coalesce("offset", F.lit(0)),
     )
-    return stored.join(items.join(places, "number", "left"), "id").select(F.inline(F.array(placed)))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.errors import SettingsError
-from wattshed.llm.numbering import number_rows, row_hash
+from wattshed.llm.numbering import number_rows, row_hash, unpack_rows
 
 
 @dataclass(frozen=True)
@@ -86,15 +86,11 @@ def assign_shards(
         raise SettingsError(f"there must be at least one shard, not {n_shards}")
     numbered, n_rows = number_rows(rows, [*order, row_hash(rows)])
     position = F.col("position")
-    placed = (
-        F.col("row")
-        .withField("row_number", F.col("number"))
-        .withField("shard", (position % n_shards).cast("int"))
-        .withField("slot", _divide(position, n_shards))
-    )
-    return (
-        numbered.withColumn("position", FeistelPermutation(n_rows, seed).forward(F.col("number")))
-        .select(F.inline(F.array(placed)))
+    return unpack_rows(
+        numbered.withColumn("position", FeistelPermutation(n_rows, seed).forward(F.col("number"))),
+        row_number=F.col("number"),
+        shard=(position % n_shards).cast("int"),
+        slot=_divide(position, n_shards),
     )
 
 

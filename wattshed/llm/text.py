@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WHITESPACE = b" \t\n\v\f\r"
 N_SHAPES = 2048
@@ -200,15 +200,12 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 
 def combine_hashes(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of every row of some integer columns; the order of the columns matters."""
-    hashes = np.zeros(len(first), np.uint64)
+    # Both constants are those of the SplitMix64 generator.
+    hashes = np.full(len(first), 0x9E3779B97F4A7C15, np.uint64)
     for column in (first, *others):
-        # The constants and shifts of the SplitMix64 generator.
-        hashes ^= np.asarray(column).astype(np.uint64, copy=False)
-        hashes += 0x9E3779B97F4A7C15
+        hashes += np.asarray(column).astype(np.uint64, copy=False)
         hashes *= 0xBF58476D1CE4E5B9
-        hashes ^= hashes >> 27
-        hashes *= 0x94D049BB133111EB
-        hashes ^= hashes >> 31
+        hashes ^= hashes >> 29
     return hashes
 
 

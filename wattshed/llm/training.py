@@ -17,8 +17,8 @@ MAX_SHARE_OF_SAMPLE = 1 / 16
 class SampleBound:
     """The most labelled texts that a classifier is fitted on, and their greatest total size."""
 
-    max_rows: int = 10_000
-    max_bytes: int = 32 << 20
+    max_rows: int = 5_000
+    max_bytes: int = 16 << 20
 
 
 def labelled_sample(
