@@ -9,7 +9,7 @@ is the plain sum of the weights found for the n-grams that end in it and for the
 A sum can be taken in any order, so a model too large for one broadcast is applied shard by shard.
 
 Short, frequent words stand for themselves and all others for their shape. The model thus learns how
-a language strings words together, and cannot memorise the texts that it is then asked to judge.
+a language strings words together, and has little room to memorise the texts that it then judges.
 """
 
 from __future__ import annotations

@@ -112,15 +112,17 @@ def find_cues(batches: Sequence[Chains], is_toxic: np.ndarray) -> np.ndarray:
     """Which features, that is words and their beginnings, mark the toxic texts.
 
     A candidate occurs mostly in toxic texts, and more so than chance would bring about for any one
-    of the features that are as frequent. Candidates are then taken in turn, the purest first,
-    unless they would flag more new clean texts than toxic ones. That turns away words that merely
-    keep company with insults, such as the rare words of a toxic text with many near copies.
+    of the features that are as frequent; near copies of a toxic text are no further evidence.
+    Candidates are then taken in turn, the purest first, unless they would flag more new clean texts
+    than toxic ones. That turns away words that merely keep company with insults.
     """
     first_texts = text.bounds_of([len(chains.bounds) - 1 for chains in batches])
-    counts = np.zeros((2, N_FEATURES), np.int32)
+    counts, seen = np.zeros((2, N_FEATURES), np.int32), set()
     for chains, first in zip(batches, first_texts):
+        labels = is_toxic[first : first + len(chains.bounds) - 1]
+        weights = 1 - _is_near_copy(chains, labels, seen).astype(np.int32)
         texts, features = _features_by_text(chains)
-        np.add.at(counts.reshape(-1), is_toxic[first + texts] * N_FEATURES + features, np.int32(1))
+        np.add.at(counts.reshape(-1), labels[texts] * N_FEATURES + features, weights[texts])
     is_candidate = _beyond_chance(*counts)
 
     texts_with: dict[int, list[int]] = {}
@@ -141,6 +143,18 @@ def find_cues(batches: Sequence[Chains], is_toxic: np.ndarray) -> np.ndarray:
     return is_cue
 
 
+def _is_near_copy(chains: Chains, is_toxic: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which toxic texts consist mostly of word triples `seen` in earlier ones; adds their own."""
+    words = chains.own[chains.index, 0]
+    triples = text.combine_hashes(np.roll(words, 2), np.roll(words, 1), words)
+    is_copy = np.zeros(len(is_toxic), bool)
+    for number in np.flatnonzero(is_toxic):
+        own = set(triples[chains.bounds[number] + 2 : chains.bounds[number + 1]].tolist())
+        is_copy[number] = 2 * len(own & seen) > len(own)
+        seen |= own
+    return is_copy
+
+
 def _features_by_text(
     chains: Chains, is_wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
