@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality, toxicity, near copies, packing.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all of `docs`. The classifiers learn from the
-labelled documents in `sf_dir`. All stages but the last return rows of `docs` with all their columns,
-whatever those are named, and an empty table stays empty.
+labelled documents in `sf_dir`. All stages but the last return rows of `docs` with all their
+columns, whatever those are named, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py INPUT OUTPUT
 """
@@ -52,14 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`; each reads the last one's output from the shared folder."""
     rows = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         rows = scratch_table(stage(spark, rows, sf_dir), name)
     return rows
 
 
-def _rows_predicted(wanted: int, docs: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rows_predicted(
+    wanted: int, docs: DataFrame, score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each row travels as a struct, so that the scores replace none of its columns."""
     scored = score(docs.select(F.struct("*").alias("row"), "text"))
     return scored.where(F.col("predicted") == wanted).select("row.*")
