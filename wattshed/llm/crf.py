@@ -121,7 +121,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def fit_chain_model(
     batches: Sequence[tuple[Chains, np.ndarray]],
-    min_steps: int = 600,
+    min_steps: int = 300,
     min_epochs: int = 2,
     rate: float = 1.0,
     seed: int = 0,
