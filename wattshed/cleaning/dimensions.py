@@ -4,6 +4,11 @@ They take *observations*: rows of `area_id`, `datetime_utc`, `region` and `sourc
 in which load and weather count as sources too.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +18,20 @@ from wattshed.sources.feeds import KINDS, SOURCES
 from wattshed.sources.folders import checkpoint
 
 _OBSERVATION = ("area_id", "datetime_utc", "region", "source")
+_FEEDS = (*KINDS, "weather")
 
 
 def observed_in_facts(load: DataFrame, generation: DataFrame, weather: DataFrame) -> DataFrame:
-    """The observations of the three facts."""
+    """The observations of the three facts, and whether each `is_generation`."""
     facts = (
         load.withColumn("source", F.lit("load")),
         generation,
         weather.withColumn("source", F.lit("weather")),
     )
-    return union_all(fact.select(*_OBSERVATION) for fact in facts)
+    return union_all(
+        fact.select(*_OBSERVATION, F.lit(fact is generation).alias("is_generation"))
+        for fact in facts
+    )
 
 
 def observed_in_feeds(admitted: DataFrame, regional_cells: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def with_full_calendar(rows: DataFrame, time_zone: str) -> DataFrame:
 def dim_region(observations: DataFrame) -> DataFrame:
     """Every observed region of every area, and which feeds it has."""
     return observations.groupBy("area_id", "region").agg(
-        *(F.bool_or(F.col("source") == feed).alias(f"has_{feed}") for feed in (*KINDS, "weather"))
+        *(F.bool_or(F.col("source") == feed).alias(f"has_{feed}") for feed in _FEEDS)
     )
 
 
@@ -80,13 +89,38 @@ def dim_source(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, [{"source": source} for source in SOURCES])
 
 
+@dataclass(frozen=True)
+class UsedKeys:
+    """The distinct instants of some observations and, apart from those, their distinct feeds."""
+
+    instants: DataFrame
+    feeds: DataFrame
+
+    @classmethod
+    def of(cls, observations: DataFrame) -> UsedKeys:
+        """Find both in one pass."""
+        instant = ["datetime_utc"]
+        feed = observations.drop(*instant).columns
+        used = checkpoint(observations.groupingSets([instant, feed], *instant, *feed).count())
+        is_instant = F.col("datetime_utc").isNotNull()
+        return cls(used.where(is_instant).select(instant), used.where(~is_instant).select(feed))
+
+    def dimensions(self, time_zone: str) -> dict[str, DataFrame]:
+        """The three dimensions by table name."""
+        return {
+            "dim_datetime": with_full_calendar(self.instants, time_zone),
+            "dim_region": dim_region(self.feeds),
+            "dim_source": dim_source(self.feeds.sparkSession),
+        }
+
+    def extending(self, known: Mapping[str, DataFrame]) -> UsedKeys:
+        """These keys together with those that the known dimensions were built from."""
+        had = F.array(*(F.when(F.col(f"has_{feed}"), feed) for feed in _FEEDS))
+        feeds = known["dim_region"].withColumn("source", F.explode(F.array_compact(had)))
+        instants = observed_instants(union_all([self.instants, known["dim_datetime"]]))
+        return UsedKeys(instants, union_all([self.feeds, feeds]))
+
+
 def all_dimensions(observations: DataFrame, time_zone: str) -> dict[str, DataFrame]:
     """The three dimensions by table name, from one pass over the observations."""
-    instant, feed = ["datetime_utc"], ["area_id", "region", "source"]
-    members = checkpoint(observations.groupingSets([instant, feed], *instant, *feed).count())
-    is_instant = F.col("datetime_utc").isNotNull()
-    return {
-        "dim_datetime": dim_datetime(members.where(is_instant), time_zone),
-        "dim_region": dim_region(members.where(~is_instant)),
-        "dim_source": dim_source(observations.sparkSession),
-    }
+    return UsedKeys.of(observations).dimensions(time_zone)

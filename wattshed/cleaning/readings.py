@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from wattshed.functions.instants import parse_instant, within
 from wattshed.functions.measures import finite
 from wattshed.operators.columns import evaluated_once
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.operators.versions import VERSION, newest
 from wattshed.settings import Bounds
 
@@ -57,7 +56,7 @@ def parsed_once(readings: DataFrame) -> DataFrame:
 def with_area_regions(rows: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `coverage_region` and `zoom_region` of each row's area."""
     regions = areas.select("area_id", "coverage_region", "zoom_region")
-    return rows.join(broadcast_if_small(regions), "area_id", how)
+    return rows.join(regions, "area_id", how)
 
 
 def has_whole_key() -> Column:
@@ -101,22 +100,20 @@ def solar_fact(admitted: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 
 
 def wind_fact(
-    admitted: DataFrame, areas: DataFrame, measures: Sequence[str] = MEASURES
+    admitted: DataFrame, areas: DataFrame | None, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The newest wind readings summed per region and per area; `load_factor` is a fraction.
+    """The newest wind readings summed per region and, if `areas` is given, per area.
 
-    A sum skips missing parts, and is null only if all are missing.
+    A sum skips missing parts, and is null only if all are missing. `load_factor` is a fraction.
     """
     additive = [name for name in measures if name != "load_factor"]
     wind = admitted.where(F.col("kind") == "wind")
     # Gathering an instant's series first moves each once, not once per sum that it enters.
     parts = newest(wind, [*INSTANT, "region", "gridconnectiontype"], additive).repartition(*INSTANT)
-    sums = (
-        with_area_regions(parts, areas)
-        .withColumn("region", F.explode(F.array("region", "coverage_region")))
-        .groupBy(*INSTANT, "region")
-        .agg(*(F.sum(name).alias(name) for name in additive))
-    )
+    if areas is not None:
+        counts_for = F.explode(F.array("region", "coverage_region"))
+        parts = with_area_regions(parts, areas).withColumn("region", counts_for)
+    sums = parts.groupBy(*INSTANT, "region").agg(*(F.sum(name).alias(name) for name in additive))
     if "load_factor" in measures:
         sums = sums.withColumn("load_factor", F.try_divide("measured_mw", "capacity_mw"))
     return sums.select(*INSTANT, "region", F.lit("wind").alias("source"), *measures)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wattshed.functions.instants import within
 from wattshed.functions.measures import cell_weight, finite, watts, wind_speed
 from wattshed.functions.statistics import weighted_mean
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.operators.versions import newest
 from wattshed.settings import Bounds
 from wattshed.sources.feeds import GRID_VARIABLES
@@ -41,13 +40,11 @@ def _own_box(box: str) -> Column:
 
 def cells_in_boxes(cells: DataFrame, boxes: DataFrame) -> DataFrame:
     """The rows whose cell lies in at least one box of its area."""
-    boxes = broadcast_if_small(boxes)
     return cells.alias("cell").join(boxes.alias("box"), _own_box("box"), "left_semi")
 
 
 def assign_regions(cells: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each row once for every region that contains its cell, even if two of its boxes do."""
-    boxes = broadcast_if_small(boxes)
     counted_already = (
         _own_box("other")
         & (F.col("other.region") == F.col("box.region"))

@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError, WattshedError
-from wattshed.jobs.corrections import merge_generation
+from wattshed.jobs import publication
+from wattshed.jobs.analysis import analyze
+from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.refresh import STAGES, Home, Refresh
+from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
+from wattshed.jobs.update import update
 from wattshed.jobs.warehouse import Warehouse, build_warehouse
 from wattshed.plans.catalog import QUERIES
 from wattshed.plans.inputs import HISTORY_END
+from wattshed.quality.grid import check_boxes
 from wattshed.session import build_session
 from wattshed.settings import DEFAULTS, Settings
-from wattshed.sources.feeds import SOURCES, Feeds
+from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store
 from wattshed.streaming import electricity, sessions, weather
 
@@ -38,8 +43,17 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _settings(options: Namespace) -> Settings:
-    return Settings.from_toml(options.settings) if options.settings else DEFAULTS
+def _warehouse(options: Namespace, settings: Settings) -> Warehouse:
+    """The stored warehouse, which a settings file may not contradict in period or time zone."""
+    warehouse = Warehouse(_spark(), Home(options.home).warehouse)
+    if options.settings and replace(warehouse.settings, thresholds=settings.thresholds) != settings:
+        raise SettingsError("the warehouse has another period or time zone; build it again")
+    return warehouse
+
+
+def _new_rows(options: Namespace, settings: Settings) -> Dataset:
+    settings = _warehouse(options, settings).settings
+    return Dataset(_spark(), options.input, settings, fetched_since=options.since)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -49,61 +63,91 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
-def _show_settings(options: Namespace) -> None:
+def _show_settings(options: Namespace, settings: Settings) -> None:
     """Check the settings and print them."""
-    print(json.dumps(asdict(_settings(options)), indent=2, default=str))
+    print(json.dumps(settings.to_dict(), indent=2))
 
 
-def _refresh(options: Namespace) -> None:
-    """Land downloads, rebuild the warehouse from them and export the reports. Safe to rerun."""
-    settings = _settings(options)
-    refresh = Refresh(Feeds(_spark(), options.input), Home(options.home), settings, options.force)
+def _refresh(options: Namespace, settings: Settings) -> None:
+    """Land and check downloads, rebuild the warehouse and export the reports. Safe to rerun."""
+    feeds, home = Feeds(_spark(), options.input), Home(options.home)
+    refresh = Refresh(feeds, home, settings, options.force, options.strict)
     for stage, report in refresh.run(options.stage or STAGES).items():
         print(stage)
         report.show(truncate=False)
 
 
-def _build(options: Namespace) -> None:
-    """Rebuild the warehouse from the tables of readings and cells instead of from downloads."""
-    settings = _settings(options)
-    data = Dataset(_spark(), options.input, settings)
-    root = Home(options.home).warehouse
-    build_warehouse(root, data.facts(), data.areas, settings.time_zone).describe().show()
+def _build(options: Namespace, settings: Settings) -> None:
+    """Rebuild the warehouse from the tables of readings and cells, ready for merges and updates."""
+    data, root = Dataset(_spark(), options.input, settings), Home(options.home).warehouse
+    if options.strict:
+        check_boxes(data.raw("weather_cells"), data.boxes, strict=True)
+    if options.no_history:
+        build_warehouse(root, data.facts(), data.areas, settings).describe().show()
+    else:
+        build_with_history(root, data).describe().show()
+
 
+def _merge(options: Namespace, settings: Settings) -> None:
+    """Merge new readings and cells into the warehouse, and list the changes in solar and wind."""
+    merge = merge_into_warehouse(Home(options.home).warehouse, _new_rows(options, settings))
+    _deliver(merge.generation_changes(), options.output)
 
-def _merge(options: Namespace) -> None:
-    """Merge solar and wind readings into the stored generation fact, and list what changed."""
-    settings = _settings(options)
-    data = Dataset(_spark(), options.input, settings)
-    readings = data.readings(SOURCES)
-    if options.since:
-        readings = readings.where(readings["fetched_at"] >= options.since)
-    store = Store(data.spark, Home(options.home).generation)
-    _deliver(merge_generation(store, readings, data.areas, settings), options.output)
 
+def _update(options: Namespace, settings: Settings) -> None:
+    """Merge, replace the export under its own thresholds, and list the restated headlines."""
+    _deliver(update(Home(options.home), _new_rows(options, settings)), options.output)
 
-def _sql(options: Namespace) -> None:
-    """Run a SQL file on the warehouse."""
-    report = Path(options.file)
-    warehouse = Warehouse(_spark(), Home(options.home).warehouse)
-    rows = warehouse.run_report(report.stem, report.read_text("utf-8"), dict(options.param))
-    _deliver(rows, options.output)
+
+def _publish(options: Namespace, settings: Settings) -> None:
+    """Publish reports, headlines, hourly weather and settings at fixed locations."""
+    thresholds = settings.thresholds if options.settings else None
+    analysis = analyze(_warehouse(options, settings), thresholds=thresholds)
+    publication.publish(analysis, options.destination)
+    _list_locations(options, settings)
+
+
+def _list_locations(options: Namespace, settings: Settings) -> None:
+    """List where each dataset of a publication lies."""
+    for name, path in publication.locations(options.destination).items():
+        print(f"{name}\t{path}")
+
+
+def _list_superseded(options: Namespace, settings: Settings) -> None:
+    """List the folders of a store that no table uses any more, for a retention job to remove."""
+    for path in Store(_spark(), options.store).superseded():
+        print(path)
+
+
+def _compare(options: Namespace, settings: Settings) -> None:
+    """Run the study under each settings file, and compare the others with the first."""
+    scenarios = read_scenarios(map(Path, filter(None, [options.settings, *options.scenarios])))
+    _deliver(compare_scenarios(_spark(), options.input, scenarios, options.home), options.output)
+
+
+def _sql(options: Namespace, settings: Settings) -> None:
+    """Run a SQL file on the warehouse. The thresholds are among its named parameters."""
+    report, warehouse = Path(options.file), _warehouse(options, settings)
+    thresholds = (settings if options.settings else warehouse.settings).thresholds
+    parameters = {**asdict(thresholds), **dict(options.param)}
+    _deliver(
+        warehouse.run_report(report.stem, report.read_text("utf-8"), parameters), options.output
+    )
 
 
-def _list_queries(options: Namespace) -> None:
+def _list_queries(options: Namespace, settings: Settings) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name}: {query.__doc__}")
 
 
-def _query(options: Namespace) -> None:
-    """Run a ready-made query with the default settings."""
-    _deliver(QUERIES[options.name](_spark(), options.input), options.output)
+def _query(options: Namespace, settings: Settings) -> None:
+    """Run a ready-made query."""
+    _deliver(QUERIES[options.name](_spark(), options.input, settings), options.output)
 
 
-def _stream(options: Namespace) -> None:
+def _stream(options: Namespace, settings: Settings) -> None:
     """Start or resume a streaming job."""
-    settings = _settings(options)
     feeds, root = Feeds(_spark(), options.input), Home(options.home).live(options.job)
     jobs = {
         "files": lambda: electricity.series_file_job(feeds),
@@ -136,12 +180,17 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "job": {"choices": STREAMS},
     "file": {"help": "file with one SELECT"},
+    "destination": {"help": "folder of the publication"},
+    "store": {"help": "folder of one store, such as HOME/warehouse"},
+    "scenarios": {"nargs": "+", "metavar": "scenario", "help": "settings file"},
+    "--strict": {"action": "store_true", "help": "fail on a fault in the input before using it"},
+    "--no-history": {"action": "store_true", "help": "store less; no merge can follow"},
     "--settings": {"help": "TOML file with the period, time zone and thresholds"},
     "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
     "--force": {"action": "store_true", "help": "land downloads again even if they are present"},
     "--param": {"action": "append", "type": _parameter, "default": [], "metavar": "NAME=VALUE"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
-    "--since": {"type": _instant, "help": "take only readings fetched at or after this instant"},
+    "--since": {"type": _instant, "help": "take only rows fetched at or after this instant"},
     "--every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
     "--live-from": {"type": _instant, "default": HISTORY_END, "help": "where alerts' history ends"},
 }
@@ -151,20 +200,25 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattshed", description="Electricity and weather analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[Namespace], None], *arguments: str) -> None:
+    def command(name: str, run: Callable[[Namespace, Settings], None], *arguments: str) -> None:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, "--settings"):
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    command("settings", _show_settings, "--settings")
-    command("refresh", _refresh, "input", "home", "--stage", "--force", "--settings")
-    command("build", _build, "input", "home", "--settings")
-    command("merge", _merge, "input", "home", "--since", "--output", "--settings")
+    command("settings", _show_settings)
+    command("refresh", _refresh, "input", "home", "--stage", "--force", "--strict")
+    command("build", _build, "input", "home", "--strict", "--no-history")
+    command("merge", _merge, "input", "home", "--since", "--output")
+    command("update", _update, "input", "home", "--since", "--output")
+    command("publish", _publish, "home", "destination")
+    command("locations", _list_locations, "destination")
+    command("superseded", _list_superseded, "store")
+    command("compare", _compare, "input", "home", "scenarios", "--output")
     command("sql", _sql, "file", "home", "--param", "--output")
     command("queries", _list_queries)
     command("query", _query, "name", "input", "--output")
-    command("stream", _stream, "job", "input", "home", "--every", "--live-from", "--settings")
+    command("stream", _stream, "job", "input", "home", "--every", "--live-from")
     return parser
 
 
@@ -174,7 +228,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        options.run(options)
+        options.run(options, Settings.from_toml(options.settings) if options.settings else DEFAULTS)
     except SettingsError as error:
         logger.error("%s", error)
         return EXIT_BAD_SETTINGS

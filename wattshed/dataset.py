@@ -36,18 +36,22 @@ class Dataset:
     """Answers straight from the raw feeds, without a stored warehouse.
 
     With `fetched_before`, readings and cells are seen as they were known at that instant.
+    `fetched_since` leaves out the earlier ones, which suits only a merge into stored tables.
     """
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
     fetched_before: datetime | None = None
+    fetched_since: datetime | None = None
 
     def raw(self, table: str) -> DataFrame:
         """A raw table as it was received."""
         rows = Feeds(self.spark, self.folder).read(table)
         if self.fetched_before and "fetched_at" in rows.columns:
-            return rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
+            rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
+        if self.fetched_since and "fetched_at" in rows.columns:
+            rows = rows.where(F.col("fetched_at") >= F.lit(self.fetched_since))
         return rows
 
     @cached_property

@@ -1,5 +1,6 @@
 """The failures that the library raises on purpose."""
 
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -35,6 +36,16 @@ class ConvergenceError(WattshedError):
     """An iterative fit did not settle."""
 
 
+class ModelWarning(UserWarning):
+    """A model is usable, but its fit ran into a limit or had too little to learn from."""
+
+
+def warn_if_exhausted(fit: str, n_iterations: int, max_iterations: int) -> None:
+    """Say so if a fit stopped at its iteration limit, and so perhaps before it had settled."""
+    if n_iterations >= max_iterations:
+        warnings.warn(f"{fit} used all {max_iterations} iterations", ModelWarning, stacklevel=3)
+
+
 @contextmanager
 def failing_as_report(name: str) -> Iterator[None]:
     """Turn any Spark failure into a `ReportError` that says which report it came from."""

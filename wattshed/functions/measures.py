@@ -21,6 +21,12 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, COMPARISON_DECIMALS)
 
 
+def has_changed(old: str, new: str) -> Column:
+    """Whether exactly one of two values is null, or they differ by more than rounding could."""
+    differs = F.abs(F.col(new) - F.col(old)) > 10**-COMPARISON_DECIMALS
+    return F.coalesce(differs, F.col(old).isNull() != F.col(new).isNull())
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from wattshed.operators.columns import union_all
 from wattshed.reports.catalog import REPORTS, ReportInputs
 from wattshed.reports.headlines import headlines
 from wattshed.session import run_together
-from wattshed.settings import Thresholds
+from wattshed.settings import Settings, Thresholds
 from wattshed.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -29,26 +29,44 @@ HEADLINES = Table("headlines", "json")
 
 @dataclass(frozen=True)
 class Analysis:
-    """Reports by name, and one row of headline figures per area."""
+    """Reports by name, one row of headline figures per area, and the settings behind them.
+
+    The hourly weather is None if it was not asked for or is not to be had.
+    """
 
     reports: dict[str, DataFrame]
     headlines: DataFrame
+    settings: Settings
+    weather_hourly: DataFrame | None
 
 
 def analyze(
-    source: Warehouse | Dataset, output: str | None = None, thresholds: Thresholds = Thresholds()
+    source: Warehouse | Dataset, output: str | None = None, thresholds: Thresholds | None = None
 ) -> Analysis:
     """Compute all reports and the headlines; without `output`, nothing is exported.
 
-    An export holds one CSV per report and one JSON object per area. It replaces the previous one
-    as a whole, so readers never see reports made with different thresholds side by side.
+    The thresholds default to those of the source. An export holds one CSV per report and one JSON
+    object per area, and notes its settings. It replaces the previous one as a whole, so readers
+    never see reports made with different thresholds side by side.
     """
-    spark = source.spark
-    store = Store(spark, output) if output else None
-    inputs = ReportInputs.prepare(
+    return run_reports(report_inputs(source, thresholds), source.settings, output)
+
+
+def report_inputs(
+    source: Warehouse | Dataset, thresholds: Thresholds | None = None
+) -> ReportInputs:
+    """What all reports share, computed once."""
+    thresholds = thresholds or source.settings.thresholds
+    return ReportInputs.prepare(
         source.coverage(), source.weather_hourly(), source.source_pairs(), thresholds
     )
 
+
+def run_reports(inputs: ReportInputs, settings: Settings, output: str | None = None) -> Analysis:
+    """`analyze` from prepared inputs, whose thresholds take the place of those in `settings`."""
+    spark, settings = inputs.view.sparkSession, replace(settings, thresholds=inputs.thresholds)
+    store = Store(spark, output) if output else None
+
     def run(name: str) -> DataFrame:
         with failing_as_report(name):
             rows = REPORTS[name].compute(inputs)
@@ -57,28 +75,47 @@ def analyze(
     reports = run_together(spark, {name: partial(run, name) for name in REPORTS})
     figures = headlines(reports)
     if store:
-        figures = store.publish(HEADLINES, figures, thresholds=asdict(thresholds))
+        figures = store.publish(HEADLINES, figures, **settings.to_dict())
         for table in [*REPORT_TABLES.values(), HEADLINES]:
             logger.info("exported %s", *store.locations(table))
-    return Analysis(reports, figures)
+    return Analysis(reports, figures, settings, inputs.hourly)
 
 
 def load_analysis(
-    spark: SparkSession, output: str, warehouse_root: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession, output: str, warehouse_root: str, with_weather_hourly: bool = True
 ) -> Analysis:
-    """Read an export with its types; if a report is gone, recompute all without writing."""
+    """Read an export with its types and settings, and the hourly weather if there is a warehouse.
+
+    If a file of a report that the dashboard needs is gone, all are recomputed from the warehouse
+    without writing, under the thresholds of the export. Lost headlines are rebuilt from the
+    reports.
+    """
     store = Store(spark, output)
-    missing = [name for name, table in REPORT_TABLES.items() if not store.is_intact(table)]
-    if not missing:
-        reports = {name: store.read(table) for name, table in REPORT_TABLES.items()}
-        stored = store.is_intact(HEADLINES)
-        return Analysis(reports, store.read(HEADLINES) if stored else headlines(reports))
+    settings, has_headlines = Settings.from_notes(store.notes), store.is_intact(HEADLINES)
+    intact = {name: table for name, table in REPORT_TABLES.items() if store.is_intact(table)}
+    missing = [
+        name
+        for name, report in REPORTS.items()
+        if name not in intact and (
+            report.on_dashboard or report.for_headlines and not has_headlines
+        )
+    ]
     try:
         warehouse = Warehouse(spark, warehouse_root)
     except MissingInputError as error:
-        raise MissingInputError(f"{output} lacks the report {missing[0]}, and {error}") from error
-    logger.info("recomputing from the warehouse: %s lacks %s", output, ", ".join(missing))
-    return analyze(warehouse, thresholds=thresholds)
+        if missing:
+            raise MissingInputError(
+                f"{output} lacks the report {missing[0]}, and {error}"
+            ) from error
+        warehouse = None
+    hourly = warehouse.weather_hourly() if warehouse and with_weather_hourly else None
+    if missing:
+        logger.info("recomputing from the warehouse: %s lacks %s", output, ", ".join(missing))
+        thresholds = settings.thresholds if store.version else None
+        return replace(analyze(warehouse, thresholds=thresholds), weather_hourly=hourly)
+    reports = {name: store.read(table) for name, table in intact.items()}
+    figures = store.read(HEADLINES) if has_headlines else headlines(reports)
+    return Analysis(reports, figures, settings, hourly)
 
 
 def dashboard_metrics(analysis: Analysis) -> DataFrame:

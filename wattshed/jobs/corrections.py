@@ -1,57 +1,140 @@
-"""Merging late and corrected readings into a stored generation fact, without a rebuild."""
+"""Merging late and corrected readings into the warehouse, without a rebuild.
+
+The facts hold wind only as sums and weather only as means, so correcting one series or cell needs
+the others. A warehouse that is to take merges therefore keeps the *history* behind each fact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.cleaning.readings import INSTANT, admit, generation_fact
-from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
-from wattshed.quality.keys import require_primary_keys
+from wattshed.cleaning.readings import INSTANT, generation_fact, load_fact
+from wattshed.cleaning.weather import box_means_of_raw, relevant_cells, weather_fact
+from wattshed.dataset import Dataset
+from wattshed.errors import MissingInputError, SettingsError
+from wattshed.functions.measures import has_changed
+from wattshed.jobs.incremental import Touched, log_rows, monthly_table
+from wattshed.jobs.warehouse import (
+    AREAS,
+    TABLES,
+    Warehouse,
+    area_regions,
+    stage_dimensions,
+    stage_warehouse,
+)
+from wattshed.operators.columns import union_all
+from wattshed.quality.strict import fail_on_any
 from wattshed.schemas import FACTS
-from wattshed.settings import DEFAULTS, Settings
-from wattshed.sources.store import Store
+from wattshed.session import run_together
+from wattshed.sources.feeds import REQUIRED_COLUMNS, SOURCES
+from wattshed.sources.store import Store, Table
+
+_HISTORY = {name: monthly_table(f"{name}_history", "datetime_utc", INSTANT) for name in FACTS}
+_BOXES = Table("region_boxes")
+
+
+def _boxes(data: Dataset) -> DataFrame:
+    return data.boxes.select(*REQUIRED_COLUMNS["region_boxes"])
+
+
+def _received(data: Dataset, fact: str) -> DataFrame:
+    """All versions of the raw rows that a fact is made from."""
+    if fact == "fact_load":
+        return data.admitted(["load"]).drop("zoom_region")
+    if fact == "fact_generation":
+        return data.admitted(SOURCES).drop("coverage_region", "zoom_region")
+    cells = data.raw("weather_cells").select(*REQUIRED_COLUMNS["weather_cells"])
+    relevant = relevant_cells(cells, data.boxes, data.settings.utc_bounds)
+    return relevant.withColumnRenamed("valid_time", "datetime_utc")
+
+
+def _derive(data: Dataset, fact: str, history: DataFrame) -> DataFrame:
+    if fact == "fact_load":
+        return load_fact(history)
+    if fact == "fact_generation":
+        return generation_fact(history, data.areas)
+    series = box_means_of_raw(history.withColumnRenamed("datetime_utc", "valid_time"), data.boxes)
+    return weather_fact(series, data.settings.local_bounds)
 
-GENERATION = monthly_table("fact_generation", "datetime_utc")
-# The fact holds wind only as sums, so correcting one series needs the others.
-_READINGS = monthly_log("generation_readings", "datetime_utc")
 
-CHANGE_TOLERANCE_MW = 1e-6
+def build_with_history(root: str, data: Dataset) -> Warehouse:
+    """Replace the warehouse by that of a dataset, and keep what later merges need."""
+    store = Store(data.spark, root)
+    received = {table: _received(data, fact) for fact, table in _HISTORY.items()}
+    stored = store.overwrite_all({**received, _BOXES: _boxes(data)})
+    facts = {fact: _derive(data, fact, stored[table.name]) for fact, table in _HISTORY.items()}
+    stage_warehouse(store, facts, data.areas, data.settings.time_zone)
+    store.commit(**data.settings.to_dict(), has_history=True)
+    return Warehouse(data.spark, root)
 
 
-def merge_generation(
-    store: Store, readings: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Merge solar and wind readings into the fact, creating it if need be, and list what changed.
+@dataclass(frozen=True)
+class Merge:
+    """The warehouse's store before and after a merge, and what was touched in each merged fact."""
 
-    Months without new readings are left untouched. The merge becomes visible in one commit, after
-    its keys are checked, and merging the same readings again changes nothing.
+    before: Store
+    after: Store
+    touched: dict[str, Touched]
+
+    def generation_changes(self) -> DataFrame:
+        """The rows of the generation fact that were `inserted`, or `updated` to another output."""
+        touched, key = self.touched["fact_generation"], list(FACTS["fact_generation"].key)
+
+        def outputs(state: Store, name: str) -> DataFrame:
+            months = state.read(TABLES["fact_generation"], touched.partitions)
+            rows = months.join(touched.scopes, list(INSTANT), "left_semi")
+            return rows.select(*key, F.col("measured_mw").alias(name))
+
+        old = outputs(self.before, "old_mw").withColumn("action", F.lit("updated"))
+        action = F.coalesce("action", F.lit("inserted")).alias("action")
+        return (
+            outputs(self.after, "new_mw")
+            .join(old, key, "left")
+            .where(F.col("action").isNull() | has_changed("old_mw", "new_mw"))
+            .select(*key, action, "old_mw", "new_mw")
+        )
+
+
+def merge_into_warehouse(root: str, data: Dataset, facts: Collection[str] = tuple(FACTS)) -> Merge:
+    """Apply a dataset's readings and cells, so that the facts equal a rebuild from all rows so far.
+
+    The period and time zone are the warehouse's own. Months without new rows are left untouched.
+    All tables change in one commit, after the dimensions are extended and the keys checked, and
+    merging the same rows again changes nothing. New areas are taken in, but changed ones need a
+    rebuild.
     """
-    earlier = store.committed()
-    fact = IncrementalView(_READINGS, GENERATION, INSTANT, lambda log: generation_fact(log, areas))
-    admitted = admit(readings, areas, settings.local_bounds).select(readings.columns)
-    touched = fact.absorb(store, admitted)
-    merged = store.read(GENERATION, touched.partitions)
-    require_primary_keys({GENERATION.name: merged})
-    store.commit()
+    data = replace(data, settings=Warehouse(data.spark, root).settings)
+    store, before = Store(data.spark, root), Store(data.spark, root)
+    if not store.notes.get("has_history"):
+        raise MissingInputError(f"the warehouse at {root} keeps no history; build it with one")
+    _require_same_areas(store, data)
 
-    def touched_rows(state: Store) -> DataFrame:
-        months = state.read(GENERATION, touched.partitions)
-        return months.join(touched.scopes, list(INSTANT), "left_semi")
+    def merge(fact: str) -> Touched:
+        touched = log_rows(store, _HISTORY[fact], INSTANT, _received(data, fact))
+        if touched.partitions:
+            rows = FACTS[fact].conform(_derive(data, fact, touched.rows))
+            store.upsert(TABLES[fact], rows, touched.scopes, touched.partitions)
+        return touched
 
-    if not earlier.has(GENERATION):
-        return _changes(merged.limit(0), merged)
-    return _changes(touched_rows(earlier), touched_rows(store))
+    touched = run_together(data.spark, {fact: partial(merge, fact) for fact in facts})
+    months = {fact: touched[fact].partitions if fact in touched else [] for fact in FACTS}
+    merged = {fact: store.read(TABLES[fact], months[fact]) for fact in FACTS}
+    stage_dimensions(store, merged, data.settings.time_zone, extend=True)
+    store.overwrite_all({AREAS: area_regions(data.areas), _BOXES: _boxes(data)})
+    store.commit()
+    return Merge(before, store, touched)
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    key = list(FACTS[GENERATION.name].key)
-    old = before.select(
-        *key, F.lit("updated").alias("action"), F.col("measured_mw").alias("old_mw")
-    )
-    new = after.select(*key, F.col("measured_mw").alias("new_mw"))
-    old_mw, new_mw = F.col("old_mw"), F.col("new_mw")
-    differs = (old_mw.isNull() != new_mw.isNull()) | (F.abs(new_mw - old_mw) > CHANGE_TOLERANCE_MW)
-    return (
-        new.join(old, key, "left")
-        .where(F.col("action").isNull() | differs)
-        .select(*key, F.coalesce("action", F.lit("inserted")).alias("action"), old_mw, new_mw)
+def _require_same_areas(store: Store, data: Dataset) -> None:
+    """Fail if a known area's regions or boxes are no longer those that its facts were made with."""
+    differences = (
+        store.read(table).unionByName(rows).groupBy(*rows.columns).count().where("count = 1")
+        for table, rows in {AREAS: area_regions(data.areas), _BOXES: _boxes(data)}.items()
     )
+    changed = store.read(AREAS).join(union_all(differences), "area_id", "left_semi")
+    fail_on_any(changed, "areas whose regions or boxes changed need a rebuild", SettingsError)

@@ -1,61 +1,105 @@
-"""Keeping a derived table current while late, repeated and corrected rows arrive."""
+"""Keeping a derived table current while late, repeated and corrected rows arrive.
+
+A correction must replace its earlier version in sums and means, so received rows are kept in an
+append-only *log*. A *scope* is a set of columns, such as area and hour, across which the derived
+table never combines rows. New rows thus change only their own scopes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from wattshed.functions.instants import utc_month
+from wattshed.functions.instants import utc_date, utc_month
 from wattshed.operators.joins import as_lookup
 from wattshed.sources.store import Store, Table
 
 
-def monthly_table(name: str, instant: str) -> Table:
+def monthly_table(name: str, instant: str, order: tuple[str, ...] = ()) -> Table:
     """A table in which each UTC month can be read and replaced alone."""
-    return Table(name, partition=lambda: utc_month(instant))
-
-
-def monthly_log(name: str, instant: str) -> Table:
-    """A monthly table written straight from the tasks that read its rows, without a shuffle."""
-    return replace(monthly_table(name, instant), order=("area_id",))
+    return Table(name, partition=lambda: utc_month(instant), order=order)
 
 
 @dataclass(frozen=True)
 class Touched:
-    """The scopes that were recomputed, and the partitions in which they lie."""
+    """The scopes that new rows fall in, all logged rows of those, and the log's partitions."""
 
     scopes: DataFrame
+    rows: DataFrame
     partitions: list[str]
 
 
+def log_rows(store: Store, log: Table, scope: Sequence[str], rows: DataFrame) -> Touched:
+    """Append rows to a log. Partitions without new rows are neither read nor written."""
+    is_first = not store.has(log)
+    added = store.append(log, rows)
+    scopes = added.rows.select(*scope).distinct()
+    if is_first or not added.partitions:
+        return Touched(scopes, added.rows, added.partitions)
+    scopes, history = as_lookup(scopes), store.read(log, added.partitions)
+    return Touched(scopes, history.join(scopes, list(scope), "left_semi"), added.partitions)
+
+
 @dataclass(frozen=True)
-class IncrementalView:
-    """A stored `view` that always equals `derive` applied to all rows received so far.
+class LiveTable:
+    """A table whose scopes are replaced by appending, so that a change costs only its own size.
 
-    A correction must replace its earlier version in sums and means, so the received rows are kept
-    in an append-only `log`. `scope` names columns of both tables, such as area and hour, across
-    which `derive` never combines rows; both tables are partitioned by the same function of them.
+    Rows carry the number of their batch, and every batch notes the scopes that it revised, even
+    those that it left without rows. Readers skip what a later batch revised, and merges of small
+    appends drop it. The last column of `scope` is an instant.
     """
 
-    log: Table
-    view: Table
+    name: str
     scope: tuple[str, ...]
+
+    @cached_property
+    def _rows(self) -> Table:
+        return replace(monthly_table(self.name, self.scope[-1]), thin_out=self._last_batch)
+
+    @cached_property
+    def _revisions(self) -> Table:
+        return replace(self._rows, name=f"{self.name}_revisions")
+
+    def revise(self, store: Store, scopes: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` all that the given scopes hold. The caller commits."""
+        batch = F.lit(store.version + 1).cast("long")
+        if store.has(self._rows):
+            store.append(self._revisions, scopes.withColumn("batch", batch))
+        store.append(self._rows, rows.withColumn("batch", batch))
+
+    def read(self, store: Store, months: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those of some UTC months such as '2024-07-01'."""
+        rows = store.read(self._rows, months)
+        if store.has(self._revisions):
+            later = store.read(self._revisions, months)
+            same_scope = [rows[name] == later[name] for name in self.scope]
+            rows = rows.join(later, [*same_scope, rows["batch"] < later["batch"]], "left_anti")
+        return rows.drop("batch")
+
+    def _last_batch(self, rows: DataFrame) -> DataFrame:
+        last = F.max("batch").over(Window.partitionBy(*self.scope))
+        return rows.withColumn("last", last).where(F.col("batch") == F.col("last")).drop("last")
+
+
+@dataclass(frozen=True)
+class IncrementalView:
+    """A live `view` that always equals `derive` applied to all rows received so far."""
+
+    view: LiveTable
     derive: Callable[[DataFrame], DataFrame]
 
-    def absorb(self, store: Store, rows: DataFrame) -> Touched:
-        """Log new rows and recompute just the scopes that they touch. The caller commits.
+    @cached_property
+    def _log(self) -> Table:
+        return Table(f"{self.view.name}_log", partition=lambda: utc_date(self.view.scope[-1]))
+
+    def absorb(self, store: Store, rows: DataFrame) -> None:
+        """Log new rows and recompute the scopes that they touch. The caller commits.
 
-        Partitions without new rows are neither read nor written, however long the history is.
+        It reads the log's touched days, and writes only the new rows and their scopes.
         """
-        is_first = not store.has(self.log)
-        added = store.append(self.log, rows)
-        scopes = added.rows.select(*self.scope).distinct()
-        affected = added.rows
-        if not is_first:
-            scopes = as_lookup(scopes)
-            history = store.read(self.log, added.partitions)
-            affected = history.join(scopes, list(self.scope), "left_semi")
-        store.upsert(self.view, self.derive(affected), scopes, added.partitions)
-        return Touched(scopes, added.partitions)
+        touched = log_rows(store, self._log, self.view.scope, rows)
+        self.view.revise(store, touched.scopes, self.derive(touched.rows))

@@ -57,6 +57,14 @@ class Ledger:
         entries = store.read(self.table).join(current, self.download_id, "left")
         return entries.fillna({"is_current": False})
 
+    def unsettled(self, store: Store) -> DataFrame:
+        """The wanted targets that hold nothing complete, each with the id of its last download."""
+        last = F.max(F.struct("fetched_at", self.download_id))[self.download_id]
+        is_settled = F.bool_or(F.col("is_current") & F.col("is_complete")).alias("is_settled")
+        targets = self.report(store).where("is_wanted").groupBy(*self.target)
+        summary = targets.agg(last.alias(self.download_id), is_settled)
+        return summary.where(~F.col("is_settled")).drop("is_settled")
+
     def _decide(self, store: Store, pending: DataFrame) -> DataFrame:
         """Give every download its status without replaying each target's history step by step.
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from wattshed.cleaning.readings import admit, generation_fact, load_fact
 from wattshed.cleaning.weather import weather_fact
 from wattshed.errors import SettingsError
-from wattshed.jobs import series_ingest, weather_ingest
+from wattshed.jobs import quality_gate, series_ingest, weather_ingest
 from wattshed.jobs.analysis import analyze
 from wattshed.jobs.warehouse import Warehouse, build_warehouse
 from wattshed.quality.grid import require_box_edges
 from wattshed.reports.headlines import refresh_summary
+from wattshed.session import run_together
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store
@@ -52,9 +53,9 @@ class Home:
         return f"{self.root}/reports"
 
     @property
-    def generation(self) -> str:
-        """The generation fact that is kept current by merges between rebuilds."""
-        return f"{self.root}/generation"
+    def faults(self) -> str:
+        """All that is wrong with the landed downloads."""
+        return f"{self.root}/faults"
 
     def live(self, job: str) -> str:
         """The tables and progress of one streaming job."""
@@ -63,44 +64,63 @@ class Home:
 
 @dataclass(frozen=True)
 class Refresh:
-    """The four stages. Each reads what the one before stored, so any can be run or rerun alone."""
+    """The four stages. Each reads what the one before stored, so any can be run or rerun alone.
+
+    Whatever is landed gets checked, and its faults are stored. A `strict` run stops at any fault,
+    before the hourly weather series or the warehouse is replaced.
+    """
 
     feeds: Feeds
     home: Home
     settings: Settings = DEFAULTS
     force: bool = False
+    strict: bool = False
 
     def run(self, stages: Collection[str] = STAGES) -> dict[str, DataFrame]:
         """Check the settings, run the chosen stages in order, and return each one's report."""
         if unknown := set(stages) - set(STAGES):
             raise SettingsError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
-        require_box_edges(self.feeds.read("region_boxes"))
-        reports = {}
-        for stage in STAGES:
-            if stage in stages:
-                logger.info("starting %s", stage)
-                reports[stage] = getattr(self, stage)()
+        boxes, reports = self.feeds.read("region_boxes"), {}
+        require_box_edges(boxes)
+
+        def run_chosen(*candidates: str) -> None:
+            for stage in candidates:
+                if stage in stages:
+                    logger.info("starting %s", stage)
+                    reports[stage] = getattr(self, f"_{stage}")()
+
+        run_chosen("ingest_series", "ingest_weather")
+        if reports or self.strict:
+            reports["faults"] = self._check()
+        if "ingest_weather" in stages:
+            weather_ingest.publish_series(self._store(self.home.weather), boxes, self.settings)
+        run_chosen("build_warehouse", "analyze")
         return reports
 
+    def land_and_check(self) -> DataFrame:
+        """Only land the downloads and return their faults; nothing that is derived changes."""
+        landings = {"series": self._ingest_series, "weather": self._ingest_weather}
+        run_together(self.feeds.spark, landings)
+        return self._check()
+
     def _store(self, root: str) -> Store:
         return Store(self.feeds.spark, root)
 
-    def ingest_series(self) -> DataFrame:
+    def _ingest_series(self) -> DataFrame:
         """Land the downloaded extracts."""
         downloads = self.feeds.read("series_files")
         return series_ingest.land_series(self._store(self.home.series), downloads, self.force)
 
-    def ingest_weather(self) -> DataFrame:
-        """Land the weather archives and reduce them to hourly regional series."""
-        return weather_ingest.ingest_weather(
-            self._store(self.home.weather),
-            self.feeds.read("grid_archives"),
-            self.feeds.read("region_boxes"),
-            self.settings,
-            self.force,
-        )
-
-    def build_warehouse(self) -> DataFrame:
+    def _ingest_weather(self) -> DataFrame:
+        """Land the weather archives."""
+        store, archives = self._store(self.home.weather), self.feeds.read("grid_archives")
+        return weather_ingest.land_months(store, archives, self.settings.period, self.force)
+
+    def _check(self) -> DataFrame:
+        stores = map(self._store, (self.home.faults, self.home.series, self.home.weather))
+        return quality_gate.check_landed(*stores, self.feeds, self.strict)
+
+    def _build_warehouse(self) -> DataFrame:
         """Clean what was landed and replace the warehouse."""
         areas, bounds = self.feeds.read("areas"), self.settings.local_bounds
         readings = series_ingest.landed_readings(self._store(self.home.series))
@@ -111,10 +131,9 @@ class Refresh:
             "fact_generation": generation_fact(admitted, areas),
             "fact_weather": weather_fact(weather, bounds),
         }
-        warehouse = build_warehouse(self.home.warehouse, facts, areas, self.settings.time_zone)
-        return warehouse.describe()
+        return build_warehouse(self.home.warehouse, facts, areas, self.settings).describe()
 
-    def analyze(self) -> DataFrame:
+    def _analyze(self) -> DataFrame:
         """Run and export the reports."""
         warehouse = Warehouse(self.feeds.spark, self.home.warehouse)
         analysis = analyze(warehouse, self.home.reports, self.settings.thresholds)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.instants import utc_month, within
 from wattshed.jobs.ledger import Ledger
-from wattshed.operators.joins import as_lookup, broadcast_if_small
+from wattshed.operators.joins import as_lookup
 from wattshed.session import run_together
 from wattshed.settings import Bounds
 from wattshed.sources import series_csv
@@ -80,7 +80,7 @@ def parse_new_files(store: Store, downloads: DataFrame) -> None:
 
 def in_listed_regions(readings: DataFrame, areas: DataFrame) -> DataFrame:
     """The readings of known areas whose region is on the area's list; an empty list takes all."""
-    lists = broadcast_if_small(areas.select("area_id", "solar_regions", "wind_regions"))
+    lists = areas.select("area_id", "solar_regions", "wind_regions")
     is_solar = F.col("kind") == "solar"
     listed = F.when(is_solar, F.col("solar_regions")).otherwise(F.col("wind_regions"))
     wanted = (F.size(listed) == 0) | F.array_contains(listed, F.col("region"))

@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.cleaning import dimensions, views
+from wattshed.cleaning import views
+from wattshed.cleaning.dimensions import UsedKeys, observed_in_facts
 from wattshed.cleaning.readings import all_series
 from wattshed.errors import MissingInputError, failing_as_report
-from wattshed.functions.instants import utc_date
+from wattshed.jobs.incremental import monthly_table
 from wattshed.operators.columns import union_all
-from wattshed.quality.keys import check_foreign_keys, require_primary_keys
+from wattshed.quality.keys import require_foreign_keys, require_primary_keys
 from wattshed.schemas import DIMENSIONS, FACTS, STAR_SCHEMA
 from wattshed.session import run_together
-from wattshed.settings import DEFAULTS
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store, Table
 
@@ -24,48 +25,59 @@ COVERAGE_VIEW = "coverage_view"
 
 TABLES = {
     **{name: Table(name) for name in DIMENSIONS},
-    **{
-        name: Table(name, partition=lambda: F.year(utc_date("datetime_utc")), order=schema.key)
-        for name, schema in FACTS.items()
-    },
+    **{name: monthly_table(name, "datetime_utc", schema.key) for name, schema in FACTS.items()},
 }
 # The views must keep meaning what they meant at build time, so the regions are stored too.
-_AREAS = Table("area_regions")
+AREAS = Table("area_regions")
+
+
+def area_regions(areas: DataFrame) -> DataFrame:
+    """What the warehouse keeps of each area's settings."""
+    return areas.select("area_id", "coverage_region", "zoom_region")
 
 
 def build_warehouse(
-    root: str,
-    facts: Mapping[str, DataFrame],
-    areas: DataFrame,
-    time_zone: str = DEFAULTS.time_zone,
+    root: str, facts: Mapping[str, DataFrame], areas: DataFrame, settings: Settings = DEFAULTS
 ) -> Warehouse:
     """Replace the warehouse by the three cleaned facts and their dimensions.
 
     The new tables are written beside the old ones and checked as stored. Readers switch to them in
     one commit, so a build that fails a check or is stopped leaves the previous warehouse as it was.
     """
-    spark = areas.sparkSession
-    store = Store(spark, root)
-
-    def stage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return store.overwrite_all(
-            {TABLES[name]: STAR_SCHEMA[name].conform(rows) for name, rows in tables.items()}
+    store = Store(areas.sparkSession, root)
+    stage_warehouse(store, facts, areas, settings.time_zone)
+    store.commit(**settings.to_dict(), has_history=False)
+    return Warehouse(store.spark, root)
+
+
+def stage_warehouse(
+    store: Store, facts: Mapping[str, DataFrame], areas: DataFrame, time_zone: str
+) -> None:
+    """Write and check all tables. The caller commits."""
+    tables = {TABLES[name]: schema.conform(facts[name]) for name, schema in FACTS.items()}
+    stored = store.overwrite_all({**tables, AREAS: area_regions(areas)})
+    stage_dimensions(store, {name: stored[name] for name in FACTS}, time_zone)
+
+
+def stage_dimensions(
+    store: Store, facts: Mapping[str, DataFrame], time_zone: str, extend: bool = False
+) -> None:
+    """Write the dimensions of stored fact rows, or `extend` the stored ones, and check all keys."""
+
+    def write_and_check() -> None:
+        used = listed = UsedKeys.of(observed_in_facts(*(facts[name] for name in FACTS)))
+        if extend:
+            listed = used.extending({name: store.read(TABLES[name]) for name in DIMENSIONS})
+        tables = listed.dimensions(time_zone).items()
+        stored = store.overwrite_all(
+            {TABLES[name]: DIMENSIONS[name].conform(rows) for name, rows in tables}
         )
+        primary = partial(require_primary_keys, stored)
+        foreign = partial(require_foreign_keys, used, stored)
+        run_together(store.spark, {"primary": primary, "foreign": foreign})
 
-    stored_facts = stage({name: facts[name] for name in FACTS})
-    observed = dimensions.observed_in_facts(*stored_facts.values())
-    stored_dimensions = stage(dimensions.all_dimensions(observed, time_zone))
-    regions = areas.select("area_id", "coverage_region", "zoom_region")
-    run_together(
-        spark,
-        {
-            "primary": partial(require_primary_keys, {**stored_dimensions, **stored_facts}),
-            "foreign": partial(check_foreign_keys, stored_facts, stored_dimensions, strict=True),
-            "areas": partial(store.overwrite, _AREAS, regions),
-        },
-    )
-    store.commit(time_zone=time_zone)
-    return Warehouse(spark, root)
+    check_facts = partial(require_primary_keys, facts)
+    run_together(store.spark, {"facts": check_facts, "dimensions": write_and_check})
 
 
 class Warehouse:
@@ -76,27 +88,27 @@ class Warehouse:
         self._store = Store(spark, root)
         if not all(map(self._store.has, TABLES.values())):
             raise MissingInputError(f"there is no warehouse at {root}; build it first")
-        self.time_zone: str = self._store.notes["time_zone"]
+        self.settings = Settings.from_notes(self._store.notes)
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact."""
         return self._store.read(TABLES[name])
 
     def _of_region(self, fact: str, role: str) -> DataFrame:
-        return views.rows_of_region(self.table(fact), self._store.read(_AREAS), role)
+        return views.rows_of_region(self.table(fact), self._store.read(AREAS), role)
 
     def coverage(self) -> DataFrame:
         """The coverage view over the stored facts, with its calendar."""
         output = self._of_region("fact_generation", "coverage_region")
         view = views.coverage(all_series(self.table("fact_load"), output).drop("dayahead_mw"))
-        return views.with_calendar(view, self.time_zone)
+        return views.with_calendar(view, self.settings.time_zone)
 
     def weather_hourly(self) -> DataFrame:
         """The zoom region's hourly weather beside its hourly output."""
         return views.weather_hourly(
             self._of_region("fact_weather", "zoom_region"),
             self._of_region("fact_generation", "zoom_region"),
-            self.time_zone,
+            self.settings.time_zone,
         )
 
     def source_pairs(self) -> DataFrame:

@@ -57,15 +57,16 @@ def land_months(
     return LEDGER.report(store).select(*ARCHIVE, "n_variables", "status", "is_current")
 
 
+def complete_cells(store: Store) -> DataFrame:
+    """The cells of the current archives that have all variables."""
+    complete = LEDGER.current(store).where("is_complete").select("archive_id")
+    return store.read(CELLS).join(as_lookup(complete), "archive_id", "left_semi")
+
+
 def landed_cells(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """The complete months of the period as one table; times that stray from their month go."""
-    complete = LEDGER.current(store).where("is_complete").select("archive_id")
-    return (
-        store.read(CELLS)
-        .where(within("valid_time", settings.utc_bounds))
-        .where(utc_month("valid_time") == F.trunc("month_start", "month"))
-        .join(as_lookup(complete), "archive_id", "left_semi")
-    )
+    in_own_month = utc_month("valid_time") == F.trunc("month_start", "month")
+    return complete_cells(store).where(within("valid_time", settings.utc_bounds) & in_own_month)
 
 
 def incomplete_months(store: Store) -> DataFrame:
@@ -92,6 +93,12 @@ def ingest_weather(
     Returns the report on the downloads; `read_series` gives the series.
     """
     downloads = land_months(store, archives, settings.period, force)
+    publish_series(store, boxes, settings)
+    return downloads
+
+
+def publish_series(store: Store, boxes: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Reduce the landed cells to hourly series, and store those with what is missing from them."""
     cells = landed_cells(store, settings)
     empty_boxes = check_boxes(cells, boxes).where("is_empty").select("box_id", "area_id", "region")
     store.overwrite_all(
@@ -102,7 +109,6 @@ def ingest_weather(
         }
     )
     store.commit()
-    return downloads
 
 
 def read_series(store: Store) -> DataFrame:

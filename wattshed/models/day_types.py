@@ -5,17 +5,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.errors import warn_if_exhausted
 from wattshed.functions.statistics import mean_where
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store, Table
 
 CENTRES = Table("day_type_centres")
 
 N_TYPES = 6
+MAX_ITERATIONS = 100
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 60
 # Stop once no centre moves further than this, in units of coverage.
 _TOLERANCE = 1e-3
 
@@ -36,11 +36,16 @@ def day_profiles(view: DataFrame) -> DataFrame:
 
 
 def cluster_days(
-    store: Store, profiles: DataFrame, n_types: int = N_TYPES, seed: int = 0
+    store: Store,
+    profiles: DataFrame,
+    n_types: int = N_TYPES,
+    seed: int = 0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Give every day a `day_type`, numbered by rising coverage, and its `distance` to that centre.
 
-    The centres and their day counts are stored as `CENTRES`.
+    The centres and their day counts are stored as `CENTRES`. It warns if the search for them takes
+    all of `max_iterations`.
     """
     days = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     # KMeans fails if it is asked for more clusters than there are distinct points.
@@ -49,13 +54,15 @@ def cluster_days(
         clustered = days.withColumn("cluster", F.lit(0))
     else:
         k_means = KMeans(
-            k=n_types, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster"
+            k=n_types, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="cluster"
         )
-        clustered = k_means.fit(days).transform(days)
+        model = k_means.fit(days)
+        warn_if_exhausted("KMeans", model.summary.numIter, max_iterations)
+        clustered = model.transform(days)
     centres = store.publish(CENTRES, _centres(clustered)).select("cluster", "day_type", "centre")
     squares = F.zip_with("profile", "centre", lambda value, centre: (value - centre) ** 2)
     distance = F.sqrt(_total(squares)).alias("distance")
-    return clustered.join(broadcast_if_small(centres), "cluster").select(
+    return clustered.join(centres, "cluster").select(
         "area_id", "date_local", "mean_coverage", "day_type", distance
     )
 

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.errors import warn_if_exhausted
+
 INTERCEPT = "intercept"
 
 
@@ -19,6 +21,8 @@ def fit_coefficients(
         label.cast("double").alias("label"),
     )
     model = estimator.fit(examples)
+    name = type(estimator).__name__
+    warn_if_exhausted(name, model.summary.totalIterations, estimator.getMaxIter())
     return {**dict(zip(features, map(float, model.coefficients))), INTERCEPT: model.intercept}
 
 

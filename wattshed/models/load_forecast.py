@@ -19,7 +19,7 @@ from wattshed.functions.local_time import local_date
 from wattshed.functions.measures import clamp
 from wattshed.models.linear import INTERCEPT, fit_coefficients, linear_score
 from wattshed.operators.columns import literal_rows
-from wattshed.operators.joins import as_lookup, broadcast_if_small
+from wattshed.operators.joins import as_lookup
 from wattshed.settings import DEFAULTS
 from wattshed.sources.store import Store, Table
 
@@ -83,7 +83,7 @@ def _daily_deviations(expected: DataFrame) -> DataFrame:
 
 
 def _expected(rows: DataFrame, levels: DataFrame, shape: Column) -> DataFrame:
-    return rows.join(broadcast_if_small(levels), "area_id").withColumns(
+    return rows.join(levels, "area_id").withColumns(
         {"log_expected": F.col("level") + shape, "day": slot_number("datetime_utc", DAY)}
     )
 

@@ -4,22 +4,25 @@ One curve is smoothed from all areas together. Each area then bends it toward it
 only as far as it has evidence, so new areas and rare storm speeds fall back on the common curve.
 """
 
+import math
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT
+from wattshed.errors import ModelWarning
 from wattshed.functions.instants import HOUR, slot_start
 from wattshed.functions.measures import all_present, clamp
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store, Table
 
 COMMON_CURVE = Table("common_power_curve")
 AREA_CORRECTIONS = Table("area_power_curve_corrections")
 
-# A curve is its value at every knot from 0 to 40 m/s.
+# A curve is its value at every knot from 0 up to a greatest speed.
 KNOT_SPACING_MS = 0.25
-LAST_KNOT = 160
+MAX_SPEED_MS = 40.0
 _SMOOTHING_KNOTS = 1.4
 # An area needs this many hours near a speed for its own evidence to count half.
 _PRIOR_HOURS = 5.0
@@ -36,16 +39,16 @@ def examples(hourly: DataFrame, zoom_wind: DataFrame) -> DataFrame:
     )
 
 
-def _place() -> Column:
-    return clamp(F.col("wind_speed_ms") / KNOT_SPACING_MS, 0, LAST_KNOT)
+def _place(last_knot: int) -> Column:
+    return clamp(F.col("wind_speed_ms") / KNOT_SPACING_MS, 0, last_knot)
 
 
-def _smooth(bins: DataFrame, keys: list[str], prior_hours: float) -> DataFrame:
+def _smooth(bins: DataFrame, keys: list[str], last_knot: int, prior_hours: float) -> DataFrame:
     """Per key, the `curve` of kernel-weighted means. The kernel's tails reach across empty bins."""
     kernel = (1 + ((F.col("knot") - F.col("bin")) / _SMOOTHING_KNOTS) ** 2) ** -4
     mean = F.sum(kernel * F.col("total")) / (F.sum(kernel * F.col("n_hours")) + prior_hours)
     return (
-        bins.withColumn("knot", F.explode(F.sequence(F.lit(0), F.lit(LAST_KNOT))))
+        bins.withColumn("knot", F.explode(F.sequence(F.lit(0), F.lit(last_knot))))
         .groupBy(*keys, "knot")
         .agg(mean.alias("value"))
         .groupBy(*keys)
@@ -57,27 +60,39 @@ def _common_curve(store: Store) -> Column:
     return F.lit(store.read(COMMON_CURVE).first()["curve"]).cast("array<double>")
 
 
-def train(store: Store, training: DataFrame) -> None:
-    """Fit and store the curves. The hours are first reduced to one sum per area and speed bin."""
+def train(store: Store, training: DataFrame, max_speed_ms: float = MAX_SPEED_MS) -> None:
+    """Fit and store the curves. The hours are first reduced to one sum per area and speed bin.
+
+    The curves are flat above `max_speed_ms`. If training hours are faster, it warns with their
+    count.
+    """
+    last_knot = math.ceil(max_speed_ms / KNOT_SPACING_MS)
     bins = checkpoint(
-        training.groupBy("area_id", F.rint(_place()).cast("int").alias("bin")).agg(
-            F.count("*").alias("n_hours"), F.sum(clamp(F.col("actual_factor"), 0, 1)).alias("total")
+        training.groupBy("area_id", F.rint(_place(last_knot)).cast("int").alias("bin")).agg(
+            F.count("*").alias("n_hours"),
+            F.sum(clamp(F.col("actual_factor"), 0, 1)).alias("total"),
+            F.count_if(F.col("wind_speed_ms") > max_speed_ms).alias("n_faster"),
         )
     )
-    store.overwrite(COMMON_CURVE, _smooth(bins, [], prior_hours=0.0))
+    if n_faster := bins.agg(F.sum("n_faster")).first()[0]:
+        message = f"{n_faster} training hours are faster than {max_speed_ms} m/s and count as that"
+        warnings.warn(message, ModelWarning, stacklevel=2)
+    store.overwrite(COMMON_CURVE, _smooth(bins, [], last_knot, prior_hours=0.0))
     expected = F.get(_common_curve(store), F.col("bin")) * F.col("n_hours")
     unexplained = bins.withColumn("total", F.col("total") - expected)
-    store.publish(AREA_CORRECTIONS, _smooth(unexplained, ["area_id"], _PRIOR_HOURS))
+    corrections = _smooth(unexplained, ["area_id"], last_knot, _PRIOR_HOURS)
+    store.publish(AREA_CORRECTIONS, corrections, last_knot=last_knot)
 
 
 def predict(store: Store, hours: DataFrame) -> DataFrame:
     """Add `predicted_factor` from the stored curves; null only if they were trained on nothing."""
+    place = _place(store.notes["last_knot"])
 
     def read_off(curve: Column) -> Column:
-        below, above = (F.get(curve, knot(_place()).cast("int")) for knot in (F.floor, F.ceil))
-        return below + (above - below) * (_place() - F.floor(_place()))
+        below, above = (F.get(curve, knot(place).cast("int")) for knot in (F.floor, F.ceil))
+        return below + (above - below) * (place - F.floor(place))
 
     factor = read_off(_common_curve(store)) + F.zeroifnull(read_off(F.col("curve")))
-    return hours.join(broadcast_if_small(store.read(AREA_CORRECTIONS)), "area_id", "left").select(
+    return hours.join(store.read(AREA_CORRECTIONS), "area_id", "left").select(
         *hours.columns, clamp(factor, 0, 1).alias("predicted_factor")
     )

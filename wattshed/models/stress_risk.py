@@ -4,12 +4,15 @@ The features say how far the forecasts lie beyond the area's limits, relative to
 limits, so one logistic regression serves areas of every size.
 """
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.views import covered
+from wattshed.errors import ModelWarning
 from wattshed.functions.measures import all_present
 from wattshed.models.linear import INTERCEPT, fit_coefficients, linear_score
 from wattshed.operators.columns import literal_rows
@@ -19,11 +22,13 @@ from wattshed.sources.store import Store, Table
 
 COEFFICIENTS = Table("stress_risk_coefficients")
 
+MAX_ITERATIONS = 100
+
 _FORECASTS = ("load_dayahead_mw", "solar_dayahead_mw", "wind_dayahead_mw")
 # Each margin enters as a sharp and a gentle step, whose mix learns how far forecasts tend to miss.
 _STEP_WIDTHS = {"load": {"sharp": 0.01, "gentle": 0.05}, "output": {"sharp": 0.1, "gentle": 0.5}}
 _RIDGE = 1e-4
-_MAX_ITERATIONS = 30
+_UNFITTED = "the stress model is not fitted, as its training rows lacked a class"
 
 
 def examples(view_with_forecasts: DataFrame, limits: DataFrame) -> DataFrame:
@@ -58,17 +63,28 @@ def _features() -> dict[str, Column]:
     }
 
 
-def train(store: Store, training: DataFrame) -> None:
-    """Fit and store the model. Without examples of both classes it just trusts the forecasts."""
+def train(store: Store, training: DataFrame, max_iterations: int = MAX_ITERATIONS) -> None:
+    """Fit and store the model; it warns if the fit takes all of `max_iterations`.
+
+    Without examples of both classes nothing can be fitted. It then warns, and stores a rule that
+    simply trusts the forecasts, with `is_fitted` false.
+    """
     features = _features()
-    coefficients = {**dict.fromkeys(features, 1.5), INTERCEPT: -4.0}
-    if training.select("is_stress").distinct().count() == 2:
-        estimator = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    is_fitted = training.select("is_stress").distinct().count() == 2
+    if is_fitted:
+        estimator = LogisticRegression(regParam=_RIDGE, maxIter=max_iterations, tol=1e-4)
         coefficients = fit_coefficients(estimator, training, features, F.col("is_stress"))
-    store.publish(COEFFICIENTS, literal_rows(store.spark, [coefficients]))
+    else:
+        warnings.warn(_UNFITTED, ModelWarning, stacklevel=2)
+        coefficients = {**dict.fromkeys(features, 1.5), INTERCEPT: -4.0}
+    store.publish(
+        COEFFICIENTS, literal_rows(store.spark, [{**coefficients, "is_fitted": is_fitted}])
+    )
 
 
 def predict(store: Store, rows: DataFrame) -> DataFrame:
     """Add `risk` from the stored model; it reads the forecasts and limits, never a measurement."""
-    score = linear_score(store.read(COEFFICIENTS).first().asDict(), _features())
-    return rows.withColumn("risk", 1 / (1 + F.exp(-score)))
+    coefficients = store.read(COEFFICIENTS).first().asDict()
+    if not coefficients["is_fitted"]:
+        warnings.warn(_UNFITTED, ModelWarning, stacklevel=2)
+    return rows.withColumn("risk", 1 / (1 + F.exp(-linear_score(coefficients, _features()))))

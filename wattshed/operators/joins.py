@@ -1,6 +1,7 @@
 """Broadcasts behind a size check.
 
 A side that fails the check is joined by shuffle, where adaptive execution splits skewed keys.
+Tables read from files need no hint: Spark checks their size against its own broadcast threshold.
 """
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,9 @@ from pyspark.sql import functions as F
 
 from wattshed.sources.folders import checkpoint
 
-MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a table read from files if those files are small. Starts no job."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= MAX_BROADCAST_FILE_BYTES else table
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast narrow rows that have been counted, if they are few."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

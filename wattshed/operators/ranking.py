@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.columns import one_row_each
+from wattshed.sources.folders import checkpoint
 
-_BUCKETS_PER_DOUBLING = 256
-_SMALLEST_EXPONENT = -1075
 _SALTS = 64
 
 
@@ -43,7 +42,7 @@ def percent_ranks(
 def _rank(
     rows: DataFrame, keep: Sequence[str], rankings: Mapping[str, Ranking], formula: Column
 ) -> DataFrame:
-    """Rank tallies of values inside narrow buckets, add each bucket's offset, and join back.
+    """Rank tallies of values inside buckets, add each bucket's offset, and join back.
 
     The salt spreads the rows of a very common value, such as solar output at night, over many
     tasks in that last join.
@@ -51,14 +50,14 @@ def _rank(
     entries = _one_entry_per_ranking(rows, keep, rankings)
     # The most varied key comes first throughout, because Spark sorts fastest on the first one.
     salted_value, bucket = ["value", "salt", "scope"], ["bucket", "scope"]
-    tallies = entries.groupBy(*salted_value).count().withColumn("bucket", _bucket(F.col("value")))
+    tallies = with_buckets(entries.groupBy(*salted_value).count(), ["scope", "value"])
 
     by_value = Window.partitionBy(*bucket).orderBy("value")
     up_to_value = F.sum("count").over(by_value)
     at_value = F.sum("count").over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
     ranked_values = (
         tallies.withColumn("smaller", up_to_value - at_value)
-        .join(_bucket_offsets(entries), bucket)
+        .join(_bucket_offsets(tallies), bucket)
         .withColumn("smaller", F.col("smaller") + F.col("offset"))
         .select(*salted_value, formula.alias("rank"))
     )
@@ -85,18 +84,22 @@ def _one_entry_per_ranking(
     return rows.select(*keep, F.pmod(F.hash(*keep), _SALTS).alias("salt"), one_row_each(entries))
 
 
-def _bucket(value: Column) -> Column:
-    """An order-preserving bucket about 0.3% wide, which needs no pass over the data to define."""
-    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+def with_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `bucket` that rises with the order; equal keys share one.
+
+    The edges are quantiles of a sample, so each bucket is about one shuffle partition in size
+    however close the values lie. The rows are stored, because another sample would give other
+    edges.
+    """
+    return checkpoint(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()))
 
 
-def _bucket_offsets(entries: DataFrame) -> DataFrame:
-    """Rows below each bucket. The range of a double bounds the number of buckets in a scope."""
+def _bucket_offsets(tallies: DataFrame) -> DataFrame:
+    """The rows below each bucket in its scope, and all rows of the scope."""
     scope = Window.partitionBy("scope")
     return (
-        entries.groupBy("scope", _bucket(F.col("value")).alias("bucket"))
-        .agg(F.count("*").alias("size"))
+        tallies.groupBy("scope", "bucket")
+        .agg(F.sum("count").alias("size"))
         .select(
             "scope",
             "bucket",

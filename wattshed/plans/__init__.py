@@ -1,6 +1,6 @@
 """Ready-made queries: each takes a session and a folder of raw tables, and returns a DataFrame.
 
-They wire the library together with the default settings. One that writes does so in a new folder
-under `spark.checkpoint.dir`; call the job behind it to choose the place. `sql/` states the same
-results independently for DuckDB, and the tests compare the two.
+They wire the library together, with the default settings unless others are given. One that writes
+does so in a new folder under `spark.checkpoint.dir`; call the job behind it to choose the place.
+`sql/` states the same results independently for DuckDB, and the tests compare the two.
 """

@@ -9,76 +9,80 @@ from wattshed.functions.instants import within
 from wattshed.jobs import warehouse, weather_ingest
 from wattshed.operators.columns import union_all
 from wattshed.plans.inputs import new_store
-from wattshed.settings import DEFAULTS
+from wattshed.settings import DEFAULTS, Settings
 
 
-def clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest load and its forecast per area and instant of the period."""
-    return Dataset(spark, data_dir).load()
+    return Dataset(spark, data_dir, settings).load()
 
 
-def clean_solar(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_solar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest solar reading per area, instant and region; regions are never summed."""
-    return readings.solar_fact(Dataset(spark, data_dir).admitted(["solar"]))
+    return readings.solar_fact(Dataset(spark, data_dir, settings).admitted(["solar"]))
 
 
-def clean_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_wind(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest wind readings summed per region, with a total for the whole area."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return readings.wind_fact(data.admitted(["wind"]), data.areas)
 
 
-def wind_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_by_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Wind per region without the totals, so that its rows can safely be added up."""
-    wind = clean_wind(spark, data_dir)
-    labelled = readings.with_area_regions(wind, Dataset(spark, data_dir).areas)
-    return labelled.where(F.col("region") != F.col("coverage_region")).select(wind.columns)
+    return readings.wind_fact(Dataset(spark, data_dir, settings).admitted(["wind"]), areas=None)
 
 
-def fact_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_generation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Solar and wind in one table, stored with each area's rows in time order."""
     table = warehouse.TABLES["fact_generation"].fully_sorted()
-    return new_store(spark, "generation").publish(table, Dataset(spark, data_dir).generation())
+    return new_store(spark, "generation").publish(
+        table, Dataset(spark, data_dir, settings).generation()
+    )
 
 
-def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All load, solar and wind values, sorted by area, instant, region and source."""
     key = ("area_id", "datetime_utc", "region", "source")
-    return Dataset(spark, data_dir).series().select(*key, "measured_mw").orderBy(*key)
+    return Dataset(spark, data_dir, settings).series().select(*key, "measured_mw").orderBy(*key)
 
 
-def prepare_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest version of every cell and hour, under standard names and with its wind speed."""
-    return Dataset(spark, data_dir).cells()
+    return Dataset(spark, data_dir, settings).cells()
 
 
-def filter_utc_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_utc_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prepared grid cut to the period's whole UTC days."""
-    return prepare_grid(spark, data_dir).where(within("valid_time", DEFAULTS.utc_bounds))
+    return prepare_grid(spark, data_dir, settings).where(within("valid_time", settings.utc_bounds))
 
 
-def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_bbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prepared grid with each cell once for every region whose box contains it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return weather.assign_regions(data.cells(), data.boxes)
 
 
-def spatial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def spatial_mean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Latitude-weighted means of every region at every hour on hand, in the period or not."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return weather.box_means_of_raw(data.raw("weather_cells"), data.boxes)
 
 
-def regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_weather(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The period's hourly weather series of every region, written as CSV."""
-    series = Dataset(spark, data_dir).regional_weather()
+    series = Dataset(spark, data_dir, settings).regional_weather()
     return new_store(spark, "weather").publish(weather_ingest.SERIES, series)
 
 
-def sink_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_weather_csv(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the regional weather as CSV, and list the hours that the files hold per region."""
     return (
-        regional_weather(spark, data_dir)
+        regional_weather(spark, data_dir, settings)
         .groupBy("area_id", "region")
         .agg(
             F.count("*").alias("n_hours"),
@@ -88,69 +92,81 @@ def sink_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_weather_csv(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The regional weather read from its CSV by column name."""
     store = new_store(spark, "weather")
-    store.publish(weather_ingest.SERIES, Dataset(spark, data_dir).regional_weather())
+    store.publish(weather_ingest.SERIES, Dataset(spark, data_dir, settings).regional_weather())
     return weather_ingest.read_series(store)
 
 
-def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weather fact: the published series cut to the local period, with radiation in watts."""
-    return weather.weather_fact(scan_weather_csv(spark, data_dir), DEFAULTS.local_bounds)
+    return weather.weather_fact(scan_weather_csv(spark, data_dir, settings), settings.local_bounds)
 
 
-def fact_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_row_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows each fact has, and the time that it spans."""
-    figures = warehouse.describe_tables(Dataset(spark, data_dir).facts())
+    figures = warehouse.describe_tables(Dataset(spark, data_dir, settings).facts())
     return figures.select("table_name", "n_rows", "first_utc", "last_utc")
 
 
-def observed_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_instants(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every instant that occurs in any fact."""
-    return dimensions.observed_instants(Dataset(spark, data_dir).observations())
+    return dimensions.observed_instants(Dataset(spark, data_dir, settings).observations())
 
 
-def dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_datetime(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The local calendar of every instant that occurs in any fact."""
-    return dimensions.dim_datetime(Dataset(spark, data_dir).observations(), DEFAULTS.time_zone)
+    return dimensions.dim_datetime(
+        Dataset(spark, data_dir, settings).observations(), settings.time_zone
+    )
 
 
-def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every region that occurs in any fact, and which feeds it has."""
-    return dimensions.dim_region(Dataset(spark, data_dir).observations())
+    return dimensions.dim_region(Dataset(spark, data_dir, settings).observations())
 
 
-def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_members(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The regions and sources in one list, as a dashboard's filters offer them."""
-    members = {"region": dim_region(spark, data_dir), "source": dimensions.dim_source(spark)}
+    members = {
+        "region": dim_region(spark, data_dir, settings), "source": dimensions.dim_source(spark)
+    }
     return union_all(
         rows.withColumns({"dimension": F.lit(name), "member": F.col(name)})
         for name, rows in members.items()
     ).select("dimension", "area_id", "member")
 
 
-def coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whole-area solar and wind beside every load instant, with the share that they cover."""
-    return Dataset(spark, data_dir).coverage()
+    return Dataset(spark, data_dir, settings).coverage()
 
 
-def coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_calendar(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quarter-hour coverage with every attribute of the calendar dimension."""
-    ratios = coverage_view(spark, data_dir).select(*readings.INSTANT, "coverage_ratio")
-    return dimensions.with_full_calendar(ratios, DEFAULTS.time_zone)
+    ratios = coverage_view(spark, data_dir, settings).select(*readings.INSTANT, "coverage_ratio")
+    return dimensions.with_full_calendar(ratios, settings.time_zone)
 
 
-def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hourly mean solar and wind output of every region."""
-    return views.resample_hourly(Dataset(spark, data_dir).generation(["measured_mw"]))
+    return views.resample_hourly(Dataset(spark, data_dir, settings).generation(["measured_mw"]))
 
 
-def pair_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The zoom region's solar and wind side by side at every instant that has both."""
-    return Dataset(spark, data_dir).source_pairs()
+    return Dataset(spark, data_dir, settings).source_pairs()
 
 
-def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The zoom region's hourly weather beside its hourly solar and wind output."""
-    return Dataset(spark, data_dir).weather_hourly()
+    return Dataset(spark, data_dir, settings).weather_hourly()

@@ -1,42 +1,54 @@
 """Landing and reading downloads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
 from wattshed.functions.instants import within
 from wattshed.jobs import series_ingest, weather_ingest
+from wattshed.jobs.refresh import Refresh
 from wattshed.operators.columns import union_all
-from wattshed.plans.inputs import is_in_full_load, new_store
-from wattshed.settings import DEFAULTS
+from wattshed.plans.inputs import is_in_full_load, new_home, new_store
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.grid_archives import PROBLEMS, archive_problems, merge_variables
 
 
-def ingest_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_series_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land the downloaded extracts, and say which of them landed, were skipped or failed."""
     downloads = Feeds(spark, data_dir).read("series_files")
     return series_ingest.land_series(new_store(spark, "series"), downloads)
 
 
-def ingest_weather_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_weather_months(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land the monthly weather archives as cells, and say what became of each download."""
     archives = Feeds(spark, data_dir).read("grid_archives")
-    return weather_ingest.land_months(new_store(spark, "weather"), archives)
+    return weather_ingest.land_months(new_store(spark, "weather"), archives, settings.period)
 
 
-def ingest_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_weather_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land the weather archives and publish the hourly series of every region as CSV."""
     feeds, store = Feeds(spark, data_dir), new_store(spark, "weather")
-    weather_ingest.ingest_weather(store, feeds.read("grid_archives"), feeds.read("region_boxes"))
+    archives, boxes = feeds.read("grid_archives"), feeds.read("region_boxes")
+    weather_ingest.ingest_weather(store, archives, boxes, settings)
     return weather_ingest.read_series(store)
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land the last full load's downloads, then only the newer ones; count them by status."""
     landers = {
         "series_files": series_ingest.land_series,
-        "grid_archives": weather_ingest.land_months,
+        "grid_archives": partial(weather_ingest.land_months, period=settings.period),
     }
     reports = []
     for table, land in landers.items():
@@ -50,7 +62,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_series_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed lines of all extracts; unreadable files and lines are set aside in the store."""
     store = new_store(spark, "lines")
     series_ingest.parse_new_files(store, Feeds(spark, data_dir).read("series_files"))
@@ -58,35 +70,47 @@ def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(series_ingest.LINES)
 
 
-def merge_grid_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_grid_variables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every archive as cells; unusable entries and missing variables are reported in the store."""
     archives = Feeds(spark, data_dir).read("grid_archives").dropDuplicates(["archive_id"])
     new_store(spark, "archives").publish(PROBLEMS, archive_problems(archives))
     return merge_variables(archives).drop("month_start")
 
 
-def scan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land the weather archives and read the period's complete months back as one table."""
     store = new_store(spark, "weather")
-    weather_ingest.land_months(store, Feeds(spark, data_dir).read("grid_archives"))
-    return weather_ingest.landed_cells(store).drop("month_start")
+    weather_ingest.land_months(store, Feeds(spark, data_dir).read("grid_archives"), settings.period)
+    return weather_ingest.landed_cells(store, settings).drop("month_start")
 
 
-def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every reading whose instant lies in the period's local days, whatever its area or region."""
-    readings = Dataset(spark, data_dir).readings()
-    return series_ingest.extract_rows(readings.where(within("datetime_utc", DEFAULTS.local_bounds)))
+    readings = Dataset(spark, data_dir, settings).readings()
+    return series_ingest.extract_rows(readings.where(within("datetime_utc", settings.local_bounds)))
 
 
-def filter_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The period's readings whose region is one that their area asks for."""
-    areas = Dataset(spark, data_dir).areas
-    return series_ingest.in_listed_regions(filter_period(spark, data_dir), areas)
+    areas = Dataset(spark, data_dir, settings).areas
+    return series_ingest.in_listed_regions(filter_period(spark, data_dir, settings), areas)
 
 
-def select_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_extract_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write one CSV extract per kind for the period and the listed regions, and return its rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return series_ingest.write_extracts(
-        new_store(spark, "extracts"), data.readings(), data.areas, DEFAULTS.local_bounds
+        new_store(spark, "extracts"), data.readings(), data.areas, settings.local_bounds
     )
+
+
+def ingest_quality_gate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Land all downloads; list failed extracts, bad lines, incomplete months and empty boxes."""
+    refresh = Refresh(Feeds(spark, data_dir), new_home(spark), settings)
+    return refresh.land_and_check().select("fault", "subject_id", "line_no", "area_id")

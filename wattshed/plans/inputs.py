@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.views import with_calendar, with_coverage_ratio
 from wattshed.dataset import Dataset
+from wattshed.jobs.refresh import Home
 from wattshed.reports.coverage import POWER_COLUMNS
-from wattshed.settings import DEFAULTS
+from wattshed.settings import Settings
 from wattshed.sources.folders import checkpoint, fresh_folder
 from wattshed.sources.store import Store
 
@@ -17,6 +18,8 @@ from wattshed.sources.store import Store
 HISTORY_END = datetime(2025, 8, 31, 22, tzinfo=UTC)
 # Incremental loads start from what had been fetched before this instant.
 LAST_FULL_LOAD = datetime(2026, 2, 1, tzinfo=UTC)
+# The first update after it takes what had been fetched before this one.
+LAST_UPDATE = datetime(2026, 8, 1, tzinfo=UTC)
 
 
 def is_history() -> Column:
@@ -34,12 +37,22 @@ def new_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, fresh_folder(spark, purpose))
 
 
-def stored_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_home(spark: SparkSession) -> Home:
+    """An empty home for the batch jobs, in the shared folder."""
+    return Home(fresh_folder(spark, "home"))
+
+
+def stored_view(view: DataFrame, settings: Settings) -> DataFrame:
+    """Rows of the coverage view, computed once; only what cannot be derived is stored."""
+    powers = checkpoint(view.select(*INSTANT, *POWER_COLUMNS))
+    return with_calendar(with_coverage_ratio(powers), settings.time_zone)
+
+
+def stored_coverage(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The coverage view for queries that read it more than once."""
-    powers = checkpoint(Dataset(spark, data_dir).coverage().select(*INSTANT, *POWER_COLUMNS))
-    return with_calendar(with_coverage_ratio(powers), DEFAULTS.time_zone)
+    return stored_view(Dataset(spark, data_dir, settings).coverage(), settings)
 
 
-def stored_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_weather_hourly(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The hourly weather view for queries that read it more than once."""
-    return checkpoint(Dataset(spark, data_dir).weather_hourly())
+    return checkpoint(Dataset(spark, data_dir, settings).weather_hourly())

@@ -8,27 +8,38 @@ from wattshed.dataset import Dataset
 from wattshed.models import day_types, load_forecast, power_curve, regression, stress_risk, weibull
 from wattshed.plans.inputs import is_history, new_store
 from wattshed.reports.stress import historical_limits
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.folders import checkpoint
 
 
-def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_weibull_fit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The Weibull distribution of every grid cell's wind speed."""
-    return weibull.fit_weibull(Dataset(spark, data_dir).cells())
+    return weibull.fit_weibull(Dataset(spark, data_dir, settings).cells())
 
 
-def weather_output_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_output_regression(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each zoom region's output radiation and wind speed explain together."""
-    return regression.least_squares(Dataset(spark, data_dir).weather_hourly())
+    return regression.least_squares(Dataset(spark, data_dir, settings).weather_hourly())
 
 
-def robust_solar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_solar_fit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each zoom region's solar output per unit of radiation, undistorted by spikes."""
-    return regression.robust_solar_fit(Dataset(spark, data_dir).weather_hourly())
+    return regression.robust_solar_fit(
+        Dataset(spark, data_dir, settings).weather_hourly(), settings.thresholds
+    )
 
 
-def wind_power_curve_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_power_curve_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The zoom region's hourly wind load factor, predicted from wind speed."""
-    data, store = Dataset(spark, data_dir), new_store(spark, "power-curve")
+    data, store = Dataset(spark, data_dir, settings), new_store(spark, "power-curve")
     wind = wind_fact(of_region(data.admitted(["wind"]), "zoom_region"), data.areas)
     zoom_wind = rows_of_region(wind, data.areas, "zoom_region")
     examples = checkpoint(power_curve.examples(data.weather_hourly(), zoom_wind))
@@ -36,25 +47,33 @@ def wind_power_curve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_curve.predict(store.committed(), examples.where(~is_history()))
 
 
-def load_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_forecast_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quarter-hour load predicted two days ahead from the calendar and past load."""
     store = new_store(spark, "load-forecast")
-    examples = checkpoint(load_forecast.examples(Dataset(spark, data_dir).load()))
-    load_forecast.train(store, examples.where(is_history()))
+    examples = checkpoint(load_forecast.examples(Dataset(spark, data_dir, settings).load()))
+    load_forecast.train(store, examples.where(is_history()), settings.time_zone)
     return load_forecast.predict(store.committed(), examples).where(~is_history())
 
 
-def stress_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_risk_classifier(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each quarter-hour's chance of stress, predicted a day ahead from the operator's forecasts."""
     store = new_store(spark, "stress-risk")
-    view = checkpoint(Dataset(spark, data_dir).coverage(["measured_mw", "dayahead_mw"]))
-    examples = stress_risk.examples(view, historical_limits(view.where(is_history())))
+    view = checkpoint(Dataset(spark, data_dir, settings).coverage(["measured_mw", "dayahead_mw"]))
+    examples = stress_risk.examples(
+        view, historical_limits(view.where(is_history()), settings.thresholds)
+    )
     stress_risk.train(store, examples.where(is_history()))
     scored = stress_risk.predict(store.committed(), examples.where(~is_history()))
     return scored.select(*INSTANT, "is_stress", "risk")
 
 
-def day_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_type_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The days of all areas grouped into six typical coverage profiles."""
-    profiles = day_types.day_profiles(Dataset(spark, data_dir).coverage())
+    profiles = day_types.day_profiles(Dataset(spark, data_dir, settings).coverage())
     return day_types.cluster_days(new_store(spark, "day-types"), profiles)

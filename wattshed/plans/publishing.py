@@ -1,19 +1,27 @@
 """The warehouse, the exported reports and the refresh that makes both."""
 
+from dataclasses import replace
+from importlib.resources import files
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
-from wattshed.jobs import warehouse
+from wattshed.jobs import publication, warehouse
 from wattshed.jobs.analysis import analyze, dashboard_metrics, load_analysis
-from wattshed.jobs.corrections import merge_generation
+from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.refresh import Home, Refresh
+from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
+from wattshed.jobs.update import update
 from wattshed.operators.columns import union_all
-from wattshed.plans.inputs import is_in_full_load, new_store
-from wattshed.settings import DEFAULTS
-from wattshed.sources.feeds import SOURCES, Feeds
+from wattshed.plans.inputs import LAST_FULL_LOAD, LAST_UPDATE, new_home
+from wattshed.settings import DEFAULTS, Settings
+from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
 
+STANDARD_SCENARIOS = ("standard", "top5", "two_years_utc")
+
 MONTHLY_THRESHOLDS_REPORT = """
 SELECT area_id,
        year(date_local) AS year,
@@ -28,85 +36,128 @@ GROUP BY ALL
 """
 
 
-def _new_home(spark: SparkSession) -> Home:
-    return Home(fresh_folder(spark, "home"))
-
-
-def _build(spark: SparkSession, data_dir: str, home: Home) -> warehouse.Warehouse:
-    data = Dataset(spark, data_dir)
-    return warehouse.build_warehouse(home.warehouse, data.facts(), data.areas)
+def _build(data: Dataset, home: Home) -> warehouse.Warehouse:
+    return warehouse.build_warehouse(home.warehouse, data.facts(), data.areas, data.settings)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean, check and store the star schema, and return control figures of each stored table."""
-    return _build(spark, data_dir, _new_home(spark)).describe()
+    return _build(Dataset(spark, data_dir, settings), new_home(spark)).describe()
 
 
-def scan_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the warehouse and read the coverage view from its stored facts."""
-    return _build(spark, data_dir, _new_home(spark)).coverage()
+    return _build(Dataset(spark, data_dir, settings), new_home(spark)).coverage()
 
 
-def warehouse_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_sql_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run a parameterised SQL report on the warehouse: quarter-hours above two marks per month."""
     marks = {
-        "mid": DEFAULTS.thresholds.coverage_mid_threshold,
-        "high": DEFAULTS.thresholds.coverage_high_threshold,
+        "mid": settings.thresholds.coverage_mid_threshold,
+        "high": settings.thresholds.coverage_high_threshold,
     }
-    built = _build(spark, data_dir, _new_home(spark))
+    built = _build(Dataset(spark, data_dir, settings), new_home(spark))
     return built.run_report("monthly_thresholds", MONTHLY_THRESHOLDS_REPORT, marks)
 
 
-def merge_generation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last full load's generation fact, merge later readings, and list the changes."""
-    data, store = Dataset(spark, data_dir), new_store(spark, "generation")
-    readings = data.readings(SOURCES)
-    merge_generation(store, readings.where(is_in_full_load()), data.areas)
-    return merge_generation(store, readings.where(~is_in_full_load()), data.areas)
+def merge_generation_corrections(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the last full load's warehouse, merge later solar and wind, and list the changes."""
+    data, root = Dataset(spark, data_dir, settings), new_home(spark).warehouse
+    build_with_history(root, replace(data, fetched_before=LAST_FULL_LOAD))
+    later = replace(data, fetched_since=LAST_FULL_LOAD)
+    return merge_into_warehouse(root, later, ["fact_generation"]).generation_changes()
 
 
-def analyze_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_and_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the warehouse's 17 reports as CSV, and return the headlines published as JSON."""
-    home = _new_home(spark)
-    return analyze(_build(spark, data_dir, home), home.reports).headlines
+    home = new_home(spark)
+    return analyze(_build(Dataset(spark, data_dir, settings), home), home.reports).headlines
 
 
-def load_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dashboard_data(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every number on the dashboard, read from the exported reports."""
-    home = _new_home(spark)
-    analyze(_build(spark, data_dir, home), home.reports)
+    home = new_home(spark)
+    analyze(_build(Dataset(spark, data_dir, settings), home), home.reports)
     return dashboard_metrics(load_analysis(spark, home.reports, home.warehouse))
 
 
-def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every number on the dashboard when there is no export, recomputed from the warehouse."""
-    home = _new_home(spark)
-    _build(spark, data_dir, home)
+    home = new_home(spark)
+    _build(Dataset(spark, data_dir, settings), home)
     return dashboard_metrics(load_analysis(spark, home.reports, home.warehouse))
 
 
-def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the reports straight from the feeds, and count the rows that each CSV holds."""
-    reports = analyze(Dataset(spark, data_dir), _new_home(spark).reports).reports
+    reports = analyze(Dataset(spark, data_dir, settings), new_home(spark).reports).reports
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("area_id").alias("n_rows"))
         for name, rows in reports.items()
     )
 
 
-def export_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_headlines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export straight from the feeds, and read the headline JSON back as a dashboard would."""
-    home = _new_home(spark)
-    analyze(Dataset(spark, data_dir), home.reports)
+    home = new_home(spark)
+    analyze(Dataset(spark, data_dir, settings), home.reports)
     return load_analysis(spark, home.reports, home.warehouse).headlines
 
 
-def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def headlines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 34 headline figures of every area, one row each, without exporting anything."""
-    figures = analyze(Dataset(spark, data_dir)).headlines
+    figures = analyze(Dataset(spark, data_dir, settings)).headlines
     return figures.unpivot("area_id", None, "metric", "metric_value")
 
 
-def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run every stage from downloads to exported reports, and return a summary per area."""
-    return Refresh(Feeds(spark, data_dir), _new_home(spark)).run()["analyze"]
+    return Refresh(Feeds(spark, data_dir), new_home(spark), settings).run()["analyze"]
+
+
+def update_warehouse_and_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Update the last full load's warehouse and export twice, and list the restated headlines."""
+    data, home = Dataset(spark, data_dir, settings), new_home(spark)
+    start = build_with_history(home.warehouse, replace(data, fetched_before=LAST_FULL_LOAD))
+    analyze(start, home.reports)
+    runs = []
+    for number, (since, before) in enumerate(pairwise([LAST_FULL_LOAD, LAST_UPDATE, None]), 1):
+        figures = update(home, replace(data, fetched_since=since, fetched_before=before))
+        runs.append(figures.select(F.lit(number).alias("run_no"), "*"))
+    return union_all(runs)
+
+
+def publish_bi_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the last full load, then all rows in its place; total up what a reader finds."""
+    data, home = Dataset(spark, data_dir, settings), new_home(spark)
+    destination = fresh_folder(spark, "publication")
+    for known in (replace(data, fetched_before=LAST_FULL_LOAD), data):
+        publication.publish(analyze(_build(known, home)), destination)
+    return publication.control_totals(publication.load_publication(spark, destination))
+
+
+def compare_study_settings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The study's main figures under the standard settings, rarer extremes, and two UTC years."""
+    folder = files(__package__) / "scenarios"
+    scenarios = read_scenarios(folder / f"{name}.toml" for name in STANDARD_SCENARIOS)
+    if settings not in scenarios.values():
+        scenarios["given"] = settings
+    return compare_scenarios(spark, data_dir, scenarios, new_home(spark).root)

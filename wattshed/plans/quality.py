@@ -7,54 +7,64 @@ from wattshed.cleaning.dimensions import all_dimensions
 from wattshed.dataset import Dataset
 from wattshed.plans.inputs import LAST_FULL_LOAD, new_store
 from wattshed.quality import audits, grid, keys
-from wattshed.settings import DEFAULTS
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import KINDS
 
 
-def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_readings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store every reading that cleaning leaves unused, and list each with its reason."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     raw_feeds = {kind: data.raw(f"{kind}_readings") for kind in KINDS}
-    unused = audits.unused_readings(raw_feeds, data.areas, DEFAULTS.local_bounds)
+    unused = audits.unused_readings(raw_feeds, data.areas, settings.local_bounds)
     stored = new_store(spark, "quarantine").publish(audits.QUARANTINE, unused)
     raw_datetime = F.col("datetime").alias("raw_datetime")
     return stored.select("kind", "reading_id", "area_id", raw_datetime, "reason", "n_copies")
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The null and repeated keys of every raw table and area."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return keys.check_raw_keys(data.readings(), data.raw("weather_cells"))
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows of today's facts that the dimensions of the last full load do not know."""
-    known = Dataset(spark, data_dir, fetched_before=LAST_FULL_LOAD).observations()
-    dimensions = all_dimensions(known, DEFAULTS.time_zone)
-    return keys.check_foreign_keys(Dataset(spark, data_dir).facts(), dimensions)
+    known = Dataset(spark, data_dir, settings, fetched_before=LAST_FULL_LOAD).observations()
+    dimensions = all_dimensions(known, settings.time_zone)
+    return keys.check_foreign_keys(Dataset(spark, data_dir, settings).facts(), dimensions)
 
 
-def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_completeness(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which months of the period have wind and radiation, and so which must be fetched again."""
-    return grid.month_completeness(Dataset(spark, data_dir).cells(), DEFAULTS.period)
+    return grid.month_completeness(Dataset(spark, data_dir, settings).cells(), settings.period)
 
 
-def check_region_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_region_boxes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The grid cells that each regional box covers, with empty boxes flagged."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     return grid.check_boxes(data.raw("weather_cells"), data.boxes)
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stretch in which a load, solar or wind series has no value."""
-    return audits.series_gaps(Dataset(spark, data_dir).series())
+    return audits.series_gaps(Dataset(spark, data_dir, settings).series())
 
 
-def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Meters that repeat one positive value for two hours or more."""
-    return audits.stuck_readings(Dataset(spark, data_dir).series())
+    return audits.stuck_readings(Dataset(spark, data_dir, settings).series())
 
 
-def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How late each feed arrives, and how often and how much it is corrected."""
-    return audits.revision_audit(Dataset(spark, data_dir).readings())
+    return audits.revision_audit(Dataset(spark, data_dir, settings).readings())

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
-from wattshed.plans.inputs import stored_coverage, stored_weather_hourly
+from wattshed.plans.inputs import stored_coverage, stored_view, stored_weather_hourly
 from wattshed.reports import (
     charts,
     complementarity,
@@ -13,186 +14,250 @@ from wattshed.reports import (
     sensitivity,
     stress,
 )
+from wattshed.settings import DEFAULTS, Settings
 
 
-def coverage_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_overall(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each area's load solar and wind cover: mean, quantiles, extremes and shares."""
-    return coverage.overall(stored_coverage(spark, data_dir))
+    return coverage.overall(stored_coverage(spark, data_dir, settings), settings.thresholds)
 
 
-def coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The distribution of coverage and the mean powers per area and season."""
-    return coverage.by_season(stored_coverage(spark, data_dir))
+    return coverage.by_season(stored_coverage(spark, data_dir, settings))
 
 
-def coverage_by_hour_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_hour_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Mean coverage, load, solar and wind per area, season and local hour."""
-    return coverage.by_hour_season(Dataset(spark, data_dir).coverage())
+    return coverage.by_hour_season(Dataset(spark, data_dir, settings).coverage())
 
 
-def coverage_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_weekend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Coverage on weekends against working days."""
-    return coverage.by_weekend(stored_coverage(spark, data_dir))
+    return coverage.by_weekend(stored_coverage(spark, data_dir, settings))
 
 
-def coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean coverage per area and local date."""
-    return coverage.daily(Dataset(spark, data_dir).coverage())
+    return coverage.daily(Dataset(spark, data_dir, settings).coverage())
 
 
-def coverage_daily_ma7(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_daily_ma7(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily coverage with its seven-day moving average."""
-    return coverage.daily_ma7(Dataset(spark, data_dir).coverage())
+    return coverage.daily_ma7(Dataset(spark, data_dir, settings).coverage())
 
 
-def summer_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def summer_peaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Solar, wind and coverage in the busiest tenth of summer against the rest of it."""
-    return peaks.summer_peaks(stored_coverage(spark, data_dir))
+    summer = peaks.complete_summer_rows(Dataset(spark, data_dir, settings).coverage())
+    return peaks.summer_peaks(stored_view(summer, settings), settings.thresholds)
 
 
-def solar_load_corr_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def solar_load_corr_by_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How closely solar and wind move with load in each season."""
-    return peaks.load_correlation_by_season(Dataset(spark, data_dir).coverage())
+    return peaks.load_correlation_by_season(Dataset(spark, data_dir, settings).coverage())
 
 
-def daily_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peak_hours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The local hours of each summer day's highest load and highest solar."""
-    return peaks.daily_peak_hours(Dataset(spark, data_dir).coverage())
+    return peaks.daily_peak_hours(Dataset(spark, data_dir, settings).coverage())
 
 
-def summer_daily_peak_coincidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def summer_daily_peak_coincidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far apart the daily load peak and solar peak fall in summer."""
-    return peaks.daily_peak_coincidence(Dataset(spark, data_dir).coverage())
+    return peaks.daily_peak_coincidence(Dataset(spark, data_dir, settings).coverage())
 
 
-def summer_hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def summer_hour_band(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Summer load, output and coverage at midday, in the evening and otherwise."""
-    return peaks.summer_hour_band(Dataset(spark, data_dir).coverage())
+    return peaks.summer_hour_band(Dataset(spark, data_dir, settings).coverage())
 
 
-def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_sensitivity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How closely the zoom region's solar follows radiation and its wind follows wind speed."""
-    return sensitivity.overall(stored_weather_hourly(spark, data_dir))
+    hourly = Dataset(spark, data_dir, settings).weather_hourly()
+    return sensitivity.overall(hourly, settings.thresholds)
 
 
-def weather_sensitivity_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_sensitivity_by_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The link between weather and the zoom region's output in each season."""
-    return sensitivity.by_season(Dataset(spark, data_dir).weather_hourly())
+    return sensitivity.by_season(
+        Dataset(spark, data_dir, settings).weather_hourly(), settings.thresholds
+    )
 
 
-def weather_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_ranks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every hour's output and weather ranked among the hours of all areas."""
-    return sensitivity.weather_ranks(stored_weather_hourly(spark, data_dir))
+    return sensitivity.weather_ranks(stored_weather_hourly(spark, data_dir, settings))
 
 
-def weather_ranks_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_ranks_in_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every hour's output and weather ranked among all hours of its own area."""
-    return sensitivity.weather_ranks(stored_weather_hourly(spark, data_dir), within=("area_id",))
+    ranked = sensitivity.with_ranks_in_area(Dataset(spark, data_dir, settings).weather_hourly())
+    return ranked.select(*INSTANT, *sensitivity.RANKED_COLUMNS)
 
 
-def complementarity_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def complementarity_overall(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether solar and wind offset each other, and each one's share of their output."""
-    return complementarity.overall(Dataset(spark, data_dir).coverage())
+    return complementarity.overall(Dataset(spark, data_dir, settings).coverage())
 
 
-def complementarity_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def complementarity_by_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Correlation and mix of solar and wind in each season."""
-    return complementarity.by_season(Dataset(spark, data_dir).coverage())
+    return complementarity.by_season(Dataset(spark, data_dir, settings).coverage())
 
 
-def complementarity_regional(spark: SparkSession, data_dir: str) -> DataFrame:
+def complementarity_regional(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether solar and wind offset each other within the zoom region."""
-    return complementarity.regional(Dataset(spark, data_dir).source_pairs())
+    return complementarity.regional(Dataset(spark, data_dir, settings).source_pairs())
 
 
-def stress_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_overall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often high load meets low output, how low coverage is then, and at what hour."""
-    return stress.overall(stress.flag(stored_coverage(spark, data_dir)))
+    return stress.overall(
+        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
+    )
 
 
-def stress_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_by_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Frequency and depth of stress by each season's own standards."""
-    return stress.by_season(stored_coverage(spark, data_dir))
+    return stress.by_season(stored_coverage(spark, data_dir, settings), settings.thresholds)
 
 
-def stress_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_by_hour(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """At which local hours stress occurs."""
-    return stress.by_hour(stress.flag(stored_coverage(spark, data_dir)))
+    return stress.by_hour(
+        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
+    )
 
 
-def coverage_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_percent_ranks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every quarter-hour's load and output placed among all areas, overall and in its season."""
     scopes = {"": (), "season_": ("season",)}
-    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir), scopes)
+    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir, settings), scopes)
 
 
-def percent_ranks_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def percent_ranks_in_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every quarter-hour's load and output placed among all rows of its own area."""
     scopes = {"": ("area_id",)}
-    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir), scopes)
+    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir, settings), scopes)
 
 
-def percent_ranks_in_area_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def percent_ranks_in_area_season(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every quarter-hour's load and output placed among its own area's rows of that season."""
     scopes = {"": ("area_id", "season")}
-    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir), scopes)
+    return stress.load_and_output_percent_ranks(stored_coverage(spark, data_dir, settings), scopes)
 
 
-def recommendation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The figures that favour flexibility on winter evenings over more solar for summer peaks."""
-    view = stored_coverage(spark, data_dir)
-    flagged = stress.flag(view)
+    view = stored_coverage(spark, data_dir, settings)
+    flagged = stress.flag(view, settings.thresholds)
     reports = {
         "coverage_by_hour_season": coverage.by_hour_season(view),
         "stress_by_hour": stress.by_hour(flagged),
-        "summer_peaks": peaks.summer_peaks(view),
+        "summer_peaks": peaks.summer_peaks(view, settings.thresholds),
         "stress_overall": stress.overall(flagged),
         "complementarity_overall": complementarity.overall(view),
     }
     return headlines.recommendation_metrics(reports)
 
 
-def coverage_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_heatmap(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Coverage in percent as a matrix of seasons by local hours."""
-    return charts.coverage_heatmap(coverage_by_hour_season(spark, data_dir))
+    return charts.coverage_heatmap(coverage_by_hour_season(spark, data_dir, settings))
 
 
-def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each season's average day, with solar and wind stacked against load."""
-    return charts.hourly_profile(coverage_by_hour_season(spark, data_dir))
+    return charts.hourly_profile(coverage_by_hour_season(spark, data_dir, settings))
 
 
-def weather_corr_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_corr_long(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Seasonal correlations of output with weather, one row per bar."""
-    return charts.weather_correlation_bars(weather_sensitivity_by_season(spark, data_dir))
+    return charts.weather_correlation_bars(weather_sensitivity_by_season(spark, data_dir, settings))
 
 
-def mix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_long(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Seasonal shares of solar and wind, one row per bar."""
-    return charts.mix_bars(complementarity_by_season(spark, data_dir))
+    return charts.mix_bars(complementarity_by_season(spark, data_dir, settings))
 
 
-def season_charts_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_charts_long(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both seasonal bar charts in one table."""
-    return weather_corr_long(spark, data_dir).unionByName(mix_long(spark, data_dir))
+    return weather_corr_long(spark, data_dir, settings).unionByName(
+        mix_long(spark, data_dir, settings)
+    )
 
 
-def peak_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_comparison_long(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Mean solar and wind at and outside summer load peaks, one row per bar."""
-    return charts.peak_comparison_bars(summer_peaks(spark, data_dir))
+    return charts.peak_comparison_bars(summer_peaks(spark, data_dir, settings))
 
 
-def stress_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_hour_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each local hour's share of an area's stress, with the evening peak marked."""
-    return charts.stress_hour_bars(stress_by_hour(spark, data_dir))
+    return charts.stress_hour_bars(stress_by_hour(spark, data_dir, settings))
 
 
-def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_categories(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Mean coverage by season and by summer hour band, labelled and in display order."""
-    view = stored_coverage(spark, data_dir)
+    view = stored_coverage(spark, data_dir, settings)
     return charts.coverage_bars(coverage.by_season(view), peaks.summer_hour_band(view))
 
 
-def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_2d(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hours counted on a 42 by 42 grid of weather against output."""
-    return charts.density(stored_weather_hourly(spark, data_dir))
+    return charts.density(stored_weather_hourly(spark, data_dir, settings))

@@ -4,49 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs.series_ingest import FILE_QUALITY
 from wattshed.plans.inputs import HISTORY_END
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
 from wattshed.streaming import electricity, sessions, weather
 
 
-def stream_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Parse extracts as they arrive, once each, and return the quality record of every file."""
     job = electricity.series_file_job(Feeds(spark, data_dir))
     return job.catch_up(fresh_folder(spark, "live-files")).read(FILE_QUALITY)
 
 
-def stream_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The load fact, kept current from late, repeated and corrected readings."""
-    job = electricity.load_job(Feeds(spark, data_dir))
-    return job.catch_up(fresh_folder(spark, "live-load")).read(electricity.LOAD)
+    job = electricity.load_job(Feeds(spark, data_dir), settings)
+    return electricity.LOAD.read(job.catch_up(fresh_folder(spark, "live-load")))
 
 
-def stream_hourly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_generation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hourly mean solar and wind per region, revised as corrections arrive."""
-    job = electricity.hourly_generation_job(Feeds(spark, data_dir))
-    return job.catch_up(fresh_folder(spark, "live-generation")).read(electricity.HOURLY_GENERATION)
+    job = electricity.hourly_generation_job(Feeds(spark, data_dir), settings)
+    return electricity.HOURLY_GENERATION.read(job.catch_up(fresh_folder(spark, "live-generation")))
 
 
-def stream_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarter-hour coverage, kept current from the load, solar and wind streams."""
-    job = electricity.coverage_job(Feeds(spark, data_dir))
-    return job.catch_up(fresh_folder(spark, "live-coverage")).read(electricity.COVERAGE)
+    job = electricity.coverage_job(Feeds(spark, data_dir), settings)
+    return electricity.COVERAGE.read(job.catch_up(fresh_folder(spark, "live-coverage")))
 
 
-def stream_regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regional_weather(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hourly regional weather, kept current while cells and their revisions arrive."""
-    job = weather.regional_weather_job(Feeds(spark, data_dir))
-    return job.catch_up(fresh_folder(spark, "live-weather")).read(weather.REGIONAL_WEATHER)
+    job = weather.regional_weather_job(Feeds(spark, data_dir), settings)
+    return weather.REGIONAL_WEATHER.read(job.catch_up(fresh_folder(spark, "live-weather")))
 
 
-def stream_stress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stress_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The standing alerts: live quarter-hours that are stress by the standards of history."""
     root = fresh_folder(spark, "live-alerts")
-    job = electricity.alert_job(Feeds(spark, data_dir), root, live_from=HISTORY_END)
-    return job.catch_up(root).read(electricity.ALERTS)
+    job = electricity.alert_job(Feeds(spark, data_dir), root, HISTORY_END, settings)
+    return electricity.ALERTS.read(job.catch_up(root))
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stretches during which each feed delivered values, merged when late data closes a gap."""
     job = sessions.session_job(Feeds(spark, data_dir))
     return sessions.read_sessions(job.catch_up(fresh_folder(spark, "live-sessions")))

@@ -6,11 +6,12 @@ from wattshed.cleaning.views import hourly_output
 from wattshed.dataset import Dataset
 from wattshed.plans.inputs import new_store, stored_coverage, stored_weather_hourly
 from wattshed.reports import coverage, stress
-from wattshed.settings import DEFAULTS
+from wattshed.settings import DEFAULTS, Settings
 from wattshed.studies import (
     adequacy,
     decomposition,
     estimates,
+    flexibility,
     interconnection,
     lulls,
     siting,
@@ -19,117 +20,178 @@ from wattshed.studies import (
 )
 
 
-def coverage_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_year_over_year(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each month's coverage and renewable output against the same month a year before."""
-    return trends.year_over_year(Dataset(spark, data_dir).coverage())
+    return trends.year_over_year(Dataset(spark, data_dir, settings).coverage())
 
 
-def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Energy and capacity factor of every region and source by month, by year and in all."""
-    generation = Dataset(spark, data_dir).generation(["measured_mw", "capacity_mw"])
-    return trends.energy_rollup(generation, DEFAULTS.time_zone)
+    generation = Dataset(spark, data_dir, settings).generation(["measured_mw", "capacity_mw"])
+    return trends.energy_rollup(generation, settings.time_zone)
 
 
-def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the day-ahead forecasts of load, solar and wind miss, by region and season."""
-    series = Dataset(spark, data_dir).series(["measured_mw", "dayahead_mw"])
-    return trends.forecast_error(series, DEFAULTS.time_zone)
+    series = Dataset(spark, data_dir, settings).series(["measured_mw", "dayahead_mw"])
+    return trends.forecast_error(series, settings.time_zone)
 
 
-def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily mean of every load, solar and wind series with its seven-day moving average."""
-    return trends.daily_moving_average(Dataset(spark, data_dir).series(), DEFAULTS.time_zone)
+    return trends.daily_moving_average(
+        Dataset(spark, data_dir, settings).series(), settings.time_zone
+    )
 
 
-def coverage_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_decomposition(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hourly coverage as a weekly trend, each season's daily cycle and a remainder."""
-    return decomposition.classical(Dataset(spark, data_dir).coverage(), DEFAULTS.time_zone)
+    return decomposition.classical(
+        Dataset(spark, data_dir, settings).coverage(), settings.time_zone
+    )
 
 
-def coverage_stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_stl_decomposition(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hourly coverage as a trend and slowly changing daily and yearly cycles, robust to spikes."""
-    return decomposition.robust_local(Dataset(spark, data_dir).coverage(), DEFAULTS.time_zone)
+    return decomposition.robust_local(
+        Dataset(spark, data_dir, settings).coverage(), settings.time_zone
+    )
 
 
-def residual_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_duration_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Duration curves of load and of the load left after solar and wind."""
-    return adequacy.duration_curves(stored_coverage(spark, data_dir))
+    return adequacy.duration_curves(stored_coverage(spark, data_dir, settings))
 
 
-def residual_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_ramps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten steepest rises in residual load per area, season and horizon."""
-    return adequacy.steepest_ramps(Dataset(spark, data_dir).coverage())
+    return adequacy.steepest_ramps(Dataset(spark, data_dir, settings).coverage())
 
 
-def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbroken stretches of stress with their length, depth and uncovered energy."""
-    return adequacy.stress_episodes(stress.flag(stored_coverage(spark, data_dir)))
+    return adequacy.stress_episodes(
+        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
+    )
 
 
-def winter_evening_flex_need(spark: SparkSession, data_dir: str) -> DataFrame:
+def winter_evening_flex_need(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The flexible energy and power that would lift winter evenings to half coverage."""
-    return adequacy.winter_evening_flex_need(Dataset(spark, data_dir).coverage())
+    return adequacy.winter_evening_flex_need(Dataset(spark, data_dir, settings).coverage())
 
 
-def grid_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_risk_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A strain score from 0 to 100 for every quarter-hour, from its uncovered load and its ramp."""
-    return adequacy.risk_index(Dataset(spark, data_dir).coverage())
+    return adequacy.risk_index(Dataset(spark, data_dir, settings).coverage())
 
 
-def storm_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_sensitivity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The observed wind power curve, including its fall in storms."""
-    return weather_response.observed_power_curve(stored_weather_hourly(spark, data_dir))
+    return weather_response.observed_power_curve(stored_weather_hourly(spark, data_dir, settings))
 
 
-def weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_lag_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Output correlated with weather up to six hours earlier and later."""
-    return weather_response.lag_correlation(Dataset(spark, data_dir).weather_hourly())
+    return weather_response.lag_correlation(Dataset(spark, data_dir, settings).weather_hourly())
 
 
-def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable, weighted sample of hours per area and season for scatter plots."""
-    return weather_response.scatter_sample(stored_weather_hourly(spark, data_dir))
+    return weather_response.scatter_sample(stored_weather_hourly(spark, data_dir, settings))
 
 
-def cell_output_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_output_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which grid cells' weather best explains an area's whole solar and wind output."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     output = hourly_output(data.output_parts("coverage_region"))
     return siting.cell_output_correlation(data.cells(), output, data.areas)
 
 
-def cell_resource_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_resource_map(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The seasonal sun and wind of every grid cell, and how often it is dark and calm."""
-    return siting.resource_map(Dataset(spark, data_dir).cells())
+    return siting.resource_map(Dataset(spark, data_dir, settings).cells(), settings)
 
 
-def calm_weather_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def calm_weather_systems(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Wind lulls as groups of calm cells connected through space and time."""
-    return lulls.calm_systems(Dataset(spark, data_dir).cells())
+    return lulls.calm_systems(Dataset(spark, data_dir, settings).cells())
 
 
-def complementary_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def complementary_areas(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each area, the other area whose daily coverage best offsets its own."""
-    return interconnection.complementary_areas(coverage.daily(Dataset(spark, data_dir).coverage()))
+    return interconnection.complementary_areas(
+        coverage.daily(Dataset(spark, data_dir, settings).coverage())
+    )
 
 
-def approx_coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coverage_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated quantiles of coverage over all areas, by season and overall."""
-    return estimates.coverage_quantiles(Dataset(spark, data_dir).coverage())
+    return estimates.coverage_quantiles(Dataset(spark, data_dir, settings).coverage())
 
 
-def approx_stress_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stress_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each area's estimated stress limits and the quarter-hours that breach them."""
-    return estimates.stress_share(stored_coverage(spark, data_dir))
+    return estimates.stress_share(stored_coverage(spark, data_dir, settings), settings.thresholds)
 
 
-def approx_wind_speed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_wind_speed_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store monthly sketches of wind speed, and answer months, years and all time from them."""
-    sketches = estimates.monthly_speed_sketches(Dataset(spark, data_dir).cells())
+    sketches = estimates.monthly_speed_sketches(Dataset(spark, data_dir, settings).cells())
     stored = new_store(spark, "sketches").publish(estimates.SPEED_SKETCHES, sketches)
     return estimates.speed_quantiles(stored)
 
 
-def approx_grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_grid_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated numbers of distinct hours, cells and cell-hours in each area's raw grid."""
-    return estimates.grid_profile(Dataset(spark, data_dir).raw("weather_cells"))
+    return estimates.grid_profile(Dataset(spark, data_dir, settings).raw("weather_cells"))
+
+
+def storage_dispatch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far a four-hour battery of a tenth of the mean load lifts low hours to half coverage."""
+    return flexibility.storage_dispatch(Dataset(spark, data_dir, settings).coverage())
+
+
+def demand_shift_schedule(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each day's load with up to a tenth moved, so that the residual load is as flat as can be."""
+    return flexibility.demand_shift_schedule(Dataset(spark, data_dir, settings).coverage())
+
+
+def buildout_scenarios(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Coverage, shortfall and surplus with up to three times the solar and the wind."""
+    return flexibility.buildout_scenarios(Dataset(spark, data_dir, settings).coverage())

@@ -7,7 +7,6 @@ from wattshed.cleaning.weather import BOX_EDGES, CELL, in_box
 from wattshed.errors import SettingsError
 from wattshed.functions.instants import utc_month
 from wattshed.functions.measures import cell_weight, finite
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.quality.strict import fail_on_any
 from wattshed.settings import Period
 from wattshed.sources.feeds import GRID_VARIABLES
@@ -61,7 +60,7 @@ def check_boxes(cells: DataFrame, boxes: DataFrame, strict: bool = False) -> Dat
     report = (
         cells.select(*CELL)
         .distinct()
-        .join(broadcast_if_small(boxes).alias("box"), "area_id")
+        .join(boxes.alias("box"), "area_id")
         .groupBy("box_id", "area_id", "region")
         .agg(
             F.count_if(inside).alias("n_cells"),

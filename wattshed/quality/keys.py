@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.cleaning.dimensions import UsedKeys
 from wattshed.cleaning.readings import MEASUREMENT, has_whole_key
 from wattshed.cleaning.weather import CELL_HOUR
 from wattshed.functions.measures import all_present
@@ -58,7 +59,23 @@ def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
         )
 
     found = union_all(violations(name, rows) for name, rows in tables.items())
-    fail_on_any(checkpoint(found), "duplicate keys or nulls in required columns")
+    fail_on_any(found, "duplicate keys or nulls in required columns")
+
+
+def require_foreign_keys(used: UsedKeys, dimensions: Mapping[str, DataFrame]) -> None:
+    """Fail if the facts use a key that its dimension lacks, without reading the facts again."""
+    wanted = {
+        "dim_datetime": used.instants,
+        "dim_region": used.feeds,
+        "dim_source": used.feeds.where("is_generation"),
+    }
+    orphans = union_all(
+        keys.join(dimensions[name], list(DIMENSIONS[name].key), "left_anti").select(
+            F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("finding")
+        )
+        for name, keys in wanted.items()
+    )
+    fail_on_any(orphans, "keys of the facts that their dimension lacks")
 
 
 def _key_parts(key_column: str) -> dict[str, Column]:

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame
 
 from wattshed.errors import DataQualityError, WattshedError
+from wattshed.sources.folders import checkpoint, fresh_folder
 
-MAX_NAMED_VIOLATIONS = 20
+N_EXAMPLES = 20
 
 
 def fail_on_any(
     violations: DataFrame, problem: str, error: type[WattshedError] = DataQualityError
 ) -> None:
-    """Raise if there is any violation, naming the first few."""
-    found = violations.take(MAX_NAMED_VIOLATIONS + 1)
-    if found:
-        named = "; ".join(str(row.asDict()) for row in found[:MAX_NAMED_VIOLATIONS])
-        more = "; and more" if len(found) > MAX_NAMED_VIOLATIONS else ""
-        raise error(f"{problem}: {named}{more}")
+    """If there is any violation, write them all to the shared folder and raise."""
+    found = checkpoint(violations)
+    if not found.isEmpty():
+        path = fresh_folder(found.sparkSession, "violations")
+        found.write.parquet(path)
+        fail_on_listed(found, path, problem, error)
+
+
+def fail_on_listed(
+    listed: DataFrame, path: str, problem: str, error: type[WattshedError] = DataQualityError
+) -> None:
+    """Raise if a stored table of violations has rows, with their number, its path and examples."""
+    if count := listed.count():
+        examples = "; ".join(str(row.asDict()) for row in listed.take(N_EXAMPLES))
+        raise error(f"{problem}: {count} in all, listed in {path} (such as {examples})")

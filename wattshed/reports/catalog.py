@@ -40,11 +40,15 @@ class ReportInputs:
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is computed, and which columns besides `area_id` identify its rows."""
+    """How a report is computed, and which columns besides `area_id` identify its rows.
+
+    One that is not on the dashboard may still be needed `for_headlines`.
+    """
 
     compute: Callable[[ReportInputs], DataFrame]
     keys: tuple[str, ...] = ()
     on_dashboard: bool = True
+    for_headlines: bool = False
 
 
 _SEASON = ("season",)
@@ -68,7 +72,7 @@ REPORTS = {
         lambda i: peaks.load_correlation_by_season(i.view), _SEASON
     ),
     "summer_daily_peak_coincidence": Report(
-        lambda i: peaks.daily_peak_coincidence(i.view), on_dashboard=False
+        lambda i: peaks.daily_peak_coincidence(i.view), on_dashboard=False, for_headlines=True
     ),
     "summer_hour_band": Report(lambda i: peaks.summer_hour_band(i.view), ("hour_band",)),
     "stress_overall": Report(lambda i: stress.overall(i.flagged)),

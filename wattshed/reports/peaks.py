@@ -19,6 +19,11 @@ def _summer(view: DataFrame) -> DataFrame:
     return view.where(F.col("season") == "summer")
 
 
+def complete_summer_rows(view: DataFrame) -> DataFrame:
+    """The only rows that `summer_peaks` reads."""
+    return _summer(view).where(all_present(*POWER_COLUMNS))
+
+
 def _load_correlations() -> list[Column]:
     return [
         pearson("solar_mw", "load_mw").alias("corr_solar_load"),
@@ -31,7 +36,7 @@ def summer_peaks(view: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
 
     A peak is defined by percent rank, so equal loads share a class and a flat load has no peak.
     """
-    rows = _summer(view).where(all_present(*POWER_COLUMNS))
+    rows = complete_summer_rows(view)
     limit = {"limit": upper_tail_limit("load_mw", thresholds.peak_load_quantile)}
     is_peak = F.col("load_mw") > F.col("limit")[0]
     compared = {

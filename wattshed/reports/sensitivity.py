@@ -1,6 +1,6 @@
 """How closely output follows the weather. Every function takes the hourly weather view."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT
@@ -13,7 +13,7 @@ from wattshed.settings import Thresholds
 # For each source, the weather column that drives it and its output column.
 WEATHER_AND_OUTPUT = {"solar": ("ssrd_w_m2", "solar_mw"), "wind": ("wind_speed_ms", "wind_mw")}
 
-_RANKED_COLUMNS = {
+RANKED_COLUMNS = {
     "solar_rank": "solar_mw",
     "ssrd_rank": "ssrd_w_m2",
     "wind_rank": "wind_mw",
@@ -32,12 +32,23 @@ def per_source(hourly: DataFrame) -> DataFrame:
     )
 
 
-def weather_ranks(hourly: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    """Every hour's rank by each of its four values; by default all areas are pooled."""
-    rankings = {name: Ranking(comparable(value), within) for name, value in _RANKED_COLUMNS.items()}
+def weather_ranks(hourly: DataFrame) -> DataFrame:
+    """Every hour's rank by each of its four values, among the hours of all areas."""
+    rankings = {name: Ranking(comparable(value)) for name, value in RANKED_COLUMNS.items()}
     return ranks(hourly, INSTANT, rankings)
 
 
+def with_ranks_in_area(hourly: DataFrame) -> DataFrame:
+    """Add the same four ranks within each area. The calendar bounds an area's hours."""
+    area = Window.partitionBy("area_id")
+    return hourly.withColumns(
+        {
+            name: F.rank().over(area.orderBy(comparable(value).asc_nulls_last())).cast("long")
+            for name, value in RANKED_COLUMNS.items()
+        }
+    )
+
+
 def _linear_measures(thresholds: Thresholds) -> list[Column]:
     # Nights agree trivially at zero and inflate the plain correlation.
     by_day = F.when(F.col("ssrd_w_m2") > thresholds.daytime_ssrd_w_m2, F.col("ssrd_w_m2"))
@@ -55,19 +66,14 @@ def overall(hourly: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFra
     The rank correlations are not textbook Spearman: ties take the lowest rank rather than the
     average, and nulls are ranked last rather than dropped.
     """
-    linear = hourly.groupBy("area_id").agg(
+    measures = (
         *_linear_measures(thresholds),
         pearson("wind_mw", F.pow("wind_speed_ms", 3)).alias("corr_wind_speed_cubed"),
+        pearson("solar_rank", "ssrd_rank").alias("spearman_solar_ssrd"),
+        pearson("wind_rank", "speed_rank").alias("spearman_wind_speed"),
     )
-    by_rank = (
-        weather_ranks(hourly, within=("area_id",))
-        .groupBy("area_id")
-        .agg(
-            pearson("solar_rank", "ssrd_rank").alias("spearman_solar_ssrd"),
-            pearson("wind_rank", "speed_rank").alias("spearman_wind_speed"),
-        )
-    )
-    return linear.join(by_rank, "area_id", "left").select(
+    summary = with_ranks_in_area(hourly).groupBy("area_id").agg(*measures)
+    return summary.select(
         "area_id",
         "n_hours",
         "corr_solar_ssrd",

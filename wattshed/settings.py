@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -86,15 +88,30 @@ class Settings:
         """The period as UTC days, which is how weather is published."""
         return self.period.bounds("UTC")
 
+    def to_dict(self) -> dict:
+        """Plain values that can be stored as JSON."""
+        dates = {name: day.isoformat() for name, day in asdict(self.period).items()}
+        return {**asdict(self), "period": dates}
+
+    @classmethod
+    def from_dict(cls, values: Mapping) -> Settings:
+        """The inverse of `to_dict`; what is left out keeps its default."""
+        values = dict(values)
+        dates = dict(values.pop("period", {}))
+        period = Period(**{name: date.fromisoformat(str(day)) for name, day in dates.items()})
+        return cls(period=period, thresholds=Thresholds(**values.pop("thresholds", {})), **values)
+
+    @classmethod
+    def from_notes(cls, notes: Mapping) -> Settings:
+        """The settings that were committed to a store, among its other notes."""
+        return cls.from_dict({name: notes[name] for name in cls().to_dict() if name in notes})
+
     @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
+    def from_toml(cls, path: str | Traversable) -> Settings:
         """Read `time_zone`, `[period]` and `[thresholds]`; what is left out keeps its default."""
         try:
-            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-            dates = dict(values.pop("period", {}))
-            period = Period(**{name: date.fromisoformat(str(day)) for name, day in dates.items()})
-            thresholds = Thresholds(**values.pop("thresholds", {}))
-            return cls(period=period, thresholds=thresholds, **values)
+            file = Path(path) if isinstance(path, str) else path
+            return cls.from_dict(tomllib.loads(file.read_text(encoding="utf-8")))
         except (OSError, TypeError, ValueError) as error:
             raise SettingsError(f"bad settings in {path}: {error}") from error
 

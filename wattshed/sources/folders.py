@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.errors import SettingsError
+from wattshed.errors import ConcurrentWriteError, SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -36,11 +37,15 @@ class Folder:
         """Whether the entry is a single file."""
         return self._fs.isFile(self._entry(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """Sorted names inside a subfolder; none if it is absent."""
-        if not self.exists(name):
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted entries that match a glob. They reach Python as one text, not call by call."""
+        found = self._fs.globStatus(self._entry(pattern))
+        if not found:
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry(name)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob; Hadoop sorts, so only that one reaches Python."""
@@ -55,6 +60,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry to a name that is not taken."""
+        self._fs.mkdirs(self._entry(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._entry(name), self._entry(target)):
+            raise ConcurrentWriteError(f"{name} could not be moved to {self.path_of(target)}")
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small text file appear whole, unless the name is taken. Says whether it did."""
         draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
@@ -97,7 +108,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: far smaller, and readers take only the columns they need."""
+    """Like `checkpoint`, but as Parquet, which is far smaller and read column by column."""
     path = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -33,6 +33,7 @@ from wattshed.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 _COMMITS = "_commits"
 _PARTITION_COLUMN = "part"
 _UNPARTITIONED = ""
+_FILES = "part-*"
 
 # Appends are merged this many at a time, and so are their merged folders in turn. A row is thus
 # rewritten only once per tier, while a partition's folders stay few.
@@ -45,7 +46,8 @@ class Table:
 
     `partition` gives each row a label of few distinct values, such as its month; a partition is
     the unit that can be read or replaced alone. Each file is sorted by `order`, which takes no
-    shuffle unless the order must also hold `across_files`.
+    shuffle unless the order must also hold `across_files`. When appends are merged, `thin_out` may
+    drop the rows that others among them have made obsolete.
     """
 
     name: str
@@ -53,6 +55,7 @@ class Table:
     partition: Callable[[], Column] | None = None
     order: tuple[str, ...] = ()
     across_files: bool = False
+    thin_out: Callable[[DataFrame], DataFrame] | None = None
 
     def fully_sorted(self) -> Table:
         """The same table with its order holding across files."""
@@ -80,6 +83,7 @@ class _Part(NamedTuple):
     partition: str
     subfolder: str
     tier: int
+    n_files: int = 1
 
 
 class Store:
@@ -110,9 +114,10 @@ class Store:
         return table.name in self._parts
 
     def is_intact(self, table: Table) -> bool:
-        """Whether the table was written and none of its folders was removed or emptied since."""
+        """Whether the table was written and none of its files was removed since."""
         return self.has(table) and all(
-            self._folder.last_match(f"{part.subfolder}/part-*") for part in self._parts_of(table)
+            len(self._folder.matches(f"{part.subfolder}/{_FILES}")) >= part.n_files
+            for part in self._parts_of(table)
         )
 
     def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
@@ -178,17 +183,21 @@ class Store:
             raise ConcurrentWriteError(f"another writer changed {self._folder.path}; run again")
         self.version, self.notes = state["version"], state["notes"]
 
-    def superseded(self, table: Table) -> list[str]:
-        """The table's folders that hold no current file, for a retention job to expire.
+    def superseded(self) -> list[str]:
+        """The folders that hold no current file of any table, for a retention job to expire.
 
         Folders of a write that is still under way are not listed.
         """
-        in_use = {part.subfolder.split("/")[1] for part in self._parts_of(table)}
-        return [
-            self._folder.path_of(f"{table.name}/{name}")
-            for name in self._folder.names_in(table.name)
-            if name not in in_use and int(name[1:].partition("-")[0]) <= self.version
-        ]
+        in_use = {part.subfolder for parts in self._parts.values() for part in parts}
+        partly_in_use = {subfolder.rpartition("/")[0] for subfolder in in_use}
+        unused = []
+        for name in self._parts:
+            for write in self._folder.matches(f"{name}/v[0-9]*-*"):
+                if write in partly_in_use:
+                    unused += self._folder.matches(f"{write}/{_PARTITION_COLUMN}=*")
+                elif int(write.removeprefix(f"{name}/v").partition("-")[0]) <= self.version:
+                    unused.append(write)
+        return [self._folder.path_of(name) for name in sorted(set(unused) - in_use)]
 
     def _parts_of(self, table: Table, partitions: Collection[str] | None = None) -> list[_Part]:
         if not self.has(table):
@@ -209,14 +218,12 @@ class Store:
     ) -> Written:
         subfolder = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         _save(table, rows, self._folder.path_of(subfolder))
-        added = [_Part(_UNPARTITIONED, subfolder, tier)]
-        if table.partition:
-            prefix = f"{_PARTITION_COLUMN}="
-            added = [
-                _Part(name.removeprefix(prefix), f"{subfolder}/{name}", tier)
-                for name in self._folder.names_in(subfolder)
-                if name.startswith(prefix)
-            ]
+        pattern = f"{subfolder}/*/{_FILES}" if table.partition else f"{subfolder}/{_FILES}"
+        n_files = Counter(file.rpartition("/")[0] for file in self._folder.matches(pattern))
+        added = [
+            _Part(folder.partition(f"/{_PARTITION_COLUMN}=")[2], folder, tier, count)
+            for folder, count in n_files.items()
+        ]
         kept = set(self._parts.get(table.name, ())) - set(replaced)
         self._parts[table.name] = sorted([*kept, *added])
         self._schemas[table.name] = rows.schema.jsonValue()
@@ -230,7 +237,8 @@ class Store:
             crowded = [part for part in parts if counts[part.partition] >= FOLDERS_PER_TIER]
             if not crowded:
                 return
-            self._write(table, self._load(table, crowded), crowded, tier + 1)
+            rows = self._load(table, crowded)
+            self._write(table, table.thin_out(rows) if table.thin_out else rows, crowded, tier + 1)
 
 
 def _save(table: Table, rows: DataFrame, path: str) -> None:

@@ -24,10 +24,9 @@ from wattshed.cleaning.readings import (
 from wattshed.dataset import Dataset
 from wattshed.functions.instants import HOUR, slot_start
 from wattshed.jobs import series_ingest
-from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
+from wattshed.jobs.incremental import IncrementalView, LiveTable
 from wattshed.operators.columns import union_all
-from wattshed.operators.joins import as_lookup, broadcast_if_small
-from wattshed.operators.versions import VERSION, newest
+from wattshed.operators.versions import VERSION
 from wattshed.reports.stress import breaches_limits, historical_limits
 from wattshed.settings import DEFAULTS, Bounds, Settings
 from wattshed.sources.feeds import KINDS, SOURCES, Feeds
@@ -35,13 +34,12 @@ from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store, Table
 from wattshed.streaming.runner import StreamJob
 
-LOAD = monthly_table("fact_load", "datetime_utc")
-HOURLY_GENERATION = monthly_table("hourly_generation", "hour_utc")
-COVERAGE = monthly_table("coverage", "datetime_utc")
-ALERTS = monthly_table("stress_alerts", "datetime_utc")
+LOAD = LiveTable("fact_load", INSTANT)
+HOURLY_GENERATION = LiveTable("hourly_generation", ("area_id", "hour_utc"))
+COVERAGE = LiveTable("coverage", INSTANT)
+ALERTS = LiveTable("stress_alerts", INSTANT)
 LIMITS = Table("stress_limits")
 
-_LOG = monthly_log("readings", "datetime_utc")
 _LOGGED_COLUMNS = (*MEASUREMENT, *VERSION, "measured_mw")
 
 
@@ -56,21 +54,12 @@ def series_file_job(feeds: Feeds) -> StreamJob:
 
 
 def load_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep `LOAD` current. Its rows carry their version, so older readings never displace them."""
-    areas = feeds.read("areas")
-
-    def upsert(store: Store, batch: DataFrame) -> None:
-        arrived = load_fact(admit(batch, areas, settings.local_bounds), with_version=True)
-        if not store.has(LOAD):
-            store.append(LOAD, arrived)
-            return
-        arrived = checkpoint(arrived)
-        months, instants = LOAD.partitions_of(arrived), as_lookup(arrived.select(*INSTANT))
-        rivals = store.read(LOAD, months).join(instants, list(INSTANT), "left_semi")
-        winners = newest(rivals.unionByName(arrived), INSTANT, ["region", "load_mw", "dayahead_mw"])
-        store.upsert(LOAD, winners.select(arrived.columns), instants, months)
-
-    return StreamJob(reading_stream(feeds, ["load"]), upsert)
+    """Keep `LOAD` current. Its rows name the reading that they come from."""
+    admitted = admit(reading_stream(feeds, ["load"]), feeds.read("areas"), settings.local_bounds)
+    load = IncrementalView(LOAD, lambda log: load_fact(log, with_version=True))
+    return StreamJob(
+        admitted.select(*_LOGGED_COLUMNS, "dayahead_mw", "coverage_region"), load.absorb
+    )
 
 
 def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
@@ -82,7 +71,7 @@ def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> Stream
 
     admitted = admit(reading_stream(feeds, SOURCES), areas, settings.local_bounds)
     stream = admitted.select(*_LOGGED_COLUMNS, slot_start("datetime_utc", HOUR).alias("hour_utc"))
-    hours = IncrementalView(_LOG, HOURLY_GENERATION, ("area_id", "hour_utc"), hourly_means)
+    hours = IncrementalView(HOURLY_GENERATION, hourly_means)
     return StreamJob(stream, hours.absorb)
 
 
@@ -97,7 +86,7 @@ def _coverage_of(log: DataFrame) -> DataFrame:
 
 def coverage_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep `COVERAGE` current; load, solar and wind of an instant may arrive any time apart."""
-    coverage = IncrementalView(_LOG, COVERAGE, INSTANT, _coverage_of)
+    coverage = IncrementalView(COVERAGE, _coverage_of)
     return StreamJob(_whole_area_stream(feeds, settings.local_bounds), coverage.absorb)
 
 
@@ -123,11 +112,11 @@ def alert_job(
     def alerts(log: DataFrame) -> DataFrame:
         return (
             views.covered(_coverage_of(log))
-            .join(broadcast_if_small(limits), "area_id")
+            .join(limits, "area_id")
             .where(breaches_limits())
             .select(*INSTANT, "load_mw", "renewable_mw", "load_limit_mw", "renewable_limit_mw")
         )
 
     start, end = settings.local_bounds
-    standing = IncrementalView(_LOG, ALERTS, INSTANT, alerts)
+    standing = IncrementalView(ALERTS, alerts)
     return StreamJob(_whole_area_stream(feeds, (max(start, live_from), end)), standing.absorb)

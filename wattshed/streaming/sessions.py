@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wattshed.cleaning.readings import parsed_once
 from wattshed.functions.instants import DAY, slot_start
 from wattshed.functions.measures import all_present
-from wattshed.jobs.incremental import IncrementalView, monthly_table
+from wattshed.jobs.incremental import IncrementalView, LiveTable
 from wattshed.operators.sequences import as_runs, at_most_apart, join_runs
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store
@@ -22,8 +22,7 @@ MAX_SILENCE = timedelta(minutes=60)
 
 _FEED = ("kind", "area_id")
 _FEED_DAY = (*_FEED, "day_utc")
-_INSTANTS = monthly_table("delivered_instants", "day_utc")
-_PIECES = monthly_table("session_pieces", "day_utc")
+_PIECES = LiveTable("session_pieces", _FEED_DAY)
 
 
 def _pieces_of(instants: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def _pieces_of(instants: DataFrame) -> DataFrame:
 
 def session_job(feeds: Feeds) -> StreamJob:
     """Keep the session pieces current; `read_sessions` puts them together."""
-    pieces = IncrementalView(_INSTANTS, _PIECES, _FEED_DAY, _pieces_of)
+    pieces = IncrementalView(_PIECES, _pieces_of)
     delivered = (
         parsed_once(reading_stream(feeds))
         .where(all_present("datetime_utc", "measured_mw"))
@@ -44,5 +43,5 @@ def session_job(feeds: Feeds) -> StreamJob:
 
 def read_sessions(store: Store) -> DataFrame:
     """One row per session. A feed has at most 24 pieces a day, however many rows it sends."""
-    sessions = join_runs(store.read(_PIECES), _FEED, at_most_apart(MAX_SILENCE))
+    sessions = join_runs(_PIECES.read(store), _FEED, at_most_apart(MAX_SILENCE))
     return sessions.withColumnRenamed("n_rows", "n_instants")

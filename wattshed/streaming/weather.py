@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.weather import box_means_of_raw, relevant_cells
-from wattshed.jobs.incremental import IncrementalView, monthly_log, monthly_table
+from wattshed.jobs.incremental import IncrementalView, LiveTable
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.streaming.runner import StreamJob
 
-REGIONAL_WEATHER = monthly_table("regional_weather", "datetime_utc")
-
-_LOG = monthly_log("cells", "datetime_utc")
+REGIONAL_WEATHER = LiveTable("regional_weather", INSTANT)
 
 
 def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
@@ -22,5 +20,5 @@ def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJ
         return box_means_of_raw(log.withColumnRenamed("datetime_utc", "valid_time"), boxes)
 
     cells = relevant_cells(feeds.stream("weather_cells"), boxes, settings.utc_bounds)
-    regional = IncrementalView(_LOG, REGIONAL_WEATHER, INSTANT, series)
+    regional = IncrementalView(REGIONAL_WEATHER, series)
     return StreamJob(cells.withColumnRenamed("valid_time", "datetime_utc"), regional.absorb)

@@ -10,10 +10,11 @@ from wattshed.cleaning.views import covered
 from wattshed.functions.instants import HOUR, QUARTER_HOUR, seconds
 from wattshed.functions.local_time import in_evening_peak
 from wattshed.functions.measures import clamp, comparable, energy_mwh, residual_load
-from wattshed.operators.columns import one_row_each
+from wattshed.operators.columns import one_row_each, union_all
 from wattshed.operators.order_statistics import quantiles, summarise
 from wattshed.operators.ranking import Ranking, percent_ranks, top_rows
 from wattshed.operators.sequences import at_most_apart, find_runs, over_time_range
+from wattshed.sources.feeds import KINDS
 from wattshed.sources.folders import checkpoint
 
 RAMP_HORIZONS_MINUTES = (15, 60, 180)
@@ -111,28 +112,37 @@ def winter_evening_flex_need(view: DataFrame, target: float = TARGET_COVERAGE) -
 
 
 def risk_index(view: DataFrame) -> DataFrame:
-    """A strain score from 0 to 100 for every quarter-hour with coverage.
+    """A strain score from 0 to 100 for every row of the coverage view.
 
     The score is the share of load left uncovered, times a pressure that is mostly the residual
     load's percent rank in its own area and partly its rise over the past hour. So it compares areas
-    of any size, shrugs off spikes, and is 0 whenever solar and wind cover the load.
+    of any size, shrugs off spikes, and is 0 whenever solar and wind cover the load or there is
+    none.
+
+    If the rise is unknown, the rank alone is the pressure. If load, solar or wind is missing, the
+    score is null and `unscored_because` names the first of them.
     """
 
     def past_hour(in_time: WindowSpec) -> dict[str, Column]:
         return {"ramp_mw": F.col("residual_mw") - _residual_after(-HOUR, in_time)}
 
-    rows = checkpoint(
-        over_time_range(_residuals(view, "load_mw"), ["area_id"], "datetime_utc", HOUR, past_hour)
-    )
+    reasons = (F.when(F.col(f"{kind}_mw").isNull(), f"missing_{kind}") for kind in KINDS)
+    reason, load = F.coalesce(*reasons).alias("unscored_because"), F.col("load_mw")
+    residuals = view.select(*INSTANT, load, residual_load().alias("residual_mw"), reason)
+    rows = checkpoint(over_time_range(residuals, ["area_id"], "datetime_utc", HOUR, past_hour))
+    is_scored = F.col("unscored_because").isNull()
+    known = rows.where(is_scored).drop("unscored_because")
+
     ranking = {"residual_pct": Ranking(comparable("residual_mw"), within=("area_id",))}
-    uncovered = clamp(F.col("residual_mw") / F.abs("load_mw"), 0, 1)
-    ramp = clamp(F.zeroifnull("ramp_mw") / F.abs("load_mw") / FULL_RAMP_SHARE, 0, 1)
+    uncovered = F.when(load > 0, clamp(F.col("residual_mw") / load, 0, 1)).otherwise(0.0)
+    ramp = F.coalesce(clamp(F.try_divide("ramp_mw", load) / FULL_RAMP_SHARE, 0, 1), "residual_pct")
     pressure = F.col("residual_pct") * (1 - RAMP_WEIGHT) + ramp * RAMP_WEIGHT
     level = F.coalesce(
-        *(F.when(F.col("risk_index") >= low, name) for name, low in RISK_LEVELS.items())
+        *(F.when(comparable("risk_index") >= low, name) for name, low in RISK_LEVELS.items())
     )
-    return (
-        percent_ranks(rows, rows.columns, ranking)
+    scored = (
+        percent_ranks(known, known.columns, ranking)
         .withColumns({"uncovered_share": uncovered, "risk_index": 100 * uncovered * pressure})
         .withColumn("risk_level", level)
     )
+    return union_all([scored, rows.where(~is_scored)])

@@ -72,9 +72,21 @@ def _summarise_meeting(areas: pd.DataFrame, min_shared_days: int) -> pd.DataFram
     for row, days, coverage in zip(values, areas["days"], areas["coverage"]):
         row[np.searchsorted(calendar, days)] = coverage
 
-    shared, correlation = _correlate_on_shared_days(values, min_shared_days)
-    faces = areas["other"].to_numpy()[:, None] == areas["block"].to_numpy()
-    is_partner = faces & (ids[:, None] != ids) & ~np.isnan(correlation)
+    low = (areas["block"] <= areas["other"]).to_numpy()
+    high = (areas["block"] >= areas["other"]).to_numpy()
+    if not (low.any() and high.any()):
+        return pd.DataFrame()
+    shared, correlation = _correlate_on_shared_days(values[low], values[high], min_shared_days)
+    summaries = [_summarise_side(ids[low], ids[high], shared, correlation)]
+    if not low.all():
+        summaries.append(_summarise_side(ids[high], ids[low], shared.T, correlation.T))
+    return pd.concat(summaries)
+
+
+def _summarise_side(
+    ids: np.ndarray, other_ids: np.ndarray, shared: np.ndarray, correlation: np.ndarray
+) -> pd.DataFrame:
+    is_partner = (ids[:, None] != other_ids) & ~np.isnan(correlation)
     best = np.where(is_partner, correlation.round(_TIE_DECIMALS), np.inf).argmin(axis=1)
     rows = np.arange(len(ids))
     return pd.DataFrame(
@@ -82,31 +94,48 @@ def _summarise_meeting(areas: pd.DataFrame, min_shared_days: int) -> pd.DataFram
             "area_id": ids,
             "n_partners": is_partner.sum(axis=1),
             "correlation_sum": correlation.sum(axis=1, where=is_partner),
-            "best_area_id": ids[best],
+            "best_area_id": other_ids[best],
             "best_correlation": correlation[rows, best],
             "n_shared_days": shared[rows, best].astype("int64"),
         }
     )
 
 
-def _correlate_on_shared_days(values: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and Pearson correlation of every two rows; NaN marks what is absent."""
-    present = (~np.isnan(values)).astype(float)
-    centred = np.nan_to_num(values - np.nanmedian(values, axis=1, keepdims=True))
-    shared, sums, squares = present @ present.T, centred @ present.T, centred**2 @ present.T
+def _correlate_on_shared_days(
+    left: np.ndarray, right: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and Pearson correlation of each left with each right row; NaN is absent."""
+    has_left, has_right = (~np.isnan(side) * 1.0 for side in (left, right))
+    shared = has_left @ has_right.T
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread = squares - sums**2 / shared
-        correlation = (centred @ centred.T - sums * sums.T / shared) / np.sqrt(spread * spread.T)
-    correlation[shared < min_days] = np.nan
-
-    noise = NOISE * np.nanmax(values**2, axis=1, keepdims=True)
-    doubtful = (shared >= min_days) & (spread <= _ILL_CONDITIONED * squares + noise)
-    for i, j in np.argwhere(doubtful):
-        correlation[i, j] = correlation[j, i] = _correlate_directly(values[[i, j]])
+        x, x_sums, x_spread, x_doubt = _moments(left, has_right, shared)
+        y, y_sums, y_spread, y_doubt = (part.T for part in _moments(right, has_left, shared.T))
+        correlation = (x @ y - x_sums * y_sums / shared) / np.sqrt(x_spread * y_spread)
+    is_defined = (shared >= min_days) & _varies(left)[:, None] & _varies(right)
+    correlation[~is_defined] = np.nan
+
+    doubtful = is_defined & (x_doubt | y_doubt)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _correlate_directly(left[row], right[doubtful[row]])
     return shared, correlation
 
 
-def _correlate_directly(pair: np.ndarray) -> float:
-    pair = pair[:, ~np.isnan(pair).any(axis=0)]
-    is_constant = np.ptp(pair, axis=1) <= NOISE * np.abs(pair).max(axis=1)
-    return np.nan if is_constant.any() else np.corrcoef(pair)[0, 1]
+def _moments(values: np.ndarray, has_other: np.ndarray, shared: np.ndarray) -> list[np.ndarray]:
+    """The centred rows; per partner their sum and spread, and whether that spread is in doubt."""
+    centred = np.nan_to_num(values - np.nanmedian(values, axis=1, keepdims=True))
+    sums, squares = centred @ has_other.T, centred**2 @ has_other.T
+    spread, noise = squares - sums**2 / shared, NOISE * np.nanmax(values**2, axis=1, keepdims=True)
+    return [centred, sums, spread, spread <= _ILL_CONDITIONED * squares + noise]
+
+
+def _varies(rows: np.ndarray) -> np.ndarray:
+    extent = np.nanmax(rows, axis=1) - np.nanmin(rows, axis=1)
+    return extent > NOISE * np.nanmax(np.abs(rows), axis=1)
+
+
+def _correlate_directly(row: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """One row against several, each pair centred on its own shared days."""
+    sides = np.where(np.isnan(partners), np.nan, row), np.where(np.isnan(row), np.nan, partners)
+    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in sides)
+    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where(_varies(sides[0]) & _varies(sides[1]), scale, np.nan)

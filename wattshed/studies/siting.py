@@ -8,7 +8,6 @@ from wattshed.functions.instants import within
 from wattshed.functions.local_time import local_season
 from wattshed.functions.measures import all_present, watts
 from wattshed.functions.statistics import pearson, share
-from wattshed.operators.joins import broadcast_if_small
 from wattshed.operators.order_statistics import quantiles, summarise
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.folders import checkpoint
@@ -22,7 +21,7 @@ def cell_output_correlation(
     """Per cell of a known area: how well its weather explains the whole area's solar and wind."""
     output = hourly_output.withColumnRenamed("datetime_utc", "valid_time")
     return (
-        cells.join(broadcast_if_small(areas.select("area_id")), "area_id", "left_semi")
+        cells.join(areas.select("area_id"), "area_id", "left_semi")
         .join(output, ["area_id", "valid_time"], "left")
         .groupBy(*CELL)
         .agg(
