@@ -43,7 +43,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFra
 
 
 def unpack_rows(rows: DataFrame, **added: Column) -> DataFrame:
-    """The fields of the struct `row` as columns, and further ones that replace any of their name."""
+    """The fields of the struct `row` as columns, and more that replace any of their name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     own = (F.col("row")[name].alias(name) for name in names)
     return rows.select(*own, *(value.alias(name) for name, value in added.items()))
