@@ -1,14 +1,17 @@
 import pytest
 
 from tests import builders as b
-from tests.helpers import assert_same_rows, assert_same_table, only_row, run_duckdb, utc
+from tests.helpers import assert_same_rows, assert_same_table, only_row, records, run_duckdb, utc
 from wattshed import Dataset
 from wattshed.cli import STREAMS, main
 from wattshed.jobs.analysis import load_analysis
-from wattshed.jobs.refresh import Home
+from wattshed.jobs.quality_gate import FAULTS
+from wattshed.jobs.refresh import Home, Refresh
 from wattshed.jobs.warehouse import Warehouse
+from wattshed.jobs.weather_ingest import SERIES
 from wattshed.plans.statements import duckdb_sql
 from wattshed.reports.headlines import refresh_summary
+from wattshed.sources.feeds import GRID_VARIABLES, Feeds
 from wattshed.sources.store import Store
 from wattshed.streaming.electricity import LOAD
 
@@ -24,6 +27,8 @@ def test_resumed_refresh_lands_nothing_twice_and_gives_the_same_rows(spark, odd_
 
     summary = refresh_summary(load_analysis(spark, home.reports, home.warehouse).reports)
     assert_same_table(summary.toArrow(), run_duckdb(duckdb_sql("end_to_end_refresh"), odd_dir))
+    faults = Store(spark, home.faults).read(FAULTS).drop("detail", "raw_line")
+    assert_same_table(faults.toArrow(), run_duckdb(duckdb_sql("ingest_quality_gate"), odd_dir))
 
 
 def test_stage_without_its_input_exits_with_1(odd_dir, tmp_path, caplog):
@@ -56,7 +61,7 @@ def test_query_is_saved_but_never_over_an_existing_folder(spark, odd_dir, tmp_pa
 def test_warehouse_is_built_from_feeds_and_answers_sql(spark, tmp_path):
     feeds = b.write_feeds(tmp_path / "feeds", load_readings=[b.load("2024-07-06T10:00:00", 80)])
     home, report, result = Home(str(tmp_path)), tmp_path / "scaled.sql", str(tmp_path / "result")
-    assert main(["build", feeds, home.root]) == 0
+    assert main(["build", feeds, home.root, "--no-history"]) == 0
     assert only_row(Warehouse(spark, home.warehouse).coverage())["load_mw"] == 80
     report.write_text("SELECT load_mw * :factor AS mw, :label AS label FROM fact_load")
     parameters = ["--param", "factor=0.5", "--param", "label=half"]
@@ -67,7 +72,7 @@ def test_warehouse_is_built_from_feeds_and_answers_sql(spark, tmp_path):
 def test_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
     assert main(["stream", "load", odd_dir, str(tmp_path)]) == 0
     live = Store(spark, Home(str(tmp_path)).live("load"))
-    assert live.read(LOAD).count() == Dataset(spark, odd_dir).load().count()
+    assert LOAD.read(live).count() == Dataset(spark, odd_dir).load().count()
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -76,9 +81,61 @@ def test_every_stream_can_be_started(spark, tmp_path, job):
     assert "last_batch" in Store(spark, Home(str(tmp_path)).live(job)).notes
 
 
-def test_merge_takes_only_the_readings_fetched_since(spark, tmp_path):
-    late = b.solar("2024-07-06T10:15:00", 2, fetched_at=utc("2025-01-01T00:00:00"))
-    feeds = b.write_feeds(tmp_path / "in", solar_readings=[b.solar("2024-07-06T10:00:00", 1), late])
-    changes = str(tmp_path / "changes")
-    assert main(["merge", feeds, str(tmp_path), "--since", "2025-01-01", "--output", changes]) == 0
-    assert only_row(spark.read.parquet(changes))["new_mw"] == 2
+def test_merged_correction_reaches_sql_on_the_warehouse(spark, tmp_path):
+    noon, home, report = "2024-07-06T10:00:00", str(tmp_path), tmp_path / "wind.sql"
+    parts = [b.wind(noon, 10, gridconnectiontype="Tso"), b.wind(noon, 5, gridconnectiontype="Dso")]
+    feeds = b.write_feeds(tmp_path / "in", wind_readings=parts)
+    merge = ["merge", feeds, home, "--since", "2026-02-01", "--output", f"{home}/changes"]
+    assert main(merge) == 1
+    assert main(["build", feeds, home]) == 0
+    late = b.wind(noon, 7, gridconnectiontype="Dso", fetched_at=utc("2026-02-01T00:00:00"))
+    b.add_file(feeds, "wind_readings", [late, b.wind(noon, 100, gridconnectiontype="Too early")])
+    assert main(merge) == 0
+    changes = spark.read.parquet(f"{home}/changes").select("action", "old_mw", "new_mw")
+    assert list(map(tuple, changes.collect())) == [("updated", 15, 17)] * 2
+    report.write_text("SELECT DISTINCT measured_mw FROM fact_generation")
+    assert main(["sql", str(report), home, "--output", f"{home}/wind"]) == 0
+    assert only_row(spark.read.parquet(f"{home}/wind")) == {"measured_mw": 17}
+
+    (tmp_path / "utc.toml").write_text('time_zone = "UTC"')
+    assert main(["sql", str(report), home, "--settings", f"{home}/utc.toml"]) == 2
+
+
+def test_query_follows_the_period_of_its_settings(spark, tmp_path):
+    loads = [b.load("2024-07-06T10:00:00", 1), b.load("2019-07-06T10:00:00", 2)]
+    feeds, settings = b.write_feeds(tmp_path / "in", load_readings=loads), tmp_path / "old.toml"
+    settings.write_text("[period]\nstart = 2019-01-01\nend = 2019-12-31\n")
+    options = ["--settings", str(settings), "--output", str(tmp_path / "load")]
+    assert main(["query", "clean_load", feeds, *options]) == 0
+    assert only_row(spark.read.parquet(str(tmp_path / "load")))["load_mw"] == 2
+
+
+def test_strict_run_stops_at_faults_until_later_downloads_mend_them(spark, tmp_path, caplog):
+    # The second data line is corrupted on purpose.
+    body = "datetime,totalload\n2024-01-01T00:00:00Z,1\nyesterday,2\n"
+    feeds = b.write_feeds(
+        tmp_path / "in",
+        region_boxes=[b.box("Far north", (61, 3, 59, 5))],
+        series_files=[b.series_file(1, body)],
+        grid_archives=[b.archive(1, [b.grid(name) for name in GRID_VARIABLES])],
+    )
+    home = Home(str(tmp_path))
+    assert main(["refresh", feeds, home.root, "--strict"]) == 1
+    listed = Store(spark, home.faults)
+    assert f"2 in all, listed in {listed.locations(FAULTS)[0]}" in caplog.text
+    faults = [(row["fault"], row["raw_line"]) for row in records(listed.read(FAULTS), "fault")]
+    assert faults == [("bad_line", "yesterday,2"), ("empty_box", None)]
+    assert not Store(spark, home.weather).has(SERIES) and Store(spark, home.warehouse).version == 0
+
+    northern = [b.grid(name, latitudes=[60.0]) for name in GRID_VARIABLES]
+    b.add_file(feeds, "series_files", [b.series_file(2, "datetime\n", 1, forced=True)])
+    b.add_file(feeds, "grid_archives", [b.archive(2, northern, 1, forced=True)])
+    assert records(Refresh(Feeds(spark, feeds), home, strict=True).land_and_check()) == []
+
+
+def test_one_bad_scenario_stops_a_comparison_before_any_work(odd_dir, tmp_path):
+    (tmp_path / "good.toml").write_text("")
+    (tmp_path / "bad.toml").write_text("[thresholds]\npeak_load_quantile = 2")
+    scenarios = [str(tmp_path / name) for name in ("good.toml", "bad.toml")]
+    assert main(["compare", odd_dir, str(tmp_path / "home"), *scenarios]) == 2
+    assert not (tmp_path / "home").exists()

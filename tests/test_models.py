@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import expected_frame, frame, lookup, records, utc
+from wattshed.errors import ModelWarning
 from wattshed.functions.instants import HOUR
 from wattshed.models import day_types, load_forecast, power_curve, regression, stress_risk, weibull
 from wattshed.plans import models
@@ -240,3 +241,31 @@ def test_few_distinct_days_give_few_types_with_stored_centres(spark, store):
     days = records(day_types.cluster_days(store, profiles), "date_local")
     assert [day["day_type"] for day in days] == [2, 1, 1]
     assert lookup(store.committed().read(day_types.CENTRES), "day_type", "n_days") == {1: 2, 2: 1}
+
+
+def test_models_say_when_they_run_into_a_limit(spark, store):
+    schema = "area_id long, wind_speed_ms double, actual_factor double"
+    storms = spark.createDataFrame([(1, 5.0, 0.2), (1, 45.0, 0.0), (1, 55.0, 0.0)], schema)
+    with pytest.warns(ModelWarning, match="1 training hours are faster than 50"):
+        power_curve.train(store, storms, max_speed_ms=50)
+
+    profiles = np.random.default_rng(0).random((40, 24)).tolist()
+    days = [(area, date(2024, 1, 1), profile, 0.5) for area, profile in enumerate(profiles)]
+    schema = "area_id long, date_local date, profile array<double>, mean_coverage double"
+    with pytest.warns(ModelWarning, match="KMeans used all 1 iterations"):
+        day_types.cluster_days(store, spark.createDataFrame(days, schema), max_iterations=1)
+
+
+def test_stress_model_says_when_it_is_unfitted_or_unsettled(spark, store):
+    rows = spark.range(20).select(
+        (F.col("id") * 10.0).alias("load_dayahead_mw"),
+        *(F.lit(5.0).alias(f"{source}_dayahead_mw") for source in ("solar", "wind")),
+        *(F.lit(100.0).alias(f"{side}_limit_mw") for side in ("load", "renewable")),
+        (F.col("id") >= 10).alias("is_stress"),
+    )
+    with pytest.warns(ModelWarning, match="used all 1 iterations"):
+        stress_risk.train(store, rows, max_iterations=1)
+    with pytest.warns(ModelWarning, match="not fitted"):
+        stress_risk.train(store, rows.where("is_stress"))
+    with pytest.warns(ModelWarning, match="not fitted"):
+        stress_risk.predict(store.committed(), rows)

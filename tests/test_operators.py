@@ -22,7 +22,7 @@ from wattshed.operators.order_statistics import (
     summarise,
     upper_tail_limit,
 )
-from wattshed.operators.ranking import Ranking, percent_ranks, ranks, top_rows
+from wattshed.operators.ranking import Ranking, percent_ranks, ranks, top_rows, with_buckets
 from wattshed.operators.versions import newest
 
 START = utc("2024-01-01T00:00:00")
@@ -242,10 +242,25 @@ def test_iteration_retires_finished_groups_and_fails_on_endless_ones(spark):
         until_done(start, count_up, max_passes=2)
 
 
-def test_only_checked_small_sides_are_broadcast(dataset_of, monkeypatch):
-    areas = dataset_of().areas
-    assert joins.broadcast_if_small(areas) is not areas
-    assert joins.broadcast_if_few(areas, joins.MAX_BROADCAST_ROWS) is not areas
-    assert joins.broadcast_if_few(areas, joins.MAX_BROADCAST_ROWS + 1) is areas
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 1)
-    assert joins.broadcast_if_small(areas) is areas
+def test_one_task_may_finish_a_graph_that_has_shrunk(spark):
+    chains = spark.range(300).where("id % 100 > 0").selectExpr("id AS node", "id - 1 AS neighbour")
+    found = lookup(connected_components(chains, max_edges_in_task=100), "node", "component")
+    assert sorted(found) == list(range(300))
+    assert len(set(found.values())) == 3
+    assert all(node // 100 == component // 100 for node, component in found.items())
+
+
+def test_only_checked_small_sides_are_broadcast(spark):
+    rows = spark.range(3)
+    assert joins.broadcast_if_few(rows, joins.MAX_BROADCAST_ROWS) is not rows
+    assert joins.broadcast_if_few(rows, joins.MAX_BROADCAST_ROWS + 1) is rows
+
+
+def test_values_within_a_thousandth_are_ranked_exactly_in_even_buckets(spark):
+    session, size = spark.newSession(), 40_000
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(size).withColumn("x", 10_000 + F.floor(F.col("id") / 2) * 20 / size)
+    largest = with_buckets(rows, ["x"]).groupBy("bucket").count().agg(F.max("count")).first()[0]
+    assert largest < size / 4
+    ranked = ranks(rows, ["id"], {"rank": Ranking(F.col("x"))})
+    assert ranked.where("rank = id - id % 2 + 1").count() == size

@@ -1,11 +1,13 @@
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.helpers import lookup, only_row, records, utc
 from wattshed import Settings
-from wattshed.cleaning.dimensions import all_dimensions
+from wattshed.cleaning.dimensions import UsedKeys, all_dimensions, observed_in_facts
 from wattshed.errors import DataQualityError, SettingsError
 from wattshed.quality import audits, grid, keys
 
@@ -40,6 +42,24 @@ def test_strict_box_check_names_the_empty_box(dataset_of):
         grid.check_boxes(data.cells(), data.boxes, strict=True)
 
 
+def test_every_empty_box_can_be_found_from_the_error(spark, dataset_of):
+    boxes = [b.box(f"Nowhere {number}", (60, 10, 59, 11)) for number in range(25)]
+    data = dataset_of(weather_cells=[b.cell(NOON)], region_boxes=[b.box("Here"), *boxes])
+    with pytest.raises(DataQualityError, match="25 in all") as failure:
+        grid.check_boxes(data.cells(), data.boxes, strict=True)
+    listed = spark.read.parquet(re.search(r"listed in (\S+)", str(failure.value))[1])
+    assert lookup(listed, "box_id", "region") == {box["box_id"]: box["region"] for box in boxes}
+
+
+def test_keys_in_use_must_be_in_every_dimension(dataset_of):
+    known = all_dimensions(dataset_of(load_readings=[b.load(NOON, 1)]).observations(), "UTC")
+    data = dataset_of(solar_readings=[b.solar("2024-07-07T10:00:00", 1, "New")])
+    tidal = data.generation().withColumn("source", F.lit("tide"))
+    used = UsedKeys.of(observed_in_facts(data.load(), tidal, data.weather()))
+    with pytest.raises(DataQualityError, match="3 in all"):
+        keys.require_foreign_keys(used, known)
+
+
 @pytest.mark.parametrize("edge", [None, math.nan])
 def test_box_needs_four_numbers(dataset_of, edge):
     with pytest.raises(SettingsError, match="four numbers"):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from wattshed.plans import facts, ingestion, quality, reports, studies
+from wattshed.plans import facts, ingestion, inputs, quality, reports, studies
 
 
 @pytest.fixture
@@ -70,3 +70,32 @@ def test_archive_cells_are_never_shuffled(plan_of):
         plan_of(ingestion.merge_grid_variables),
     )
     assert shuffles == ["archive_id"]
+
+
+def test_rank_correlations_add_one_shuffle_to_the_hourly_view(plan_of):
+    hourly, ranked = (
+        plan_of(query) for query in (facts.weather_hourly, reports.weather_sensitivity)
+    )
+    assert ranked.count("Exchange hash") == hourly.count("Exchange hash") + 1
+
+
+def test_summer_peaks_store_only_summer_rows(spark, odd_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(inputs, "checkpoint", lambda rows: stored.append(rows) or rows)
+    reports.summer_peaks(spark, odd_dir)
+    (rows,) = stored
+    assert {instant.month for instant in rows.toArrow()["datetime_utc"].to_pylist()} == {7, 8}
+
+
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [
+        (facts.sort_series, ["area_id", "datetime_utc", "region", "source"]),
+        (reports.order_categories, ["area_id", "axis", "category_order"]),
+    ],
+)
+def test_sorted_queries_deliver_their_rows_in_order(spark, odd_dir, query, order):
+    keys = [
+        tuple(row.values()) for row in query(spark, odd_dir).toArrow().select(order).to_pylist()
+    ]
+    assert keys == sorted(keys) != []

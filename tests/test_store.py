@@ -60,7 +60,23 @@ def test_only_replaced_folders_are_listed_for_expiry(store, numbers):
     (old,) = store.locations(BY_TENS)
     store.publish(BY_TENS, numbers({1: "current"}))
     store.overwrite(BY_TENS, numbers({1: "not yet committed"}))
-    assert store.committed().superseded(BY_TENS) == [str(Path(old).parent)]
+    assert store.committed().superseded() == [str(Path(old).parent)]
+
+
+def test_replaced_partition_is_listed_while_its_neighbour_is_in_use(store, numbers):
+    store.publish(BY_TENS, numbers({1: "old", 11: "old"}))
+    replaced, _ = store.locations(BY_TENS)
+    store.upsert(BY_TENS, numbers({1: "new"}), numbers({1: None}).select("key"))
+    store.commit()
+    assert store.superseded() == [replaced]
+    assert Path(replaced).is_dir()
+
+
+def test_table_that_lost_one_of_its_files_is_not_intact(spark, store):
+    table = Table("report", "csv")
+    store.publish(table, spark.range(100, numPartitions=4))
+    next(Path(*store.locations(table)).glob("part-*")).unlink()
+    assert not store.committed().is_intact(table)
 
 
 def test_the_latest_of_many_commits_is_found(store):

@@ -3,16 +3,18 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import builders as b
 from tests.helpers import assert_same_table, lookup, records, run_duckdb, utc
 from tests.odd_feeds import odd_tables
 from wattshed.jobs import series_ingest
+from wattshed.jobs.incremental import LiveTable
 from wattshed.plans.inputs import HISTORY_END
 from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.store import Store
+from wattshed.sources.store import Store, Table
 from wattshed.streaming import electricity, sessions, weather
 
 NOON = "2026-01-06T10:00:00"
@@ -26,13 +28,12 @@ def reader_of(table):
 JOBS = {
     "stream_series_files": (electricity.series_file_job, reader_of(series_ingest.FILE_QUALITY)),
     "scan_series_csv": (electricity.series_file_job, reader_of(series_ingest.LINES)),
-    "stream_load_upsert": (electricity.load_job, reader_of(electricity.LOAD)),
+    "stream_load_upsert": (electricity.load_job, electricity.LOAD.read),
     "stream_hourly_generation": (
-        electricity.hourly_generation_job,
-        reader_of(electricity.HOURLY_GENERATION),
+        electricity.hourly_generation_job, electricity.HOURLY_GENERATION.read
     ),
-    "stream_coverage": (electricity.coverage_job, reader_of(electricity.COVERAGE)),
-    "stream_regional_weather": (weather.regional_weather_job, reader_of(weather.REGIONAL_WEATHER)),
+    "stream_coverage": (electricity.coverage_job, electricity.COVERAGE.read),
+    "stream_regional_weather": (weather.regional_weather_job, weather.REGIONAL_WEATHER.read),
     "stream_feed_sessions": (sessions.session_job, sessions.read_sessions),
 }
 
@@ -95,7 +96,7 @@ def test_job_without_any_file_leaves_an_empty_table(spark, tmp_path):
     b.add_file(tmp_path, "areas", [b.area()])
     Path(tmp_path, "load_readings.parquet").mkdir()
     store = electricity.load_job(Feeds(spark, str(tmp_path))).catch_up(str(tmp_path / "live"))
-    assert records(store.read(electricity.LOAD)) == []
+    assert records(electricity.LOAD.read(store)) == []
 
 
 def test_late_wind_series_withdraws_an_alert_and_limits_stay_fixed(spark, tmp_path):
@@ -109,7 +110,7 @@ def test_late_wind_series_withdraws_an_alert_and_limits_stay_fixed(spark, tmp_pa
 
     def standing_alerts() -> dict:
         store = electricity.alert_job(Feeds(spark, folder), root, HISTORY_END).catch_up(root)
-        return lookup(store.read(electricity.ALERTS), "datetime_utc", "renewable_limit_mw")
+        return lookup(electricity.ALERTS.read(store), "datetime_utc", "renewable_limit_mw")
 
     assert standing_alerts() == {utc(NOON): 10}
     b.add_file(folder, "wind_readings", [b.wind(NOON, 1, b.OTHER), b.wind(past, 500, b.OTHER)])
@@ -127,3 +128,33 @@ def test_late_reading_merges_sessions_across_midnight(spark, tmp_path):
     assert session_sizes() == [1, 1]
     b.add_file(folder, "load_readings", [b.load("2024-02-01T00:00:00", 1), apart[0]])
     assert session_sizes() == [3]
+
+
+def stored_rows(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("month_size", [200, 2000])
+def test_one_correction_writes_three_rows_however_large_its_month_is(spark, tmp_path, month_size):
+    instants, root = b.quarter_hours("2024-07-01T00:00:00", month_size), tmp_path / "live"
+    folder = b.write_feeds(tmp_path / "feeds", load_readings=[b.load(at, 1) for at in instants])
+    job = electricity.coverage_job(Feeds(spark, folder))
+    job.catch_up(str(root))
+    before = set(root.rglob("*.parquet"))
+    b.add_file(folder, "load_readings", [b.load(instants[0], 2)])
+    loads = lookup(electricity.COVERAGE.read(job.catch_up(str(root))), "datetime_utc", "load_mw")
+    assert loads == {utc(at): 2 if at == instants[0] else 1 for at in instants}
+    assert stored_rows(set(root.rglob("*.parquet")) - before) == 3
+
+
+def test_merging_appends_drops_revised_rows_and_keeps_withdrawals(spark, store, monkeypatch):
+    monkeypatch.setattr("wattshed.sources.store.FOLDERS_PER_TIER", 2)
+    table, expected = LiveTable("live", ("key", "at")), {}
+    for changes in [{"a": 1, "b": 1, "c": 1}, {"a": 2}, {"b": None}, {"a": 3}]:
+        rows = [(key, utc(NOON), value) for key, value in changes.items()]
+        batch = spark.createDataFrame(rows, "key string, at timestamp, value int")
+        table.revise(store, batch.drop("value"), batch.dropna())
+        store.commit()
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert lookup(table.read(store.committed()), "key", "value") == expected
+    assert lookup(store.read(Table("live")).where("key = 'a'"), "batch", "value") == {2: 2, 4: 3}

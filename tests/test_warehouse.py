@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.helpers import assert_same_rows, lookup, only_row, records, utc
-from wattshed import Dataset, Thresholds
-from wattshed.errors import DataQualityError, MissingInputError, ReportError
+from wattshed import Dataset, Period, Thresholds
+from wattshed.cleaning.dimensions import all_dimensions
+from wattshed.errors import DataQualityError, MissingInputError, ReportError, SettingsError
 from wattshed.jobs import analysis
-from wattshed.jobs.corrections import GENERATION, merge_generation
+from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.warehouse import TABLES, Warehouse, build_warehouse
-from wattshed.sources.feeds import SOURCES
+from wattshed.reports.catalog import REPORTS
 from wattshed.sources.store import Store
 
 NOON = "2024-07-06T10:00:00"
@@ -150,34 +152,79 @@ def test_lost_part_of_an_export_is_recomputed_without_writing(spark, root, expor
     assert set(damaged.rglob("*")) == files_before
 
 
-def test_rerun_replaces_the_export(spark, root, export, tmp_path):
+def test_dashboard_needs_only_its_own_reports_and_no_warehouse(spark, export, tmp_path):
+    others = [name for name, report in REPORTS.items() if not report.on_dashboard]
+    partial = shutil.copytree(export, tmp_path / "partial", ignore=shutil.ignore_patterns(*others))
+    served = analysis.load_analysis(spark, str(partial), str(tmp_path / "nothing"))
+    assert (len(served.reports), served.weather_hourly) == (14, None)
+    assert only_row(served.headlines)["mean_coverage"] == 150 / 8000
+
+
+def test_dashboard_load_has_the_period_and_the_hourly_weather(spark, root, export):
+    served = analysis.load_analysis(spark, export, root)
+    assert served.settings.period == Period(date(2023, 9, 1), date(2026, 8, 31))
+    assert served.weather_hourly.columns[-2:] == ["ssrd_w_m2", "wind_speed_ms"]
+    assert analysis.load_analysis(spark, export, root, False).weather_hourly is None
+
+
+def test_rerun_replaces_the_export_and_its_thresholds_survive_a_lost_file(
+    spark, root, export, tmp_path
+):
     output = str(shutil.copytree(export, tmp_path / "export"))
     analysis.analyze(Warehouse(spark, root), output, Thresholds(coverage_mid_threshold=0.01))
     served = analysis.load_analysis(spark, output, root)
     assert only_row(served.reports["coverage_overall"])["share_above_mid"] == 1
     assert only_row(served.headlines)["share_above_mid"] == 1
 
+    (report,) = Store(spark, output).locations(analysis.REPORT_TABLES["coverage_overall"])
+    next(Path(report).glob("part-*")).unlink()
+    recomputed = analysis.load_analysis(spark, output, root)
+    assert only_row(recomputed.reports["coverage_overall"])["share_above_mid"] == 1
 
-def test_correction_changes_its_region_and_the_total_only(store, dataset_of, stopped_before_commit):
-    early = [
-        b.wind("2024-01-10T00:00:00", 1),
-        b.wind(NOON, 10, gridconnectiontype="Tso"),
-        b.wind(NOON, 5, gridconnectiontype="Dso"),
-        b.wind(NOON, 20, b.OTHER),
-    ]
-    late = [b.wind(NOON, None, gridconnectiontype="Dso"), b.solar(NOON, 7)]
-    first = dataset_of(wind_readings=early)
-    corrections = dataset_of(wind_readings=late[:1], solar_readings=late[1:]).readings(SOURCES)
-    merge_generation(store, first.readings(SOURCES), first.areas)
-    january = store.locations(GENERATION, ["2024-01-01"])
 
+def test_merge_equals_a_rebuild_and_leaves_other_months(spark, tmp_path, stopped_before_commit):
+    late, root = {"fetched_at": utc("2026-03-01T00:00:00")}, str(tmp_path / "warehouse")
+    folder = b.write_feeds(
+        tmp_path / "feeds",
+        load_readings=[b.load("2024-01-10T00:00:00", 9), b.load("2025-05-05T00:00:00", 8, **late)],
+        solar_readings=[b.solar(NOON, 7, "New", **late)],
+        wind_readings=[
+            b.wind("2024-01-10T00:00:00", 1),
+            b.wind(NOON, 10, gridconnectiontype="Tso"),
+            b.wind(NOON, 5, gridconnectiontype="Dso"),
+            b.wind(NOON, 20, b.OTHER),
+            b.wind(NOON, None, gridconnectiontype="Dso", **late),
+        ],
+        weather_cells=[
+            b.cell(NOON, ssrd=2), b.cell(NOON, 50, 5, ssrd=4), b.cell(NOON, ssrd=8, **late)
+        ],
+    )
+    build_with_history(root, Dataset(spark, folder, fetched_before=late["fetched_at"]))
+    corrections, built = (
+        Dataset(spark, folder, fetched_since=late["fetched_at"]), Store(spark, root)
+    )
     with stopped_before_commit():
-        merge_generation(store.committed(), corrections, first.areas)
-    assert_same_rows(store.committed().read(GENERATION), first.generation())
+        merge_into_warehouse(root, corrections)
+    assert built.committed().version == built.version
 
-    changes = merge_generation(store, corrections, first.areas)
+    changes = merge_into_warehouse(root, corrections).generation_changes()
     assert lookup(changes, "new_mw", "old_mw") == {10: 15, 30: 35, 7: None}
-    assert records(merge_generation(store, corrections, first.areas)) == []
-    rebuilt = dataset_of(wind_readings=early + late[:1], solar_readings=late[1:]).generation()
-    assert_same_rows(store.committed().read(GENERATION), rebuilt)
-    assert store.locations(GENERATION, ["2024-01-01"]) == january != []
+    assert records(merge_into_warehouse(root, corrections).generation_changes()) == []
+    everything, merged = Dataset(spark, folder), Warehouse(spark, root)
+    dimensions = all_dimensions(everything.observations(), everything.settings.time_zone)
+    for name, rebuilt in {**everything.facts(), **dimensions}.items():
+        assert_same_rows(merged.table(name), rebuilt)
+    for table in (TABLES["fact_load"], TABLES["fact_generation"]):
+        january = built.locations(table, ["2024-01-01"])
+        assert built.committed().locations(table, ["2024-01-01"]) == january != []
+
+    b.add_file(folder, "region_boxes", [b.box("Later")])
+    with pytest.raises(SettingsError, match="need a rebuild"):
+        merge_into_warehouse(root, Dataset(spark, folder))
+
+
+def test_merge_needs_a_warehouse_with_history(data, root, tmp_path):
+    with pytest.raises(MissingInputError, match="build it first"):
+        merge_into_warehouse(str(tmp_path), data)
+    with pytest.raises(MissingInputError, match="keeps no history"):
+        merge_into_warehouse(root, data)
