@@ -4,7 +4,7 @@
                               |                    |
                               +-------join---------+--> counts --sum per document--> scores
 
-The count table covers the whole corpus and is partitioned by n-gram hash; no part of it is ever
+The count table covers the whole corpus and is partitioned by length and hash; none of it is ever
 broadcast. Documents are exploded in blocks, and a block names each of its n-grams once. So even an
 n-gram that fills a third of the corpus weighs no more in the join than any other.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ BLOCK_BYTES = 8 << 20
 SPARE_KEY_BITS = 18
 MIN_KEY_BITS, MAX_KEY_BITS = 48, 63
 
+_ODD = 0x9E3779B97F4A7C15
 _NGRAMS = "partition long, block long, keys binary, counts binary"
 _SCORES = "n_words long, log_score double, perplexity double, n_matched long, n_unknown long"
 
@@ -43,7 +45,7 @@ class _Layout:
 
     order: int
     key_bits: int
-    n_partitions: int
+    n_ranges: int
 
 
 def score_documents(
@@ -72,7 +74,7 @@ def score_documents(
     counted_blocks, counted_size = (blocks, 0) if leave_out else _in_blocks(corpus, block_bytes)
     size += counted_size
     key_bits = min(max(size.bit_length() + SPARE_KEY_BITS, MIN_KEY_BITS), MAX_KEY_BITS)
-    layout = _Layout(order, key_bits, size // block_bytes + 1)
+    layout = _Layout(order, key_bits, size // (2 * block_bytes) + 1)
 
     def explode(some: DataFrame) -> DataFrame:
         exploded = some.groupBy("block").applyInArrow(
@@ -86,7 +88,7 @@ def score_documents(
     # An n-gram that occurs once is unknown to its own document, and no other asks for it.
     min_count = 2 if leave_out else 1
     table = counted.groupBy("partition").applyInArrow(
-        lambda rows: _add_up(min_count, rows), "partition long, keys binary, counts binary"
+        lambda rows: _add_up(layout, min_count, rows), "partition long, keys binary, counts binary"
     )
     joined = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
     counts = joined.applyInArrow(_join, "partition long, block long, counts binary")
@@ -123,43 +125,37 @@ class _Block:
         self.bounds = text.bounds_of(self.n_words)
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 0 up: which words end such an n-gram, and the keys of those.
-
-        Every word ends the empty n-gram, so its count is the size of the corpus.
-        """
+        """For each length from 1 up: which words end such an n-gram, and the keys of those."""
         shift = 64 - self._layout.key_bits
-        hashes, has_one = np.zeros_like(self._words), np.ones(len(self._words), bool)
-        yield has_one, hashes.view(np.int64)
-        for _ in range(self._layout.order):
-            hashes = text.combine_hashes(np.roll(hashes, 1), self._words)
+        hashes, has_one = self._words, np.ones(len(self._words), bool)
+        for length in range(1, self._layout.order + 1):
+            if length > 1:
+                hashes, has_one = np.roll(hashes, 1) * _ODD + self._words, np.roll(has_one, 1)
+                has_one[self.bounds[:-1][self.n_words > 0]] = False
             yield has_one, (hashes[has_one] >> shift).view(np.int64)
-            has_one = np.roll(has_one, 1)
-            has_one[self.bounds[:-1][self.n_words > 0]] = False
-
-    def distinct_ngrams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the n-grams of all lengths, and how often each occurs."""
-        return np.unique(np.concatenate([keys for _, keys in self.ngrams()]), return_counts=True)
 
 
 def _explode(layout: _Layout, docs: pa.Table) -> pa.Table:
-    keys, counts = _Block(layout, docs).distinct_ngrams()
-    width = min((1 << layout.key_bits) // layout.n_partitions + 1, np.iinfo(np.int64).max)
-    partitions, sizes = np.unique(keys // width, return_counts=True)
-    ends = np.cumsum(sizes)
-    return pa.table(
-        {
-            "partition": partitions,
-            "block": np.full(len(partitions), docs["block"][0].as_py()),
-            "keys": pa.array(map(_pack_sorted, np.split(keys, ends)[:-1]), pa.binary()),
-            "counts": pa.array(map(_pack, np.split(counts, ends)[:-1]), pa.binary()),
-        }
-    )
-
-
-def _add_up(min_count: int, ngrams: pa.Table) -> pa.Table:
+    """A block's distinct n-grams by partition. The first partition counts the empty n-gram."""
+    block = _Block(layout, docs)
+    width = min((1 << layout.key_bits) // layout.n_ranges + 1, np.iinfo(np.int64).max)
+    rows = [(0, _pack_sorted(np.zeros(1, np.int64)), _pack(block.bounds[-1:]))]
+    for length, (_, ngrams) in enumerate(block.ngrams(), 1):
+        keys, counts = np.unique(ngrams, return_counts=True)
+        for start, end in pairwise(text.bounds_of(_run_lengths(keys // width))):
+            partition = length * layout.n_ranges + int(keys[start]) // width
+            rows.append((partition, _pack_sorted(keys[start:end]), _pack(counts[start:end])))
+    partitions, keys, counts = zip(*rows)
+    blocks = [docs["block"][0].as_py()] * len(rows)
+    return pa.table({"partition": partitions, "block": blocks, "keys": keys, "counts": counts})
+
+
+def _add_up(layout: _Layout, min_count: int, ngrams: pa.Table) -> pa.Table:
     """One partition of the count table."""
-    keys, index = np.unique(np.concatenate(_keys_of(ngrams)), return_inverse=True)
-    counts = np.bincount(index, np.concatenate(_counts_of(ngrams))).astype(np.int64)
+    in_order, keys = _stable_sort(np.concatenate(_keys_of(ngrams)), layout.key_bits)
+    bounds = text.bounds_of(_run_lengths(keys))
+    counts = text.sum_between(np.concatenate(_counts_of(ngrams))[in_order], bounds)
+    keys = keys[bounds[:-1]]
     is_needed = counts >= min_count
     return pa.table(
         {
@@ -189,23 +185,29 @@ def _sum_scores(
     layout: _Layout, backoff: float, leave_out: bool, docs: pa.Table, joined: pa.Table
 ) -> pa.Table:
     block = _Block(layout, docs)
-    all_keys = block.distinct_ngrams()[0]
-    all_counts = np.concatenate([np.zeros(0, np.int64), *_counts_of(joined.sort_by("partition"))])
+    replies = _counts_of(joined.sort_by("partition"))
+    context, unread = (
+        np.repeat(replies[0] - leave_out * block.n_words, block.n_words), iter(replies[1:])
+    )
     owner = np.repeat(np.arange(len(docs), dtype=np.int32), block.n_words)
 
     def count_at_each_word(has_one: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        in_order, found = np.argsort(keys), np.empty(len(keys), np.int64)
-        found[in_order] = all_counts[np.searchsorted(all_keys, keys[in_order])]
+        in_order, keys = _stable_sort(keys, layout.key_bits)
+        words, repeats = np.flatnonzero(has_one)[in_order], _run_lengths(keys)
+        of_distinct, n_read = np.empty(len(repeats), np.int64), 0
+        while n_read < len(repeats):
+            reply = next(unread)
+            of_distinct[n_read : n_read + len(reply)] = reply
+            n_read += len(reply)
+        found, counts = np.repeat(of_distinct, repeats), np.zeros(len(has_one), np.int64)
         if leave_out:
-            found -= text.occurrences(text.combine_hashes(keys, owner[has_one]))
-        counts = np.zeros(len(has_one), np.int64)
-        counts[has_one] = found
+            own = _run_lengths(keys, owner[words])
+            found -= np.repeat(own, own)
+        counts[words] = found
         return counts
 
-    ngrams = block.ngrams()
-    context = count_at_each_word(*next(ngrams))
     scores, is_matched, is_unknown = 1 / (context + 1), False, True
-    for has_one, keys in ngrams:
+    for has_one, keys in block.ngrams():
         counts = count_at_each_word(has_one, keys)
         is_known = (counts > 0) & (context >= counts)
         scores[has_one] *= backoff
@@ -227,6 +229,29 @@ def _sum_scores(
     )
 
 
+def _stable_sort(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some keys, and the keys in it.
+
+    Sorting numbers is many times faster than sorting indexes. So each key's last bits give way to
+    its index, and a second sort, of almost sorted keys, mends the few that this misplaces.
+    """
+    index_bits = len(keys).bit_length()
+    tagged = keys.view(np.uint64) << (64 - key_bits) >> index_bits << index_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    rough = tagged.view(np.int64) & ((1 << index_bits) - 1)
+    keys = keys[rough]
+    mended = np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
+    return rough[mended], keys[mended]
+
+
+def _run_lengths(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The lengths of the runs in which no column changes."""
+    is_edge = np.ones(len(first) + 1, bool)
+    is_edge[1:-1] = np.any([column[1:] != column[:-1] for column in (first, *others)], axis=0)
+    return np.diff(np.flatnonzero(is_edge))
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, so that their unused high bytes cost nothing."""
     planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
