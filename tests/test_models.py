@@ -202,6 +202,7 @@ def test_stress_risk_ranks_stress_above_the_rest(spark, sample_dir):
     assert (np.sign(stress[:, None] - calm).mean() + 1) / 2 > 0.95
 
 
+@pytest.mark.filterwarnings("ignore:the stress model is not fitted")
 def test_stress_risk_without_past_stress_trusts_the_forecasts(spark, store):
     rows = spark.createDataFrame(
         [(120.0, 0.0, 1.0, 100.0, 10.0, False), (50.0, 30.0, 30.0, 100.0, 10.0, False)],

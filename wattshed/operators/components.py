@@ -1,9 +1,11 @@
 """Connected components: of a graph that no single task could hold, and of a task's own part."""
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from wattshed.operators.columns import one_row_each
 from wattshed.operators.joins import broadcast_if_few
 from wattshed.sources.folders import checkpoint
 
+# Executors then need numpy and pyarrow only, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, max_edges_in_task: int = 0) -> DataFrame:
     """The `component` of every `node` that an edge (`node`, `neighbour`) joins to another node.
