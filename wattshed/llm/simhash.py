@@ -9,7 +9,7 @@ fixed number of them, so no key of that shuffle is hot, whatever the texts are.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from wattshed.operators.joins import as_lookup
 from wattshed.sources.folders import checkpoint
 
 BITS = 64
+MAX_DISTANCE = 16
 VARIANTS_PER_TASK = 3_000_000
 
+_FLIP_BITS = 7
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -38,9 +40,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     fingerprint 0 and are linked like any other. Repeated rows stay. A row without an id is linked
     too; its component is null only if no member has an id. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 <= max_distance < BITS:
+    if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise SettingsError(
-            f"a shingle needs a word, and the distance must be from 0 to {BITS - 1}"
+            f"a shingle needs a word, and the distance must be from 0 to {MAX_DISTANCE}"
         )
     signed = checkpoint(
         docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("node"))
@@ -136,9 +138,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ball = union_all(_variants(nodes, n_flips) for n_flips in range(half + 1))
     emitted = ball.union(_variants(nodes, half + 1, only_clear=True)) if max_distance % 2 else ball
 
-    hubs = ball.repartition(n_tasks, "variant").groupBy("variant").agg(F.min("node").alias("hub"))
+    def shuffled(variants: DataFrame) -> DataFrame:
+        flips = (F.shiftright("flips", _FLIP_BITS * n) % (1 << _FLIP_BITS) for n in range(half + 1))
+        masks = (F.when(flip > 0, _mask(flip - 1)).otherwise(0) for flip in flips)
+        node = reduce(lambda bits, mask: bits.bitwiseXOR(mask), masks, F.col("variant"))
+        return variants.repartition(n_tasks, "variant").select("variant", node.alias("node"))
+
+    hubs = shuffled(ball).groupBy("variant").agg(F.min("node").alias("hub"))
     return (
-        emitted.repartition(n_tasks, "variant")
+        shuffled(emitted)
         .join(hubs.hint("shuffle_hash"), "variant")
         .where(F.bit_count(F.col("node").bitwiseXOR(F.col("hub"))).between(1, max_distance))
         .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("neighbour"))
@@ -147,17 +155,25 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _variants(nodes: DataFrame, n_flips: int, only_clear: bool = False) -> DataFrame:
-    """Each `node` with every `variant` that differs from it in exactly `n_flips` bits."""
-    rows = nodes.select("node", F.col("node").alias("variant"), F.lit(-1).alias("last"))
-    bit = F.col("bit")
-    allowed = bit > F.col("last")
+    """Every `variant` that differs from a node in exactly `n_flips` bits, and those `flips`.
+
+    The flips are bit numbers from 1, packed side by side. They lead back to the node, and take a
+    quarter of its bytes in the shuffle.
+    """
+    rows = nodes.select(F.col("node").alias("variant"), F.lit(0).cast("long").alias("flips"))
+    variant, flips, bit = F.col("variant"), F.col("flips"), F.col("bit")
+    allowed = bit >= flips % (1 << _FLIP_BITS)
     if only_clear:
-        allowed &= F.bit_get("node", bit) == 1
-    flipped = F.col("variant").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        allowed &= F.bit_get(variant, bit) == 1
     for _ in range(n_flips):
         rows = (
             rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
             .where(allowed)
-            .select("node", flipped.alias("variant"), bit.alias("last"))
+            .select(variant.bitwiseXOR(_mask(bit)), F.shiftleft(flips, _FLIP_BITS) + bit + 1)
+            .toDF("variant", "flips")
         )
-    return rows.drop("last")
+    return rows
+
+
+def _mask(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
