@@ -68,9 +68,8 @@ class CollisionSearch:
     @cached_property
     def min_collisions(self) -> int:
         """The greatest count that a pair at `min_cosine` reaches with probability `recall`."""
-        chance, n, reached = (
-            math.erf(self.window_deviations / math.sqrt(2)), self.n_projections, 0.0
-        )
+        chance = math.erf(self.window_deviations / math.sqrt(2))
+        n, reached = self.n_projections, 0.0
         for count in range(n, 0, -1):
             reached += math.comb(n, count) * chance**count * (1 - chance) ** (n - count)
             if reached >= self.recall:
@@ -157,9 +156,8 @@ def _in_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
 
     def both_ways(cells: Column, bit: Column) -> Column:
         is_near = (F.col("side.above") - F.col("side.beyond")).bitwiseAND(bit) != 0
-        return (
-            F.when(is_near, F.concat(cells, F.transform(cells, lambda c: c + bit))).otherwise(cells)
-        )
+        upper = F.transform(cells, lambda cell: cell + bit)
+        return F.when(is_near, F.concat(cells, upper)).otherwise(cells)
 
     sides = F.arrow_udf(find_sides, "array<struct<above: long, beyond: long>>")
     bits = F.lit([1 << cut for cut in range(search.n_cuts)])

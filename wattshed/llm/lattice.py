@@ -192,9 +192,8 @@ class Lattice:
         taken, log_chances = np.full(len(uniforms), NO_PIECE, np.int32), np.empty(len(uniforms))
         offsets, nodes = self._chunk_offsets, self._chunk_nodes
         while len(nodes):
-            at, trying, pieces, left = (
-                offsets, nodes, self._longest.take(nodes), uniforms.take(offsets)
-            )
+            at, trying = offsets, nodes
+            pieces, left = self._longest.take(nodes), uniforms.take(offsets)
             while len(at):
                 taken[at] = pieces
                 log_chances[at] = log_chance = self._log_chances(trying, pieces)

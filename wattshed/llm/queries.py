@@ -29,11 +29,11 @@ SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the corpus tables, in a session whose workers can import this library."""
-    _share_library(spark)
+    share_library(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def _share_library(spark: SparkSession) -> None:
+def share_library(spark: SparkSession) -> None:
     """Let local workers find a library that is not installed. A cluster gets it by --py-files."""
     environment, home = spark.sparkContext.environment, str(Path(wattshed.__file__).parents[1])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -34,6 +34,8 @@ BLOCK_BYTES = 8 << 20
 SPARE_KEY_BITS = 18
 MIN_KEY_BITS, MAX_KEY_BITS = 48, 63
 
+_ROW_OVERHEAD_BYTES = 32
+# Any odd multiplier folds one more word into a hash without losing a bit.
 _ODD = 0x9E3779B97F4A7C15
 _NGRAMS = "partition long, block long, keys binary, counts binary"
 _SCORES = "n_words long, log_score double, perplexity double, n_matched long, n_unknown long"
@@ -102,10 +104,8 @@ def score_documents(
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Documents dealt to blocks by their content, so that a retry deals alike; and their size."""
     rows = text.ids_and_texts(docs)
-    row_overhead = 32
-    size = (
-        rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0] or 0
-    )
+    row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), size // block_bytes + 1)
     return rows.withColumn("block", block).repartition("block"), size
 
@@ -184,11 +184,10 @@ def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
 def _sum_scores(
     layout: _Layout, backoff: float, leave_out: bool, docs: pa.Table, joined: pa.Table
 ) -> pa.Table:
+    """Score a block. In partition order, the joined counts line up with its sorted n-grams."""
     block = _Block(layout, docs)
-    replies = _counts_of(joined.sort_by("partition"))
-    context, unread = (
-        np.repeat(replies[0] - leave_out * block.n_words, block.n_words), iter(replies[1:])
-    )
+    unread = iter(_counts_of(joined.sort_by("partition")))
+    context = np.repeat(next(unread) - leave_out * block.n_words, block.n_words)
     owner = np.repeat(np.arange(len(docs), dtype=np.int32), block.n_words)
 
     def count_at_each_word(has_one: np.ndarray, keys: np.ndarray) -> np.ndarray:
