@@ -35,11 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group, once. Texts without words are one group."""
+    queries.share_library(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence. A null or empty text is just its end token."""
+    queries.share_library(spark)
     return queries.packing_plan(docs)
 
 
