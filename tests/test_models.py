@@ -12,8 +12,8 @@ from wattshed.errors import ModelWarning
 from wattshed.functions.instants import HOUR
 from wattshed.models import day_types, load_forecast, power_curve, regression, stress_risk, weibull
 from wattshed.plans import models
-from wattshed.plans.inputs import HISTORY_END
 
+HISTORY_END = utc("2025-08-31T22:00:00")
 KEY = ["area_id", "datetime_utc"]
 
 

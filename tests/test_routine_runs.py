@@ -17,9 +17,11 @@ from wattshed.jobs import publication
 from wattshed.jobs.analysis import analyze
 from wattshed.jobs.refresh import Home
 from wattshed.jobs.update import update
+from wattshed.jobs.warehouse import TABLES
 from wattshed.plans import publishing
 from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.folders import Folder
+from wattshed.sources.store import Store
 
 NOON = "2024-07-06T10:00:00"
 LOW_MARK = Settings(thresholds=Thresholds(coverage_mid_threshold=0.01))
@@ -65,6 +67,23 @@ def test_updates_restate_headlines_under_the_thresholds_of_the_export(started):
     assert figures[2, 2, "mean_coverage"] == (None, None, "same")
 
 
+@pytest.mark.slow
+def test_commands_update_publish_and_list_what_was_replaced(spark, arrivals, tmp_path, capsys):
+    home, destination, output = (str(tmp_path / name) for name in ("home", "published", "figures"))
+    assert main(["build", arrivals, home]) == 0
+    assert main(["update", arrivals, home, "--since", "2026-02-01", "--output", output]) == 0
+    assert {row["status"] for row in records(spark.read.parquet(output))} == {"same"}
+    assert main(["publish", home, destination]) == 0
+    assert publication.load_publication(spark, destination).headlines.count() == 2
+    capsys.readouterr()
+    assert main(["superseded", Home(home).warehouse]) == 0
+    listed = tuple(capsys.readouterr().out.splitlines())
+    store = Store(spark, Home(home).warehouse)
+    in_use = [path for table in TABLES.values() for path in store.locations(table)]
+    assert any("/fact_load/v1-" in path for path in listed)
+    assert in_use and not any(path.startswith(listed) for path in in_use)
+
+
 def test_update_needs_a_warehouse(spark, arrivals, tmp_path):
     with pytest.raises(MissingInputError, match="build it first"):
         update(Home(str(tmp_path)), Dataset(spark, arrivals))

@@ -60,3 +60,10 @@ def test_bad_or_absent_file_is_a_settings_error(tmp_path, text):
         path.write_text(text)
     with pytest.raises(SettingsError, match="settings.toml"):
         Settings.from_toml(path)
+
+
+def test_history_ends_where_the_last_third_of_the_period_begins():
+    assert Settings().history_end.isoformat() == "2025-08-31T22:00:00+00:00"
+    april = Settings(Period(date(2019, 4, 1), date(2019, 4, 30)), "UTC")
+    assert april.history_end.isoformat() == "2019-04-21T00:00:00+00:00"
+    assert Settings.from_dict(april.to_dict()) == april

@@ -11,12 +11,12 @@ from tests.helpers import assert_same_table, lookup, records, run_duckdb, utc
 from tests.odd_feeds import odd_tables
 from wattshed.jobs import series_ingest
 from wattshed.jobs.incremental import LiveTable
-from wattshed.plans.inputs import HISTORY_END
 from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store, Table
 from wattshed.streaming import electricity, sessions, weather
 
+HISTORY_END = utc("2025-08-31T22:00:00")
 NOON = "2026-01-06T10:00:00"
 N_ARRIVALS = 3
 

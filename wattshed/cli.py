@@ -22,7 +22,6 @@ from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
 from wattshed.jobs.warehouse import Warehouse, build_warehouse
 from wattshed.plans.catalog import QUERIES
-from wattshed.plans.inputs import HISTORY_END
 from wattshed.quality.grid import check_boxes
 from wattshed.session import build_session
 from wattshed.settings import DEFAULTS, Settings
@@ -149,13 +148,14 @@ def _query(options: Namespace, settings: Settings) -> None:
 def _stream(options: Namespace, settings: Settings) -> None:
     """Start or resume a streaming job."""
     feeds, root = Feeds(_spark(), options.input), Home(options.home).live(options.job)
+    live_from = options.live_from or settings.history_end
     jobs = {
         "files": lambda: electricity.series_file_job(feeds),
         "load": lambda: electricity.load_job(feeds, settings),
         "generation": lambda: electricity.hourly_generation_job(feeds, settings),
         "coverage": lambda: electricity.coverage_job(feeds, settings),
         "weather": lambda: weather.regional_weather_job(feeds, settings),
-        "alerts": lambda: electricity.alert_job(feeds, root, options.live_from, settings),
+        "alerts": lambda: electricity.alert_job(feeds, root, live_from, settings),
         "sessions": lambda: sessions.session_job(feeds),
     }
     jobs[options.job]().start(root, options.every).awaitTermination()
@@ -192,7 +192,7 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "--since": {"type": _instant, "help": "take only rows fetched at or after this instant"},
     "--every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
-    "--live-from": {"type": _instant, "default": HISTORY_END, "help": "where alerts' history ends"},
+    "--live-from": {"type": _instant, "help": "where alerts' history ends"},
 }
 
 

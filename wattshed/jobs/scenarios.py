@@ -68,9 +68,8 @@ def compare_scenarios(
         reports = run_reports(inputs, scenarios[name], scenario_home(root, name).reports).reports
         overall = reports["coverage_overall"].select("area_id", "n_qh", "mean_coverage")
         advice = recommendation_metrics(reports).select("area_id", *_ADVICE)
-        results = (
-            overall.join(advice, "area_id"), inputs.flagged.where("is_stress").select(*INSTANT)
-        )
+        stress = inputs.flagged.where("is_stress").select(*INSTANT)
+        results = overall.join(advice, "area_id"), stress
         return [rows.withColumn("scenario", F.lit(name)) for rows in results]
 
     studied = run_together(spark, {name: partial(study, name) for name in scenarios})

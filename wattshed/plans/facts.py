@@ -36,9 +36,8 @@ def wind_by_region(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def fact_generation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Solar and wind in one table, stored with each area's rows in time order."""
     table = warehouse.TABLES["fact_generation"].fully_sorted()
-    return new_store(spark, "generation").publish(
-        table, Dataset(spark, data_dir, settings).generation()
-    )
+    generation = Dataset(spark, data_dir, settings).generation()
+    return new_store(spark, "generation").publish(table, generation)
 
 
 def sort_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,7 +135,8 @@ def dimension_members(
 ) -> DataFrame:
     """The regions and sources in one list, as a dashboard's filters offer them."""
     members = {
-        "region": dim_region(spark, data_dir, settings), "source": dimensions.dim_source(spark)
+        "region": dim_region(spark, data_dir, settings),
+        "source": dimensions.dim_source(spark),
     }
     return union_all(
         rows.withColumns({"dimension": F.lit(name), "member": F.col(name)})

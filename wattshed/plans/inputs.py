@@ -9,22 +9,21 @@ from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.views import with_calendar, with_coverage_ratio
 from wattshed.dataset import Dataset
 from wattshed.jobs.refresh import Home
+from wattshed.reports import stress
 from wattshed.reports.coverage import POWER_COLUMNS
 from wattshed.settings import Settings
 from wattshed.sources.folders import checkpoint, fresh_folder
 from wattshed.sources.store import Store
 
-# The first two years of the default period are history; models are tested and alerts raised after.
-HISTORY_END = datetime(2025, 8, 31, 22, tzinfo=UTC)
 # Incremental loads start from what had been fetched before this instant.
 LAST_FULL_LOAD = datetime(2026, 2, 1, tzinfo=UTC)
 # The first update after it takes what had been fetched before this one.
 LAST_UPDATE = datetime(2026, 8, 1, tzinfo=UTC)
 
 
-def is_history() -> Column:
-    """Whether a row's instant lies before `HISTORY_END`."""
-    return F.col("datetime_utc") < F.lit(HISTORY_END)
+def is_history(settings: Settings) -> Column:
+    """Whether a row's instant lies in the first two thirds of the period."""
+    return F.col("datetime_utc") < F.lit(settings.history_end)
 
 
 def is_in_full_load() -> Column:
@@ -56,3 +55,8 @@ def stored_coverage(spark: SparkSession, data_dir: str, settings: Settings) -> D
 def stored_weather_hourly(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The hourly weather view for queries that read it more than once."""
     return checkpoint(Dataset(spark, data_dir, settings).weather_hourly())
+
+
+def flagged_coverage(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The rows with coverage, and whether each `is_stress`."""
+    return stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)

@@ -43,8 +43,8 @@ def wind_power_curve_model(
     wind = wind_fact(of_region(data.admitted(["wind"]), "zoom_region"), data.areas)
     zoom_wind = rows_of_region(wind, data.areas, "zoom_region")
     examples = checkpoint(power_curve.examples(data.weather_hourly(), zoom_wind))
-    power_curve.train(store, examples.where(is_history()))
-    return power_curve.predict(store.committed(), examples.where(~is_history()))
+    power_curve.train(store, examples.where(is_history(settings)))
+    return power_curve.predict(store.committed(), examples.where(~is_history(settings)))
 
 
 def load_forecast_model(
@@ -53,8 +53,8 @@ def load_forecast_model(
     """Quarter-hour load predicted two days ahead from the calendar and past load."""
     store = new_store(spark, "load-forecast")
     examples = checkpoint(load_forecast.examples(Dataset(spark, data_dir, settings).load()))
-    load_forecast.train(store, examples.where(is_history()), settings.time_zone)
-    return load_forecast.predict(store.committed(), examples).where(~is_history())
+    load_forecast.train(store, examples.where(is_history(settings)), settings.time_zone)
+    return load_forecast.predict(store.committed(), examples).where(~is_history(settings))
 
 
 def stress_risk_classifier(
@@ -64,10 +64,10 @@ def stress_risk_classifier(
     store = new_store(spark, "stress-risk")
     view = checkpoint(Dataset(spark, data_dir, settings).coverage(["measured_mw", "dayahead_mw"]))
     examples = stress_risk.examples(
-        view, historical_limits(view.where(is_history()), settings.thresholds)
+        view, historical_limits(view.where(is_history(settings)), settings.thresholds)
     )
-    stress_risk.train(store, examples.where(is_history()))
-    scored = stress_risk.predict(store.committed(), examples.where(~is_history()))
+    stress_risk.train(store, examples.where(is_history(settings)))
+    scored = stress_risk.predict(store.committed(), examples.where(~is_history(settings)))
     return scored.select(*INSTANT, "is_stress", "risk")
 
 

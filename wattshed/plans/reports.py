@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
-from wattshed.plans.inputs import stored_coverage, stored_view, stored_weather_hourly
+from wattshed.plans.inputs import (
+    flagged_coverage,
+    stored_coverage,
+    stored_view,
+    stored_weather_hourly,
+)
 from wattshed.reports import (
     charts,
     complementarity,
@@ -144,9 +149,7 @@ def complementarity_regional(
 
 def stress_overall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often high load meets low output, how low coverage is then, and at what hour."""
-    return stress.overall(
-        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
-    )
+    return stress.overall(flagged_coverage(spark, data_dir, settings))
 
 
 def stress_by_season(
@@ -158,9 +161,7 @@ def stress_by_season(
 
 def stress_by_hour(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """At which local hours stress occurs."""
-    return stress.by_hour(
-        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
-    )
+    return stress.by_hour(flagged_coverage(spark, data_dir, settings))
 
 
 def coverage_percent_ranks(
@@ -231,9 +232,8 @@ def season_charts_long(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Both seasonal bar charts in one table."""
-    return weather_corr_long(spark, data_dir, settings).unionByName(
-        mix_long(spark, data_dir, settings)
-    )
+    correlations = weather_corr_long(spark, data_dir, settings)
+    return correlations.unionByName(mix_long(spark, data_dir, settings))
 
 
 def peak_comparison_long(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs.series_ingest import FILE_QUALITY
-from wattshed.plans.inputs import HISTORY_END
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
@@ -53,7 +52,7 @@ def stream_stress_alerts(
 ) -> DataFrame:
     """The standing alerts: live quarter-hours that are stress by the standards of history."""
     root = fresh_folder(spark, "live-alerts")
-    job = electricity.alert_job(Feeds(spark, data_dir), root, HISTORY_END, settings)
+    job = electricity.alert_job(Feeds(spark, data_dir), root, settings.history_end, settings)
     return electricity.ALERTS.read(job.catch_up(root))
 
 

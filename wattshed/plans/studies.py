@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.cleaning.views import hourly_output
 from wattshed.dataset import Dataset
-from wattshed.plans.inputs import new_store, stored_coverage, stored_weather_hourly
-from wattshed.reports import coverage, stress
+from wattshed.plans.inputs import (
+    flagged_coverage,
+    new_store,
+    stored_coverage,
+    stored_weather_hourly,
+)
+from wattshed.reports import coverage
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.studies import (
     adequacy,
@@ -78,9 +83,7 @@ def residual_ramps(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def stress_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbroken stretches of stress with their length, depth and uncovered energy."""
-    return adequacy.stress_episodes(
-        stress.flag(stored_coverage(spark, data_dir, settings), settings.thresholds)
-    )
+    return adequacy.stress_episodes(flagged_coverage(spark, data_dir, settings))
 
 
 def winter_evening_flex_need(

@@ -88,6 +88,13 @@ class Settings:
         """The period as UTC days, which is how weather is published."""
         return self.period.bounds("UTC")
 
+    @property
+    def history_end(self) -> datetime:
+        """Where the period's last third begins. Models learn, and alerts get limits, before it."""
+        n_days = (self.period.end - self.period.start).days + 1
+        first_day = self.period.end - timedelta(days=n_days // 3 - 1)
+        return datetime.combine(first_day, time(), ZoneInfo(self.time_zone)).astimezone(UTC)
+
     def to_dict(self) -> dict:
         """Plain values that can be stored as JSON."""
         dates = {name: day.isoformat() for name, day in asdict(self.period).items()}
