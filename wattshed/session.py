@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few years of monthly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share many stages; these let Spark reuse the code that it compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",

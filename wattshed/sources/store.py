@@ -46,7 +46,7 @@ class Table:
 
     `partition` gives each row a label of few distinct values, such as its month; a partition is
     the unit that can be read or replaced alone. Each file is sorted by `order`, which takes no
-    shuffle unless the order must also hold `across_files`. When appends are merged, `thin_out` may
+    global sort unless it must also hold `across_files`. When appends are merged, `thin_out` may
     drop the rows that others among them have made obsolete.
     """
 
@@ -248,8 +248,8 @@ def _save(table: Table, rows: DataFrame, path: str) -> None:
         rows = rows.withColumn(_PARTITION_COLUMN, table.label())
     if table.across_files:
         rows = rows.orderBy(*labels, *table.order)
-    elif table.order:
-        rows = rows.sortWithinPartitions(*labels, *table.order)
-    elif labels:
-        rows = rows.hint("rebalance", *labels)
+    else:
+        # Without the rebalance, every task would write a small file to every partition.
+        rows = rows.hint("rebalance", *labels) if labels else rows
+        rows = rows.sortWithinPartitions(*labels, *table.order) if table.order else rows
     rows.write.save(path, table.format, partitionBy=labels or None, **WRITE_OPTIONS[table.format])
