@@ -4,7 +4,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -32,6 +32,7 @@ def tokenizers(request) -> tuple[Encoder, Tokenizer]:
 
 
 @settings(deadline=None, max_examples=500)
+@example(["\n\n<|endoftext|>"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_cutting_at_word_borders_changes_no_id(tokenizers, texts):
     encoder, plain = tokenizers

@@ -69,7 +69,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         data, bounds = text.text_bytes(texts)
-        parts = text.cut(data, bounds, _word_borders(data, bounds) & bool(self._ranks))
+        parts = text.cut(data, bounds, _word_borders(data, bounds, self._added) & bool(self._ranks))
         distinct, known = parts.distinct.to_numpy(zero_copy_only=False).tolist(), self._known.get
         ids = pa.array([known(part) or self._ids_of(part) for part in distinct], pa.large_binary())
         id_bytes, ends = text.text_bytes(ids.take(parts.index))
@@ -87,13 +87,15 @@ class Encoder:
         return packed
 
 
-def _word_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_borders(data: np.ndarray, bounds: np.ndarray, added: list[bytes]) -> np.ndarray:
     """Between which bytes the byte-level split pattern surely ends a word, whatever follows.
 
     It does so before the last space or line break ahead of a visible character, after such a line
-    break, and between a letter and a sentence mark.
+    break, and between a letter and a sentence mark. An added token does not count as visible,
+    because the pattern sees the text end there.
     """
-    before_visible = np.append(_BEGINS_VISIBLE.take(data), False)
+    is_visible = _BEGINS_VISIBLE & ~text.byte_set(b"".join(token[:1] for token in added))
+    before_visible = np.append(is_visible.take(data), False)
     before_visible[bounds] = False
     last_break = (data == ord("\n")) & before_visible[1:]
     last_gap = last_break | ((data == ord(" ")) & before_visible[1:])
