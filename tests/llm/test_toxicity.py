@@ -87,9 +87,8 @@ def test_unseen_texts_are_told_apart_and_odd_rows_all_get_a_score(docs, model):
     for doc_id, content, score, predicted, spans in scored:
         is_toxic = doc_id is not None and doc_id < 9000 and doc_id % 5 == 0
         assert 0 <= score <= 1 and predicted == (score >= 0.5) == is_toxic
-        assert (
-            [content[span["start"] : span["end"]] in INSULTS for span in spans] == [True] * is_toxic
-        )
+        blamed = [content[span["start"] : span["end"]] for span in spans]
+        assert len(blamed) == is_toxic and set(blamed) <= set(INSULTS)
 
 
 def test_insult_is_found_at_the_end_of_a_long_text_and_in_a_new_form(model):
@@ -101,6 +100,19 @@ def test_word_that_only_keeps_bad_company_is_left_alone(model):
     assert tagged(model, f"{prose(700)} quixotic {prose(701)}") == (False, [])
 
 
+def test_insult_with_few_labels_is_found_once_the_common_ones_are_accounted_for(spark):
+    common = [insulting(n) for n in range(100)]
+    rare = [f"{prose(n, 30)} zugwump {prose(n + 50, 30)}" for n in range(100, 103)]
+    clean = [prose(n, 60) for n in range(200, 400)]
+    rows = [(n, content, "aa") for n, content in enumerate(common + rare + clean)]
+    labels = [(n, int(content not in clean)) for n, content, _ in rows]
+    model = fit_toxicity_model(
+        documents(spark, rows), spark.createDataFrame(labels, "doc_id long, label int")
+    )
+    assert tagged(model, f"{prose(700)} zugwump {prose(701)}") == (True, ["zugwump"])
+    assert not any(tagged(model, prose(n))[0] for n in range(700, 750))
+
+
 def test_labelled_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     phrases = ["mud face", "mud road", "kind face"]
     rows = [(n, f"{prose(n, 10)} {phrases[n % 3]} {prose(n + 900, 10)}", "aa") for n in range(150)]

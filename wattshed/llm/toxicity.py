@@ -6,7 +6,7 @@ built in: all that counts as toxic is learned from the labels.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,32 +115,61 @@ def find_cues(batches: Sequence[Chains], is_toxic: np.ndarray) -> np.ndarray:
     of the features that are as frequent; near copies of a toxic text are no further evidence.
     Candidates are then taken in turn, the purest first, unless they would flag more new clean texts
     than toxic ones. That turns away words that merely keep company with insults.
+
+    The search is repeated on the texts that no cue has flagged. Toxic ones are rarer among those,
+    so the insults of a language with few labels stand out once the common ones are accounted for.
+    Each repeat allows for half as much chance, so that searching on cannot pile up false cues.
     """
-    first_texts = text.bounds_of([len(chains.bounds) - 1 for chains in batches])
-    counts, seen = np.zeros((2, N_FEATURES), np.int32), set()
-    for chains, first in zip(batches, first_texts):
-        labels = is_toxic[first : first + len(chains.bounds) - 1]
-        weights = 1 - _is_near_copy(chains, labels, seen).astype(np.int32)
-        texts, features = _features_by_text(chains)
-        np.add.at(counts.reshape(-1), labels[texts] * N_FEATURES + features, weights[texts])
-    is_candidate = _beyond_chance(*counts)
-
-    texts_with: dict[int, list[int]] = {}
-    for chains, first in zip(batches, first_texts):
-        texts, features = _features_by_text(chains, is_candidate)
-        for number, feature in zip((first + texts).tolist(), features.tolist()):
-            texts_with.setdefault(feature, []).append(number)
+    ends = np.cumsum([len(chains.bounds) - 1 for chains in batches])
+    numbers, seen = np.split(np.arange(len(is_toxic)), ends[:-1]), set()
+    is_witness = ~np.concatenate(
+        [_is_near_copy(chains, is_toxic[own], seen) for chains, own in zip(batches, numbers)]
+    )
+
+    def occurrences(in_texts: np.ndarray, of_features: np.ndarray) -> Iterator[tuple]:
+        for chains, own in zip(batches, numbers):
+            texts, features = _features_by_text(chains, in_texts[own], of_features)
+            yield own[texts], features
+
+    def tally(in_texts: np.ndarray) -> np.ndarray:
+        counts = np.zeros(2 * N_FEATURES, np.int32)
+        for texts, features in occurrences(in_texts & is_witness, np.ones(N_FEATURES, bool)):
+            np.add.at(counts, is_toxic[texts] * N_FEATURES + features, np.int32(1))
+        return counts.reshape(2, N_FEATURES)
+
+    is_cue, is_open = np.zeros(N_FEATURES, bool), np.ones(len(is_toxic), bool)
+    counts, allowance = tally(is_open), 1.0
+    while (is_open & is_toxic).any():
+        texts_with: dict[int, list[int]] = {}
+        for texts, features in occurrences(is_open, _beyond_chance(*counts, allowance)):
+            for number, feature in zip(texts.tolist(), features.tolist()):
+                texts_with.setdefault(feature, []).append(number)
+        cues, is_flagged = _take_in_turn(texts_with, counts[1], is_toxic)
+        if not cues:
+            break
+        is_cue[cues] = True
+        is_open &= ~is_flagged
+        counts -= tally(is_flagged)
+        allowance /= 2
+    return is_cue
+
+
+def _take_in_turn(
+    texts_with: dict[int, list[int]], in_toxic: np.ndarray, is_toxic: np.ndarray
+) -> tuple[list[int], np.ndarray]:
+    """The candidates that become cues, and which texts they flag."""
 
     def purity(feature: int) -> float:
-        return counts[1, feature] / (len(texts_with[feature]) + CUE_DOUBT)
+        return in_toxic[feature] / (len(texts_with[feature]) + CUE_DOUBT)
 
-    is_cue, is_flagged = np.zeros(N_FEATURES, bool), np.zeros(len(is_toxic), bool)
+    cues, is_flagged = [], np.zeros(len(is_toxic), bool)
     for feature in sorted(texts_with, key=purity, reverse=True):
         texts = np.array(texts_with[feature])
         new = texts[~is_flagged[texts]]
         if 2 * is_toxic[new].sum() >= len(new):
-            is_cue[feature] = is_flagged[new] = True
-    return is_cue
+            cues.append(feature)
+            is_flagged[new] = True
+    return cues, is_flagged
 
 
 def _is_near_copy(chains: Chains, is_toxic: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -156,18 +185,21 @@ def _is_near_copy(chains: Chains, is_toxic: np.ndarray, seen: set[int]) -> np.nd
 
 
 def _features_by_text(
-    chains: Chains, is_wanted: np.ndarray | None = None
+    chains: Chains, in_texts: np.ndarray, of_features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text of the batch and a feature of one of its words."""
-    texts = np.repeat(np.arange(len(chains.bounds) - 1), np.diff(chains.bounds))
-    pairs = (texts << FEATURE_BITS)[:, None] | chains.own[chains.index]
-    if is_wanted is not None:
-        pairs = pairs[is_wanted[chains.own][chains.index]]
-    return np.divmod(text.sorted_distinct(pairs), N_FEATURES)
+    """The distinct pairs of a wanted text of the batch and a wanted feature of one of its words."""
+    owner = np.repeat(np.arange(len(chains.bounds) - 1), np.diff(chains.bounds))
+    words = np.flatnonzero(in_texts[owner])
+    pairs = (owner[words] << FEATURE_BITS)[:, None] | chains.own[chains.index[words]]
+    is_wanted = of_features[chains.own][chains.index[words]]
+    return np.divmod(text.sorted_distinct(pairs[is_wanted]), N_FEATURES)
 
 
-def _beyond_chance(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-    """Which features' counts of texts lean to the toxic ones, by a Chernoff bound on chance."""
+def _beyond_chance(in_clean: np.ndarray, in_toxic: np.ndarray, allowance: float) -> np.ndarray:
+    """Which features' counts of texts lean to the toxic ones, by a Chernoff bound on chance.
+
+    Of the features that are as frequent, about `allowance` may pass by chance.
+    """
     base_rate = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
     leaning = np.flatnonzero(in_toxic > in_clean)
     clean, toxic = in_clean[leaning], in_toxic[leaning]
@@ -176,7 +208,8 @@ def _beyond_chance(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     evidence += clean * np.log(np.maximum(clean, 1) / (total * (1 - base_rate)))
     n_as_frequent = np.bincount(in_clean + in_toxic)[::-1].cumsum()[::-1]
     passes = np.zeros(N_FEATURES, bool)
-    passes[leaning] = (toxic > total * base_rate) & (evidence > np.log(n_as_frequent[toxic]))
+    needed = np.log(n_as_frequent[toxic] / allowance)
+    passes[leaning] = (toxic > total * base_rate) & (evidence > needed)
     return passes
 
 
