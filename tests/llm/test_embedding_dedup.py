@@ -44,16 +44,14 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     units = {
         n: np.array(vector) / math.hypot(*vector)
         for n, (vec_id, vector, label) in enumerate(rows)
-        if None not in (
-            vec_id, label, vector, *(vector or ())
-        ) and 0 < math.hypot(*vector) < math.inf
+        if None not in (vec_id, label, vector, *(vector or ()))
+        and 0 < math.hypot(*vector) < math.inf
     }
+    kind = {n: (rows[n][2], len(unit)) for n, unit in units.items()}
     links = [
         (a, b)
         for a, b in combinations(units, 2)
-        if (
-            rows[a][2], len(units[a])
-        ) == (rows[b][2], len(units[b])) and units[a] @ units[b] >= 0.98
+        if kind[a] == kind[b] and units[a] @ units[b] >= 0.98
     ]
     n_links = Counter(end for link in links for end in link)
     return [

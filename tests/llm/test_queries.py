@@ -80,6 +80,13 @@ def test_pipeline_packs_exactly_the_clean_originals(spark, folder):
     assert sorted(packed) == [(n,) for n in CLEAN]
 
 
+def test_empty_table_passes_through_every_stage(spark, folder):
+    nothing = documents(spark, [])
+    *filtered, packed = (stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES)
+    assert all(rows.columns == nothing.columns for rows in filtered)
+    assert all(rows.isEmpty() for rows in (*filtered, packed))
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_good, corpus_pipeline.drop_toxic])
 def test_filters_keep_odd_rows_and_clashing_columns_as_they_are(spark, folder, stage):
     docs = documents(spark, ODD_ROWS)

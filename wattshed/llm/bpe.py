@@ -124,9 +124,8 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         return None
     # Visible Latin-1 bytes are spelled as themselves, and the others in turn from U+0100 on.
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    byte_of = {byte: byte for byte in range(256) if byte not in hidden} | dict(
-        enumerate(hidden, 256)
-    )
+    byte_of = {byte: byte for byte in range(256) if byte not in hidden}
+    byte_of.update(enumerate(hidden, 256))
     ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
     tokens = [*map(chr, byte_of), *merged]
     if not set(tokens) <= set(ids) or (np.diff([ids[token] for token in merged]) <= 0).any():

@@ -97,10 +97,9 @@ def with_log_probability(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shard = model.shards.where(F.col("shard") == number).first()
         if shard is None:
             continue
-        arrays = np.frombuffer(shard["keys"], np.uint64), np.frombuffer(
-            shard["weights"], np.float32
-        )
-        shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, *arrays))
+        keys = np.frombuffer(shard["keys"], np.uint64)
+        weights = np.frombuffer(shard["weights"], np.float32)
+        shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, keys, weights))
         weight = text.text_udf(partial(_sum_weights, shared, model.order), "double")
         part = weight(F.make_valid_utf8("text"), _language())
         docs = docs.withColumn("log_probability", total + part)

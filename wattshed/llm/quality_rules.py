@@ -131,11 +131,8 @@ def _count_repeated_lines(texts: pa.Array, words: text.Tokens) -> np.ndarray:
     lines = text.cut(data, bounds, is_break[1:] != is_break[:-1], is_break)
     has_word = np.diff(np.searchsorted(words.starts, np.append(lines.starts, len(data)))) > 0
     pairs = (lines.owner << 32 | lines.index)[has_word]
-    n_all, n_distinct = (
-        np.bincount(some >> 32, minlength=len(texts)) for some in (
-            pairs, text.sorted_distinct(pairs)
-        )
-    )
+    n_all = np.bincount(pairs >> 32, minlength=len(texts))
+    n_distinct = np.bincount(text.sorted_distinct(pairs) >> 32, minlength=len(texts))
     return n_all - n_distinct
 
 

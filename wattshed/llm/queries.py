@@ -49,9 +49,8 @@ def _is_held_out(label: str) -> Column:
 
 def _training_data(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, DataFrame]:
     labels = read_table(spark, folder, "labels").where(~_is_held_out(label))
-    return read_table(spark, folder, "documents"), labels.select(
-        "doc_id", F.col(label).alias("label")
-    )
+    docs = read_table(spark, folder, "documents")
+    return docs, labels.select("doc_id", F.col(label).alias("label"))
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:

@@ -219,10 +219,9 @@ def _tags_in_spans(texts: pa.Array, spans: pa.Array) -> np.ndarray:
     starts, ends = _character_ranges(texts, words, np.arange(len(words.index)))
     tags = np.zeros(len(words.index), bool)
     for first, last, own in zip(words.bounds, words.bounds[1:], spans.to_pylist()):
+        part = slice(first, last)
         for span in own:
-            tags[first:last] |= (starts[first:last] < span["end"]) & (
-                ends[first:last] > span["start"]
-            )
+            tags[part] |= (starts[part] < span["end"]) & (ends[part] > span["start"])
     return tags
 
 
