@@ -96,9 +96,8 @@ def load_analysis(
     missing = [
         name
         for name, report in REPORTS.items()
-        if name not in intact and (
-            report.on_dashboard or report.for_headlines and not has_headlines
-        )
+        if name not in intact
+        and (report.on_dashboard or (report.for_headlines and not has_headlines))
     ]
     try:
         warehouse = Warehouse(spark, warehouse_root)
