@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, documents, junk, prose
-from wattshed.llm import kneser_ney, text
+from tests.llm.corpus import ODD_ROWS, documents, junk, prose, tuples
+from wattshed.llm import kneser_ney, text, word_model
 from wattshed.llm.quality_rules import COUNTS, apply_rules, text_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -136,5 +136,40 @@ def test_bands_reject_both_extremes_and_keep_prose(judged):
     assert (by_id[300]["perplexity"], by_id[300]["kept"]) == (None, True)
 
 
+def test_real_words_get_the_textbook_perplexity_under_all_other_texts(spark):
+    rows = [*ROWS, (400, prose(0, 120) + " kalo", "aa")]
+    docs = documents(spark, rows)
+    scores = word_model.score_words(docs, block_bytes=20_000)
+    scored = docs.withColumn("text_key", word_model.text_key()).join(scores, "text_key")
+    found = tuples(scored, "doc_id", "word_log_perplexity")
+    assert len(found) == len(rows)
+    found = dict(found)
+    assert found[201] is None
+
+    def fitted(texts: set[str]) -> PlainTrigrams:
+        return PlainTrigrams([re.findall(WORD, one) for one in texts], word_model.N_POSSIBLE_WORDS)
+
+    chosen = {0, 1, 2, 100, 400, 9100, *range(9000, 9010)}
+    for doc_id, content, lang in (row for row in rows if row[0] in chosen):
+        texts = {row[1] or "" for row in rows if row[2] == lang}
+        others, words = fitted(texts - {content or ""}), re.findall(WORD, content or "")
+        others.discounts = fitted(texts).discounts
+        assert found[doc_id] == pytest.approx(-others.log_chance(words) / (len(words) + 1))
+
+
+def test_gibberish_between_stop_words_is_rejected_and_copied_prose_is_kept(spark):
+    # Made-up corruption: random lower-case letters in place of the longer words of a good text.
+    random = Random(0)
+    garbled = re.sub(
+        r"\b[a-z]{4,}", lambda word: "".join(random.choices("bcdfgjqxz", k=8)), prose(0, 300)
+    )
+    good = [prose(n, 300) for n in range(200)] + [prose(1, 300), prose(2, 300) + " kalo"]
+    rows = [(n, content, "aa") for n, content in enumerate([*good, garbled, garbled])]
+    judged = apply_rules(documents(spark, rows)).toArrow().sort_by("doc_id").to_pylist()
+    assert [row["kept"] for row in judged] == [True] * len(good) + [False, False]
+    assert not judged[-1]["base_failed"]
+    assert judged[-1]["word_perplexity"] > judged[-1]["max_word_perplexity"]
+
+
 def test_empty_table(spark):
     assert apply_rules(documents(spark, [])).isEmpty()

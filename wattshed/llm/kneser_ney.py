@@ -10,6 +10,7 @@ A sum can be taken in any order, so a model too large for one broadcast is appli
 
 Short, frequent words stand for themselves and all others for their shape. The model thus learns how
 a language strings words together, and has little room to memorise the texts that it then judges.
+It cannot tell a real word from gibberish of the same shape; `word_model` does that.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ MIN_LANGUAGE_SHARE = 0.001
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Symbols other than words. Shapes are numbered from 0, and the vocabulary follows them.
-START, END, _ABSENT = -1, -2, -3
+START, END, ABSENT = -1, -2, -3
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def fit_language_model(
         raise SettingsError("the order must be 1 or more, and the word share from 0.0001 to 1")
     texts = docs.select(F.make_valid_utf8("text").alias("text"), _language().alias("language"))
     vocabulary = _frequent_words(texts, min_word_share, max_word_chars)
-    places = _places(order)
+    places = word_places(order)
     schema = ", ".join(["language long", *(f"{place} int" for place in places), "n long"])
     counted = texts.mapInArrow(partial(_count_ngrams, vocabulary, order), schema)
     counts = counted.groupBy("language", *places).agg(F.sum("n").alias("n"))
@@ -113,7 +114,7 @@ def _language() -> Column:
     return F.xxhash64("lang")
 
 
-def _places(order: int) -> list[str]:
+def word_places(order: int) -> list[str]:
     """The columns of an n-gram, oldest word first; a shorter n-gram uses the last of them."""
     return [f"word_{place}" for place in range(order)]
 
@@ -176,7 +177,20 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text.in_slices(batches):
         columns, index, _ = _ngrams(batch["text"], batch["language"], vocabulary, order)
-        yield pa.record_batch([*columns, np.bincount(index)], ["language", *_places(order), "n"])
+        yield pa.record_batch([*columns, np.bincount(index)], ["language", *word_places(order), "n"])
+
+
+def all_lengths(counts: DataFrame, order: int) -> DataFrame:
+    """The counts of the longest n-grams and the adjusted ones of all shorter, with `length`."""
+    places, n, length = word_places(order), F.col("n"), F.col("length")
+    levels = [counts.withColumn("length", F.lit(order))]
+    for dropped, first in pairwise(places):
+        # Shorter n-grams count the words that they follow, except where none can come before.
+        adjusted = F.when(F.col(first) == START, F.sum(n)).otherwise(F.count("*")).alias("n")
+        shorter = levels[-1].withColumns({dropped: F.lit(ABSENT), "length": length - 1})
+        level = shorter.groupBy("language", *places, "length").agg(adjusted)
+        levels.append(scratch_table(level, "ngrams"))
+    return union_all(levels)
 
 
 def _estimate(counts: DataFrame, order: int, n_frequent: int) -> tuple[DataFrame, int]:
@@ -185,18 +199,11 @@ def _estimate(counts: DataFrame, order: int, n_frequent: int) -> tuple[DataFrame
     A context's entry has no last word. Every word that the vocabulary and the shapes allow is
     equally likely below the unigrams.
     """
-    places, n, length = _places(order), F.col("n"), F.col("length")
+    places, n, length = word_places(order), F.col("n"), F.col("length")
     context = ["language", *places[:-1]]
-    levels = [counts.withColumn("length", F.lit(order))]
-    for dropped, first in pairwise(places):
-        # Shorter n-grams count the words that they follow, except where none can come before.
-        adjusted = F.when(F.col(first) == START, F.sum(n)).otherwise(F.count("*")).alias("n")
-        shorter = levels[-1].withColumns({dropped: F.lit(_ABSENT), "length": length - 1})
-        level = shorter.groupBy("language", *places, "length").agg(adjusted)
-        levels.append(scratch_table(level, "ngrams"))
-    grams = union_all(levels)
+    grams = all_lengths(counts, order)
     discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
-    discounted = grams.join(_discounts(grams), ["language", "length"])
+    discounted = grams.join(discounts_of(grams), ["language", "length"])
     contexts = checkpoint(
         discounted.groupBy(*context, "length").agg(
             F.sum(n).alias("total"),
@@ -218,11 +225,11 @@ def _estimate(counts: DataFrame, order: int, n_frequent: int) -> tuple[DataFrame
         level, gram = level.where(length == size), ["language", *places[-size:]]
         entries.append(level.select("language", *places, F.log(chance / inherited).alias("weight")))
         level = rows.join(level.select(*gram, chance.alias("lower")), gram)
-    stacked = union_all(entries).fillna(_ABSENT, places)
+    stacked = union_all(entries).fillna(ABSENT, places)
     return stacked.withColumn("weight", F.col("weight").cast("float")), n_contexts + (n_grams or 0)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
+def discounts_of(counts: DataFrame) -> DataFrame:
     """Per language and length, what is taken from counts of 1, 2, and 3 or more."""
     with_count = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
     ratio = F.try_divide(with_count[1], with_count[1] + 2 * with_count[2])
@@ -252,8 +259,8 @@ def _sum_weights(shard: Broadcast, order: int, texts: pa.Array, languages: pa.Ar
     (language, *symbols), index, bounds = _ngrams(texts, languages, vocabulary, order)
     sums = np.zeros(len(language))
     for n_unused in range(order):
-        context = [*[_ABSENT] * n_unused, *symbols[n_unused:-1]]
-        for last in (symbols[-1], _ABSENT):
+        context = [*[ABSENT] * n_unused, *symbols[n_unused:-1]]
+        for last in (symbols[-1], ABSENT):
             number, is_found = text.find_sorted(keys, text.combine_hashes(language, *context, last))
             sums[is_found] += weights[number[is_found]]
     return pa.array(text.sum_between(sums.take(index), bounds))

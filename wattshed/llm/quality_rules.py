@@ -3,6 +3,10 @@
 Text that a model of its own language finds far too surprising is noise, and text that it finds far
 too predictable is a list, a menu or spam. What is far depends on the language, so each has its own
 band, set by the quartiles of all its documents.
+
+Two models judge every text. That of the real words finds gibberish. It sets only an upper limit,
+because a near copy makes the words of a good text predictable too. That of frequent words and
+shapes, which near copies hardly move, sets a limit on both sides.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import text
 from wattshed.llm.kneser_ney import LanguageModel, fit_language_model, with_log_probability
+from wattshed.llm.word_model import score_words, text_key
 from wattshed.operators.joins import as_lookup
 from wattshed.operators.order_statistics import quantiles, summarise
 from wattshed.sources.folders import checkpoint
@@ -35,7 +40,8 @@ class Rules:
 
     A band reaches `band_width` interquartile ranges of log perplexity beyond each quartile, and at
     least a factor of `min_band_ratio`. A language gets one only if `min_documents` of its documents
-    pass the base rules.
+    pass the base rules. For the real words, twice the distance from the median to the upper
+    quartile stands for the range, as near copies pull the lower quartile down.
     """
 
     min_words: int = 50
@@ -51,8 +57,9 @@ def apply_rules(
     """Judge every row of `docs` (`doc_id`, `text`, `lang`), by default with a model of them all.
 
     Returns `doc_id`, the counts of `text_counts`, `base_failed` (too few words, or too many of them
-    repeated), `kept` (neither that nor outside the band), `perplexity`, and the band's
-    `min_perplexity` and `max_perplexity`, both included.
+    repeated), `kept` (neither that nor outside a band), `perplexity` under `model` with the band's
+    `min_perplexity` and `max_perplexity`, and `word_perplexity` under the real words of all other
+    texts of `docs` with its `max_word_perplexity`. All limits are included.
 
     A null text has no words. A null language is one language. Without a band, or a perplexity
     because the model lacks the language, only the base rules apply. Repeated rows stay and count,
@@ -65,10 +72,13 @@ def apply_rules(
         scored.select(
             "doc_id",
             F.xxhash64("lang").alias("language"),
+            text_key().alias("text_key"),
             count(F.make_valid_utf8("text")).alias("counts"),
             "log_probability",
         )
     )
+    by_words = as_lookup(score_words(docs))
+    measured = checkpoint(measured.join(by_words, "text_key", "left"))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     measured = measured.select("*", "counts.*").withColumns(
@@ -81,25 +91,38 @@ def apply_rules(
     is_in_band = F.coalesce(
         F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True)
     )
+    has_real_words = F.coalesce(F.col("word_log_perplexity") <= F.col("word_high"), F.lit(True))
     return measured.join(as_lookup(bands), "language", "left").select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & is_in_band).alias("kept"),
+        (~F.col("base_failed") & is_in_band & has_real_words).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
         F.exp("low").alias("min_perplexity"),
         F.exp("high").alias("max_perplexity"),
+        F.exp("word_log_perplexity").alias("word_perplexity"),
+        F.exp("word_high").alias("max_word_perplexity"),
     )
 
 
 def _bands(passed: DataFrame, rules: Rules) -> DataFrame:
-    """The `low` and `high` log perplexity of each language that has enough documents."""
-    picks = {"quartiles": quantiles("log_perplexity", 0.25, 0.75)}
+    """The `low`, `high` and `word_high` log perplexity of each language with enough documents."""
+    picks = {
+        "quartiles": quantiles("log_perplexity", 0.25, 0.75),
+        "word_quartiles": quantiles("word_log_perplexity", 0.5, 0.75),
+    }
     summary = summarise(passed, ["language"], picks, F.count("log_perplexity").alias("n_documents"))
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
-    reach = F.greatest(rules.band_width * (third - first), F.log(F.lit(rules.min_band_ratio)))
+    word_median, word_third = F.col("word_quartiles")[0], F.col("word_quartiles")[1]
+    reach, word_reach = (
+        F.greatest(rules.band_width * spread, F.log(F.lit(rules.min_band_ratio)))
+        for spread in (third - first, 2 * (word_third - word_median))
+    )
     return summary.where(F.col("n_documents") >= rules.min_documents).select(
-        "language", (first - reach).alias("low"), (third + reach).alias("high")
+        "language",
+        (first - reach).alias("low"),
+        (third + reach).alias("high"),
+        (word_third + word_reach).alias("word_high"),
     )
 
 

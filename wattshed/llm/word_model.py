@@ -1,0 +1,207 @@
+"""Modified Kneser-Ney over the real words of a corpus, each text judged by all the others.
+
+Every word keeps its identity, so the model is as large as the corpus and is never broadcast. Its
+counts are cut into shards by hash, and each block of texts asks the shards for those that it needs.
+A text's own share is then taken out of every count, or any noise would vouch for itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wattshed.errors import SettingsError
+from wattshed.llm import text
+from wattshed.llm.kneser_ney import ABSENT, END, START, all_lengths, discounts_of, word_places
+from wattshed.operators.columns import union_all
+from wattshed.operators.joins import as_lookup
+from wattshed.sources.folders import scratch_table
+
+BLOCK_BYTES = 2 << 20
+# The vocabulary is open: below the unigrams, this many possible words are equally likely.
+N_POSSIBLE_WORDS = 2**32
+
+_ROW_OVERHEAD_BYTES = 32
+# An entry's count and, for a context, how many words follow it once, twice, and more often.
+_VALUES = ("n", "n_once", "n_twice", "n_often")
+# A block asks only for what it holds itself, so entries that were counted once need not be sent.
+_COUNTED_ONCE = (1, 1, 0, 0)
+
+
+def text_key() -> Column:
+    """A hash that the rows with the same `lang` and `text` share; a null text is an empty one."""
+    return F.xxhash64(F.xxhash64("lang"), _valid_text())
+
+
+def score_words(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The `text_key` and `word_log_perplexity` of every distinct whole `text` of every `lang`.
+
+    Words are split at ASCII white space, and a text's end counts as one more. Equal texts count
+    once, so copies do not vouch for each other. Only the discounts are estimated with the text
+    itself included. The only text of a language gets null.
+    """
+    if order < 1:
+        raise SettingsError("the order must be 1 or more")
+    keyed = docs.select(
+        text_key().alias("text_key"),
+        F.xxhash64("lang").alias("language"),
+        _valid_text().alias("text"),
+    )
+    texts = scratch_table(keyed.distinct(), "texts")
+    size = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    n_blocks = n_shards = size // block_bytes + 1
+
+    gram = ["language", *word_places(order)]
+    schema = ", ".join(f"{name} long" for name in [*gram, "n"])
+    counted = texts.mapInArrow(partial(_count_ngrams, order), schema)
+    counts = scratch_table(counted.groupBy(*gram).agg(F.sum("n").alias("n")), "ngrams")
+    grams = all_lengths(counts, order)
+    by_length = F.sort_array(F.collect_list(F.struct("length", "discounts")))["discounts"]
+    discounts = discounts_of(grams).groupBy("language").agg(F.flatten(by_length).alias("discounts"))
+    blocks = (
+        texts.join(as_lookup(discounts), "language")
+        .withColumn("block", F.pmod("text_key", F.lit(n_blocks)))
+        .repartition("block")
+    )
+
+    asked = blocks.groupBy("block").applyInArrow(
+        lambda block: _ask(order, n_shards, block), "shard long, block long, keys binary"
+    )
+    by_shard = asked.groupBy("shard").cogroup(_entries(grams, order, n_shards).groupBy("shard"))
+    answers = by_shard.applyInArrow(_answer, "shard long, block long, counts binary")
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return by_block.applyInArrow(
+        lambda block, found: _score(order, block, found),
+        "text_key long, word_log_perplexity double",
+    )
+
+
+def _valid_text() -> Column:
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+
+
+def _ngrams(order: int, rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+    """The language and word hashes of the n-gram at every position, and how many each text has."""
+    words = text.split_on_whitespace(rows["text"])
+    hashes, sizes = text.hash_strings(words.distinct).view(np.int64), words.counts + 1
+    columns = [np.insert(hashes[words.index], words.bounds[1:], END)]
+    for _ in range(order - 1):
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][text.bounds_of(sizes)[:-1]] = START
+    return [np.repeat(rows["language"].to_numpy(), sizes), *columns], sizes
+
+
+def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each row's group of equal rows, and one row of every group."""
+    encoded = pa.array(text.combine_hashes(*columns)).dictionary_encode()
+    group, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+    example[group] = np.arange(len(group))
+    return group, example
+
+
+def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text.in_slices(batches):
+        columns, _ = _ngrams(order, batch)
+        group, example = _groups(*columns)
+        counted = [*(column[example] for column in columns), np.bincount(group)]
+        yield pa.record_batch(counted, ["language", *word_places(order), "n"])
+
+
+def _entries(grams: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """The `shard`, `key` and values of the n-grams, and of their contexts with no last word."""
+    gram, n = ["language", *word_places(order)], F.col("n")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = text.combine_hashes(*(batch[name].to_numpy() for name in gram))
+            columns = [_shard_of(keys, n_shards), keys.view(np.int64), *map(batch.column, _VALUES)]
+            yield pa.record_batch(columns, ["shard", "key", *_VALUES])
+
+    sums = F.sum(n), F.count_if(n == 1), F.count_if(n == 2), F.count_if(n > 2)
+    contexts = grams.groupBy(*gram[:-1]).agg(*(s.alias(name) for s, name in zip(sums, _VALUES)))
+    entries = union_all([grams.drop("length"), contexts]).where(n > 1)
+    schema = ", ".join(f"{name} long" for name in ["shard", "key", *_VALUES])
+    return entries.fillna(ABSENT, gram).fillna(0).mapInArrow(hashed, schema)
+
+
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are equal ranges of hashes, so sorted keys are also sorted by shard."""
+    return ((keys >> 32) * n_shards >> 32).view(np.int64)
+
+
+def _keys(order: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys by length, n-gram or context, and position; and how many positions each text has."""
+    (rows,) = block.combine_chunks().to_batches()
+    (language, *words), sizes = _ngrams(order, rows)
+    keys = np.empty((order, 2, len(language)), np.uint64)
+    for n_unused in range(order):
+        context = [*[ABSENT] * n_unused, *words[n_unused:-1]]
+        for kind, last in enumerate((words[-1], ABSENT)):
+            keys[order - 1 - n_unused, kind] = text.combine_hashes(language, *context, last)
+    return keys, sizes
+
+
+def _ask(order: int, n_shards: int, block: pa.Table) -> pa.Table:
+    """A block names each key once, so even the most frequent word weighs little on its shard."""
+    keys = text.sorted_distinct(_keys(order, block)[0])
+    shards, starts = np.unique(_shard_of(keys, n_shards), return_index=True)
+    parts = [part.tobytes() for part in np.split(keys, starts[1:])]
+    blocks = [block["block"][0].as_py()] * len(shards)
+    return pa.table({"shard": shards, "block": blocks, "keys": parts})
+
+
+def _answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+    """The values of the keys that each block asks of one shard, in the order of those keys."""
+    keys = entries["key"].to_numpy().view(np.uint64)
+    in_order = np.argsort(keys)
+    keys = keys[in_order]
+    values = np.array([entries[name].to_numpy()[in_order] for name in _VALUES])
+
+    def look_up(wanted: pa.Scalar) -> bytes:
+        places, is_found = text.find_sorted(keys, np.frombuffer(wanted.as_py(), np.uint64))
+        found = np.repeat(np.array(_COUNTED_ONCE, np.int64)[:, None], len(places), axis=1)
+        found[:, is_found] = values[:, places[is_found]]
+        return zstandard.compress(found.tobytes(), 1)
+
+    counts = pa.array(map(look_up, asked["keys"]), pa.binary())
+    return asked.select(["shard", "block"]).append_column("counts", counts)
+
+
+def _score(order: int, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score a block. In shard order, the answers line up with its sorted keys."""
+    keys, sizes = _keys(order, block)
+    entry = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+    parts = map(zstandard.decompress, answers.sort_by("shard")["counts"].to_pylist())
+    values = np.hstack([np.frombuffer(part, np.int64).reshape(len(_VALUES), -1) for part in parts])
+    discounts = block["discounts"].combine_chunks().flatten().to_numpy().reshape(-1, order, 3)
+    discounts = np.insert(discounts, 0, 0, axis=2)
+    owner, bounds = np.repeat(np.arange(len(block)), sizes), text.bounds_of(sizes)
+    position = np.arange(len(owner)) - bounds[owner]
+
+    # `share` is what each position takes with it from its n-gram's count when its text is left out.
+    chance, backoff, share = np.zeros(len(owner)), np.ones(len(owner)), np.ones(len(owner))
+    for level in reversed(range(order)):
+        (gram, context), discount = entry[level], discounts[:, level]
+        (same_gram, example), (same_context, _) = _groups(owner, gram), _groups(owner, context)
+        is_example = example[same_gram] == np.arange(len(owner))
+        n = values[0, gram]
+        left = n - np.bincount(same_gram, share).astype(np.int64)[same_gram]
+        total = values[0, context] - np.bincount(same_context, share)[same_context]
+        before, after = (discount[owner, np.minimum(count, 3)] for count in (n, left))
+        taken = sum(discount[owner, count] * values[count, context] for count in (1, 2, 3))
+        taken -= np.bincount(same_context, is_example * (before - after))[same_context]
+        chance += backoff * (left - after) / np.maximum(total, 1)
+        backoff *= np.where(total > 0, taken / np.maximum(total, 1), 1)
+        # Shorter n-grams count the words that they follow, except where none can come before.
+        share = np.where(position < level - 1, share, is_example & (left == 0))
+    surprise = -text.sum_between(np.log(chance + backoff / N_POSSIBLE_WORDS), bounds) / sizes
+    is_alone = total[bounds[:-1]] == 0
+    return pa.table(
+        {"text_key": block["text_key"], "word_log_perplexity": pa.array(surprise, mask=is_alone)}
+    )
