@@ -171,5 +171,12 @@ def test_gibberish_between_stop_words_is_rejected_and_copied_prose_is_kept(spark
     assert judged[-1]["word_perplexity"] > judged[-1]["max_word_perplexity"]
 
 
+def test_junk_that_fills_a_third_of_the_table_does_not_widen_the_band(spark):
+    texts = [*(prose(n, 120) for n in range(79)), junk(5, 300), *[junk(2, 300)] * 40]
+    judged = apply_rules(documents(spark, [(n, content, "aa") for n, content in enumerate(texts)]))
+    verdicts = sorted(tuples(judged, "doc_id", "base_failed", "kept"))
+    assert verdicts == [(n, False, n < 79) for n in range(120)]
+
+
 def test_empty_table(spark):
     assert apply_rules(documents(spark, [])).isEmpty()

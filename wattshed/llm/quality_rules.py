@@ -2,7 +2,7 @@
 
 Text that a model of its own language finds far too surprising is noise, and text that it finds far
 too predictable is a list, a menu or spam. What is far depends on the language, so each has its own
-band, set by the quartiles of all its documents.
+band, set by the quartiles of all its distinct texts.
 
 Two models judge every text. That of the real words finds gibberish. It sets only an upper limit,
 because a near copy makes the words of a good text predictable too. That of frequent words and
@@ -39,8 +39,8 @@ class Rules:
     """The limits of the rules.
 
     A band reaches `band_width` interquartile ranges of log perplexity beyond each quartile, and at
-    least a factor of `min_band_ratio`. A language gets one only if `min_documents` of its documents
-    pass the base rules. For the real words, twice the distance from the median to the upper
+    least a factor of `min_band_ratio`. A language gets one only if `min_documents` of its distinct
+    texts pass the base rules. For the real words, twice the distance from the median to the upper
     quartile stands for the range, as near copies pull the lower quartile down.
     """
 
@@ -62,8 +62,8 @@ def apply_rules(
     texts of `docs` with its `max_word_perplexity`. All limits are included.
 
     A null text has no words. A null language is one language. Without a band, or a perplexity
-    because the model lacks the language, only the base rules apply. Repeated rows stay and count,
-    as do rows without an id; other columns are ignored.
+    because the model lacks the language, only the base rules apply. Repeated rows and rows without
+    an id are all judged, but equal texts count once towards a band. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", "lang")
     scored = with_log_probability(docs, model or fit_language_model(docs))
@@ -111,7 +111,11 @@ def _bands(passed: DataFrame, rules: Rules) -> DataFrame:
         "quartiles": quantiles("log_perplexity", 0.25, 0.75),
         "word_quartiles": quantiles("word_log_perplexity", 0.5, 0.75),
     }
-    summary = summarise(passed, ["language"], picks, F.count("log_perplexity").alias("n_documents"))
+    # Counted row by row, a text with enough copies would lie within the quartiles whatever it is.
+    texts = passed.groupBy("language", "text_key").agg(
+        *(F.min(name).alias(name) for name in ("log_perplexity", "word_log_perplexity"))
+    )
+    summary = summarise(texts, ["language"], picks, F.count("log_perplexity").alias("n_documents"))
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     word_median, word_third = F.col("word_quartiles")[0], F.col("word_quartiles")[1]
     reach, word_reach = (
