@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, junk, prose, tuples
-from wattshed.llm import queries
+from wattshed.llm import queries, sharding
 
 
 def text_of(number: int) -> str:
@@ -75,6 +76,16 @@ def test_shard_manifest_has_sizes_and_checksums(spark, folder):
     assert sorted(found) == [(n, len(data) + 8, zlib.crc32(data)) for n, data in contents.items()]
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, folder, monkeypatch):
+    def damaging(*args):
+        return sharding.assign_shards(*args).withColumn("text", F.substring("text", 1, 5))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    found = tuples(queries.shuffled_shards(spark, folder), "doc_id", "size", "text_crc32")
+    contents = {doc_id: (text or "")[:5].encode() for doc_id, text, _ in ROWS}
+    assert sorted(found) == [(n, len(data) + 8, zlib.crc32(data)) for n, data in contents.items()]
+
+
 def test_pipeline_packs_exactly_the_clean_originals(spark, folder):
     packed = tuples(corpus_pipeline.run(spark, folder).where("doc_id != 301"), "doc_id")
     assert sorted(packed) == [(n,) for n in CLEAN]

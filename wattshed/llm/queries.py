@@ -71,13 +71,10 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shuffled shards of equal row counts, its size and checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, folder, "documents").select(
+    return assign_shards(read_table(spark, folder, "documents"), N_SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + ID_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(manifest, N_SHARDS).select(
-        *manifest.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
