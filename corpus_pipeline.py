@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence. A null or empty text is just its end token."""
     queries.share_library(spark)
-    return queries.packing_plan(docs)
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, junk, prose, tuples
-from wattshed.llm import queries, sharding
+from wattshed.llm import packing, queries, sharding
+from wattshed.llm.bpe import tokenizer_file
 
 
 def text_of(number: int) -> str:
@@ -91,6 +92,16 @@ def test_pipeline_packs_exactly_the_clean_originals(spark, folder):
     assert sorted(packed) == [(n,) for n in CLEAN]
 
 
+def test_sequences_can_be_assembled_from_the_last_stage(spark, folder):
+    docs = documents(spark, ROWS[-20:])
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(queries.BPE_FILE))
+    expected = [(n, ids, zlib.crc32(ids)) for n, ids in tuples(pieces, "doc_id", "ids")]
+    assert sorted(tuples(packed, "doc_id", "ids", "ids_crc32")) == sorted(expected)
+    sequences = tuples(packing.assemble(packed), "ids")
+    assert sum(len(ids) for (ids,) in sequences) == sum(len(ids) for _, ids, _ in expected)
+
+
 def test_empty_table_passes_through_every_stage(spark, folder):
     nothing = documents(spark, [])
     *filtered, packed = (stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES)

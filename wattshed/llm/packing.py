@@ -109,7 +109,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
     ).first()
     if n_unfit:
         raise DataQualityError(f"{n_unfit} pieces have no length from 0 to {capacity}")
-    numbered, _ = number_rows(stored.drop("piece"), ["length", "content"])
+    numbered, _ = number_rows(stored.drop("row"), ["length", "content"])
     items = numbered.select("row.id", "row.length", "number")
     places = _place(items.where(length < capacity), n_short, capacity, evolution)
     return unpack_rows(

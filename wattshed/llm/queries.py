@@ -118,12 +118,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece's place in sequences of 1024 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(BPE_FILE))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece's place in sequences of 1024 tokens, with its ids and their checksum."""
+    packed = packing.pack(packing.cut_into_pieces(docs, tokenizer_file(BPE_FILE)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut into pieces and packed into sequences of at most 1024 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    return packed_pieces(read_table(spark, folder, "documents"))
