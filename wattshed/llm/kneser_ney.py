@@ -177,7 +177,9 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text.in_slices(batches):
         columns, index, _ = _ngrams(batch["text"], batch["language"], vocabulary, order)
-        yield pa.record_batch([*columns, np.bincount(index)], ["language", *word_places(order), "n"])
+        yield pa.record_batch(
+            [*columns, np.bincount(index)], ["language", *word_places(order), "n"]
+        )
 
 
 def all_lengths(counts: DataFrame, order: int) -> DataFrame:
