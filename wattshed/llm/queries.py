@@ -6,6 +6,7 @@ The folder holds `documents`, `labels`, `embeddings` and `conversations`, each a
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 import wattshed
 from wattshed.llm import embedding_dedup, packing, simhash, stupid_backoff
 from wattshed.llm.bpe import tokenizer_file
+from wattshed.llm.chat import digest_conversations, format_conversations, text_parts
+from wattshed.llm.periodic_runs import collapse_runs
 from wattshed.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from wattshed.llm.quality_rules import apply_rules
 from wattshed.llm.segmentation import sample_segmentations
 from wattshed.llm.sharding import assign_shards
+from wattshed.llm.substring_dedup import remove_repeats
 from wattshed.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 N_SHARDS = 24
@@ -26,6 +30,9 @@ ID_BYTES = 8
 BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
+# The result of `repeated_passages`, stated independently for DuckDB.
+REPEATED_PASSAGES_SQL = (files(__package__) / "sql" / "repeated_passages.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the corpus tables, in a session whose workers can import this library."""
@@ -94,6 +101,12 @@ def perplexity_rules(spark: SparkSession, folder: str) -> DataFrame:
     return apply_rules(read_table(spark, folder, "documents"))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain `text`, and digest what is read back from the output."""
+    chats = format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+    return digest_conversations(chats)
+
+
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sampled SentencePiece encodings of every document, each checked by decoding it."""
     docs = read_table(spark, folder, "documents")
@@ -130,3 +143,36 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut into pieces and packed into sequences of at most 1024 tokens."""
     return packed_pieces(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to earlier passages of 20 words, and a digest of what it keeps."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the longest, and digests of all and of the collapsed text.
+
+    Of runs of equal length the first counts. `exponent_milli` is how often it spans its period, in
+    thousandths.
+    """
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+
+    def as_line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    return (
+        collapse_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", as_line), ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )

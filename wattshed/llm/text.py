@@ -72,6 +72,18 @@ class Tokens:
         """Add up one value per token."""
         return sum_between(values, self.bounds)
 
+    def joined(self, is_kept: np.ndarray) -> pa.Array:
+        """Each text's kept tokens, with one space between them."""
+        kept = self.strings.take(self.index[is_kept])
+        by_text = pa.LargeListArray.from_arrays(bounds_of(is_kept)[self.bounds], kept)
+        return pc.binary_join(by_text, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+    def spans_per_text(self, firsts: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        """Each text's spans, given by their sorted first tokens; `start` counts within the text."""
+        columns = {"start": self.position[firsts], **fields}
+        spans = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, self.bounds), spans)
+
 
 def sum_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each of the consecutive ranges that cover `values`; 0 for an empty range."""
@@ -86,6 +98,18 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def stretches(is_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each unbroken stretch of members starts, and where it has ended."""
+    edges = np.flatnonzero(np.diff(is_member, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def in_any_range(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, whether it lies in one of some ranges, which may overlap."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(opened[:size]) > 0
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of whole texts that hold about `max_bytes` each; at least one."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
