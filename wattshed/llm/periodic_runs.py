@@ -164,7 +164,7 @@ def _seeds(phrases: _Phrases, scale: int, known: Runs) -> tuple[np.ndarray, np.n
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every `width` values in a row: the end of one chunk and the start of the next."""
+    """The least of any `width` values in a row: the end of one chunk and the start of the next."""
     chunks = np.pad(values, (0, -len(values) % width), "edge").reshape(-1, width)
     so_far = np.minimum.accumulate(chunks, axis=1).ravel()
     from_here = np.minimum.accumulate(chunks[:, ::-1], axis=1)[:, ::-1].ravel()
