@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,19 @@ def lookup(rows: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of the rows as tuples, sorted with nulls first."""
+    chosen = rows.select(*columns or "*")
+    return [tuple(row.values()) for row in records(chosen.orderBy(chosen.columns))]
+
+
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
 def run_duckdb(sql: str, folder: str) -> pa.Table:
     """Run SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,7 +1,7 @@
 import itertools
 import math
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta, timezone
 from random import Random
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import only_row, records, utc
 from wattshed.functions import csv_text
-from wattshed.functions.instants import parse_instant
+from wattshed.functions.instants import may_be_within, parse_instant, parse_loose_instant
 from wattshed.functions.local_time import local_hour, local_season
 from wattshed.functions.measures import finite
 from wattshed.functions.smoothing import Smoother
@@ -26,6 +26,39 @@ def apply(spark):
     return run
 
 
+def test_loose_spellings_keep_their_decimals_and_nothing_else_gets_in(apply):
+    expected = {
+        "2024-07-01T10:00": "2024-07-01T10:00:00",
+        "2024-07-01 12:00+02": "2024-07-01T10:00:00",
+        "2024-07-01T09:30:00-0030": "2024-07-01T10:00:00",
+        "2024-07-01T15:45:00+05:45": "2024-07-01T10:00:00",
+        "2024-07-01T10:00:00.5Z": "2024-07-01T10:00:00.500000",
+        "1969-12-31T23:59:59.999999-01": "1970-01-01T00:59:59.999999",
+        # The clocks of the test session's zone skip this time.
+        "2024-03-10T02:30": "2024-03-10T02:30:00",
+    }
+    unreadable = [None, "", "2024-07-01", "2024-07-01T10", "2024-02-30T10:00", "2024-07-01T24:00"]
+    endings = [".5", ":00.", ":00.1234567", ":60", "+2", "+24", "+02:", "+0260", " Z", "Z\n"]
+    unreadable += [f"2024-07-01T10:00{ending}" for ending in endings]
+    parsed = apply(parse_loose_instant, [*expected, *unreadable])
+    assert parsed == [*map(utc, expected.values()), *[None] * len(unreadable)]
+
+
+@pytest.mark.parametrize("time_of_day", ["00:00:00", "22:00:00", "23:59:59"])
+def test_text_range_passes_every_spelling_of_the_edges_of_a_period(spark, time_of_day):
+    start, end = utc(f"2024-01-01T{time_of_day}"), utc(f"2024-02-29T{time_of_day}")
+    inside = [
+        instant.astimezone(timezone(timedelta(minutes=offset))).isoformat(separator)
+        for instant in (start, end - timedelta(seconds=1))
+        for offset in (-1439, 0, 1439)
+        for separator in "T "
+    ]
+    far = ["2023-12-30T23:59:59Z", "2024-03-02 00:00:00", "n/a", "", None]
+    texts = spark.createDataFrame([(text,) for text in inside + far], "datetime string")
+    passed = records(texts.where(may_be_within("datetime", (start, end))), "datetime")
+    assert [row["datetime"] for row in passed] == sorted(inside)
+
+
 def test_spellings_of_one_instant_agree(apply):
     spellings = [
         "2024-07-01T10:00:00Z",

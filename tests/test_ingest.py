@@ -7,11 +7,12 @@ from tests import builders as b
 from tests.helpers import assert_same_rows, lookup, only_row, records, utc
 from wattshed import Period
 from wattshed.errors import MissingInputError
+from wattshed.functions.instants import HOUR
 from wattshed.jobs import series_ingest, weather_ingest
 from wattshed.jobs.series_ingest import BODIES, land_series
 from wattshed.jobs.weather_ingest import CELLS, land_months
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.grid_archives import archive_problems, merge_variables
+from wattshed.sources.grid_archives import archive_problems, merge_variables, time_slices
 from wattshed.sources.store import Store
 
 WIND_ONLY = [b.grid("u10", [3.0]), b.grid("v10", [4.0])]
@@ -179,6 +180,26 @@ def test_variables_are_aligned_by_coordinate_whatever_the_axis_direction(archive
     ]
 
 
+@pytest.mark.parametrize("slice_cells", [1, 7])
+def test_slices_of_any_size_give_the_same_cells(spark, odd_dir, slice_cells):
+    archives = Feeds(spark, odd_dir).read("grid_archives")
+    assert_same_rows(merge_variables(archives, slice_cells), merge_variables(archives))
+
+
+def test_one_large_archive_expands_in_several_tasks(archives):
+    times = [utc("2024-01-01T00:00:00") + hour * HOUR for hour in range(744)]
+    axes = {"latitudes": [*map(float, range(40))], "longitudes": [*map(float, range(50))]}
+    samples = [*map(float, range(744 * 2000))]
+    large = archives(b.archive(1, [b.grid("ssrd", samples, times, **axes)]))
+    sizes = lookup(time_slices(large).withColumn("n_hours", F.size("steps")), "slice", "n_hours")
+    assert sizes == {0: 125, 1: 125, 2: 125, 3: 125, 4: 125, 5: 119}
+    hour = (F.unix_seconds("valid_time") - int(times[0].timestamp())) / 3600
+    is_right = F.col("ssrd") == 2000 * hour + 50 * F.col("latitude") + F.col("longitude")
+    by_task = merge_variables(large).groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
+    n_cells = [count for _, count in by_task.collect()]
+    assert len(n_cells) > 1 and sum(n_cells) == 744 * 2000
+
+
 def test_unusable_entries_and_missing_variables_are_reported(archives):
     grids = [
         *WIND_ONLY,

@@ -1,12 +1,20 @@
 """Properties of the physical plans that decide whether a query survives very large inputs."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.helpers import assert_same_rows
+from wattshed import Dataset, Period, Settings
+from wattshed.functions.instants import within
+from wattshed.jobs.series_ingest import extract_rows
 from wattshed.plans import facts, ingestion, inputs, quality, reports, studies
 
+JANUARY = Settings(Period(date(2024, 1, 1), date(2024, 1, 31)))
+
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
@@ -60,16 +68,37 @@ def test_period_reaches_the_weather_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(valid_time.*LessThan\(valid_time", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [ingestion.filter_period, ingestion.filter_regions, facts.coverage_view]
+)
+def test_period_reaches_the_scan_of_every_feed_as_a_range_of_texts(plan_of, query):
+    plan = plan_of(partial(query, settings=JANUARY), "formatted")
+    pushed = r"GreaterThanOrEqual\(datetime,2023-12-30\), LessThan\(datetime,2024-02-01~\)"
+    assert len(re.findall(f"PushedFilters: .*{pushed}", plan)) == 3
+
+
+def test_pushed_range_changes_no_row(spark, odd_dir):
+    parsed_first = Dataset(spark, odd_dir).readings()
+    expected = extract_rows(parsed_first.where(within("datetime_utc", JANUARY.local_bounds)))
+    assert not expected.isEmpty()
+    assert_same_rows(ingestion.filter_period(spark, odd_dir, JANUARY), expected)
+
+
+@pytest.mark.parametrize("query", [facts.filter_bbox, facts.spatial_mean, facts.weather_hourly])
+def test_no_box_is_tested_per_row(plan_of, query):
+    assert not re.search("north#|LeftAnti", plan_of(query, "formatted"))
+
+
 def test_top_ramps_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .*Partial", plan_of(studies.residual_ramps))
 
 
 def test_archive_cells_are_never_shuffled(plan_of):
     shuffles = re.findall(
-        r"Exchange hashpartitioning\((\w+)#\w+, \d+\)|Exchange",
+        r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#\w+, \d+\)|Exchange",
         plan_of(ingestion.merge_grid_variables),
     )
-    assert shuffles == ["archive_id"]
+    assert shuffles == [("archive_id", "slice")]
 
 
 def test_rank_correlations_add_one_shuffle_to_the_hourly_view(plan_of):

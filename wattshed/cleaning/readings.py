@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.instants import parse_instant, within
+from wattshed.functions.instants import may_be_within, parse_instant, within
 from wattshed.functions.measures import finite
 from wattshed.operators.columns import evaluated_once
 from wattshed.operators.versions import VERSION, newest
@@ -48,11 +48,21 @@ def standardise(raw: DataFrame, kind: str, keep_raw: bool = False) -> DataFrame:
     return readings if keep_raw else readings.select(*MEASUREMENT, *MEASURES, *VERSION)
 
 
+def standardise_near(raw: DataFrame, kind: str, bounds: Bounds) -> DataFrame:
+    """The readings within the bounds and some just outside; the others are not even parsed."""
+    return standardise(raw.where(may_be_within("datetime", bounds)), kind)
+
+
 def parsed_once(readings: DataFrame) -> DataFrame:
     """Parse the instants at this point of the plan, rather than again in every filter on them."""
     return readings.withColumn("datetime_utc", evaluated_once(F.col("datetime_utc")))
 
 
+def in_period(readings: DataFrame, bounds: Bounds) -> DataFrame:
+    """The readings whose instant lies within the bounds."""
+    return parsed_once(readings).where(within("datetime_utc", bounds))
+
+
 def with_area_regions(rows: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `coverage_region` and `zoom_region` of each row's area."""
     regions = areas.select("area_id", "coverage_region", "zoom_region")
@@ -74,8 +84,7 @@ def has_usable_region() -> Column:
 def admit(readings: DataFrame, areas: DataFrame, bounds: Bounds) -> DataFrame:
     """The readings that cleaning may use, in all their versions, with their area's regions."""
     # Regions are tested first, here and by any later filter, so that dropped rows are never parsed.
-    in_known_regions = with_area_regions(readings, areas).where(has_usable_region())
-    return parsed_once(in_known_regions).where(within("datetime_utc", bounds))
+    return in_period(with_area_regions(readings, areas).where(has_usable_region()), bounds)
 
 
 def load_fact(admitted: DataFrame, with_version: bool = False) -> DataFrame:

@@ -1,8 +1,9 @@
 """Reducing the hourly weather grid to one series per region."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.cleaning.regions import Regions
 from wattshed.functions.instants import within
 from wattshed.functions.measures import cell_weight, finite, watts, wind_speed
 from wattshed.functions.statistics import weighted_mean
@@ -10,10 +11,8 @@ from wattshed.operators.versions import newest
 from wattshed.settings import Bounds
 from wattshed.sources.feeds import GRID_VARIABLES
 
-CELL = ("area_id", "latitude", "longitude")
 CELL_HOUR = ("area_id", "valid_time", "latitude", "longitude")
 SERIES_VARIABLES = ("ssrd", "u10", "v10", "wind_speed")
-BOX_EDGES = ("north", "west", "south", "east")
 
 
 def newest_cells(raw_cells: DataFrame) -> DataFrame:
@@ -28,40 +27,10 @@ def newest_cells(raw_cells: DataFrame) -> DataFrame:
     )
 
 
-def in_box(box: str = "box") -> Column:
-    """Whether a cell lies in the box of the table with that alias, edges included."""
-    north, west, south, east = (F.col(f"{box}.{edge}") for edge in BOX_EDGES)
-    return F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
-
-
-def _own_box(box: str) -> Column:
-    return (F.col("cell.area_id") == F.col(f"{box}.area_id")) & in_box(box)
-
-
-def cells_in_boxes(cells: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The rows whose cell lies in at least one box of its area."""
-    return cells.alias("cell").join(boxes.alias("box"), _own_box("box"), "left_semi")
-
-
-def assign_regions(cells: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Each row once for every region that contains its cell, even if two of its boxes do."""
-    counted_already = (
-        _own_box("other")
-        & (F.col("other.region") == F.col("box.region"))
-        & (F.col("other.box_id") < F.col("box.box_id"))
-    )
-    return (
-        cells.alias("cell")
-        .join(boxes.alias("box"), _own_box("box"))
-        .join(boxes.alias("other"), counted_already, "left_anti")
-        .select("cell.*", "box.region")
-    )
-
-
-def box_means(cells: DataFrame, boxes: DataFrame) -> DataFrame:
+def box_means(cells: DataFrame, regions: Regions) -> DataFrame:
     """Per area, region and hour, the surface-weighted means of cells that are already unique."""
     return (
-        assign_regions(cells.withColumn("weight", cell_weight()), boxes)
+        regions.assign(cells.withColumn("weight", cell_weight()))
         .groupBy("area_id", "region", F.col("valid_time").alias("datetime_utc"))
         .agg(
             F.count("*").alias("n_cells"),
@@ -70,24 +39,26 @@ def box_means(cells: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def relevant_cells(raw_cells: DataFrame, boxes: DataFrame, bounds: Bounds) -> DataFrame:
+def relevant_cells(raw_cells: DataFrame, regions: Regions, bounds: Bounds) -> DataFrame:
     """The raw rows that can affect a regional series, so that no other row gets shuffled."""
-    return cells_in_boxes(raw_cells.where(within("valid_time", bounds)), boxes)
+    return regions.covered(raw_cells.where(within("valid_time", bounds)))
 
 
-def box_means_of_raw(raw_cells: DataFrame, boxes: DataFrame) -> DataFrame:
+def box_means_of_raw(raw_cells: DataFrame, regions: Regions) -> DataFrame:
     """`box_means` of raw cells in any number of versions.
 
     Choosing versions scatters an hour's cells over all tasks, where partial sums would combine
     nothing. Gathering them again first moves each cell once instead of once per box, and the size
     of the grid bounds what an hour can hold.
     """
-    return box_means(newest_cells(raw_cells).repartition("area_id", "valid_time"), boxes)
+    return box_means(newest_cells(raw_cells).repartition("area_id", "valid_time"), regions)
 
 
 def regional_weather(raw_cells: DataFrame, boxes: DataFrame, bounds: Bounds) -> DataFrame:
     """The hourly series of every region within the bounds."""
-    return box_means_of_raw(relevant_cells(raw_cells, boxes, bounds), boxes)
+    cells = raw_cells.where(within("valid_time", bounds))
+    regions = Regions.indexed(cells, boxes)
+    return box_means_of_raw(regions.covered(cells), regions)
 
 
 def weather_fact(series: DataFrame, bounds: Bounds) -> DataFrame:

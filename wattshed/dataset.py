@@ -17,13 +17,16 @@ from wattshed.cleaning.readings import (
     admit,
     all_series,
     generation_fact,
+    in_period,
     load_fact,
     newest_parts,
     of_region,
     parsed_once,
     standardise,
+    standardise_near,
 )
-from wattshed.cleaning.weather import assign_regions, newest_cells, regional_weather, weather_fact
+from wattshed.cleaning.regions import Regions
+from wattshed.cleaning.weather import newest_cells, regional_weather, weather_fact
 from wattshed.functions.instants import within
 from wattshed.operators.columns import union_all
 from wattshed.session import run_together
@@ -64,11 +67,13 @@ class Dataset:
         """The weather box of every region."""
         return self.raw("region_boxes")
 
-    def _each_feed(self, kinds: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _each_feed(
+        self, kinds: Sequence[str], step: Callable[[DataFrame, str], DataFrame]
+    ) -> DataFrame:
         """Apply a step before the feeds are stacked, so that it is compiled with the scan."""
 
         def open_feed(kind: str) -> DataFrame:
-            return step(standardise(self.raw(f"{kind}_readings"), kind))
+            return step(self.raw(f"{kind}_readings"), kind)
 
         # Opening a table lists its files and reads a footer, which need not wait for the others.
         feeds = run_together(self.spark, {kind: partial(open_feed, kind) for kind in kinds})
@@ -76,12 +81,21 @@ class Dataset:
 
     def readings(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """Every raw reading of the given kinds, in the standard shape."""
-        return self._each_feed(kinds, parsed_once)
+        return self._each_feed(kinds, lambda raw, kind: parsed_once(standardise(raw, kind)))
+
+    def readings_in_period(self, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """The readings within the period, whatever their area or region."""
+        bounds = self.settings.local_bounds
+        return self._each_feed(
+            kinds, lambda raw, kind: in_period(standardise_near(raw, kind, bounds), bounds)
+        )
 
     def admitted(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The readings of known areas and usable regions within the period, in all versions."""
-        step = partial(admit, areas=self.areas, bounds=self.settings.local_bounds)
-        return self._each_feed(kinds, step)
+        areas, bounds = self.areas, self.settings.local_bounds
+        return self._each_feed(
+            kinds, lambda raw, kind: admit(standardise_near(raw, kind, bounds), areas, bounds)
+        )
 
     def load(self) -> DataFrame:
         """The load fact."""
@@ -122,7 +136,7 @@ class Dataset:
             within("valid_time", self.settings.utc_bounds)
             & within("valid_time", self.settings.local_bounds)
         )
-        regional_cells = assign_regions(cells, self.boxes)
+        regional_cells = Regions.indexed(cells, self.boxes).assign(cells)
         return observed_in_feeds(self.admitted(), regional_cells)
 
     def output_parts(self, role: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading, comparing and truncating instants."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ _SEPARATOR_POSITIONS = (5, 8, 11, 14, 17)
 _SEPARATORS = ("--T::", "-- ::")
 _UTC_SUFFIXES = ("+00:00", "Z", "")
 _OFFSET_PATTERN = r"^[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
+# Its groups are the wall clock, and the sign, hours and minutes of the offset.
+_LOOSE_PATTERN = (
+    r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)"
+    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+)
 
 
 def seconds(duration: timedelta) -> int:
@@ -53,6 +58,31 @@ def parse_instant(text: Column) -> Column:
     return F.when(has_layout, F.timestamp_seconds(wall_seconds - offset_minutes * 60))
 
 
+def parse_loose_instant(text: Column) -> Column:
+    """`parse_instant`, but seconds may be absent or have up to six decimals, which are kept.
+
+    An offset may also be `±HHMM` or `±HH`. Only texts that are not strict pay for the pattern.
+    """
+    wall, sign, hours, minutes = (F.regexp_extract(text, _LOOSE_PATTERN, n) for n in (1, 2, 3, 4))
+    wall_seconds = (wall.try_cast("timestamp_ntz") - wall_clock_epoch()).cast("decimal(18, 6)")
+    offset = F.zeroifnull(hours.try_cast("int")) * 3600 + F.zeroifnull(minutes.try_cast("int")) * 60
+    loose = F.timestamp_seconds(wall_seconds - F.when(sign == "-", -offset).otherwise(offset))
+    return F.coalesce(parse_instant(text), loose)
+
+
+def may_be_within(text: str, bounds: Bounds) -> Column:
+    """A test on an unparsed instant that every spelling of one within the bounds passes.
+
+    An instant begins with its date, and no offset reaches a whole day. So this is a range of texts,
+    a day wider than the bounds on each side, by which Parquet skips row groups and pages.
+    """
+    start, end = (instant.toordinal() for instant in bounds)
+    first = date.fromordinal(max(start - 1, date.min.toordinal()))
+    last = date.fromordinal(min(end + 1, date.max.toordinal()))
+    # The tilde sorts after whatever may follow a date.
+    return (F.col(text) >= first.isoformat()) & (F.col(text) < f"{last.isoformat()}~")
+
+
 def within(instant: str, bounds: Bounds) -> Column:
     """Whether an instant lies in a half-open range; the test reaches Parquet scans."""
     start, end = bounds

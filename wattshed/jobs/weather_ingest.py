@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.cleaning.regions import Regions
 from wattshed.cleaning.weather import SERIES_VARIABLES, box_means
 from wattshed.functions.instants import utc_month, within
 from wattshed.jobs.ledger import Ledger
@@ -50,7 +51,7 @@ def land_months(
     landed = LEDGER.record(store, described, force)
     if landed is not None:
         landed = as_lookup(landed.select(*ARCHIVE))
-        chosen = archives.join(landed, "archive_id", "left_semi").dropDuplicates(["archive_id"])
+        chosen = archives.join(landed, "archive_id", "left_semi")
         months = CELLS.partitions_of(landed) if store.has(CELLS) else None
         store.upsert(CELLS, merge_variables(chosen), landed.select(*_TARGET), months)
         store.commit()
@@ -103,7 +104,7 @@ def publish_series(store: Store, boxes: DataFrame, settings: Settings = DEFAULTS
     empty_boxes = check_boxes(cells, boxes).where("is_empty").select("box_id", "area_id", "region")
     store.overwrite_all(
         {
-            SERIES.fully_sorted(): box_means(cells, boxes).drop("n_cells"),
+            SERIES.fully_sorted(): box_means(cells, Regions.indexed(cells, boxes)).drop("n_cells"),
             INCOMPLETE_MONTHS: incomplete_months(store),
             EMPTY_BOXES: empty_boxes,
         }

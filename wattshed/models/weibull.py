@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.cleaning.weather import CELL
+from wattshed.cleaning.regions import CELL
 from wattshed.operators.iteration import until_done
 from wattshed.sources.folders import checkpoint
 

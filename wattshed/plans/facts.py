@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.cleaning import dimensions, readings, views, weather
+from wattshed.cleaning.regions import Regions, cell_regions
 from wattshed.dataset import Dataset
 from wattshed.functions.instants import within
 from wattshed.jobs import warehouse, weather_ingest
@@ -56,16 +57,25 @@ def filter_utc_days(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return prepare_grid(spark, data_dir, settings).where(within("valid_time", settings.utc_bounds))
 
 
+def cell_region_index(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every distinct grid cell once for each region whose box contains it."""
+    data = Dataset(spark, data_dir, settings)
+    return cell_regions(data.raw("weather_cells"), data.boxes)
+
+
 def filter_bbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prepared grid with each cell once for every region whose box contains it."""
     data = Dataset(spark, data_dir, settings)
-    return weather.assign_regions(data.cells(), data.boxes)
+    return Regions.indexed(data.raw("weather_cells"), data.boxes).assign(data.cells())
 
 
 def spatial_mean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Latitude-weighted means of every region at every hour on hand, in the period or not."""
     data = Dataset(spark, data_dir, settings)
-    return weather.box_means_of_raw(data.raw("weather_cells"), data.boxes)
+    cells = data.raw("weather_cells")
+    return weather.box_means_of_raw(cells, Regions.indexed(cells, data.boxes))
 
 
 def regional_weather(

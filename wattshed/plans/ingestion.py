@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
-from wattshed.functions.instants import within
 from wattshed.jobs import series_ingest, weather_ingest
 from wattshed.jobs.refresh import Refresh
 from wattshed.operators.columns import union_all
@@ -74,8 +73,8 @@ def merge_grid_variables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every archive as cells; unusable entries and missing variables are reported in the store."""
-    archives = Feeds(spark, data_dir).read("grid_archives").dropDuplicates(["archive_id"])
-    new_store(spark, "archives").publish(PROBLEMS, archive_problems(archives))
+    archives = Feeds(spark, data_dir).read("grid_archives")
+    new_store(spark, "archives").publish(PROBLEMS, archive_problems(archives).distinct())
     return merge_variables(archives).drop("month_start")
 
 
@@ -88,8 +87,7 @@ def scan_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def filter_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every reading whose instant lies in the period's local days, whatever its area or region."""
-    readings = Dataset(spark, data_dir, settings).readings()
-    return series_ingest.extract_rows(readings.where(within("datetime_utc", settings.local_bounds)))
+    return series_ingest.extract_rows(Dataset(spark, data_dir, settings).readings_in_period())
 
 
 def filter_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,7 +102,7 @@ def select_extract_rows(
     """Write one CSV extract per kind for the period and the listed regions, and return its rows."""
     data = Dataset(spark, data_dir, settings)
     return series_ingest.write_extracts(
-        new_store(spark, "extracts"), data.readings(), data.areas, settings.local_bounds
+        new_store(spark, "extracts"), data.readings_in_period(), data.areas, settings.local_bounds
     )
 
 

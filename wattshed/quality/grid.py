@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.cleaning.weather import BOX_EDGES, CELL, in_box
+from wattshed.cleaning.regions import BOX_EDGES, CELL, in_box
 from wattshed.errors import SettingsError
 from wattshed.functions.instants import utc_month
 from wattshed.functions.measures import cell_weight, finite

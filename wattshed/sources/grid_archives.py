@@ -17,6 +17,9 @@ from wattshed.sources.store import Table
 
 PROBLEMS = Table("archive_problems", "csv")
 
+# The cells of an archive that one task expands: 6 MB of samples.
+SLICE_CELLS = 250_000
+
 ARCHIVE = ("archive_id", "area_id", "month_start")
 _AXES = ("times", "latitudes", "longitudes")
 
@@ -112,14 +115,35 @@ def _time_steps() -> Column:
     return F.transform("times", step)
 
 
+def time_slices(archives: DataFrame, slice_cells: int = SLICE_CELLS) -> DataFrame:
+    """Each distinct archive as rows of consecutive `steps` of time, numbered by `slice`.
+
+    A slice holds at most `slice_cells` cells, or else a single time. Repeated archives collapse in
+    the same shuffle that deals the slices to different tasks, and the samples stay packed in it.
+    """
+    widths = {f"{name}_width": F.array_size(F.col(name)["longitudes"]) for name in GRID_VARIABLES}
+    axes = {axis: _aligned(axis) for axis in _AXES}
+    n_places = F.array_size("latitudes").cast("long") * F.array_size("longitudes")
+    n_steps = F.greatest(F.floor(F.try_divide(F.lit(slice_cells), n_places)), F.lit(1)).cast("int")
+    firsts = F.sequence(F.lit(1), F.nullifzero(F.array_size("steps")), n_steps)
+    slices = F.transform(firsts, lambda first: F.slice("steps", first, n_steps))
+    grid = (*ARCHIVE, *widths, "latitudes", "longitudes")
+    return (
+        _inspect(archives)
+        .select(*ARCHIVE, *GRID_VARIABLES, one_row_each([widths | axes]))
+        .select(*grid, one_row_each([{"steps": _time_steps()}]))
+        .select(*grid, F.posexplode(slices).alias("slice", "steps"))
+        .dropDuplicates(["archive_id", "slice"])
+    )
+
+
 def _places() -> Column:
     """Per latitude and longitude, where each variable keeps it within one time step."""
 
     def place(latitude: Column, longitude: Column) -> Column:
-        widths = {name: F.array_size(F.col(name)["longitudes"]) for name in GRID_VARIABLES}
         offsets = (
-            (latitude[name] * width + longitude[name]).alias(f"{name}_offset")
-            for name, width in widths.items()
+            (latitude[name] * F.col(f"{name}_width") + longitude[name]).alias(f"{name}_offset")
+            for name in GRID_VARIABLES
         )
         return F.struct(
             latitude["coordinate"].alias("latitude"),
@@ -132,17 +156,17 @@ def _places() -> Column:
     )
 
 
-def merge_variables(archives: DataFrame) -> DataFrame:
+def merge_variables(archives: DataFrame, slice_cells: int = SLICE_CELLS) -> DataFrame:
     """One row per archive, time and cell that any chosen entry has, with all three variables.
 
     The axes are aligned once per archive and samples are then found by index, so the cells, which
-    outnumber the archives by orders of magnitude, are never shuffled. Pass each archive once.
+    outnumber the archives by orders of magnitude, are never shuffled. A large archive expands in
+    many tasks, a slice of its times each. Repeated archives count once.
     """
     occurs = reduce(or_, (all_present(name, f"{name}_offset") for name in GRID_VARIABLES))
     return (
-        _inspect(archives)
-        .select(*ARCHIVE, *GRID_VARIABLES, one_row_each([{axis: _aligned(axis) for axis in _AXES}]))
-        .select(*ARCHIVE, one_row_each([{"steps": _time_steps(), "places": _places()}]))
+        time_slices(archives, slice_cells)
+        .select(*ARCHIVE, "steps", one_row_each([{"places": _places()}]))
         .select(*ARCHIVE, "places", F.inline("steps"))
         .select(*ARCHIVE, "valid_time", *GRID_VARIABLES, F.inline("places"))
         .where(occurs)

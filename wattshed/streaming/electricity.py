@@ -20,6 +20,7 @@ from wattshed.cleaning.readings import (
     newest_parts,
     of_region,
     standardise,
+    standardise_near,
 )
 from wattshed.dataset import Dataset
 from wattshed.functions.instants import HOUR, slot_start
@@ -48,6 +49,12 @@ def reading_stream(feeds: Feeds, kinds: Sequence[str] = KINDS) -> DataFrame:
     return union_all(standardise(feeds.stream(f"{kind}_readings"), kind) for kind in kinds)
 
 
+def admitted_stream(feeds: Feeds, kinds: Sequence[str], bounds: Bounds) -> DataFrame:
+    """The readings of several feeds that cleaning may use, as one stream."""
+    near = (standardise_near(feeds.stream(f"{kind}_readings"), kind, bounds) for kind in kinds)
+    return admit(union_all(near), feeds.read("areas"), bounds)
+
+
 def series_file_job(feeds: Feeds) -> StreamJob:
     """Parse each downloaded extract once, however often it arrives."""
     return StreamJob(feeds.stream("series_files"), series_ingest.parse_new_files)
@@ -55,7 +62,7 @@ def series_file_job(feeds: Feeds) -> StreamJob:
 
 def load_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep `LOAD` current. Its rows name the reading that they come from."""
-    admitted = admit(reading_stream(feeds, ["load"]), feeds.read("areas"), settings.local_bounds)
+    admitted = admitted_stream(feeds, ["load"], settings.local_bounds)
     load = IncrementalView(LOAD, lambda log: load_fact(log, with_version=True))
     return StreamJob(
         admitted.select(*_LOGGED_COLUMNS, "dayahead_mw", "coverage_region"), load.absorb
@@ -69,14 +76,14 @@ def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> Stream
     def hourly_means(log: DataFrame) -> DataFrame:
         return views.resample_hourly(generation_fact(log, areas, ["measured_mw"]))
 
-    admitted = admit(reading_stream(feeds, SOURCES), areas, settings.local_bounds)
+    admitted = admitted_stream(feeds, SOURCES, settings.local_bounds)
     stream = admitted.select(*_LOGGED_COLUMNS, slot_start("datetime_utc", HOUR).alias("hour_utc"))
     hours = IncrementalView(HOURLY_GENERATION, hourly_means)
     return StreamJob(stream, hours.absorb)
 
 
 def _whole_area_stream(feeds: Feeds, bounds: Bounds) -> DataFrame:
-    admitted = admit(reading_stream(feeds), feeds.read("areas"), bounds)
+    admitted = admitted_stream(feeds, KINDS, bounds)
     return of_region(admitted, "coverage_region").select(*_LOGGED_COLUMNS)
 
 

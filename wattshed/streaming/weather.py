@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattshed.cleaning.readings import INSTANT
+from wattshed.cleaning.regions import Regions
 from wattshed.cleaning.weather import box_means_of_raw, relevant_cells
 from wattshed.jobs.incremental import IncrementalView, LiveTable
 from wattshed.settings import DEFAULTS, Settings
@@ -14,11 +15,11 @@ REGIONAL_WEATHER = LiveTable("regional_weather", INSTANT)
 
 def regional_weather_job(feeds: Feeds, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep `REGIONAL_WEATHER` current, recomputing each hour of an area in which a cell arrives."""
-    boxes = feeds.read("region_boxes")
+    regions = Regions(feeds.read("region_boxes"))
 
     def series(log: DataFrame) -> DataFrame:
-        return box_means_of_raw(log.withColumnRenamed("datetime_utc", "valid_time"), boxes)
+        return box_means_of_raw(log.withColumnRenamed("datetime_utc", "valid_time"), regions)
 
-    cells = relevant_cells(feeds.stream("weather_cells"), boxes, settings.utc_bounds)
+    cells = relevant_cells(feeds.stream("weather_cells"), regions, settings.utc_bounds)
     regional = IncrementalView(REGIONAL_WEATHER, series)
     return StreamJob(cells.withColumnRenamed("valid_time", "datetime_utc"), regional.absorb)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.cleaning.weather import CELL
+from wattshed.cleaning.regions import CELL
 from wattshed.functions.instants import within
 from wattshed.functions.local_time import local_season
 from wattshed.functions.measures import all_present, watts
