@@ -1,3 +1,5 @@
+import json
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, lookup, records, utc
 from tests.odd_feeds import AWKWARD_NAMES
 from wattshed.errors import ConcurrentWriteError, MissingInputError, SettingsError
-from wattshed.sources.folders import checkpoint, shared_folder
+from wattshed.functions.instants import HOUR
+from wattshed.sources.folders import checkpoint, scratch_folders, scratch_table, shared_folder
 from wattshed.sources.formats import read_csv_by_name
 from wattshed.sources.store import Store, Table
 
@@ -79,6 +82,35 @@ def test_table_that_lost_one_of_its_files_is_not_intact(spark, store):
     assert not store.committed().is_intact(table)
 
 
+@pytest.mark.parametrize("text", ["id\n0\n", "id\n0\n1\n2\n"], ids=["shortened", "lengthened"])
+def test_table_with_a_resized_file_is_not_intact(spark, store, text):
+    table = Table("report", "csv")
+    store.publish(table, spark.range(2, numPartitions=1))
+    assert store.committed().damaged() == [] and store.n_bytes(table) == len("id\n0\n1\n")
+    next(Path(*store.locations(table)).glob("part-*")).write_text(text)
+    assert not store.committed().is_intact(table)
+    assert store.committed().damaged() == store.locations(table)
+
+
+def test_commit_from_before_sizes_and_buckets_is_still_read(spark, numbers, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.publish(BY_TENS, numbers({1: "a", 11: "b"}))
+    state = json.loads((tmp_path / "_commits" / "0000000001.json").read_text())
+    del state["n_buckets"]
+    state["parts"] = {"numbers": [part[:4] for part in state["parts"]["numbers"]]}
+    (tmp_path / "_commits" / "0000000002.json").write_text(json.dumps(state))
+    old = store.committed()
+    assert old.is_intact(BY_TENS) and old.n_bytes(BY_TENS) == store.n_bytes(BY_TENS)
+    assert lookup(old.scan(BY_TENS), "key", "part") == {1: "0", 11: "1"}
+
+
+def test_scratch_tables_are_listed_for_expiry_by_age(spark):
+    (file,) = scratch_table(spark.range(1, numPartitions=1), "listed").inputFiles()
+    name, now = Path(file).parent.name, datetime.now(UTC)
+    assert name in [Path(path).name for path in scratch_folders(spark, now + HOUR)]
+    assert name not in [Path(path).name for path in scratch_folders(spark, now - HOUR)]
+
+
 def test_the_latest_of_many_commits_is_found(store):
     for number in range(25):
         store.commit(number=number)

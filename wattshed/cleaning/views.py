@@ -1,5 +1,7 @@
 """The two tables that reports read: quarter-hour coverage, and hourly weather beside output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ def rows_of_region(fact: DataFrame, areas: DataFrame, role: str) -> DataFrame:
     return with_area_regions(fact, areas).where(F.col("region") == F.col(role)).select(fact.columns)
 
 
-def side_by_side(parts: DataFrame) -> DataFrame:
+def side_by_side(parts: DataFrame, keys: Sequence[str] = INSTANT) -> DataFrame:
     """Per area and instant, the summed `<source>_mw` of one region's parts, and `has_<source>`.
 
     If the parts have forecasts, `<source>_dayahead_mw` is added. One aggregation does the work of
-    a join per source.
+    a join per source. `keys` may add columns that follow from the area and instant.
     """
     columns = []
     for source in KINDS:
@@ -34,7 +36,7 @@ def side_by_side(parts: DataFrame) -> DataFrame:
         if "dayahead_mw" in parts.columns:
             forecast = F.sum(F.when(is_source, F.col("dayahead_mw")))
             columns.append(forecast.alias(f"{source}_dayahead_mw"))
-    return parts.groupBy(*INSTANT).agg(*columns)
+    return parts.groupBy(*keys).agg(*columns)
 
 
 def with_coverage_ratio(powers: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ def with_coverage_ratio(powers: DataFrame) -> DataFrame:
     )
 
 
-def coverage(whole_area_parts: DataFrame) -> DataFrame:
+def coverage(whole_area_parts: DataFrame, keys: Sequence[str] = INSTANT) -> DataFrame:
     """Solar and wind beside every load instant, and the share of the load that they cover."""
-    at_load_instants = side_by_side(whole_area_parts).where("has_load")
+    at_load_instants = side_by_side(whole_area_parts, keys).where("has_load")
     return with_coverage_ratio(at_load_instants.drop(*(f"has_{source}" for source in KINDS)))
 
 

@@ -26,6 +26,8 @@ REPORT_TABLES = {
 }
 HEADLINES = Table("headlines", "json")
 
+_EXPORTED = (*REPORT_TABLES.values(), HEADLINES)
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -49,7 +51,8 @@ def analyze(
     object per area, and notes its settings. It replaces the previous one as a whole, so readers
     never see reports made with different thresholds side by side.
     """
-    return run_reports(report_inputs(source, thresholds), source.settings, output)
+    edition = source.edition if isinstance(source, Warehouse) else None
+    return run_reports(report_inputs(source, thresholds), source.settings, output, edition)
 
 
 def report_inputs(
@@ -62,33 +65,70 @@ def report_inputs(
     )
 
 
-def run_reports(inputs: ReportInputs, settings: Settings, output: str | None = None) -> Analysis:
-    """`analyze` from prepared inputs, whose thresholds take the place of those in `settings`."""
+def run_reports(
+    inputs: ReportInputs,
+    settings: Settings,
+    output: str | None = None,
+    edition: dict | None = None,
+    only_areas: DataFrame | None = None,
+) -> Analysis:
+    """`analyze` from prepared inputs, whose thresholds take the place of those in `settings`.
+
+    The export notes the `edition` of the warehouse behind it. If the inputs hold `only_areas`, it
+    keeps the rows that it has of all others.
+    """
     spark, settings = inputs.view.sparkSession, replace(settings, thresholds=inputs.thresholds)
     store = Store(spark, output) if output else None
 
+    def export(table: Table, rows: DataFrame) -> DataFrame:
+        if only_areas is not None:
+            rows = rows.unionByName(store.read(table).join(only_areas, "area_id", "left_anti"))
+        return store.overwrite(table, rows) if store else rows
+
     def run(name: str) -> DataFrame:
         with failing_as_report(name):
-            rows = REPORTS[name].compute(inputs)
-            return store.overwrite(REPORT_TABLES[name], rows) if store else rows
+            return export(REPORT_TABLES[name], REPORTS[name].compute(inputs))
 
     reports = run_together(spark, {name: partial(run, name) for name in REPORTS})
     figures = headlines(reports)
+    if only_areas is not None:
+        figures = figures.join(only_areas, "area_id", "left_semi")
+    figures = export(HEADLINES, figures)
     if store:
-        figures = store.publish(HEADLINES, figures, **settings.to_dict())
-        for table in [*REPORT_TABLES.values(), HEADLINES]:
+        store.commit(**settings.to_dict(), warehouse=edition)
+        for table in _EXPORTED:
             logger.info("exported %s", *store.locations(table))
     return Analysis(reports, figures, settings, inputs.hourly)
 
 
+def update_export(warehouse: Warehouse, output: str) -> DataFrame:
+    """Bring an export up to date under its own thresholds, and list the areas that were recomputed.
+
+    No report combines areas, so only those that merges have changed since the export was made are
+    read from the warehouse. The rows of the others are carried over, and all reports still change
+    in one commit. An export that is absent, damaged or of another build is made anew.
+    """
+    store = Store(warehouse.spark, output)
+    thresholds = Settings.from_notes(store.notes).thresholds if store.version else None
+    stale = warehouse.areas_changed_since(store.notes.get("warehouse"))
+    if stale is None or not all(map(store.is_intact, _EXPORTED)):
+        logger.info("exporting all areas, as %s cannot be updated in part", output)
+        analyze(warehouse, output, thresholds)
+        return warehouse.table("dim_region").select("area_id").distinct()
+    if not stale.isEmpty():
+        inputs = report_inputs(warehouse.of_areas(stale), thresholds)
+        run_reports(inputs, warehouse.settings, output, warehouse.edition, stale)
+    return stale
+
+
 def load_analysis(
     spark: SparkSession, output: str, warehouse_root: str, with_weather_hourly: bool = True
 ) -> Analysis:
     """Read an export with its types and settings, and the hourly weather if there is a warehouse.
 
-    If a file of a report that the dashboard needs is gone, all are recomputed from the warehouse
-    without writing, under the thresholds of the export. Lost headlines are rebuilt from the
-    reports.
+    If a file of a report that the dashboard needs is gone or has changed in size, all are
+    recomputed from the warehouse without writing, under the thresholds of the export. Lost or
+    damaged headlines are rebuilt from the reports.
     """
     store = Store(spark, output)
     settings, has_headlines = Settings.from_notes(store.notes), store.is_intact(HEADLINES)

@@ -6,7 +6,7 @@ the others. A warehouse that is to take merges therefore keeps the *history* beh
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import INSTANT, generation_fact, load_fact
+from wattshed.cleaning.regions import Regions
 from wattshed.cleaning.weather import box_means_of_raw, relevant_cells, weather_fact
 from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError
 from wattshed.functions.measures import has_changed
-from wattshed.jobs.incremental import Touched, log_rows, monthly_table
+from wattshed.jobs.incremental import Touched, log_rows, monthly_table, not_yet_logged
 from wattshed.jobs.warehouse import (
+    AREA_CHANGES,
     AREAS,
     TABLES,
     Warehouse,
     area_regions,
+    buckets_of,
     stage_dimensions,
     stage_warehouse,
 )
@@ -49,7 +52,7 @@ def _received(data: Dataset, fact: str) -> DataFrame:
     if fact == "fact_generation":
         return data.admitted(SOURCES).drop("coverage_region", "zoom_region")
     cells = data.raw("weather_cells").select(*REQUIRED_COLUMNS["weather_cells"])
-    relevant = relevant_cells(cells, data.boxes, data.settings.utc_bounds)
+    relevant = relevant_cells(cells, Regions.indexed(cells, data.boxes), data.settings.utc_bounds)
     return relevant.withColumnRenamed("valid_time", "datetime_utc")
 
 
@@ -58,21 +61,54 @@ def _derive(data: Dataset, fact: str, history: DataFrame) -> DataFrame:
         return load_fact(history)
     if fact == "fact_generation":
         return generation_fact(history, data.areas)
-    series = box_means_of_raw(history.withColumnRenamed("datetime_utc", "valid_time"), data.boxes)
+    cells = history.withColumnRenamed("datetime_utc", "valid_time")
+    series = box_means_of_raw(cells, Regions.indexed(cells, data.boxes))
     return weather_fact(series, data.settings.local_bounds)
 
 
-def build_with_history(root: str, data: Dataset) -> Warehouse:
-    """Replace the warehouse by that of a dataset, and keep what later merges need."""
+def facts_with_history(store: Store) -> list[str]:
+    """The facts of a warehouse that can take merges."""
+    return store.notes.get("history", list(FACTS) if store.notes.get("has_history") else [])
+
+
+def build_with_history(
+    root: str, data: Dataset, facts: Collection[str] = tuple(FACTS)
+) -> Warehouse:
+    """Replace the warehouse by that of a dataset, and keep what later merges need.
+
+    Only the raw tables behind the chosen facts are read; the other facts are empty.
+    """
     store = Store(data.spark, root)
-    received = {table: _received(data, fact) for fact, table in _HISTORY.items()}
-    stored = store.overwrite_all({**received, _BOXES: _boxes(data)})
-    facts = {fact: _derive(data, fact, stored[table.name]) for fact, table in _HISTORY.items()}
-    stage_warehouse(store, facts, data.areas, data.settings.time_zone)
-    store.commit(**data.settings.to_dict(), has_history=True)
+    _stage_with_history(store, data, facts)
+    store.commit(history=list(facts))
     return Warehouse(data.spark, root)
 
 
+def add_history(root: str, data: Dataset) -> None:
+    """Let a warehouse that was built without history take merges, by rebuilding it with one.
+
+    The dataset must hold all rows so far: the rebuild is refused if a stored key would disappear.
+    """
+    old, store = Warehouse(data.spark, root), Store(data.spark, root)
+    _stage_with_history(store, replace(data, settings=old.settings), FACTS)
+    lost = union_all(
+        old.table(fact)
+        .join(store.read(TABLES[fact]), list(schema.key), "left_anti")
+        .select(F.lit(fact).alias("table_name"), *schema.key)
+        for fact, schema in FACTS.items()
+    )
+    problem = f"the warehouse at {root} keeps no history, and the input lacks rows behind it"
+    fail_on_any(lost, problem, MissingInputError)
+    store.commit(history=list(FACTS))
+
+
+def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) -> None:
+    boxes = {_BOXES: _boxes(data)} if "fact_weather" in facts else {}
+    stored = store.overwrite_all(boxes | {_HISTORY[fact]: _received(data, fact) for fact in facts})
+    derived = {fact: _derive(data, fact, stored[_HISTORY[fact].name]) for fact in facts}
+    stage_warehouse(store, derived, data.areas, data.settings, buckets_of(data, facts))
+
+
 @dataclass(frozen=True)
 class Merge:
     """The warehouse's store before and after a merge, and what was touched in each merged fact."""
@@ -100,41 +136,58 @@ class Merge:
         )
 
 
-def merge_into_warehouse(root: str, data: Dataset, facts: Collection[str] = tuple(FACTS)) -> Merge:
+def merge_into_warehouse(root: str, data: Dataset, facts: Collection[str] | None = None) -> Merge:
     """Apply a dataset's readings and cells, so that the facts equal a rebuild from all rows so far.
 
-    The period and time zone are the warehouse's own. Months without new rows are left untouched.
-    All tables change in one commit, after the dimensions are extended and the keys checked, and
-    merging the same rows again changes nothing. New areas are taken in, but changed ones need a
-    rebuild.
+    It merges into the chosen facts, or else all that have a history, and reads only their raw
+    tables. The period and time zone are the warehouse's own. Rows that were merged before are
+    passed over, and months without new rows are left untouched. All tables change in one commit,
+    after the dimensions are extended and the keys checked. New areas are taken in, but changed ones
+    need a rebuild.
     """
     data = replace(data, settings=Warehouse(data.spark, root).settings)
     store, before = Store(data.spark, root), Store(data.spark, root)
-    if not store.notes.get("has_history"):
-        raise MissingInputError(f"the warehouse at {root} keeps no history; build it with one")
-    _require_same_areas(store, data)
+    facts = facts or facts_with_history(store) or FACTS
+    if lacking := ", ".join(sorted(set(facts) - set(facts_with_history(store)))):
+        raise MissingInputError(f"the warehouse at {root} keeps no history of {lacking}")
+    of_areas = {AREAS: area_regions(data.areas)}
+    if "fact_weather" in facts_with_history(store):
+        of_areas[_BOXES] = _boxes(data)
+    _require_same_areas(store, of_areas)
 
     def merge(fact: str) -> Touched:
-        touched = log_rows(store, _HISTORY[fact], INSTANT, _received(data, fact))
+        history, received = _HISTORY[fact], _received(data, fact)
+        identity = [name for name in ("kind", "reading_id") if name in received.columns]
+        new_rows = not_yet_logged(store, history, INSTANT, identity, received)
+        touched = log_rows(store, history, INSTANT, new_rows)
         if touched.partitions:
             rows = FACTS[fact].conform(_derive(data, fact, touched.rows))
             store.upsert(TABLES[fact], rows, touched.scopes, touched.partitions)
         return touched
 
     touched = run_together(data.spark, {fact: partial(merge, fact) for fact in facts})
-    months = {fact: touched[fact].partitions if fact in touched else [] for fact in FACTS}
-    merged = {fact: store.read(TABLES[fact], months[fact]) for fact in FACTS}
-    stage_dimensions(store, merged, data.settings.time_zone, extend=True)
-    store.overwrite_all({AREAS: area_regions(data.areas), _BOXES: _boxes(data)})
+    if months := {fact: rows.partitions for fact, rows in touched.items() if rows.partitions}:
+        stage_dimensions(store, data.settings.time_zone, months)
+        of_areas[AREA_CHANGES] = _area_changes(store, touched.values())
+    store.overwrite_all(of_areas)
     store.commit()
     return Merge(before, store, touched)
 
 
-def _require_same_areas(store: Store, data: Dataset) -> None:
+def _area_changes(store: Store, touched: Iterable[Touched]) -> DataFrame:
+    """The version in which each area last changed, once the touched ones are committed."""
+    version = F.lit(store.version + 1).cast("long").alias("version")
+    changes = [rows.scopes.select("area_id", version) for rows in touched]
+    if store.has(AREA_CHANGES):
+        changes.append(store.read(AREA_CHANGES))
+    return union_all(changes).groupBy("area_id").agg(F.max("version").alias("version"))
+
+
+def _require_same_areas(store: Store, of_areas: Mapping[Table, DataFrame]) -> None:
     """Fail if a known area's regions or boxes are no longer those that its facts were made with."""
     differences = (
         store.read(table).unionByName(rows).groupBy(*rows.columns).count().where("count = 1")
-        for table, rows in {AREAS: area_regions(data.areas), _BOXES: _boxes(data)}.items()
+        for table, rows in of_areas.items()
     )
     changed = store.read(AREAS).join(union_all(differences), "area_id", "left_semi")
     fail_on_any(changed, "areas whose regions or boxes changed need a rebuild", SettingsError)

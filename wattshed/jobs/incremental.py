@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.instants import utc_date, utc_month
 from wattshed.operators.joins import as_lookup
+from wattshed.sources.folders import scratch_table
 from wattshed.sources.store import Store, Table
 
 
-def monthly_table(name: str, instant: str, order: tuple[str, ...] = ()) -> Table:
+def monthly_table(
+    name: str, instant: str, order: tuple[str, ...] = (), bucket_by: tuple[str, ...] = ()
+) -> Table:
     """A table in which each UTC month can be read and replaced alone."""
-    return Table(name, partition=lambda: utc_month(instant), order=order)
+    return Table(name, partition=lambda: utc_month(instant), order=order, bucket_by=bucket_by)
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,20 @@ class Touched:
     partitions: list[str]
 
 
+def not_yet_logged(
+    store: Store, log: Table, scope: Sequence[str], identity: Sequence[str], rows: DataFrame
+) -> DataFrame:
+    """Those of some rows whose `identity` is new to their scope, each once.
+
+    Only the log's partitions that the rows fall in are read, and only their scopes are shuffled.
+    """
+    key = [*scope, *identity]
+    rows = scratch_table(rows.dropDuplicates(key), "arrivals")
+    scopes = as_lookup(rows.select(*scope).distinct())
+    logged = store.read(log, log.partitions_of(scopes)).join(scopes, list(scope), "left_semi")
+    return rows.join(logged.select(key).distinct(), key, "left_anti").select(rows.columns)
+
+
 def log_rows(store: Store, log: Table, scope: Sequence[str], rows: DataFrame) -> Touched:
     """Append rows to a log. Partitions without new rows are neither read nor written."""
     is_first = not store.has(log)

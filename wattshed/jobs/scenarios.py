@@ -12,7 +12,7 @@ from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError
 from wattshed.jobs.analysis import report_inputs, run_reports
 from wattshed.jobs.refresh import Home
-from wattshed.jobs.warehouse import Warehouse, build_warehouse
+from wattshed.jobs.warehouse import Warehouse, build_from_dataset
 from wattshed.operators.columns import union_all
 from wattshed.reports.headlines import recommendation_metrics
 from wattshed.session import run_together
@@ -59,7 +59,7 @@ def compare_scenarios(
 
     def build(name: str) -> Warehouse:
         data, home = Dataset(spark, folder, scenarios[name]), scenario_home(root, name)
-        return build_warehouse(home.warehouse, data.facts(), data.areas, data.settings)
+        return build_from_dataset(home.warehouse, data)
 
     warehouses = run_together(spark, {name: partial(build, name) for name in first_with.values()})
 

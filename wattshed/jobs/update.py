@@ -1,26 +1,38 @@
 """The routine run: new rows into the warehouse, new exports, and what that did to the headlines."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
 from wattshed.functions.measures import has_changed
-from wattshed.jobs.analysis import analyze, load_analysis
-from wattshed.jobs.corrections import merge_into_warehouse
+from wattshed.jobs.analysis import HEADLINES, load_analysis, update_export
+from wattshed.jobs.corrections import add_history, facts_with_history, merge_into_warehouse
 from wattshed.jobs.refresh import Home
 from wattshed.jobs.warehouse import Warehouse
+from wattshed.sources.store import Store
+
+logger = logging.getLogger(__name__)
 
 
 def update(home: Home, data: Dataset) -> DataFrame:
-    """Merge a dataset's rows, and replace the export under the thresholds that it was made with.
+    """Merge a dataset's rows, and recompute the export of the areas that they change.
 
     Returns each area's headline figures before and after, with the `status` new, restated or same.
-    The merge and the export commit one after the other, and either can safely be repeated.
+    The merge and the export commit one after the other, and either can safely be repeated. A
+    warehouse without history first gets one from all rows of the dataset, however old.
     """
-    old = load_analysis(data.spark, home.reports, home.warehouse, with_weather_hourly=False)
-    merge_into_warehouse(home.warehouse, data)
-    new = analyze(Warehouse(data.spark, home.warehouse), home.reports, old.settings.thresholds)
-    return restatements(old.headlines, new.headlines)
+    spark = data.spark
+    old = load_analysis(spark, home.reports, home.warehouse, with_weather_hourly=False)
+    if facts_with_history(Store(spark, home.warehouse)):
+        merge_into_warehouse(home.warehouse, data)
+    else:
+        logger.info("rebuilding %s once, with the history that merges need", home.warehouse)
+        add_history(home.warehouse, replace(data, fetched_since=None))
+    update_export(Warehouse(spark, home.warehouse), home.reports)
+    return restatements(old.headlines, Store(spark, home.reports).read(HEADLINES))
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:

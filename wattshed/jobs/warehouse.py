@@ -1,34 +1,57 @@
-"""Building the star schema, and reading it through DataFrames or SQL."""
+"""Building the star schema, and reading it through DataFrames or SQL.
+
+Facts are stored by UTC month, bucketed by area and instant, and sorted by area within each file. So
+a query opens only the months that it asks for, skips the row groups of other areas, and lines up
+load, solar and wind without a shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from copy import copy
+from datetime import date, timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.cleaning import views
 from wattshed.cleaning.dimensions import UsedKeys, observed_in_facts
-from wattshed.cleaning.readings import all_series
-from wattshed.errors import MissingInputError, failing_as_report
+from wattshed.cleaning.readings import INSTANT
+from wattshed.dataset import Dataset
+from wattshed.errors import MissingInputError, SettingsError, failing_as_report
+from wattshed.functions.instants import HOUR, within
 from wattshed.jobs.incremental import monthly_table
 from wattshed.operators.columns import union_all
+from wattshed.operators.joins import restriction_to
 from wattshed.quality.keys import require_foreign_keys, require_primary_keys
-from wattshed.schemas import DIMENSIONS, FACTS, STAR_SCHEMA
+from wattshed.schemas import DIMENSIONS, FACTS, RAW_TABLES, STAR_SCHEMA
 from wattshed.session import run_together
-from wattshed.settings import DEFAULTS, Settings
+from wattshed.settings import DEFAULTS, Bounds, Settings, bounds_of_days
+from wattshed.sources.buckets import buckets_for
+from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import checkpoint
-from wattshed.sources.store import Store, Table
+from wattshed.sources.store import PARTITION_COLUMN, Store, Table
 
 COVERAGE_VIEW = "coverage_view"
 
 TABLES = {
     **{name: Table(name) for name in DIMENSIONS},
-    **{name: monthly_table(name, "datetime_utc", schema.key) for name, schema in FACTS.items()},
+    **{
+        name: monthly_table(name, "datetime_utc", schema.key, bucket_by=INSTANT)
+        for name, schema in FACTS.items()
+    },
 }
 # The views must keep meaning what they meant at build time, so the regions are stored too.
 AREAS = Table("area_regions")
+# For each area that a merge has changed since the build, the version of the last such merge.
+AREA_CHANGES = Table("area_changes")
+
+# The calendar is broadcast only up to this stored size, which is some 25 years of quarter-hours.
+MAX_CALENDAR_BYTES = 10 << 20
+
+_VIEW_CALENDAR = ("date_local", "hour", "is_weekend", "season")
 
 
 def area_regions(areas: DataFrame) -> DataFrame:
@@ -37,36 +60,71 @@ def area_regions(areas: DataFrame) -> DataFrame:
 
 
 def build_warehouse(
-    root: str, facts: Mapping[str, DataFrame], areas: DataFrame, settings: Settings = DEFAULTS
+    root: str,
+    facts: Mapping[str, DataFrame],
+    areas: DataFrame,
+    settings: Settings = DEFAULTS,
+    n_buckets: int | None = None,
 ) -> Warehouse:
-    """Replace the warehouse by the three cleaned facts and their dimensions.
+    """Replace the warehouse by cleaned facts and their dimensions; a fact not given is empty.
 
     The new tables are written beside the old ones and checked as stored. Readers switch to them in
     one commit, so a build that fails a check or is stopped leaves the previous warehouse as it was.
+    There is one bucket per core, unless `n_buckets` is given; `buckets_for` suggests a number.
     """
     store = Store(areas.sparkSession, root)
-    stage_warehouse(store, facts, areas, settings.time_zone)
-    store.commit(**settings.to_dict(), has_history=False)
+    n_buckets = n_buckets or store.spark.sparkContext.defaultParallelism
+    stage_warehouse(store, facts, areas, settings, n_buckets)
+    store.commit()
     return Warehouse(store.spark, root)
 
 
+def build_from_dataset(root: str, data: Dataset) -> Warehouse:
+    """`build_warehouse` from all feeds of a dataset, with buckets to suit their size."""
+    return build_warehouse(root, data.facts(), data.areas, data.settings, buckets_of(data))
+
+
+def buckets_of(data: Dataset, facts: Collection[str] = tuple(FACTS)) -> int:
+    """The number of buckets that suits some facts of a dataset."""
+    tables = [table for fact in facts for table in RAW_TABLES[fact]]
+    return buckets_for(Feeds(data.spark, data.folder).n_bytes(tables))
+
+
 def stage_warehouse(
-    store: Store, facts: Mapping[str, DataFrame], areas: DataFrame, time_zone: str
+    store: Store,
+    facts: Mapping[str, DataFrame],
+    areas: DataFrame,
+    settings: Settings,
+    n_buckets: int,
 ) -> None:
-    """Write and check all tables. The caller commits."""
-    tables = {TABLES[name]: schema.conform(facts[name]) for name, schema in FACTS.items()}
-    stored = store.overwrite_all({**tables, AREAS: area_regions(areas)})
-    stage_dimensions(store, {name: stored[name] for name in FACTS}, time_zone)
+    """Write and check all tables of a new build. The caller commits."""
+    store.n_buckets = n_buckets
+    store.notes = {**settings.to_dict(), "build": uuid.uuid4().hex}
+    tables = {
+        TABLES[name]: schema.conform(facts[name]) if name in facts else schema.empty(store.spark)
+        for name, schema in FACTS.items()
+    }
+    store.overwrite_all({**tables, AREAS: area_regions(areas)})
+    stage_dimensions(store, settings.time_zone)
 
 
 def stage_dimensions(
-    store: Store, facts: Mapping[str, DataFrame], time_zone: str, extend: bool = False
+    store: Store, time_zone: str, changed: Mapping[str, Collection[str]] | None = None
 ) -> None:
-    """Write the dimensions of stored fact rows, or `extend` the stored ones, and check all keys."""
+    """Write the dimensions of the stored facts, and check all keys.
+
+    Given the months in which each fact has `changed`, it reads just those, and extends the rest.
+    """
+
+    def stored_rows(name: str) -> DataFrame:
+        months = None if changed is None else changed.get(name, ())
+        return store.scan(TABLES[name], partitions=months).drop(PARTITION_COLUMN)
+
+    facts = run_together(store.spark, {name: partial(stored_rows, name) for name in FACTS})
 
     def write_and_check() -> None:
-        used = listed = UsedKeys.of(observed_in_facts(*(facts[name] for name in FACTS)))
-        if extend:
+        used = listed = UsedKeys.of(observed_in_facts(*facts.values()))
+        if changed is not None:
             listed = used.extending({name: store.read(TABLES[name]) for name in DIMENSIONS})
         tables = listed.dimensions(time_zone).items()
         stored = store.overwrite_all(
@@ -81,7 +139,11 @@ def stage_dimensions(
 
 
 class Warehouse:
-    """Read-only access to the warehouse as it stood when opened."""
+    """Read-only access to the warehouse as it stood when opened, or to a part of it.
+
+    `between` and `of_areas` narrow all tables and views at once. A plain filter prunes months too:
+    one on `datetime_utc` of a fact, or on that or any calendar column of the coverage view.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -89,35 +151,115 @@ class Warehouse:
         if not all(map(self._store.has, TABLES.values())):
             raise MissingInputError(f"there is no warehouse at {root}; build it first")
         self.settings = Settings.from_notes(self._store.notes)
+        # Opening a table lists its files, which is done once for all views.
+        self._read, self._scan = cache(self._store.read), cache(self._store.scan)
+        self._bounds: Bounds | None = None
+        self._restrictions: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+    def between(self, first: date, last: date) -> Warehouse:
+        """The part from one local date to another, both included. Other months are not listed."""
+        if first > last:
+            raise SettingsError(f"the first day {first} must not be after the last, {last}")
+        start, end = bounds_of_days(first, last, self.settings.time_zone)
+        own_start, own_end = self._bounds or (start, end)
+        part = copy(self)
+        part._bounds = max(start, own_start), min(end, own_end)
+        return part
+
+    def of_areas(self, areas: DataFrame) -> Warehouse:
+        """The part that belongs to the areas in a column `area_id`."""
+        part = copy(self)
+        part._restrictions = (*self._restrictions, restriction_to(areas.select("area_id")))
+        return part
+
+    @property
+    def edition(self) -> dict | None:
+        """Which build and version this is, or None if it is only a part of one."""
+        if self._bounds or self._restrictions or "build" not in self._store.notes:
+            return None
+        return {"build": self._store.notes["build"], "version": self._store.version}
+
+    def areas_changed_since(self, edition: Mapping | None) -> DataFrame | None:
+        """The areas that merges have changed since an edition; None if it is no forerunner."""
+        own = self.edition
+        if not (own and edition and edition["build"] == own["build"]):
+            return None
+        if edition["version"] > own["version"]:
+            return None
+        if not self._store.has(AREA_CHANGES):
+            return self._read(AREAS).select("area_id").limit(0)
+        changes = self._read(AREA_CHANGES)
+        return changes.where(F.col("version") > edition["version"]).select("area_id")
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact."""
-        return self._store.read(TABLES[name])
-
-    def _of_region(self, fact: str, role: str) -> DataFrame:
-        return views.rows_of_region(self.table(fact), self._store.read(AREAS), role)
+        if name in FACTS:
+            return self._through_calendar(self._facts(name))
+        return self._narrowed(self._read(TABLES[name]), self._bounds)
 
     def coverage(self) -> DataFrame:
         """The coverage view over the stored facts, with its calendar."""
-        output = self._of_region("fact_generation", "coverage_region")
-        view = views.coverage(all_series(self.table("fact_load"), output).drop("dayahead_mw"))
-        return views.with_calendar(view, self.settings.time_zone)
+        keys, facts = [*INSTANT, PARTITION_COLUMN], self._facts("fact_load", "fact_generation")
+        parts = self._of_region(facts, "coverage_region").select(
+            *keys,
+            F.coalesce("source", F.lit("load")).alias("source"),
+            F.coalesce("measured_mw", "load_mw").alias("measured_mw"),
+        )
+        return self._through_calendar(views.coverage(parts, keys), *_VIEW_CALENDAR)
 
     def weather_hourly(self) -> DataFrame:
         """The zoom region's hourly weather beside its hourly output."""
+        # Where midnight is no full UTC hour, the output of a day's last hour reaches into the next.
+        output = self._facts("fact_generation", overhang=HOUR)
         return views.weather_hourly(
-            self._of_region("fact_weather", "zoom_region"),
-            self._of_region("fact_generation", "zoom_region"),
+            self._of_region(self._facts("fact_weather"), "zoom_region"),
+            self._of_region(output, "zoom_region"),
             self.settings.time_zone,
         )
 
     def source_pairs(self) -> DataFrame:
         """The zoom region's solar and wind side by side."""
-        return views.source_pairs(self._of_region("fact_generation", "zoom_region"))
+        return views.source_pairs(self._of_region(self._facts("fact_generation"), "zoom_region"))
+
+    def _facts(self, *names: str, overhang: timedelta = timedelta()) -> DataFrame:
+        """The rows that some facts have in this part, with the label of their month."""
+        tables = [TABLES[name] for name in names]
+        if self._bounds is None:
+            return self._narrowed(self._scan(*tables), None)
+        start, end = self._bounds[0], self._bounds[1] + overhang
+        first, last = str(start.date().replace(day=1)), str((end - timedelta.resolution).date())
+        stored = {month for table in tables for month in self._store.partitions(table)}
+        rows = self._scan(*tables, partitions=frozenset(m for m in stored if first <= m <= last))
+        return self._narrowed(rows.where(rows[PARTITION_COLUMN].between(first, last)), (start, end))
+
+    def _narrowed(self, rows: DataFrame, bounds: Bounds | None) -> DataFrame:
+        if bounds and "datetime_utc" in rows.columns:
+            rows = rows.where(within("datetime_utc", bounds))
+        for restrict in self._restrictions if "area_id" in rows.columns else ():
+            rows = restrict(rows)
+        return rows
+
+    def _of_region(self, fact: DataFrame, role: str) -> DataFrame:
+        return views.rows_of_region(fact, self._read(AREAS), role)
+
+    def _through_calendar(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Swap the month's label for calendar attributes, in a way that lets filters prune months.
+
+        Spark cannot tell a month from an instant. But it applies a filter on either side of a join
+        to the calendar, and then opens only the partitions that are left in it. Every instant is in
+        the calendar, so no row is lost. One too large to broadcast is computed instead.
+        """
+        table, columns = TABLES["dim_datetime"], rows.drop(PARTITION_COLUMN).columns
+        if self._store.n_bytes(table) > MAX_CALENDAR_BYTES or not self._store.is_intact(table):
+            return views.with_calendar(rows, self.settings.time_zone).select(*columns, *attributes)
+        month = TABLES["fact_load"].label().cast("string").alias(PARTITION_COLUMN)
+        calendar = F.broadcast(self._read(table).select("datetime_utc", month, *attributes))
+        return rows.join(calendar, ["datetime_utc", PARTITION_COLUMN]).select(*columns, *attributes)
 
     def describe(self) -> DataFrame:
         """Per stored table: its rows, its time span, and a control total of its main measure."""
-        return describe_tables({name: self.table(name) for name in STAR_SCHEMA})
+        dimensions = {name: self.table(name) for name in DIMENSIONS}
+        return describe_tables(dimensions | {name: self._facts(name) for name in FACTS})
 
     def register_views(self) -> None:
         """Make the six tables and the coverage view available to SQL in this session."""

@@ -4,12 +4,15 @@ A side that fails the check is joined by shuffle, where adaptive execution split
 Tables read from files need no hint: Spark checks their size against its own broadcast threshold.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.sources.folders import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_KEYS_IN_FILTER = 200
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -21,3 +24,15 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary now, so that joining it back need not shuffle the detail rows."""
     stored = checkpoint(summary)
     return broadcast_if_few(stored, stored.count())
+
+
+def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose key is among those in a table of one column.
+
+    A few keys become a filter, by which Parquet skips row groups. More of them are joined.
+    """
+    (name,), keys = keys.columns, as_lookup(keys.distinct())
+    listed = [key for (key,) in keys.take(MAX_KEYS_IN_FILTER + 1)]
+    if len(listed) <= MAX_KEYS_IN_FILTER:
+        return lambda rows: rows.where(F.col(name).isin(listed))
+    return lambda rows: rows.join(keys, name, "left_semi").select(rows.columns)

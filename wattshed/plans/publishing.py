@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
+from wattshed.functions.local_time import EVENING_PEAK_HOURS
 from wattshed.jobs import publication, warehouse
-from wattshed.jobs.analysis import analyze, dashboard_metrics, load_analysis
+from wattshed.jobs.analysis import analyze, dashboard_metrics, load_analysis, update_export
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.refresh import Home, Refresh
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
@@ -35,9 +36,20 @@ FROM coverage_view
 GROUP BY ALL
 """
 
+WINTER_EVENINGS_REPORT = """
+SELECT area_id,
+       date_local,
+       count(coverage_ratio) AS n_coverage,
+       avg(coverage_ratio) AS mean_coverage,
+       max(load_mw - renewable_mw) AS peak_residual_mw
+FROM coverage_view
+WHERE season = 'winter' AND hour BETWEEN :first_hour AND :last_hour
+GROUP BY ALL
+"""
+
 
 def _build(data: Dataset, home: Home) -> warehouse.Warehouse:
-    return warehouse.build_warehouse(home.warehouse, data.facts(), data.areas, data.settings)
+    return warehouse.build_from_dataset(home.warehouse, data)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,6 +62,23 @@ def scan_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return _build(Dataset(spark, data_dir, settings), new_home(spark)).coverage()
 
 
+def scan_warehouse_month(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The coverage view in the period's last local month, without opening the other months."""
+    built = _build(Dataset(spark, data_dir, settings), new_home(spark))
+    return built.between(settings.period.end.replace(day=1), settings.period.end).coverage()
+
+
+def winter_evenings_sql_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Coverage on each winter evening, by SQL whose filter on the season skips all other months."""
+    hours = dict(zip(["first_hour", "last_hour"], EVENING_PEAK_HOURS))
+    built = _build(Dataset(spark, data_dir, settings), new_home(spark))
+    return built.run_report("winter_evenings", WINTER_EVENINGS_REPORT, hours)
+
+
 def warehouse_sql_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,11 +94,11 @@ def warehouse_sql_report(
 def merge_generation_corrections(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the last full load's warehouse, merge later solar and wind, and list the changes."""
+    """Store the last full load's solar and wind, merge later readings, and list the changes."""
     data, root = Dataset(spark, data_dir, settings), new_home(spark).warehouse
-    build_with_history(root, replace(data, fetched_before=LAST_FULL_LOAD))
+    build_with_history(root, replace(data, fetched_before=LAST_FULL_LOAD), ["fact_generation"])
     later = replace(data, fetched_since=LAST_FULL_LOAD)
-    return merge_into_warehouse(root, later, ["fact_generation"]).generation_changes()
+    return merge_into_warehouse(root, later).generation_changes()
 
 
 def analyze_and_export(
@@ -141,6 +170,20 @@ def update_warehouse_and_reports(
     return union_all(runs)
 
 
+def update_export_by_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every dashboard number after the last update, and whether its area had to be recomputed."""
+    data, home = Dataset(spark, data_dir, settings), new_home(spark)
+    start = build_with_history(home.warehouse, replace(data, fetched_before=LAST_UPDATE))
+    analyze(start, home.reports)
+    merge_into_warehouse(home.warehouse, replace(data, fetched_since=LAST_UPDATE))
+    areas = update_export(warehouse.Warehouse(spark, home.warehouse), home.reports)
+    numbers = dashboard_metrics(load_analysis(spark, home.reports, home.warehouse, False))
+    marked = numbers.join(areas.withColumn("is_recomputed", F.lit(True)), "area_id", "left")
+    return marked.fillna({"is_recomputed": False}).select(*numbers.columns, "is_recomputed")
+
+
 def publish_bi_dataset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INSTANT_AND_REGION = {"area_id": "bigint", "datetime_utc": "timestamp", "region": "string"}
@@ -25,6 +25,11 @@ class Schema:
         types = {**self.required, **dict.fromkeys(self.measures, "double")}
         return rows.select(*(F.col(name).cast(data_type) for name, data_type in types.items()))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without any row."""
+        nulls = dict.fromkeys([*self.required, *self.measures], F.lit(None))
+        return self.conform(spark.range(0).withColumns(nulls)).limit(0)
+
 
 DIMENSIONS = {
     "dim_datetime": Schema(
@@ -80,5 +85,12 @@ FACTS = {
 
 STAR_SCHEMA = {**DIMENSIONS, **FACTS}
 
+# The growing input tables that each fact is made from.
+RAW_TABLES = {
+    "fact_load": ("load_readings",),
+    "fact_generation": ("solar_readings", "wind_readings"),
+    "fact_weather": ("weather_cells",),
+}
+
 # A fact that has one of these columns refers to the dimension by the dimension's primary key.
 FOREIGN_KEYS = {"datetime_utc": "dim_datetime", "region": "dim_region", "source": "dim_source"}

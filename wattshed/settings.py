@@ -15,6 +15,15 @@ from wattshed.errors import SettingsError
 Bounds = tuple[datetime, datetime]
 
 
+def bounds_of_days(first: date, last: date, time_zone: str) -> Bounds:
+    """The UTC instants from the local midnight that begins one day to that which ends another."""
+
+    def midnight(day: date) -> datetime:
+        return datetime.combine(day, time(), ZoneInfo(time_zone)).astimezone(UTC)
+
+    return midnight(first), midnight(last + timedelta(days=1))
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of calendar dates, both ends included."""
@@ -28,11 +37,7 @@ class Period:
 
     def bounds(self, time_zone: str) -> Bounds:
         """The half-open range of UTC instants that the dates span in a time zone."""
-
-        def midnight(day: date) -> datetime:
-            return datetime.combine(day, time(), ZoneInfo(time_zone)).astimezone(UTC)
-
-        return midnight(self.start), midnight(self.end + timedelta(days=1))
+        return bounds_of_days(self.start, self.end, time_zone)
 
     @property
     def first_month(self) -> date:

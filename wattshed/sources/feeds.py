@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,10 @@ class Feeds:
             raise MissingInputError(f"input table {table} is absent from {self.folder}")
         return folder.path_of(f"{table}.parquet")
 
+    def n_bytes(self, tables: Iterable[str]) -> int:
+        """The size of some tables' files."""
+        return sum(Folder(self.spark, self._path(table)).total_bytes() for table in tables)
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
         return conform(self.spark.read.parquet(self._path(table)), table)

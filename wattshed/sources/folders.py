@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.errors import ConcurrentWriteError, SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The files that Spark writes rows to.
+DATA_FILES = "part-*"
 
 
 class Folder:
@@ -26,6 +29,11 @@ class Folder:
         """Full path of an entry."""
         return f"{self.path}/{name}"
 
+    @property
+    def full_path(self) -> str:
+        """The folder's path with its file system, which no working directory can change."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
@@ -33,19 +41,47 @@ class Folder:
         """Whether a file or folder of that name is present."""
         return self._fs.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder, and those above it."""
+        self._fs.mkdirs(self._entry("."))
+
     def is_file(self, name: str) -> bool:
         """Whether the entry is a single file."""
         return self._fs.isFile(self._entry(name))
 
     def matches(self, pattern: str) -> list[str]:
         """The sorted entries that match a glob. They reach Python as one text, not call by call."""
-        found = self._fs.globStatus(self._entry(pattern))
+        return sorted(self._names(self._glob(pattern), pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob."""
+        return len(self._glob(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches a glob."""
+        found = self._glob(pattern)
+        return dict(zip(self._names(found, pattern), (file.getLen() for file in found)))
+
+    def total_bytes(self, name: str = ".") -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
+    def changed_before(self, pattern: str, instant: datetime) -> list[str]:
+        """The entries that match a glob and were last changed before an instant."""
+        found, limit = self._glob(pattern), 1000 * instant.timestamp()
+        entries = zip(self._names(found, pattern), found)
+        return sorted(name for name, entry in entries if entry.getModificationTime() < limit)
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._entry(pattern)) or []
+
+    def _names(self, found, pattern: str) -> list[str]:
         if not found:
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\n")]
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob; Hadoop sorts, so only that one reaches Python."""
@@ -98,6 +134,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wattshed-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folders(spark: SparkSession, before: datetime) -> list[str]:
+    """The fresh folders of all runs that were last written before an instant.
+
+    A retention job may expire them, provided that no run from before then is still going.
+    """
+    folder = Folder(spark, shared_folder(spark))
+    return list(map(folder.path_of, folder.changed_before("wattshed-*", before)))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive lost executors."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)

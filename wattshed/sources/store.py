@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,17 +23,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.errors import ConcurrentWriteError, MissingInputError
 from wattshed.session import run_together
-from wattshed.sources.folders import Folder
+from wattshed.sources.buckets import Buckets
+from wattshed.sources.folders import DATA_FILES, Folder
 from wattshed.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
+PARTITION_COLUMN = "part"
+
 _COMMITS = "_commits"
-_PARTITION_COLUMN = "part"
 _UNPARTITIONED = ""
-_FILES = "part-*"
 
 # Appends are merged this many at a time, and so are their merged folders in turn. A row is thus
 # rewritten only once per tier, while a partition's folders stay few.
@@ -47,7 +48,8 @@ class Table:
     `partition` gives each row a label of few distinct values, such as its month; a partition is
     the unit that can be read or replaced alone. Each file is sorted by `order`, which takes no
     global sort unless it must also hold `across_files`. When appends are merged, `thin_out` may
-    drop the rows that others among them have made obsolete.
+    drop the rows that others among them have made obsolete. In a store that has buckets, rows are
+    dealt to them by the columns `bucket_by`.
     """
 
     name: str
@@ -56,10 +58,11 @@ class Table:
     order: tuple[str, ...] = ()
     across_files: bool = False
     thin_out: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: tuple[str, ...] = ()
 
     def fully_sorted(self) -> Table:
         """The same table with its order holding across files."""
-        return replace(self, across_files=True)
+        return replace(self, across_files=True, bucket_by=())
 
     def label(self) -> Column:
         """The partition that a row belongs to."""
@@ -84,12 +87,16 @@ class _Part(NamedTuple):
     subfolder: str
     tier: int
     n_files: int = 1
+    # Early commits noted neither of these.
+    n_bytes: int | None = None
+    n_buckets: int = 0
 
 
 class Store:
     """The latest committed state of a folder, plus the changes made through this object.
 
-    Other readers see those changes only after `commit`.
+    Other readers see those changes only after `commit`. `n_buckets` holds for all tables that are
+    written from now on, so that they can be joined bucket by bucket; 0 means none.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -99,6 +106,7 @@ class Store:
         state = json.loads(self._folder.read_text(f"{_COMMITS}/{latest}")) if latest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
+        self.n_buckets: int = state.get("n_buckets", 0)
         self._schemas: dict[str, dict] = state.get("schemas", {})
         self._parts = {
             name: [_Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()
@@ -114,20 +122,58 @@ class Store:
         return table.name in self._parts
 
     def is_intact(self, table: Table) -> bool:
-        """Whether the table was written and none of its files was removed since."""
-        return self.has(table) and all(
-            len(self._folder.matches(f"{part.subfolder}/{_FILES}")) >= part.n_files
+        """Whether the table was written, and no file of it was removed, added or resized since."""
+        return self.has(table) and all(map(self._is_as_written, self._parts_of(table)))
+
+    def damaged(self) -> list[str]:
+        """The current folders of any table whose files differ in number or size from before."""
+        parts = sorted(itertools.chain(*self._parts.values()), key=lambda part: part.subfolder)
+        return [self._path_of(part) for part in parts if not self._is_as_written(part)]
+
+    def n_bytes(self, table: Table) -> int:
+        """The size of the table's current files."""
+        return sum(
+            self._folder.total_bytes(part.subfolder) if part.n_bytes is None else part.n_bytes
             for part in self._parts_of(table)
         )
 
+    def partitions(self, table: Table) -> list[str]:
+        """The labels of the partitions that hold rows."""
+        return sorted({part.partition for part in self._parts_of(table)})
+
     def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """Paths of the folders that hold the table's current files."""
-        return [self._folder.path_of(part.subfolder) for part in self._parts_of(table, partitions)]
+        return list(map(self._path_of, self._parts_of(table, partitions)))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it. Later changes do not affect the result."""
         return self._load(table, self._parts_of(table, partitions))
 
+    def scan(self, *tables: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read` for partitioned Parquet tables, but Spark gets to know their layout.
+
+        The label comes as a last column, and filters or joins on it skip whole folders. Buckets
+        spare the shuffle on their key. Tables of one layout can be scanned as one, in which a
+        column that a table lacks is null; unlike a union, that keeps the buckets. It fails rather
+        than serve a table that has lost a file.
+        """
+        parts = [part for table in tables for part in self._parts_of(table, partitions)]
+        types = {field.name: field.dataType for table in tables for field in self._schema_of(table)}
+        types[PARTITION_COLUMN] = StringType()
+        schema = StructType([StructField(*field) for field in types.items()])
+        if not parts:
+            return self._no_rows(schema)
+        root, folders = self._folder.full_path, f"{{{','.join(part.subfolder for part in parts)}}}"
+        if self._folder.count(f"{folders}/{DATA_FILES}") < sum(part.n_files for part in parts):
+            raise MissingInputError(f"files were lost from {', '.join(self.damaged())}")
+        # Partitions lie below the folders of different writes, which Spark would take for an error.
+        options = {"basePath": root, "ignoreInvalidPartitionPaths": "true"}
+        n_buckets, *others = {part.n_buckets for part in parts}
+        if others or not n_buckets:
+            return self.spark.read.load(f"{root}/{folders}", "parquet", schema, **options)
+        buckets = Buckets(tables[0].bucket_by, n_buckets)
+        return buckets.read(self.spark, f"{root}/{folders}", schema, options)
+
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
         return self._write(table, rows, replaced=self._parts.get(table.name, ())).rows
@@ -175,6 +221,7 @@ class Store:
         state = {
             "version": self.version + 1,
             "notes": {**self.notes, **notes},
+            "n_buckets": self.n_buckets,
             "parts": self._parts,
             "schemas": self._schemas,
         }
@@ -194,7 +241,7 @@ class Store:
         for name in self._parts:
             for write in self._folder.matches(f"{name}/v[0-9]*-*"):
                 if write in partly_in_use:
-                    unused += self._folder.matches(f"{write}/{_PARTITION_COLUMN}=*")
+                    unused += self._folder.matches(f"{write}/{PARTITION_COLUMN}=*")
                 elif int(write.removeprefix(f"{name}/v").partition("-")[0]) <= self.version:
                     unused.append(write)
         return [self._folder.path_of(name) for name in sorted(set(unused) - in_use)]
@@ -205,24 +252,41 @@ class Store:
         parts = self._parts[table.name]
         return sorted(part for part in parts if partitions is None or part.partition in partitions)
 
+    def _path_of(self, part: _Part) -> str:
+        return self._folder.path_of(part.subfolder)
+
+    def _is_as_written(self, part: _Part) -> bool:
+        sizes = self._folder.sizes(f"{part.subfolder}/{DATA_FILES}").values()
+        if part.n_bytes is None:
+            return len(sizes) >= part.n_files
+        return (len(sizes), sum(sizes)) == (part.n_files, part.n_bytes)
+
+    def _schema_of(self, table: Table) -> StructType:
+        return StructType.fromJson(self._schemas[table.name])
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def _load(self, table: Table, parts: Collection[_Part]) -> DataFrame:
-        schema = StructType.fromJson(self._schemas[table.name])
+        schema = self._schema_of(table)
         if not parts:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [self._folder.path_of(part.subfolder) for part in parts]
+            return self._no_rows(schema)
+        paths = list(map(self._path_of, parts))
         return self.spark.read.load(paths, table.format, schema, **READ_OPTIONS[table.format])
 
     def _write(
         self, table: Table, rows: DataFrame, replaced: Collection[_Part], tier: int = 0
     ) -> Written:
         subfolder = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        _save(table, rows, self._folder.path_of(subfolder))
-        pattern = f"{subfolder}/*/{_FILES}" if table.partition else f"{subfolder}/{_FILES}"
-        n_files = Counter(file.rpartition("/")[0] for file in self._folder.matches(pattern))
+        n_buckets = self.n_buckets if table.bucket_by else 0
+        _save(table, rows, f"{self._folder.full_path}/{subfolder}", n_buckets)
+        folders, sizes = f"{subfolder}/*" if table.partition else subfolder, defaultdict(list)
+        for file, size in self._folder.sizes(f"{folders}/{DATA_FILES}").items():
+            sizes[file.rpartition("/")[0]].append(size)
         added = [
-            _Part(folder.partition(f"/{_PARTITION_COLUMN}=")[2], folder, tier, count)
-            for folder, count in n_files.items()
+            _Part(_label_of(folder), folder, tier, len(of_files), sum(of_files), n_buckets)
+            for folder, of_files in sorted(sizes.items())
         ]
         kept = set(self._parts.get(table.name, ())) - set(replaced)
         self._parts[table.name] = sorted([*kept, *added])
@@ -241,11 +305,18 @@ class Store:
             self._write(table, table.thin_out(rows) if table.thin_out else rows, crowded, tier + 1)
 
 
-def _save(table: Table, rows: DataFrame, path: str) -> None:
+def _label_of(folder: str) -> str:
+    return folder.partition(f"/{PARTITION_COLUMN}=")[2]
+
+
+def _save(table: Table, rows: DataFrame, path: str, n_buckets: int) -> None:
     """Write evenly sized files: a range sort and a rebalance both split oversized partitions."""
-    labels = [_PARTITION_COLUMN] if table.partition else []
+    labels = [PARTITION_COLUMN] if table.partition else []
     if labels:
-        rows = rows.withColumn(_PARTITION_COLUMN, table.label())
+        rows = rows.withColumn(PARTITION_COLUMN, table.label())
+    if n_buckets:
+        Buckets(table.bucket_by, n_buckets).write(rows, path, labels, table.order)
+        return
     if table.across_files:
         rows = rows.orderBy(*labels, *table.order)
     else:
