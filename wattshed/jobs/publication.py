@@ -5,15 +5,18 @@
     <destination>/_staging/<edition>/   a publication while it is written
     <destination>/_replaced/<edition>/  what that publication replaced, kept until it is expired
 
-Datasets are written in full before the first is swapped in. Each names its edition, so a load can
-tell when a publication was stopped between two swaps; publishing again mends that.
+Datasets are written in full before the first is swapped in. Each names its edition and lists its
+files with their sizes. So a load can tell when a publication was stopped between two swaps, or was
+damaged later; publishing again mends both.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import asdict
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +30,11 @@ from wattshed.reports.catalog import REPORTS
 from wattshed.reports.headlines import recommendation_metrics
 from wattshed.session import run_together
 from wattshed.settings import Period, Settings, Thresholds
-from wattshed.sources.folders import Folder
+from wattshed.sources.folders import DATA_FILES, Folder
 from wattshed.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
+logger = logging.getLogger(__name__)
+
 DATASETS = (*REPORTS, "headlines", "recommendation_metrics", "weather_hourly")
 
 _SETTINGS = "settings"
@@ -46,10 +51,47 @@ def _format_of(name: str) -> str:
     return "json" if name == "headlines" else "csv"
 
 
+def _file_sizes(folder: Folder, dataset: str) -> dict[str, int]:
+    sizes = folder.sizes(f"{dataset}/{DATA_FILES}")
+    return {file.rpartition("/")[2]: size for file, size in sizes.items()}
+
+
+def _markers(folder: Folder) -> dict[str, dict]:
+    present = (name for name in (*DATASETS, _SETTINGS) if folder.exists(f"{name}/{_MARKER}"))
+    return {name: json.loads(folder.read_text(f"{name}/{_MARKER}")) for name in present}
+
+
+def _is_damaged(folder: Folder, name: str, marker: dict) -> bool:
+    """Whether a dataset's files differ from those in its marker; early markers list none."""
+    return "files" in marker and marker["files"] != _file_sizes(folder, name)
+
+
+def damaged(spark: SparkSession, destination: str) -> list[str]:
+    """The folders of the datasets in which a file was removed, added or resized."""
+    folder = Folder(spark, destination)
+    markers = _markers(folder).items()
+    if not markers:
+        raise MissingInputError(f"nothing is stored or published at {destination}")
+    return [folder.path_of(name) for name, marker in markers if _is_damaged(folder, name, marker)]
+
+
+def superseded(spark: SparkSession, destination: str) -> list[str]:
+    """What earlier publications left behind, for a retention job to expire.
+
+    One that began after the last complete publication may be under way, and is not listed.
+    """
+    folder = Folder(spark, destination)
+    # The settings are swapped in last.
+    last_complete = _markers(folder).get(_SETTINGS, {}).get("edition", "")
+    left = folder.matches("{_replaced,_staging}/*")
+    return [folder.path_of(name) for name in left if name.partition("/")[2] <= last_complete]
+
+
 def publish(analysis: Analysis, destination: str) -> None:
     """Publish a full analysis. It fails rather than displace a folder that it did not publish."""
     spark, settings = analysis.headlines.sparkSession, analysis.settings
-    folder, edition = Folder(spark, destination), uuid.uuid4().hex[:12]
+    folder = Folder(spark, destination)
+    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     for name, path in locations(destination).items():
         if folder.exists(name) and not folder.exists(f"{name}/{_MARKER}"):
             raise SettingsError(f"{path} exists but is no publication; choose another destination")
@@ -66,7 +108,8 @@ def publish(analysis: Analysis, destination: str) -> None:
     def stage(name: str) -> None:
         staged, rows, file_format = f"_staging/{edition}/{name}", datasets[name], _format_of(name)
         rows.write.save(folder.path_of(staged), file_format, **WRITE_OPTIONS[file_format])
-        marker = {"edition": edition, "schema": rows.schema.jsonValue()}
+        files = _file_sizes(folder, staged)
+        marker = {"edition": edition, "schema": rows.schema.jsonValue(), "files": files}
         folder.publish_text(f"{staged}/{_MARKER}", json.dumps(marker))
 
     run_together(spark, {name: partial(stage, name) for name in datasets})
@@ -81,17 +124,22 @@ def load_publication(
 ) -> Analysis:
     """Read a publication with its types; the recommendation figures are among the reports.
 
-    The rest is served even if the hourly weather is absent or not asked for.
+    It fails if a dataset is absent or damaged, except that the rest is served without the hourly
+    weather.
     """
     folder = Folder(spark, destination)
-    markers = {
-        name: json.loads(folder.read_text(f"{name}/{_MARKER}"))
-        for name in locations(destination)
-        if folder.exists(f"{name}/{_MARKER}") and (with_weather_hourly or name != "weather_hourly")
-    }
+    markers = _markers(folder)
+    if not with_weather_hourly:
+        markers.pop("weather_hourly", None)
     absent = set(locations(destination)) - {*markers, "weather_hourly"}
     if absent or len({marker["edition"] for marker in markers.values()}) > 1:
         raise MissingInputError(f"{destination} holds no complete publication; publish it again")
+    for name in [name for name, marker in markers.items() if _is_damaged(folder, name, marker)]:
+        problem = f"files of {folder.path_of(name)} were lost or changed; publish it again"
+        if name != "weather_hourly":
+            raise MissingInputError(problem)
+        logger.warning(problem)
+        del markers[name]
 
     def read(name: str) -> DataFrame:
         schema, file_format = StructType.fromJson(markers[name]["schema"]), _format_of(name)
