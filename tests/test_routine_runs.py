@@ -117,8 +117,12 @@ def test_stopped_publication_is_noticed_and_mended(spark, started, tmp_path, mon
         publication.publish(second, destination)
     with pytest.raises(MissingInputError, match="no complete publication"):
         publication.load_publication(spark, destination)
+    while_stopped = publication.superseded(spark, destination)
 
     publication.publish(second, destination)
+    left_behind = {str(folder) for folder in tmp_path.glob("_*/*")}
+    assert len(while_stopped) == 1
+    assert set(publication.superseded(spark, destination)) == left_behind
     assert main(["locations", destination]) == 0
     listed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     everything = spark.read.json(listed["headlines"], recursiveFileLookup=True)
@@ -128,6 +132,19 @@ def test_stopped_publication_is_noticed_and_mended(spark, started, tmp_path, mon
     assert (served.settings, served.weather_hourly, len(served.reports)) == (LOW_MARK, None, 18)
 
 
+def test_damaged_publication_is_never_served_as_whole(spark, started, tmp_path):
+    destination = str(tmp_path)
+    assert main(["verify", destination]) == 1
+    publication.publish(started["analysis"].result(), destination)
+    assert main(["verify", destination]) == 0
+    next(tmp_path.glob("weather_hourly/part-*")).write_text("")
+    assert publication.load_publication(spark, destination).weather_hourly is None
+    next(tmp_path.glob("coverage_daily_ma7/part-*")).unlink()
+    with pytest.raises(MissingInputError, match="coverage_daily_ma7 were lost"):
+        publication.load_publication(spark, destination)
+    assert len(publication.damaged(spark, destination)) == 2
+
+
 def test_publication_displaces_no_foreign_folder(started, tmp_path):
     (tmp_path / "headlines").mkdir()
     with pytest.raises(SettingsError, match="no publication"):

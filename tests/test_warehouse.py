@@ -14,6 +14,7 @@ from tests import builders as b
 from tests.helpers import assert_same_rows, lookup, only_row, records, utc
 from wattshed import Dataset, Period, Thresholds
 from wattshed.cleaning.dimensions import all_dimensions
+from wattshed.cli import main
 from wattshed.errors import DataQualityError, MissingInputError, ReportError, SettingsError
 from wattshed.jobs import analysis
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
@@ -152,6 +153,18 @@ def test_lost_part_of_an_export_is_recomputed_without_writing(spark, root, expor
     assert set(damaged.rglob("*")) == files_before
 
 
+@pytest.mark.parametrize("name", ["headlines", "stress_by_hour"])
+def test_shortened_file_of_an_export_is_recomputed(spark, root, export, tmp_path, name):
+    damaged = shutil.copytree(export, tmp_path / "damaged")
+    (file,) = (damaged / name).glob("*/part-*")
+    # Cut at the end of a line, so that what is left would still parse.
+    file.write_text("".join(file.read_text().splitlines(keepends=True)[:-1]))
+    recovered = analysis.load_analysis(spark, str(damaged), root)
+    assert only_row(recovered.reports["stress_by_hour"])["hour"] == 12
+    assert only_row(recovered.headlines)["mean_coverage"] == 150 / 8000
+    assert (main(["verify", export]), main(["verify", str(damaged)])) == (0, 1)
+
+
 def test_dashboard_needs_only_its_own_reports_and_no_warehouse(spark, export, tmp_path):
     others = [name for name, report in REPORTS.items() if not report.on_dashboard]
     partial = shutil.copytree(export, tmp_path / "partial", ignore=shutil.ignore_patterns(*others))

@@ -7,25 +7,29 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.dataset import Dataset
-from wattshed.errors import SettingsError, WattshedError
-from wattshed.jobs import publication
-from wattshed.jobs.analysis import analyze
+from wattshed.errors import MissingInputError, SettingsError, WattshedError
+from wattshed.jobs import publication, series_ingest
+from wattshed.jobs.analysis import analyze, update_export
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
+from wattshed.jobs.folder_build import build_from_folder
 from wattshed.jobs.refresh import STAGES, Home, Refresh
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
-from wattshed.jobs.warehouse import Warehouse, build_warehouse
+from wattshed.jobs.warehouse import COVERAGE_VIEW, TABLES, Warehouse, build_from_dataset
+from wattshed.operators.columns import literal_rows
 from wattshed.plans.catalog import QUERIES
 from wattshed.quality.grid import check_boxes
 from wattshed.session import build_session
 from wattshed.settings import DEFAULTS, Settings
+from wattshed.sources.csv_folder import CsvFolder, write_files
 from wattshed.sources.feeds import Feeds
+from wattshed.sources.folders import scratch_folders
 from wattshed.sources.store import Store
 from wattshed.streaming import electricity, sessions, weather
 
@@ -50,6 +54,17 @@ def _warehouse(options: Namespace, settings: Settings) -> Warehouse:
     return warehouse
 
 
+def _part_of(warehouse: Warehouse, options: Namespace) -> Warehouse:
+    """The days and areas that the options ask for."""
+    if options.first or options.last:
+        period = warehouse.settings.period
+        warehouse = warehouse.between(options.first or period.start, options.last or period.end)
+    if options.areas:
+        listed = ({"area_id": area_id} for area_id in options.areas)
+        warehouse = warehouse.of_areas(literal_rows(warehouse.spark, listed))
+    return warehouse
+
+
 def _new_rows(options: Namespace, settings: Settings) -> Dataset:
     settings = _warehouse(options, settings).settings
     return Dataset(_spark(), options.input, settings, fetched_since=options.since)
@@ -70,7 +85,8 @@ def _show_settings(options: Namespace, settings: Settings) -> None:
 def _refresh(options: Namespace, settings: Settings) -> None:
     """Land and check downloads, rebuild the warehouse and export the reports. Safe to rerun."""
     feeds, home = Feeds(_spark(), options.input), Home(options.home)
-    refresh = Refresh(feeds, home, settings, options.force, options.strict)
+    files = CsvFolder(feeds.spark, options.extracts, options.area) if options.extracts else None
+    refresh = Refresh(feeds, home, settings, options.force, options.strict, files, options.lenient)
     for stage, report in refresh.run(options.stage or STAGES).items():
         print(stage)
         report.show(truncate=False)
@@ -82,11 +98,26 @@ def _build(options: Namespace, settings: Settings) -> None:
     if options.strict:
         check_boxes(data.raw("weather_cells"), data.boxes, strict=True)
     if options.no_history:
-        build_warehouse(root, data.facts(), data.areas, settings).describe().show()
+        build_from_dataset(root, data).describe().show()
     else:
         build_with_history(root, data).describe().show()
 
 
+def _build_from_csv(options: Namespace, settings: Settings) -> None:
+    """Rebuild the load and generation facts straight from a folder of CSV extracts."""
+    files = CsvFolder(_spark(), options.extracts, options.area)
+    areas = Feeds(files.spark, options.input).read("areas")
+    built = build_from_folder(files, areas, Home(options.home), settings, options.strict)
+    built.warehouse.describe().show()
+    _deliver(built.faults, options.output)
+
+
+def _unpack(options: Namespace, settings: Settings) -> None:
+    """Write the landed extracts to a new folder, as the files that they were downloaded as."""
+    landed = Store(_spark(), Home(options.home).series).read(series_ingest.BODIES)
+    logger.info("wrote %d files to %s", write_files(landed, options.extracts), options.extracts)
+
+
 def _merge(options: Namespace, settings: Settings) -> None:
     """Merge new readings and cells into the warehouse, and list the changes in solar and wind."""
     merge = merge_into_warehouse(Home(options.home).warehouse, _new_rows(options, settings))
@@ -94,10 +125,16 @@ def _merge(options: Namespace, settings: Settings) -> None:
 
 
 def _update(options: Namespace, settings: Settings) -> None:
-    """Merge, replace the export under its own thresholds, and list the restated headlines."""
+    """Merge, recompute the export of the changed areas, and list the restated headlines."""
     _deliver(update(Home(options.home), _new_rows(options, settings)), options.output)
 
 
+def _export(options: Namespace, settings: Settings) -> None:
+    """Bring the export up to date with the warehouse, and list the areas that were recomputed."""
+    areas = update_export(_warehouse(options, settings), Home(options.home).reports)
+    _deliver(areas, options.output)
+
+
 def _publish(options: Namespace, settings: Settings) -> None:
     """Publish reports, headlines, hourly weather and settings at fixed locations."""
     thresholds = settings.thresholds if options.settings else None
@@ -113,20 +150,41 @@ def _list_locations(options: Namespace, settings: Settings) -> None:
 
 
 def _list_superseded(options: Namespace, settings: Settings) -> None:
-    """List the folders of a store that no table uses any more, for a retention job to remove."""
-    for path in Store(_spark(), options.store).superseded():
+    """List the folders that a store or publication uses no more, for a retention job to remove."""
+    store = Store(_spark(), options.store)
+    for path in store.superseded() + publication.superseded(store.spark, options.store):
         print(path)
 
 
+def _list_scratch(options: Namespace, settings: Settings) -> None:
+    """List what runs before an instant left in the shared folder, for a retention job to remove."""
+    for path in scratch_folders(_spark(), options.before):
+        print(path)
+
+
+def _verify(options: Namespace, settings: Settings) -> None:
+    """Fail if a file of a store or publication was removed, added or resized."""
+    store = Store(_spark(), options.store)
+    damaged = store.damaged() if store.version else publication.damaged(store.spark, options.store)
+    if damaged:
+        raise MissingInputError(f"files were lost or changed in {', '.join(damaged)}")
+
+
 def _compare(options: Namespace, settings: Settings) -> None:
     """Run the study under each settings file, and compare the others with the first."""
     scenarios = read_scenarios(map(Path, filter(None, [options.settings, *options.scenarios])))
     _deliver(compare_scenarios(_spark(), options.input, scenarios, options.home), options.output)
 
 
+def _scan(options: Namespace, settings: Settings) -> None:
+    """Read a table or the coverage view, opening only the months that are asked for."""
+    part, name = _part_of(_warehouse(options, settings), options), options.table
+    _deliver(part.coverage() if name == COVERAGE_VIEW else part.table(name), options.output)
+
+
 def _sql(options: Namespace, settings: Settings) -> None:
     """Run a SQL file on the warehouse. The thresholds are among its named parameters."""
-    report, warehouse = Path(options.file), _warehouse(options, settings)
+    report, warehouse = Path(options.file), _part_of(_warehouse(options, settings), options)
     thresholds = (settings if options.settings else warehouse.settings).thresholds
     parameters = {**asdict(thresholds), **dict(options.param)}
     _deliver(
@@ -181,7 +239,16 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "file": {"help": "file with one SELECT"},
     "destination": {"help": "folder of the publication"},
-    "store": {"help": "folder of one store, such as HOME/warehouse"},
+    "store": {"help": "folder of a publication or of one store, such as HOME/warehouse"},
+    "table": {"choices": (*TABLES, COVERAGE_VIEW)},
+    "before": {"type": _instant, "help": "an instant since which no earlier run is still going"},
+    "extracts": {"help": "folder of CSV files, as AREA_ID/KIND/NAME"},
+    "--extracts": {"help": "land this folder of CSV files instead of the table series_files"},
+    "--area": {"type": int, "help": "all CSV files are this area's, and their names tell the kind"},
+    "--lenient": {"action": "store_true", "help": "accept stray quotes and looser ISO instants"},
+    "--from": {"dest": "first", "type": date.fromisoformat, "help": "first local date to read"},
+    "--to": {"dest": "last", "type": date.fromisoformat, "help": "last local date to read"},
+    "--areas": {"type": int, "nargs": "+", "metavar": "AREA_ID", "help": "read only these areas"},
     "scenarios": {"nargs": "+", "metavar": "scenario", "help": "settings file"},
     "--strict": {"action": "store_true", "help": "fail on a fault in the input before using it"},
     "--no-history": {"action": "store_true", "help": "store less; no merge can follow"},
@@ -206,16 +273,25 @@ def _parser() -> ArgumentParser:
         for argument in (*arguments, "--settings"):
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
+    of_files, of_part = ("--extracts", "--area", "--lenient"), ("--from", "--to", "--areas")
     command("settings", _show_settings)
-    command("refresh", _refresh, "input", "home", "--stage", "--force", "--strict")
+    command("refresh", _refresh, "input", "home", "--stage", "--force", "--strict", *of_files)
     command("build", _build, "input", "home", "--strict", "--no-history")
+    command(
+        "build-csv", _build_from_csv, "extracts", "input", "home", "--area", "--strict", "--output"
+    )
+    command("unpack", _unpack, "home", "extracts")
     command("merge", _merge, "input", "home", "--since", "--output")
     command("update", _update, "input", "home", "--since", "--output")
+    command("export", _export, "home", "--output")
     command("publish", _publish, "home", "destination")
     command("locations", _list_locations, "destination")
     command("superseded", _list_superseded, "store")
+    command("scratch", _list_scratch, "before")
+    command("verify", _verify, "store")
     command("compare", _compare, "input", "home", "scenarios", "--output")
-    command("sql", _sql, "file", "home", "--param", "--output")
+    command("scan", _scan, "table", "home", "--output", *of_part)
+    command("sql", _sql, "file", "home", "--param", "--output", *of_part)
     command("queries", _list_queries)
     command("query", _query, "name", "input", "--output")
     command("stream", _stream, "job", "input", "home", "--every", "--live-from")

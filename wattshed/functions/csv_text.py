@@ -12,8 +12,9 @@ from wattshed.functions.measures import finite
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_LENIENT_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
@@ -23,10 +24,15 @@ def split_lines(body: Column) -> Column:
     return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted, or null if its quoting is broken."""
-    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), matches)
+def split_fields(line: Column, lenient: bool = False) -> Column:
+    """The fields of a line, still quoted, or null if its quoting is broken.
+
+    If `lenient`, a quote inside a field that does not begin with one is an ordinary character.
+    """
+    field = _LENIENT_FIELD if lenient else _FIELD
+    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+    is_well_formed = line.rlike(rf"^{field}(?:,{field})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, matches)
 
 
 def unquote(field: Column) -> Column:

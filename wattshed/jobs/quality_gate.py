@@ -17,7 +17,12 @@ FAULTS = Table("faults")
 
 
 def check_landed(
-    store: Store, series: Store, weather: Store, feeds: Feeds, strict: bool = False
+    store: Store,
+    series: Store,
+    weather: Store,
+    feeds: Feeds,
+    strict: bool = False,
+    lenient: bool = False,
 ) -> DataFrame:
     """Replace the stored list of faults by those that the raw stores have now, and return it.
 
@@ -30,25 +35,26 @@ def check_landed(
     | `empty_box`        | box           | No cell of the area's complete archives lies in it   |
 
     The unusable entries of all archives are stored beside the list. With `strict`, any fault fails.
+    `lenient` says how the extracts are parsed.
     """
-    found = []
+    found, beside = [], {}
     if series.has(series_ingest.BODIES):
-        found += _series_faults(series)
+        found += _series_faults(series, lenient)
     if weather.has(weather_ingest.CELLS):
         found += _weather_faults(weather, feeds.read("region_boxes"))
+        beside[PROBLEMS] = archive_problems(feeds.read("grid_archives")).distinct()
     if not found:
         raise MissingInputError("there is nothing to check; land the downloads first")
-    problems = archive_problems(feeds.read("grid_archives")).distinct()
-    faults = store.overwrite_all({FAULTS: union_all(found), PROBLEMS: problems})[FAULTS.name]
+    faults = store.overwrite_all({FAULTS: union_all(found), **beside})[FAULTS.name]
     store.commit()
     if strict:
         fail_on_listed(faults.drop("raw_line"), *store.locations(FAULTS), "faults in the downloads")
     return faults
 
 
-def _series_faults(store: Store) -> list[DataFrame]:
+def _series_faults(store: Store, lenient: bool) -> list[DataFrame]:
     is_bad_line = F.col("reason").isNotNull()
-    unread = parse_files(store.read(series_ingest.BODIES)).where(
+    unread = parse_files(store.read(series_ingest.BODIES), lenient).where(
         is_bad_line | (F.col("status") == "no_datetime")
     )
     fault = F.when(is_bad_line, "bad_line").otherwise(F.col("status"))

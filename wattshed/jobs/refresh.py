@@ -18,6 +18,8 @@ from wattshed.quality.grid import require_box_edges
 from wattshed.reports.headlines import refresh_summary
 from wattshed.session import run_together
 from wattshed.settings import DEFAULTS, Settings
+from wattshed.sources.buckets import buckets_for
+from wattshed.sources.csv_folder import CsvFolder
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.store import Store
 
@@ -67,7 +69,8 @@ class Refresh:
     """The four stages. Each reads what the one before stored, so any can be run or rerun alone.
 
     Whatever is landed gets checked, and its faults are stored. A `strict` run stops at any fault,
-    before the hourly weather series or the warehouse is replaced.
+    before the hourly weather series or the warehouse is replaced. With `extracts`, the files of
+    that folder are landed in place of the table `series_files`; `lenient` says how they are parsed.
     """
 
     feeds: Feeds
@@ -75,6 +78,8 @@ class Refresh:
     settings: Settings = DEFAULTS
     force: bool = False
     strict: bool = False
+    extracts: CsvFolder | None = None
+    lenient: bool = False
 
     def run(self, stages: Collection[str] = STAGES) -> dict[str, DataFrame]:
         """Check the settings, run the chosen stages in order, and return each one's report."""
@@ -108,7 +113,7 @@ class Refresh:
 
     def _ingest_series(self) -> DataFrame:
         """Land the downloaded extracts."""
-        downloads = self.feeds.read("series_files")
+        downloads = self.extracts.downloads() if self.extracts else self.feeds.read("series_files")
         return series_ingest.land_series(self._store(self.home.series), downloads, self.force)
 
     def _ingest_weather(self) -> DataFrame:
@@ -118,20 +123,22 @@ class Refresh:
 
     def _check(self) -> DataFrame:
         stores = map(self._store, (self.home.faults, self.home.series, self.home.weather))
-        return quality_gate.check_landed(*stores, self.feeds, self.strict)
+        return quality_gate.check_landed(*stores, self.feeds, self.strict, self.lenient)
 
     def _build_warehouse(self) -> DataFrame:
         """Clean what was landed and replace the warehouse."""
         areas, bounds = self.feeds.read("areas"), self.settings.local_bounds
-        readings = series_ingest.landed_readings(self._store(self.home.series))
-        admitted = admit(readings, areas, bounds)
+        series = self._store(self.home.series)
+        admitted = admit(series_ingest.landed_readings(series, self.lenient), areas, bounds)
         weather = weather_ingest.read_series(self._store(self.home.weather))
         facts = {
             "fact_load": load_fact(admitted),
             "fact_generation": generation_fact(admitted, areas),
             "fact_weather": weather_fact(weather, bounds),
         }
-        return build_warehouse(self.home.warehouse, facts, areas, self.settings).describe()
+        n_buckets = buckets_for(series.n_bytes(series_ingest.BODIES))
+        built = build_warehouse(self.home.warehouse, facts, areas, self.settings, n_buckets)
+        return built.describe()
 
     def _analyze(self) -> DataFrame:
         """Run and export the reports."""

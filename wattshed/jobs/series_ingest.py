@@ -55,9 +55,9 @@ def land_series(store: Store, downloads: DataFrame, force: bool = False) -> Data
     )
 
 
-def landed_readings(store: Store) -> DataFrame:
+def landed_readings(store: Store, lenient: bool = False) -> DataFrame:
     """The readings in the extracts that the store holds."""
-    return series_csv.as_readings(series_csv.parse_files(store.read(BODIES)))
+    return series_csv.as_readings(series_csv.parse_files(store.read(BODIES), lenient))
 
 
 def parse_new_files(store: Store, downloads: DataFrame) -> None:

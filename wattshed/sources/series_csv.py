@@ -4,78 +4,92 @@ A download is one row with the text in `body`. Parsing is all native expressions
 nothing, so it works on streams too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.csv_text import parse_number, split_fields, split_lines, unquote
-from wattshed.functions.instants import parse_instant
+from wattshed.functions.instants import parse_instant, parse_loose_instant
 from wattshed.operators.columns import evaluated_once, one_row_each
 from wattshed.sources.feeds import KINDS
 
 FILE = ("file_id", "area_id", "kind")
 _TEXTS = ("region", "gridconnectiontype")
 _NUMBERS = ("measured_mw", "dayahead_mw", "capacity_mw", "load_factor")
-LINE_COLUMNS = ("file_id", "line_no", "area_id", "kind", "datetime_utc", *_TEXTS, *_NUMBERS)
-
-
-def _header_names() -> dict[str, Column]:
-    """The name under which each column appears in a header."""
-    return {
-        "datetime_utc": F.lit("datetime"),
-        "region": F.lit("region"),
-        "gridconnectiontype": F.lit("gridconnectiontype"),
-        "measured_mw": F.when(F.col("kind") == "load", "totalload").otherwise("measured"),
-        "dayahead_mw": F.lit("dayaheadforecast"),
-        "capacity_mw": F.lit("monitoredcapacity"),
-        "load_factor": F.lit("loadfactor"),
-    }
+_LINE = ("line_no", "area_id", "kind", "datetime_utc", *_TEXTS, *_NUMBERS)
+
+# The name under which each column appears in a header. Load is the `measured_mw` of its kind.
+_HEADER_NAMES = {
+    "datetime_utc": "datetime",
+    "region": "region",
+    "gridconnectiontype": "gridconnectiontype",
+    "load_mw": "totalload",
+    "measured_mw": "measured",
+    "dayahead_mw": "dayaheadforecast",
+    "capacity_mw": "monitoredcapacity",
+    "load_factor": "loadfactor",
+}
+
 
+def with_layout(files: DataFrame, first_line: Column, lenient: bool = False) -> DataFrame:
+    """Read each header once: the file's status, its field count and where each column stands.
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Read each header once: the file's status, its field count and where each column stands."""
-    first_line = split_lines(F.substring_index("body", "\n", 2))[0]
-    header = F.transform(split_fields(first_line), unquote)
+    An empty file has a null first line.
+    """
+    header = F.transform(split_fields(first_line, lenient), unquote)
     status = (
-        F.when(F.coalesce("body", F.lit("")) == "", "empty")
-        .when(F.array_contains("header", "datetime"), "ok")
+        F.when(F.array_contains("header", "datetime"), "ok")
+        .when(first_line.isNull(), "empty")
         .otherwise("no_datetime")
     )
     indexes = {
         f"{name}_index": (F.array_position("header", header_name) - 1).cast("int")
-        for name, header_name in _header_names().items()
+        for name, header_name in _HEADER_NAMES.items()
     }
     layout = {"status": status, "n_fields": F.size("header"), **indexes}
-    return files.select("*", evaluated_once(header).alias("header")).select(
-        *FILE, "fetched_at", "body", one_row_each([layout])
-    )
+    with_header = files.select("*", evaluated_once(header).alias("header"))
+    return with_header.select(*files.columns, one_row_each([layout]))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, lenient: bool = False) -> DataFrame:
     """One row per non-empty line of the readable files, and one for each other file.
 
     `status` describes the file. `reason` says why a data line is rejected, and `raw_line` then
-    holds its text. Use the functions below to take the result apart.
+    holds its text. Use the functions below to take the result apart. A `lenient` parse also takes
+    stray quotes in unquoted fields, and the instants of `parse_loose_instant`.
     """
+    file = (*FILE, "fetched_at")
+    first_line = F.when(F.col("body") != "", split_lines(F.substring_index("body", "\n", 2))[0])
     lines = F.when(F.col("status") == "ok", split_lines(F.col("body")))
-    is_data = F.col("line_no") > 1
-    texts = {name: unquote(F.get("fields", f"{name}_index")) for name in _header_names()}
+    numbered = (
+        with_layout(files.select(*file, "body"), first_line, lenient)
+        .select("*", F.posexplode_outer(lines).alias("index", "line"))
+        .withColumn("line_no", F.coalesce("index", F.lit(0)) + 1)
+    )
+    return parse_lines(numbered, file, lenient)
+
+
+def parse_lines(lines: DataFrame, file: Sequence[str], lenient: bool = False) -> DataFrame:
+    """`parse_files` for rows of `line` and `line_no` that have their file's columns and layout."""
+    indexes = {name: F.col(f"{name}_index") for name in ("datetime_utc", *_TEXTS, *_NUMBERS)}
+    of_load = F.when(F.col("kind") == "load", F.col("load_mw_index"))
+    indexes["measured_mw"] = of_load.otherwise(indexes["measured_mw"])
+    texts = {name: unquote(F.get("fields", index)) for name, index in indexes.items()}
+    instant = (parse_loose_instant if lenient else parse_instant)(F.col("datetime_utc"))
     reason = (
-        F.when(~is_data, None)
+        F.when(F.col("line_no") == 1, None)
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") != F.col("n_fields"), "wrong_field_count")
         .when(F.col("datetime_utc").isNull(), "bad_datetime")
     )
     return (
-        _with_layout(files)
-        .select("*", F.posexplode_outer(lines).alias("index", "line"))
-        .where(~F.col("line").eqNullSafe(""))
-        .withColumn("line_no", F.coalesce("index", F.lit(0)) + 1)
-        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+        lines.where(~F.col("line").eqNullSafe(""))
+        .withColumn("fields", evaluated_once(split_fields(F.col("line"), lenient)))
         .select("*", one_row_each([texts]))
-        .withColumn("datetime_utc", evaluated_once(parse_instant(F.col("datetime_utc"))))
+        .withColumn("datetime_utc", evaluated_once(instant))
         .select(
-            *FILE,
-            "fetched_at",
+            *file,
             "status",
             "line_no",
             "datetime_utc",
@@ -91,9 +105,9 @@ def _is_accepted() -> Column:
     return (F.col("line_no") > 1) & F.col("reason").isNull()
 
 
-def accepted_lines(parsed: DataFrame) -> DataFrame:
-    """The well-formed data lines, typed."""
-    return parsed.where(_is_accepted()).select(*LINE_COLUMNS)
+def accepted_lines(parsed: DataFrame, file: str = "file_id") -> DataFrame:
+    """The well-formed data lines, typed, after the column that names their file."""
+    return parsed.where(_is_accepted()).select(file, *_LINE)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ def file_quality(parsed: DataFrame) -> DataFrame:
     )
 
 
-def as_readings(parsed: DataFrame) -> DataFrame:
+def as_readings(parsed: DataFrame, file_order: Sequence[str] = ("file_id",)) -> DataFrame:
     """The accepted lines in the shape that cleaning takes; a later file or line is newer."""
     return parsed.where(_is_accepted() & F.col("kind").isin(*KINDS)).select(
         "kind",
@@ -122,5 +136,5 @@ def as_readings(parsed: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "wind", F.col("gridconnectiontype")).alias("gridconnectiontype"),
         *_NUMBERS,
         "fetched_at",
-        F.struct("file_id", "line_no").alias("reading_id"),
+        F.struct(*file_order, "line_no").alias("reading_id"),
     )
