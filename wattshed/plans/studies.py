@@ -193,6 +193,11 @@ def demand_shift_schedule(
     return flexibility.demand_shift_schedule(Dataset(spark, data_dir, settings).coverage())
 
 
+def import_sharing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What areas would import and export if they pooled their surpluses above half coverage."""
+    return flexibility.import_sharing(Dataset(spark, data_dir, settings).coverage())
+
+
 def buildout_scenarios(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What storage, shifted demand or more plants would have done. All take the coverage view.
+"""What storage, shifted demand, imports or more plants would have done. All take the coverage view.
 
 A task sees at most one day of an area's rows at a time, or one summary per day of its history.
 """
@@ -141,6 +141,39 @@ def demand_shift_schedule(view: DataFrame, flexible_share: float = 0.1) -> DataF
     )
 
 
+def import_sharing(
+    view: DataFrame, limit_share: float = 0.1, target: float = TARGET_COVERAGE
+) -> DataFrame:
+    """Let all areas trade what they have above a target coverage, through one lossless pool.
+
+    A row offers its surplus or requests its shortfall, up to a share of its area's mean load. At
+    each instant the smaller of the two totals is traded, and each side shares it in proportion.
+    `flow_mw` is the import, negative when exporting, and `unmet_mw` the shortfall left.
+
+    Limits and totals are aggregates that are joined back, so no area or instant meets in one task.
+    """
+    surplus, limit, zero = F.col("surplus_mw"), F.col("limit_mw"), F.lit(0.0)
+    above_target = (F.col("renewable_mw") - target * F.col("load_mw")).alias("surplus_mw")
+    rows = checkpoint(_with_demand(view).select(*INSTANT, "load_mw", above_target))
+    limits = rows.groupBy("area_id").agg((limit_share * F.avg("load_mw")).alias("limit_mw"))
+    bids = rows.join(as_lookup(limits), "area_id")
+    offer, request = _between(surplus, zero, limit), _between(-surplus, zero, limit)
+    pool = bids.groupBy("datetime_utc").agg(
+        F.sum(offer).alias("offered"), F.sum(request).alias("requested")
+    )
+
+    def granted(bid: Column, total: str) -> Column:
+        return bid * F.zeroifnull(F.try_divide(F.least("offered", "requested"), total))
+
+    flow = granted(request, "requested") - granted(offer, "offered")
+    return bids.join(as_lookup(pool), "datetime_utc").select(
+        *INSTANT,
+        comparable(surplus).alias("surplus_mw"),
+        comparable(flow).alias("flow_mw"),
+        comparable(F.greatest(-surplus - flow, zero)).alias("unmet_mw"),
+    )
+
+
 def buildout_scenarios(view: DataFrame, percents: Sequence[int] = BUILDOUT_PERCENTS) -> DataFrame:
     """Replay each area's history with solar and wind scaled to every pair of percentages."""
     output = sum(
