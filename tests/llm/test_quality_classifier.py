@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose, tuples
 from wattshed.llm import quality_classifier as quality
+from wattshed.llm import text
 from wattshed.llm.training import SampleBound, fit_calibration, labelled_sample, sigmoid
 
 ROWS = [(n, prose(n) if n % 4 else junk(n), "aa") for n in range(300)]
@@ -43,6 +45,32 @@ def test_whole_text_counts_and_its_neighbours_do_not(model):
     assert together.tolist() == [model.score(pa.array([one]))[0] for one in texts]
 
 
+def plain_ngrams(content: str) -> set[tuple]:
+    tokens = re.findall(r"[a-zA-Z]+|[^a-zA-Z\s]+", content)
+    words = [token.lower() for token in tokens]
+    shapes = [
+        (shape, *(place >= back and words[place - back] == words[place] for back in (1, 2)))
+        for place, shape in enumerate(text.word_shapes(pa.array(tokens, pa.string())))
+    ]
+    return {
+        tuple(units[start : start + length])
+        for units, lengths in ((words, (1, 2)), (shapes, (1, 2, 3)))
+        for length in lengths
+        for start in range(len(units) - length + 1)
+    }
+
+
+def test_texts_share_as_many_features_as_plain_ngrams_and_are_scored_by_them():
+    texts = [prose(1, 25), prose(1, 12), junk(3, 9), junk(4, 9), "Go go GO, go on on.", "go", ""]
+    features, bounds = quality.ngram_indicators(pa.array(texts))
+    plain = list(map(plain_ngrams, texts))
+    for own, ngrams in zip(np.split(features, bounds[1:-1]), plain):
+        weights = np.zeros(quality.N_FEATURES)
+        weights[own] = 0.01
+        expected = [1 / (1 + np.exp(1 - 0.01 * len(ngrams & other))) for other in plain]
+        assert quality.QualityModel(weights, -1).score(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_log_count_ratios_by_hand():
     rows = [np.array([0, 1]), np.array([0]), np.array([1, 2, 3])]
     ratios = quality.log_count_ratios(rows, np.array([True, True, False]), smoothing=1)
@@ -73,6 +101,8 @@ def test_sample_keeps_to_its_bounds_however_rows_are_partitioned(spark, docs):
     assert len(texts) == 50
     assert fewer.to_pylist() == texts.to_pylist()[: len(fewer)]
     assert 15_000 < len("".join(fewer.to_pylist()).encode()) <= 16_000
+    short, _ = labelled_sample(docs, labels, SampleBound(max_text_bytes=420))
+    assert max(map(len, short.to_pylist())) in range(400, 421)
 
 
 def test_calibration_recovers_a_known_curve():

@@ -1,9 +1,12 @@
+import math
 import re
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, documents, tuples
 from wattshed.errors import SettingsError
@@ -27,6 +30,27 @@ def test_permutation_is_one_to_one_and_can_be_undone(spark, size):
     assert back == start
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """Eight Feistel steps over the smallest square that holds the size, repeated until inside."""
+    side = math.ceil(math.sqrt(size))
+    while True:
+        left, right = divmod(number, side)
+        for step in range(8):
+            noise = 42
+            for code, value in (("<i", seed), ("<i", step), ("<q", right)):
+                noise = xxh64_intdigest(struct.pack(code, value), noise)
+            (signed,) = struct.unpack("<q", struct.pack("<Q", noise))
+            left, right = right, (left + signed) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+@pytest.mark.parametrize("size", [17, 1025])
+def test_permutation_is_that_of_a_plain_network_with_cycle_walking(spark, size):
+    moved = spark.range(size).withColumn("to", FeistelPermutation(size, 3).forward(F.col("id")))
+    assert dict(tuples(moved)) == {n: plain_position(n, size, 3) for n in range(size)}
+
+
 def test_permutation_is_exact_beyond_the_precision_of_doubles(spark):
     size = 2**54 + 1
     permutation = FeistelPermutation(size)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, tuples
+from wattshed.errors import ModelWarning
 from wattshed.llm import crf, text
 from wattshed.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -120,6 +121,7 @@ def test_labelled_spans_teach_phrases_whose_words_are_harmless_alone(spark):
         (n, [(content.index("mud face"), content.index("mud face") + 8)] if n % 3 == 0 else [])
         for n, content, _ in rows
     ]
+    spans[0][1].extend([None, (None, 5), (0, None)])
     labels = spark.createDataFrame(spans, "doc_id long, label array<struct<start: int, end: int>>")
     model = fit_toxicity_model(documents(spark, rows), labels)
     verdicts = [tagged(model, f"Kalo the {phrase} of mine.") for phrase in phrases]
@@ -128,6 +130,7 @@ def test_labelled_spans_teach_phrases_whose_words_are_harmless_alone(spark):
 
 def test_no_labels_and_empty_table(spark, model):
     nothing = documents(spark, [])
-    undecided = fit_toxicity_model(nothing, spark.createDataFrame([], "doc_id long, label int"))
+    with pytest.warns(ModelWarning, match="no toxic word"):
+        undecided = fit_toxicity_model(nothing, spark.createDataFrame([], "doc_id long, label int"))
     assert undecided.judge(pa.array(["some words", ""])).field("score").to_pylist() == [0.5, 0]
     assert score_toxicity(nothing, model).isEmpty()

@@ -152,7 +152,7 @@ def format_conversations(
 
     A null role, text or list of parts is empty. Null turn numbers come last, tied ones are ordered
     by role and content, and repeated rows are repeated turns. Null ids form one conversation. Other
-    columns are ignored.
+    columns are ignored, and an empty table stays empty. One task holds a whole turn, however long.
     """
     section = F.floor(F.col("turn") / turns_per_section).alias("section")
     formatted = _format_turns(turns, learned_role, expansion).select("*", section)
@@ -261,7 +261,11 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def with_token_counts(chats: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add `n_tokens`: the texts' tokens, one per turn marker, and every placeholder's expansion."""
+    """Add `n_tokens`: the texts' tokens, one per turn marker, and every placeholder's expansion.
+
+    It takes rows of `format_conversations`, whose texts are never null. A column of that name is
+    replaced, others pass through, and an empty table stays empty.
+    """
     encoder = chats.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -101,7 +101,7 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
 
     A row links with nothing, and is kept, if its id, label or vector is null, or the vector is
     empty, zero, or holds a null or a number that is not finite. Repeated rows stay and link with
-    each other. Other columns are ignored.
+    each other. Other columns are ignored, and an empty table stays empty.
     """
     same = ["embedding", "label"]
     can_link = (

@@ -81,7 +81,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """Add to every row the `score` of its whole `text`, and `predicted`: 1 from `threshold` up.
 
     A null or empty text has no n-gram and gets the score of the intercept alone. Repeated rows
-    stay, and other columns pass through; those named like the two added ones are replaced.
+    stay, and other columns pass through; those named like the two added ones are replaced. An empty
+    table stays empty. One task scores a whole text, in time and memory that grow with its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text.text_udf(lambda texts: pa.array(shared.value.score(texts)), "double")

@@ -38,7 +38,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and the
     component is the smallest id that links lead to. Null texts and those without a word have the
     fingerprint 0 and are linked like any other. Repeated rows stay. A row without an id is linked
-    too; its component is null only if no member has an id. Other columns are ignored.
+    too; its component is null only if no member has an id. Other columns are ignored, and an empty
+    table stays empty. One task fingerprints a whole text, in time and memory that grow with it.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise SettingsError(

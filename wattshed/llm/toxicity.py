@@ -6,6 +6,7 @@ built in: all that counts as toxic is learned from the labels.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.errors import ModelWarning
 from wattshed.llm import text
 from wattshed.llm.crf import FEATURE_BITS, N_FEATURES, ChainModel, Chains, fit_chain_model
 from wattshed.llm.training import SampleBound, fit_calibration, labelled_sample, sigmoid
@@ -65,8 +67,9 @@ def fit_toxicity_model(
     whole text, in which case `find_cues` picks the words to blame. At most `bound` of the labelled
     texts are used, each of them whole.
 
-    Null labels are ignored. With one class only, texts score near that class; with no label at all
-    they score 0.5.
+    Null labels are ignored. A null span, or one with a null bound, makes its text toxic but marks
+    no word. With one class only, texts score near that class; with no label at all they score 0.5.
+    It warns if no word is marked, as the model has then learned nothing.
     """
     texts, marks = labelled_sample(docs, labels, bound, seed)
     parts = list(text.slices(texts, TRAINING_BATCH_BYTES))
@@ -80,6 +83,9 @@ def fit_toxicity_model(
             is_cue[own.own].any(axis=1)[own.index] & np.repeat(is_toxic[part], np.diff(own.bounds))
             for part, own in zip(parts, chains)
         ]
+    if not any(own.any() for own in tags):
+        problem = f"no toxic word was found in {len(texts)} labelled texts; label more of them"
+        warnings.warn(problem, ModelWarning, stacklevel=2)
     tagger = fit_chain_model(list(zip(chains, tags)), seed=seed)
     peaks = np.concatenate([_peaks(tagger.marginals(own)[0], own) for own in chains])
     has_words = np.concatenate([np.diff(own.bounds) > 0 for own in chains])
@@ -94,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     `start` and `end` in code points from 0, the end excluded, and its greatest `probability`.
 
     A null text or one without words scores 0. Repeated rows stay, and other columns pass through;
-    those named like the three added ones are replaced.
+    those named like the three added ones are replaced. An empty table stays empty. One task tags a
+    whole text, in time and memory that grow with its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judge = text.text_udf(lambda texts: shared.value.judge(texts), _VERDICT)
@@ -220,7 +227,7 @@ def _tags_in_spans(texts: pa.Array, spans: pa.Array) -> np.ndarray:
     tags = np.zeros(len(words.index), bool)
     for first, last, own in zip(words.bounds, words.bounds[1:], spans.to_pylist()):
         part = slice(first, last)
-        for span in own:
+        for span in (span for span in own if span and None not in (span["start"], span["end"])):
             tags[part] |= (starts[part] < span["end"]) & (ends[part] > span["start"])
     return tags
 

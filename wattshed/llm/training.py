@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A text that alone would fill more than this share of a sample is not drawn.
-MAX_SHARE_OF_SAMPLE = 1 / 16
-
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled texts that a classifier is fitted on, and their greatest total size."""
+    """The most labelled texts that a classifier is fitted on, and their greatest total size.
+
+    A text of over `max_text_bytes` is not drawn, lest it crowd out the others. It is still scored.
+    """
 
     max_rows: int = 5_000
     max_bytes: int = 16 << 20
+    max_text_bytes: int = 1 << 20
 
 
 def labelled_sample(
@@ -34,7 +35,7 @@ def labelled_sample(
     order = ("draw", "label")
     chosen = (
         drawn.select("doc_id", "draw", F.octet_length("text").alias("size"))
-        .where(F.col("size") <= bound.max_bytes * MAX_SHARE_OF_SAMPLE)
+        .where(F.col("size") <= min(bound.max_text_bytes, bound.max_bytes))
         .join(labels.select("doc_id", "label").dropna(), "doc_id")
         .select(*order, "size")
         .distinct()
