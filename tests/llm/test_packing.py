@@ -92,6 +92,51 @@ def test_evolution_beats_best_fit_decreasing_on_triplets():
     assert 40 <= island.cost(population[0])[0] < min(island.cost(packing)[0] for packing in start)
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The optimum, by trying every way to add each length to the bins so far."""
+    states = {()}
+    for length in sorted(lengths, reverse=True):
+        states = {
+            tuple(sorted([*loads[:n], load + length, *loads[n + 1 :]]))
+            for loads in states
+            for n, load in enumerate([*loads, 0])
+            if load + length <= capacity
+        }
+    return min(map(len, states))
+
+
+@pytest.mark.parametrize(
+    "lengths", [[40, 40, 30, 30, 30, 30, 100], [51, 51, 27, 27, 26, 26, 23, 23, 23, 23]]
+)
+def test_breeding_reaches_the_optimum_that_best_fit_alone_misses(spark, lengths):
+    def n_sequences(evolution: packing.Evolution) -> int:
+        pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length int")
+        return len(set(tuples(packing.pack(pieces, 100, evolution), "sequence_id")))
+
+    barren = packing.Evolution(population=1, n_epochs=1, offspring_per_epoch=0)
+    assert n_sequences(packing.Evolution()) == fewest_bins(lengths, 100) < n_sequences(barren)
+
+
+def test_best_packing_migrates_to_the_next_island_and_takes_over_there():
+    evolution, lengths = packing.Evolution(offspring_per_epoch=0), [30, 30, 30, 30, 40, 40]
+    best, poor = [0, 0, 1, 1, 0, 1], [0, 0, 0, 1, 2, 2]
+
+    def epoch(island: int, packings: list[list[int]]) -> list[tuple]:
+        state = {"pool": 0, "island": island, "epoch": 1, "lengths": lengths}
+        rows = pa.Table.from_pylist([{**state, "packing": one} for one in packings])
+        after = packing._evolve(100, evolution, rows).to_pylist()
+        return [(row["island"], row["packing"]) for row in after]
+
+    migrants = [one for island, one in epoch(2, [poor, best]) if island == 0]
+    assert epoch(0, [poor, *migrants]) == [(0, best), (0, poor), (1, best)]
+
+
+def test_repeated_full_pieces_get_a_sequence_each(spark):
+    pieces = spark.createDataFrame([(1, 8), (1, 8), (2, 8), (3, 5)], "doc_id long, length int")
+    places = tuples(packing.pack(pieces, 8, SMALL_POOLS), "sequence_id", "offset")
+    assert len(set(places)) == 4 and {offset for _, offset in places} == {0}
+
+
 def test_empty_table_and_pieces_that_cannot_fit(spark):
     nothing = packing.cut_into_pieces(documents(spark, []), tokenizer_file(BPE_FILE))
     assert packing.assemble(packing.pack(nothing)).isEmpty()

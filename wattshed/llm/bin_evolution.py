@@ -29,9 +29,9 @@ class Island:
     random: np.random.Generator
 
     def first_population(self, size: int) -> list[np.ndarray]:
-        """Best fit in decreasing order, which thus bounds the result, and in perturbed orders."""
+        """Best fit in decreasing order, which thus bounds the result, and in ever wilder orders."""
         empty = np.full(len(self.lengths), UNPLACED)
-        return [self.best_fit(empty, ORDER_NOISE * (number > 0)) for number in range(size)]
+        return [self.best_fit(empty, ORDER_NOISE * number**2) for number in range(size)]
 
     def evolve(
         self, packings: Iterable[np.ndarray], size: int, n_offspring: int

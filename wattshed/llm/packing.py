@@ -19,9 +19,11 @@ from wattshed.llm import text
 from wattshed.llm.bin_evolution import Island
 from wattshed.llm.bpe import Encoder
 from wattshed.llm.numbering import number_rows, row_hash, unpack_rows
-from wattshed.sources.folders import checkpoint
+from wattshed.operators.joins import as_lookup
+from wattshed.sources.folders import scratch_table
 
 _PACKINGS = "pool long, island int, epoch long, lengths array<int>, packing array<int>"
+_SIGN_BIT = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ def cut_into_pieces(
     A document is its ids followed by `end_id`, so a null or empty text is one id. Only a document
     longer than `capacity` is cut, into full pieces after a first one that takes the remainder.
     `ids` holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are
-    documents like any other; further columns are ignored.
+    documents like any other; further columns are ignored, and an empty table stays empty. One task
+    tokenises a whole text, in time and memory that grow with its length.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
@@ -85,23 +88,26 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evolution()) -> DataFrame:
     """Add to every piece its `sequence_id` and its `offset` there, given its `length`.
 
-    A full piece is a sequence by itself. The others are dealt in order of length to pools of
-    bounded size, so that every pool has the corpus's mix of long and short ones. Each pool is
-    packed by several islands of a genetic algorithm, which run as separate groups and pass their
-    best packing on to the next island after every epoch. The best packing of any island wins; it
-    never needs more sequences than best fit in decreasing order does for that pool.
+    A full piece is a sequence by itself. It is named after its hash, and unless another has that
+    too, it is never shuffled. The short ones are dealt in order of length to pools of bounded size,
+    so that every pool has the corpus's mix of lengths. Each pool is packed by several islands of a
+    genetic algorithm, which run as separate groups and pass their best packing on to the next
+    island after every epoch. The best packing of any island wins; it never needs more sequences
+    than best fit in decreasing order does for that pool.
 
     The result does not depend on partitioning. Repeated rows are placed one by one, other columns
-    pass through, and those named like the added ones are replaced. It fails if a length is null,
-    negative or above `capacity`.
+    pass through, and those named like the added ones are replaced. An empty table stays empty. It
+    fails if a length is null, negative or above `capacity`.
     """
-    stored = checkpoint(
+    stored = scratch_table(
         pieces.select(
             F.struct("*").alias("row"),
             F.col("length").cast("long").alias("length"),
-            row_hash(pieces).alias("content"),
+            # The sign keeps these names apart from the numbers of the pieces that are placed.
+            row_hash(pieces).bitwiseOR(_SIGN_BIT).alias("name"),
             F.monotonically_increasing_id().alias("id"),
-        )
+        ),
+        "pieces",
     )
     length = F.col("length")
     n_unfit, n_short = stored.agg(
@@ -109,12 +115,17 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
     ).first()
     if n_unfit:
         raise DataQualityError(f"{n_unfit} pieces have no length from 0 to {capacity}")
-    numbered, _ = number_rows(stored.drop("row"), ["length", "content"])
+    full = stored.where(length == capacity)
+    namesakes = as_lookup(full.groupBy("name").count().where("count > 1"))
+    by_name = full.join(namesakes, "name", "left_anti")
+    others = stored.where(length < capacity).unionByName(full.join(namesakes, "name", "left_semi"))
+    numbered, _ = number_rows(others.drop("row"), ["length", "name"])
     items = numbered.select("row.id", "row.length", "number")
     places = _place(items.where(length < capacity), n_short, capacity, evolution)
+    placed = others.join(items.drop("length").join(places, "number", "left"), "id")
     return unpack_rows(
-        stored.join(items.join(places, "number", "left"), "id"),
-        sequence_id=F.coalesce("sequence_id", "number"),
+        placed.unionByName(by_name, allowMissingColumns=True),
+        sequence_id=F.coalesce("sequence_id", "number", "name"),
         offset=F.coalesce("offset", F.lit(0)),
     )
 
@@ -122,7 +133,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: `sequence_id`, its `length`, its `ids`, and the `pieces` in it.
 
-    The pieces' offsets are where attention must not cross.
+    The pieces' offsets are where attention must not cross. Repeated pieces and those without an id
+    are listed like any other, further columns are ignored, and an empty table stays empty.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (
