@@ -137,7 +137,7 @@ def test_rerun_on_one_areas_files_reflects_changes_and_keeps_the_weather(
     data, home = dataset_of(weather_cells=[b.cell(NOON, ssrd=8)]), Home(str(tmp_path))
     build_from_dataset(home.warehouse, data)
     folder = write(tmp_path / "in", {"download_LOAD_2024.csv": f"{LOAD}{NOON},1\n{NOON}-01,5\n"})
-    command = ["build-csv", folder, data.folder, home.root, "--area", "1"]
+    command = ["build-csv", folder, home.root, "--input", data.folder, "--area", "1"]
     assert main(command) == 0
     write(tmp_path / "in", {"download_LOAD_2024.csv": f"{LOAD}{NOON},2\n"})
     solar = gzip.compress(f"datetime,region,measured\r\n{NOON},Whole,3\r\n".encode())
@@ -150,10 +150,26 @@ def test_rerun_on_one_areas_files_reflects_changes_and_keeps_the_weather(
         build_from_folder(CsvFolder(spark, folder, 1), data.areas, home, Settings(time_zone="UTC"))
 
 
+def test_csv_files_alone_make_a_whole_warehouse(spark, tmp_path):
+    files = {
+        "raw/a_load_2024.csv": f"{LOAD}{NOON},100\n",
+        "raw/b_solar_2024.csv": f"datetime,region,measured\n{NOON},Land,30\n{NOON},South,10\n",
+        "raw/c_wind_2024.csv": f"datetime,region,measured\n{NOON},South,5\n{NOON},North,15\n",
+        "hourly.csv": f"datetime_utc,region,ssrd,u10,v10,wind_speed\n{NOON},South,7200,3,4,5\n",
+    }
+    root = write(tmp_path, files)
+    options = ["--area", "7", "--regions", "Land", "South", "--weather", f"{root}/hourly.csv"]
+    assert main(["build-csv", f"{root}/raw", f"{root}/home", *options, "--strict"]) == 0
+    built = Warehouse(spark, Home(f"{root}/home").warehouse)
+    assert values(built.coverage(), "area_id", "coverage_ratio") == [(7, 0.5)]
+    assert values(built.weather_hourly(), "solar_mw", "wind_mw", "ssrd_w_m2") == [(10, 5, 2)]
+
+
 def test_absent_folder_is_an_error_but_an_empty_one_is_not(spark, feeds, tmp_path):
     with pytest.raises(MissingInputError, match="no folder of CSV extracts"):
         CsvFolder(spark, str(tmp_path / "absent"))
-    assert main(["build-csv", str(tmp_path / "absent"), feeds.folder, str(tmp_path)]) == 1
+    command = ["build-csv", str(tmp_path / "absent"), str(tmp_path)]
+    assert (main([*command, "--input", feeds.folder]), main(command)) == (1, 2)
     assert values(CsvFolder(spark, str(tmp_path)).parse()) == []
 
 

@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError, WattshedError
@@ -22,6 +23,7 @@ from wattshed.jobs.refresh import STAGES, Home, Refresh
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
 from wattshed.jobs.warehouse import COVERAGE_VIEW, TABLES, Warehouse, build_from_dataset
+from wattshed.jobs.weather_ingest import read_series_files
 from wattshed.operators.columns import literal_rows
 from wattshed.plans.catalog import QUERIES
 from wattshed.quality.grid import check_boxes
@@ -105,9 +107,17 @@ def _build(options: Namespace, settings: Settings) -> None:
 
 def _build_from_csv(options: Namespace, settings: Settings) -> None:
     """Rebuild the load and generation facts straight from a folder of CSV extracts."""
-    files = CsvFolder(_spark(), options.extracts, options.area)
-    areas = Feeds(files.spark, options.input).read("areas")
-    built = build_from_folder(files, areas, Home(options.home), settings, options.strict)
+    spark, area_id = _spark(), options.area
+    if bool(options.input) == bool(options.regions) or (options.regions and area_id is None):
+        raise SettingsError("name the areas either by --input, or by --area and --regions")
+    files, home = CsvFolder(spark, options.extracts, area_id), Home(options.home)
+    if options.regions:
+        regions = dict(zip(["coverage_region", "zoom_region"], options.regions))
+        areas = literal_rows(spark, [regions]).withColumn("area_id", F.lit(area_id).cast("long"))
+    else:
+        areas = Feeds(spark, options.input).read("areas")
+    series = read_series_files(spark, [options.weather], area_id) if options.weather else None
+    built = build_from_folder(files, areas, home, settings, options.strict, series)
     built.warehouse.describe().show()
     _deliver(built.faults, options.output)
 
@@ -245,6 +255,9 @@ _ARGUMENTS = {
     "extracts": {"help": "folder of CSV files, as AREA_ID/KIND/NAME"},
     "--extracts": {"help": "land this folder of CSV files instead of the table series_files"},
     "--area": {"type": int, "help": "all CSV files are this area's, and their names tell the kind"},
+    "--input": {"help": "folder that holds the table of areas"},
+    "--regions": {"nargs": 2, "metavar": ("WHOLE", "ZOOM"), "help": "the regions of the one area"},
+    "--weather": {"help": "CSV of datetime_utc, region, ssrd, u10, v10, wind_speed and area_id"},
     "--lenient": {"action": "store_true", "help": "accept stray quotes and looser ISO instants"},
     "--from": {"dest": "first", "type": date.fromisoformat, "help": "first local date to read"},
     "--to": {"dest": "last", "type": date.fromisoformat, "help": "last local date to read"},
@@ -274,12 +287,11 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     of_files, of_part = ("--extracts", "--area", "--lenient"), ("--from", "--to", "--areas")
+    beside_files = ("--input", "--area", "--regions", "--weather")
     command("settings", _show_settings)
     command("refresh", _refresh, "input", "home", "--stage", "--force", "--strict", *of_files)
     command("build", _build, "input", "home", "--strict", "--no-history")
-    command(
-        "build-csv", _build_from_csv, "extracts", "input", "home", "--area", "--strict", "--output"
-    )
+    command("build-csv", _build_from_csv, "extracts", "home", *beside_files, "--strict", "--output")
     command("unpack", _unpack, "home", "extracts")
     command("merge", _merge, "input", "home", "--since", "--output")
     command("update", _update, "input", "home", "--since", "--output")

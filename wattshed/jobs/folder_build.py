@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import admit, generation_fact, load_fact
+from wattshed.cleaning.weather import weather_fact
 from wattshed.errors import MissingInputError, SettingsError
 from wattshed.jobs.refresh import Home
 from wattshed.jobs.warehouse import Warehouse, build_warehouse
@@ -36,15 +37,20 @@ def build_from_folder(
     home: Home,
     settings: Settings = DEFAULTS,
     strict: bool = False,
+    weather: DataFrame | None = None,
 ) -> FolderBuild:
     """Replace the load and generation facts by those of the files that a folder holds now.
 
     Files are parsed leniently, as other tools may have saved them. Where two lines give the same
-    measurement, the last file name in code point order wins, and then the last line. The weather of
-    an existing warehouse is kept. The faults are stored first, and a `strict` build stops at any.
+    measurement, the last file name in code point order wins, and then the last line. The faults are
+    stored first, and a `strict` build stops at any. The weather of an existing warehouse is kept,
+    unless hourly series are given as `weather`.
     """
     spark = extracts.spark
-    kept = _kept_facts(spark, home, settings)
+    if weather is None:
+        others = _kept_facts(spark, home, settings)
+    else:
+        others = {"fact_weather": weather_fact(weather, settings.local_bounds)}
     parsed = scratch_table(extracts.parse(lenient=True), "parsed")
     store = Store(spark, home.faults)
     faults = store.publish(FILE_FAULTS, file_faults(parsed, areas))
@@ -56,7 +62,7 @@ def build_from_folder(
     admitted = admit(as_readings(undated, ["file_name", "path"]), areas, settings.local_bounds)
     facts = {"fact_load": load_fact(admitted), "fact_generation": generation_fact(admitted, areas)}
     n_buckets = buckets_for(extracts.n_bytes())
-    built = build_warehouse(home.warehouse, kept | facts, areas, settings, n_buckets)
+    built = build_warehouse(home.warehouse, others | facts, areas, settings, n_buckets)
     return FolderBuild(built, faults)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from datetime import date, timedelta
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ AREA_CHANGES = Table("area_changes")
 MAX_CALENDAR_BYTES = 10 << 20
 
 _VIEW_CALENDAR = ("date_local", "hour", "is_weekend", "season")
+# All warehouses of a session, and all their parts, share the names of the views.
+_VIEW_NAMES_LOCK = Lock()
 
 
 def area_regions(areas: DataFrame) -> DataFrame:
@@ -151,8 +154,8 @@ class Warehouse:
         if not all(map(self._store.has, TABLES.values())):
             raise MissingInputError(f"there is no warehouse at {root}; build it first")
         self.settings = Settings.from_notes(self._store.notes)
-        # Opening a table lists its files, which is done once for all views.
-        self._read, self._scan = cache(self._store.read), cache(self._store.scan)
+        # Opening a fact lists its files, which is done once for all views.
+        self._scan = cache(self._store.scan)
         self._bounds: Bounds | None = None
         self._restrictions: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
@@ -182,20 +185,19 @@ class Warehouse:
     def areas_changed_since(self, edition: Mapping | None) -> DataFrame | None:
         """The areas that merges have changed since an edition; None if it is no forerunner."""
         own = self.edition
-        if not (own and edition and edition["build"] == own["build"]):
-            return None
-        if edition["version"] > own["version"]:
+        is_same_build = own and edition and edition["build"] == own["build"]
+        if not is_same_build or edition["version"] > own["version"]:
             return None
         if not self._store.has(AREA_CHANGES):
-            return self._read(AREAS).select("area_id").limit(0)
-        changes = self._read(AREA_CHANGES)
+            return self._store.read(AREAS).select("area_id").limit(0)
+        changes = self._store.read(AREA_CHANGES)
         return changes.where(F.col("version") > edition["version"]).select("area_id")
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact."""
         if name in FACTS:
             return self._through_calendar(self._facts(name))
-        return self._narrowed(self._read(TABLES[name]), self._bounds)
+        return self._narrowed(self._store.read(TABLES[name]), self._bounds)
 
     def coverage(self) -> DataFrame:
         """The coverage view over the stored facts, with its calendar."""
@@ -240,20 +242,21 @@ class Warehouse:
         return rows
 
     def _of_region(self, fact: DataFrame, role: str) -> DataFrame:
-        return views.rows_of_region(fact, self._read(AREAS), role)
+        return views.rows_of_region(fact, self._store.read(AREAS), role)
 
     def _through_calendar(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Swap the month's label for calendar attributes, in a way that lets filters prune months.
 
         Spark cannot tell a month from an instant. But it applies a filter on either side of a join
         to the calendar, and then opens only the partitions that are left in it. Every instant is in
-        the calendar, so no row is lost. One too large to broadcast is computed instead.
+        the calendar, so no row is lost. One that is damaged, or too large to broadcast, is
+        computed instead.
         """
         table, columns = TABLES["dim_datetime"], rows.drop(PARTITION_COLUMN).columns
         if self._store.n_bytes(table) > MAX_CALENDAR_BYTES or not self._store.is_intact(table):
             return views.with_calendar(rows, self.settings.time_zone).select(*columns, *attributes)
         month = TABLES["fact_load"].label().cast("string").alias(PARTITION_COLUMN)
-        calendar = F.broadcast(self._read(table).select("datetime_utc", month, *attributes))
+        calendar = F.broadcast(self._store.read(table).select("datetime_utc", month, *attributes))
         return rows.join(calendar, ["datetime_utc", PARTITION_COLUMN]).select(*columns, *attributes)
 
     def describe(self) -> DataFrame:
@@ -274,12 +277,14 @@ class Warehouse:
 
         The result is computed here, so that an error on any row is raised under the report's name.
         """
-        self.register_views()
         arguments = dict(parameters or {})
         with failing_as_report(name):
-            # Only a query can be described, so this refuses any statement that would write.
-            self.spark.sql(f"DESCRIBE QUERY {sql}", args=arguments)
-            return checkpoint(self.spark.sql(sql, args=arguments))
+            with _VIEW_NAMES_LOCK:
+                self.register_views()
+                # Only a query can be described, so this refuses any statement that would write.
+                self.spark.sql(f"DESCRIBE QUERY {sql}", args=arguments)
+                rows = self.spark.sql(sql, args=arguments)
+            return checkpoint(rows)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

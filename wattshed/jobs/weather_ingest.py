@@ -1,6 +1,6 @@
 """From monthly weather archives to a raw cell store and the hourly series of every region."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.regions import Regions
@@ -114,4 +114,14 @@ def publish_series(store: Store, boxes: DataFrame, settings: Settings = DEFAULTS
 
 def read_series(store: Store) -> DataFrame:
     """The published hourly series, read from its CSV by column name."""
-    return read_csv_by_name(store.spark, store.locations(SERIES), _SERIES_TYPES)
+    return read_series_files(store.spark, store.locations(SERIES))
+
+
+def read_series_files(
+    spark: SparkSession, paths: list[str], area_id: int | None = None
+) -> DataFrame:
+    """Hourly series from any CSV files; those of one given area need no column `area_id`."""
+    if area_id is None:
+        return read_csv_by_name(spark, paths, _SERIES_TYPES)
+    types = {name: kind for name, kind in _SERIES_TYPES.items() if name != "area_id"}
+    return read_csv_by_name(spark, paths, types).withColumn("area_id", F.lit(area_id).cast("long"))

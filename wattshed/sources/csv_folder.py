@@ -31,8 +31,9 @@ _KIND = "|".join(KINDS)
 _TREE = rf"(?s)^(-?\d+)/({_KIND})/(.+)"
 _KIND_AS_WORD = rf"(?i)(?<![a-z])({_KIND})(?![a-z])"
 _BYTE_ORDER_MARK_BYTES = 3
-# File systems allow 255 bytes, and a character takes at most 12 once it is encoded.
-_MAX_NAME_BYTES = 240
+_COMPRESSED = r"\.(gz|bz2)\z"
+# A name goes on in a subfolder from here, which leaves room for its last character in 255 bytes.
+_LONG_NAME_BYTES = 228
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ def _splits(lines: DataFrame, lenient: bool) -> DataFrame:
     lines_so_far = F.sum("n_lines").over(of_file.orderBy("split"))
     # The reader drops line feeds and a byte-order mark; only the size tells if the last line ends.
     unaccounted = F.col("n_bytes") - F.sum(F.col("line_bytes") + F.col("n_lines")).over(of_file)
-    is_cut = unaccounted.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    is_cut = unaccounted.isin(-1, _BYTE_ORDER_MARK_BYTES - 1) & ~F.col("uri").rlike(_COMPRESSED)
     splits = as_lookup(
         lines.groupBy("uri", "n_bytes", "split")
         .agg(
@@ -196,7 +197,7 @@ def write_files(extracts: DataFrame, path: str) -> int:
         """No name may lead elsewhere, hide its file, or pass for a compressed one."""
         stem, parts = name.removesuffix(".csv") or name, [""]
         for number, char in enumerate(stem, 1):
-            if len(parts[-1]) >= _MAX_NAME_BYTES - 12:
+            if len(parts[-1]) >= _LONG_NAME_BYTES:
                 parts.append("")
             is_special = char == "." or char == "_" and (not parts[-1] or number == len(stem))
             parts[-1] += f"%{ord(char):X}" if is_special else quote(char, safe="")
