@@ -55,10 +55,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each reads the last one's output from the shared folder."""
+    return scratch_table(_last_stage(spark, sf_dir), STAGES[-1][0])
+
+
+def _last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last stage, which the caller writes."""
     rows = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         rows = scratch_table(stage(spark, rows, sf_dir), name)
-    return rows
+    return STAGES[-1][1](spark, rows, sf_dir)
 
 
 def _rows_predicted(
@@ -71,4 +76,4 @@ def _rows_predicted(
 
 if __name__ == "__main__":
     source, destination = sys.argv[1:]
-    run(build_session(), source).write.parquet(destination)
+    _last_stage(build_session(), source).write.parquet(destination)
