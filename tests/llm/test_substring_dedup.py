@@ -13,8 +13,9 @@ from tests.helpers import assert_same_table, lookup, records
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, tuples
 from wattshed.errors import SettingsError
 from wattshed.llm import count_min, queries, substring_dedup
+from wattshed.llm.butterfly import Blocking
 from wattshed.llm.count_min import ShardedSketch
-from wattshed.llm.substring_dedup import Blocking, remove_repeats
+from wattshed.llm.substring_dedup import remove_repeats
 
 
 def plain_removal(rows: list[tuple], width: int = 20) -> list[tuple]:
@@ -109,15 +110,15 @@ def test_merged_sketches_see_repeats_across_blocks(spark, layout):
     hashes[:, :100] = np.roll(hashes[:, 100:200], 3, axis=0)
     parts = pa.concat_tables(layout.of_block(*block) for block in enumerate(hashes))
     answers = layout.merge(spark.createDataFrame(parts)).toArrow()
-    by_sender = (answers.filter(pc.field("sender") == block) for block in range(len(hashes)))
-    may_repeat = np.array(list(map(layout.may_repeat, hashes, by_sender)))
+    by_block = (answers.filter(pc.field("block") == block) for block in range(len(hashes)))
+    may_repeat = np.array(list(map(layout.may_repeat, hashes, by_block)))
     assert may_repeat[:, :200].all() and may_repeat[:, 200:].mean() < 0.01
 
 
 def test_rows_and_bytes_of_a_block_do_not_grow_with_the_corpus():
     blocking, hashes = Blocking(), np.random.default_rng(0).integers(0, 1 << 64, 10**6, np.uint64)
     for corpus_bytes in (10**9, 10**12, 10**14):
-        layout = ShardedSketch.for_blocks(corpus_bytes // blocking.block_bytes, blocking.fan_out)
+        layout = ShardedSketch.for_bytes(corpus_bytes, blocking)
         parts = layout.of_block(5, hashes)
         assert layout.n_hops <= 2 and len(parts) <= blocking.fan_out and parts.nbytes < 7 * 10**6
 

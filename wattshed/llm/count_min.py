@@ -6,15 +6,11 @@ A sketch of fixed size would fill up and let everything through, so the counters
 many *shards* as the data has blocks, and no machine holds more than one. A hash picks its shard and
 a 32-bit address, from which all its counters there follow. A block's own sketch is sparse: its
 sorted addresses, each at most twice. Every shard adds up its part of all these, and answers each
-address with one bit.
-
-A sketch is sent in at most `fan_out` parts. With more shards than that, the parts are merged and
-split again on their way, as in a butterfly network, and the answers return by the same way.
+address with one bit. `butterfly` carries the parts there and the answers back.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,107 +18,81 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wattshed.llm.butterfly import PARTS, Butterfly, answers_to, in_order_sent
+
 # With these, about one in 400 of the hashes that occur once is overestimated.
 DEPTH = 4
 COUNTERS_PER_ADDRESS = 4
 
-# A part of a sketch on its way to a receiver, or the receiver's answers to it.
-PARTS = "sender long, receiver long, content binary"
-_PARTS = pa.schema({"sender": pa.int64(), "receiver": pa.int64(), "content": pa.binary()})
 _ADDRESS_BITS = 32
 # Each row of counters hashes an address by its own odd multiplier.
 _MULTIPLIERS = np.random.SeedSequence(0).generate_state(DEPTH, np.uint64) | 1
 
 
 @dataclass(frozen=True)
-class ShardedSketch:
-    """The layout of a sketch: each of `n_hops` shuffles splits it `fan_out` ways."""
-
-    fan_out: int
-    n_hops: int
-
-    @classmethod
-    def for_blocks(cls, n_blocks: int, max_fan_out: int) -> ShardedSketch:
-        """The layout with the fewest hops that has at least this many blocks."""
-        n_hops = next(hops for hops in itertools.count(1) if max_fan_out**hops >= n_blocks)
-        return cls(next(ways for ways in itertools.count(1) if ways**n_hops >= n_blocks), n_hops)
-
-    @property
-    def n_blocks(self) -> int:
-        """How many blocks the data must be dealt into, which is also the number of shards."""
-        return self.fan_out**self.n_hops
+class ShardedSketch(Butterfly):
+    """A sketch with one shard at each end of the network. A *key* is a shard and an address."""
 
     def of_block(self, block: int, hashes: np.ndarray) -> pa.Table:
         """The parts of one block's sketch."""
-        return self._split(block, _sparse_sketch(self._keys(hashes)))
+        return self._split(block, 0, self._keys(hashes))
 
     def merge(self, parts: DataFrame) -> DataFrame:
-        """Merge the parts of all blocks' sketches, and answer each to its `sender`."""
-        received = parts.repartition("receiver").groupBy("receiver")
-        if self.n_hops == 1:
-            return received.applyInArrow(lambda rows: self._count(rows), PARTS)
-        onward = ShardedSketch(self.fan_out, self.n_hops - 1)
+        """Merge the parts of all blocks' sketches, and answer each to its `block`."""
+
+        def pass_on(hop: int, rows: pa.Table) -> pa.Table:
+            return self._split(rows["receiver"][0].as_py(), hop + 1, self._unpack(hop, rows))
 
-        def pass_on(rows: pa.Table) -> pa.Table:
-            return onward._split(rows["receiver"][0].as_py(), _sparse_sketch(self._unpack(rows)))
+        def count(rows: pa.Table) -> pa.Table:
+            hop = self.n_hops - 1
+            return self._answer(hop, rows, estimates(self._unpack(hop, rows)) > 1)
 
-        def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return self._answer(rows, onward._look_up(self._unpack(rows), answers))
+        def pass_back(hop: int, rows: pa.Table, later: pa.Table) -> pa.Table:
+            return self._answer(hop, rows, self._look_up(hop + 1, self._unpack(hop, rows), later))
 
-        answers = onward.merge(received.applyInArrow(pass_on, PARTS))
-        return received.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, PARTS)
+        arrivals = self._forward(parts, pass_on)
+        return self._backward(arrivals, arrivals[-1].applyInArrow(count, PARTS), pass_back)
 
     def may_repeat(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For each hash that a block was sketched from, whether its estimate is above 1."""
-        return self._look_up(self._keys(hashes), answers)
-
-    @property
-    def _stride(self) -> int:
-        """How many shards lie behind each receiver of the first hop."""
-        return self.n_blocks // self.fan_out
-
-    @property
-    def _key_bytes(self) -> int:
-        return (_ADDRESS_BITS + (self._stride - 1).bit_length() + 7) // 8
+        return self._look_up(0, self._keys(hashes), answers)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard, followed by the address."""
         return (hashes % (self.n_blocks << _ADDRESS_BITS)).astype("<i8")
 
-    def _by_receiver(self, sketch: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """The non-empty parts of a sketch, by the leading digit of their shards."""
-        cuts = np.searchsorted(sketch, np.arange(1, self.fan_out) * self._stride << _ADDRESS_BITS)
-        return [(digit, part) for digit, part in enumerate(np.split(sketch, cuts)) if len(part)]
-
-    def _split(self, sender: int, sketch: np.ndarray) -> pa.Table:
-        """A receiver's number is the sender's, with one digit taken over from the shard."""
-        own_digit, rows = sender // self._stride % self.fan_out, []
-        for digit, part in self._by_receiver(sketch):
-            rest = part - (digit * self._stride << _ADDRESS_BITS)
-            content = rest.view(np.uint8).reshape(-1, 8)[:, : self._key_bytes].tobytes()
-            receiver = sender + (digit - own_digit) * self._stride
-            rows.append({"sender": sender, "receiver": receiver, "content": content})
-        return pa.Table.from_pylist(rows, _PARTS)
-
-    def _unpack(self, parts: pa.Table) -> np.ndarray:
-        content = np.frombuffer(b"".join(parts["content"].to_pylist()), np.uint8)
-        filled = np.pad(content.reshape(-1, self._key_bytes), [(0, 0), (0, 8 - self._key_bytes)])
-        return filled.view("<i8").ravel()
-
-    def _count(self, parts: pa.Table) -> pa.Table:
-        return self._answer(parts, estimates(self._unpack(parts)) > 1)
-
-    def _answer(self, parts: pa.Table, may_repeat: np.ndarray) -> pa.Table:
-        ends = np.cumsum(pc.binary_length(parts["content"]).to_numpy()) // self._key_bytes
-        bits = [np.packbits(flags).tobytes() for flags in np.split(may_repeat, ends[:-1])]
-        return pa.table([parts["sender"], parts["receiver"], bits], schema=_PARTS)
-
-    def _look_up(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        parts = self._by_receiver(_sparse_sketch(keys))
-        bits = answers.sort_by("receiver")["content"].to_pylist()
+    def _key_bytes(self, hop: int) -> int:
+        """A key is sent without the digits of its shard that have been followed already."""
+        return (_ADDRESS_BITS + (self._stride(hop) - 1).bit_length() + 7) // 8
+
+    def _by_digit(self, hop: int, keys: np.ndarray) -> dict[int, np.ndarray]:
+        """The non-empty parts of the keys' sketch, by the leading digit of their shards."""
+        sketch, edges = _sparse_sketch(keys), np.arange(1, self.fan_out) * self._stride(hop)
+        parts = np.split(sketch, np.searchsorted(sketch, edges << _ADDRESS_BITS))
+        return {digit: part for digit, part in enumerate(parts) if len(part)}
+
+    def _split(self, sender: int, hop: int, keys: np.ndarray) -> pa.Table:
+        span, width = self._stride(hop) << _ADDRESS_BITS, self._key_bytes(hop)
+        contents = {
+            digit: (part - digit * span).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+            for digit, part in self._by_digit(hop, keys).items()
+        }
+        return self._addressed(sender, hop, contents)
+
+    def _unpack(self, hop: int, parts: pa.Table) -> np.ndarray:
+        content, width = b"".join(parts["content"].to_pylist()), self._key_bytes(hop)
+        keys = np.frombuffer(content, np.uint8).reshape(-1, width)
+        return np.pad(keys, [(0, 0), (0, 8 - width)]).view("<i8").ravel()
+
+    def _answer(self, hop: int, parts: pa.Table, may_repeat: np.ndarray) -> pa.Table:
+        ends = np.cumsum(pc.binary_length(parts["content"]).to_numpy()) // self._key_bytes(hop)
+        by_part = np.split(may_repeat, ends[:-1])
+        return answers_to(parts, (np.packbits(flags).tobytes() for flags in by_part))
+
+    def _look_up(self, hop: int, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        sent = self._by_digit(hop, keys).values()
         repeated = [
             part[np.unpackbits(np.frombuffer(flags, np.uint8), count=len(part)).view(bool)]
-            for (_, part), flags in zip(parts, bits, strict=True)
+            for part, flags in zip(sent, in_order_sent(answers), strict=True)
         ]
         found = pc.is_in(keys, pa.array(np.concatenate([keys[:0], *repeated])))
         return found.to_numpy(zero_copy_only=False)

@@ -14,8 +14,6 @@ one row per block into an aggregate, and is never joined to its copies.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -25,7 +23,8 @@ from pyspark.sql import functions as F
 
 from wattshed.errors import SettingsError
 from wattshed.llm import text
-from wattshed.llm.count_min import PARTS, ShardedSketch
+from wattshed.llm.butterfly import PARTS, Blocking
+from wattshed.llm.count_min import ShardedSketch
 
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: long, length: long>>, text string"
@@ -33,22 +32,6 @@ _RESULT = (
 _PLACE_BITS = 32
 
 
-@dataclass(frozen=True)
-class Blocking:
-    """How the work is divided; no result depends on it.
-
-    A task holds about `block_bytes` of text at a time, and sends its sketch in at most `fan_out`
-    rows. The defaults merge the sketches of 64 GB of text in one shuffle, and of 512 TB in two.
-    """
-
-    block_bytes: int = 8 << 20
-    fan_out: int = 8192
-
-    def __post_init__(self) -> None:
-        if self.block_bytes < 1 or self.fan_out < 2:
-            raise SettingsError("a block needs a size, and a sketch at least two parts")
-
-
 def remove_repeats(
     docs: DataFrame, window_words: int = 20, blocking: Blocking = Blocking()
 ) -> DataFrame:
@@ -67,14 +50,10 @@ def remove_repeats(
     """
     if window_words < 1:
         raise SettingsError("a window has at least one word")
-    texts = text.ids_and_texts(docs)
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = ShardedSketch.for_blocks(math.ceil(n_bytes / blocking.block_bytes), blocking.fan_out)
+    sketch = ShardedSketch.for_texts(docs, blocking)
     # Rows without an id take part in no order, so they may go anywhere.
-    spread = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    # All three passes read this one shuffle.
-    blocks = texts.withColumn("block", F.pmod(spread, F.lit(sketch.n_blocks))).repartition("block")
-    by_block = blocks.groupBy("block")
+    unless_id = F.when(F.col("doc_id").isNull(), F.col("text"))
+    by_block = sketch.deal(text.ids_and_texts(docs), "doc_id", unless_id)
 
     def sketched(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window_words)
@@ -90,8 +69,7 @@ def remove_repeats(
         is_repeat[news["place"].drop_null().to_numpy() % (1 << _PLACE_BITS)] = False
         return block.without(is_repeat)
 
-    parts = by_block.applyInArrow(sketched, PARTS)
-    answers = sketch.merge(parts).withColumnRenamed("sender", "block").repartition("block")
+    answers = sketch.merge(by_block.applyInArrow(sketched, PARTS))
     candidates = by_block.cogroup(answers.groupBy("block")).applyInArrow(
         proposed, f"high long, low long, {text.id_column(docs)}, place long"
     )

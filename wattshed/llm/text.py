@@ -98,6 +98,13 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by the number of values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
+
+
 def stretches(is_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each unbroken stretch of members starts, and where it has ended."""
     edges = np.flatnonzero(np.diff(is_member, prepend=False, append=False))
