@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from random import Random
 
 import pyarrow as pa
@@ -9,20 +10,25 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose, tuples
-from wattshed.llm import kneser_ney, text, word_model
+from wattshed.llm import kneser_ney, text
+from wattshed.llm.butterfly import Blocking
+from wattshed.llm.count_tables import Counts
 from wattshed.llm.quality_rules import COUNTS, apply_rules, text_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Made-up noise: words of the first language in forms and orders that its prose rarely has.
 NOISE = " ".join(Random(0).choices("The Of And To In the. of. and. to. in. kalo.".split(), k=60))
+# Made-up filler: nothing but the most frequent words of that language.
+FILLER = " ".join(Random(0).choices("the of and to in ka lo mi".split(), k=60))
 ROWS = [
     *((n, prose(n, 120, lang), lang) for n in range(80) for lang in [("aa", "bb")[n % 2]]),
-    *((100 + n, junk(3 * n + 2, 300), "bb") for n in range(3)),
+    (100, FILLER, "aa"),
+    *((110 + n, junk(3 * n + 2, 300), "bb") for n in range(3)),
+    (200, NOISE, "aa"),
     (201, NOISE, "rare"),
+    (400, prose(0, 120) + " kalo", "aa"),
     *ODD_ROWS,
 ]
-# Judged along with the rows above, but unknown to the model.
-LATER_ROWS = [(200, NOISE, "aa"), (300, prose(1), "unseen")]
 
 
 def plain_counts(content: str | None) -> tuple:
@@ -35,52 +41,79 @@ def plain_counts(content: str | None) -> tuple:
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-class PlainTrigrams:
+def trigrams(content: str | None) -> list[tuple]:
+    padded = ["<s>", "<s>", *re.findall(WORD, content or ""), "</s>"]
+    return list(zip(padded, padded[1:], padded[2:]))
+
+
+@cache
+def shape(word: str) -> object:
+    return word if word in ("<s>", "</s>") else text.word_shapes(pa.array([word]))[0]
+
+
+class PlainModel:
     """The textbook recursion of interpolated modified Kneser-Ney, on dictionaries."""
 
-    def __init__(self, sentences: list[list], n_symbols: int) -> None:
-        self.n_symbols, self.followers, self.discounts = n_symbols, defaultdict(dict), {}
-        counts = Counter(gram for sentence in sentences for gram in self.trigrams(sentence))
-        for length in (3, 2, 1):
-            shorter, t = Counter(), Counter(counts.values())
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-                shorter[gram[1:]] += count if gram[1:2] == ("<s>",) else 1
+    def __init__(self, bigrams: list[tuple]) -> None:
+        self.followers, self.discounts = defaultdict(Counter), {}
+        for bigram in bigrams:
+            self.change(bigram, 1)
+        for length in (1, 2):
+            of_length = (after for on, after in self.followers.items() if len(on) == length - 1)
+            t = Counter(count for after in of_length for count in after.values())
             self.discounts[length] = [0, *kneser_ney.FALLBACK_DISCOUNTS]
             for k in (k for k in (1, 2, 3) if t[1] and t[k]):
                 estimate = k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k]
                 if 0 < estimate < k:
                     self.discounts[length][k] = estimate
-            counts = shorter
 
-    @staticmethod
-    def trigrams(sentence: list) -> list[tuple]:
-        padded = ["<s>", "<s>", *sentence, "</s>"]
-        return list(zip(padded, padded[1:], padded[2:]))
+    def change(self, gram: tuple, by: int) -> None:
+        after = self.followers[gram[:-1]]
+        after[gram[-1]] += by
+        if len(gram) > 1 and after[gram[-1]] == max(by, 0):
+            self.change(gram[1:], by)
 
     def chance(self, gram: tuple) -> float:
         if not gram:
-            return 1 / self.n_symbols
+            return 1 / kneser_ney.N_POSSIBLE_WORDS
         after, lower = self.followers[gram[:-1]], self.chance(gram[1:])
-        taken = {word: self.discounts[len(gram)][min(count, 3)] for word, count in after.items()}
-        own = after.get(gram[-1], 0) - taken.get(gram[-1], 0)
-        return (own + sum(taken.values()) * lower) / sum(after.values()) if after else lower
+        discounts = self.discounts[len(gram)]
+        taken = sum(discounts[min(count, 3)] * n for count, n in Counter(after.values()).items())
+        own = after[gram[-1]] - discounts[min(after[gram[-1]], 3)]
+        return (own + taken * lower) / after.total() if after.total() else lower
+
+    def perplexity_left_out(self, bigrams: list[tuple]) -> float:
+        logs = []
+        for bigram in bigrams:
+            self.change(bigram, -1)
+            logs.append(math.log(self.chance(bigram)))
+            self.change(bigram, 1)
+        return math.exp(-sum(logs) / len(logs))
+
+
+def garbled(seed: int) -> str:
+    """Made-up corruption: random lower-case letters in place of the longer words of a good text."""
+    random = Random(seed)
+    return re.sub(
+        r"\b[a-z]{4,}", lambda word: "".join(random.choices("bcdfgjqxz", k=8)), prose(seed, 300)
+    )
+
 
-    def log_chance(self, sentence: list) -> float:
-        counts = Counter(self.trigrams(sentence))
-        return sum(count * math.log(self.chance(gram)) for gram, count in counts.items())
+def edited(content: str, seed: int) -> str:
+    """A near copy that lacks every tenth word or so."""
+    random = Random(seed)
+    return " ".join(word for word in content.split() if random.random() < 0.9)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, ROWS)
-    return kneser_ney.fit_language_model(docs, min_word_share=0.02, entries_per_shard=2000)
+    return kneser_ney.fit_language_model(documents(spark, ROWS), blocking=Blocking(50_000))
 
 
 @pytest.fixture(scope="module")
 def judged(spark, model) -> list[dict]:
-    docs = documents(spark, ROWS + LATER_ROWS)
-    return apply_rules(docs, model=model).toArrow().to_pylist()
+    docs = documents(spark, ROWS)
+    return apply_rules(docs, model=model, blocking=Blocking(70_000, 2)).toArrow().to_pylist()
 
 
 @settings(deadline=None)
@@ -92,83 +125,55 @@ def test_counts_of_any_texts(texts):
 
 def test_every_row_has_its_counts_and_base_verdict(judged):
     found = Counter((row["doc_id"], *(row[name] for name in COUNTS)) for row in judged)
-    given = ROWS + LATER_ROWS
-    assert found == Counter((doc_id, *plain_counts(content)) for doc_id, content, _ in given)
+    assert found == Counter((doc_id, *plain_counts(content)) for doc_id, content, _ in ROWS)
     for row in judged:
         is_repetitive = 2 * row["n_repeat_words"] > row["n_words"]
         assert row["base_failed"] == (row["n_words"] < 50 or is_repetitive)
         assert not (row["base_failed"] and row["kept"])
 
 
-def test_sharded_hash_arrays_give_the_textbook_perplexities(model, judged):
-    assert model.n_shards > 1
-    by_language = defaultdict(list)
-    for doc_id, content, lang in ROWS:
-        by_language[lang].append((doc_id, re.findall(WORD, content or "")))
-    counts = [Counter(word for _, words in own for word in words) for own in by_language.values()]
-    floor = kneser_ney.MIN_LANGUAGE_SHARE * sum(map(Counter.total, counts))
-    frequent = {w for own in counts for w, n in own.items() if n >= 0.02 * max(own.total(), floor)}
-    frequent = {word for word in frequent if len(word) <= 6}
-    assert len(frequent) == len(model.vocabulary)
+def test_model_is_stored_as_sorted_hash_arrays(model):
+    shards = [Counts.unpacked(arrays) for (arrays,) in tuples(model.table)]
+    assert model.table.inputFiles() and sum(len(keys) > 100 for keys, _ in shards) > 5
+    assert all(keys.tolist() == sorted(set(keys.tolist())) for keys, _ in shards)
+
+
+@pytest.mark.parametrize(("name", "view"), [("perplexity", str), ("shape_perplexity", shape)])
+def test_perplexities_are_those_of_the_textbook_with_each_ngram_left_out(judged, name, view):
+    found = {row["doc_id"]: row[name] for row in judged}
+    chosen = {0, 1, 100, 110, 200, 201, 400, 9100, *range(9000, 9009)}
 
-    def symbols(words: list[str]) -> list:
-        shapes = text.word_shapes(pa.array(words, pa.string())).tolist()
-        return [word if word in frequent else shape for word, shape in zip(words, shapes)]
+    def ends(grams) -> list[tuple]:
+        return [(view(previous), view(word)) for _, previous, word in grams]
 
-    found = {row["doc_id"]: row["perplexity"] for row in judged}
-    alphabet = [*frequent, *range(text.N_SHAPES), "</s>"]
-    for own in by_language.values():
-        plain = PlainTrigrams([symbols(words) for _, words in own], len(alphabet))
-        assert sum(plain.chance(("the", "of", last)) for last in alphabet) == pytest.approx(1)
-        for doc_id, words in (row for row in own if row[0] is not None):
-            expected = math.exp(-plain.log_chance(symbols(words)) / (len(words) + 1))
-            assert found[doc_id] == pytest.approx(expected, rel=1e-5)
+    for lang in {row[2] for row in ROWS}:
+        own = [row[:2] for row in ROWS if row[2] == lang]
+        plain = PlainModel(ends({gram for _, content in own for gram in trigrams(content)}))
+        for doc_id, content in (row for row in own if row[0] in chosen):
+            expected = plain.perplexity_left_out(ends(trigrams(content)))
+            assert found[doc_id] == pytest.approx(expected)
 
 
 def test_bands_reject_both_extremes_and_keep_prose(judged):
     by_id = {row["doc_id"]: row for row in judged}
-    assert all(by_id[n]["kept"] for n in range(80))
+    assert all(by_id[n]["kept"] for n in [*range(80), 400])
     assert by_id[100]["perplexity"] < by_id[100]["min_perplexity"]
-    assert by_id[200]["perplexity"] > by_id[200]["max_perplexity"]
-    assert not any(by_id[n]["kept"] or by_id[n]["base_failed"] for n in (100, 200))
+    assert by_id[110]["perplexity"] > by_id[110]["max_perplexity"]
+    assert by_id[200]["shape_perplexity"] > by_id[200]["max_shape_perplexity"]
+    assert not any(by_id[n]["kept"] or by_id[n]["base_failed"] for n in (100, 110, 200, 201))
     assert by_id[0]["max_perplexity"] != by_id[1]["max_perplexity"]
-    assert (by_id[201]["max_perplexity"], by_id[201]["kept"]) == (None, True)
-    assert (by_id[300]["perplexity"], by_id[300]["kept"]) == (None, True)
-
-
-def test_real_words_get_the_textbook_perplexity_under_all_other_texts(spark):
-    rows = [*ROWS, (400, prose(0, 120) + " kalo", "aa")]
-    docs = documents(spark, rows)
-    scores = word_model.score_words(docs, block_bytes=20_000)
-    scored = docs.withColumn("text_key", word_model.text_key()).join(scores, "text_key")
-    found = tuples(scored, "doc_id", "word_log_perplexity")
-    assert len(found) == len(rows)
-    found = dict(found)
-    assert found[201] is None
-
-    def fitted(texts: set[str]) -> PlainTrigrams:
-        return PlainTrigrams([re.findall(WORD, one) for one in texts], word_model.N_POSSIBLE_WORDS)
-
-    chosen = {0, 1, 2, 100, 400, 9100, *range(9000, 9010)}
-    for doc_id, content, lang in (row for row in rows if row[0] in chosen):
-        texts = {row[1] or "" for row in rows if row[2] == lang}
-        others, words = fitted(texts - {content or ""}), re.findall(WORD, content or "")
-        others.discounts = fitted(texts).discounts
-        assert found[doc_id] == pytest.approx(-others.log_chance(words) / (len(words) + 1))
-
-
-def test_gibberish_between_stop_words_is_rejected_and_copied_prose_is_kept(spark):
-    # Made-up corruption: random lower-case letters in place of the longer words of a good text.
-    random = Random(0)
-    garbled = re.sub(
-        r"\b[a-z]{4,}", lambda word: "".join(random.choices("bcdfgjqxz", k=8)), prose(0, 300)
-    )
-    good = [prose(n, 300) for n in range(200)] + [prose(1, 300), prose(2, 300) + " kalo"]
-    rows = [(n, content, "aa") for n, content in enumerate([*good, garbled, garbled])]
+
+
+def test_gibberish_is_rejected_despite_near_copies_or_a_rare_language(spark):
+    good = [prose(n, 300) for n in range(200)] + [prose(1, 300)]
+    good += [prose(2, 300) + " kalo", *(edited(prose(3, 300), seed) for seed in range(40))]
+    bad = [(garbled(n) + ending, "aa") for n in range(5) for ending in ("", "", " kalo")]
+    bad += [(garbled(n), "rare") for n in range(5, 15)]
+    rows = [(n, *row) for n, row in enumerate([*((content, "aa") for content in good), *bad])]
     judged = apply_rules(documents(spark, rows)).toArrow().sort_by("doc_id").to_pylist()
-    assert [row["kept"] for row in judged] == [True] * len(good) + [False, False]
-    assert not judged[-1]["base_failed"]
-    assert judged[-1]["word_perplexity"] > judged[-1]["max_word_perplexity"]
+    assert [row["kept"] for row in judged] == [True] * len(good) + [False] * len(bad)
+    for row in judged[len(good) :]:
+        assert row["perplexity"] > row["max_perplexity"] and not row["base_failed"]
 
 
 def test_junk_that_fills_a_third_of_the_table_does_not_widen_the_band(spark):

@@ -1,268 +1,229 @@
-"""Modified Kneser-Ney language models (Chen and Goodman, 1998), one per language.
+"""A modified Kneser-Ney model (Chen and Goodman, 1998) of a corpus, to judge its own texts by.
 
-Spark counts the n-grams of all texts and estimates the model; nothing is sampled or pruned. The
-result is stored as sorted arrays of hashes with one weight each, such that a word's log probability
-is the plain sum of the weights found for the n-grams that end in it and for their contexts:
+Every word of every text is counted as it is, per language; nothing is sampled, pruned or capped.
+The model is therefore as large as the corpus. It is stored as sorted hash arrays, to which blocks
+of texts are joined (see `count_tables`).
 
-    log p(word | context) = log backoff(context) + log p(word | shorter context) + gain(n-gram)
+Kneser-Ney counts a shorter n-gram once for every different word that comes before it. Copies of a
+passage bring no new such word, so these counts, unlike the raw ones of the longest n-grams, are the
+same however often a text is copied. Texts are scored by them alone, and every n-gram is scored with
+its own count taken out. Noise can thus vouch neither for itself nor for its near copies.
 
-A sum can be taken in any order, so a model too large for one broadcast is applied shard by shard.
-
-Short, frequent words stand for themselves and all others for their shape. The model thus learns how
-a language strings words together, and has little room to memorise the texts that it then judges.
-It cannot tell a real word from gibberish of the same shape; `word_model` does that.
+Beside the words, the same arrays hold their shapes (`text.word_shapes`) as a language of its own.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattshed.errors import SettingsError
 from wattshed.llm import text
+from wattshed.llm.butterfly import PARTS, Blocking
+from wattshed.llm.count_tables import Counts, CountShards, Distinct, found
 from wattshed.operators.columns import union_all
-from wattshed.operators.joins import as_lookup, broadcast_if_few
-from wattshed.sources.folders import checkpoint, scratch_table
-
-# A shard of this many entries takes 48 MB.
-ENTRIES_PER_SHARD = 4_000_000
-# A language counts as holding at least this share of all words when its frequent words are chosen.
-# So the vocabulary has at most 1 / (this * min_word_share) words, however many languages there are.
-MIN_LANGUAGE_SHARE = 0.001
+from wattshed.sources.folders import scratch_table
+
+# The vocabulary is open: below the unigrams, this many possible words are equally likely.
+N_POSSIBLE_WORDS = 2**32
 # The discounts of counts of 1, 2, and 3 or more where the counts of counts give no valid estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Symbols other than words. Shapes are numbered from 0, and the vocabulary follows them.
-START, END, ABSENT = -1, -2, -3
+# An entry has an n-gram's count, and for it as a context the total count of its followers and how
+# many of them count 1, 2, and more. Most are of n-grams that occur once, and need not be stored.
+_SEEN_ONCE = (1, 1, 1, 0, 0)
+_START, _END = text.N_SHAPES, text.N_SHAPES + 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The frequent words' sorted hashes, and a table of `shard`, sorted `keys` and `weights`."""
+    """The length of the longest n-grams that were counted, and the stored count table."""
 
     order: int
-    vocabulary: np.ndarray
-    shards: DataFrame
-    n_shards: int
+    table: DataFrame
 
 
 def fit_language_model(
-    docs: DataFrame,
-    order: int = 3,
-    min_word_share: float = 0.002,
-    max_word_chars: int = 6,
-    entries_per_shard: int = ENTRIES_PER_SHARD,
+    docs: DataFrame, order: int = 3, blocking: Blocking = Blocking()
 ) -> LanguageModel:
-    """Estimate a model for every `lang` from every whole `text`; null is a language of its own.
+    """Count every whole `text` for its `lang`; null is a language of its own.
 
-    Words are split at ASCII white space. One of up to `max_word_chars` characters that makes up
-    `min_word_share` of some language is in the vocabulary. A null or empty text counts as a text
-    that ends at once.
+    Words are split at ASCII white space, and a null or empty text is one that ends at once. The
+    lengths are counted one after the other, from the longest down: the block that speaks for an
+    n-gram adds it to the counts of its end and of its context.
     """
-    if order < 1 or not 1e-4 <= min_word_share <= 1:
-        raise SettingsError("the order must be 1 or more, and the word share from 0.0001 to 1")
-    texts = docs.select(F.make_valid_utf8("text").alias("text"), _language().alias("language"))
-    vocabulary = _frequent_words(texts, min_word_share, max_word_chars)
-    places = word_places(order)
-    schema = ", ".join(["language long", *(f"{place} int" for place in places), "n long"])
-    counted = texts.mapInArrow(partial(_count_ngrams, vocabulary, order), schema)
-    counts = counted.groupBy("language", *places).agg(F.sum("n").alias("n"))
-    entries, n_entries = _estimate(scratch_table(counts, "ngrams"), order, len(vocabulary))
-
-    n_shards = max(1, math.ceil(n_entries / entries_per_shard))
-    by_shard = entries.withColumn("shard", F.pmod(F.xxhash64("language", *places), n_shards))
-    shards = by_shard.groupBy("shard").applyInArrow(
-        lambda shard: _sorted_arrays(places, shard), "shard long, keys binary, weights binary"
-    )
-    return LanguageModel(order, vocabulary, checkpoint(shards), n_shards)
-
-
-def with_log_probability(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `log_probability`: the natural log of the chance of each `text`'s words and of its end.
-
-    It is null in a `lang` that the model has not seen. Other columns pass through.
+    if order < 2:
+        raise SettingsError("the order must be 2 or more")
+    shards = CountShards.for_texts(docs, blocking)
+    blocks = _in_blocks(docs.select("doc_id", "text", "lang"), shards)
+
+    def listed(rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        return shards.of_block(block.number, Counts.none_for(block.passages(order).keys))
+
+    def counted(length: int, longer: DataFrame) -> DataFrame:
+        def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            block, (counts, speaks_for) = _Block(rows), found(answers)
+            if length == order - 1:
+                return shards.of_block(block.number, block.count_ends(length, speaks_for))
+            return shards.of_block(block.number, block.count_entries(length, counts[0], speaks_for))
+
+        return blocks.cogroup(longer.groupBy("block")).applyInArrow(count, PARTS)
+
+    answers, tables = shards.look_up(shards.send(blocks.applyInArrow(listed, PARTS))), []
+    for length in reversed(range(order)):
+        sent = shards.send(counted(length, answers))
+        # Behind a shuffle, a table is added up once for both the next length and the model.
+        tables.append(shards.add_up(sent, _SEEN_ONCE).repartition(F.crc32("arrays")))
+        answers = shards.look_up(sent, tables[-1], _SEEN_ONCE[:1])
+    return LanguageModel(order, scratch_table(union_all(tables), "language-model"))
+
+
+def log_perplexities(
+    docs: DataFrame, model: LanguageModel, blocking: Blocking = Blocking()
+) -> DataFrame:
+    """Swap `text` and `lang` of rows that the model has counted for three mean natural logs.
+
+    `of_words` is the surprise of the words and the text's end, `of_unigrams` the same without any
+    context, and `of_shapes` that of the shapes. `doc_id` and the other columns pass through, and
+    must not be named like these or `block`.
     """
-    total = F.col("log_probability")
-    docs = docs.withColumn("log_probability", F.lit(0.0))
-    for number in range(model.n_shards):
-        shard = model.shards.where(F.col("shard") == number).first()
-        if shard is None:
-            continue
-        keys = np.frombuffer(shard["keys"], np.uint64)
-        weights = np.frombuffer(shard["weights"], np.float32)
-        shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, keys, weights))
-        weight = text.text_udf(partial(_sum_weights, shared, model.order), "double")
-        part = weight(F.make_valid_utf8("text"), _language())
-        docs = docs.withColumn("log_probability", total + part)
-        if number < model.n_shards - 1:
-            docs = checkpoint(docs)
-            shared.destroy()
-    return docs.withColumn("log_probability", F.nullif(total, F.lit(0.0)))
-
-
-def _language() -> Column:
-    return F.xxhash64("lang")
-
-
-def word_places(order: int) -> list[str]:
-    """The columns of an n-gram, oldest word first; a shorter n-gram uses the last of them."""
-    return [f"word_{place}" for place in range(order)]
-
-
-def _frequent_words(texts: DataFrame, min_share: float, max_chars: int) -> np.ndarray:
-    """Count all short words, and under a null word the total of every language."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.in_slices(batches):
-            words = text.split_on_whitespace(batch["text"])
-            languages, of_text = np.unique(batch["language"].to_numpy(), return_inverse=True)
-            is_short = (pc.utf8_length(words.strings).to_numpy() <= max_chars)[words.index]
-            pairs = (words.index * len(languages) + np.repeat(of_text, words.counts))[is_short]
-            pairs, n = np.unique(pairs, return_counts=True)
-            word, language = np.divmod(pairs, len(languages))
-            hashes = text.hash_strings(words.distinct.take(word)).view(np.int64)
-            yield pa.record_batch({"language": languages[language], "word": hashes, "n": n})
-            no_word = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch(
-                [batch["language"], no_word, words.counts], ["language", "word", "n"]
-            )
-
-    counted = texts.mapInArrow(count_words, "language long, word long, n long")
-    counts = scratch_table(counted.groupBy("language", "word").agg(F.sum("n").alias("n")), "words")
-    totals = counts.where(F.col("word").isNull()).select("language", F.col("n").alias("total"))
-    least_total = MIN_LANGUAGE_SHARE * (totals.agg(F.sum("total")).first()[0] or 0)
-    frequent = (
-        counts.where(F.col("word").isNotNull() & (F.col("n") >= min_share * least_total))
-        .join(totals, "language")
-        .where(F.col("n") >= min_share * F.col("total"))
-    )
-    return np.unique(frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64))
-
-
-def _ngrams(
-    texts: pa.Array, languages: pa.Array, vocabulary: np.ndarray, order: int
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The n-grams that end in each word and at each text's end.
-
-    Returns the language and symbol columns of the distinct ones, which of them stands at each
-    position, and the bounds of each text among the positions.
-    """
-    words = text.split_on_whitespace(texts)
-    number, is_frequent = text.find_sorted(vocabulary, text.hash_strings(words.distinct))
-    symbols = np.where(is_frequent, text.N_SHAPES + number, text.word_shapes(words.strings))
-    bounds = text.bounds_of(words.counts + 1)
-    columns = [np.insert(symbols.astype(np.int32)[words.index], words.bounds[1:], END)]
-    for _ in range(order - 1):
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][bounds[:-1]] = START
-    columns.insert(0, np.repeat(languages.to_numpy(), words.counts + 1))
-    encoded = pa.array(text.combine_hashes(*columns)).dictionary_encode()
-    index, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
-    example[index] = np.arange(len(index))
-    return [column[example] for column in columns], index, bounds
-
-
-def _count_ngrams(
-    vocabulary: np.ndarray, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text.in_slices(batches):
-        columns, index, _ = _ngrams(batch["text"], batch["language"], vocabulary, order)
-        yield pa.record_batch(
-            [*columns, np.bincount(index)], ["language", *word_places(order), "n"]
-        )
-
-
-def all_lengths(counts: DataFrame, order: int) -> DataFrame:
-    """The counts of the longest n-grams and the adjusted ones of all shorter, with `length`."""
-    places, n, length = word_places(order), F.col("n"), F.col("length")
-    levels = [counts.withColumn("length", F.lit(order))]
-    for dropped, first in pairwise(places):
-        # Shorter n-grams count the words that they follow, except where none can come before.
-        adjusted = F.when(F.col(first) == START, F.sum(n)).otherwise(F.count("*")).alias("n")
-        shorter = levels[-1].withColumns({dropped: F.lit(ABSENT), "length": length - 1})
-        level = shorter.groupBy("language", *places, "length").agg(adjusted)
-        levels.append(scratch_table(level, "ngrams"))
-    return union_all(levels)
-
-
-def _estimate(counts: DataFrame, order: int, n_frequent: int) -> tuple[DataFrame, int]:
-    """The gain of every n-gram and the backoff of every context, and how many there are.
-
-    A context's entry has no last word. Every word that the vocabulary and the shapes allow is
-    equally likely below the unigrams.
-    """
-    places, n, length = word_places(order), F.col("n"), F.col("length")
-    context = ["language", *places[:-1]]
-    grams = all_lengths(counts, order)
-    discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
-    discounted = grams.join(discounts_of(grams), ["language", "length"])
-    contexts = checkpoint(
-        discounted.groupBy(*context, "length").agg(
-            F.sum(n).alias("total"),
-            (F.sum(discount) / F.sum(n)).alias("backoff"),
-            F.count("*").alias("n_followers"),
-        )
-    )
-    n_contexts, n_grams = contexts.agg(F.count("*"), F.sum("n_followers")).first()
-    rows = discounted.join(broadcast_if_few(contexts, n_contexts), [*context, "length"])
-    own = ((n - discount) / F.col("total")).alias("own")
-    rows = scratch_table(rows.select("language", *places, "length", own, "backoff"), "ngrams")
-
-    uniform = 1 / (n_frequent + text.N_SHAPES + 1)
-    backoff = F.col("backoff") * F.when(length == 1, uniform).otherwise(1.0)
-    entries = [contexts.select(*context, F.log(backoff).alias("weight"))]
-    inherited = F.col("backoff") * F.col("lower")
-    chance, level = F.col("own") + inherited, rows.withColumn("lower", F.lit(uniform))
-    for size in range(1, order + 1):
-        level, gram = level.where(length == size), ["language", *places[-size:]]
-        entries.append(level.select("language", *places, F.log(chance / inherited).alias("weight")))
-        level = rows.join(level.select(*gram, chance.alias("lower")), gram)
-    stacked = union_all(entries).fillna(ABSENT, places)
-    return stacked.withColumn("weight", F.col("weight").cast("float")), n_contexts + (n_grams or 0)
-
-
-def discounts_of(counts: DataFrame) -> DataFrame:
-    """Per language and length, what is taken from counts of 1, 2, and 3 or more."""
-    with_count = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
-    ratio = F.try_divide(with_count[1], with_count[1] + 2 * with_count[2])
-
-    def discount(count: int, fallback: float) -> Column:
-        kept = (count + 1) * ratio * F.try_divide(with_count[count + 1], with_count[count])
-        return F.when((kept > 0) & (kept < count), count - kept).otherwise(fallback)
-
-    discounts = F.array(*map(discount, (1, 2, 3), FALLBACK_DISCOUNTS))
-    return as_lookup(counts.groupBy("language", "length").agg(discounts.alias("discounts")))
-
-
-def _sorted_arrays(places: list[str], entries: pa.Table) -> pa.Table:
-    keys = text.combine_hashes(*(entries[name].to_numpy() for name in ["language", *places]))
-    in_order = np.argsort(keys)
-    return pa.table(
-        {
-            "shard": entries["shard"][:1],
-            "keys": [keys[in_order].tobytes()],
-            "weights": [entries["weight"].to_numpy()[in_order].tobytes()],
-        }
+    shards, order = CountShards.for_texts(docs, blocking), model.order
+    blocks, passed = _in_blocks(docs, shards), docs.drop("text", "lang").schema.toNullable()
+
+    def ask(rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        return shards.of_block(block.number, Counts.none_for(_Needs(block, order).entries.keys))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block, (values, _) = _Block(rows), found(answers)
+        needs = _Needs(block, order)
+        of_words, of_shapes = block.means(needs.surprises(values, longest=order - 1))
+        of_unigrams, _ = block.means(needs.surprises(values, longest=1))
+        scores = {"of_words": of_words, "of_unigrams": of_unigrams, "of_shapes": of_shapes}
+        return pa.table({name: rows[name] for name in passed.names} | scores)
+
+    answers = shards.look_up(shards.send(blocks.applyInArrow(ask, PARTS)), model.table, _SEEN_ONCE)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"{passed.toDDL()}, of_words double, of_unigrams double, of_shapes double"
     )
 
 
-def _sum_weights(shard: Broadcast, order: int, texts: pa.Array, languages: pa.Array) -> pa.Array:
-    vocabulary, keys, weights = shard.value
-    (language, *symbols), index, bounds = _ngrams(texts, languages, vocabulary, order)
-    sums = np.zeros(len(language))
-    for n_unused in range(order):
-        context = [*[ABSENT] * n_unused, *symbols[n_unused:-1]]
-        for last in (symbols[-1], ABSENT):
-            number, is_found = text.find_sorted(keys, text.combine_hashes(language, *context, last))
-            sums[is_found] += weights[number[is_found]]
-    return pa.array(text.sum_between(sums.take(index), bounds))
+def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2, and more, given how many n-grams count 1 to 4."""
+    count, (once, twice) = np.arange(1, 4)[:, None], counts_of_counts[:2]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        falls = counts_of_counts[1:] / counts_of_counts[:-1]
+        kept = (count + 1) * once / (once + 2 * twice) * falls
+    taken = np.where((kept > 0) & (kept < count), count - kept, np.c_[list(FALLBACK_DISCOUNTS)])
+    return np.vstack([np.zeros_like(once), taken])
+
+
+def _in_blocks(docs: DataFrame, shards: CountShards) -> GroupedData:
+    rows = docs.withColumns({"text": F.make_valid_utf8("text"), "lang": F.xxhash64("lang")})
+    return shards.deal(rows, "doc_id", "text")
+
+
+class _Block:
+    """The places of a block's texts: each text's start, words and end, and the same in shapes."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.number: int = rows["block"][0].as_py()
+        words = text.split_on_whitespace(rows["text"].combine_chunks())
+        self._bounds = text.bounds_of(np.tile(words.counts + 2, 2))
+        self._starts = self._bounds[:-1]
+        edges, marks = np.repeat(words.bounds, 2)[1:-1], np.tile([_START, _END], len(rows))
+        views = text.hash_strings(words.distinct), text.word_shapes(words.strings).astype(np.uint64)
+        self._symbols = np.concatenate([np.insert(v[words.index], edges, marks) for v in views])
+        languages = [text.combine_hashes(rows["lang"].to_numpy(), view) for view in (0, 1)]
+        self.languages = Distinct(np.concatenate(languages))
+        self.language = np.repeat(self.languages.own().astype(np.int32), np.diff(self._bounds))
+        self._ngrams = [self.languages.keys[self.language]]
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value of the place before each. A text's start comes before itself."""
+        shifted = np.roll(values, 1)
+        shifted[self._starts] = values[self._starts]
+        return shifted
+
+    def ngrams(self, length: int) -> np.ndarray:
+        """The hash of the language and of the n-gram that ends at each place."""
+        while len(self._ngrams) <= length:
+            self._ngrams.append(text.combine_hashes(self.before(self._ngrams[-1]), self._symbols))
+        return self._ngrams[length]
+
+    def statistics(self, length: int) -> np.ndarray:
+        """Per language, the hash under which the counts of counts of one length are kept."""
+        return text.combine_hashes(self.languages.keys, _END, length)
+
+    def passages(self, order: int) -> Distinct:
+        """The longest n-grams of words. Shapes are counted where these are, so just as seldom."""
+        return Distinct(self.ngrams(order)[: len(self._symbols) // 2])
+
+    def count_ends(self, length: int, speaks_for: np.ndarray) -> Counts:
+        """Count the ends of those of the longest n-grams that this block speaks for."""
+        places = self.passages(length + 1).first[speaks_for]
+        places = np.concatenate([places, places + len(self._symbols) // 2])
+        entries = self._entries(length)
+        ends = entries.own()[places[self._symbols[places] != _START]]
+        return Counts(entries.keys, np.bincount(ends, minlength=len(entries.keys))[None])
+
+    def count_entries(self, length: int, counts: np.ndarray, speaks_for: np.ndarray) -> Counts:
+        """The entries of one length, given the counts of the n-grams that are one longer."""
+        places = self._entries(length + 1).first
+        is_ngram = places < len(self._symbols)
+        is_added = speaks_for & is_ngram & (self._symbols.take(places, mode="clip") != _START)
+        places, counts = places[is_added], counts[is_added]
+        entries = self._entries(length)
+        own, values = entries.own(), np.zeros((len(_SEEN_ONCE), len(entries.keys)), np.int64)
+        np.add.at(values[0], own[places], 1)
+        np.add.at(values[1], own[places - 1], counts)
+        np.add.at(values, (1 + np.minimum(counts, 3), own[places - 1]), 1)
+        statistics = own[len(self._symbols) + self.language[places]]
+        np.add.at(values, (counts[counts <= 4], statistics[counts <= 4]), 1)
+        return Counts(entries.keys, values)
+
+    def means(self, surprises: np.ndarray) -> np.ndarray:
+        """The mean over each text's places but its start: one row for words and one for shapes."""
+        surprises[self._starts] = 0
+        sums = text.sum_between(surprises, self._bounds)
+        return (sums / (np.diff(self._bounds) - 1)).reshape(2, -1)
+
+    def _entries(self, length: int) -> Distinct:
+        return Distinct(np.concatenate([self.ngrams(length), self.statistics(length + 1)]))
+
+
+class _Needs:
+    """The `entries` of the model that a block is scored by."""
+
+    def __init__(self, block: _Block, order: int) -> None:
+        self._scored = Distinct(block.ngrams(order - 1))
+        places = self._scored.first
+        self._language, keys = block.language[places], []
+        for length in range(order - 1, 0, -1):
+            context = block.before(block.ngrams(length - 1))
+            keys += [block.ngrams(length)[places], context[places], block.statistics(length)]
+        self._cuts = np.cumsum([len(some) for some in keys[:-1]])
+        self.entries = Distinct(np.concatenate(keys))
+
+    def surprises(self, values: np.ndarray, longest: int) -> np.ndarray:
+        """The negative log probability at each place, from the `longest` n-gram down."""
+        entries = iter(np.split(self.entries.own(), self._cuts)[-3 * longest :])
+        chance, backoff, own = 0.0, 1.0, 1
+        for _ in range(longest):
+            gram, context, statistics = next(entries), next(entries), next(entries)
+            discount = discounts(values[1:, statistics])
+            left, total = values[0, gram] - own, values[1, context] - own
+            before, after = (discount[np.minimum(n, 3), self._language] for n in (left + own, left))
+            taken = sum(discount[n, self._language] * values[1 + n, context] for n in (1, 2, 3))
+            chance += backoff * (left - after) / np.maximum(total, 1)
+            backoff *= np.where(total > 0, (taken - before + after) / np.maximum(total, 1), 1)
+            # An n-gram leaves the count of its end only if it vanishes itself.
+            own *= left == 0
+        # A text's start is no event, and what is computed for it is not used.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return -np.log(chance + backoff / N_POSSIBLE_WORDS)[self._scored.own()]

@@ -4,13 +4,15 @@ Text that a model of its own language finds far too surprising is noise, and tex
 too predictable is a list, a menu or spam. What is far depends on the language, so each has its own
 band, set by the quartiles of all its distinct texts.
 
-Two models judge every text. That of the real words finds gibberish. It sets only an upper limit,
-because a near copy makes the words of a good text predictable too. That of frequent words and
-shapes, which near copies hardly move, sets a limit on both sides.
+The model (see `kneser_ney`) gives a text two perplexities, and each has a band with both limits.
+That of its words finds gibberish. That of their shapes finds real words in the layout of a menu.
+Many edited copies make even a good text predictable, so its words count as too predictable only if
+they are so without their context as well.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm import text
-from wattshed.llm.kneser_ney import LanguageModel, fit_language_model, with_log_probability
-from wattshed.llm.word_model import score_words, text_key
+from wattshed.llm.butterfly import Blocking
+from wattshed.llm.kneser_ney import LanguageModel, fit_language_model, log_perplexities
 from wattshed.operators.joins import as_lookup
 from wattshed.operators.order_statistics import quantiles, summarise
 from wattshed.sources.folders import checkpoint
@@ -31,7 +33,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+# A block holds each word twice, so it is smaller than those of the other operators.
+BLOCKING = Blocking(block_bytes=4 << 20)
+
 _IS_SYMBOL = text.byte_set(SYMBOLS)
+# Each log perplexity of the model, and the name of the perplexity in the result.
+_PERPLEXITIES = {
+    "of_words": "perplexity",
+    "of_unigrams": "unigram_perplexity",
+    "of_shapes": "shape_perplexity",
+}
 
 
 @dataclass(frozen=True)
@@ -39,95 +50,84 @@ class Rules:
     """The limits of the rules.
 
     A band reaches `band_width` interquartile ranges of log perplexity beyond each quartile, and at
-    least a factor of `min_band_ratio`. A language gets one only if `min_documents` of its distinct
-    texts pass the base rules. For the real words, twice the distance from the median to the upper
-    quartile stands for the range, as near copies pull the lower quartile down.
+    least a factor of `min_band_ratio`. A few texts cannot be their own measure, so each language's
+    limits are averaged with those of the corpus, which count as `prior_documents` further texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     band_width: float = 3.0
     min_band_ratio: float = 1.5
-    min_documents: int = 20
+    prior_documents: int = 20
 
 
 def apply_rules(
-    docs: DataFrame, rules: Rules = Rules(), model: LanguageModel | None = None
+    docs: DataFrame,
+    rules: Rules = Rules(),
+    model: LanguageModel | None = None,
+    blocking: Blocking = BLOCKING,
 ) -> DataFrame:
-    """Judge every row of `docs` (`doc_id`, `text`, `lang`), by default with a model of them all.
+    """Judge every row of `docs` (`doc_id`, `text`, `lang`) by a model that has counted them all.
 
     Returns `doc_id`, the counts of `text_counts`, `base_failed` (too few words, or too many of them
-    repeated), `kept` (neither that nor outside a band), `perplexity` under `model` with the band's
-    `min_perplexity` and `max_perplexity`, and `word_perplexity` under the real words of all other
-    texts of `docs` with its `max_word_perplexity`. All limits are included.
+    repeated), `kept` (neither that nor rejected by a band), and `perplexity`, `unigram_perplexity`
+    and `shape_perplexity`, each with the `min_` and `max_` of its band. The limits are included.
+    They are null only in a language whose texts all fail the base rules.
 
-    A null text has no words. A null language is one language. Without a band, or a perplexity
-    because the model lacks the language, only the base rules apply. Repeated rows and rows without
-    an id are all judged, but equal texts count once towards a band. Other columns are ignored.
+    A null text has no words. A null language is one language. Repeated rows and rows without an id
+    are all judged, but equal texts count once towards a band. Other columns are ignored, and an
+    empty table stays empty. A text is never split, and takes about 60 times its size in memory.
     """
-    docs = docs.select("doc_id", "text", "lang")
-    scored = with_log_probability(docs, model or fit_language_model(docs))
+    model = model or fit_language_model(docs, blocking=blocking)
     count = text.text_udf(text_counts, f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>")
-    measured = checkpoint(
-        scored.select(
-            "doc_id",
-            F.xxhash64("lang").alias("language"),
-            text_key().alias("text_key"),
-            count(F.make_valid_utf8("text")).alias("counts"),
-            "log_probability",
-        )
+    counted = docs.select(
+        "doc_id",
+        "text",
+        "lang",
+        F.xxhash64("lang").alias("language"),
+        F.xxhash64("text").alias("text_key"),
+        count(F.make_valid_utf8("text")).alias("counts"),
     )
-    by_words = as_lookup(score_words(docs))
-    measured = checkpoint(measured.join(by_words, "text_key", "left"))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = measured.select("*", "counts.*").withColumns(
-        {
-            "base_failed": (n_words < rules.min_words) | is_repetitive,
-            "log_perplexity": -F.col("log_probability") / (n_words + 1),
-        }
-    )
-    bands = _bands(measured.where(~F.col("base_failed")), rules)
-    is_in_band = F.coalesce(
-        F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True)
+    measured = (
+        checkpoint(log_perplexities(counted, model, blocking))
+        .select("*", "counts.*")
+        .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
     )
-    has_real_words = F.coalesce(F.col("word_log_perplexity") <= F.col("word_high"), F.lit(True))
-    return measured.join(as_lookup(bands), "language", "left").select(
-        "doc_id",
-        *COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & is_in_band & has_real_words).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp("low").alias("min_perplexity"),
-        F.exp("high").alias("max_perplexity"),
-        F.exp("word_log_perplexity").alias("word_perplexity"),
-        F.exp("word_high").alias("max_word_perplexity"),
+    is_low = {log: F.col(log) < F.col(f"min_{log}") for log in _PERPLEXITIES}
+    is_high = {log: F.col(log) > F.col(f"max_{log}") for log in _PERPLEXITIES}
+    has_odd_words = is_high["of_words"] | (is_low["of_words"] & is_low["of_unigrams"])
+    kept = ~(F.col("base_failed") | has_odd_words | is_high["of_shapes"] | is_low["of_shapes"])
+    figures = [
+        F.exp(limit + log).alias(limit + name)
+        for log, name in _PERPLEXITIES.items()
+        for limit in ("", "min_", "max_")
+    ]
+    bands = as_lookup(_bands(measured.where(~F.col("base_failed")), rules))
+    return measured.join(bands, "language", "left").select(
+        "doc_id", *COUNTS, "base_failed", kept.alias("kept"), *figures
     )
 
 
 def _bands(passed: DataFrame, rules: Rules) -> DataFrame:
-    """The `low`, `high` and `word_high` log perplexity of each language with enough documents."""
-    picks = {
-        "quartiles": quantiles("log_perplexity", 0.25, 0.75),
-        "word_quartiles": quantiles("word_log_perplexity", 0.5, 0.75),
-    }
+    """Per language, the `min_` and `max_` of each log perplexity."""
     # Counted row by row, a text with enough copies would lie within the quartiles whatever it is.
-    texts = passed.groupBy("language", "text_key").agg(
-        *(F.min(name).alias(name) for name in ("log_perplexity", "word_log_perplexity"))
-    )
-    summary = summarise(texts, ["language"], picks, F.count("log_perplexity").alias("n_documents"))
-    first, third = F.col("quartiles")[0], F.col("quartiles")[1]
-    word_median, word_third = F.col("word_quartiles")[0], F.col("word_quartiles")[1]
-    reach, word_reach = (
-        F.greatest(rules.band_width * spread, F.log(F.lit(rules.min_band_ratio)))
-        for spread in (third - first, 2 * (word_third - word_median))
-    )
-    return summary.where(F.col("n_documents") >= rules.min_documents).select(
-        "language",
-        (first - reach).alias("low"),
-        (third + reach).alias("high"),
-        (word_third + word_reach).alias("word_high"),
+    texts = passed.groupBy("language", "text_key").agg(*(F.min(n).alias(n) for n in _PERPLEXITIES))
+    picks = {f"quartiles_{log}": quantiles(log, 0.25, 0.75) for log in _PERPLEXITIES}
+    n_texts, least_reach, limits = F.col("n_texts"), F.lit(math.log(rules.min_band_ratio)), {}
+    for log in _PERPLEXITIES:
+        first, third = (F.col(f"quartiles_{log}")[number] for number in (0, 1))
+        reach = F.greatest(rules.band_width * (third - first), least_reach)
+        limits |= {f"min_{log}": first - reach, f"max_{log}": third + reach}
+    own = checkpoint(summarise(texts, ["language"], picks, F.count("*").alias("n_texts")))
+    pooled = own.agg(*(F.sum(n_texts * limit) / F.sum(n_texts) for limit in limits.values()))
+    trust = n_texts / (n_texts + rules.prior_documents)
+    shrunk = (
+        (trust * limit + (1 - trust) * F.lit(of_corpus)).alias(name)
+        for (name, limit), of_corpus in zip(limits.items(), pooled.first())
     )
+    return own.select("language", *shrunk)
 
 
 def text_counts(texts: pa.Array) -> pa.Array:
