@@ -27,6 +27,8 @@ from wattshed.llm import gnat
 from wattshed.llm.text import bounds_of
 from wattshed.sources.folders import scratch_table
 
+LONG_VECTOR = 256
+
 _TILE = ("subtree", "block", "batch")
 _HITS = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 _RESULT = (
@@ -62,7 +64,8 @@ class TreeShape:
     """How the work is divided; no result depends on it.
 
     A node has up to `degree` split points. Those of the root come from a sample of three times as
-    many rows. A task holds about `block_rows` rows and `batch_anchors` anchors.
+    many rows. A task holds about `block_rows` rows and `batch_anchors` anchors, and fewer in
+    proportion if vectors have over `LONG_VECTOR` components.
     """
 
     degree: int = 16
@@ -199,7 +202,8 @@ class _Index:
 
         summary = dealt.groupBy("point").agg(F.count("*"), extremes(F.min), extremes(F.max))
         used, sizes, nearest, farthest = zip(*sorted(summary.collect()))
-        n_blocks = [math.ceil(size / shape.block_rows) for size in sizes]
+        weight = max(n_dimensions / LONG_VECTOR, 1)
+        n_blocks = [math.ceil(weight * size / shape.block_rows) for size in sizes]
         block = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(n_blocks), "subtree"))
         in_blocks = (
             dealt.withColumn("subtree", F.array_position(F.lit(list(used)), F.col("point")) - 1)
@@ -208,7 +212,7 @@ class _Index:
             .drop("point", "distances")
         )
         root = gnat.Split(points, np.transpose(nearest), np.transpose(farthest))
-        n_batches = math.ceil(n_anchors / shape.batch_anchors)
+        n_batches = math.ceil(weight * n_anchors / shape.batch_anchors)
         return cls(space, shape, root, in_blocks, n_blocks, n_batches)
 
     def search_own_block(self, anchors: DataFrame, count: int) -> DataFrame:
