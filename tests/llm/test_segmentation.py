@@ -1,12 +1,15 @@
 import math
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
 from wattshed.llm.bpe import tokenizer_file
-from wattshed.llm.lattice import WORD_MARK, Vocabulary
+from wattshed.llm.lattice import WORD_MARK, Lattice, Vocabulary
 from wattshed.llm.queries import SENTENCEPIECE_FILE
 from wattshed.llm.segmentation import decode_segmentations, sample_segmentations
 
@@ -85,6 +88,25 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(spar
     assert sum(estimates.values()) == pytest.approx(1, abs=0.04)
 
 
+def test_long_chunks_get_the_same_paths_one_by_one_as_side_by_side(path, monkeypatch):
+    vocabulary, texts = Vocabulary.load(path), pa.array(["-" * 200, "ab" * 90 + " " + "=" * 150])
+
+    def drawn():
+        lattice = Lattice(vocabulary, texts, 0.5)
+        return lattice.sample(np.random.default_rng(0).random(lattice.bounds[-1]))[0]
+
+    side_by_side = drawn()
+    monkeypatch.setattr("wattshed.llm.lattice._LONG_CHUNK", 3)
+    assert drawn().ids.tolist() == side_by_side.ids.tolist()
+    assert drawn().log_chances == pytest.approx(side_by_side.log_chances)
+
+
+def test_unbroken_run_of_a_megabyte_is_encoded_whole_in_seconds(spark, path):
+    docs, started = documents(spark, [(1, "-" * 10**6, None)]), time.monotonic()
+    assert tuples(sample_segmentations(docs, path), "is_lossless") == [(True,), (True,)]
+    assert time.monotonic() - started < 60
+
+
 def test_decoding_odd_ids_and_empty_tables(spark, path):
     # The last list is a lone byte piece that forms no character.
     rows = [(None,), ([],), ([1, 272, None, -5, 99_999, 2],), ([200],)]

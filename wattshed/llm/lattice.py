@@ -7,8 +7,9 @@ the lattice decodes to exactly its text.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 NO_PIECE = -1
 # No UTF-8 text holds this byte, so it can stand between two chunks.
 _STOP = 0xFF
+# Chunks advance side by side for this many steps. The few that are longer then go on one by one.
+_LONG_CHUNK = 255
 
 
 @dataclass(frozen=True)
@@ -110,6 +113,13 @@ class Vocabulary:
         pieces = self.longest.take(reached)
         return np.where(pieces == NO_PIECE, self.byte_ids.take(data), pieces)
 
+    def beginnings(self, piece: int) -> np.ndarray:
+        """A piece and all that it begins with, longest first."""
+        pieces = [piece]
+        while (shorter := self.shorter[pieces[-1]]) != NO_PIECE:
+            pieces.append(shorter)
+        return np.array(pieces, np.int32)
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for. Control, null and unknown ids have none."""
         flat = ids.flatten().fill_null(NO_PIECE).to_numpy()
@@ -157,9 +167,11 @@ class Lattice:
     def _sum_backward(self) -> np.ndarray:
         """The log of the total weight of all ways from each node to its chunk's end."""
         totals = np.where(self._n_left > 0, -np.inf, 0.0)
-        distances = self._n_left.astype(np.min_scalar_type(self._n_left.max(initial=0)))
+        distances = np.minimum(self._n_left, _LONG_CHUNK).astype(np.uint8)
         by_distance = np.argsort(distances, kind="stable")
-        for nodes in np.split(by_distance, np.bincount(self._n_left).cumsum())[1:]:
+        ends = np.bincount(distances, minlength=_LONG_CHUNK + 1).cumsum()
+        _, *near, far = np.split(by_distance, ends[:-1])
+        for nodes in filter(len, near):
             pieces = self._longest.take(nodes)
             while len(nodes):
                 rest = totals.take(nodes + self.vocabulary.sizes.take(pieces))
@@ -167,31 +179,44 @@ class Lattice:
                 pieces = self.vocabulary.shorter.take(pieces)
                 going = np.flatnonzero(pieces != NO_PIECE)
                 nodes, pieces = nodes.take(going), pieces.take(going)
+        self._sum_one_by_one(totals, far[::-1])
         return totals
 
+    def _sum_one_by_one(self, totals: np.ndarray, nodes: np.ndarray) -> None:
+        """Fill in totals that each need the one before, where arrays would only cost time."""
+
+        @cache
+        def steps(longest: int) -> list[tuple[int, float]]:
+            ids = self.vocabulary.beginnings(longest)
+            return list(zip(self.vocabulary.sizes[ids].tolist(), self._weights[ids].tolist()))
+
+        known = memoryview(totals)
+        for node, longest in zip(memoryview(nodes.copy()), memoryview(self._longest[nodes])):
+            ways = [weight + known[node + size] for size, weight in steps(longest)]
+            best = max(ways)
+            known[node] = best + math.log(sum([math.exp(way - best) for way in ways]))
+
     def _log_chances(self, nodes: np.ndarray | int, pieces: np.ndarray) -> np.ndarray:
         rest = self._log_totals.take(nodes + self.vocabulary.sizes.take(pieces))
         return self._weights.take(pieces) + rest - self._log_totals.take(nodes)
 
-    def choices(self, offset: int) -> tuple[Path, int]:
-        """The pieces that begin at an offset with their chances, and where their chunk ends."""
+    def choices(self, offset: int) -> Path:
+        """The pieces that begin at an offset, with their chances."""
         chunk = self._chunk_offsets.searchsorted(offset, "right") - 1
         node = self._chunk_nodes[chunk] + offset - self._chunk_offsets[chunk]
-        pieces = [self._longest[node]]
-        while (shorter := self.vocabulary.shorter[pieces[-1]]) != NO_PIECE:
-            pieces.append(shorter)
-        ids = np.array(pieces, np.int32)
-        return Path(ids, self._log_chances(node, ids)), offset + self._n_left[node]
+        ids = self.vocabulary.beginnings(self._longest[node])
+        return Path(ids, self._log_chances(node, ids))
 
     def sample(self, uniforms: np.ndarray) -> tuple[Path, np.ndarray]:
         """One random path through all texts, from one uniform number per byte, and its offsets.
 
         All chunks advance together. Each tries its longest piece, and shorter ones until their
-        chances have used up its number.
+        chances have used up its number. In the rest of a long chunk, every byte chooses a piece at
+        once, and the path then hops from choice to choice.
         """
         taken, log_chances = np.full(len(uniforms), NO_PIECE, np.int32), np.empty(len(uniforms))
-        offsets, nodes = self._chunk_offsets, self._chunk_nodes
-        while len(nodes):
+
+        def choose(offsets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             at, trying = offsets, nodes
             pieces, left = self._longest.take(nodes), uniforms.take(offsets)
             while len(at):
@@ -200,8 +225,24 @@ class Lattice:
                 left, pieces = left - np.exp(log_chance), self.vocabulary.shorter.take(pieces)
                 again = np.flatnonzero((left >= 0) & (pieces != NO_PIECE))
                 at, trying, pieces, left = (x.take(again) for x in (at, trying, pieces, left))
-            sizes = self.vocabulary.sizes.take(taken.take(offsets))
+            return self.vocabulary.sizes.take(taken.take(offsets))
+
+        offsets, nodes, n_steps = self._chunk_offsets, self._chunk_nodes, 0
+        while len(nodes) and n_steps < _LONG_CHUNK:
+            sizes, n_steps = choose(offsets, nodes), n_steps + 1
             going = np.flatnonzero(self._n_left.take(nodes) > sizes)
             offsets, nodes = (offsets + sizes).take(going), (nodes + sizes).take(going)
+        for offset, node in zip(offsets, nodes):
+            rest = np.arange(self._n_left[node])
+            taken[offset + rest[_hopped_over(choose(offset + rest, node + rest))]] = NO_PIECE
         starts = np.flatnonzero(taken != NO_PIECE)
         return Path(taken.take(starts), log_chances.take(starts)), starts
+
+
+def _hopped_over(hops: np.ndarray) -> np.ndarray:
+    """Which places a walk from the first misses, given how far it hops from each."""
+    is_missed, lengths, place = np.ones(len(hops), bool), memoryview(hops), 0
+    while place < len(hops):
+        is_missed[place] = False
+        place += lengths[place]
+    return is_missed

@@ -43,7 +43,8 @@ def sample_segmentations(
     Chance is seeded by `seed` and the row's id alone, so partitioning and retries change nothing,
     and repeated rows get the same samples. Null ids share one seed. A text with fewer segmentations
     gives them all, with inclusion 1; a null or empty one has a single, empty segmentation. Other
-    columns are ignored.
+    columns are ignored, and an empty table stays empty. One task encodes a whole text, with about
+    100 bytes of memory for each of its own; an unbroken run of a megabyte takes a few seconds.
     """
     if n_samples < 1 or sharpness < 0:
         raise SettingsError("there must be at least one sample, and no negative sharpness")
@@ -168,12 +169,16 @@ def _descend(
     ending: tuple[Path, np.ndarray],
     random: np.random.Generator,
 ) -> tuple[Path, float]:
-    """A random path of a branch, and the log chance of the pieces still untried where it forks."""
+    """A random path of a branch, and the log chance of the pieces still untried where it forks.
+
+    What follows an offset does not depend on what came before. So the path takes its own steps only
+    until it meets the ending, which it does at the latest where its chunk ends.
+    """
     ids, chances = [branch.path.ids[: branch.n_steps]], [branch.path.log_chances[: branch.n_steps]]
-    offset, chunk_end = start + lattice.vocabulary.sizes[ids[0]].sum(), end
+    offset, (drawn, offsets) = start + lattice.vocabulary.sizes[ids[0]].sum(), ending
     banned, untried = branch.banned, []
-    while offset < chunk_end:
-        choices, chunk_end = lattice.choices(offset)
+    while offset < end and not (untried and text.find_sorted(offsets, offset)[1]):
+        choices = lattice.choices(offset)
         allowed = np.where([id_ in banned for id_ in choices.ids], -np.inf, choices.log_chances)
         choice = (allowed + random.gumbel(size=len(allowed))).argmax()
         ids.append(choices.ids[choice : choice + 1])
@@ -181,7 +186,6 @@ def _descend(
         allowed[choice] = -np.inf
         untried.append(allowed)
         offset, banned = offset + lattice.vocabulary.sizes[choices.ids[choice]], ()
-    drawn, offsets = ending
     rest = slice(*offsets.searchsorted([offset, end]))
     path = Path(
         np.concatenate([*ids, drawn.ids[rest]]), np.concatenate([*chances, drawn.log_chances[rest]])
