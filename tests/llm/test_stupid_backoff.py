@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
+from wattshed.llm.butterfly import Blocking
 from wattshed.llm.stupid_backoff import score_documents
 
 ROWS = [*((n, prose(n), "aa") for n in range(40)), *ODD_ROWS]
@@ -41,22 +42,26 @@ def assert_scores(scored, expected: list[tuple]) -> None:
     assert in_order(tuples(scored)) == [pytest.approx(row) for row in in_order(expected)]
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 15_000], ids=["one block", "many blocks"])
-def test_each_document_is_scored_by_all_the_others(spark, block_bytes):
+@pytest.mark.parametrize(
+    "blocking",
+    [Blocking(), Blocking(15_000), Blocking(15_000, fan_out=4)],
+    ids=["one block", "many blocks", "two hops"],
+)
+def test_each_document_is_scored_by_all_the_others(spark, blocking):
     own = [count_ngrams(content, 3) for _, content, _ in ROWS]
     total = Counter()
     for counts in own:
         total.update(counts)
     others = (Counter({gram: total[gram] - n for gram, n in counts.items()}) for counts in own)
     expected = [plain_scores(*row[:2], counts, 3) for row, counts in zip(ROWS, others)]
-    assert_scores(score_documents(documents(spark, ROWS), block_bytes=block_bytes), expected)
+    assert_scores(score_documents(documents(spark, ROWS), blocking=blocking), expected)
 
 
 @pytest.mark.parametrize("corpus", [ROWS[:20], []], ids=["some texts", "no text"])
 def test_documents_are_scored_by_another_corpus(spark, corpus):
     counts = sum((count_ngrams(content, 4) for _, content, _ in corpus), Counter())
     scored = score_documents(
-        documents(spark, ROWS), documents(spark, corpus), 4, block_bytes=50_000
+        documents(spark, ROWS), documents(spark, corpus), 4, blocking=Blocking(50_000)
     )
     assert_scores(scored, [plain_scores(*row[:2], counts, 4) for row in ROWS])
 

@@ -4,58 +4,41 @@
                               |                    |
                               +-------join---------+--> counts --sum per document--> scores
 
-The count table covers the whole corpus and is partitioned by length and hash; none of it is ever
-broadcast. Documents are exploded in blocks, and a block names each of its n-grams once. So even an
-n-gram that fills a third of the corpus weighs no more in the join than any other.
+The count tables cover the whole corpus and are partitioned by 64-bit hash; none is ever broadcast
+(see `count_tables`). Documents are exploded in blocks, and a block names each of its n-grams once.
+So even an n-gram that fills a third of the corpus weighs no more in the join than any other.
 
-A row per n-gram would make the shuffle many times larger than the corpus. Instead, a row holds all
-n-grams that one block has in one partition, as two compressed columns.
+No other text can hold an n-gram unless it holds both its beginning and its end. So from trigrams
+on, the lengths are joined one after the other, and only such n-grams take part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattshed.errors import SettingsError
 from wattshed.llm import text
+from wattshed.llm.butterfly import PARTS, Blocking
+from wattshed.llm.count_tables import Counts, CountShards, Distinct, found
 
-BLOCK_BYTES = 8 << 20
-# Hashes have this many more bits than the corpus's size in bytes, within the bounds below. So about
-# one n-gram in a million is taken for another, in a small corpus as in a large one.
-SPARE_KEY_BITS = 18
-MIN_KEY_BITS, MAX_KEY_BITS = 48, 63
-
-_ROW_OVERHEAD_BYTES = 32
-# Any odd multiplier folds one more word into a hash without losing a bit.
-_ODD = 0x9E3779B97F4A7C15
-_NGRAMS = "partition long, block long, keys binary, counts binary"
+# The first join takes the n-grams up to this length, and the empty one, which counts all words.
+_FIRST_JOIN = 2
+_EMPTY = np.zeros(1, np.uint64)
 _SCORES = "n_words long, log_score double, perplexity double, n_matched long, n_unknown long"
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """The longest n-gram, the width of the hashes, and the number of equal ranges they fall in."""
-
-    order: int
-    key_bits: int
-    n_ranges: int
-
-
 def score_documents(
     docs: DataFrame,
     corpus: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = BLOCK_BYTES,
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """Score every whole text of `docs` (`doc_id`, `text`) by the n-grams of all of `corpus`.
 
@@ -67,213 +50,149 @@ def score_documents(
     Returns per row `doc_id`, `n_words`, `log_score` (the sum of natural logs), `perplexity`,
     `n_matched` (words that needed no backoff) and `n_unknown`. A null text or one without words has
     a log score of 0 and a null perplexity. Repeated rows stay and vouch for each other, ids may be
-    null, and other columns are ignored.
+    null, and other columns are ignored. An empty table stays empty. A text is never split, and
+    takes its task about 25 times its size in memory.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise SettingsError("the order must be 1 or more, and the backoff above 0 and at most 1")
     leave_out = corpus is None
-    blocks, size = _in_blocks(docs, block_bytes)
-    counted_blocks, counted_size = (blocks, 0) if leave_out else _in_blocks(corpus, block_bytes)
-    size += counted_size
-    key_bits = min(max(size.bit_length() + SPARE_KEY_BITS, MIN_KEY_BITS), MAX_KEY_BITS)
-    layout = _Layout(order, key_bits, size // (2 * block_bytes) + 1)
-
-    def explode(some: DataFrame) -> DataFrame:
-        exploded = some.groupBy("block").applyInArrow(
-            lambda block: _explode(layout, block), _NGRAMS
-        )
-        # Counting and joining then read the same shuffle.
-        return exploded.repartition("partition")
-
-    ngrams = explode(blocks)
-    counted = ngrams if leave_out else explode(counted_blocks)
-    # An n-gram that occurs once is unknown to its own document, and no other asks for it.
-    min_count = 2 if leave_out else 1
-    table = counted.groupBy("partition").applyInArrow(
-        lambda rows: _add_up(layout, min_count, rows), "partition long, keys binary, counts binary"
-    )
-    joined = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-    counts = joined.applyInArrow(_join, "partition long, block long, counts binary")
-    by_block = blocks.groupBy("block").cogroup(counts.groupBy("block"))
-    return by_block.applyInArrow(
-        lambda block, found: _sum_scores(layout, backoff, leave_out, block, found),
-        f"{text.id_column(docs)}, {_SCORES}",
-    )
-
-
-def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Documents dealt to blocks by their content, so that a retry deals alike; and their size."""
-    rows = text.ids_and_texts(docs)
-    row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), size // block_bytes + 1)
-    return rows.withColumn("block", block).repartition("block"), size
+    given = None if leave_out else count_ngrams(corpus, order, blocking)
+    shards, blocks = _in_blocks(docs, blocking)
 
+    def joined(length: int, shorter: DataFrame | None) -> DataFrame:
+        def explode(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+            block = _Block(rows, answers, leave_out)
+            return shards.of_block(block.number, block.wanted(length).counted())
 
-class _Block:
-    """The words of a block's documents."""
-
-    def __init__(self, layout: _Layout, docs: pa.Table) -> None:
-        self._layout = layout
-        hashes, counts = [], []
-        for batch in text.in_slices(docs.to_batches()):
-            words = text.split_words(batch["text"])
-            hashes.append(text.hash_strings(pc.utf8_lower(words.strings))[words.index])
-            counts.append(words.counts)
-        self._words = np.concatenate(hashes)
-        self.n_words = np.concatenate(counts)
-        self.bounds = text.bounds_of(self.n_words)
-
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1 up: which words end such an n-gram, and the keys of those."""
-        shift = 64 - self._layout.key_bits
-        hashes, has_one = self._words, np.ones(len(self._words), bool)
-        for length in range(1, self._layout.order + 1):
-            if length > 1:
-                hashes, has_one = np.roll(hashes, 1) * _ODD + self._words, np.roll(has_one, 1)
-                has_one[self.bounds[:-1][self.n_words > 0]] = False
-            yield has_one, (hashes[has_one] >> shift).view(np.int64)
-
-
-def _explode(layout: _Layout, docs: pa.Table) -> pa.Table:
-    """A block's distinct n-grams by partition. The first partition counts the empty n-gram."""
-    block = _Block(layout, docs)
-    width = min((1 << layout.key_bits) // layout.n_ranges + 1, np.iinfo(np.int64).max)
-    rows = [(0, _pack_sorted(np.zeros(1, np.int64)), _pack(block.bounds[-1:]))]
-    for length, (_, ngrams) in enumerate(block.ngrams(), 1):
-        keys, counts = np.unique(ngrams, return_counts=True)
-        for start, end in pairwise(text.bounds_of(_run_lengths(keys // width))):
-            partition = length * layout.n_ranges + int(keys[start]) // width
-            rows.append((partition, _pack_sorted(keys[start:end]), _pack(counts[start:end])))
-    partitions, keys, counts = zip(*rows)
-    blocks = [docs["block"][0].as_py()] * len(rows)
-    return pa.table({"partition": partitions, "block": blocks, "keys": keys, "counts": counts})
-
-
-def _add_up(layout: _Layout, min_count: int, ngrams: pa.Table) -> pa.Table:
-    """One partition of the count table."""
-    in_order, keys = _stable_sort(np.concatenate(_keys_of(ngrams)), layout.key_bits)
-    bounds = text.bounds_of(_run_lengths(keys))
-    counts = text.sum_between(np.concatenate(_counts_of(ngrams))[in_order], bounds)
-    keys = keys[bounds[:-1]]
-    is_needed = counts >= min_count
-    return pa.table(
-        {
-            "partition": ngrams["partition"][:1],
-            "keys": [_pack_sorted(keys[is_needed])],
-            "counts": [_pack(counts[is_needed])],
-        }
-    )
-
-
-def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join within one partition. Counts keep the order of their keys, which stay behind."""
-    nothing = [np.zeros(0, np.int64)]
-    (known,), (counts,) = _keys_of(table) or nothing, _counts_of(table) or nothing
-
-    def look_up(keys: np.ndarray) -> bytes:
-        places, is_found = text.find_sorted(known, keys)
-        found = np.zeros(len(keys), np.int64)
-        found[is_found] = counts[places[is_found]]
-        return _pack(found)
-
-    found = pa.array(map(look_up, _keys_of(ngrams)), pa.binary())
-    return ngrams.select(["partition", "block"]).append_column("counts", found)
-
-
-def _sum_scores(
-    layout: _Layout, backoff: float, leave_out: bool, docs: pa.Table, joined: pa.Table
-) -> pa.Table:
-    """Score a block. In partition order, the joined counts line up with its sorted n-grams."""
-    block = _Block(layout, docs)
-    unread = iter(_counts_of(joined.sort_by("partition")))
-    context = np.repeat(next(unread) - leave_out * block.n_words, block.n_words)
-    owner = np.repeat(np.arange(len(docs), dtype=np.int32), block.n_words)
-
-    def count_at_each_word(has_one: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        in_order, keys = _stable_sort(keys, layout.key_bits)
-        words, repeats = np.flatnonzero(has_one)[in_order], _run_lengths(keys)
-        of_distinct, n_read = np.empty(len(repeats), np.int64), 0
-        while n_read < len(repeats):
-            reply = next(unread)
-            of_distinct[n_read : n_read + len(reply)] = reply
-            n_read += len(reply)
-        found, counts = np.repeat(of_distinct, repeats), np.zeros(len(has_one), np.int64)
-        if leave_out:
-            own = _run_lengths(keys, owner[words])
-            found -= np.repeat(own, own)
-        counts[words] = found
-        return counts
-
-    scores, is_matched, is_unknown = 1 / (context + 1), False, True
-    for has_one, keys in block.ngrams():
-        counts = count_at_each_word(has_one, keys)
-        is_known = (counts > 0) & (context >= counts)
-        scores[has_one] *= backoff
-        np.divide(counts, context, out=scores, where=is_known)
-        is_matched, is_unknown = np.where(has_one, is_known, is_matched), is_unknown & ~is_known
-        context = np.roll(counts, 1)
-
-    log_score = text.sum_between(np.log(scores), block.bounds)
-    perplexity = np.exp(-log_score / np.maximum(block.n_words, 1))
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_words": block.n_words,
-            "log_score": log_score,
-            "perplexity": pa.array(perplexity, mask=block.n_words == 0),
-            "n_matched": text.sum_between(is_matched, block.bounds),
-            "n_unknown": text.sum_between(is_unknown, block.bounds),
-        }
-    )
+        if shorter is None:
+            parts = blocks.applyInArrow(lambda rows: explode(rows, None), PARTS)
+        else:
+            parts = blocks.cogroup(shorter.groupBy("block")).applyInArrow(explode, PARTS)
+        sent = shards.send(parts)
+        # A block's own n-gram counts at least 1, so its own corpus's table need not hold those.
+        table, implied = (shards.add_up(sent, [1]), [1]) if leave_out else (given, [0])
+        answers = shards.look_up(sent, table, implied).withColumn("length", F.lit(length))
+        return answers if shorter is None else shorter.unionByName(answers)
 
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        scores = _Block(rows, answers, leave_out).scores(order, backoff)
+        return pa.table({"doc_id": rows["doc_id"], **scores})
 
-def _stable_sort(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of some keys, and the keys in it.
+    counts = None
+    for length in range(_FIRST_JOIN, max(order, _FIRST_JOIN) + 1):
+        counts = joined(length, counts)
+    by_block = blocks.cogroup(counts.groupBy("block"))
+    return by_block.applyInArrow(score, f"{text.id_column(docs)}, {_SCORES}")
 
-    Sorting numbers is many times faster than sorting indexes. So each key's last bits give way to
-    its index, and a second sort, of almost sorted keys, mends the few that this misplaces.
-    """
-    index_bits = len(keys).bit_length()
-    tagged = keys.view(np.uint64) << (64 - key_bits) >> index_bits << index_bits
-    tagged |= np.arange(len(keys), dtype=np.uint64)
-    tagged.sort()
-    rough = tagged.view(np.int64) & ((1 << index_bits) - 1)
-    keys = keys[rough]
-    mended = np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
-    return rough[mended], keys[mended]
 
+def count_ngrams(corpus: DataFrame, order: int = 3, blocking: Blocking = Blocking()) -> DataFrame:
+    """The count table of all n-grams of a corpus up to a length."""
+    shards, blocks = _in_blocks(corpus, blocking)
+
+    def explode(rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        return shards.of_block(block.number, block.all_up_to(order).counted())
+
+    return shards.add_up(shards.send(blocks.applyInArrow(explode, PARTS)), [0])
 
-def _run_lengths(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    """The lengths of the runs in which no column changes."""
-    is_edge = np.ones(len(first) + 1, bool)
-    is_edge[1:-1] = np.any([column[1:] != column[:-1] for column in (first, *others)], axis=0)
-    return np.diff(np.flatnonzero(is_edge))
 
+def _in_blocks(docs: DataFrame, blocking: Blocking) -> tuple[CountShards, GroupedData]:
+    """Documents are dealt to blocks by their content, so that a retry deals alike."""
+    shards = CountShards.for_texts(docs, blocking)
+    return shards, shards.deal(text.ids_and_texts(docs), "doc_id", "text")
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that their unused high bytes cost nothing."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = (
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    )
-    return b"".join(blocks) + stream.flush()
 
+class _Ngrams:
+    """The empty n-gram and, for some lengths, the n-grams that end at chosen words."""
 
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.reshape(-1).view("<i8")
+    def __init__(self, words: np.ndarray, is_chosen: dict[int, np.ndarray]) -> None:
+        self._n_words, self._is_chosen = len(words), is_chosen
+        self._distinct = Distinct(np.concatenate([_EMPTY, *self._keys(words)]))
 
+    def _keys(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        hashes = words
+        for length in range(1, max(self._is_chosen) + 1):
+            if length > 1:
+                hashes = text.combine_hashes(np.roll(hashes, 1), words)
+            if length in self._is_chosen:
+                yield hashes[self._is_chosen[length]]
+
+    def counted(self) -> Counts:
+        """The distinct n-grams, and how often the block has each."""
+        sizes = self._distinct.sizes()
+        sizes[0] = self._n_words
+        return Counts(self._distinct.keys, sizes[None])
+
+    def at_words(self, counts: np.ndarray, owner: np.ndarray | None) -> Iterator[np.ndarray]:
+        """Per length, the count of the n-gram at each word, less its `owner`'s share if given."""
+        counts, choices = counts[self._distinct.own()], self._is_chosen.values()
+        if owner is not None:
+            owners = np.concatenate([[-1], *(owner[chosen] for chosen in choices)], dtype=np.int32)
+            counts -= self._distinct.occurrences_within(owners)
+        cuts = np.cumsum([np.count_nonzero(chosen) for chosen in choices])
+        for chosen, of_length in zip(choices, np.split(counts[1:], cuts)):
+            at_words = np.zeros(self._n_words, np.int64)
+            at_words[chosen] = of_length
+            yield at_words
 
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=0))
 
+class _Block:
+    """The words of a block's documents, and the counts that the joins so far have found."""
+
+    def __init__(
+        self, rows: pa.Table, answers: pa.Table | None = None, leave_out: bool = False
+    ) -> None:
+        self.number: int = rows["block"][0].as_py()
+        hashes, n_words = zip(*map(_word_hashes, text.in_slices(rows.to_batches())))
+        self._hashes, self._n_words = np.concatenate(hashes), np.concatenate(n_words)
+        self._bounds = text.bounds_of(self._n_words)
+        self._owner = np.repeat(np.arange(len(rows), dtype=np.int32), self._n_words)
+        # By length from 1, the count of the n-gram that ends at each word.
+        self._counts: list[np.ndarray] = []
+        for length in () if answers is None else sorted(set(answers["length"].to_pylist())):
+            (counts,), _ = found(answers.filter(pc.field("length") == length))
+            if length == _FIRST_JOIN:
+                self._n_other_words = counts[0] - leave_out * self._n_words
+            self._counts += self.wanted(length).at_words(counts, self._owner if leave_out else None)
+
+    def all_up_to(self, longest: int) -> _Ngrams:
+        """All n-grams up to a length."""
+        return _Ngrams(self._hashes, {n: self._has_one(n) for n in range(1, longest + 1)})
+
+    def wanted(self, length: int) -> _Ngrams:
+        """The n-grams of the join that reaches a length."""
+        if length == _FIRST_JOIN:
+            return self.all_up_to(length)
+        is_known = self._counts[length - 2] > 0
+        return _Ngrams(self._hashes, {length: is_known & np.roll(is_known, 1)})
+
+    def scores(self, order: int, backoff: float) -> dict[str, object]:
+        """The columns of the result."""
+        context = self._n_other_words[self._owner]
+        scores, is_matched, is_unknown = 1 / (context + 1), False, True
+        for length, counts in enumerate(self._counts[:order], 1):
+            has_one, is_known = self._has_one(length), (counts > 0) & (context >= counts)
+            scores[has_one] *= backoff
+            np.divide(counts, context, out=scores, where=is_known)
+            is_matched, is_unknown = np.where(has_one, is_known, is_matched), is_unknown & ~is_known
+            context = np.roll(counts, 1)
+        log_score = text.sum_between(np.log(scores), self._bounds)
+        perplexity = np.exp(-log_score / np.maximum(self._n_words, 1))
+        return {
+            "n_words": self._n_words,
+            "log_score": log_score,
+            "perplexity": pa.array(perplexity, mask=self._n_words == 0),
+            "n_matched": text.sum_between(is_matched, self._bounds),
+            "n_unknown": text.sum_between(is_unknown, self._bounds),
+        }
 
-def _keys_of(rows: pa.Table) -> list[np.ndarray]:
-    return [np.cumsum(_unpack(packed)) for packed in rows["keys"]]
+    def _has_one(self, length: int) -> np.ndarray:
+        """Which words have enough others before them to end an n-gram."""
+        earlier = np.pad(self._owner, (length - 1, 0), constant_values=-1)
+        return earlier[: len(self._owner)] == self._owner
 
 
-def _counts_of(rows: pa.Table) -> list[np.ndarray]:
-    return [_unpack(packed) for packed in rows["counts"]]
+def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of some texts' lower-cased words, and how many words each text has."""
+    words = text.split_words(batch["text"])
+    return text.hash_strings(pc.utf8_lower(words.strings))[words.index], words.counts
