@@ -1,5 +1,6 @@
 """Updating, publishing and comparing whole studies."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -71,7 +72,10 @@ def test_updates_restate_headlines_under_the_thresholds_of_the_export(started):
 def test_commands_update_publish_and_list_what_was_replaced(spark, arrivals, tmp_path, capsys):
     home, destination, output = (str(tmp_path / name) for name in ("home", "published", "figures"))
     assert main(["build", arrivals, home]) == 0
-    assert main(["update", arrivals, home, "--since", "2026-02-01", "--output", output]) == 0
+    sent_again = b.load(NOON, 50, area_id=2, fetched_at=utc("2026-09-02T00:00:00"))
+    later = b.write_feeds(tmp_path / "later", load_readings=[sent_again], areas=[], region_boxes=[])
+    shutil.copytree(arrivals, later, dirs_exist_ok=True)
+    assert main(["update", later, home, "--since", "2026-02-01", "--output", output]) == 0
     assert {row["status"] for row in records(spark.read.parquet(output))} == {"same"}
     assert main(["publish", home, destination]) == 0
     assert publication.load_publication(spark, destination).headlines.count() == 2

@@ -16,7 +16,7 @@ from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.errors import MissingInputError, SettingsError
@@ -60,8 +60,8 @@ class CsvFolder:
         in `.gz` or `.bz2` are decompressed.
 
         A file of any size is read by many tasks, a split each. Its header and the number of lines
-        before each split are then joined to the lines, which are themselves not shuffled. The files
-        are read once, here, so a later download cannot change the result.
+        before each split are then joined to the lines, by broadcast unless splits are very many.
+        The files are read once, here, so a later download cannot change the result.
         """
         texts = self._reader().text(self._pattern, lineSep="\n")
         lines = scratch_table(
@@ -118,7 +118,7 @@ class CsvFolder:
         """The folder's path as a glob that matches nothing else."""
         return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self._folder.path)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
     def _placed(self, files: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def write_files(extracts: DataFrame, path: str) -> int:
         for number, char in enumerate(stem, 1):
             if len(parts[-1]) >= _LONG_NAME_BYTES:
                 parts.append("")
-            is_special = char == "." or char == "_" and (not parts[-1] or number == len(stem))
+            is_special = char == "." or (char == "_" and (not parts[-1] or number == len(stem)))
             parts[-1] += f"%{ord(char):X}" if is_special else quote(char, safe="")
         return "%/".join(parts) + name[len(stem) :] or "%"
 
