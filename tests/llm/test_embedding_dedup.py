@@ -3,12 +3,20 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import connected_groups
 from tests.llm.corpus import tuples, with_clashing_columns
 from wattshed.errors import SettingsError
-from wattshed.llm.embedding_dedup import CollisionSearch, SortedProjections, embedding_groups
+from wattshed.llm import embedding_dedup
+from wattshed.llm.embedding_dedup import (
+    CollisionSearch,
+    SortedProjections,
+    deal_to_tiles,
+    embedding_groups,
+)
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -72,13 +80,70 @@ def test_links_and_groups_match_brute_force(spark, rows, search):
     assert Counter(tuples(embedding_groups(vectors, search))) == Counter(by_all_pairs(rows))
 
 
-def test_windows_in_sorted_projections_count_like_plain_differences():
+@pytest.mark.parametrize("listing_cost", [0, 4, 1000], ids=["listed", "mixed", "tested"])
+def test_windows_in_sorted_projections_count_like_plain_differences(monkeypatch, listing_cost):
+    monkeypatch.setattr(embedding_dedup, "_LISTING_COST", listing_cost)
+    monkeypatch.setattr(embedding_dedup, "_VISITS_AT_ONCE", 300)
     queries, targets = np.random.default_rng(1).integers(-9, 9, (2, 12, 40)) / 4
     expected = (np.abs(queries[:, :, None] - targets[:, None, :]) <= 0.5).sum(axis=0)
-    assert (SortedProjections(targets, 0.5).collisions(queries) == expected).all()
+    for at_least in (1, 4):
+        found = np.zeros_like(expected)
+        for query, target, counts in SortedProjections(targets, 0.5).collisions(queries, at_least):
+            found[query, target] += counts
+        assert (found == np.where(expected >= at_least, expected, 0)).all()
+
+
+def random_units(n_vectors: int) -> np.ndarray:
+    vectors = np.random.default_rng(n_vectors).standard_normal((n_vectors, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def of_one_label(spark, vectors: np.ndarray):
+    ends = np.arange(len(vectors) + 1) * vectors.shape[1]
+    embeddings = pa.ListArray.from_arrays(ends, vectors.ravel())
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": embeddings})
+    return spark.createDataFrame(table).withColumn("label", F.lit(1))
+
+
+def test_a_query_visits_about_as_many_ranks_among_ten_times_the_vectors():
+    search = CollisionSearch()
+
+    def strangers_visited(n_vectors: int) -> float:
+        positions = search.project(random_units(n_vectors), search.cuts_for(n_vectors)).T
+        _, sizes = SortedProjections(positions, search.window).windows(positions)
+        return (sizes - 1).sum() / n_vectors
+
+    few, many = strangers_visited(3_000), strangers_visited(30_000)
+    assert many < 2 * few and many < search.n_projections
+
+
+def test_a_vector_is_shuffled_about_as_often_in_a_label_ten_times_as_large(spark):
+    search = CollisionSearch(block_rows=128)
+
+    def copies_and_largest_tile(n_vectors: int) -> tuple[float, int]:
+        distinct = of_one_label(spark, random_units(n_vectors)).withColumns(
+            {"node": F.col("vec_id"), "n_copies": F.lit(1), "n_dimensions": F.lit(64)}
+        )
+        tiles = deal_to_tiles(distinct, search).groupBy("band", "cell", "low", "high").count()
+        return tiles.agg(F.sum("count") / n_vectors, F.max("count")).first()
+
+    (few, _), (many, largest) = copies_and_largest_tile(1_600), copies_and_largest_tile(16_000)
+    assert many < 1.5 * few and many < 18
+    assert largest <= 2.5 * search.block_rows
+
+
+def test_pairs_planted_at_the_threshold_are_found_across_many_cells(spark):
+    random, vectors = np.random.default_rng(3), random_units(4_000)
+    partners = [turned(vectors[n], 0.98 + (-1) ** n * 1e-9, random) for n in range(1_000)]
+    table = of_one_label(spark, np.vstack([vectors, partners]))
+    linked = embedding_groups(table, CollisionSearch(block_rows=320)).where("n_links > 0")
+    assert Counter(tuples(linked)) == Counter(
+        (n + shift, 1, n, shift == 0) for n in range(0, 1_000, 2) for shift in (0, 4_000)
+    )
 
 
-def test_count_is_calibrated_to_the_recall_and_turns_distant_pairs_away():
+@pytest.mark.parametrize("n_cuts", [0, 8])
+def test_count_is_calibrated_to_the_recall_and_turns_distant_pairs_away(n_cuts):
     random = np.random.default_rng(2)
 
     def share_passing(cosine: float) -> float:
@@ -86,8 +151,8 @@ def test_count_is_calibrated_to_the_recall_and_turns_distant_pairs_away():
         for seed in range(600):
             search = CollisionSearch(recall=0.9, window_deviations=1.5, seed=seed)
             one = turned(random.standard_normal(16), 1.0, random)
-            a, b = search.project(np.array([one, turned(one, cosine, random)]))
-            passed.append((np.abs(a - b) <= search.window).sum() >= search.min_collisions)
+            a, b = search.project(np.array([one, turned(one, cosine, random)]), n_cuts)
+            passed.append((np.abs(a - b) <= search.window).sum() >= search.min_collisions(n_cuts))
         return np.mean(passed)
 
     assert 0.88 < share_passing(0.98) < 0.97

@@ -1,16 +1,22 @@
 """Near-duplicate embeddings by counting collisions on random projections (Huang et al., 2015).
 
 Two unit vectors at distance d differ on a Gaussian projection by a normal variable of deviation d.
-They *collide* there if one lies in a window centred on the other. Close pairs collide on nearly all
+They *collide* there if one lies in a window centred on the other. Close pairs collide on many
 projections and others on few, so only pairs with enough collisions have their cosine verified.
 
-The pairs of a group are counted in tiles of bounded size, and no row is emitted per pair. A very
-large group is first split into cells, in a way that keeps every pair with enough collisions.
+On a plain projection, a window holds a fixed share of all vectors. So each is first *cut* into
+stretches by random hyperplanes (Charikar, 2002), one more for each doubling of the vectors, and the
+count is calibrated to the chance that a close pair stays together. A window then holds about as
+many strangers at any size, and only the ranks inside it are visited.
+
+Tasks search tiles of bounded size, and emit no row per pair. A group too large for a few tiles is
+dealt to cells by further hyperplanes, in as many independent *bands* as the recall needs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,37 +33,51 @@ from wattshed.operators.joins import as_lookup
 from wattshed.sources.folders import checkpoint
 
 MAX_CUTS = 30
-_QUERIES_AT_ONCE = 64
+MAX_BANDS = 256
+# The most numbers in the vectors of one block.
+MAX_BLOCK_NUMBERS = 1 << 22
+
+# Of the pairs that the recall allows to be missed, bands may part this share, and counts the rest.
+_BANDS_SHARE_OF_MISSES = 0.1
+# Stretches are laid end to end this far apart. A unit vector's projection has a deviation of 1.
+_STRETCH_LENGTH = 64.0
+# Listing a rank costs about as much as comparing this many.
+_LISTING_COST = 64
+_VISITS_AT_ONCE = 1 << 20
+_NUMBERS_AT_ONCE = 1 << 16
 _LINKS = "node long, neighbour long, n_links long"
 _GROUP = ["label", "n_dimensions"]
 _CELL = [*_GROUP, "band", "cell"]
 
+Collisions = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CollisionSearch:
     """What counts as a near duplicate, and how such pairs are looked for.
 
-    `recall` is the chance of finding a pair right at `min_cosine`; closer pairs are safer still. A
-    window reaches `window_deviations` times that pair's distance to either side. A tile pairs two
-    blocks of about `block_rows` vectors, and a group of over `max_blocks` blocks is cut into cells.
+    `recall` is the chance of finding a pair right at `min_cosine`, in a table of any size; closer
+    pairs are safer still. A window reaches `window_deviations` times that pair's distance to either
+    side. A tile pairs two blocks of about `block_rows` vectors, and a group of over `max_blocks`
+    blocks is dealt to cells.
     """
 
     min_cosine: float = 0.98
     recall: float = 0.999999
     n_projections: int = 96
     window_deviations: float = 3.0
-    block_rows: int = 2048
-    max_blocks: int = 32
+    block_rows: int = 1 << 15
+    max_blocks: int = 12
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (-1 <= self.min_cosine < 1 and 0 < self.recall < 1 and self.window_deviations > 0):
             raise SettingsError("the cosine and the recall must be below 1, and windows not empty")
-        if not 0 < self.block_rows <= 1 << 14 or not 0 < self.n_projections < 256:
+        if not 0 < self.block_rows <= 1 << 16 or not 0 < self.n_projections < 256:
             raise SettingsError(
-                "a block takes 1 to 16384 rows, and there may be 1 to 255 projections"
+                "a block takes 1 to 65536 rows, and there may be 1 to 255 projections"
             )
-        if self.min_collisions < 1:
+        if self.min_collisions(0) < 1:
             raise SettingsError(f"{self.n_projections} projections cannot reach the recall")
 
     @property
@@ -65,31 +85,42 @@ class CollisionSearch:
         """How far a window reaches to either side of its query."""
         return self.window_deviations * math.sqrt(2 - 2 * self.min_cosine)
 
-    @cached_property
-    def min_collisions(self) -> int:
-        """The greatest count that a pair at `min_cosine` reaches with probability `recall`."""
-        chance = math.erf(self.window_deviations / math.sqrt(2))
+    def min_collisions(self, n_cuts: int) -> int:
+        """The greatest count that a pair at `min_cosine` reaches often enough for the recall."""
+        chance = math.erf(self.window_deviations / math.sqrt(2)) * self._chance_uncut(n_cuts)
+        wanted = 1 - (1 - self.recall) * (1 - _BANDS_SHARE_OF_MISSES)
         n, reached = self.n_projections, 0.0
         for count in range(n, 0, -1):
             reached += math.comb(n, count) * chance**count * (1 - chance) ** (n - count)
-            if reached >= self.recall:
+            if reached >= wanted:
                 return count
         return 0
 
-    @property
-    def n_bands(self) -> int:
-        """One more than the misses allowed, so a pair that passes collides throughout some band."""
-        return self.n_projections - self.min_collisions + 1
+    def cuts_for(self, n_vectors: int) -> int:
+        """Cuts that leave about one vector in a stretch, or as many as the recall allows."""
+        return next(n for n in range(n_vectors.bit_length(), -1, -1) if self.min_collisions(n))
 
-    @property
-    def n_cuts(self) -> int:
-        """How many projections of each band can split a group."""
-        return min(self.n_projections // self.n_bands, MAX_CUTS)
+    @cached_property
+    def bands_by_cuts(self) -> list[int]:
+        """For 0, 1, 2... cuts of a group, in how many bands a close pair is sure enough to meet."""
+        allowed = math.log((1 - self.recall) * _BANDS_SHARE_OF_MISSES)
+        per_band = (math.log1p(-self._chance_uncut(n)) for n in range(1, MAX_CUTS + 1))
+        return [1, *(math.ceil(allowed / miss) for miss in per_band if miss * MAX_BANDS <= allowed)]
+
+    def project(self, units: np.ndarray, n_cuts: int) -> np.ndarray:
+        """Where unit vectors lie on each projection once it is cut, one row per vector."""
+        random, shape = np.random.default_rng(self.seed), (units.shape[1], self.n_projections)
+        along = units @ random.standard_normal(shape)
+        return along + _STRETCH_LENGTH * _sides(units, random.standard_normal((n_cuts, *shape)))
+
+    def cells(self, units: np.ndarray, n_cuts: int) -> np.ndarray:
+        """The cell of unit vectors in each band, one row per vector."""
+        shape = n_cuts, units.shape[1], self.bands_by_cuts[n_cuts]
+        return _sides(units, np.random.default_rng([self.seed, 1]).standard_normal(shape))
 
-    def project(self, units: np.ndarray) -> np.ndarray:
-        """The projections of unit vectors, one row per vector."""
-        shape = units.shape[1], self.n_projections
-        return units @ np.random.default_rng(self.seed).standard_normal(shape)
+    def _chance_uncut(self, n_cuts: int) -> float:
+        """The chance that none of some random hyperplanes parts a pair at `min_cosine`."""
+        return (1 - math.acos(self.min_cosine) / math.pi) ** n_cuts
 
 
 def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
@@ -101,7 +132,8 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
 
     A row links with nothing, and is kept, if its id, label or vector is null, or the vector is
     empty, zero, or holds a null or a number that is not finite. Repeated rows stay and link with
-    each other. Other columns are ignored, and an empty table stays empty.
+    each other. Other columns are ignored, and an empty table stays empty. Longer vectors go into
+    smaller blocks, so a task's memory does not grow with their length.
     """
     same = ["embedding", "label"]
     can_link = (
@@ -114,7 +146,7 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
         .withColumn("n_dimensions", F.size("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _in_tiles(_in_cells(distinct, search), search).groupBy(*_CELL, "low", "high")
+    tiles = deal_to_tiles(distinct, search).groupBy(*_CELL, "low", "high")
     found = checkpoint(tiles.applyInArrow(lambda tile: _search_tile(search, tile), _LINKS))
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = linked.join(smallest_reachable(distinct, found), "node")
@@ -138,122 +170,182 @@ def _has_direction(vector: str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def deal_to_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The rows to shuffle: each `node` once for every tile (`low`, `high`) that holds its block.
+
+    A cell that fits a tile is one block, so its vectors are sent only once.
+    """
+    placed, n_blocks = _in_cells(distinct, search), F.ceil(_n_blocks(search))
+    sizes = placed.groupBy(*_CELL).count()
+    sizes = sizes.select(*_CELL, F.when(n_blocks > 2, n_blocks).otherwise(1).alias("n_blocks"))
+    return (
+        placed.join(as_lookup(sizes), _CELL)
+        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "n_blocks")
+    )
+
+
+def _n_blocks(search: CollisionSearch) -> Column:
+    """How many blocks `count` vectors fill."""
+    fitting = F.ceil(MAX_BLOCK_NUMBERS / F.col("n_dimensions"))
+    return F.col("count") / F.least(F.lit(search.block_rows), fitting)
+
+
 def _in_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Every vector once for each `band` and `cell` in which it may meet a partner.
+    """Every vector once per `band`, with its `cell` there and its `earlier_cells`.
 
-    A cut divides a band's cells by the sign of one more projection, and a vector within a window
-    above 0 goes to both sides. A group that needs no cut has a single band and cell. `sides` has a
-    bit per cut in each band: `above` 0, and `beyond` the window.
+    A group that needs no cut has a single band and cell.
     """
-    n_blocks = F.col("count") / search.block_rows
-    # With its share of the vectors near the cut, an average cell keeps about 0.6 of its parent.
-    wanted = F.least(F.ceil(F.log(1 / 0.6, n_blocks)), F.lit(search.n_cuts)).cast("int")
-    n_cuts = F.when(n_blocks > search.max_blocks, wanted).otherwise(0).alias("n_cuts")
+    n_blocks = _n_blocks(search)
+    wanted = F.least(F.ceil(F.log2(n_blocks)), F.lit(len(search.bands_by_cuts) - 1)).cast("int")
+    n_cuts = F.when(n_blocks > max(search.max_blocks, 1), wanted).otherwise(0).alias("n_cuts")
     groups = as_lookup(distinct.groupBy(*_GROUP).count().select(*_GROUP, n_cuts))
 
-    def find_sides(vectors: pa.Array, cuts: pa.Array) -> pa.Array:
-        return _sides(search, vectors, cuts.to_numpy())
+    def find_cells(vectors: pa.Array, cuts: pa.Array) -> pa.Array:
+        return _cells(search, vectors, cuts.to_numpy())
 
-    def both_ways(cells: Column, bit: Column) -> Column:
-        is_near = (F.col("side.above") - F.col("side.beyond")).bitwiseAND(bit) != 0
-        upper = F.transform(cells, lambda cell: cell + bit)
-        return F.when(is_near, F.concat(cells, upper)).otherwise(cells)
-
-    sides = F.arrow_udf(find_sides, "array<struct<above: long, beyond: long>>")
-    bits = F.lit([1 << cut for cut in range(search.n_cuts)])
     return (
         distinct.join(groups, _GROUP)
-        .withColumn("sides", sides("embedding", "n_cuts"))
-        .select("*", F.posexplode_outer("sides").alias("band", "side"))
-        .withColumn("cell", F.explode(F.aggregate(bits, F.array("side.beyond"), both_ways)))
-        .select(*_CELL, "node", "embedding", "n_copies", "sides")
+        .withColumn("cells", F.arrow_udf(find_cells, "array<int>")("embedding", "n_cuts"))
+        .select("*", F.posexplode_outer("cells").alias("band", "cell"))
+        .withColumn("earlier_cells", F.slice("cells", 1, F.col("band")))
+        .select(*_CELL, "node", "embedding", "n_copies", "earlier_cells")
     )
 
 
-def _sides(search: CollisionSearch, vectors: pa.Array, n_cuts: np.ndarray) -> pa.Array:
+def _cells(search: CollisionSearch, vectors: pa.Array, n_cuts: np.ndarray) -> pa.Array:
     lengths = pc.list_value_length(vectors).to_numpy()
-    projections = np.empty((len(vectors), search.n_projections))
-    for length in np.unique(lengths):
-        projections[lengths == length] = search.project(_units(vectors.filter(lengths == length)))
-    shape = search.n_bands, search.n_cuts
-    by_band = projections[:, : math.prod(shape)].reshape(-1, *shape)
-    bits, in_use = 1 << np.arange(search.n_cuts), (1 << n_cuts[:, None]) - 1
-    is_needed = (n_cuts[:, None] > 0) | (np.arange(search.n_bands) == 0)
-    masks = [((by_band > edge) @ bits & in_use)[is_needed] for edge in (0, search.window)]
-    ends = np.append(0, is_needed.sum(axis=1).cumsum())
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(masks, ["above", "beyond"]))
-
-
-def _in_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Split each cell into blocks, and send each to the tiles (`low`, `high`) that hold it."""
-    n_blocks = F.ceil(F.count("*") / search.block_rows).alias("n_blocks")
-    return (
-        placed.join(as_lookup(placed.groupBy(*_CELL).agg(n_blocks)), _CELL)
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
-    )
+    starts = np.append(0, np.take(search.bands_by_cuts, n_cuts).cumsum())
+    cells = np.zeros(starts[-1], np.int32)
+    for length, cuts in np.unique(np.column_stack([lengths, n_cuts])[n_cuts > 0], axis=0):
+        alike = np.flatnonzero((lengths == length) & (n_cuts == cuts))
+        found = search.cells(_units(vectors.take(alike)), cuts)
+        cells[starts[alike, None] + np.arange(found.shape[1])] = found
+    return pa.ListArray.from_arrays(starts, cells)
+
+
+def _sides(units: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A bit per cut for the side that a vector lies on; a cut has a hyperplane in each column."""
+    sides = np.zeros((len(units), cuts.shape[2]), np.int32)
+    for normals in cuts:
+        sides <<= 1
+        sides |= units @ normals > 0
+    return sides
 
 
 def _search_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     """Per linked vector: the rows that it links with here, and the root of its group here."""
     units = _units(tile["embedding"].combine_chunks())
-    projections = search.project(units).T
-    block, n_copies = tile["block"].to_numpy(), tile["n_copies"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    queries, targets = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    windows = SortedProjections(projections[:, targets], search.window)
-
-    everyone = np.arange(len(tile))
+    earlier = pc.list_flatten(tile["earlier_cells"]).to_numpy()
+    earlier = earlier.reshape(len(tile), tile["band"][0].as_py())
+    n_copies, everyone = tile["n_copies"].to_numpy(), np.arange(len(tile))
     n_links, root = np.zeros(len(tile), np.int64), everyone
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries[start : start + _QUERIES_AT_ONCE]
-        passes = windows.collisions(projections[:, some]) >= search.min_collisions
-        if low == high:
-            passes &= some[:, None] < targets
-        is_candidate = passes.any(axis=0)
-        cosines = units[some] @ units[targets[is_candidate]].T
-        one, other = np.nonzero(passes[:, is_candidate] & (cosines >= search.min_cosine))
-        one, other = _counted_here(tile, some[one], targets[is_candidate][other])
+    for one, other in _candidates(search, tile, units):
+        # A pair counts only in the first band where it shares a cell.
+        for cells in earlier.T:
+            were_apart = cells[one] != cells[other]
+            one, other = one[were_apart], other[were_apart]
+        is_link = _cosines(units, one, other) >= search.min_cosine
+        one, other = one[is_link], other[is_link]
         np.add.at(n_links, one, n_copies[other])
         np.add.at(n_links, other, n_copies[one])
-        root = lowest_connected(len(tile), np.append(everyone, one), np.append(root, other))
+        if (is_bridge := root[one] != root[other]).any():
+            ends = np.append(everyone, one[is_bridge]), np.append(root, other[is_bridge])
+            root = lowest_connected(len(tile), *ends)
     nodes = tile["node"].to_numpy()
     found = pa.table({"node": nodes, "neighbour": nodes[root], "n_links": n_links})
     return found.filter(n_links > 0)
 
 
+def _candidates(
+    search: CollisionSearch, tile: pa.Table, units: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows, one from each block of a tile, that have enough collisions."""
+    block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    queries, targets = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    n_cuts = search.cuts_for(len(targets))
+    positions = search.project(units, n_cuts)
+    lines = SortedProjections(positions[targets].T, search.window)
+    for query, target, _ in lines.collisions(positions[queries].T, search.min_collisions(n_cuts)):
+        is_pair = (query < target) | (low != high)
+        yield queries[query[is_pair]], targets[target[is_pair]]
+
+
+def _cosines(units: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    cosines, step = np.empty(len(one)), math.ceil(_NUMBERS_AT_ONCE / units.shape[1])
+    for start in range(0, len(one), step):
+        some = slice(start, start + step)
+        cosines[some] = np.einsum("ij,ij->i", units[one[some]], units[other[some]])
+    return cosines
+
+
 class SortedProjections:
-    """Vectors sorted along every projection, where a query's window is a range of ranks."""
+    """Vectors sorted along every projection, where a query's window is a range of ranks.
+
+    Vectors and queries are given with a row per projection.
+    """
 
     def __init__(self, projections: np.ndarray, window: float) -> None:
-        order = np.argsort(projections, axis=1)
-        self._lines = np.take_along_axis(projections, order, axis=1)
-        self._ranks = np.ascontiguousarray(np.argsort(order, axis=1), np.uint16)
+        projections = np.ascontiguousarray(projections)
+        self._order = np.argsort(projections, axis=1).astype(np.uint32)
+        self._lines = np.take_along_axis(projections, self._order, axis=1)
+        self._n_vectors = projections.shape[1]
         self._window = window
 
-    def collisions(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of projections on which they collide."""
-        counts = np.zeros((queries.shape[1], self._ranks.shape[1]), np.uint8)
-        for line, ranks, centres in zip(self._lines, self._ranks, queries):
-            first = np.searchsorted(line, centres - self._window).astype(np.uint16)
-            end = np.searchsorted(line, centres + self._window, "right").astype(np.uint16)
+    def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per projection and query: the first rank in the window, and the number of ranks."""
+        first, end = np.empty((2, *queries.shape), np.uint32)
+        for number, (line, centres) in enumerate(zip(self._lines, queries)):
+            # Binary searches are several times faster in ascending order.
+            order = np.argsort(centres)
+            centres = centres[order]
+            first[number, order] = np.searchsorted(line, centres - self._window)
+            end[number, order] = np.searchsorted(line, centres + self._window, "right")
+        end -= first
+        return first, end
+
+    def collisions(self, queries: np.ndarray, at_least: int = 1) -> Iterator[Collisions]:
+        """Bounded batches of (query, vector, count), for the pairs that collide often enough.
+
+        The windows of a query amid many near copies hold so many ranks that it is cheaper to test
+        each rank than to list them. Both ways give the same counts.
+        """
+        first, sizes = self.windows(queries)
+        n_visits = sizes.sum(axis=0, dtype=np.int64)
+        is_crowded = n_visits * _LISTING_COST > self._order.size
+        costs = np.where(is_crowded, self._n_vectors, n_visits)
+        for count, is_chosen in (self._by_listing, ~is_crowded), (self._by_testing, is_crowded):
+            chosen = np.flatnonzero(is_chosen & (n_visits > 0))
+            batch = costs[chosen].cumsum() // _VISITS_AT_ONCE
+            for some in filter(len, np.split(chosen, np.flatnonzero(np.diff(batch)) + 1)):
+                query, vector, counts = count(first[:, some], sizes[:, some], at_least)
+                yield some[query], vector, counts
+
+    def _by_listing(self, first: np.ndarray, sizes: np.ndarray, at_least: int) -> Collisions:
+        line, query = np.nonzero(sizes)
+        size = sizes[line, query].astype(np.int64)
+        start = line * self._n_vectors + first[line, query]
+        visited = np.repeat(start - (size.cumsum() - size), size) + np.arange(size.sum())
+        pairs = np.repeat(query * self._n_vectors, size) + self._order.ravel()[visited]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        passes = counts >= at_least
+        return *np.divmod(pairs[passes], self._n_vectors), counts[passes]
+
+    def _by_testing(self, first: np.ndarray, sizes: np.ndarray, at_least: int) -> Collisions:
+        counts = np.zeros((first.shape[1], self._n_vectors), np.uint8)
+        for ranks, start, size in zip(self._ranks, first, sizes):
             # A rank before the window wraps around to a large number, so one test covers both ends.
-            counts += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
-        return counts
-
-
-def _counted_here(
-    tile: pa.Table, one: np.ndarray, other: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep a pair only in the first band where it meets, and there in its highest shared cell."""
-    sides = pc.list_flatten(tile["sides"]).combine_chunks()
-    above, beyond = (mask.to_numpy().reshape(len(tile), -1) for mask in sides.flatten())
-    meets = (beyond[one] & ~above[other]) | (beyond[other] & ~above[one]) == 0
-    band, cell = tile["band"][0].as_py(), tile["cell"][0].as_py()
-    is_here = (meets.argmax(axis=1) == band) & (above[one, band] & above[other, band] == cell)
-    return one[is_here], other[is_here]
+            counts += (ranks - start[:, None] < size[:, None]).view(np.uint8)
+        passing = np.nonzero(counts >= at_least)
+        return *passing, counts[passing]
+
+    @cached_property
+    def _ranks(self) -> np.ndarray:
+        ranks = np.empty_like(self._order)
+        np.put_along_axis(ranks, self._order, np.arange(self._n_vectors), axis=1)
+        return ranks
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
