@@ -17,9 +17,11 @@ from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError, WattshedError
 from wattshed.jobs import publication, series_ingest
 from wattshed.jobs.analysis import analyze, update_export
+from wattshed.jobs.backfill import backfill, reconcile
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.folder_build import build_from_folder
 from wattshed.jobs.refresh import STAGES, Home, Refresh
+from wattshed.jobs.repair import repair_warehouse
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
 from wattshed.jobs.warehouse import COVERAGE_VIEW, TABLES, Warehouse, build_from_dataset
@@ -72,6 +74,15 @@ def _new_rows(options: Namespace, settings: Settings) -> Dataset:
     return Dataset(_spark(), options.input, settings, fetched_since=options.since)
 
 
+def _part_of_feeds(options: Namespace, settings: Settings) -> Dataset:
+    """The days and areas of the input that the options ask for."""
+    data = Dataset(_spark(), options.input, _warehouse(options, settings).settings)
+    if options.first or options.last:
+        period = data.settings.period
+        data = data.between(options.first or period.start, options.last or period.end)
+    return data.of_areas(options.areas) if options.areas else data
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -139,6 +150,24 @@ def _update(options: Namespace, settings: Settings) -> None:
     _deliver(update(Home(options.home), _new_rows(options, settings)), options.output)
 
 
+def _reconcile(options: Namespace, settings: Settings) -> None:
+    """List every number in which some days or areas of the warehouse differ from the input."""
+    data = _part_of_feeds(options, settings)
+    _deliver(reconcile(Home(options.home).warehouse, data), options.output)
+
+
+def _backfill(options: Namespace, settings: Settings) -> None:
+    """Reload some days or areas of the warehouse from the input, and list what that changed."""
+    data = _part_of_feeds(options, settings)
+    _deliver(backfill(Home(options.home).warehouse, data, options.allow_removal), options.output)
+
+
+def _repair(options: Namespace, settings: Settings) -> None:
+    """Restore the warehouse's damaged months from its history, and list the replaced folders."""
+    for path in repair_warehouse(_spark(), Home(options.home).warehouse):
+        print(path)
+
+
 def _export(options: Namespace, settings: Settings) -> None:
     """Bring the export up to date with the warehouse, and list the areas that were recomputed."""
     areas = update_export(_warehouse(options, settings), Home(options.home).reports)
@@ -265,6 +294,7 @@ _ARGUMENTS = {
     "scenarios": {"nargs": "+", "metavar": "scenario", "help": "settings file"},
     "--strict": {"action": "store_true", "help": "fail on a fault in the input before using it"},
     "--no-history": {"action": "store_true", "help": "store less; no merge can follow"},
+    "--allow-removal": {"action": "store_true", "help": "drop stored rows that the input lacks"},
     "--settings": {"help": "TOML file with the period, time zone and thresholds"},
     "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
     "--force": {"action": "store_true", "help": "land downloads again even if they are present"},
@@ -295,6 +325,9 @@ def _parser() -> ArgumentParser:
     command("unpack", _unpack, "home", "extracts")
     command("merge", _merge, "input", "home", "--since", "--output")
     command("update", _update, "input", "home", "--since", "--output")
+    command("reconcile", _reconcile, "input", "home", "--output", *of_part)
+    command("backfill", _backfill, "input", "home", "--allow-removal", "--output", *of_part)
+    command("repair", _repair, "home")
     command("export", _export, "home", "--output")
     command("publish", _publish, "home", "destination")
     command("locations", _list_locations, "destination")

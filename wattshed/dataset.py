@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,12 @@ from wattshed.cleaning.readings import (
 )
 from wattshed.cleaning.regions import Regions
 from wattshed.cleaning.weather import newest_cells, regional_weather, weather_fact
+from wattshed.errors import SettingsError
 from wattshed.functions.instants import within
 from wattshed.operators.columns import union_all
+from wattshed.schemas import FACTS
 from wattshed.session import run_together
-from wattshed.settings import DEFAULTS, Settings
+from wattshed.settings import DEFAULTS, Bounds, Settings, bounds_of_days
 from wattshed.sources.feeds import KINDS, SOURCES, Feeds
 
 
@@ -40,6 +42,7 @@ class Dataset:
 
     With `fetched_before`, readings and cells are seen as they were known at that instant.
     `fetched_since` leaves out the earlier ones, which suits only a merge into stored tables.
+    `between` and `of_areas` narrow all facts and views, by filters that reach the scans.
     """
 
     spark: SparkSession
@@ -47,10 +50,43 @@ class Dataset:
     settings: Settings = DEFAULTS
     fetched_before: datetime | None = None
     fetched_since: datetime | None = None
+    days: tuple[date, date] | None = None
+    area_ids: frozenset[int] | None = None
+
+    def between(self, first: date, last: date) -> Dataset:
+        """The part from one local date to another, both included."""
+        if first > last:
+            raise SettingsError(f"the first day {first} must not be after the last, {last}")
+        own_first, own_last = self.days or (first, last)
+        return replace(self, days=(max(first, own_first), min(last, own_last)))
+
+    def of_areas(self, area_ids: Iterable[int]) -> Dataset:
+        """The part that belongs to some areas."""
+        chosen = frozenset(area_ids)
+        return replace(self, area_ids=chosen if self.area_ids is None else chosen & self.area_ids)
+
+    @property
+    def day_bounds(self) -> Bounds | None:
+        """The instants of the chosen days, or None if none were chosen."""
+        return self.days and bounds_of_days(*self.days, self.settings.time_zone)
+
+    def narrowed(self, rows: DataFrame, instant: str = "datetime_utc") -> DataFrame:
+        """The rows of the chosen areas and, if they have a column `instant`, of the chosen days."""
+        if self.area_ids is not None:
+            rows = rows.where(F.col("area_id").isin(sorted(self.area_ids)))
+        if self.days and instant in rows.columns:
+            rows = rows.where(within(instant, self.day_bounds))
+        return rows
+
+    @property
+    def _reading_bounds(self) -> Bounds:
+        start, end = self.settings.local_bounds
+        day_start, day_end = self.day_bounds or (start, end)
+        return max(start, day_start), min(end, day_end)
 
     def raw(self, table: str) -> DataFrame:
         """A raw table as it was received."""
-        rows = Feeds(self.spark, self.folder).read(table)
+        rows = self.narrowed(Feeds(self.spark, self.folder).read(table), "valid_time")
         if self.fetched_before and "fetched_at" in rows.columns:
             rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
         if self.fetched_since and "fetched_at" in rows.columns:
@@ -85,14 +121,14 @@ class Dataset:
 
     def readings_in_period(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The readings within the period, whatever their area or region."""
-        bounds = self.settings.local_bounds
+        bounds = self._reading_bounds
         return self._each_feed(
             kinds, lambda raw, kind: in_period(standardise_near(raw, kind, bounds), bounds)
         )
 
     def admitted(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The readings of known areas and usable regions within the period, in all versions."""
-        areas, bounds = self.areas, self.settings.local_bounds
+        areas, bounds = self.areas, self._reading_bounds
         return self._each_feed(
             kinds, lambda raw, kind: admit(standardise_near(raw, kind, bounds), areas, bounds)
         )
@@ -122,13 +158,18 @@ class Dataset:
         """The weather fact, for every region or for the given boxes."""
         return weather_fact(self.regional_weather(boxes), self.settings.local_bounds)
 
+    def fact(self, name: str) -> DataFrame:
+        """A fact by its table name; only the raw tables behind it are opened."""
+        makers = {
+            "fact_load": self.load,
+            "fact_generation": self.generation,
+            "fact_weather": self.weather,
+        }
+        return makers[name]()
+
     def facts(self) -> dict[str, DataFrame]:
         """The three facts by table name."""
-        return {
-            "fact_load": self.load(),
-            "fact_generation": self.generation(),
-            "fact_weather": self.weather(),
-        }
+        return {name: self.fact(name) for name in FACTS}
 
     def observations(self) -> DataFrame:
         """The keys of all facts, with repeats: the input of the dimensions."""

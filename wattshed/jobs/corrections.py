@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,28 @@ from wattshed.operators.columns import union_all
 from wattshed.quality.strict import fail_on_any
 from wattshed.schemas import FACTS
 from wattshed.session import run_together
+from wattshed.settings import Settings
 from wattshed.sources.feeds import REQUIRED_COLUMNS, SOURCES
 from wattshed.sources.store import Store, Table
 
-_HISTORY = {name: monthly_table(f"{name}_history", "datetime_utc", INSTANT) for name in FACTS}
-_BOXES = Table("region_boxes")
+HISTORY = {name: monthly_table(f"{name}_history", "datetime_utc", INSTANT) for name in FACTS}
+BOXES = Table("region_boxes")
 
 
-def _boxes(data: Dataset) -> DataFrame:
+class Setup(Protocol):
+    """What it takes, besides its history, to derive a fact."""
+
+    areas: DataFrame
+    boxes: DataFrame
+    settings: Settings
+
+
+def region_boxes(data: Dataset) -> DataFrame:
+    """What the warehouse keeps of each weather box."""
     return data.boxes.select(*REQUIRED_COLUMNS["region_boxes"])
 
 
-def _received(data: Dataset, fact: str) -> DataFrame:
+def received_rows(data: Dataset, fact: str) -> DataFrame:
     """All versions of the raw rows that a fact is made from."""
     if fact == "fact_load":
         return data.admitted(["load"]).drop("zoom_region")
@@ -56,7 +67,8 @@ def _received(data: Dataset, fact: str) -> DataFrame:
     return relevant.withColumnRenamed("valid_time", "datetime_utc")
 
 
-def _derive(data: Dataset, fact: str, history: DataFrame) -> DataFrame:
+def derive_fact(data: Setup, fact: str, history: DataFrame) -> DataFrame:
+    """The rows of a fact, given all received rows of their areas and instants."""
     if fact == "fact_load":
         return load_fact(history)
     if fact == "fact_generation":
@@ -103,9 +115,10 @@ def add_history(root: str, data: Dataset) -> None:
 
 
 def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) -> None:
-    boxes = {_BOXES: _boxes(data)} if "fact_weather" in facts else {}
-    stored = store.overwrite_all(boxes | {_HISTORY[fact]: _received(data, fact) for fact in facts})
-    derived = {fact: _derive(data, fact, stored[_HISTORY[fact].name]) for fact in facts}
+    boxes = {BOXES: region_boxes(data)} if "fact_weather" in facts else {}
+    histories = {HISTORY[fact]: received_rows(data, fact) for fact in facts}
+    stored = store.overwrite_all(boxes | histories)
+    derived = {fact: derive_fact(data, fact, stored[HISTORY[fact].name]) for fact in facts}
     stage_warehouse(store, derived, data.areas, data.settings, buckets_of(data, facts))
 
 
@@ -152,42 +165,47 @@ def merge_into_warehouse(root: str, data: Dataset, facts: Collection[str] | None
         raise MissingInputError(f"the warehouse at {root} keeps no history of {lacking}")
     of_areas = {AREAS: area_regions(data.areas)}
     if "fact_weather" in facts_with_history(store):
-        of_areas[_BOXES] = _boxes(data)
-    _require_same_areas(store, of_areas)
+        of_areas[BOXES] = region_boxes(data)
+    require_same_areas(store, of_areas)
 
     def merge(fact: str) -> Touched:
-        history, received = _HISTORY[fact], _received(data, fact)
+        history, received = HISTORY[fact], received_rows(data, fact)
         identity = [name for name in ("kind", "reading_id") if name in received.columns]
         new_rows = not_yet_logged(store, history, INSTANT, identity, received)
         touched = log_rows(store, history, INSTANT, new_rows)
         if touched.partitions:
-            rows = FACTS[fact].conform(_derive(data, fact, touched.rows))
+            rows = FACTS[fact].conform(derive_fact(data, fact, touched.rows))
             store.upsert(TABLES[fact], rows, touched.scopes, touched.partitions)
         return touched
 
     touched = run_together(data.spark, {fact: partial(merge, fact) for fact in facts})
     if months := {fact: rows.partitions for fact, rows in touched.items() if rows.partitions}:
         stage_dimensions(store, data.settings.time_zone, months)
-        of_areas[AREA_CHANGES] = _area_changes(store, touched.values())
+        of_areas[AREA_CHANGES] = area_changes(store, (rows.scopes for rows in touched.values()))
     store.overwrite_all(of_areas)
     store.commit()
     return Merge(before, store, touched)
 
 
-def _area_changes(store: Store, touched: Iterable[Touched]) -> DataFrame:
+def area_changes(store: Store, touched: Iterable[DataFrame]) -> DataFrame:
     """The version in which each area last changed, once the touched ones are committed."""
     version = F.lit(store.version + 1).cast("long").alias("version")
-    changes = [rows.scopes.select("area_id", version) for rows in touched]
+    changes = [rows.select("area_id", version) for rows in touched]
     if store.has(AREA_CHANGES):
         changes.append(store.read(AREA_CHANGES))
     return union_all(changes).groupBy("area_id").agg(F.max("version").alias("version"))
 
 
-def _require_same_areas(store: Store, of_areas: Mapping[Table, DataFrame]) -> None:
-    """Fail if a known area's regions or boxes are no longer those that its facts were made with."""
+def redefined_areas(store: Store, of_areas: Mapping[Table, DataFrame]) -> DataFrame:
+    """The known areas whose regions or boxes are not those that their facts were made with."""
     differences = (
         store.read(table).unionByName(rows).groupBy(*rows.columns).count().where("count = 1")
         for table, rows in of_areas.items()
     )
-    changed = store.read(AREAS).join(union_all(differences), "area_id", "left_semi")
-    fail_on_any(changed, "areas whose regions or boxes changed need a rebuild", SettingsError)
+    return store.read(AREAS).join(union_all(differences), "area_id", "left_semi")
+
+
+def require_same_areas(store: Store, of_areas: Mapping[Table, DataFrame]) -> None:
+    """Fail if a known area was redefined."""
+    problem = "areas whose regions or boxes changed need a rebuild, or a backfill of all their days"
+    fail_on_any(redefined_areas(store, of_areas), problem, SettingsError)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.instants import utc_date, utc_month
 from wattshed.operators.joins import as_lookup
+from wattshed.settings import Bounds
 from wattshed.sources.folders import scratch_table
 from wattshed.sources.store import Store, Table
 
@@ -27,6 +29,12 @@ def monthly_table(
     return Table(name, partition=lambda: utc_month(instant), order=order, bucket_by=bucket_by)
 
 
+def month_range(bounds: Bounds) -> tuple[str, str]:
+    """Two texts, both included, between which lie the labels of the months within the bounds."""
+    start, end = bounds
+    return str(start.date().replace(day=1)), str((end - timedelta.resolution).date())
+
+
 @dataclass(frozen=True)
 class Touched:
     """The scopes that new rows fall in, all logged rows of those, and the log's partitions."""

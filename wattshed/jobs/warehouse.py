@@ -23,7 +23,7 @@ from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError, failing_as_report
 from wattshed.functions.instants import HOUR, within
-from wattshed.jobs.incremental import monthly_table
+from wattshed.jobs.incremental import month_range, monthly_table
 from wattshed.operators.columns import union_all
 from wattshed.operators.joins import restriction_to
 from wattshed.quality.keys import require_foreign_keys, require_primary_keys
@@ -46,7 +46,7 @@ TABLES = {
 }
 # The views must keep meaning what they meant at build time, so the regions are stored too.
 AREAS = Table("area_regions")
-# For each area that a merge has changed since the build, the version of the last such merge.
+# For each area that a merge or backfill has changed since the build, the version of the last one.
 AREA_CHANGES = Table("area_changes")
 
 # The calendar is broadcast only up to this stored size, which is some 25 years of quarter-hours.
@@ -229,7 +229,7 @@ class Warehouse:
         if self._bounds is None:
             return self._narrowed(self._scan(*tables), None)
         start, end = self._bounds[0], self._bounds[1] + overhang
-        first, last = str(start.date().replace(day=1)), str((end - timedelta.resolution).date())
+        first, last = month_range((start, end))
         stored = {month for table in tables for month in self._store.partitions(table)}
         rows = self._scan(*tables, partitions=frozenset(m for m in stored if first <= m <= last))
         return self._narrowed(rows.where(rows[PARTITION_COLUMN].between(first, last)), (start, end))

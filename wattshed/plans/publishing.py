@@ -1,22 +1,26 @@
 """The warehouse, the exported reports and the refresh that makes both."""
 
 from dataclasses import replace
+from datetime import timedelta
 from importlib.resources import files
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
 from wattshed.functions.local_time import EVENING_PEAK_HOURS
 from wattshed.jobs import publication, warehouse
 from wattshed.jobs.analysis import analyze, dashboard_metrics, load_analysis, update_export
+from wattshed.jobs.backfill import backfill, reconcile, source_of
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.refresh import Home, Refresh
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
 from wattshed.operators.columns import union_all
 from wattshed.plans.inputs import LAST_FULL_LOAD, LAST_UPDATE, new_home
+from wattshed.schemas import FACTS
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
@@ -101,6 +105,35 @@ def merge_generation_corrections(
     return merge_into_warehouse(root, later).generation_changes()
 
 
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every number in which the last full load's warehouse differs from what the feeds say now."""
+    data, home = Dataset(spark, data_dir, settings), new_home(spark)
+    _build(replace(data, fetched_before=LAST_FULL_LOAD), home)
+    return reconcile(home.warehouse, data)
+
+
+def backfill_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Reload the 365 days before the last full load; list all stored rows, marking those redone."""
+    data, home = Dataset(spark, data_dir, settings), new_home(spark)
+    _build(replace(data, fetched_before=LAST_FULL_LOAD), home)
+    first, last = (LAST_FULL_LOAD.date() - timedelta(days) for days in (365, 1))
+    key = [*INSTANT, "region", "source"]
+    redone = backfill(home.warehouse, data.between(first, last)).select(key).distinct()
+    stored = warehouse.Warehouse(spark, home.warehouse)
+    rows = union_all(
+        stored.table(fact).select(
+            *INSTANT, "region", source_of(fact), F.col(schema.control_measure).alias("main_value")
+        )
+        for fact, schema in FACTS.items()
+    )
+    marked = rows.join(redone.withColumn("is_backfilled", F.lit(True)), key, "left")
+    return marked.fillna({"is_backfilled": False})
+
+
 def analyze_and_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

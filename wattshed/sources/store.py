@@ -121,9 +121,9 @@ class Store:
         """Whether the table was ever written."""
         return table.name in self._parts
 
-    def is_intact(self, table: Table) -> bool:
+    def is_intact(self, table: Table, partitions: Collection[str] | None = None) -> bool:
         """Whether the table was written, and no file of it was removed, added or resized since."""
-        return self.has(table) and all(map(self._is_as_written, self._parts_of(table)))
+        return self.has(table) and all(map(self._is_as_written, self._parts_of(table, partitions)))
 
     def damaged(self) -> list[str]:
         """The current folders of any table whose files differ in number or size from before."""
@@ -174,9 +174,12 @@ class Store:
         buckets = Buckets(tables[0].bucket_by, n_buckets)
         return buckets.read(self.spark, f"{root}/{folders}", schema, options)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
-        return self._write(table, rows, replaced=self._parts.get(table.name, ())).rows
+    def overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Replace the whole table or some partitions, and return the new rows as stored."""
+        replaced = self._parts_of(table, partitions) if self.has(table) else ()
+        return self._write(table, rows, replaced).rows
 
     def overwrite_all(self, tables: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored, by name."""
