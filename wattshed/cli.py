@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError, WattshedError
 from wattshed.jobs import publication, series_ingest
-from wattshed.jobs.analysis import analyze, update_export
+from wattshed.jobs.analysis import altered_folders, analyze, update_export
 from wattshed.jobs.backfill import backfill, reconcile
 from wattshed.jobs.corrections import build_with_history, merge_into_warehouse
 from wattshed.jobs.folder_build import build_from_folder
@@ -202,9 +202,12 @@ def _list_scratch(options: Namespace, settings: Settings) -> None:
 
 
 def _verify(options: Namespace, settings: Settings) -> None:
-    """Fail if a file of a store or publication was removed, added or resized."""
+    """Fail if a store or publication has a file removed, added or resized, or a report edited."""
     store = Store(_spark(), options.store)
-    damaged = store.damaged() if store.version else publication.damaged(store.spark, options.store)
+    if store.version:
+        damaged = store.damaged() + altered_folders(store)
+    else:
+        damaged = publication.damaged(store.spark, options.store)
     if damaged:
         raise MissingInputError(f"files were lost or changed in {', '.join(damaged)}")
 

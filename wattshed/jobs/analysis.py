@@ -17,6 +17,7 @@ from wattshed.reports.catalog import REPORTS, ReportInputs
 from wattshed.reports.headlines import headlines
 from wattshed.session import run_together
 from wattshed.settings import Settings, Thresholds
+from wattshed.sources.checksums import altered_tables, text_checksums
 from wattshed.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -95,12 +96,28 @@ def run_reports(
         figures = figures.join(only_areas, "area_id", "left_semi")
     figures = export(HEADLINES, figures)
     if store:
-        store.commit(**settings.to_dict(), warehouse=edition)
+        folders = {table.name: store.locations(table) for table in _EXPORTED}
+        checksums = text_checksums(spark, folders)
+        store.commit(**settings.to_dict(), warehouse=edition, checksums=checksums)
         for table in _EXPORTED:
             logger.info("exported %s", *store.locations(table))
     return Analysis(reports, figures, settings, inputs.hourly)
 
 
+def altered_folders(store: Store) -> list[str]:
+    """The folders of an export whose files have their old sizes, but not their old content."""
+    sound = _sound_tables(store)
+    altered = (table for table in _EXPORTED if table not in sound and store.is_intact(table))
+    return [path for table in altered for path in store.locations(table)]
+
+
+def _sound_tables(store: Store) -> set[Table]:
+    """The exported tables that are as they were written, in size and in content."""
+    sized = {table.name: store.locations(table) for table in _EXPORTED if store.is_intact(table)}
+    sound = sized.keys() - altered_tables(store.spark, sized, store.notes.get("checksums", {}))
+    return {table for table in _EXPORTED if table.name in sound}
+
+
 def update_export(warehouse: Warehouse, output: str) -> DataFrame:
     """Bring an export up to date under its own thresholds, and list the areas that were recomputed.
 
@@ -111,7 +128,7 @@ def update_export(warehouse: Warehouse, output: str) -> DataFrame:
     store = Store(warehouse.spark, output)
     thresholds = Settings.from_notes(store.notes).thresholds if store.version else None
     stale = warehouse.areas_changed_since(store.notes.get("warehouse"))
-    if stale is None or not all(map(store.is_intact, _EXPORTED)):
+    if stale is None or _sound_tables(store) != set(_EXPORTED):
         logger.info("exporting all areas, as %s cannot be updated in part", output)
         analyze(warehouse, output, thresholds)
         return warehouse.table("dim_region").select("area_id").distinct()
@@ -126,13 +143,14 @@ def load_analysis(
 ) -> Analysis:
     """Read an export with its types and settings, and the hourly weather if there is a warehouse.
 
-    If a file of a report that the dashboard needs is gone or has changed in size, all are
+    If a file of a report that the dashboard needs is gone or has a line changed, all are
     recomputed from the warehouse without writing, under the thresholds of the export. Lost or
     damaged headlines are rebuilt from the reports.
     """
     store = Store(spark, output)
-    settings, has_headlines = Settings.from_notes(store.notes), store.is_intact(HEADLINES)
-    intact = {name: table for name, table in REPORT_TABLES.items() if store.is_intact(table)}
+    sound = _sound_tables(store)
+    settings, has_headlines = Settings.from_notes(store.notes), HEADLINES in sound
+    intact = {name: table for name, table in REPORT_TABLES.items() if table in sound}
     missing = [
         name
         for name, report in REPORTS.items()

@@ -5,9 +5,9 @@
     <destination>/_staging/<edition>/   a publication while it is written
     <destination>/_replaced/<edition>/  what that publication replaced, kept until it is expired
 
-Datasets are written in full before the first is swapped in. Each names its edition and lists its
-files with their sizes. So a load can tell when a publication was stopped between two swaps, or was
-damaged later; publishing again mends both.
+Datasets are written in full before the first is swapped in. Each names its edition and checksum,
+and lists its files with their sizes. So a load can tell when a publication was stopped between two
+swaps, or was damaged later; publishing again mends both.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
@@ -30,6 +31,7 @@ from wattshed.reports.catalog import REPORTS
 from wattshed.reports.headlines import recommendation_metrics
 from wattshed.session import run_together
 from wattshed.settings import Period, Settings, Thresholds
+from wattshed.sources.checksums import altered_tables, text_checksums
 from wattshed.sources.folders import DATA_FILES, Folder
 from wattshed.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
@@ -61,18 +63,27 @@ def _markers(folder: Folder) -> dict[str, dict]:
     return {name: json.loads(folder.read_text(f"{name}/{_MARKER}")) for name in present}
 
 
-def _is_damaged(folder: Folder, name: str, marker: dict) -> bool:
-    """Whether a dataset's files differ from those in its marker; early markers list none."""
-    return "files" in marker and marker["files"] != _file_sizes(folder, name)
+def _damaged(
+    spark: SparkSession, folder: Folder, markers: dict[str, dict], unread: Collection[str] = ()
+) -> list[str]:
+    """The datasets that differ from their markers; early markers have no files or checksum."""
+    resized = {
+        name
+        for name, marker in markers.items()
+        if "files" in marker and marker["files"] != _file_sizes(folder, name)
+    }
+    others = {name: [folder.path_of(name)] for name in markers.keys() - {*resized, *unread}}
+    checksums = {name: marker.get("checksum") for name, marker in markers.items()}
+    return sorted(resized | altered_tables(spark, others, checksums))
 
 
 def damaged(spark: SparkSession, destination: str) -> list[str]:
-    """The folders of the datasets in which a file was removed, added or resized."""
+    """The folders of the datasets in which a file was removed, added or changed."""
     folder = Folder(spark, destination)
-    markers = _markers(folder).items()
+    markers = _markers(folder)
     if not markers:
         raise MissingInputError(f"nothing is stored or published at {destination}")
-    return [folder.path_of(name) for name, marker in markers if _is_damaged(folder, name, marker)]
+    return [folder.path_of(name) for name in _damaged(spark, folder, markers)]
 
 
 def superseded(spark: SparkSession, destination: str) -> list[str]:
@@ -105,14 +116,21 @@ def publish(analysis: Analysis, destination: str) -> None:
         _SETTINGS: literal_rows(spark, [described]),
     }
 
-    def stage(name: str) -> None:
-        staged, rows, file_format = f"_staging/{edition}/{name}", datasets[name], _format_of(name)
-        rows.write.save(folder.path_of(staged), file_format, **WRITE_OPTIONS[file_format])
-        files = _file_sizes(folder, staged)
-        marker = {"edition": edition, "schema": rows.schema.jsonValue(), "files": files}
+    def stage(name: str) -> list[str]:
+        path, file_format = folder.path_of(f"_staging/{edition}/{name}"), _format_of(name)
+        datasets[name].write.save(path, file_format, **WRITE_OPTIONS[file_format])
+        return [path]
+
+    paths = run_together(spark, {name: partial(stage, name) for name in datasets})
+    for name, checksum in text_checksums(spark, paths).items():
+        staged = f"_staging/{edition}/{name}"
+        marker = {
+            "edition": edition,
+            "schema": datasets[name].schema.jsonValue(),
+            "files": _file_sizes(folder, staged),
+            "checksum": checksum,
+        }
         folder.publish_text(f"{staged}/{_MARKER}", json.dumps(marker))
-
-    run_together(spark, {name: partial(stage, name) for name in datasets})
     for name in datasets:
         if folder.exists(name):
             folder.move(name, f"_replaced/{edition}/{name}")
@@ -125,7 +143,7 @@ def load_publication(
     """Read a publication with its types; the recommendation figures are among the reports.
 
     It fails if a dataset is absent or damaged, except that the rest is served without the hourly
-    weather.
+    weather. That one is large, so only `damaged` reads it to compare its checksum.
     """
     folder = Folder(spark, destination)
     markers = _markers(folder)
@@ -134,7 +152,7 @@ def load_publication(
     absent = set(locations(destination)) - {*markers, "weather_hourly"}
     if absent or len({marker["edition"] for marker in markers.values()}) > 1:
         raise MissingInputError(f"{destination} holds no complete publication; publish it again")
-    for name in [name for name, marker in markers.items() if _is_damaged(folder, name, marker)]:
+    for name in _damaged(spark, folder, markers, unread=["weather_hourly"]):
         problem = f"files of {folder.path_of(name)} were lost or changed; publish it again"
         if name != "weather_hourly":
             raise MissingInputError(problem)
