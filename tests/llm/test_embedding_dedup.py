@@ -105,6 +105,14 @@ def of_one_label(spark, vectors: np.ndarray):
     return spark.createDataFrame(table).withColumn("label", F.lit(1))
 
 
+def tile_sizes(spark, vectors: np.ndarray, search: CollisionSearch) -> list[int]:
+    distinct = of_one_label(spark, vectors).withColumns(
+        {"node": F.col("vec_id"), "n_copies": F.lit(1), "n_dimensions": F.lit(64)}
+    )
+    tiles = deal_to_tiles(distinct, search).groupBy("band", "cell", "low", "high").count()
+    return [tile["count"] for tile in tiles.collect()]
+
+
 def test_a_query_visits_about_as_many_ranks_among_ten_times_the_vectors():
     search = CollisionSearch()
 
@@ -119,17 +127,17 @@ def test_a_query_visits_about_as_many_ranks_among_ten_times_the_vectors():
 
 def test_a_vector_is_shuffled_about_as_often_in_a_label_ten_times_as_large(spark):
     search = CollisionSearch(block_rows=128)
+    small, large = (tile_sizes(spark, random_units(n), search) for n in (1_600, 16_000))
+    few, many = sum(small) / 1_600, sum(large) / 16_000
+    assert many < 1.5 * few and many < 18
+    assert max(large) <= 2.5 * search.block_rows
 
-    def copies_and_largest_tile(n_vectors: int) -> tuple[float, int]:
-        distinct = of_one_label(spark, random_units(n_vectors)).withColumns(
-            {"node": F.col("vec_id"), "n_copies": F.lit(1), "n_dimensions": F.lit(64)}
-        )
-        tiles = deal_to_tiles(distinct, search).groupBy("band", "cell", "low", "high").count()
-        return tiles.agg(F.sum("count") / n_vectors, F.max("count")).first()
 
-    (few, _), (many, largest) = copies_and_largest_tile(1_600), copies_and_largest_tile(16_000)
-    assert many < 1.5 * few and many < 18
-    assert largest <= 2.5 * search.block_rows
+def test_a_label_crowded_with_near_copies_is_spread_over_many_tiles(spark):
+    vectors, search = random_units(3_000), CollisionSearch(tile_pairs=50_000)
+    assert tile_sizes(spark, vectors, search) == [3_000]
+    vectors[:1_000] = vectors[-1] + vectors[:1_000] / 100
+    assert len(tile_sizes(spark, vectors, search)) >= 10
 
 
 def test_pairs_planted_at_the_threshold_are_found_across_many_cells(spark):

@@ -10,7 +10,8 @@ count is calibrated to the chance that a close pair stays together. A window the
 many strangers at any size, and only the ranks inside it are visited.
 
 Tasks search tiles of bounded size, and emit no row per pair. A group too large for a few tiles is
-dealt to cells by further hyperplanes, in as many independent *bands* as the recall needs.
+dealt to cells by further hyperplanes, in as many independent *bands* as the recall needs. All links
+among near copies must be counted, so a cell that holds many is split into smaller tiles.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ MAX_BANDS = 256
 # The most numbers in the vectors of one block.
 MAX_BLOCK_NUMBERS = 1 << 22
 
+# Strangers hardly ever agree on this many cuts, but near copies often do.
+_SIGNATURE_CUTS = 16
 # Of the pairs that the recall allows to be missed, bands may part this share, and counts the rest.
 _BANDS_SHARE_OF_MISSES = 0.1
 # Stretches are laid end to end this far apart. A unit vector's projection has a deviation of 1.
@@ -58,8 +61,8 @@ class CollisionSearch:
 
     `recall` is the chance of finding a pair right at `min_cosine`, in a table of any size; closer
     pairs are safer still. A window reaches `window_deviations` times that pair's distance to either
-    side. A tile pairs two blocks of about `block_rows` vectors, and a group of over `max_blocks`
-    blocks is dealt to cells.
+    side. A tile pairs two blocks of about `block_rows` vectors, or fewer if it would hold over
+    `tile_pairs` pairs that look alike. A group of over `max_blocks` blocks is dealt to cells.
     """
 
     min_cosine: float = 0.98
@@ -67,6 +70,7 @@ class CollisionSearch:
     n_projections: int = 96
     window_deviations: float = 3.0
     block_rows: int = 1 << 15
+    tile_pairs: int = 1 << 22
     max_blocks: int = 12
     seed: int = 0
 
@@ -77,6 +81,8 @@ class CollisionSearch:
             raise SettingsError(
                 "a block takes 1 to 65536 rows, and there may be 1 to 255 projections"
             )
+        if self.tile_pairs < 1:
+            raise SettingsError("a tile must take at least one pair")
         if self.min_collisions(0) < 1:
             raise SettingsError(f"{self.n_projections} projections cannot reach the recall")
 
@@ -118,6 +124,11 @@ class CollisionSearch:
         shape = n_cuts, units.shape[1], self.bands_by_cuts[n_cuts]
         return _sides(units, np.random.default_rng([self.seed, 1]).standard_normal(shape))
 
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """A number per unit vector that its near copies tend to share."""
+        shape = _SIGNATURE_CUTS, units.shape[1], 1
+        return _sides(units, np.random.default_rng([self.seed, 2]).standard_normal(shape))[:, 0]
+
     def _chance_uncut(self, n_cuts: int) -> float:
         """The chance that none of some random hyperplanes parts a pair at `min_cosine`."""
         return (1 - math.acos(self.min_cosine) / math.pi) ** n_cuts
@@ -173,17 +184,25 @@ def _has_direction(vector: str) -> Column:
 def deal_to_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     """The rows to shuffle: each `node` once for every tile (`low`, `high`) that holds its block.
 
-    A cell that fits a tile is one block, so its vectors are sent only once.
+    A cell that fits a tile is one block, so its vectors are sent only once. Signatures only tell
+    how crowded a cell is; they keep no pair from meeting.
     """
     placed, n_blocks = _in_cells(distinct, search), F.ceil(_n_blocks(search))
-    sizes = placed.groupBy(*_CELL).count()
-    sizes = sizes.select(*_CELL, F.when(n_blocks > 2, n_blocks).otherwise(1).alias("n_blocks"))
+    for_rows = F.when(n_blocks > 2, n_blocks).otherwise(1)
+    for_pairs = F.ceil(F.sqrt(F.col("n_pairs") / search.tile_pairs))
+    sizes = (
+        placed.groupBy(*_CELL, "signature")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("count"), F.sum(F.pow("count", 2)).alias("n_pairs"))
+        .select(*_CELL, F.greatest(for_rows, for_pairs).alias("n_blocks"))
+    )
     return (
         placed.join(as_lookup(sizes), _CELL)
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
+        .drop("other", "n_blocks", "signature")
     )
 
 
@@ -194,7 +213,7 @@ def _n_blocks(search: CollisionSearch) -> Column:
 
 
 def _in_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Every vector once per `band`, with its `cell` there and its `earlier_cells`.
+    """Every vector once per `band`, with its `cell` there, `earlier_cells` and `signature`.
 
     A group that needs no cut has a single band and cell.
     """
@@ -206,12 +225,16 @@ def _in_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     def find_cells(vectors: pa.Array, cuts: pa.Array) -> pa.Array:
         return _cells(search, vectors, cuts.to_numpy())
 
+    def find_signatures(vectors: pa.Array) -> pa.Array:
+        return _signatures(search, vectors)
+
     return (
         distinct.join(groups, _GROUP)
+        .withColumn("signature", F.arrow_udf(find_signatures, "int")("embedding"))
         .withColumn("cells", F.arrow_udf(find_cells, "array<int>")("embedding", "n_cuts"))
         .select("*", F.posexplode_outer("cells").alias("band", "cell"))
         .withColumn("earlier_cells", F.slice("cells", 1, F.col("band")))
-        .select(*_CELL, "node", "embedding", "n_copies", "earlier_cells")
+        .select(*_CELL, "node", "embedding", "n_copies", "earlier_cells", "signature")
     )
 
 
@@ -226,6 +249,13 @@ def _cells(search: CollisionSearch, vectors: pa.Array, n_cuts: np.ndarray) -> pa
     return pa.ListArray.from_arrays(starts, cells)
 
 
+def _signatures(search: CollisionSearch, vectors: pa.Array) -> pa.Array:
+    lengths, signatures = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors), np.int32)
+    for length in np.unique(lengths):
+        signatures[lengths == length] = search.signatures(_units(vectors.filter(lengths == length)))
+    return pa.array(signatures)
+
+
 def _sides(units: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """A bit per cut for the side that a vector lies on; a cut has a hyperplane in each column."""
     sides = np.zeros((len(units), cuts.shape[2]), np.int32)
