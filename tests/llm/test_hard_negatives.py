@@ -130,6 +130,21 @@ def test_tree_finds_the_best_rows_of_any_window(seed, n_dimensions, extent, coun
     assert list(zip(*found)) == expected
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.integers(0, 10**6), st.sampled_from([1, 4, 300, 10**8]))
+def test_windows_of_one_query_share_its_scores_and_find_the_same_rows(seed, extent):
+    random = np.random.default_rng(seed)
+    vectors, queries = (random.integers(-extent, extent + 1, (n, 6)) for n in (300, 12))
+    owner = np.repeat(np.arange(len(queries)), random.integers(0, 8, len(queries)))
+    ends = (queries @ vectors.T)[owner[:, None], random.integers(0, 300, (len(owner), 2))]
+    low, high = np.sort(ends, axis=1).T
+    tree = gnat.Tree(vectors, 3, 5)
+    shared = tree.search(gnat.Windows(queries, low, high, owner), 3, admit_all)
+    assert tree.n_scored <= len(queries) * len(vectors)
+    apart = tree.search(gnat.Windows(queries[owner], low, high), 3, admit_all)
+    assert list(zip(*shared)) == list(zip(*apart))
+
+
 @pytest.mark.parametrize("window", [(0.9, 1.1), (-1.1, -0.9)], ids=["too far", "too near"])
 def test_both_edges_of_an_annulus_rule_out_subtrees(window):
     vectors = np.floor(256 * clusters(6000, 0.05, n_dimensions=64)).astype(np.int64)

@@ -52,12 +52,30 @@ def far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
 
 
 class Windows:
-    """Query vectors, each looking for the scores from `low` to `high`, both included."""
-
-    def __init__(self, vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+    """Ranges of scores from `low` to `high`, both included, that some query vectors look for.
+
+    `owner` is the query of each window, in rising order; without it, every query has one window.
+    The windows of one query share its distances and scores.
+    """
+
+    def __init__(
+        self,
+        vectors: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        owner: np.ndarray | None = None,
+    ) -> None:
         self.vectors, self.low, self.high = vectors, low.copy(), high
         self.centres = np.column_stack([vectors, np.zeros(len(vectors))])
-        self._squared_lengths = squared_lengths(vectors)
+        self.owner = np.arange(len(vectors)) if owner is None else owner
+        self._squared_lengths = squared_lengths(vectors)[self.owner]
+        self.squared_radius = self._squared_lengths.max(initial=0)
+
+    def queries_of(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct queries of some windows in rising order, and each window's place there."""
+        owners = self.owner[which]
+        is_first = np.diff(owners, prepend=-1) != 0
+        return owners[is_first], np.cumsum(is_first) - 1
 
     def meet(
         self, which: np.ndarray, near: np.ndarray, far: np.ndarray, squared_radius: float
@@ -129,23 +147,27 @@ class Tree:
             asking = asking[windows.meet(asking, near, far, self._squared_radius)]
             if len(asking) == 0:
                 continue
+            queries, own = windows.queries_of(asking)
             if node.split:
-                ranges = zip(node.children, *node.split.ranges_from(windows.centres[asking]))
-                pending += [(child, asking, near, far) for child, near, far in ranges]
+                ranges = zip(node.children, *node.split.ranges_from(windows.centres[queries]))
+                pending += [(child, asking, near[own], far[own]) for child, near, far in ranges]
                 continue
             # Equal vectors cannot be split, so a leaf may be long.
             for first in range(0, len(node.members), self._leaf_rows):
                 rows = node.members[first : first + self._leaf_rows]
-                best.offer(asking, rows, self._scores(windows, asking, rows), admits(asking, rows))
+                scores = self._scores(windows, queries, rows)
+                is_reached = scores.max(axis=0).astype(np.int64)[own] >= windows.low[asking]
+                if len(reached := asking[is_reached]):
+                    own_scores = scores.T[own[is_reached]].astype(np.int64)
+                    best.offer(reached, rows, own_scores, admits(reached, rows))
         return best.found()
 
-    def _scores(self, windows: Windows, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Exact inner products; doubles are much faster, as long as they hold every sum."""
-        self.n_scored += len(asking) * len(rows)
-        queries, members = windows.vectors[asking], self._vectors[rows]
-        if np.sqrt(squared_lengths(queries).max() * self._squared_radius) >= _EXACT_IN_DOUBLES:
-            return queries @ members.T
-        return (queries.astype(np.float64) @ members.T.astype(np.float64)).astype(np.int64)
+    def _scores(self, windows: Windows, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact inner products by row and query; doubles are much faster if they hold every sum."""
+        self.n_scored += len(queries) * len(rows)
+        if np.sqrt(windows.squared_radius * self._squared_radius) >= _EXACT_IN_DOUBLES:
+            return self._vectors[rows] @ windows.vectors[queries].T
+        return self._vectors[rows].astype(np.float64) @ windows.centres[queries, :-1].T
 
 
 def _divide(node: _Node, points: np.ndarray, count: int, random: np.random.Generator) -> None:

@@ -163,11 +163,11 @@ class _Space:
     def lifted(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return gnat.lift(self.matrix(vectors), self.squared_radius)
 
-    def windows(self, vectors: pa.Array, windows: pa.Array) -> tuple[gnat.Windows, np.ndarray]:
-        """All windows of some anchors, and the anchor that each belongs to."""
+    def windows(self, vectors: pa.Array, windows: pa.Array) -> gnat.Windows:
+        """All windows of some anchors."""
         owner, flat = pc.list_parent_indices(windows).to_numpy(), windows.flatten()
         low, high = (flat.field(end).to_numpy() for end in ("low", "high"))
-        return gnat.Windows(self.matrix(vectors)[owner], low, high), owner
+        return gnat.Windows(self.matrix(vectors), low, high, owner)
 
 
 @dataclass(frozen=True)
@@ -233,11 +233,11 @@ class _Index:
 
         @F.arrow_udf("array<int>")
         def reachable(vectors: pa.Array, all_windows: pa.Array) -> pa.Array:
-            windows, owner = space.windows(vectors, all_windows)
-            ranges = root.ranges_from(windows.centres)
-            is_met = windows.meet(np.arange(len(owner)), *ranges, space.squared_radius)
+            windows = space.windows(vectors, all_windows)
+            ranges = (ends[:, windows.owner] for ends in root.ranges_from(windows.centres))
+            is_met = windows.meet(np.arange(len(windows.owner)), *ranges, space.squared_radius)
             is_visited = np.zeros((len(vectors), len(is_met)), bool)
-            np.logical_or.at(is_visited, owner, is_met.T)
+            np.logical_or.at(is_visited, windows.owner, is_met.T)
             subtrees = np.nonzero(is_visited)[1].astype(np.int32)
             return pa.ListArray.from_arrays(bounds_of(is_visited.sum(axis=1)), subtrees)
 
@@ -289,7 +289,8 @@ def _search_tile(
     """Grow the tree of one block of rows, and search it for one batch of anchors."""
     block = block.sort_by("vec_id") if len(batch) else block[:0]
     all_windows = batch["windows"].combine_chunks()
-    windows, owner = space.windows(batch["vector"], all_windows)
+    windows = space.windows(batch["vector"], all_windows)
+    owner = windows.owner
     row_ids, anchor_ids = block["vec_id"].to_numpy(), batch["anchor_id"].to_numpy()[owner]
     row_labels, anchor_labels = (
         pc.index_in(side["label"], block["label"].unique()).fill_null(-1).to_numpy()
