@@ -35,7 +35,7 @@ from wattshed.sources.csv_folder import CsvFolder, write_files
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import scratch_folders
 from wattshed.sources.store import Store
-from wattshed.streaming import electricity, sessions, weather
+from wattshed.streaming import electricity, extracts, sessions, weather
 
 logger = logging.getLogger("wattshed")
 
@@ -116,23 +116,34 @@ def _build(options: Namespace, settings: Settings) -> None:
         build_with_history(root, data).describe().show()
 
 
-def _build_from_csv(options: Namespace, settings: Settings) -> None:
-    """Rebuild the load and generation facts straight from a folder of CSV extracts."""
+def _areas_of_extracts(options: Namespace) -> DataFrame:
+    """The table of areas, or the one area that the options describe."""
     spark, area_id = _spark(), options.area
     if bool(options.input) == bool(options.regions) or (options.regions and area_id is None):
         raise SettingsError("name the areas either by --input, or by --area and --regions")
+    if options.input:
+        return Feeds(spark, options.input).read("areas")
+    regions = dict(zip(["coverage_region", "zoom_region"], options.regions))
+    return literal_rows(spark, [regions]).withColumn("area_id", F.lit(area_id).cast("long"))
+
+
+def _build_from_csv(options: Namespace, settings: Settings) -> None:
+    """Rebuild the load and generation facts straight from a folder of CSV extracts."""
+    spark, area_id, areas = _spark(), options.area, _areas_of_extracts(options)
     files, home = CsvFolder(spark, options.extracts, area_id), Home(options.home)
-    if options.regions:
-        regions = dict(zip(["coverage_region", "zoom_region"], options.regions))
-        areas = literal_rows(spark, [regions]).withColumn("area_id", F.lit(area_id).cast("long"))
-    else:
-        areas = Feeds(spark, options.input).read("areas")
     series = read_series_files(spark, [options.weather], area_id) if options.weather else None
     built = build_from_folder(files, areas, home, settings, options.strict, series)
     built.warehouse.describe().show()
     _deliver(built.faults, options.output)
 
 
+def _stream_csv(options: Namespace, settings: Settings) -> None:
+    """Start or resume keeping live series from the CSV extracts that arrive in a folder."""
+    areas, files = _areas_of_extracts(options), CsvFolder(_spark(), options.extracts, options.area)
+    job = extracts.extract_job(files, areas, settings)
+    job.start(Home(options.home).live("extracts"), options.every).awaitTermination()
+
+
 def _unpack(options: Namespace, settings: Settings) -> None:
     """Write the landed extracts to a new folder, as the files that they were downloaded as."""
     landed = Store(_spark(), Home(options.home).series).read(series_ingest.BODIES)
@@ -164,7 +175,7 @@ def _backfill(options: Namespace, settings: Settings) -> None:
 
 def _repair(options: Namespace, settings: Settings) -> None:
     """Restore the warehouse's damaged months from its history, and list the replaced folders."""
-    for path in repair_warehouse(_spark(), Home(options.home).warehouse):
+    for path in repair_warehouse(_spark(), Home(options.home).warehouse, options.deep):
         print(path)
 
 
@@ -205,7 +216,7 @@ def _verify(options: Namespace, settings: Settings) -> None:
     """Fail if a store or publication has a file removed, added or resized, or a report edited."""
     store = Store(_spark(), options.store)
     if store.version:
-        damaged = store.damaged() + altered_folders(store)
+        damaged = store.damaged(options.deep) + altered_folders(store)
     else:
         damaged = publication.damaged(store.spark, options.store)
     if damaged:
@@ -296,6 +307,7 @@ _ARGUMENTS = {
     "--areas": {"type": int, "nargs": "+", "metavar": "AREA_ID", "help": "read only these areas"},
     "scenarios": {"nargs": "+", "metavar": "scenario", "help": "settings file"},
     "--strict": {"action": "store_true", "help": "fail on a fault in the input before using it"},
+    "--deep": {"action": "store_true", "help": "read all Parquet pages against their checksums"},
     "--no-history": {"action": "store_true", "help": "store less; no merge can follow"},
     "--allow-removal": {"action": "store_true", "help": "drop stored rows that the input lacks"},
     "--settings": {"help": "TOML file with the period, time zone and thresholds"},
@@ -320,23 +332,25 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     of_files, of_part = ("--extracts", "--area", "--lenient"), ("--from", "--to", "--areas")
-    beside_files = ("--input", "--area", "--regions", "--weather")
+    of_areas = ("--input", "--area", "--regions")
+    beside_files = (*of_areas, "--weather")
     command("settings", _show_settings)
     command("refresh", _refresh, "input", "home", "--stage", "--force", "--strict", *of_files)
     command("build", _build, "input", "home", "--strict", "--no-history")
     command("build-csv", _build_from_csv, "extracts", "home", *beside_files, "--strict", "--output")
+    command("stream-csv", _stream_csv, "extracts", "home", *of_areas, "--every")
     command("unpack", _unpack, "home", "extracts")
     command("merge", _merge, "input", "home", "--since", "--output")
     command("update", _update, "input", "home", "--since", "--output")
     command("reconcile", _reconcile, "input", "home", "--output", *of_part)
     command("backfill", _backfill, "input", "home", "--allow-removal", "--output", *of_part)
-    command("repair", _repair, "home")
+    command("repair", _repair, "home", "--deep")
     command("export", _export, "home", "--output")
     command("publish", _publish, "home", "destination")
     command("locations", _list_locations, "destination")
     command("superseded", _list_superseded, "store")
     command("scratch", _list_scratch, "before")
-    command("verify", _verify, "store")
+    command("verify", _verify, "store", "--deep")
     command("compare", _compare, "input", "home", "scenarios", "--output")
     command("scan", _scan, "table", "home", "--output", *of_part)
     command("sql", _sql, "file", "home", "--param", "--output", *of_part)

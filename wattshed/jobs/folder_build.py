@@ -57,15 +57,20 @@ def build_from_folder(
     if strict:
         (path,) = store.locations(FILE_FAULTS)
         fail_on_listed(faults.drop("raw_line"), path, "faults in the files")
-    # Files tell no time of fetching, so their names alone decide between versions.
-    undated = parsed.withColumn("fetched_at", F.lit(None).cast("timestamp"))
-    admitted = admit(as_readings(undated, ["file_name", "path"]), areas, settings.local_bounds)
+    admitted = admitted_lines(parsed, areas, settings)
     facts = {"fact_load": load_fact(admitted), "fact_generation": generation_fact(admitted, areas)}
     n_buckets = buckets_for(extracts.n_bytes())
     built = build_warehouse(home.warehouse, others | facts, areas, settings, n_buckets)
     return FolderBuild(built, faults)
 
 
+def admitted_lines(parsed: DataFrame, areas: DataFrame, settings: Settings) -> DataFrame:
+    """The lines of parsed files that cleaning may use, as readings."""
+    # Files tell no time of fetching, so their names alone decide between versions.
+    undated = parsed.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    return admit(as_readings(undated, ["file_name", "path"]), areas, settings.local_bounds)
+
+
 def file_faults(parsed: DataFrame, areas: DataFrame) -> DataFrame:
     """The files and lines of a parsed folder that cannot be used; a whole file has `line_no` 0.
 

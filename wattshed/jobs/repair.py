@@ -16,15 +16,16 @@ from wattshed.settings import Settings
 from wattshed.sources.store import Store, Table
 
 
-def repair_warehouse(spark: SparkSession, root: str) -> list[str]:
+def repair_warehouse(spark: SparkSession, root: str, deep: bool = False) -> list[str]:
     """Write anew each dimension, and month of a fact, in which a file was lost or changed in size.
 
     Other months are not opened, unless a dimension needs their keys. The rows come out as they
     were, so exports stay valid. It fails, and changes nothing, if anything that cannot be derived
-    is damaged. Returns the folders that were replaced.
+    is damaged. A `deep` repair first reads all files, and so finds corrupt ones of the right size
+    too. Returns the folders that were replaced.
     """
     store = Store(spark, root)
-    setup, damaged = _StoredSetup(store, Warehouse(spark, root).settings), store.damaged()
+    setup, damaged = _StoredSetup(store, Warehouse(spark, root).settings), store.damaged(deep)
     if not damaged:
         return []
     facts = facts_with_history(store)
@@ -33,20 +34,22 @@ def repair_warehouse(spark: SparkSession, root: str) -> list[str]:
         raise MissingInputError(f"nothing that is stored can restore {lost}; build it again")
 
     def restore(fact: str) -> list[str]:
-        if months := _damaged_months(store, TABLES[fact]):
+        if months := _damaged_parts(store, TABLES[fact], damaged):
             rows = derive_fact(setup, fact, store.read(HISTORY[fact], months))
             store.overwrite(TABLES[fact], FACTS[fact].conform(rows), months)
         return months
 
     restored = run_together(spark, {fact: partial(restore, fact) for fact in FACTS})
-    has_dimensions = all(store.is_intact(TABLES[name]) for name in DIMENSIONS)
+    has_dimensions = not any(_damaged_parts(store, TABLES[name], damaged) for name in DIMENSIONS)
     stage_dimensions(store, setup.settings.time_zone, restored if has_dimensions else None)
     store.commit()
     return damaged
 
 
-def _damaged_months(store: Store, table: Table) -> list[str]:
-    return [month for month in store.partitions(table) if not store.is_intact(table, [month])]
+def _damaged_parts(store: Store, table: Table, damaged: list[str]) -> list[str]:
+    """The labels of the table's partitions that hold one of the damaged folders."""
+    labels = store.partitions(table)
+    return [label for label in labels if set(store.locations(table, [label])) & set(damaged)]
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,8 @@ from wattshed.schemas import FACTS
 from wattshed.settings import DEFAULTS, Settings
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import fresh_folder
+from wattshed.sources.scrub import scrub_files
+from wattshed.sources.store import PARTITION_COLUMN, Store
 
 STANDARD_SCENARIOS = ("standard", "top5", "two_years_utc")
 
@@ -61,6 +63,22 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return _build(Dataset(spark, data_dir, settings), new_home(spark)).describe()
 
 
+def scrub_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per stored fact and month: the rows that its files declare, and those on sound pages."""
+    home = new_home(spark)
+    _build(Dataset(spark, data_dir, settings), home)
+    store = Store(spark, home.warehouse)
+    month = F.regexp_extract("file", f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1).cast("date")
+
+    def scrubbed(fact: str) -> DataFrame:
+        table = warehouse.TABLES[fact]
+        of_files = scrub_files(spark, store.locations(table), store.read(table).schema)
+        return of_files.withColumns({"table_name": F.lit(fact), "month_start": month})
+
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "n_sound"))
+    return union_all(map(scrubbed, FACTS)).groupBy("table_name", "month_start").agg(*totals)
+
+
 def scan_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the warehouse and read the coverage view from its stored facts."""
     return _build(Dataset(spark, data_dir, settings), new_home(spark)).coverage()

@@ -43,6 +43,7 @@ class CsvFolder:
     spark: SparkSession
     path: str
     area_id: int | None = None
+    max_files_per_batch: int = 1000
 
     def __post_init__(self) -> None:
         if not self._folder.exists(".") or self._folder.is_file("."):
@@ -64,17 +65,29 @@ class CsvFolder:
         The files are read once, here, so a later download cannot change the result.
         """
         texts = self._reader().text(self._pattern, lineSep="\n")
-        lines = scratch_table(
-            texts.select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_size").alias("n_bytes"),
-                F.col("_metadata.file_block_start").alias("split"),
-                # This counts up by one within a split, as a task reads it in order.
-                F.monotonically_increasing_id().alias("row"),
-                F.col("value").alias("line"),
-            ),
-            "lines",
+        return self._parse(_located(texts), lenient, texts.inputFiles())
+
+    def stream(self) -> DataFrame:
+        """The lines of the files as they arrive, for `parse_batch`; a batch holds whole files.
+
+        A path is read once, so a file must be complete when it gets its name. Download it under
+        one that begins with `_` or `.`, and rename it then.
+        """
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=self.max_files_per_batch,
+            # By default Spark skips a file dated over a week before the newest one it has seen.
+            maxFileAge="36500d",
         )
+        return _located(reader.text(self._pattern, lineSep="\n"))
+
+    def parse_batch(self, batch: DataFrame, lenient: bool = False) -> DataFrame:
+        """`parse` for one unchanged batch of `stream`, in which files of no bytes do not appear."""
+        return self._parse(batch, lenient, uris=[])
+
+    def _parse(self, located: DataFrame, lenient: bool, uris: list[str]) -> DataFrame:
+        # This counts up by one within a split, as a task reads it in order.
+        lines = scratch_table(located.withColumn("row", F.monotonically_increasing_id()), "lines")
         splits = checkpoint(self._described(_splits(lines, lenient)))
         readable = as_lookup(splits.where(F.col("status") == "ok").drop("n_bytes"))
         line_no, line = F.col("row") + F.col("line_offset"), F.make_valid_utf8("line")
@@ -86,7 +99,7 @@ class CsvFolder:
             }
         )
         unreadable = splits.where((F.col("status") != "ok") & (F.col("split") == 0))
-        others = unreadable.select(*FILE, "status").unionByName(self._without_lines(texts, splits))
+        others = unreadable.select(*FILE, "status").unionByName(self._without_lines(uris, splits))
         return series_csv.parse_lines(numbered, FILE, lenient).unionByName(
             others.withColumn("line_no", F.lit(1)), allowMissingColumns=True
         )
@@ -142,13 +155,23 @@ class CsvFolder:
         status = F.when(_is_misplaced(), "misplaced").otherwise(F.col("status"))
         return self._placed(files).withColumn("status", status)
 
-    def _without_lines(self, texts: DataFrame, splits: DataFrame) -> DataFrame:
+    def _without_lines(self, uris: list[str], splits: DataFrame) -> DataFrame:
         """The empty files, which only Spark's listing of the folder knows of."""
-        listed = pa.table({"uri": pa.array(texts.inputFiles(), pa.string())})
+        listed = pa.table({"uri": pa.array(uris, pa.string())})
         files = self.spark.createDataFrame(listed).withColumn("status", F.lit("empty"))
         return self._described(files).join(splits, "path", "left_anti").select(*FILE, "status")
 
 
+def _located(texts: DataFrame) -> DataFrame:
+    """Each `line` of a text source with its file, and the split of it that holds the line."""
+    return texts.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("n_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+
+
 def _is_misplaced() -> Column:
     return F.col("area_id").isNull() | F.col("kind").isNull()
 

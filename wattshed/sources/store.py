@@ -30,6 +30,7 @@ from wattshed.session import run_together
 from wattshed.sources.buckets import Buckets
 from wattshed.sources.folders import DATA_FILES, Folder
 from wattshed.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from wattshed.sources.scrub import corrupt_folders
 
 PARTITION_COLUMN = "part"
 
@@ -125,10 +126,20 @@ class Store:
         """Whether the table was written, and no file of it was removed, added or resized since."""
         return self.has(table) and all(map(self._is_as_written, self._parts_of(table, partitions)))
 
-    def damaged(self) -> list[str]:
-        """The current folders of any table whose files differ in number or size from before."""
-        parts = sorted(itertools.chain(*self._parts.values()), key=lambda part: part.subfolder)
-        return [self._path_of(part) for part in parts if not self._is_as_written(part)]
+    def damaged(self, deep: bool = False) -> list[str]:
+        """The current folders of any table whose files differ in number or size from before.
+
+        A `deep` check also reads all Parquet files, and adds the folders where one is corrupt.
+        """
+        parts = itertools.chain(*self._parts.values())
+        resized = {self._path_of(part) for part in parts if not self._is_as_written(part)}
+
+        def corrupt(table: Table) -> list[str]:
+            others = [path for path in self.locations(table) if path not in resized]
+            return corrupt_folders(self.spark, others, self._schema_of(table))
+
+        scrubs = {name: partial(corrupt, Table(name)) for name in self._parts if deep}
+        return sorted(resized.union(*run_together(self.spark, scrubs).values()))
 
     def n_bytes(self, table: Table) -> int:
         """The size of the table's current files."""
