@@ -20,6 +20,7 @@ from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import Store
 
 JULY = "date_local BETWEEN '2024-07-01' AND '2024-07-31'"
+UTC_JULY = "datetime_utc >= '2024-07-01T00:00:00Z' AND datetime_utc < '2024-08-01T00:00:00Z'"
 
 
 @pytest.fixture(scope="module")
@@ -44,14 +45,18 @@ def warehouse(spark, home) -> Warehouse:
     return Warehouse(spark, home.warehouse)
 
 
-@pytest.fixture(scope="module")
-def only_july_readable(spark, home, tmp_path_factory) -> Warehouse:
+def readable_only_in(months: str, home: Home, folder: Path) -> str:
     """A copy in which the files of all other months are corrupted on purpose."""
-    copy = shutil.copytree(home.warehouse, tmp_path_factory.mktemp("copy") / "warehouse")
+    copy = shutil.copytree(home.warehouse, folder / "warehouse")
     for file in copy.glob("fact_*/*/*/part-*"):
-        if file.parent.name != "part=2024-07-01":
+        if not file.parent.match(f"part={months}-01"):
             file.write_bytes(bytes(file.stat().st_size))
-    return Warehouse(spark, str(copy))
+    return str(copy)
+
+
+@pytest.fixture(scope="module")
+def only_july_readable(spark, home, tmp_path_factory) -> Warehouse:
+    return Warehouse(spark, readable_only_in("2024-07", home, tmp_path_factory.mktemp("copy")))
 
 
 def test_chosen_days_become_partition_filters_and_pushed_filters(only_july_readable, view):
@@ -65,7 +70,7 @@ def test_chosen_days_become_partition_filters_and_pushed_filters(only_july_reada
     "condition",
     [
         JULY,
-        "datetime_utc >= '2024-07-01T00:00:00Z' AND datetime_utc < '2024-08-01T00:00:00Z'",
+        UTC_JULY,
         "season = 'summer' AND hour = 12",
     ],
 )
@@ -75,6 +80,29 @@ def test_plain_sql_filter_opens_no_other_month(only_july_readable, view, conditi
     assert_same_rows(rows, view.where(condition))
 
 
+@pytest.mark.parametrize(
+    ("name", "condition", "months"),
+    [
+        ("weather_hourly", "season = 'summer'", "*-0[678]"),
+        ("weather_hourly", UTC_JULY, "2024-07"),
+        ("source_pairs", UTC_JULY, "2024-07"),
+    ],
+)
+def test_regional_views_open_no_other_month(data, home, tmp_path, name, condition, months):
+    partly_readable = Warehouse(data.spark, readable_only_in(months, home, tmp_path))
+    rows = partly_readable.run_report("part", f"SELECT * FROM {name} WHERE {condition}")
+    assert not rows.isEmpty()
+    assert_same_rows(rows, getattr(data, name)().where(condition))
+
+
+def test_filter_on_a_join_of_two_facts_prunes_both(only_july_readable, data):
+    joined = "fact_load JOIN fact_weather USING (area_id, datetime_utc)"
+    rows = only_july_readable.run_report("july", f"SELECT load_mw FROM {joined} WHERE {UTC_JULY}")
+    expected = data.load().join(data.weather(), ["area_id", "datetime_utc"]).where(UTC_JULY)
+    assert not rows.isEmpty()
+    assert_same_rows(rows, expected.select("load_mw"))
+
+
 def test_filter_on_a_fact_opens_no_other_month(only_july_readable, data):
     in_july = F.col("datetime_utc").between(utc("2024-07-01T00:00:00"), utc("2024-07-31T00:00:00"))
     load = only_july_readable.table("fact_load")

@@ -68,10 +68,10 @@ def covered(view: DataFrame) -> DataFrame:
     return view.where(F.col("coverage_ratio").isNotNull())
 
 
-def source_pairs(parts: DataFrame) -> DataFrame:
+def source_pairs(parts: DataFrame, keys: Sequence[str] = INSTANT) -> DataFrame:
     """Solar and wind of one region at the instants for which both have a row."""
-    both = side_by_side(parts).where(F.col("has_solar") & F.col("has_wind"))
-    return both.select(*INSTANT, "solar_mw", "wind_mw")
+    both = side_by_side(parts, keys).where(F.col("has_solar") & F.col("has_wind"))
+    return both.select(*keys, "solar_mw", "wind_mw")
 
 
 def resample_hourly(generation: DataFrame) -> DataFrame:
@@ -84,11 +84,14 @@ def resample_hourly(generation: DataFrame) -> DataFrame:
     )
 
 
-def hourly_output(parts: DataFrame) -> DataFrame:
-    """One region's mean solar and wind per UTC hour: summed per instant first, then averaged."""
+def hourly_output(parts: DataFrame, *kept: str) -> DataFrame:
+    """One region's mean solar and wind per UTC hour: summed per instant first, then averaged.
+
+    `kept` may name columns that follow from the area and hour.
+    """
     return (
-        side_by_side(parts)
-        .groupBy("area_id", slot_start("datetime_utc", HOUR).alias("datetime_utc"))
+        side_by_side(parts, [*INSTANT, *kept])
+        .groupBy("area_id", slot_start("datetime_utc", HOUR).alias("datetime_utc"), *kept)
         .agg(
             F.avg("solar_mw").alias("solar_mw"),
             F.avg("wind_mw").alias("wind_mw"),
@@ -102,11 +105,14 @@ def weather_hourly(zoom_weather: DataFrame, zoom_parts: DataFrame, time_zone: st
 
     An hour without a row for the weather or for either source is dropped; null values stay.
     """
-    return zoom_weather.join(hourly_output(zoom_parts).where("has_both"), list(INSTANT)).select(
-        *INSTANT,
-        local_season("datetime_utc", time_zone).alias("season"),
-        "solar_mw",
-        "wind_mw",
-        "ssrd_w_m2",
-        "wind_speed_ms",
+    weather = zoom_weather.withColumn("season", local_season("datetime_utc", time_zone))
+    return weather_beside_output(weather, hourly_output(zoom_parts))
+
+
+def weather_beside_output(
+    weather: DataFrame, output: DataFrame, keys: Sequence[str] = INSTANT
+) -> DataFrame:
+    """`weather_hourly` from weather that has its `season`, and the result of `hourly_output`."""
+    return weather.join(output.where("has_both"), list(keys)).select(
+        *INSTANT, "season", "solar_mw", "wind_mw", "ssrd_w_m2", "wind_speed_ms"
     )

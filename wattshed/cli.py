@@ -24,7 +24,7 @@ from wattshed.jobs.refresh import STAGES, Home, Refresh
 from wattshed.jobs.repair import repair_warehouse
 from wattshed.jobs.scenarios import compare_scenarios, read_scenarios
 from wattshed.jobs.update import update
-from wattshed.jobs.warehouse import COVERAGE_VIEW, TABLES, Warehouse, build_from_dataset
+from wattshed.jobs.warehouse import TABLES, VIEWS, Warehouse, build_from_dataset
 from wattshed.jobs.weather_ingest import read_series_files
 from wattshed.operators.columns import literal_rows
 from wattshed.plans.catalog import QUERIES
@@ -230,9 +230,8 @@ def _compare(options: Namespace, settings: Settings) -> None:
 
 
 def _scan(options: Namespace, settings: Settings) -> None:
-    """Read a table or the coverage view, opening only the months that are asked for."""
-    part, name = _part_of(_warehouse(options, settings), options), options.table
-    _deliver(part.coverage() if name == COVERAGE_VIEW else part.table(name), options.output)
+    """Read a table or view, opening only the months that are asked for."""
+    _deliver(_part_of(_warehouse(options, settings), options).table(options.table), options.output)
 
 
 def _sql(options: Namespace, settings: Settings) -> None:
@@ -293,7 +292,7 @@ _ARGUMENTS = {
     "file": {"help": "file with one SELECT"},
     "destination": {"help": "folder of the publication"},
     "store": {"help": "folder of a publication or of one store, such as HOME/warehouse"},
-    "table": {"choices": (*TABLES, COVERAGE_VIEW)},
+    "table": {"choices": (*TABLES, *VIEWS)},
     "before": {"type": _instant, "help": "an instant since which no earlier run is still going"},
     "extracts": {"help": "folder of CSV files, as AREA_ID/KIND/NAME"},
     "--extracts": {"help": "land this folder of CSV files instead of the table series_files"},

@@ -35,8 +35,6 @@ from wattshed.sources.feeds import Feeds
 from wattshed.sources.folders import checkpoint
 from wattshed.sources.store import PARTITION_COLUMN, Store, Table
 
-COVERAGE_VIEW = "coverage_view"
-
 TABLES = {
     **{name: Table(name) for name in DIMENSIONS},
     **{
@@ -145,7 +143,7 @@ class Warehouse:
     """Read-only access to the warehouse as it stood when opened, or to a part of it.
 
     `between` and `of_areas` narrow all tables and views at once. A plain filter prunes months too:
-    one on `datetime_utc` of a fact, or on that or any calendar column of the coverage view.
+    one on `datetime_utc` of a fact, or on that or any calendar column of a view.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -194,7 +192,9 @@ class Warehouse:
         return changes.where(F.col("version") > edition["version"]).select("area_id")
 
     def table(self, name: str) -> DataFrame:
-        """A dimension or fact."""
+        """A dimension, fact or view."""
+        if name in VIEWS:
+            return VIEWS[name](self)
         if name in FACTS:
             return self._through_calendar(self._facts(name))
         return self._narrowed(self._store.read(TABLES[name]), self._bounds)
@@ -212,16 +212,20 @@ class Warehouse:
     def weather_hourly(self) -> DataFrame:
         """The zoom region's hourly weather beside its hourly output."""
         # Where midnight is no full UTC hour, the output of a day's last hour reaches into the next.
-        output = self._facts("fact_generation", overhang=HOUR)
-        return views.weather_hourly(
-            self._of_region(self._facts("fact_weather"), "zoom_region"),
-            self._of_region(output, "zoom_region"),
-            self.settings.time_zone,
+        parts = self._of_region(self._facts("fact_generation", overhang=HOUR), "zoom_region")
+        weather = self._of_region(self._facts("fact_weather"), "zoom_region")
+        # With the season among the keys, a filter on it prunes the months of both facts. An hour of
+        # output that the calendar lacks has no weather either.
+        return views.weather_beside_output(
+            self._through_calendar(weather, "season"),
+            self._through_calendar(views.hourly_output(parts, PARTITION_COLUMN), "season"),
+            [*INSTANT, "season"],
         )
 
     def source_pairs(self) -> DataFrame:
         """The zoom region's solar and wind side by side."""
-        return views.source_pairs(self._of_region(self._facts("fact_generation"), "zoom_region"))
+        parts = self._of_region(self._facts("fact_generation"), "zoom_region")
+        return self._through_calendar(views.source_pairs(parts, [*INSTANT, PARTITION_COLUMN]))
 
     def _facts(self, *names: str, overhang: timedelta = timedelta()) -> DataFrame:
         """The rows that some facts have in this part, with the label of their month."""
@@ -257,7 +261,8 @@ class Warehouse:
             return views.with_calendar(rows, self.settings.time_zone).select(*columns, *attributes)
         month = TABLES["fact_load"].label().cast("string").alias(PARTITION_COLUMN)
         calendar = F.broadcast(self._store.read(table).select("datetime_utc", month, *attributes))
-        return rows.join(calendar, ["datetime_utc", PARTITION_COLUMN]).select(*columns, *attributes)
+        # The instant that is kept is the calendar's, so filters inferred in later joins reach it.
+        return calendar.join(rows, ["datetime_utc", PARTITION_COLUMN]).select(*columns, *attributes)
 
     def describe(self) -> DataFrame:
         """Per stored table: its rows, its time span, and a control total of its main measure."""
@@ -265,10 +270,9 @@ class Warehouse:
         return describe_tables(dimensions | {name: self._facts(name) for name in FACTS})
 
     def register_views(self) -> None:
-        """Make the six tables and the coverage view available to SQL in this session."""
-        for name in STAR_SCHEMA:
+        """Make the six tables and the three views available to SQL in this session."""
+        for name in (*STAR_SCHEMA, *VIEWS):
             self.table(name).createOrReplaceTempView(name)
-        self.coverage().createOrReplaceTempView(COVERAGE_VIEW)
 
     def run_report(
         self, name: str, sql: str, parameters: Mapping[str, object] | None = None
@@ -287,6 +291,13 @@ class Warehouse:
             return checkpoint(rows)
 
 
+VIEWS = {
+    "coverage_view": Warehouse.coverage,
+    "weather_hourly": Warehouse.weather_hourly,
+    "source_pairs": Warehouse.source_pairs,
+}
+
+
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of control figures per warehouse table."""
 

@@ -53,6 +53,18 @@ WHERE season = 'winter' AND hour BETWEEN :first_hour AND :last_hour
 GROUP BY ALL
 """
 
+SUMMER_WEATHER_REPORT = """
+SELECT area_id,
+       count(*) AS n_hours,
+       avg(ssrd_w_m2) AS mean_ssrd_w_m2,
+       avg(solar_mw) AS mean_solar_mw,
+       avg(wind_speed_ms) AS mean_wind_speed_ms,
+       avg(wind_mw) AS mean_wind_mw
+FROM weather_hourly
+WHERE season = 'summer'
+GROUP BY ALL
+"""
+
 
 def _build(data: Dataset, home: Home) -> warehouse.Warehouse:
     return warehouse.build_from_dataset(home.warehouse, data)
@@ -101,6 +113,14 @@ def winter_evenings_sql_report(
     return built.run_report("winter_evenings", WINTER_EVENINGS_REPORT, hours)
 
 
+def summer_weather_sql_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The zoom region's summer weather and output, by SQL that skips the other months of both."""
+    built = _build(Dataset(spark, data_dir, settings), new_home(spark))
+    return built.run_report("summer_weather", SUMMER_WEATHER_REPORT)
+
+
 def warehouse_sql_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
