@@ -1,6 +1,7 @@
 """Removed passages are compared with those of one pass over all windows. All texts are made up."""
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import duckdb
@@ -18,9 +19,13 @@ from wattshed.llm.count_min import ShardedSketch
 from wattshed.llm.substring_dedup import remove_repeats
 
 
+def turn_of(row: tuple) -> tuple:
+    return row[0] or 0, sha256((row[1] or "").encode()).digest()
+
+
 def plain_removal(rows: list[tuple], width: int = 20) -> list[tuple]:
     seen, results = set(), []
-    for doc_id, content, _ in sorted(rows, key=lambda row: (row[0] or 0, (row[1] or "").encode())):
+    for doc_id, content, _ in sorted(rows, key=turn_of):
         words, removed = [word.decode() for word in (content or "").encode().split()], set()
         for start in range(0 if doc_id is None else len(words) - width + 1):
             window = tuple(words[start : start + width])
@@ -73,6 +78,15 @@ def test_ids_may_be_texts(spark):
     assert lookup(cleaned, "doc_id", "n_removed") == {"a": 0, "b": 80}
 
 
+def test_id_that_a_third_of_all_rows_share_is_spread_over_all_blocks(spark, monkeypatch):
+    rows = [(seed, prose(seed), None) for seed in range(160)]
+    rows += [(7, f"{prose(-1, 40)} {prose(seed % 40 + 200, 40)}", None) for seed in range(80)]
+    dealt, deal = [], ShardedSketch.deal
+    monkeypatch.setattr(ShardedSketch, "deal", lambda *by: dealt.append(deal(*by)) or dealt[0])
+    assert found_removal(spark, rows, 20, Blocking(15_000)) == plain_removal(rows)
+    assert max(size for _, size in tuples(dealt[0].count())) < 60
+
+
 def test_only_windows_estimated_repeated_are_grouped(spark, monkeypatch):
     rows = [(seed, prose(seed, 219), None) for seed in range(100)]
     rows += [(doc_id, rows[0][1], None) for doc_id in range(100, 150)]

@@ -25,6 +25,7 @@ from wattshed.errors import SettingsError
 from wattshed.llm import text
 from wattshed.llm.butterfly import PARTS, Blocking
 from wattshed.llm.count_min import ShardedSketch
+from wattshed.llm.numbering import number_rows
 
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: long, length: long>>, text string"
@@ -44,16 +45,16 @@ def remove_repeats(
 
     A null or empty text gives an empty one, and a text shorter than a window keeps all its words.
     So does a row without an id, which has no place in the order and removes nothing from others.
-    Rows that share an id meet in one task and come in the order of their texts; a repeated row is
-    thus a copy like any other. An empty table stays empty, and other columns are ignored. A text is
-    never split, and takes its task about 25 times its size in memory.
+    Rows that share an id come in the order of their texts' SHA-256, so a repeated row is a copy
+    like any other. They are spread over all tasks, at the cost of sorting the table first. An empty
+    table stays empty, and other columns are ignored. A text is never split, and takes its task
+    about 25 times its size in memory.
     """
     if window_words < 1:
         raise SettingsError("a window has at least one word")
     sketch = ShardedSketch.for_texts(docs, blocking)
-    # Rows without an id take part in no order, so they may go anywhere.
-    unless_id = F.when(F.col("doc_id").isNull(), F.col("text"))
-    by_block = sketch.deal(text.ids_and_texts(docs), "doc_id", unless_id)
+    in_turn = _with_turns(text.ids_and_texts(docs))
+    by_block = sketch.deal(in_turn, "turn")
 
     def sketched(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window_words)
@@ -71,7 +72,7 @@ def remove_repeats(
 
     answers = sketch.merge(by_block.applyInArrow(sketched, PARTS))
     candidates = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        proposed, f"high long, low long, {text.id_column(docs)}, place long"
+        proposed, f"high long, low long, turn {dict(in_turn.dtypes)['turn']}, place long"
     )
     news = answers.unionByName(_first_occurrences(candidates), allowMissingColumns=True)
     return by_block.cogroup(news.groupBy("block")).applyInArrow(
@@ -79,9 +80,17 @@ def remove_repeats(
     )
 
 
+def _with_turns(rows: DataFrame) -> DataFrame:
+    """Add a `turn` that orders the rows and that no two share; unique ids serve as they are."""
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.withColumn("turn", F.col("doc_id"))
+    numbered, _ = number_rows(rows, ["doc_id", F.sha2("text", 256)])
+    return numbered.select("row.*", F.col("number").alias("turn"))
+
+
 def _first_occurrences(candidates: DataFrame) -> DataFrame:
-    """The `block` and `place` where each window first occurs. No two blocks hold the same id."""
-    firsts = candidates.groupBy("high", "low").agg(F.min_by("place", "doc_id").alias("place"))
+    """The `block` and `place` where each window first occurs."""
+    firsts = candidates.groupBy("high", "low").agg(F.min_by("place", "turn").alias("place"))
     return firsts.select(F.shiftright("place", _PLACE_BITS).alias("block"), "place")
 
 
@@ -89,7 +98,8 @@ class _Block:
     """The texts of one block in their order, and their windows, numbered from 0."""
 
     def __init__(self, rows: pa.Table, window_words: int) -> None:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.sort_by("turn")
+        self._turns = rows["turn"].combine_chunks()
         self.number: int = rows["block"][0].as_py()
         self._ids, self._width = rows["doc_id"].combine_chunks(), window_words
         self._words = words = text.split_on_whitespace(rows["text"].combine_chunks())
@@ -113,7 +123,7 @@ class _Block:
         return pa.table(
             {
                 **{name: firsts[name].to_numpy().view(np.int64) for name in halves},
-                "doc_id": self._ids.take(self._words.owner[self._starts[windows]]),
+                "turn": self._turns.take(self._words.owner[self._starts[windows]]),
                 "place": self.number << _PLACE_BITS | windows,
             }
         )
