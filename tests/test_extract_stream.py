@@ -56,3 +56,22 @@ def test_folder_may_start_empty_and_a_large_file_keeps_its_line_order(spark, tmp
     store = job.catch_up(f"{tmp_path}/live")
     assert values(SERIES.read(store), "source", "measured_mw") == [("load", 2999)]
     assert values(store.read(FILE_FAULTS), "line_no", "raw_line") == [(3000, "cut")]
+
+
+def test_backlog_of_small_files_takes_one_batch(spark, tmp_path):
+    areas = Feeds(spark, b.write_feeds(tmp_path / "feeds")).read("areas")
+    files = {f"1/load/{n:04d}.csv": f"{LOAD}{NOON},{n}\nsoon,1\n" for n in range(1100)}
+    job = extract_job(CsvFolder(spark, write(tmp_path / "in", files)), areas)
+    store = job.catch_up(f"{tmp_path}/live")
+    assert store.version == 1
+    assert values(SERIES.read(store), "measured_mw") == [(1099,)]
+    assert values(store.read(FILE_FAULTS), "path", "line_no") == [(path, 3) for path in files]
+
+
+def test_batches_are_cut_by_size_and_hold_whole_files(spark, tmp_path):
+    areas = Feeds(spark, b.write_feeds(tmp_path / "feeds")).read("areas")
+    folder = write(tmp_path / "in", {f"1/load/{n}.csv": f"{LOAD}{NOON},{n}\n" for n in (1, 2)})
+    job = extract_job(CsvFolder(spark, folder, max_bytes_per_batch=10), areas)
+    store = job.catch_up(f"{tmp_path}/live")
+    assert store.version == 2
+    assert values(SERIES.read(store), "measured_mw") == [(2,)]

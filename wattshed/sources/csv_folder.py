@@ -34,16 +34,22 @@ _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = r"\.(gz|bz2)\z"
 # A name goes on in a subfolder from here, which leaves room for its last character in 255 bytes.
 _LONG_NAME_BYTES = 228
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A folder of extracts; with `area_id`, all of them belong to that area."""
+    """A folder of extracts; with `area_id`, all of them belong to that area.
+
+    Extracts are small and many, and every batch of a stream costs a commit and a file for each day
+    that it touches. So batches are cut by size, unless `max_files_per_batch` is given.
+    """
 
     spark: SparkSession
     path: str
     area_id: int | None = None
-    max_files_per_batch: int = 1000
+    max_files_per_batch: int | None = None
+    max_bytes_per_batch: int = 1 << 30
 
     def __post_init__(self) -> None:
         if not self._folder.exists(".") or self._folder.is_file("."):
@@ -73,9 +79,13 @@ class CsvFolder:
         A path is read once, so a file must be complete when it gets its name. Download it under
         one that begins with `_` or `.`, and rename it then.
         """
+        if self.max_files_per_batch is None:
+            limit = {"maxBytesPerTrigger": self.max_bytes_per_batch}
+        else:
+            limit = {"maxFilesPerTrigger": self.max_files_per_batch}
         reader = self.spark.readStream.options(
+            **limit,
             recursiveFileLookup=True,
-            maxFilesPerTrigger=self.max_files_per_batch,
             # By default Spark skips a file dated over a week before the newest one it has seen.
             maxFileAge="36500d",
         )
@@ -83,7 +93,9 @@ class CsvFolder:
 
     def parse_batch(self, batch: DataFrame, lenient: bool = False) -> DataFrame:
         """`parse` for one unchanged batch of `stream`, in which files of no bytes do not appear."""
-        return self._parse(batch, lenient, uris=[])
+        # Spark gives a task only a few files however small they are, and each task writes a file.
+        n_tasks = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._parse(batch.coalesce(n_tasks), lenient, uris=[])
 
     def _parse(self, located: DataFrame, lenient: bool, uris: list[str]) -> DataFrame:
         # This counts up by one within a split, as a task reads it in order.
