@@ -53,6 +53,11 @@ def plan(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def n_shuffles(rows: DataFrame) -> int:
+    """How many shuffles by key the plan has."""
+    return plan(rows, "simple").count("Exchange hashpartitioning")
+
+
 def run_duckdb(sql: str, folder: str) -> pa.Table:
     """Run SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:

@@ -82,7 +82,8 @@ def build_warehouse(
 
 def build_from_dataset(root: str, data: Dataset) -> Warehouse:
     """`build_warehouse` from all feeds of a dataset, with buckets to suit their size."""
-    return build_warehouse(root, data.facts(), data.areas, data.settings, buckets_of(data))
+    n_buckets = buckets_of(data)
+    return build_warehouse(root, data.facts(n_buckets), data.areas, data.settings, n_buckets)
 
 
 def buckets_of(data: Dataset, facts: Collection[str] = tuple(FACTS)) -> int:

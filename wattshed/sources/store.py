@@ -325,16 +325,16 @@ def _label_of(folder: str) -> str:
 
 def _save(table: Table, rows: DataFrame, path: str, n_buckets: int) -> None:
     """Write evenly sized files: a range sort and a rebalance both split oversized partitions."""
-    labels = [PARTITION_COLUMN] if table.partition else []
-    if labels:
-        rows = rows.withColumn(PARTITION_COLUMN, table.label())
+    labels = {PARTITION_COLUMN: table.label()} if table.partition else {}
     if n_buckets:
         Buckets(table.bucket_by, n_buckets).write(rows, path, labels, table.order)
         return
+    if labels:
+        rows = rows.withColumns(labels)
     if table.across_files:
         rows = rows.orderBy(*labels, *table.order)
     else:
         # Without the rebalance, every task would write a small file to every partition.
         rows = rows.hint("rebalance", *labels) if labels else rows
         rows = rows.sortWithinPartitions(*labels, *table.order) if table.order else rows
-    rows.write.save(path, table.format, partitionBy=labels or None, **WRITE_OPTIONS[table.format])
+    rows.write.save(path, table.format, partitionBy=[*labels] or None, **WRITE_OPTIONS[table.format])
