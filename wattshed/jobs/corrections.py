@@ -32,16 +32,20 @@ from wattshed.jobs.warehouse import (
     stage_warehouse,
 )
 from wattshed.operators.columns import union_all
+from wattshed.operators.spread import Spread
 from wattshed.quality.strict import fail_on_any
 from wattshed.schemas import FACTS
 from wattshed.session import run_together
 from wattshed.settings import Settings
 from wattshed.sources.feeds import REQUIRED_COLUMNS, SOURCES
-from wattshed.sources.store import Store, Table
+from wattshed.sources.store import PARTITION_COLUMN, Store, Table
 
 HISTORY = {name: monthly_table(f"{name}_history", "datetime_utc", INSTANT) for name in FACTS}
 BOXES = Table("region_boxes")
 
+# One task can clean a whole bucket up to this many of them, which suit some 30 GB of input.
+MAX_WHOLE_BUCKETS = 128
+
 
 class Setup(Protocol):
     """What it takes, besides its history, to derive a fact."""
@@ -67,14 +71,16 @@ def received_rows(data: Dataset, fact: str) -> DataFrame:
     return relevant.withColumnRenamed("valid_time", "datetime_utc")
 
 
-def derive_fact(data: Setup, fact: str, history: DataFrame) -> DataFrame:
+def derive_fact(
+    data: Setup, fact: str, history: DataFrame, spread: Spread | None = None
+) -> DataFrame:
     """The rows of a fact, given all received rows of their areas and instants."""
     if fact == "fact_load":
-        return load_fact(history)
+        return load_fact(history, spread=spread)
     if fact == "fact_generation":
-        return generation_fact(history, data.areas)
+        return generation_fact(history, data.areas, spread=spread)
     cells = history.withColumnRenamed("datetime_utc", "valid_time")
-    series = box_means_of_raw(cells, Regions.indexed(cells, data.boxes))
+    series = box_means_of_raw(cells, Regions.indexed(cells, data.boxes), spread)
     return weather_fact(series, data.settings.local_bounds)
 
 
@@ -115,11 +121,24 @@ def add_history(root: str, data: Dataset) -> None:
 
 
 def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) -> None:
-    boxes = {BOXES: region_boxes(data)} if "fact_weather" in facts else {}
-    histories = {HISTORY[fact]: received_rows(data, fact) for fact in facts}
-    stored = store.overwrite_all(boxes | histories)
-    derived = {fact: derive_fact(data, fact, stored[HISTORY[fact].name]) for fact in facts}
-    stage_warehouse(store, derived, data.areas, data.settings, buckets_of(data, facts))
+    store.n_buckets = buckets_of(data, facts)
+    if "fact_weather" in facts:
+        store.overwrite(BOXES, region_boxes(data))
+    counts = {fact: partial(data.spread, fact, store.n_buckets) for fact in facts}
+    spreads = run_together(data.spark, counts)
+    # A history that has the buckets of its fact yields that fact without a shuffle.
+    are_small = store.n_buckets <= MAX_WHOLE_BUCKETS
+    bucketed = [fact for fact in facts if are_small and spreads[fact].is_even]
+
+    def through_history(fact: str) -> DataFrame:
+        history, spread = HISTORY[fact], spreads[fact]
+        if fact in bucketed:
+            history, spread = replace(history, bucket_by=INSTANT), Spread(store.n_buckets, True)
+        store.overwrite(history, received_rows(data, fact))
+        return derive_fact(data, fact, store.scan(history).drop(PARTITION_COLUMN), spread)
+
+    derived = run_together(data.spark, {fact: partial(through_history, fact) for fact in facts})
+    stage_warehouse(store, derived, data.areas, data.settings, store.n_buckets, bucketed)
 
 
 @dataclass(frozen=True)

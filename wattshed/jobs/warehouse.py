@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import cache, partial
 from threading import Lock
@@ -98,12 +99,18 @@ def stage_warehouse(
     areas: DataFrame,
     settings: Settings,
     n_buckets: int,
+    from_buckets: Collection[str] = (),
 ) -> None:
-    """Write and check all tables of a new build. The caller commits."""
+    """Write and check all tables of a new build. The caller commits.
+
+    The facts named in `from_buckets` are derived from tables that have the same buckets.
+    """
     store.n_buckets = n_buckets
     store.notes = {**settings.to_dict(), "build": uuid.uuid4().hex}
     tables = {
-        TABLES[name]: schema.conform(facts[name]) if name in facts else schema.empty(store.spark)
+        replace(TABLES[name], whole_buckets=name in from_buckets): (
+            schema.conform(facts[name]) if name in facts else schema.empty(store.spark)
+        )
         for name, schema in FACTS.items()
     }
     store.overwrite_all({**tables, AREAS: area_regions(areas)})

@@ -50,7 +50,8 @@ class Table:
     the unit that can be read or replaced alone. Each file is sorted by `order`, which takes no
     global sort unless it must also hold `across_files`. When appends are merged, `thin_out` may
     drop the rows that others among them have made obsolete. In a store that has buckets, rows are
-    dealt to them by the columns `bucket_by`.
+    dealt to them by the columns `bucket_by`. Writing `whole_buckets`, one per task, spares the
+    shuffle for rows that come from a table with the same buckets.
     """
 
     name: str
@@ -60,6 +61,7 @@ class Table:
     across_files: bool = False
     thin_out: Callable[[DataFrame], DataFrame] | None = None
     bucket_by: tuple[str, ...] = ()
+    whole_buckets: bool = False
 
     def fully_sorted(self) -> Table:
         """The same table with its order holding across files."""
@@ -180,7 +182,7 @@ class Store:
         # Partitions lie below the folders of different writes, which Spark would take for an error.
         options = {"basePath": root, "ignoreInvalidPartitionPaths": "true"}
         n_buckets, *others = {part.n_buckets for part in parts}
-        if others or not n_buckets:
+        if others or not n_buckets or not tables[0].bucket_by:
             return self.spark.read.load(f"{root}/{folders}", "parquet", schema, **options)
         buckets = Buckets(tables[0].bucket_by, n_buckets)
         return buckets.read(self.spark, f"{root}/{folders}", schema, options)
@@ -327,7 +329,8 @@ def _save(table: Table, rows: DataFrame, path: str, n_buckets: int) -> None:
     """Write evenly sized files: a range sort and a rebalance both split oversized partitions."""
     labels = {PARTITION_COLUMN: table.label()} if table.partition else {}
     if n_buckets:
-        Buckets(table.bucket_by, n_buckets).write(rows, path, labels, table.order)
+        buckets = Buckets(table.bucket_by, n_buckets, table.whole_buckets)
+        buckets.write(rows, path, labels, table.order)
         return
     if labels:
         rows = rows.withColumns(labels)
