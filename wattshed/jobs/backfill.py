@@ -32,9 +32,11 @@ from wattshed.jobs.warehouse import (
 )
 from wattshed.operators.columns import one_row_each, union_all
 from wattshed.operators.joins import as_lookup
+from wattshed.operators.spread import Spread, file_keys
 from wattshed.quality.strict import fail_on_any
 from wattshed.schemas import FACTS
 from wattshed.session import run_together
+from wattshed.sources.buckets import tasks_for
 from wattshed.sources.folders import scratch_table
 from wattshed.sources.store import PARTITION_COLUMN, Store, Table
 
@@ -47,10 +49,13 @@ def reconcile(root: str, data: Dataset) -> DataFrame:
     it has the row, and otherwise `changed`. Rounding noise is no change.
     """
     store, data = Store(data.spark, root), _as_stored(root, data)
-    return union_all(
-        _differences(fact, _stored_part(store, TABLES[fact], data), data.fact(fact))
-        for fact in facts_with_history(store) or FACTS
-    )
+
+    def compare(fact: str) -> DataFrame:
+        return _differences(store, data, fact, data.fact(fact, store.n_buckets))
+
+    facts = facts_with_history(store) or FACTS
+    found = run_together(data.spark, {fact: partial(compare, fact) for fact in facts})
+    return union_all(found.values())
 
 
 def backfill(root: str, data: Dataset, allow_removal: bool = False) -> DataFrame:
@@ -130,8 +135,7 @@ def _stage_fact(store: Store, data: Dataset, allow_removal: bool, fact: str) ->
     else:
         fresh = data.fact(fact)
     fresh = scratch_table(FACTS[fact].conform(fresh), "reloaded")
-    differences = _differences(fact, _stored_part(store, TABLES[fact], data), fresh)
-    differences = scratch_table(differences, "differences")
+    differences = scratch_table(_differences(store, data, fact, fresh), "differences")
     swap_in(TABLES[fact], fresh, differences)
     return differences
 
@@ -144,20 +148,38 @@ def _stored_part(store: Store, table: Table, data: Dataset) -> DataFrame:
     return data.narrowed(store.scan(table, partitions=months).drop(PARTITION_COLUMN))
 
 
-def _differences(fact: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    schema = FACTS[fact]
+def _differences(store: Store, data: Dataset, fact: str, fresh: DataFrame) -> DataFrame:
+    """Where fresh rows differ from the stored part of a fact. Either side has each key once.
+
+    A join would scatter both sides by the whole key. They are stacked and gathered by file instead,
+    as cleaning leaves the fresh rows, so that only the stored ones move.
+    """
+    schema, n_buckets = FACTS[fact], store.n_buckets
+    spread = Spread(tasks_for(n_buckets), True, n_buckets) if n_buckets else None
+
+    def by_file(rows: DataFrame) -> DataFrame:
+        return spread.gather(rows, INSTANT) if spread else rows
+
+    def marked(rows: DataFrame, side: str) -> DataFrame:
+        return by_file(schema.conform(rows)).withColumn("side", F.lit(side))
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return schema.conform(rows).select(*schema.key, F.struct(*schema.measures).alias(name))
+    def packed(side: str) -> Column:
+        # Spark aggregates plain numbers much faster than a struct.
+        is_own = F.col("side") == side
+        measures = (F.max(F.when(is_own, F.col(name))).alias(name) for name in schema.measures)
+        return F.when(F.bool_or(is_own), F.struct(*measures)).alias(side)
 
     old, new = F.col("old"), F.col("new")
     numbers = one_row_each(
         {"measure": F.lit(name), "stored_value": old[name], "feed_value": new[name]}
         for name in schema.measures
     )
+    sides = marked(_stored_part(store, TABLES[fact], data), "old"), marked(fresh, "new")
+    # Gathering the stack moves nothing, but keeps Spark from forgetting where its rows are.
     return (
-        packed(stored, "old")
-        .join(packed(fresh, "new"), list(schema.key), "full")
+        by_file(union_all(sides))
+        .groupBy(*schema.key, *file_keys(spread, INSTANT))
+        .agg(packed("old"), packed("new"))
         .select(*INSTANT, "region", source_of(fact), _status(), numbers)
         .where((F.col("status") != "changed") | has_changed("stored_value", "feed_value"))
     )
