@@ -133,7 +133,7 @@ def _stage_fact(store: Store, data: Dataset, allow_removal: bool, fact: str) ->
         swap_in(HISTORY[fact], received, scratch_table(unmatched, "unmatched"))
         fresh = corrections.derive_fact(data, fact, received)
     else:
-        fresh = data.fact(fact)
+        fresh = data.fact(fact, store.n_buckets)
     fresh = scratch_table(FACTS[fact].conform(fresh), "reloaded")
     differences = scratch_table(_differences(store, data, fact, fresh), "differences")
     swap_in(TABLES[fact], fresh, differences)
