@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.cleaning.readings import (
@@ -18,8 +18,8 @@ from wattshed.cleaning.readings import (
 from wattshed.functions.instants import QUARTER_HOUR, seconds, seconds_between, within
 from wattshed.functions.measures import comparable
 from wattshed.operators.columns import union_all
-from wattshed.operators.joins import as_lookup
 from wattshed.operators.sequences import Run, find_gaps, find_runs, pause_between
+from wattshed.operators.spread import Spread
 from wattshed.operators.versions import VERSION, newest
 from wattshed.settings import Bounds
 from wattshed.sources.folders import checkpoint
@@ -42,26 +42,14 @@ def unused_readings(
         .when(~within("datetime_utc", bounds), "outside_period")
         .when(~has_usable_region(), "bad_region")
     )
-    judged = with_area_regions(parsed_once(readings), areas, "left").withColumns(
-        {"reason": refusal, "fingerprint": F.xxhash64(*MEASUREMENT)}
-    )
-    is_admitted = F.col("reason").isNull()
-
-    # Few measurements are sent twice. Finding them by fingerprint keeps the one large shuffle
-    # narrow, and a collision only adds a candidate to the exact comparison below.
-    contested = (
-        judged.where(is_admitted)
-        .groupBy("fingerprint")
-        .agg((F.min("reading_id") < F.max("reading_id")).alias("is_contested"))
-        .where("is_contested")
-    )
-    candidates = checkpoint(
-        judged.join(as_lookup(contested), "fingerprint", "left").where(
-            ~is_admitted | F.col("is_contested")
-        )
-    )
-    winners = newest(candidates.where(is_admitted), MEASUREMENT, values=[])
     raw_columns = dict.fromkeys(name for raw in raw_feeds.values() for name in raw.columns)
+    judged = with_area_regions(parsed_once(readings), areas, "left").select(
+        *dict.fromkeys([*MEASUREMENT, *raw_columns]), refusal.alias("reason")
+    )
+    spread = Spread.of(readings.select("area_id", "datetime"))
+    # A crowded instant must not meet in one task; the aggregates below collapse it beforehand.
+    candidates = checkpoint(_refused_or_contested(judged, spread)) if spread.is_even else judged
+    winners = newest(candidates.where(F.col("reason").isNull()), MEASUREMENT, values=[])
     return (
         candidates.fillna({"reason": "superseded"})
         .groupBy("kind", *raw_columns, "reason")
@@ -70,6 +58,24 @@ def unused_readings(
     )
 
 
+def _refused_or_contested(judged: DataFrame, spread: Spread) -> DataFrame:
+    """The readings that have a `reason`, or whose measurement came under another id too.
+
+    It takes one shuffle however many they are, in which an instant's rows compress together.
+    """
+    # Unreadable instants would all be one.
+    undated_id = F.when(F.col("datetime_utc").isNull(), F.col("reading_id"))
+    scope = ["datetime_utc", "area_id", "undated_id"]
+    versions = Window.partitionBy(*dict.fromkeys([*scope, *MEASUREMENT]))
+    is_contested = F.min("reading_id").over(versions) < F.max("reading_id").over(versions)
+    return (
+        spread.gather(judged.withColumn("undated_id", undated_id), scope)
+        .withColumn("is_contested", is_contested)
+        .where(F.col("reason").isNotNull() | F.col("is_contested"))
+        .select(judged.columns)
+    )
+
+
 def revision_audit(readings: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per feed and area: how many measurements came late, were revised or were withdrawn."""
     version = F.struct(*VERSION, "measured_mw")
