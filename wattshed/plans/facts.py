@@ -169,7 +169,8 @@ def coverage_calendar(
 
 def resample_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hourly mean solar and wind output of every region."""
-    return views.resample_hourly(Dataset(spark, data_dir, settings).generation(["measured_mw"]))
+    data = Dataset(spark, data_dir, settings)
+    return views.resample_hourly(data.generation(["measured_mw"], data.spread("fact_generation")))
 
 
 def pair_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
