@@ -27,6 +27,7 @@ from wattshed.functions.instants import HOUR, slot_start
 from wattshed.jobs import series_ingest
 from wattshed.jobs.incremental import IncrementalView, LiveTable
 from wattshed.operators.columns import union_all
+from wattshed.operators.spread import Spread
 from wattshed.operators.versions import VERSION
 from wattshed.reports.stress import breaches_limits, historical_limits
 from wattshed.settings import DEFAULTS, Bounds, Settings
@@ -74,7 +75,8 @@ def hourly_generation_job(feeds: Feeds, settings: Settings = DEFAULTS) -> Stream
     areas = feeds.read("areas")
 
     def hourly_means(log: DataFrame) -> DataFrame:
-        return views.resample_hourly(generation_fact(log, areas, ["measured_mw"]))
+        spread = Spread.of(log.select(*INSTANT))
+        return views.resample_hourly(generation_fact(log, areas, ["measured_mw"], spread))
 
     admitted = admitted_stream(feeds, SOURCES, settings.local_bounds)
     stream = admitted.select(*_LOGGED_COLUMNS, slot_start("datetime_utc", HOUR).alias("hour_utc"))
