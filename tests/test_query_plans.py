@@ -7,11 +7,13 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan
 from wattshed import Dataset, Period, Settings
 from wattshed.functions.instants import within
+from wattshed.jobs.analysis import report_inputs
 from wattshed.jobs.series_ingest import extract_rows
 from wattshed.plans import facts, ingestion, inputs, quality, reports, studies
+from wattshed.reports.catalog import REPORTS
 
 JANUARY = Settings(Period(date(2024, 1, 1), date(2024, 1, 31)))
 
@@ -128,3 +130,8 @@ def test_sorted_queries_deliver_their_rows_in_order(spark, odd_dir, query, order
         tuple(row.values()) for row in query(spark, odd_dir).toArrow().select(order).to_pylist()
     ]
     assert keys == sorted(keys) != []
+
+
+def test_report_reads_only_its_own_columns_of_the_shared_view(spark, odd_dir):
+    rows = REPORTS["coverage_daily_ma7"].compute(report_inputs(Dataset(spark, odd_dir)))
+    assert "ReadSchema: struct<area_id:bigint,coverage_ratio:double,date_local:date>" in plan(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wattshed.reports import complementarity, coverage, peaks, sensitivity, stress
 from wattshed.session import run_together
 from wattshed.settings import Thresholds
-from wattshed.sources.folders import checkpoint
+from wattshed.sources.folders import scratch_table
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,16 @@ class ReportInputs:
     def prepare(
         cls, view: DataFrame, hourly: DataFrame, pairs: DataFrame, thresholds: Thresholds
     ) -> ReportInputs:
-        """Compute the coverage view, its stress limits and the hourly weather view once."""
+        """Compute the coverage view, its stress limits and the hourly weather view once.
+
+        The reports read the views some twenty times, a few columns each, so they go to Parquet.
+        """
 
         def view_and_flags() -> tuple[DataFrame, DataFrame]:
-            stored = checkpoint(view)
+            stored = scratch_table(view, "coverage")
             return stored, stress.flag(stored, thresholds)
 
-        actions = {"view": view_and_flags, "hourly": lambda: checkpoint(hourly)}
+        actions = {"view": view_and_flags, "hourly": lambda: scratch_table(hourly, "hourly")}
         shared = run_together(view.sparkSession, actions)
         return cls(*shared["view"], shared["hourly"], pairs, thresholds)
 
