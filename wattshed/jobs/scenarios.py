@@ -12,8 +12,9 @@ from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError
 from wattshed.jobs.analysis import report_inputs, run_reports
 from wattshed.jobs.refresh import Home
-from wattshed.jobs.warehouse import Warehouse, build_from_dataset
+from wattshed.jobs.warehouse import build_beside, build_from_dataset
 from wattshed.operators.columns import union_all
+from wattshed.reports.catalog import ReportInputs
 from wattshed.reports.headlines import recommendation_metrics
 from wattshed.session import run_together
 from wattshed.settings import Settings
@@ -49,7 +50,8 @@ def compare_scenarios(
     """Build, analyse and export every scenario, and store their main figures side by side.
 
     `n_stress_shared` counts the stress instants that the first scenario has too. Scenarios that
-    differ only in thresholds share the warehouse of the first of them.
+    differ only in thresholds share the warehouse and the views of the first of them. Days that a
+    scenario has in common with the very first are not cleaned again.
     """
     first_with = {}
     builder = {
@@ -57,14 +59,19 @@ def compare_scenarios(
         for name, settings in scenarios.items()
     }
 
-    def build(name: str) -> Warehouse:
-        data, home = Dataset(spark, folder, scenarios[name]), scenario_home(root, name)
-        return build_from_dataset(home.warehouse, data)
+    def target(name: str) -> tuple[str, Dataset]:
+        return scenario_home(root, name).warehouse, Dataset(spark, folder, scenarios[name])
 
-    warehouses = run_together(spark, {name: partial(build, name) for name in first_with.values()})
+    first = next(iter(scenarios))
+    cleaned = build_from_dataset(*target(first))
+
+    def prepare(name: str) -> ReportInputs:
+        return report_inputs(cleaned if name == first else build_beside(*target(name), cleaned))
+
+    prepared = run_together(spark, {name: partial(prepare, name) for name in first_with.values()})
 
     def study(name: str) -> list[DataFrame]:
-        inputs = report_inputs(warehouses[builder[name]], scenarios[name].thresholds)
+        inputs = prepared[builder[name]].under(scenarios[name].thresholds)
         reports = run_reports(inputs, scenarios[name], scenario_home(root, name).reports).reports
         overall = reports["coverage_overall"].select("area_id", "n_qh", "mean_coverage")
         advice = recommendation_metrics(reports).select("area_id", *_ADVICE)

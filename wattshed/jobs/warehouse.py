@@ -23,7 +23,7 @@ from wattshed.cleaning.dimensions import UsedKeys, observed_in_facts
 from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
 from wattshed.errors import MissingInputError, SettingsError, failing_as_report
-from wattshed.functions.instants import HOUR, within
+from wattshed.functions.instants import DAY, HOUR, within
 from wattshed.jobs.incremental import month_range, monthly_table
 from wattshed.operators.columns import union_all
 from wattshed.operators.joins import restriction_to
@@ -51,6 +51,8 @@ AREA_CHANGES = Table("area_changes")
 # The calendar is broadcast only up to this stored size, which is some 25 years of quarter-hours.
 MAX_CALENDAR_BYTES = 10 << 20
 
+# The midnights of one date in any two time zones are less than this apart.
+_ZONE_MARGIN = 2 * DAY
 _VIEW_CALENDAR = ("date_local", "hour", "is_weekend", "season")
 # All warehouses of a session, and all their parts, share the names of the views.
 _VIEW_NAMES_LOCK = Lock()
@@ -87,6 +89,28 @@ def build_from_dataset(root: str, data: Dataset) -> Warehouse:
     return build_warehouse(root, data.facts(n_buckets), data.areas, data.settings, n_buckets)
 
 
+def build_beside(root: str, data: Dataset, built: Warehouse) -> Warehouse:
+    """`build_from_dataset`, given the warehouse of the same feeds for another period or time zone.
+
+    Those settings only decide where the facts begin and end. So the days that lie well inside both
+    periods are taken as they were cleaned there, and just the others are cleaned here.
+    """
+    own, other = data.settings.period, built.settings.period
+    first, last = max(own.start, other.start) + _ZONE_MARGIN, min(own.end, other.end) - _ZONE_MARGIN
+    if first > last:
+        return build_from_dataset(root, data)
+    n_buckets = buckets_of(data)
+    is_shared = within("datetime_utc", bounds_of_days(first, last, data.settings.time_zone))
+    ends = data.between(own.start, first - DAY), data.between(last + DAY, own.end)
+
+    def fact(name: str) -> DataFrame:
+        shared = built._facts(name).drop(PARTITION_COLUMN).where(is_shared)
+        return union_all([shared, *(part.fact(name, n_buckets) for part in ends)])
+
+    facts = run_together(data.spark, {name: partial(fact, name) for name in FACTS})
+    return build_warehouse(root, facts, data.areas, data.settings, n_buckets)
+
+
 def buckets_of(data: Dataset, facts: Collection[str] = tuple(FACTS)) -> int:
     """The number of buckets that suits some facts of a dataset."""
     tables = [table for fact in facts for table in RAW_TABLES[fact]]

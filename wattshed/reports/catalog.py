@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +40,12 @@ class ReportInputs:
         shared = run_together(view.sparkSession, actions)
         return cls(*shared["view"], shared["hourly"], pairs, thresholds)
 
+    def under(self, thresholds: Thresholds) -> ReportInputs:
+        """The same views, with the stress limits of some thresholds."""
+        if thresholds == self.thresholds:
+            return self
+        return replace(self, flagged=stress.flag(self.view, thresholds), thresholds=thresholds)
+
 
 @dataclass(frozen=True)
 class Report:
