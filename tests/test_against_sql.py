@@ -24,7 +24,7 @@ def results(request, spark, data_dir):
     selected = {
         item.callspec.params["name"]
         for item in request.session.items
-        if item.originalname == "test_query_matches_its_sql"
+        if item.module is request.module and item.originalname == "test_query_matches_its_sql"
     }
     pool = ThreadPoolExecutor(6)
     yield {
