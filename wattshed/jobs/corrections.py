@@ -120,6 +120,11 @@ def add_history(root: str, data: Dataset) -> None:
     store.commit(history=list(FACTS))
 
 
+def _in_buckets(store: Store, history: Table) -> tuple[Table, Spread]:
+    """A history in the buckets of its fact, and the spread that its rows then have."""
+    return replace(history, bucket_by=INSTANT), Spread(store.n_buckets, True)
+
+
 def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) -> None:
     store.n_buckets = buckets_of(data, facts)
     if "fact_weather" in facts:
@@ -133,7 +138,7 @@ def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) ->
     def through_history(fact: str) -> DataFrame:
         history, spread = HISTORY[fact], spreads[fact]
         if fact in bucketed:
-            history, spread = replace(history, bucket_by=INSTANT), Spread(store.n_buckets, True)
+            history, spread = _in_buckets(store, history)
         store.overwrite(history, received_rows(data, fact))
         return derive_fact(data, fact, store.scan(history).drop(PARTITION_COLUMN), spread)
 
@@ -188,12 +193,14 @@ def merge_into_warehouse(root: str, data: Dataset, facts: Collection[str] | None
     require_same_areas(store, of_areas)
 
     def merge(fact: str) -> Touched:
-        history, received = HISTORY[fact], received_rows(data, fact)
+        history, received, spread = HISTORY[fact], received_rows(data, fact), None
+        if store.has_buckets(history) and data.spread(fact, store.n_buckets).is_even:
+            history, spread = _in_buckets(store, history)
         identity = [name for name in ("kind", "reading_id") if name in received.columns]
         new_rows = not_yet_logged(store, history, INSTANT, identity, received)
         touched = log_rows(store, history, INSTANT, new_rows)
         if touched.partitions:
-            rows = FACTS[fact].conform(derive_fact(data, fact, touched.rows))
+            rows = FACTS[fact].conform(derive_fact(data, fact, touched.rows, spread))
             store.upsert(TABLES[fact], rows, touched.scopes, touched.partitions)
         return touched
 

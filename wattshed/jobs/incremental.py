@@ -49,12 +49,14 @@ def not_yet_logged(
 ) -> DataFrame:
     """Those of some rows whose `identity` is new to their scope, each once.
 
-    Only the log's partitions that the rows fall in are read, and only their scopes are shuffled.
+    Only the log's partitions that the rows fall in are read. If the log has buckets, or the scopes
+    are few, only their rows are shuffled.
     """
     key = [*scope, *identity]
     rows = scratch_table(rows.dropDuplicates(key), "arrivals")
     scopes = as_lookup(rows.select(*scope).distinct())
-    logged = store.read(log, log.partitions_of(scopes)).join(scopes, list(scope), "left_semi")
+    logged = store.read_by_bucket(log, log.partitions_of(scopes))
+    logged = logged.join(scopes, list(scope), "left_semi")
     return rows.join(logged.select(key).distinct(), key, "left_anti").select(rows.columns)
 
 
@@ -65,7 +67,7 @@ def log_rows(store: Store, log: Table, scope: Sequence[str], rows: DataFrame) ->
     scopes = added.rows.select(*scope).distinct()
     if is_first or not added.partitions:
         return Touched(scopes, added.rows, added.partitions)
-    scopes, history = as_lookup(scopes), store.read(log, added.partitions)
+    scopes, history = as_lookup(scopes), store.read_by_bucket(log, added.partitions)
     return Touched(scopes, history.join(scopes, list(scope), "left_semi"), added.partitions)
 
 

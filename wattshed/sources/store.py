@@ -124,6 +124,11 @@ class Store:
         """Whether the table was ever written."""
         return table.name in self._parts
 
+    def has_buckets(self, table: Table) -> bool:
+        """Whether the table has files, and all of them are in this store's buckets."""
+        counts = {part.n_buckets for part in self._parts_of(table)}
+        return self.n_buckets > 0 and counts == {self.n_buckets}
+
     def is_intact(self, table: Table, partitions: Collection[str] | None = None) -> bool:
         """Whether the table was written, and no file of it was removed, added or resized since."""
         return self.has(table) and all(map(self._is_as_written, self._parts_of(table, partitions)))
@@ -187,6 +192,12 @@ class Store:
         buckets = Buckets(tables[0].bucket_by, n_buckets)
         return buckets.read(self.spark, f"{root}/{folders}", schema, options)
 
+    def read_by_bucket(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but a join on the key of the table's buckets leaves its rows in place."""
+        if not (table.partition and table.bucket_by):
+            return self.read(table, partitions)
+        return self.scan(table, partitions=partitions).drop(PARTITION_COLUMN)
+
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
@@ -222,12 +233,18 @@ class Store:
 
         Only partitions that hold a match are rewritten. `partitions` narrows the search for them.
         """
+
+        def stored(labels: Collection[str] | None) -> DataFrame:
+            # A scan refuses a partition that has lost a file, which this may be about to mend.
+            read = self.read_by_bucket if self.is_intact(table, labels) else self.read
+            return read(table, labels)
+
         stale = []
         if self.has(table) and self._parts_of(table, partitions):
-            matches = self.read(table, partitions).join(keys, keys.columns, "left_semi")
+            matches = stored(partitions).join(keys, keys.columns, "left_semi")
             stale = table.partitions_of(matches)
         if stale:
-            rows = rows.unionByName(self.read(table, stale).join(keys, keys.columns, "left_anti"))
+            rows = rows.unionByName(stored(stale).join(keys, keys.columns, "left_anti"))
         self._write(table, rows, replaced=self._parts_of(table, stale) if stale else ())
 
     def commit(self, **notes: object) -> None:
