@@ -3,13 +3,14 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.helpers import assert_same_rows, n_shuffles, utc
 from wattshed import Dataset
-from wattshed.jobs import corrections
+from wattshed.jobs import analysis, corrections, publication
 from wattshed.jobs.corrections import HISTORY, build_with_history, merge_into_warehouse
-from wattshed.jobs.warehouse import Warehouse
+from wattshed.jobs.warehouse import Warehouse, build_from_dataset
 from wattshed.schemas import FACTS
 from wattshed.sources.store import Store
 
@@ -35,6 +36,13 @@ def data(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def built_root(data, tmp_path_factory) -> str:
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    build_from_dataset(root, data)
+    return root
+
+
 @pytest.fixture
 def two_buckets(monkeypatch):
     monkeypatch.setattr(corrections, "buckets_of", lambda *unused: 2)
@@ -54,3 +62,19 @@ def test_merge_cleans_the_history_inside_its_buckets(data, tmp_path, monkeypatch
     for fact in FACTS:
         assert merged.has_buckets(HISTORY[fact])
         assert_same_rows(Warehouse(data.spark, root).table(fact), data.fact(fact))
+
+
+def test_publication_computes_each_report_once(spark, built_root, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(area_id):
+        n_computed.add(1)
+        return area_id
+
+    lazy = analysis.analyze(Warehouse(spark, built_root))
+    area_id = F.udf(counted, "long").asNondeterministic()("area_id")
+    stress = lazy.reports["stress_overall"].withColumn("area_id", area_id)
+    watched = replace(lazy, reports=lazy.reports | {"stress_overall": stress})
+    publication.publish(watched, str(tmp_path))
+    assert n_computed.value == 1
+    assert_same_rows(publication.load_publication(spark, str(tmp_path)).headlines, lazy.headlines)

@@ -28,7 +28,7 @@ from wattshed.errors import MissingInputError, SettingsError
 from wattshed.jobs.analysis import Analysis
 from wattshed.operators.columns import literal_rows, union_all
 from wattshed.reports.catalog import REPORTS
-from wattshed.reports.headlines import recommendation_metrics
+from wattshed.reports.headlines import headlines, recommendation_metrics
 from wattshed.session import run_together
 from wattshed.settings import Period, Settings, Thresholds
 from wattshed.sources.checksums import altered_tables, text_checksums
@@ -53,6 +53,10 @@ def _format_of(name: str) -> str:
     return "json" if name == "headlines" else "csv"
 
 
+def _read(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    return spark.read.load(path, _format_of(name), schema, **READ_OPTIONS[_format_of(name)])
+
+
 def _file_sizes(folder: Folder, dataset: str) -> dict[str, int]:
     sizes = folder.sizes(f"{dataset}/{DATA_FILES}")
     return {file.rpartition("/")[2]: size for file, size in sizes.items()}
@@ -99,7 +103,11 @@ def superseded(spark: SparkSession, destination: str) -> list[str]:
 
 
 def publish(analysis: Analysis, destination: str) -> None:
-    """Publish a full analysis. It fails rather than displace a folder that it did not publish."""
+    """Publish a full analysis. It fails rather than displace a folder that it did not publish.
+
+    Headlines and recommendation figures are picked from the written reports, so that no report is
+    computed twice.
+    """
     spark, settings = analysis.headlines.sparkSession, analysis.settings
     folder = Folder(spark, destination)
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -108,13 +116,7 @@ def publish(analysis: Analysis, destination: str) -> None:
             raise SettingsError(f"{path} exists but is no publication; choose another destination")
     period = {"period_start": settings.period.start, "period_end": settings.period.end}
     described = {**period, "time_zone": settings.time_zone, **asdict(settings.thresholds)}
-    datasets = {
-        **analysis.reports,
-        "headlines": analysis.headlines,
-        "recommendation_metrics": recommendation_metrics(analysis.reports),
-        "weather_hourly": analysis.weather_hourly,
-        _SETTINGS: literal_rows(spark, [described]),
-    }
+    datasets = {"weather_hourly": analysis.weather_hourly, **analysis.reports}
 
     def stage(name: str) -> list[str]:
         path, file_format = folder.path_of(f"_staging/{edition}/{name}"), _format_of(name)
@@ -122,6 +124,17 @@ def publish(analysis: Analysis, destination: str) -> None:
         return [path]
 
     paths = run_together(spark, {name: partial(stage, name) for name in datasets})
+    reports = {
+        name: _read(spark, name, *paths[name], rows.schema)
+        for name, rows in analysis.reports.items()
+    }
+    summaries = {
+        "headlines": headlines(reports),
+        "recommendation_metrics": recommendation_metrics(reports),
+        _SETTINGS: literal_rows(spark, [described]),
+    }
+    datasets |= summaries
+    paths |= run_together(spark, {name: partial(stage, name) for name in summaries})
     for name, checksum in text_checksums(spark, paths).items():
         staged = f"_staging/{edition}/{name}"
         marker = {
@@ -160,10 +173,8 @@ def load_publication(
         del markers[name]
 
     def read(name: str) -> DataFrame:
-        schema, file_format = StructType.fromJson(markers[name]["schema"]), _format_of(name)
-        return spark.read.load(
-            folder.path_of(name), file_format, schema, **READ_OPTIONS[file_format]
-        )
+        schema = StructType.fromJson(markers[name]["schema"])
+        return _read(spark, name, folder.path_of(name), schema)
 
     datasets = {name: read(name) for name in markers}
     start, end, time_zone, *thresholds = datasets.pop(_SETTINGS).first()
