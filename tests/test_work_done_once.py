@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.helpers import assert_same_rows, n_shuffles, utc
+from tests.helpers import assert_same_rows, n_shuffles, plan, utc
 from wattshed import Dataset
+from wattshed.cleaning.readings import INSTANT
+from wattshed.cleaning.regions import Regions
 from wattshed.jobs import analysis, corrections, publication
 from wattshed.jobs.corrections import HISTORY, build_with_history, merge_into_warehouse
 from wattshed.jobs.warehouse import Warehouse, build_from_dataset
-from wattshed.schemas import FACTS
+from wattshed.schemas import FACTS, RAW_TABLES
 from wattshed.sources.store import Store
 
 NOONS = [f"2024-{month:02d}-{day:02d}T10:00:00" for month in (6, 7, 8) for day in (5, 6)]
@@ -48,6 +50,11 @@ def two_buckets(monkeypatch):
     monkeypatch.setattr(corrections, "buckets_of", lambda *unused: 2)
 
 
+@pytest.fixture
+def monthly_slices(monkeypatch):
+    monkeypatch.setattr("wattshed.sources.store.SLICE_BYTES_PER_BUCKET", 1)
+
+
 def test_merge_cleans_the_history_inside_its_buckets(data, tmp_path, monkeypatch, two_buckets):
     shuffles, upsert, root = {}, Store.upsert, str(tmp_path)
 
@@ -78,3 +85,19 @@ def test_publication_computes_each_report_once(spark, built_root, tmp_path):
     publication.publish(watched, str(tmp_path))
     assert n_computed.value == 1
     assert_same_rows(publication.load_publication(spark, str(tmp_path)).headlines, lazy.headlines)
+
+
+def test_large_history_is_cleaned_in_slices_with_one_index_of_the_grid(
+    data, tmp_path, monkeypatch, two_buckets, monthly_slices
+):
+    staged, stage, indexed, index = {}, corrections.stage_warehouse, [], Regions.indexed
+    monkeypatch.setattr(Regions, "indexed", lambda *given: indexed.append(1) or index(*given))
+    monkeypatch.setattr(
+        corrections, "stage_warehouse", lambda *given: staged.update(given[1]) or stage(*given)
+    )
+    built = build_with_history(str(tmp_path), data)
+    assert len(indexed) == 1
+    for fact, feeds in RAW_TABLES.items():
+        rows = FACTS[fact].conform(staged[fact]).repartition(2, *INSTANT)
+        assert plan(rows).count("Bucketed: true") == 3 * len(feeds) and n_shuffles(rows) == 0
+        assert_same_rows(built.table(fact), data.fact(fact))

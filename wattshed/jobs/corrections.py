@@ -60,19 +60,24 @@ def region_boxes(data: Dataset) -> DataFrame:
     return data.boxes.select(*REQUIRED_COLUMNS["region_boxes"])
 
 
-def received_rows(data: Dataset, fact: str) -> DataFrame:
-    """All versions of the raw rows that a fact is made from."""
+def received_rows(data: Dataset, fact: str, regions: Regions | None = None) -> DataFrame:
+    """All versions of the raw rows that a fact is made from; `regions` spares indexing the grid."""
     if fact == "fact_load":
         return data.admitted(["load"]).drop("zoom_region")
     if fact == "fact_generation":
         return data.admitted(SOURCES).drop("coverage_region", "zoom_region")
     cells = data.raw("weather_cells").select(*REQUIRED_COLUMNS["weather_cells"])
-    relevant = relevant_cells(cells, Regions.indexed(cells, data.boxes), data.settings.utc_bounds)
+    regions = regions or Regions.indexed(cells, data.boxes)
+    relevant = relevant_cells(cells, regions, data.settings.utc_bounds)
     return relevant.withColumnRenamed("valid_time", "datetime_utc")
 
 
 def derive_fact(
-    data: Setup, fact: str, history: DataFrame, spread: Spread | None = None
+    data: Setup,
+    fact: str,
+    history: DataFrame,
+    spread: Spread | None = None,
+    regions: Regions | None = None,
 ) -> DataFrame:
     """The rows of a fact, given all received rows of their areas and instants."""
     if fact == "fact_load":
@@ -80,7 +85,7 @@ def derive_fact(
     if fact == "fact_generation":
         return generation_fact(history, data.areas, spread=spread)
     cells = history.withColumnRenamed("datetime_utc", "valid_time")
-    series = box_means_of_raw(cells, Regions.indexed(cells, data.boxes), spread)
+    series = box_means_of_raw(cells, regions or Regions.indexed(cells, data.boxes), spread)
     return weather_fact(series, data.settings.local_bounds)
 
 
@@ -136,11 +141,14 @@ def _stage_with_history(store: Store, data: Dataset, facts: Collection[str]) ->
     bucketed = [fact for fact in facts if are_small and spreads[fact].is_even]
 
     def through_history(fact: str) -> DataFrame:
-        history, spread = HISTORY[fact], spreads[fact]
+        history, spread, regions = HISTORY[fact], spreads[fact], None
         if fact in bucketed:
             history, spread = _in_buckets(store, history)
-        store.overwrite(history, received_rows(data, fact))
-        return derive_fact(data, fact, store.scan(history).drop(PARTITION_COLUMN), spread)
+        if fact == "fact_weather":
+            regions = Regions.indexed(data.raw("weather_cells"), data.boxes)
+        store.overwrite(history, received_rows(data, fact, regions))
+        slices = store.slices(history)
+        return union_all(derive_fact(data, fact, rows, spread, regions) for rows in slices)
 
     derived = run_together(data.spark, {fact: partial(through_history, fact) for fact in facts})
     stage_warehouse(store, derived, data.areas, data.settings, store.n_buckets, bucketed)

@@ -41,6 +41,9 @@ _UNPARTITIONED = ""
 # rewritten only once per tier, while a partition's folders stay few.
 FOLDERS_PER_TIER = 32
 
+# What a bucket holds of one slice of a table, which is some half a million narrow rows.
+SLICE_BYTES_PER_BUCKET = 8 << 20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -198,6 +201,24 @@ class Store:
             return self.read(table, partitions)
         return self.scan(table, partitions=partitions).drop(PARTITION_COLUMN)
 
+    def slices(self, table: Table, partitions: Collection[str] | None = None) -> list[DataFrame]:
+        """The rows of a scan in at least one run of whole partitions, without their label.
+
+        One task reads a whole bucket, and buckets grow with the table. Work that never combines
+        partitions can be done slice by slice instead, so that it need not spill.
+        """
+        sizes = Counter()
+        for part in self._parts_of(table, partitions):
+            sizes[part.partition] += part.n_bytes / part.n_buckets if part.n_buckets else 0
+        runs, filled = [[]], 0
+        for label, size in sizes.items():
+            if filled and filled + size > SLICE_BYTES_PER_BUCKET:
+                runs.append([])
+                filled = 0
+            runs[-1].append(label)
+            filled += size
+        return [self.scan(table, partitions=labels).drop(PARTITION_COLUMN) for labels in runs]
+
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
