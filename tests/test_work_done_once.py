@@ -101,3 +101,9 @@ def test_large_history_is_cleaned_in_slices_with_one_index_of_the_grid(
         rows = FACTS[fact].conform(staged[fact]).repartition(2, *INSTANT)
         assert plan(rows).count("Bucketed: true") == 3 * len(feeds) and n_shuffles(rows) == 0
         assert_same_rows(built.table(fact), data.fact(fact))
+
+
+def test_load_without_an_export_serves_the_hourly_weather_it_computed(spark, built_root, tmp_path):
+    hourly = analysis.load_analysis(spark, str(tmp_path), built_root).weather_hourly
+    assert n_shuffles(hourly) == 0
+    assert_same_rows(hourly, Warehouse(spark, built_root).weather_hourly())

@@ -165,11 +165,12 @@ def load_analysis(
                 f"{output} lacks the report {missing[0]}, and {error}"
             ) from error
         warehouse = None
-    hourly = warehouse.weather_hourly() if warehouse and with_weather_hourly else None
     if missing:
         logger.info("recomputing from the warehouse: %s lacks %s", output, ", ".join(missing))
         thresholds = settings.thresholds if store.version else None
-        return replace(analyze(warehouse, thresholds=thresholds), weather_hourly=hourly)
+        recomputed = analyze(warehouse, thresholds=thresholds)
+        return recomputed if with_weather_hourly else replace(recomputed, weather_hourly=None)
+    hourly = warehouse.weather_hourly() if warehouse and with_weather_hourly else None
     reports = {name: store.read(table) for name, table in intact.items()}
     figures = store.read(HEADLINES) if has_headlines else headlines(reports)
     return Analysis(reports, figures, settings, hourly)
