@@ -10,9 +10,11 @@ from tests.helpers import assert_same_rows, n_shuffles, plan, utc
 from wattshed import Dataset
 from wattshed.cleaning.readings import INSTANT
 from wattshed.cleaning.regions import Regions
+from wattshed.errors import DataQualityError
 from wattshed.jobs import analysis, corrections, publication
 from wattshed.jobs.corrections import HISTORY, build_with_history, merge_into_warehouse
-from wattshed.jobs.warehouse import Warehouse, build_from_dataset
+from wattshed.jobs.warehouse import TABLES, Warehouse, build_from_dataset, stage_dimensions
+from wattshed.quality import keys
 from wattshed.schemas import FACTS, RAW_TABLES
 from wattshed.sources.store import Store
 
@@ -107,3 +109,20 @@ def test_load_without_an_export_serves_the_hourly_weather_it_computed(spark, bui
     hourly = analysis.load_analysis(spark, str(tmp_path), built_root).weather_hourly
     assert n_shuffles(hourly) == 0
     assert_same_rows(hourly, Warehouse(spark, built_root).weather_hourly())
+
+
+def test_keys_of_large_facts_are_checked_in_slices(data, built_root, monkeypatch, monthly_slices):
+    store, load = Store(data.spark, built_root), TABLES["fact_load"]
+    repeated = store.read(load, ["2024-08-01"])
+    timeless = repeated.limit(1).withColumn("datetime_utc", F.lit(None).cast("timestamp"))
+    store.append(load, repeated.union(timeless))
+    n_scans, fail = [], keys.fail_on_any
+
+    def counted(found, problem):
+        n_scans.append(plan(found, "simple").count("FileScan"))
+        fail(found, problem)
+
+    monkeypatch.setattr(keys, "fail_on_any", counted)
+    with pytest.raises(DataQualityError, match="required columns: 3 in all"):
+        stage_dimensions(store, data.settings.time_zone)
+    assert max(n_scans) == 3 * len(FACTS) + 1

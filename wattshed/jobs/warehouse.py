@@ -149,14 +149,13 @@ def stage_dimensions(
     Given the months in which each fact has `changed`, it reads just those, and extends the rest.
     """
 
-    def stored_rows(name: str) -> DataFrame:
-        months = None if changed is None else changed.get(name, ())
-        return store.scan(TABLES[name], partitions=months).drop(PARTITION_COLUMN)
+    def slices(name: str) -> list[DataFrame]:
+        return store.slices(TABLES[name], None if changed is None else changed.get(name, ()))
 
-    facts = run_together(store.spark, {name: partial(stored_rows, name) for name in FACTS})
+    facts = run_together(store.spark, {name: partial(slices, name) for name in FACTS})
 
     def write_and_check() -> None:
-        used = listed = UsedKeys.of(observed_in_facts(*facts.values()))
+        used = listed = UsedKeys.of(observed_in_facts(*map(union_all, facts.values())))
         if changed is not None:
             listed = used.extending({name: store.read(TABLES[name]) for name in DIMENSIONS})
         tables = listed.dimensions(time_zone).items()

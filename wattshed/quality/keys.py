@@ -43,8 +43,11 @@ def check_raw_keys(readings: DataFrame, raw_cells: DataFrame, strict: bool = Fal
     return report
 
 
-def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
-    """Fail if a warehouse table repeats a key or has a null in a required column."""
+def require_primary_keys(tables: Mapping[str, DataFrame | Sequence[DataFrame]]) -> None:
+    """Fail if a warehouse table repeats a key or has a null in a required column.
+
+    A table may come in slices that cannot share a key, such as months; each is counted alone.
+    """
 
     def violations(name: str, rows: DataFrame) -> DataFrame:
         schema = STAR_SCHEMA[name]
@@ -58,7 +61,11 @@ def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
             .select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("finding"))
         )
 
-    found = union_all(violations(name, rows) for name, rows in tables.items())
+    found = union_all(
+        violations(name, rows)
+        for name, table in tables.items()
+        for rows in ([table] if isinstance(table, DataFrame) else table)
+    )
     fail_on_any(found, "duplicate keys or nulls in required columns")
 
 
