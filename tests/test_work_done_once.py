@@ -81,6 +81,7 @@ def test_publication_computes_each_report_once(spark, built_root, tmp_path):
         return area_id
 
     lazy = analysis.analyze(Warehouse(spark, built_root))
+    assert lazy.headlines.sameSemantics(publication.headlines(lazy.reports))
     area_id = F.udf(counted, "long").asNondeterministic()("area_id")
     stress = lazy.reports["stress_overall"].withColumn("area_id", area_id)
     watched = replace(lazy, reports=lazy.reports | {"stress_overall": stress})

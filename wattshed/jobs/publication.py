@@ -106,7 +106,7 @@ def publish(analysis: Analysis, destination: str) -> None:
     """Publish a full analysis. It fails rather than displace a folder that it did not publish.
 
     Headlines and recommendation figures are picked from the written reports, so that no report is
-    computed twice.
+    computed twice. Headlines that the caller has stored or altered are published as given.
     """
     spark, settings = analysis.headlines.sparkSession, analysis.settings
     folder = Folder(spark, destination)
@@ -128,8 +128,9 @@ def publish(analysis: Analysis, destination: str) -> None:
         name: _read(spark, name, *paths[name], rows.schema)
         for name, rows in analysis.reports.items()
     }
+    are_standard = analysis.headlines.sameSemantics(headlines(analysis.reports))
     summaries = {
-        "headlines": headlines(reports),
+        "headlines": headlines(reports) if are_standard else analysis.headlines,
         "recommendation_metrics": recommendation_metrics(reports),
         _SETTINGS: literal_rows(spark, [described]),
     }
