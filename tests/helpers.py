@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from wattshed.plans.statements import duckdb_sql
 from wattshed.sources.feeds import REQUIRED_COLUMNS
 
+# All threads share the standard output that a plan is printed to.
+_STDOUT_LOCK = Lock()
+
 
 def utc(text: str) -> datetime:
     """The UTC instant of an ISO text without an offset."""
@@ -48,7 +52,7 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def plan(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
 

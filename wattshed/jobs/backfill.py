@@ -135,7 +135,8 @@ def _stage_fact(store: Store, data: Dataset, allow_removal: bool, fact: str) ->
     else:
         fresh = data.fact(fact, store.n_buckets)
     fresh = scratch_table(FACTS[fact].conform(fresh), "reloaded")
-    differences = scratch_table(_differences(store, data, fact, fresh), "differences")
+    in_buckets = store.n_buckets <= corrections.MAX_WHOLE_BUCKETS
+    differences = scratch_table(_differences(store, data, fact, fresh, in_buckets), "differences")
     swap_in(TABLES[fact], fresh, differences)
     return differences
 
@@ -148,14 +149,19 @@ def _stored_part(store: Store, table: Table, data: Dataset) -> DataFrame:
     return data.narrowed(store.scan(table, partitions=months).drop(PARTITION_COLUMN))
 
 
-def _differences(store: Store, data: Dataset, fact: str, fresh: DataFrame) -> DataFrame:
+def _differences(
+    store: Store, data: Dataset, fact: str, fresh: DataFrame, in_buckets: bool = False
+) -> DataFrame:
     """Where fresh rows differ from the stored part of a fact. Either side has each key once.
 
     A join would scatter both sides by the whole key. They are stacked and gathered by file instead,
-    as cleaning leaves the fresh rows, so that only the stored ones move.
+    as cleaning leaves the fresh rows, so that only the stored ones move. Compared `in_buckets`,
+    only the fresh ones do.
     """
     schema, n_buckets = FACTS[fact], store.n_buckets
     spread = Spread(tasks_for(n_buckets), True, n_buckets) if n_buckets else None
+    if spread and in_buckets:
+        spread = Spread(n_buckets, True)
 
     def by_file(rows: DataFrame) -> DataFrame:
         return spread.gather(rows, INSTANT) if spread else rows
