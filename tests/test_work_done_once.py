@@ -1,6 +1,8 @@
 """Builds, merges and publications neither repeat work nor hold more per task as tables grow."""
 
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,22 @@ def test_merge_cleans_the_history_inside_its_buckets(data, tmp_path, monkeypatch
         assert_same_rows(Warehouse(data.spark, root).table(fact), data.fact(fact))
 
 
+@pytest.mark.parametrize("fact", FACTS)
+def test_cleaning_leaves_each_area_in_one_run_that_is_sorted_for_its_file(dataset_of, fact):
+    hours = b.quarter_hours(NOONS[0], 20)[::4]
+    scopes = [(when, area_id) for when in reversed(hours) for area_id in (1, 2, 3)]
+    feeds = dataset_of(
+        areas=[b.area(area_id) for area_id in (1, 2, 3)],
+        region_boxes=[b.box("Here", area_id=area_id) for area_id in (1, 2, 3)],
+        load_readings=[b.load(when, 9, area_id=area_id) for when, area_id in scopes],
+        solar_readings=[b.solar(when, 5, area_id=area_id) for when, area_id in scopes],
+        weather_cells=[b.cell(when[:19], area_id=area_id) for when, area_id in scopes],
+    )
+    cleaned = map(itemgetter(*INSTANT), feeds.fact(fact, n_buckets=1).collect())
+    runs = [list(run) for _, run in groupby(cleaned, key=itemgetter(0))]
+    assert list(map(len, runs)) == [5, 5, 5] and all(run == sorted(run) for run in runs)
+
+
 def test_publication_computes_each_report_once(spark, built_root, tmp_path):
     n_computed = spark.sparkContext.accumulator(0)
 
