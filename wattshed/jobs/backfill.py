@@ -51,7 +51,8 @@ def reconcile(root: str, data: Dataset) -> DataFrame:
     store, data = Store(data.spark, root), _as_stored(root, data)
 
     def compare(fact: str) -> DataFrame:
-        return _differences(store, data, fact, data.fact(fact, store.n_buckets))
+        spread = data.spread(fact, store.n_buckets) if store.n_buckets else None
+        return _differences(store, data, fact, data.fact(fact, store.n_buckets), spread)
 
     facts = facts_with_history(store) or FACTS
     found = run_together(data.spark, {fact: partial(compare, fact) for fact in facts})
@@ -135,12 +136,19 @@ def _stage_fact(store: Store, data: Dataset, allow_removal: bool, fact: str) ->
     else:
         fresh = data.fact(fact, store.n_buckets)
     fresh = scratch_table(FACTS[fact].conform(fresh), "reloaded")
-    in_buckets = store.n_buckets <= corrections.MAX_WHOLE_BUCKETS
-    differences = scratch_table(_differences(store, data, fact, fresh, in_buckets), "differences")
+    spread = _spread_of_buckets(store.n_buckets) if store.n_buckets else None
+    differences = scratch_table(_differences(store, data, fact, fresh, spread), "differences")
     swap_in(TABLES[fact], fresh, differences)
     return differences
 
 
+def _spread_of_buckets(n_buckets: int) -> Spread:
+    """A task for each bucket or, where those are too large, for a few of their files."""
+    if n_buckets <= corrections.MAX_WHOLE_BUCKETS:
+        return Spread(n_buckets, True)
+    return Spread(tasks_for(n_buckets), True, n_buckets)
+
+
 def _stored_part(store: Store, table: Table, data: Dataset) -> DataFrame:
     months = store.partitions(table)
     if data.days:
@@ -150,18 +158,14 @@ def _stored_part(store: Store, table: Table, data: Dataset) -> DataFrame:
 
 
 def _differences(
-    store: Store, data: Dataset, fact: str, fresh: DataFrame, in_buckets: bool = False
+    store: Store, data: Dataset, fact: str, fresh: DataFrame, spread: Spread | None
 ) -> DataFrame:
     """Where fresh rows differ from the stored part of a fact. Either side has each key once.
 
-    A join would scatter both sides by the whole key. They are stacked and gathered by file instead,
-    as cleaning leaves the fresh rows, so that only the stored ones move. Compared `in_buckets`,
-    only the fresh ones do.
+    A join would scatter both sides by the whole key. They are stacked and gathered instead, by the
+    `spread` that one side has already, so that only the other moves.
     """
-    schema, n_buckets = FACTS[fact], store.n_buckets
-    spread = Spread(tasks_for(n_buckets), True, n_buckets) if n_buckets else None
-    if spread and in_buckets:
-        spread = Spread(n_buckets, True)
+    schema = FACTS[fact]
 
     def by_file(rows: DataFrame) -> DataFrame:
         return spread.gather(rows, INSTANT) if spread else rows

@@ -69,24 +69,28 @@ def build_warehouse(
     areas: DataFrame,
     settings: Settings = DEFAULTS,
     n_buckets: int | None = None,
+    n_tasks: Mapping[str, int] | None = None,
 ) -> Warehouse:
     """Replace the warehouse by cleaned facts and their dimensions; a fact not given is empty.
 
     The new tables are written beside the old ones and checked as stored. Readers switch to them in
     one commit, so a build that fails a check or is stopped leaves the previous warehouse as it was.
     There is one bucket per core, unless `n_buckets` is given; `buckets_for` suggests a number.
+    Facts that were cleaned under a `Spread` stay in their tasks, given the `n_tasks` of each.
     """
     store = Store(areas.sparkSession, root)
     n_buckets = n_buckets or store.spark.sparkContext.defaultParallelism
-    stage_warehouse(store, facts, areas, settings, n_buckets)
+    stage_warehouse(store, facts, areas, settings, n_buckets, n_tasks=n_tasks)
     store.commit()
     return Warehouse(store.spark, root)
 
 
 def build_from_dataset(root: str, data: Dataset) -> Warehouse:
-    """`build_warehouse` from all feeds of a dataset, with buckets to suit their size."""
+    """`build_warehouse` from all feeds of a dataset, with buckets and tasks to suit their size."""
     n_buckets = buckets_of(data)
-    return build_warehouse(root, data.facts(n_buckets), data.areas, data.settings, n_buckets)
+    facts = data.facts(n_buckets)
+    n_tasks = {name: data.spread(name, n_buckets).n_tasks for name in facts}
+    return build_warehouse(root, facts, data.areas, data.settings, n_buckets, n_tasks)
 
 
 def build_beside(root: str, data: Dataset, built: Warehouse) -> Warehouse:
@@ -124,15 +128,16 @@ def stage_warehouse(
     settings: Settings,
     n_buckets: int,
     from_buckets: Collection[str] = (),
+    n_tasks: Mapping[str, int] | None = None,
 ) -> None:
     """Write and check all tables of a new build. The caller commits.
 
     The facts named in `from_buckets` are derived from tables that have the same buckets.
     """
-    store.n_buckets = n_buckets
+    store.n_buckets, n_tasks = n_buckets, n_tasks or {}
     store.notes = {**settings.to_dict(), "build": uuid.uuid4().hex}
     tables = {
-        replace(TABLES[name], whole_buckets=name in from_buckets): (
+        replace(TABLES[name], whole_buckets=name in from_buckets, n_tasks=n_tasks.get(name)): (
             schema.conform(facts[name]) if name in facts else schema.empty(store.spark)
         )
         for name, schema in FACTS.items()

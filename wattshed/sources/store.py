@@ -54,7 +54,8 @@ class Table:
     global sort unless it must also hold `across_files`. When appends are merged, `thin_out` may
     drop the rows that others among them have made obsolete. In a store that has buckets, rows are
     dealt to them by the columns `bucket_by`. Writing `whole_buckets`, one per task, spares the
-    shuffle for rows that come from a table with the same buckets.
+    shuffle for rows that come from a table with the same buckets. Rows that are gathered by file
+    already are spared it if `n_tasks` says in how many tasks they are.
     """
 
     name: str
@@ -65,6 +66,7 @@ class Table:
     thin_out: Callable[[DataFrame], DataFrame] | None = None
     bucket_by: tuple[str, ...] = ()
     whole_buckets: bool = False
+    n_tasks: int | None = None
 
     def fully_sorted(self) -> Table:
         """The same table with its order holding across files."""
@@ -367,7 +369,7 @@ def _save(table: Table, rows: DataFrame, path: str, n_buckets: int) -> None:
     """Write evenly sized files: a range sort and a rebalance both split oversized partitions."""
     labels = {PARTITION_COLUMN: table.label()} if table.partition else {}
     if n_buckets:
-        buckets = Buckets(table.bucket_by, n_buckets, table.whole_buckets)
+        buckets = Buckets(table.bucket_by, n_buckets, table.whole_buckets, table.n_tasks)
         buckets.write(rows, path, labels, table.order)
         return
     if labels:
