@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from wattshed.llm.butterfly import Blocking
-from wattshed.llm.count_tables import Counts, CountShards, Distinct, found
+from wattshed.llm.count_tables import Counts, CountShards, Distinct, found, spoken_counts
 
 HASHES = st.integers(0, 5) | st.integers(2**64 - 5, 2**64 - 1) | st.integers(0, 2**64 - 1)
 
@@ -44,6 +44,40 @@ def test_every_block_learns_the_totals_and_one_speaks_for_each_hash(spark, shard
     assert {hop.count().agg({"count": "max"}).first()[0] for hop in sent} == {shards.fan_out}
 
 
+@given(st.lists(HASHES), st.booleans())
+def test_first_and_repeated_elements_by_either_way_of_sorting(hashes, in_runs):
+    distinct = Distinct(np.array(hashes, np.uint64), in_runs)
+    assert distinct.first.tolist() == [hashes.index(key) for key in sorted(set(hashes))]
+    assert sorted(distinct.repeated()) == [n for n, h in enumerate(hashes) if hashes.count(h) > 1]
+
+
+@pytest.mark.parametrize("shards", [CountShards(7, 1), CountShards(3, 2)], ids=str)
+def test_tallies_of_one_range_after_the_other_are_those_of_all_hashes(spark, shards):
+    random, ranges = np.random.default_rng(0), shards.key_ranges(2)
+    pool, edges = random.integers(0, 1 << 64, 900, np.uint64), np.array(ranges, np.uint64)
+    blocks = {n: Distinct(np.append(random.choice(pool, 500), edges)) for n in (0, 4, 63, 10**12)}
+    totals, tallies = Counter(), []
+    for block in blocks.values():
+        totals.update(dict(zip(block.keys.tolist(), block.sizes())))
+    for first, last in ranges:
+        parts = [
+            shards.of_block(number, Counts(block.keys[chosen], block.sizes()[None, chosen]))
+            for number, block in blocks.items()
+            for chosen in [(block.keys >= first) & (block.keys <= last)]
+        ]
+        sent = shards.send(spark.createDataFrame(pa.concat_tables(parts)))
+        tallies.append(shards.tally(sent, [1]).toArrow())
+    rows, spoken_for, stored = pa.concat_tables(tallies), [], []
+    for number, block in blocks.items():
+        counts = spoken_counts(rows.drop_null().filter(pc.field("block") == number))
+        spoken_for += zip(block.keys[counts > 0].tolist(), counts[counts > 0])
+    for content in rows.filter(pc.field("receiver").is_null())["content"].to_pylist():
+        keys, (counts,) = Counts.unpacked(content)
+        stored += zip(keys.tolist(), counts)
+    assert sorted(spoken_for) == sorted(totals.items())
+    assert sorted(stored) == sorted(entry for entry in totals.items() if entry[1] > 1)
+
+
 def test_rows_and_bytes_of_a_block_do_not_grow_with_the_corpus():
     keys = np.sort(np.random.default_rng(0).integers(0, 1 << 64, 10**6, np.uint64))
     for corpus_bytes in (10**9, 10**12, 10**14):

@@ -23,9 +23,10 @@ from wattshed.errors import SettingsError
 
 # A part on its way to a receiver, or the receiver's answer to it.
 PARTS = "sender long, receiver long, content binary"
+# What a row adds to the size of a block beside its text.
+ROW_OVERHEAD_BYTES = 32
 
 _PARTS = pa.schema({"sender": pa.int64(), "receiver": pa.int64(), "content": pa.binary()})
-_ROW_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Butterfly:
     @classmethod
     def for_texts(cls, docs: DataFrame, blocking: Blocking) -> Self:
         """`for_bytes`, after measuring the column `text`."""
-        row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES
+        row_bytes = F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD_BYTES
         return cls.for_bytes(docs.agg(F.sum(row_bytes)).first()[0] or 0, blocking)
 
     @property
@@ -79,9 +80,12 @@ class Butterfly:
         return self.fan_out ** (self.n_hops - 1 - hop)
 
     def _addressed(self, sender: int, hop: int, contents: Mapping[int, bytes]) -> pa.Table:
-        """Parts by one digit of their shards, which a receiver's number has for the sender's."""
-        stride = self._stride(hop)
-        receivers = [sender + (d - sender // stride % self.fan_out) * stride for d in contents]
+        """Parts by one digit of their shards, which a receiver's number has for the sender's.
+
+        A block may have any number of its own; it sends from the seat of the remainder.
+        """
+        stride, seat = self._stride(hop), sender % self.n_blocks
+        receivers = [seat + (d - seat // stride % self.fan_out) * stride for d in contents]
         return pa.table([[sender] * len(contents), receivers, [*contents.values()]], schema=_PARTS)
 
     def _forward(

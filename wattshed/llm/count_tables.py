@@ -22,21 +22,17 @@ from wattshed.llm.butterfly import PARTS, Butterfly, answers_to, in_order_sent
 
 
 class Distinct:
-    """The sorted distinct `keys` of an array of up to 2^31 hashes."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        # Sorting numbers is many times faster than sorting indexes. So each key's last bits give
-        # way to its index, and a second sort, of almost sorted keys, mends the few that this moves.
-        index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
-        in_order = keys & ~index_mask
-        in_order |= np.arange(len(keys), dtype=np.uint32)
-        in_order.sort()
-        in_order &= index_mask
-        self._order = in_order.astype(np.int32)
-        in_order = keys[self._order]
-        if (in_order[1:] < in_order[:-1]).any():
-            self._order = self._order[np.argsort(in_order, stable=True)]
-            in_order.sort(stable=True)
+    """The sorted distinct `keys` of an array of up to 2^31 hashes.
+
+    It is faster to say so if they come `in_runs`, that is in a few stretches that are sorted.
+    """
+
+    def __init__(self, keys: np.ndarray, in_runs: bool = False) -> None:
+        if in_runs:
+            self._order = np.argsort(keys, stable=True)
+            in_order = keys[self._order]
+        else:
+            self._order, in_order = _sorted(keys)
         self._bounds = text.run_bounds(in_order).astype(np.int32)
         self.keys = in_order[self._bounds[:-1]]
 
@@ -49,6 +45,12 @@ class Distinct:
         """How often each key occurs."""
         return np.diff(self._bounds).astype(np.int64)
 
+    def repeated(self) -> np.ndarray:
+        """Where the elements are whose key occurs more than once."""
+        is_edge = np.zeros(len(self._order) + 1, bool)
+        is_edge[self._bounds] = True
+        return self._order[~(is_edge[:-1] & is_edge[1:])]
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per key, the sums of some rows of values that have a column per element."""
         sums = [text.sum_between(row[self._order], self._bounds) for row in values]
@@ -84,14 +86,21 @@ class Counts(NamedTuple):
         """Hashes that only ask for their counts."""
         return cls(keys, np.zeros((0, len(keys)), np.int64))
 
+    def without(self, implied: Sequence[int]) -> Counts:
+        """The hashes whose counts are other than the `implied` ones."""
+        differs = (self.values.T != implied[: len(self.values)]).any(axis=1)
+        return Counts(self.keys[differs], self.values[:, differs])
+
     def packed(self) -> bytes:
         """The arrays, compressed. Sorted hashes are cheaper as the gaps between them."""
-        return _pack([np.diff(self.keys, prepend=np.uint64(0)), *self.values])
+        gaps = self.keys.astype(np.uint64)
+        gaps[1:] -= gaps[:-1]
+        return pack([gaps, *self.values])
 
     @classmethod
     def unpacked(cls, content: bytes) -> Counts:
         """The inverse of `packed`."""
-        rows = _unpack(content)
+        rows = unpack(content)
         return cls(np.cumsum(rows[0].view(np.uint64)), rows[1:])
 
 
@@ -104,6 +113,15 @@ class CountShards(Butterfly):
         digits = self._shard_of(counts.keys) // self._stride(hop) % self.fan_out
         return self._addressed(block, hop, dict(_cut(counts, digits)))
 
+    def key_ranges(self, most: int) -> list[tuple[int, int]]:
+        """The first and last hash of up to `most` ranges that can be sent one after the other.
+
+        No two ranges share a part, so `found` reads the answers to all of them as if sent at once.
+        """
+        firsts = {self.fan_out * number // most * self._stride(0) for number in range(most + 1)}
+        bounds = (((shard << 32) + self.n_blocks - 1) // self.n_blocks << 32 for shard in firsts)
+        return [(start, end - 1) for start, end in pairwise(sorted(bounds))]
+
     def send(self, parts: DataFrame) -> list[GroupedData]:
         """Take the parts of all blocks to the shards, for `add_up`, `look_up` or both."""
 
@@ -116,18 +134,40 @@ class CountShards(Butterfly):
         """The count table of all that was sent, less the hashes whose counts are `implied`."""
 
         def of_shard(rows: pa.Table) -> pa.Table:
-            keys, values = _Received(rows).total()
-            differs = (values.T != implied[: len(values)]).any(axis=1)
-            return pa.table({"arrays": [Counts(keys[differs], values[:, differs]).packed()]})
+            return pa.table({"arrays": [_Received(rows).total().without(implied).packed()]})
 
         return sent[-1].applyInArrow(of_shard, "arrays binary")
 
+    def tally(self, sent: list[GroupedData], implied: Sequence[int]) -> DataFrame:
+        """`add_up`, and in the same step tell the block that speaks for a hash its first count.
+
+        `spoken_counts` reads a block's answers. The count table comes among them, as the rows
+        without a `receiver`, whose `block` is their shard.
+        """
+
+        def of_shard(rows: pa.Table) -> pa.Table:
+            received = _Received(rows)
+            total = received.total()
+            answers = received.tell_speakers(total.values[0])
+            held = [rows["receiver"][:1], [None], [total.without(implied).packed()]]
+            return pa.concat_tables([answers, pa.table(held, schema=answers.schema)])
+
+        def pass_back(hop: int, rows: pa.Table, later: pa.Table) -> pa.Table:
+            held = later.filter(later["receiver"].is_null())
+            if len(rows) == 0:
+                return held
+            counts = spoken_counts(later.drop_null())
+            return pa.concat_tables([_Received(rows).tell_speakers(counts), held])
+
+        return self._backward(sent, sent[-1].applyInArrow(of_shard, PARTS), pass_back)
+
     def look_up(
         self, sent: list[GroupedData], table: DataFrame | None = None, implied: Sequence[int] = ()
     ) -> DataFrame:
         """Answer every hash that was sent with its counts in a table, or else the `implied` ones.
 
-        The table may come from a corpus of any size. `found` reads a block's answers.
+        The table may come from a corpus of any size, unless it says in a column `shard` where its
+        rows belong in this network. `found` reads a block's answers.
         """
 
         def of_shard(rows: pa.Table, held: Sequence[bytes]) -> pa.Table:
@@ -141,8 +181,9 @@ class CountShards(Butterfly):
         if table is None:
             answers = sent[-1].applyInArrow(lambda rows: of_shard(rows, []), PARTS)
         else:
-            by_shard = table.mapInArrow(self._in_own_shards, "shard long, arrays binary")
-            answers = sent[-1].cogroup(by_shard.groupBy("shard")).applyInArrow(
+            if "shard" not in table.columns:
+                table = table.mapInArrow(self._in_own_shards, "shard long, arrays binary")
+            answers = sent[-1].cogroup(table.groupBy("shard")).applyInArrow(
                 lambda rows, held: of_shard(rows, held["arrays"].to_pylist()), PARTS
             )
         return self._backward(
@@ -165,10 +206,15 @@ def found(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
     Of all blocks that sent a hash, exactly one speaks for it.
     """
-    rows = np.hstack(list(map(_unpack, in_order_sent(answers))))
+    rows = np.hstack(list(map(unpack, in_order_sent(answers))))
     return rows[:-1], rows[-1] > 0
 
 
+def spoken_counts(answers: pa.Table) -> np.ndarray:
+    """The count of each hash that a block speaks for (1 from a `look_up`), and 0 for the others."""
+    return np.concatenate([unpack(content)[-1] for content in in_order_sent(answers)])
+
+
 class _Received:
     """The parts that reach one receiver, and their distinct `keys`."""
 
@@ -188,8 +234,29 @@ class _Received:
         speaks = np.zeros(len(own), np.int64)
         speaks[self._distinct.first] = speaks_for
         parts = pairwise(text.bounds_of([len(part.keys) for part in self._parts]))
-        contents = (_pack([*counts[:, own[start:end]], speaks[start:end]]) for start, end in parts)
-        return answers_to(self._rows, contents)
+        rows = ([*counts.take(own[start:end], axis=1), speaks[start:end]] for start, end in parts)
+        return answers_to(self._rows, map(pack, rows))
+
+    def tell_speakers(self, counts: np.ndarray) -> pa.Table:
+        """Hand one count of each key to its first sender, and 0 to the others."""
+        return self.answer(Counts.none_for(self.keys).values, counts)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some hashes, and the hashes in that order."""
+    # Sorting numbers is many times faster than sorting indexes. So each key's last bits give way to
+    # its index, and a second sort, of almost sorted keys, mends the few that this moves.
+    index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    in_order = keys & ~index_mask
+    in_order |= np.arange(len(keys), dtype=np.uint32)
+    in_order.sort()
+    in_order &= index_mask
+    order = in_order.astype(np.int32)
+    in_order = keys.take(in_order.view(np.int64))
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[np.argsort(in_order, stable=True)]
+        in_order.sort(stable=True)
+    return order, in_order
 
 
 def _cut(counts: Counts, labels: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -199,19 +266,19 @@ def _cut(counts: Counts, labels: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(labels[start]), stretch.packed()
 
 
-def _pack(rows: Sequence[np.ndarray]) -> bytes:
+def pack(rows: Sequence[np.ndarray]) -> bytes:
     """Compress rows of whole numbers byte plane by byte plane, leaving out their unused bytes."""
     widths = [max((int(row.max(initial=0)).bit_length() + 7) // 8, 1) for row in rows]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(rows[0]))
     planes = (
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for row, width in zip(rows, widths)
-        for plane in row.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+        for plane in row.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].copy()
     )
     return bytes([len(rows), *widths]) + b"".join(planes) + stream.flush()
 
 
-def _unpack(content: bytes) -> np.ndarray:
+def unpack(content: bytes) -> np.ndarray:
     widths = content[1 : 1 + content[0]]
     planes = np.frombuffer(zstandard.decompress(content[1 + len(widths) :]), np.uint8)
     planes = planes.reshape(sum(widths), -1)

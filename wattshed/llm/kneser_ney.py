@@ -10,10 +10,16 @@ same however often a text is copied. Texts are scored by them alone, and every n
 its own count taken out. Noise can thus vouch neither for itself nor for its near copies.
 
 Beside the words, the same arrays hold their shapes (`text.word_shapes`) as a language of its own.
+
+The hashes of all n-grams take several times the space of the texts. They are therefore sent in
+rounds, and each round's shuffle is removed before the next begins.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +30,9 @@ from pyspark.sql import functions as F
 from wattshed.errors import SettingsError
 from wattshed.llm import text
 from wattshed.llm.butterfly import PARTS, Blocking
-from wattshed.llm.count_tables import Counts, CountShards, Distinct, found
-from wattshed.operators.columns import union_all
-from wattshed.sources.folders import scratch_table
+from wattshed.llm.count_tables import Counts, CountShards, Distinct, found, spoken_counts
+from wattshed.llm.word_blocks import BLOCK_COLUMNS, END, Block, WordBlocks, word_blocks
+from wattshed.sources.folders import fresh_folder
 
 # The vocabulary is open: below the unigrams, this many possible words are equally likely.
 N_POSSIBLE_WORDS = 2**32
@@ -36,19 +42,27 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # An entry has an n-gram's count, and for it as a context the total count of its followers and how
 # many of them count 1, 2, and more. Most are of n-grams that occur once, and need not be stored.
 _SEEN_ONCE = (1, 1, 1, 0, 0)
-_START, _END = text.N_SHAPES, text.N_SHAPES + 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The length of the longest n-grams that were counted, and the stored count table."""
+    """The length of the longest n-grams that were counted, and the stored count table.
+
+    It is bucketed by the `shard` of `shards`, so a corpus that has these reads it where it lies.
+    """
 
     order: int
-    table: DataFrame
+    shards: CountShards
+    by_shard: DataFrame
+
+    @property
+    def table(self) -> DataFrame:
+        """The count table, for a corpus with any shards."""
+        return self.by_shard.select("arrays")
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, blocking: Blocking = Blocking()
+    docs: DataFrame | WordBlocks, order: int = 3, blocking: Blocking = Blocking()
 ) -> LanguageModel:
     """Count every whole `text` for its `lang`; null is a language of its own.
 
@@ -58,59 +72,43 @@ def fit_language_model(
     """
     if order < 2:
         raise SettingsError("the order must be 2 or more")
-    shards = CountShards.for_texts(docs, blocking)
-    blocks = _in_blocks(docs.select("doc_id", "text", "lang"), shards)
-
-    def listed(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        return shards.of_block(block.number, Counts.none_for(block.passages(order).keys))
-
-    def counted(length: int, longer: DataFrame) -> DataFrame:
-        def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            block, (counts, speaks_for) = _Block(rows), found(answers)
-            if length == order - 1:
-                return shards.of_block(block.number, block.count_ends(length, speaks_for))
-            return shards.of_block(block.number, block.count_entries(length, counts[0], speaks_for))
-
-        return blocks.cogroup(longer.groupBy("block")).applyInArrow(count, PARTS)
-
-    answers, tables = shards.look_up(shards.send(blocks.applyInArrow(listed, PARTS))), []
-    for length in reversed(range(order)):
-        sent = shards.send(counted(length, answers))
-        # Behind a shuffle, a table is added up once for both the next length and the model.
-        tables.append(shards.add_up(sent, _SEEN_ONCE).repartition(F.crc32("arrays")))
-        answers = shards.look_up(sent, tables[-1], _SEEN_ONCE[:1])
-    return LanguageModel(order, scratch_table(union_all(tables), "language-model"))
+    if isinstance(docs, DataFrame):
+        docs = docs.select("doc_id", "text", "lang")
+    with word_blocks(docs, blocking) as corpus, ExitStack() as scratch:
+        table, added = corpus.scratch("language-model"), None
+        blocks = stored = corpus.blocks.select(*BLOCK_COLUMNS)
+        for length in range(order, -1, -1):
+            step = _Counting(corpus.shards, order, length)
+            with corpus.scratch("tallies") as tallies:
+                for first, last in step.ranges(corpus.n_rounds):
+                    tallies.append(step.tally(blocks.groupBy("block"), first, last))
+                rows, is_answer = tallies.read(), F.col("receiver").isNotNull()
+                if length < order:
+                    table.append(rows.where(~is_answer).select("block", "content"))
+                if length > 0:
+                    spent, added = added, scratch.enter_context(corpus.scratch("additions"))
+                    added.append(step.additions(blocks.groupBy("block"), rows.where(is_answer)))
+                    blocks = stored.join(added.read().hint("merge"), "block")
+                    if spent:
+                        spent.discard()
+        return LanguageModel(order, corpus.shards, table.read(corpus.spark).toDF("shard", "arrays"))
 
 
 def log_perplexities(
-    docs: DataFrame, model: LanguageModel, blocking: Blocking = Blocking()
+    docs: DataFrame | WordBlocks, model: LanguageModel, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """Swap `text` and `lang` of rows that the model has counted for three mean natural logs.
 
     `of_words` is the surprise of the words and the text's end, `of_unigrams` the same without any
     context, and `of_shapes` that of the shapes. `doc_id` and the other columns pass through, and
-    must not be named like these or `block`.
+    must not be named like these. The rows are computed at once, into the shared folder.
     """
-    shards, order = CountShards.for_texts(docs, blocking), model.order
-    blocks, passed = _in_blocks(docs, shards), docs.drop("text", "lang").schema.toNullable()
-
-    def ask(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        return shards.of_block(block.number, Counts.none_for(_Needs(block, order).entries.keys))
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, (values, _) = _Block(rows), found(answers)
-        needs = _Needs(block, order)
-        of_words, of_shapes = block.means(needs.surprises(values, longest=order - 1))
-        of_unigrams, _ = block.means(needs.surprises(values, longest=1))
-        scores = {"of_words": of_words, "of_unigrams": of_unigrams, "of_shapes": of_shapes}
-        return pa.table({name: rows[name] for name in passed.names} | scores)
-
-    answers = shards.look_up(shards.send(blocks.applyInArrow(ask, PARTS)), model.table, _SEEN_ONCE)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"{passed.toDDL()}, of_words double, of_unigrams double, of_shapes double"
-    )
+    with word_blocks(docs, blocking) as corpus:
+        path = fresh_folder(corpus.spark, "perplexities")
+        for number in range(corpus.n_rounds):
+            scored = _scored(corpus.blocks.where(F.col("round") == number), corpus.shards, model)
+            scored.write.parquet(path, "append")
+        return corpus.spark.read.schema(scored.schema).parquet(path)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -123,107 +121,181 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.vstack([np.zeros_like(once), taken])
 
 
-def _in_blocks(docs: DataFrame, shards: CountShards) -> GroupedData:
-    rows = docs.withColumns({"text": F.make_valid_utf8("text"), "lang": F.xxhash64("lang")})
-    return shards.deal(rows, "doc_id", "text")
-
-
-class _Block:
-    """The places of a block's texts: each text's start, words and end, and the same in shapes."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self.number: int = rows["block"][0].as_py()
-        words = text.split_on_whitespace(rows["text"].combine_chunks())
-        self._bounds = text.bounds_of(np.tile(words.counts + 2, 2))
-        self._starts = self._bounds[:-1]
-        edges, marks = np.repeat(words.bounds, 2)[1:-1], np.tile([_START, _END], len(rows))
-        views = text.hash_strings(words.distinct), text.word_shapes(words.strings).astype(np.uint64)
-        self._symbols = np.concatenate([np.insert(v[words.index], edges, marks) for v in views])
-        languages = [text.combine_hashes(rows["lang"].to_numpy(), view) for view in (0, 1)]
-        self.languages = Distinct(np.concatenate(languages))
-        self.language = np.repeat(self.languages.own().astype(np.int32), np.diff(self._bounds))
-        self._ngrams = [self.languages.keys[self.language]]
-
-    def before(self, values: np.ndarray) -> np.ndarray:
-        """The value of the place before each. A text's start comes before itself."""
-        shifted = np.roll(values, 1)
-        shifted[self._starts] = values[self._starts]
-        return shifted
-
-    def ngrams(self, length: int) -> np.ndarray:
-        """The hash of the language and of the n-gram that ends at each place."""
-        while len(self._ngrams) <= length:
-            self._ngrams.append(text.combine_hashes(self.before(self._ngrams[-1]), self._symbols))
-        return self._ngrams[length]
-
-    def statistics(self, length: int) -> np.ndarray:
-        """Per language, the hash under which the counts of counts of one length are kept."""
-        return text.combine_hashes(self.languages.keys, _END, length)
-
-    def passages(self, order: int) -> Distinct:
-        """The longest n-grams of words. Shapes are counted where these are, so just as seldom."""
-        return Distinct(self.ngrams(order)[: len(self._symbols) // 2])
-
-    def count_ends(self, length: int, speaks_for: np.ndarray) -> Counts:
-        """Count the ends of those of the longest n-grams that this block speaks for."""
-        places = self.passages(length + 1).first[speaks_for]
-        places = np.concatenate([places, places + len(self._symbols) // 2])
-        entries = self._entries(length)
-        ends = entries.own()[places[self._symbols[places] != _START]]
-        return Counts(entries.keys, np.bincount(ends, minlength=len(entries.keys))[None])
-
-    def count_entries(self, length: int, counts: np.ndarray, speaks_for: np.ndarray) -> Counts:
-        """The entries of one length, given the counts of the n-grams that are one longer."""
-        places = self._entries(length + 1).first
-        is_ngram = places < len(self._symbols)
-        is_added = speaks_for & is_ngram & (self._symbols.take(places, mode="clip") != _START)
-        places, counts = places[is_added], counts[is_added]
-        entries = self._entries(length)
-        own, values = entries.own(), np.zeros((len(_SEEN_ONCE), len(entries.keys)), np.int64)
-        np.add.at(values[0], own[places], 1)
-        np.add.at(values[1], own[places - 1], counts)
-        np.add.at(values, (1 + np.minimum(counts, 3), own[places - 1]), 1)
-        statistics = own[len(self._symbols) + self.language[places]]
-        np.add.at(values, (counts[counts <= 4], statistics[counts <= 4]), 1)
-        return Counts(entries.keys, values)
-
-    def means(self, surprises: np.ndarray) -> np.ndarray:
-        """The mean over each text's places but its start: one row for words and one for shapes."""
-        surprises[self._starts] = 0
-        sums = text.sum_between(surprises, self._bounds)
-        return (sums / (np.diff(self._bounds) - 1)).reshape(2, -1)
-
-    def _entries(self, length: int) -> Distinct:
-        return Distinct(np.concatenate([self.ngrams(length), self.statistics(length + 1)]))
+def _scored(blocks: DataFrame, shards: CountShards, model: LanguageModel) -> DataFrame:
+    order, passed = model.order, blocks.schema["rows"].dataType.elementType
+
+    def ask(stored: pa.Table) -> pa.Table:
+        block = Block(stored)
+        return shards.of_block(block.number, Counts.none_for(_Needs(block, order).entries.keys))
+
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block, (values, _) = Block(stored), found(answers)
+        means = list(map(block.means, _Needs(block, order).surprises(values)))
+        (of_unigrams, _), (of_words, of_shapes) = means[0], means[-1]
+        scores = {"of_words": of_words, "of_unigrams": of_unigrams, "of_shapes": of_shapes}
+        return pa.table(dict(zip(passed.names, stored["rows"][0].values.flatten())) | scores)
+
+    asked = shards.send(blocks.select(*BLOCK_COLUMNS).groupBy("block").applyInArrow(ask, PARTS))
+    table = model.by_shard if model.shards == shards else model.table
+    answers = shards.look_up(asked, table, _SEEN_ONCE)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"{passed.toDDL()}, of_words double, of_unigrams double, of_shapes double"
+    )
+
+
+def _statistics(block: Block, length: int) -> np.ndarray:
+    """Per language, the hash under which the counts of counts of one length are kept."""
+    return text.combine_hashes(block.languages, END, length)
+
+
+@dataclass(frozen=True)
+class _Counting:
+    """The counting of the n-grams of one `length`.
+
+    Below the `order`, a block comes with its `additions`: places, and what it adds to the entries
+    of the n-grams that end there. The last places lie beyond the block, and are for the statistics.
+    """
+
+    shards: CountShards
+    order: int
+    length: int
+
+    def ranges(self, n_rounds: int) -> list[tuple[int, int]]:
+        """The hashes of each round: half of `n_rounds`, and a quarter for the few single words."""
+        return self.shards.key_ranges(math.ceil(n_rounds * min(self.length, 2) / 4) or 1)
+
+    def tally(self, blocks: GroupedData, first: int, last: int) -> DataFrame:
+        """Count the n-grams in one range of hashes. The longest only need a block to speak."""
+
+        def count(stored: pa.Table) -> pa.Table:
+            block = Block(stored)
+            keys, _, values = self._listed(block, stored)
+            chosen = np.flatnonzero((keys >= first) & (keys <= last))
+            entries = Distinct(keys.take(chosen))
+            sums = entries.sums(values.take(chosen, axis=1))
+            return self.shards.of_block(block.number, Counts(entries.keys, sums))
+
+        sent = self.shards.send(blocks.applyInArrow(count, PARTS))
+        if self.length == self.order:
+            return self.shards.look_up(sent)
+        return self.shards.tally(sent, _SEEN_ONCE)
+
+    def additions(self, blocks: GroupedData, answers: DataFrame) -> DataFrame:
+        """What each block adds to the next shorter length, given the answers of all ranges."""
+
+        def settle(stored: pa.Table, answered: pa.Table) -> pa.Table:
+            block, counts = Block(stored), spoken_counts(answered)
+            keys, places, _ = self._listed(block, stored)
+            spoken_for = np.flatnonzero(counts)
+            places = places.take(Distinct(keys).first.take(spoken_for))
+            if self.length == self.order:
+                places, values = _count_ends(block, self.length - 1, places)
+            else:
+                places, values = _count_entries(block, self.length - 1, places, counts[spoken_for])
+            places = np.append(places, len(block.tokens) + np.arange(len(block.languages)))
+            content = Counts(places, values).packed()
+            return pa.table({"block": [block.number], "additions": [content]})
+
+        both = blocks.cogroup(answers.groupBy("block"))
+        return both.applyInArrow(settle, "block long, additions binary")
+
+    def _listed(self, block: Block, stored: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes that a block sends, their places, and the rows of counts that it adds."""
+        if self.length == self.order:
+            places, values = Counts.none_for(np.flatnonzero(block.is_event[: block.half]))
+            return block.ngrams(self.length, places), places, values
+        places, values = Counts.unpacked(stored["additions"][0].as_py())
+        places = places[: -len(block.languages)].view(np.int64)
+        keys = np.append(block.ngrams(self.length, places), _statistics(block, self.length + 1))
+        return keys, places, values
+
+
+def _count_ends(block: Block, length: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the ends of some longest n-grams. Shapes count where these do, so just as seldom."""
+    is_counted = np.zeros(block.half, bool)
+    is_counted[places] = True
+    places = np.flatnonzero(is_counted)
+    shapes, own = block.grouped(length, places + block.half)
+    counts = np.ones_like(places), np.bincount(own), np.zeros(len(block.languages), np.int64)
+    return np.append(places, shapes), np.concatenate(counts)[None]
+
+
+def _count_entries(
+    block: Block, length: int, places: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of one length, given the counts of some n-grams that are one longer."""
+    listed, own = block.grouped(length, np.append(places, places - 1))
+    (ends, contexts), width = np.split(own, 2), len(listed) + len(block.languages)
+    statistics = len(listed) + block.language(places)
+    values = np.zeros(len(_SEEN_ONCE) * width, np.int64)
+    np.add.at(values, ends, 1)
+    np.add.at(values, width + contexts, counts)
+    np.add.at(values, (1 + np.minimum(counts, 3)) * width + contexts, 1)
+    np.add.at(values, (counts * width + statistics)[counts <= 4], 1)
+    return listed, values.reshape(-1, width)
+
+
+class _NGrams:
+    """The `keys` of a block's distinct n-grams of two or more words, then those of shapes."""
+
+    def __init__(self, block: Block, length: int) -> None:
+        places = np.arange(block.half)
+        self._words = Distinct(block.ngrams(length, places))
+        self._shapes, self._shape_at = block.grouped(length, places + block.half)
+        self.keys = np.append(self._words.keys, block.ngrams(length, self._shapes))
+
+    def places(self) -> np.ndarray:
+        """One place where each ends."""
+        return np.append(self._words.first, self._shapes)
+
+    def own(self) -> np.ndarray:
+        """For each place, the number of the one that ends there."""
+        return np.append(self._words.own(), len(self._words.keys) + self._shape_at)
 
 
 class _Needs:
     """The `entries` of the model that a block is scored by."""
 
-    def __init__(self, block: _Block, order: int) -> None:
-        self._scored = Distinct(block.ngrams(order - 1))
-        places = self._scored.first
-        self._language, keys = block.language[places], []
-        for length in range(order - 1, 0, -1):
-            context = block.before(block.ngrams(length - 1))
-            keys += [block.ngrams(length)[places], context[places], block.statistics(length)]
+    def __init__(self, block: Block, order: int) -> None:
+        self._block, self._order = block, order
+        self._longer = {length: _NGrams(block, length) for length in range(2, order)}
+        keys = [block.languages, block.symbols, *(grams.keys for grams in self._longer.values())]
+        keys += [_statistics(block, length) for length in range(1, order)]
         self._cuts = np.cumsum([len(some) for some in keys[:-1]])
-        self.entries = Distinct(np.concatenate(keys))
-
-    def surprises(self, values: np.ndarray, longest: int) -> np.ndarray:
-        """The negative log probability at each place, from the `longest` n-gram down."""
-        entries = iter(np.split(self.entries.own(), self._cuts)[-3 * longest :])
-        chance, backoff, own = 0.0, 1.0, 1
-        for _ in range(longest):
-            gram, context, statistics = next(entries), next(entries), next(entries)
-            discount = discounts(values[1:, statistics])
-            left, total = values[0, gram] - own, values[1, context] - own
-            before, after = (discount[np.minimum(n, 3), self._language] for n in (left + own, left))
-            taken = sum(discount[n, self._language] * values[1 + n, context] for n in (1, 2, 3))
-            chance += backoff * (left - after) / np.maximum(total, 1)
-            backoff *= np.where(total > 0, (taken - before + after) / np.maximum(total, 1), 1)
+        self.entries = Distinct(np.concatenate(keys), in_runs=True)
+
+    def surprises(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The negative log probability at each place, by n-grams of length 1, 2 and so on."""
+        block, order = self._block, self._order
+        entries = np.split(self.entries.own(), self._cuts)
+        language, at_place = np.arange(len(block.languages)), block.tokens
+        as_counted = left_out = np.full(len(language), 1 / N_POSSIBLE_WORDS)
+        contexts = ends = block.language_of
+        for length in range(1, order):
+            if length > 1:
+                places = self._longer[length].places()
+                contexts, ends = at_place.take(places - 1), at_place.take(places)
+                at_place = self._longer[length].own()
+            discount = discounts(values[1:, entries[order + length - 1]])
+            followers = values[1:].take(entries[length - 1], axis=1)
+            taken = sum(discount[n].take(language) * followers[n] for n in (1, 2, 3)).take(contexts)
+            count, total = values[0].take(entries[length]), followers[0].take(contexts)
+            language, lower = language.take(ends), as_counted.take(ends)
+            before, after = (
+                discount.take(np.minimum(n, 3) * len(block.languages) + language)
+                for n in (count, count - 1)
+            )
             # An n-gram leaves the count of its end only if it vanishes itself.
-            own *= left == 0
-        # A text's start is no event, and what is computed for it is not used.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return -np.log(chance + backoff / N_POSSIBLE_WORDS)[self._scored.own()]
+            lessened = np.where(count == 1, left_out.take(ends), lower)
+            left_out = _chance(count - 1 - after, taken - before + after, total - 1, lessened)
+            if length < order - 1:
+                as_counted = _chance(count - before, taken, total, lower)
+            # A text's start is no event, and what is computed for it is not used.
+            with np.errstate(divide="ignore", invalid="ignore"):
+                surprises = -np.log(left_out)
+            yield surprises.take(at_place)
+
+
+def _chance(own: np.ndarray, taken: np.ndarray, total: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """An n-gram's share of its context's `total`: its `own` count, and some of what was `taken`."""
+    return np.where(total > 0, (own + taken * lower) / np.maximum(total, 1), lower)

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import text
 from wattshed.llm.butterfly import Blocking
+from wattshed.llm.count_tables import Distinct
 from wattshed.llm.kneser_ney import LanguageModel, fit_language_model, log_perplexities
+from wattshed.llm.word_blocks import Measures, word_blocks
 from wattshed.operators.joins import as_lookup
 from wattshed.operators.order_statistics import quantiles, summarise
 from wattshed.sources.folders import checkpoint
@@ -78,23 +80,13 @@ def apply_rules(
     are all judged, but equal texts count once towards a band. Other columns are ignored, and an
     empty table stays empty. A text is never split, and takes about 60 times its size in memory.
     """
-    model = model or fit_language_model(docs, blocking=blocking)
-    count = text.text_udf(text_counts, f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>")
-    counted = docs.select(
-        "doc_id",
-        "text",
-        "lang",
-        F.xxhash64("lang").alias("language"),
-        F.xxhash64("text").alias("text_key"),
-        count(F.make_valid_utf8("text")).alias("counts"),
-    )
+    counts = Measures(", ".join(f"{name} long" for name in COUNTS), text_counts)
+    keys = F.xxhash64("lang").alias("language"), F.xxhash64("text").alias("text_key")
+    with word_blocks(docs.select("doc_id", "text", "lang", *keys), blocking, counts) as corpus:
+        scored = log_perplexities(corpus, model or fit_language_model(corpus))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = (
-        checkpoint(log_perplexities(counted, model, blocking))
-        .select("*", "counts.*")
-        .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
-    )
+    measured = scored.withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
     is_low = {log: F.col(log) < F.col(f"min_{log}") for log in _PERPLEXITIES}
     is_high = {log: F.col(log) > F.col(f"max_{log}") for log in _PERPLEXITIES}
     has_odd_words = is_high["of_words"] | (is_low["of_words"] & is_low["of_unigrams"])
@@ -130,15 +122,15 @@ def _bands(passed: DataFrame, rules: Rules) -> DataFrame:
     return own.select("language", *shrunk)
 
 
-def text_counts(texts: pa.Array) -> pa.Array:
-    """Count in each text, with words split at ASCII white space:
+def text_counts(texts: pa.Array, words: text.Tokens | None = None) -> pa.StructArray:
+    """Count in each text, with `words` split at ASCII white space:
 
     - `n_words`, and `word_chars`: the code points in them
     - `n_symbols`: the characters of `SYMBOLS`
     - `n_dup_lines`: the lines that hold a word and equal an earlier line
     - `n_repeat_words`: the words inside any window of three that occurs more than once
     """
-    words = text.split_on_whitespace(texts)
+    words = words or text.split_on_whitespace(texts)
     characters = pc.utf8_length(words.strings).to_numpy()
     data, bounds = text.text_bytes(words.distinct)
     symbols = text.sum_between(_IS_SYMBOL.take(data), bounds)
@@ -166,7 +158,8 @@ def _count_repeated_lines(texts: pa.Array, words: text.Tokens) -> np.ndarray:
 def _in_repeated_window(words: text.Tokens) -> np.ndarray:
     lasts = np.flatnonzero(words.position >= REPEAT_WINDOW - 1)
     members = (words.index[lasts - back] for back in range(REPEAT_WINDOW))
-    repeated = lasts[text.occurrences(text.combine_hashes(words.owner[lasts], *members)) > 1]
+    windows = Distinct(text.combine_hashes(words.owner[lasts], *members))
+    repeated = lasts[windows.repeated()]
     is_inside = np.zeros(len(words.index), bool)
     for back in range(REPEAT_WINDOW):
         is_inside[repeated - back] = True

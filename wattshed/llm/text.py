@@ -245,12 +245,6 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_counts=True)[0]
 
 
-def occurrences(values: np.ndarray) -> np.ndarray:
-    """How often each element's value occurs in the array."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes).take(codes)
-
-
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value belongs among sorted keys, and whether it is there."""
     places = np.searchsorted(keys, wanted)
