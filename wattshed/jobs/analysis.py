@@ -61,6 +61,10 @@ def report_inputs(
 ) -> ReportInputs:
     """What all reports share, computed once."""
     thresholds = thresholds or source.settings.thresholds
+    if isinstance(source, Warehouse):
+        powers = source.stored_powers()
+        views = source.coverage(powers), source.weather_hourly(powers), source.source_pairs(powers)
+        return ReportInputs.prepare(*views, thresholds, view_is_stored=True)
     return ReportInputs.prepare(
         source.coverage(), source.weather_hourly(), source.source_pairs(), thresholds
     )

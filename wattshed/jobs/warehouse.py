@@ -33,7 +33,7 @@ from wattshed.session import run_together
 from wattshed.settings import DEFAULTS, Bounds, Settings, bounds_of_days
 from wattshed.sources.buckets import buckets_for
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.folders import checkpoint
+from wattshed.sources.folders import checkpoint, scratch_table
 from wattshed.sources.store import PARTITION_COLUMN, Store, Table
 
 TABLES = {
@@ -53,6 +53,7 @@ MAX_CALENDAR_BYTES = 10 << 20
 
 # The midnights of one date in any two time zones are less than this apart.
 _ZONE_MARGIN = 2 * DAY
+_POWER_FACTS = ("fact_load", "fact_generation")
 _VIEW_CALENDAR = ("date_local", "hour", "is_weekend", "season")
 # All warehouses of a session, and all their parts, share the names of the views.
 _VIEW_NAMES_LOCK = Lock()
@@ -235,34 +236,63 @@ class Warehouse:
             return self._through_calendar(self._facts(name))
         return self._narrowed(self._store.read(TABLES[name]), self._bounds)
 
-    def coverage(self) -> DataFrame:
-        """The coverage view over the stored facts, with its calendar."""
-        keys, facts = [*INSTANT, PARTITION_COLUMN], self._facts("fact_load", "fact_generation")
-        parts = self._of_region(facts, "coverage_region").select(
-            *keys,
-            F.coalesce("source", F.lit("load")).alias("source"),
-            F.coalesce("measured_mw", "load_mw").alias("measured_mw"),
+    def stored_powers(self) -> DataFrame:
+        """Read load and generation now, once for all three views, which take the result.
+
+        One task lines up a whole bucket, so large facts are taken a few months at a time.
+        """
+        parts, areas = self._power_parts(overhang=HOUR), self._store.read(AREAS)
+        powers = union_all(
+            views.both_regions(parts.where(F.col(PARTITION_COLUMN).isin(months)), areas)
+            for months in self._store.partition_groups(*(TABLES[name] for name in _POWER_FACTS))
         )
+        return scratch_table(views.with_calendar(powers, self.settings.time_zone), "powers")
+
+    def coverage(self, powers: DataFrame | None = None) -> DataFrame:
+        """The coverage view over the stored facts or their `stored_powers`, with its calendar."""
+        if powers is not None:
+            return views.coverage(views.whole_area_of(self._without_overhang(powers)))
+        keys = [*INSTANT, PARTITION_COLUMN]
+        parts = self._of_region(self._power_parts(), "coverage_region")
         return self._through_calendar(views.coverage(parts, keys), *_VIEW_CALENDAR)
 
-    def weather_hourly(self) -> DataFrame:
+    def weather_hourly(self, powers: DataFrame | None = None) -> DataFrame:
         """The zoom region's hourly weather beside its hourly output."""
+        weather = self._of_region(self._facts("fact_weather"), "zoom_region")
+        weather = self._through_calendar(weather, "season")
+        if powers is not None:
+            output = views.hourly_output(views.zoom_region_of(powers))
+            return views.weather_beside_output(weather, output)
         # Where midnight is no full UTC hour, the output of a day's last hour reaches into the next.
         parts = self._of_region(self._facts("fact_generation", overhang=HOUR), "zoom_region")
-        weather = self._of_region(self._facts("fact_weather"), "zoom_region")
         # With the season among the keys, a filter on it prunes the months of both facts. An hour of
         # output that the calendar lacks has no weather either.
         return views.weather_beside_output(
-            self._through_calendar(weather, "season"),
+            weather,
             self._through_calendar(views.hourly_output(parts, PARTITION_COLUMN), "season"),
             [*INSTANT, "season"],
         )
 
-    def source_pairs(self) -> DataFrame:
+    def source_pairs(self, powers: DataFrame | None = None) -> DataFrame:
         """The zoom region's solar and wind side by side."""
+        if powers is not None:
+            return views.source_pairs(views.zoom_region_of(self._without_overhang(powers)))
         parts = self._of_region(self._facts("fact_generation"), "zoom_region")
         return self._through_calendar(views.source_pairs(parts, [*INSTANT, PARTITION_COLUMN]))
 
+    def _power_parts(self, overhang: timedelta = timedelta()) -> DataFrame:
+        """The measured load and generation of every region, with load as a third source."""
+        return self._facts(*_POWER_FACTS, overhang=overhang).select(
+            *INSTANT,
+            PARTITION_COLUMN,
+            "region",
+            F.coalesce("source", F.lit("load")).alias("source"),
+            F.coalesce("measured_mw", "load_mw").alias("measured_mw"),
+        )
+
+    def _without_overhang(self, powers: DataFrame) -> DataFrame:
+        return powers.where(within("datetime_utc", self._bounds)) if self._bounds else powers
+
     def _facts(self, *names: str, overhang: timedelta = timedelta()) -> DataFrame:
         """The rows that some facts have in this part, with the label of their month."""
         tables = [TABLES[name] for name in names]

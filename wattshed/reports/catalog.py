@@ -25,7 +25,12 @@ class ReportInputs:
 
     @classmethod
     def prepare(
-        cls, view: DataFrame, hourly: DataFrame, pairs: DataFrame, thresholds: Thresholds
+        cls,
+        view: DataFrame,
+        hourly: DataFrame,
+        pairs: DataFrame,
+        thresholds: Thresholds,
+        view_is_stored: bool = False,
     ) -> ReportInputs:
         """Compute the coverage view, its stress limits and the hourly weather view once.
 
@@ -33,7 +38,7 @@ class ReportInputs:
         """
 
         def view_and_flags() -> tuple[DataFrame, DataFrame]:
-            stored = scratch_table(view, "coverage")
+            stored = view if view_is_stored else scratch_table(view, "coverage")
             return stored, stress.flag(stored, thresholds)
 
         actions = {"view": view_and_flags, "hourly": lambda: scratch_table(hourly, "hourly")}

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
@@ -221,6 +222,13 @@ class Store:
             filled += size
         return [self.scan(table, partitions=labels).drop(PARTITION_COLUMN) for labels in runs]
 
+    def partition_groups(self, *tables: Table) -> list[list[str]]:
+        """The labels of tables that are scanned as one, in at least one group of a slice's size."""
+        labels = sorted({label for table in tables for label in self.partitions(table)})
+        per_bucket = sum(map(self.n_bytes, tables)) / self.n_buckets if self.n_buckets else 0
+        n_groups = min(math.ceil(per_bucket / SLICE_BYTES_PER_BUCKET), len(labels)) or 1
+        return [labels[start::n_groups] for start in range(n_groups)]
+
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
