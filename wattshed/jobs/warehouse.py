compare_study_settings: stop rereading feeds for days already cleaned

Symptom: A scenario with a shorter period cleaned both of its ends from the raw feeds, even an end well inside the first period, and counted the whole feeds for each.
Evidence: At sf0.01 the four raw feeds were scanned 26 times, for 1.13 million rows.
Fix: The two-day margin for time zones now applies only at the ends of the period that is already stored, and a margin alone is cleaned without counting the feeds first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3797 -> 3264 s, shuffle 7.84 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 13.43 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 495 -> 495 MB; at 6 GB of input CPU 15158 -> 13603 s, shuffle 47.46 -> 42.89 GB, spill 0.00 -> 0.00 GB, read 107.62 -> 73.01 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3973 -> 3368 s, shuffle 7.84 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 13.45 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -97,20 +97,28 @@ def build_from_dataset(root: str, data: Dataset) -> Warehouse:
 def build_beside(root: str, data: Dataset, built: Warehouse) -> Warehouse:
     """`build_from_dataset`, given the warehouse of the same feeds for another period or time zone.
 
-    Those settings only decide where the facts begin and end. So the days that lie well inside both
-    periods are taken as they were cleaned there, and just the others are cleaned here.
+    Those settings only decide where the facts begin and end. So the days that lie well inside the
+    other period are taken as they were cleaned there, and just the others are cleaned here.
     """
     own, other = data.settings.period, built.settings.period
-    first, last = max(own.start, other.start) + _ZONE_MARGIN, min(own.end, other.end) - _ZONE_MARGIN
+    first, last = max(own.start, other.start + _ZONE_MARGIN), min(own.end, other.end - _ZONE_MARGIN)
     if first > last:
         return build_from_dataset(root, data)
     n_buckets = buckets_of(data)
     is_shared = within("datetime_utc", bounds_of_days(first, last, data.settings.time_zone))
-    ends = data.between(own.start, first - DAY), data.between(last + DAY, own.end)
+    ends = (own.start, first - DAY), (last + DAY, own.end)
+
+    def cleaned(name: str, start: date, end: date) -> DataFrame:
+        # Cleaning by bucket counts the whole feeds first, which does not pay for the margin alone.
+        is_margin = end - start < _ZONE_MARGIN
+        return data.between(start, end).fact(name, 0 if is_margin else n_buckets)
 
     def fact(name: str) -> DataFrame:
         shared = built._facts(name).drop(PARTITION_COLUMN).where(is_shared)
-        return union_all([shared, *(part.fact(name, n_buckets) for part in ends)])
+        if name == "fact_weather":
+            shared = shared.where(within("datetime_utc", data.settings.utc_bounds))
+        others = (cleaned(name, start, end) for start, end in ends if start <= end)
+        return union_all([shared, *others])
 
     facts = run_together(data.spark, {name: partial(fact, name) for name in FACTS})
     return build_warehouse(root, facts, data.areas, data.settings, n_buckets)
