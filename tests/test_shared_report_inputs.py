@@ -1,15 +1,20 @@
 """Reports share their passes over the data, and give the rows that they would give alone."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import builders as b
 from tests.helpers import assert_same_rows, n_shuffles, plan
-from wattshed import Dataset, Settings
-from wattshed.jobs.analysis import report_inputs
+from wattshed import Dataset, Settings, Thresholds
+from wattshed.jobs.analysis import analyze, load_analysis, report_inputs
+from wattshed.jobs.scenarios import compare_scenarios, scenario_home
 from wattshed.jobs.warehouse import VIEWS, Warehouse, build_from_dataset, build_warehouse
+from wattshed.reports.catalog import REPORTS
 from wattshed.schemas import FACTS
 
 # Midnight in this zone is at 18:30 UTC, in the middle of each run of instants.
@@ -95,3 +100,34 @@ def test_shared_views_of_areas_that_repeat_or_lack_a_region(built, dataset_of, t
 
 def test_shared_views_of_an_empty_warehouse(data, tmp_path):
     assert_same_views(build_warehouse(str(tmp_path), {}, data.areas))
+
+
+def test_reports_use_no_threshold_that_they_do_not_name(built):
+    inputs = report_inputs(built)
+    for report in REPORTS.values():
+        named = {name: getattr(inputs.thresholds, name) for name in report.depends_on}
+        has_flags = {"stress_load_quantile", "stress_renewable_quantile"} <= named.keys()
+        flagged = inputs.flagged if has_flags else None
+        rows = report.compute(replace(inputs, thresholds=SimpleNamespace(**named), flagged=flagged))
+        assert "area_id" in rows.columns
+
+
+def test_scenario_computes_only_the_reports_that_its_thresholds_change(data, tmp_path, monkeypatch):
+    computed = []
+
+    def counted(name: str, compute):
+        return lambda inputs: computed.append(name) or compute(inputs)
+
+    thresholds = Thresholds(peak_load_quantile=0.5, stress_load_quantile=0.2)
+    scenarios = {"usual": SETTINGS, "wider": replace(SETTINGS, thresholds=thresholds)}
+    expected = analyze(data, thresholds=thresholds)
+    for name, report in REPORTS.items():
+        monkeypatch.setitem(REPORTS, name, replace(report, compute=counted(name, report.compute)))
+    compare_scenarios(data.spark, data.folder, scenarios, str(tmp_path))
+    changed = ["summer_peaks", "stress_overall", "stress_by_season", "stress_by_hour"]
+    assert Counter(computed) == Counter([*REPORTS, *changed])
+    home = scenario_home(str(tmp_path), "wider")
+    exported = load_analysis(data.spark, home.reports, home.warehouse)
+    assert exported.settings == scenarios["wider"]
+    for name in REPORTS:
+        assert_same_rows(exported.reports[name], expected.reports[name])

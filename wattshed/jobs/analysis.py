@@ -76,13 +76,16 @@ def run_reports(
     output: str | None = None,
     edition: dict | None = None,
     only_areas: DataFrame | None = None,
+    beside: Analysis | None = None,
 ) -> Analysis:
     """`analyze` from prepared inputs, whose thresholds take the place of those in `settings`.
 
     The export notes the `edition` of the warehouse behind it. If the inputs hold `only_areas`, it
-    keeps the rows that it has of all others.
+    keeps the rows that it has of all others. `beside` may be an export of the same views under
+    other thresholds; the reports that those do not change are copied from it.
     """
-    spark, settings = inputs.view.sparkSession, replace(settings, thresholds=inputs.thresholds)
+    spark, thresholds = inputs.view.sparkSession, inputs.thresholds
+    settings = replace(settings, thresholds=thresholds)
     store = Store(spark, output) if output else None
 
     def export(table: Table, rows: DataFrame) -> DataFrame:
@@ -92,6 +95,8 @@ def run_reports(
 
     def run(name: str) -> DataFrame:
         with failing_as_report(name):
+            if beside and REPORTS[name].is_same_under(beside.settings.thresholds, thresholds):
+                return export(REPORT_TABLES[name], beside.reports[name])
             return export(REPORT_TABLES[name], REPORTS[name].compute(inputs))
 
     reports = run_together(spark, {name: partial(run, name) for name in REPORTS})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.cleaning.readings import INSTANT
 from wattshed.dataset import Dataset
 from wattshed.errors import SettingsError
-from wattshed.jobs.analysis import report_inputs, run_reports
+from wattshed.jobs.analysis import Analysis, report_inputs, run_reports
 from wattshed.jobs.refresh import Home
 from wattshed.jobs.warehouse import build_beside, build_from_dataset
 from wattshed.operators.columns import union_all
@@ -50,8 +50,9 @@ def compare_scenarios(
     """Build, analyse and export every scenario, and store their main figures side by side.
 
     `n_stress_shared` counts the stress instants that the first scenario has too. Scenarios that
-    differ only in thresholds share the warehouse and the views of the first of them. Days that a
-    scenario has in common with the very first are not cleaned again.
+    differ only in thresholds share the warehouse and the views of the first of them, and copy the
+    reports that their thresholds do not change. Days that a scenario has in common with the very
+    first are not cleaned again.
     """
     first_with = {}
     builder = {
@@ -65,14 +66,22 @@ def compare_scenarios(
     first = next(iter(scenarios))
     cleaned = build_from_dataset(*target(first))
 
-    def prepare(name: str) -> ReportInputs:
-        return report_inputs(cleaned if name == first else build_beside(*target(name), cleaned))
+    def export(name: str, inputs: ReportInputs, beside: Analysis | None = None) -> Analysis:
+        output = scenario_home(root, name).reports
+        return run_reports(inputs, scenarios[name], output, beside=beside)
+
+    def prepare(name: str) -> tuple[ReportInputs, Analysis]:
+        inputs = report_inputs(cleaned if name == first else build_beside(*target(name), cleaned))
+        return inputs, export(name, inputs)
 
     prepared = run_together(spark, {name: partial(prepare, name) for name in first_with.values()})
 
     def study(name: str) -> list[DataFrame]:
-        inputs = prepared[builder[name]].under(scenarios[name].thresholds)
-        reports = run_reports(inputs, scenarios[name], scenario_home(root, name).reports).reports
+        inputs, exported = prepared[builder[name]]
+        if name != builder[name]:
+            inputs = inputs.under(scenarios[name].thresholds)
+            exported = export(name, inputs, beside=exported)
+        reports = exported.reports
         overall = reports["coverage_overall"].select("area_id", "n_qh", "mean_coverage")
         advice = recommendation_metrics(reports).select("area_id", *_ADVICE)
         stress = inputs.flagged.where("is_stress").select(*INSTANT)

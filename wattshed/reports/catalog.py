@@ -56,19 +56,29 @@ class ReportInputs:
 class Report:
     """How a report is computed, and which columns besides `area_id` identify its rows.
 
-    One that is not on the dashboard may still be needed `for_headlines`.
+    One that is not on the dashboard may still be needed `for_headlines`. `depends_on` names all
+    thresholds that can change its rows.
     """
 
     compute: Callable[[ReportInputs], DataFrame]
     keys: tuple[str, ...] = ()
     on_dashboard: bool = True
     for_headlines: bool = False
+    depends_on: tuple[str, ...] = ()
+
+    def is_same_under(self, one: Thresholds, other: Thresholds) -> bool:
+        """Whether two sets of thresholds give the same rows from the same views."""
+        return all(getattr(one, name) == getattr(other, name) for name in self.depends_on)
 
 
 _SEASON = ("season",)
+_MARKS = ("coverage_mid_threshold", "coverage_high_threshold")
+_DAYTIME = ("daytime_ssrd_w_m2",)
+_PEAK = ("peak_load_quantile",)
+_STRESS = ("stress_load_quantile", "stress_renewable_quantile")
 
 REPORTS = {
-    "coverage_overall": Report(lambda i: coverage.overall(i.view, i.thresholds)),
+    "coverage_overall": Report(lambda i: coverage.overall(i.view, i.thresholds), depends_on=_MARKS),
     "coverage_by_season": Report(lambda i: coverage.by_season(i.view), _SEASON),
     "coverage_by_hour_season": Report(
         lambda i: coverage.by_hour_season(i.view), ("season", "hour")
@@ -77,11 +87,13 @@ REPORTS = {
         lambda i: coverage.by_weekend(i.view), ("is_weekend",), on_dashboard=False
     ),
     "coverage_daily_ma7": Report(lambda i: coverage.daily_ma7(i.view), ("date_local",)),
-    "weather_sensitivity": Report(lambda i: sensitivity.overall(i.hourly, i.thresholds)),
+    "weather_sensitivity": Report(
+        lambda i: sensitivity.overall(i.hourly, i.thresholds), depends_on=_DAYTIME
+    ),
     "weather_sensitivity_by_season": Report(
-        lambda i: sensitivity.by_season(i.hourly, i.thresholds), _SEASON
+        lambda i: sensitivity.by_season(i.hourly, i.thresholds), _SEASON, depends_on=_DAYTIME
     ),
-    "summer_peaks": Report(lambda i: peaks.summer_peaks(i.view, i.thresholds)),
+    "summer_peaks": Report(lambda i: peaks.summer_peaks(i.view, i.thresholds), depends_on=_PEAK),
     "solar_load_corr_by_season": Report(
         lambda i: peaks.load_correlation_by_season(i.view), _SEASON
     ),
@@ -89,9 +101,11 @@ REPORTS = {
         lambda i: peaks.daily_peak_coincidence(i.view), on_dashboard=False, for_headlines=True
     ),
     "summer_hour_band": Report(lambda i: peaks.summer_hour_band(i.view), ("hour_band",)),
-    "stress_overall": Report(lambda i: stress.overall(i.flagged)),
-    "stress_by_season": Report(lambda i: stress.by_season(i.view, i.thresholds), _SEASON),
-    "stress_by_hour": Report(lambda i: stress.by_hour(i.flagged), ("hour",)),
+    "stress_overall": Report(lambda i: stress.overall(i.flagged), depends_on=_STRESS),
+    "stress_by_season": Report(
+        lambda i: stress.by_season(i.view, i.thresholds), _SEASON, depends_on=_STRESS
+    ),
+    "stress_by_hour": Report(lambda i: stress.by_hour(i.flagged), ("hour",), depends_on=_STRESS),
     "complementarity_overall": Report(lambda i: complementarity.overall(i.view)),
     "complementarity_by_season": Report(lambda i: complementarity.by_season(i.view), _SEASON),
     "complementarity_regional": Report(
