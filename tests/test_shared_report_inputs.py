@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import builders as b
-from tests.helpers import assert_same_rows, n_shuffles, plan
+from tests.helpers import assert_same_rows, n_shuffles, plan, values
 from wattshed import Dataset, Settings, Thresholds
 from wattshed.jobs.analysis import analyze, load_analysis, report_inputs
 from wattshed.jobs.scenarios import compare_scenarios, scenario_home
 from wattshed.jobs.warehouse import VIEWS, Warehouse, build_from_dataset, build_warehouse
+from wattshed.operators.order_statistics import largest_groups, quantiles, summarise
 from wattshed.reports.catalog import REPORTS
 from wattshed.schemas import FACTS
 
@@ -131,3 +132,27 @@ def test_scenario_computes_only_the_reports_that_its_thresholds_change(data, tmp
     assert exported.settings == scenarios["wider"]
     for name in REPORTS:
         assert_same_rows(exported.reports[name], expected.reports[name])
+
+
+def test_group_sizes_are_counted_once_for_all_reports(built, monkeypatch):
+    frame = type(built.spark.range(0))
+    counted, first = [], frame.first
+    monkeypatch.setattr(frame, "first", lambda sizes: counted.append(sizes) or first(sizes))
+    analyze(built)
+    assert len(counted) == 1
+
+
+def test_largest_groups_count_null_keys_and_copies(spark):
+    rows = spark.sql("VALUES (1, 'a'), (1, 'b'), (1, NULL), (NULL, NULL), (NULL, NULL)")
+    groupings = ["col1"], ["col1", "col2"]
+    assert largest_groups(rows, *groupings) == [3, 2]
+    assert largest_groups(rows.limit(0), *groupings) == [0, 0]
+
+
+@pytest.mark.parametrize("largest_group", [4, 9])
+def test_known_group_size_picks_the_method_but_not_the_quantiles(spark, largest_group):
+    rows = spark.sql("VALUES (1, 1D), (1, 1D), (1, 4D), (1, NULL), (2, NULL) AS t (key, value)")
+    picks = {"picked": quantiles("value", 0.5, 0.75)}
+    summary = summarise(rows, ["key"], picks, max_sorted=4, largest_group=largest_group)
+    assert ("Join" in plan(summary)) == (largest_group > 4)
+    assert values(summary) == [(1, [1, 2.5]), (2, [None, None])]

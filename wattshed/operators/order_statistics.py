@@ -60,20 +60,33 @@ def _last_position(n: Column, level: float, accepts: Callable[[Column], Column])
     return F.array(F.when(accepts(rank), nearest).otherwise(nearest - 1))
 
 
+def largest_groups(rows: DataFrame, *groupings: Sequence[str]) -> list[int]:
+    """The rows in the largest group of each of several different groupings, from one pass."""
+    keys = sorted(set().union(*groupings))
+    uses = F.array(*(F.grouping(key) == 0 for key in keys))
+    sizes = rows.groupingSets(groupings, *keys).agg(F.count("*").alias("size"), uses.alias("uses"))
+    is_of = (F.col("uses") == F.lit([key in grouping for key in keys]) for grouping in groupings)
+    largest = sizes.agg(*(F.max(F.when(is_own, F.col("size"))) for is_own in is_of)).first()
+    return [size or 0 for size in largest]
+
+
 def summarise(
     rows: DataFrame,
     keys: Sequence[str],
     picks: Mapping[str, Picks],
     *aggregates: Column,
     max_sorted: int = MAX_SORTED_VALUES,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """`groupBy(keys).agg(*aggregates)`, plus an array of picked values per entry of `picks`.
 
     Keys must not be null. The rows are read more than once, so pass a stored or checkpointed table.
+    Knowing that no group has more rows than `largest_group` spares the pass that counts them.
     """
     groups = rows.groupBy(*keys)
     counts = [F.count(pick.column).alias(f"{name}_count") for name, pick in picks.items()]
-    largest_group = groups.count().agg(F.max("count")).first()[0] or 0
+    if largest_group is None:
+        largest_group = groups.count().agg(F.max("count")).first()[0] or 0
     if largest_group <= max_sorted:
         in_order = [F.sort_array(F.collect_list(p.column)).alias(name) for name, p in picks.items()]
         summary, place_type = groups.agg(*aggregates, *counts, *in_order), "int"

@@ -4,21 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from wattshed.operators.order_statistics import largest_groups
 from wattshed.reports import complementarity, coverage, peaks, sensitivity, stress
 from wattshed.session import run_together
 from wattshed.settings import Thresholds
 from wattshed.sources.folders import scratch_table
 
 
+class Largest(NamedTuple):
+    """The most coverage rows that an area has: in all, in a season, and on weekends or workdays."""
+
+    area: int
+    season: int
+    day_type: int
+
+    @classmethod
+    def of(cls, view: DataFrame) -> Largest:
+        """Count them now, for all reports that take quantiles."""
+        groupings = ["area_id"], ["area_id", "season"], ["area_id", "is_weekend"]
+        return cls(*largest_groups(view, *groupings))
+
+
 @dataclass(frozen=True)
 class ReportInputs:
     """Everything that the reports read, with one set of thresholds for all of them."""
 
     view: DataFrame
     flagged: DataFrame
+    largest: Largest
     hourly: DataFrame
     pairs: DataFrame
     thresholds: Thresholds
@@ -32,14 +49,15 @@ class ReportInputs:
         thresholds: Thresholds,
         view_is_stored: bool = False,
     ) -> ReportInputs:
-        """Compute the coverage view, its stress limits and the hourly weather view once.
+        """Compute the coverage view, its group sizes, its stress limits and hourly weather once.
 
         The reports read the views some twenty times, a few columns each, so they go to Parquet.
         """
 
-        def view_and_flags() -> tuple[DataFrame, DataFrame]:
+        def view_and_flags() -> tuple[DataFrame, DataFrame, Largest]:
             stored = view if view_is_stored else scratch_table(view, "coverage")
-            return stored, stress.flag(stored, thresholds)
+            largest = Largest.of(stored)
+            return stored, stress.flag(stored, thresholds, largest_group=largest.area), largest
 
         actions = {"view": view_and_flags, "hourly": lambda: scratch_table(hourly, "hourly")}
         shared = run_together(view.sparkSession, actions)
@@ -49,7 +67,8 @@ class ReportInputs:
         """The same views, with the stress limits of some thresholds."""
         if thresholds == self.thresholds:
             return self
-        return replace(self, flagged=stress.flag(self.view, thresholds), thresholds=thresholds)
+        flagged = stress.flag(self.view, thresholds, largest_group=self.largest.area)
+        return replace(self, flagged=flagged, thresholds=thresholds)
 
 
 @dataclass(frozen=True)
@@ -78,13 +97,17 @@ _PEAK = ("peak_load_quantile",)
 _STRESS = ("stress_load_quantile", "stress_renewable_quantile")
 
 REPORTS = {
-    "coverage_overall": Report(lambda i: coverage.overall(i.view, i.thresholds), depends_on=_MARKS),
-    "coverage_by_season": Report(lambda i: coverage.by_season(i.view), _SEASON),
+    "coverage_overall": Report(
+        lambda i: coverage.overall(i.view, i.thresholds, i.largest.area), depends_on=_MARKS
+    ),
+    "coverage_by_season": Report(lambda i: coverage.by_season(i.view, i.largest.season), _SEASON),
     "coverage_by_hour_season": Report(
         lambda i: coverage.by_hour_season(i.view), ("season", "hour")
     ),
     "coverage_by_weekend": Report(
-        lambda i: coverage.by_weekend(i.view), ("is_weekend",), on_dashboard=False
+        lambda i: coverage.by_weekend(i.view, i.largest.day_type),
+        ("is_weekend",),
+        on_dashboard=False,
     ),
     "coverage_daily_ma7": Report(lambda i: coverage.daily_ma7(i.view), ("date_local",)),
     "weather_sensitivity": Report(
@@ -93,7 +116,9 @@ REPORTS = {
     "weather_sensitivity_by_season": Report(
         lambda i: sensitivity.by_season(i.hourly, i.thresholds), _SEASON, depends_on=_DAYTIME
     ),
-    "summer_peaks": Report(lambda i: peaks.summer_peaks(i.view, i.thresholds), depends_on=_PEAK),
+    "summer_peaks": Report(
+        lambda i: peaks.summer_peaks(i.view, i.thresholds, i.largest.season), depends_on=_PEAK
+    ),
     "solar_load_corr_by_season": Report(
         lambda i: peaks.load_correlation_by_season(i.view), _SEASON
     ),
@@ -103,7 +128,9 @@ REPORTS = {
     "summer_hour_band": Report(lambda i: peaks.summer_hour_band(i.view), ("hour_band",)),
     "stress_overall": Report(lambda i: stress.overall(i.flagged), depends_on=_STRESS),
     "stress_by_season": Report(
-        lambda i: stress.by_season(i.view, i.thresholds), _SEASON, depends_on=_STRESS
+        lambda i: stress.by_season(i.view, i.thresholds, i.largest.season),
+        _SEASON,
+        depends_on=_STRESS,
     ),
     "stress_by_hour": Report(lambda i: stress.by_hour(i.flagged), ("hour",), depends_on=_STRESS),
     "complementarity_overall": Report(lambda i: complementarity.overall(i.view)),

@@ -1,4 +1,7 @@
-"""What share of the load solar and wind cover. Every function takes the coverage view."""
+"""What share of the load solar and wind cover. Every function takes the coverage view.
+
+Those with quantiles pass `largest_group` on to `summarise`.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +27,18 @@ def mean_powers() -> list[Column]:
     return [F.avg(name).alias(f"mean_{name}") for name in POWER_COLUMNS]
 
 
-def _with_spread(view: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+def _with_spread(
+    view: DataFrame, keys: list[str], largest_group: int | None, *aggregates: Column
+) -> DataFrame:
     picks = {"spread": quantiles("coverage_ratio", *_SPREAD_LEVELS.values())}
-    summary = summarise(view, keys, picks, F.count("*").alias("n_qh"), mean_coverage(), *aggregates)
+    figures = F.count("*").alias("n_qh"), mean_coverage(), *aggregates
+    summary = summarise(view, keys, picks, *figures, largest_group=largest_group)
     return summary.withColumns({name: F.col("spread")[i] for i, name in enumerate(_SPREAD_LEVELS)})
 
 
-def overall(view: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def overall(
+    view: DataFrame, thresholds: Thresholds = Thresholds(), largest_group: int | None = None
+) -> DataFrame:
     """Per area: mean, quantiles and extremes of coverage, and how often it passes two marks."""
     ratio = F.col("coverage_ratio")
     tails = {
@@ -42,14 +50,15 @@ def overall(view: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame
     return _with_spread(
         view,
         ["area_id"],
+        largest_group,
         F.count(ratio).alias("n_coverage"),
         *(column.alias(name) for name, column in tails.items()),
     ).select("area_id", "n_qh", "n_coverage", "mean_coverage", *_SPREAD_LEVELS, *tails)
 
 
-def by_season(view: DataFrame) -> DataFrame:
+def by_season(view: DataFrame, largest_group: int | None = None) -> DataFrame:
     """Per area and season: the distribution of coverage and the mean powers behind it."""
-    return _with_spread(view, ["area_id", "season"], *mean_powers()).select(
+    return _with_spread(view, ["area_id", "season"], largest_group, *mean_powers()).select(
         "area_id",
         "season",
         "n_qh",
@@ -64,10 +73,10 @@ def by_hour_season(view: DataFrame) -> DataFrame:
     return view.groupBy("area_id", "season", "hour").agg(mean_coverage(), *mean_powers())
 
 
-def by_weekend(view: DataFrame) -> DataFrame:
+def by_weekend(view: DataFrame, largest_group: int | None = None) -> DataFrame:
     """Per area: coverage on weekends, when load is lower, against working days."""
     keys = ["area_id", "is_weekend"]
-    return _with_spread(view, keys).select(*keys, "mean_coverage", "median_coverage")
+    return _with_spread(view, keys, largest_group).select(*keys, "mean_coverage", "median_coverage")
 
 
 def daily(view: DataFrame) -> DataFrame:

@@ -31,13 +31,17 @@ def _load_correlations() -> list[Column]:
     ]
 
 
-def summer_peaks(view: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def summer_peaks(
+    view: DataFrame, thresholds: Thresholds = Thresholds(), largest_group: int | None = None
+) -> DataFrame:
     """Per area: output and coverage in the busiest summer quarter-hours against the others.
 
     A peak is defined by percent rank, so equal loads share a class and a flat load has no peak.
+    If `largest_group` is given, no area has more summer rows than that.
     """
     rows = complete_summer_rows(view)
     limit = {"limit": upper_tail_limit("load_mw", thresholds.peak_load_quantile)}
+    limits = as_lookup(summarise(rows, ["area_id"], limit, largest_group=largest_group))
     is_peak = F.col("load_mw") > F.col("limit")[0]
     compared = {
         "solar_mw": F.col("solar_mw"),
@@ -51,11 +55,7 @@ def summer_peaks(view: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
         for name, value in compared.items()
         for load_class, in_class in (("peak", is_peak), ("offpeak", ~is_peak))
     ]
-    return (
-        rows.join(as_lookup(summarise(rows, ["area_id"], limit)), "area_id")
-        .groupBy("area_id")
-        .agg(*means, *_load_correlations())
-    )
+    return rows.join(limits, "area_id").groupBy("area_id").agg(*means, *_load_correlations())
 
 
 def load_correlation_by_season(view: DataFrame) -> DataFrame:

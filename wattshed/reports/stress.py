@@ -22,11 +22,15 @@ from wattshed.settings import Thresholds
 
 
 def flag(
-    view: DataFrame, thresholds: Thresholds = Thresholds(), within: Sequence[str] = ("area_id",)
+    view: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    within: Sequence[str] = ("area_id",),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """The rows with coverage, plus `is_stress` by their percent ranks within their group.
 
     A test on a percent rank is a test against one value of the group, so no row is ever ranked.
+    If `largest_group` is given, no group has more rows than that.
     """
     rows = covered(view).withColumn("renewable", comparable("renewable_mw"))
     picks = {
@@ -35,7 +39,7 @@ def flag(
     }
     load_is_high = F.col("load_mw") > F.col("high_load")[0]
     output_is_low = F.col("renewable") <= F.col("low_output")[0]
-    limits = as_lookup(summarise(rows, within, picks))
+    limits = as_lookup(summarise(rows, within, picks, largest_group=largest_group))
     return rows.join(limits, list(within)).select(
         *view.columns, (load_is_high & output_is_low).alias("is_stress")
     )
@@ -65,11 +69,13 @@ def by_hour(flagged: DataFrame) -> DataFrame:
     )
 
 
-def by_season(view: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def by_season(
+    view: DataFrame, thresholds: Thresholds = Thresholds(), largest_group: int | None = None
+) -> DataFrame:
     """Per area and season: stress by that season's own standards, so not adding up to `overall`."""
     keys = ("area_id", "season")
     return (
-        flag(view, thresholds, within=keys)
+        flag(view, thresholds, within=keys, largest_group=largest_group)
         .groupBy(*keys)
         .agg(share("is_stress").alias("share_stress"), _mean_coverage_under_stress())
     )
